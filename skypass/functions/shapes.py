@@ -60,11 +60,12 @@ def hull_holds(corners: Column, lat: Column, lon: Column) -> Column:
     edge of the hull is such a line. Testing all six needs no corner order and covers triangles, segments and points.
     """
     points = [(F.get(corners, i).lat, F.get(corners, i).lon) for i in range(CORNERS)]
-    tests = []
+    tests, zero = [], F.lit(0.0)
     for i, j in combinations(range(CORNERS), 2):
         (lat0, lon0), (lat1, lon1) = points[i], points[j]
         north, east = lat1 - lat0, lon1 - lon0
         others = [points[k] for k in range(CORNERS) if k not in (i, j)]
         offset, *reach = (east * (y - lat0) - north * (x - lon0) for y, x in [(lat, lon), *others])
-        tests.append(offset.between(F.least(F.lit(0.0), *reach), F.greatest(F.lit(0.0), *reach)))
+        # Corners absurdly far out of range make the offset overflow, which rules nothing out.
+        tests.append(F.nanvl(offset, zero).between(F.least(zero, *reach), F.greatest(zero, *reach)))
     return reduce(operator.and_, tests)

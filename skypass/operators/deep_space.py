@@ -71,7 +71,7 @@ def _for_body(body: _Body, block: Equations) -> Equations:
     return {name.replace("@", f"_{body.tag}"): value.replace("@", f"_{body.tag}") for name, value in block.items()}
 
 
-def _body_terms(body: _Body) -> Equations:
+def _body_terms(body: _Body) -> tuple[Equations, Equations]:
     """Secular rates and periodic amplitudes that one body causes in e, i, mean anomaly l, perigee g and node h."""
     directions = {
         "a1@": "cos_g@ * cos_h@ + sin_g@ * cos_j@ * sin_h@",
@@ -130,7 +130,7 @@ def _body_terms(body: _Body) -> Equations:
         "h2@": "-2 * s2@ * z22@",
         "h3@": "-2 * s2@ * (z23@ - z21@)",
     }
-    return _for_body(body, directions | moments | effects)
+    return _for_body(body, directions | moments), _for_body(body, effects)
 
 
 # Both bodies' rates together. Within 3 degrees of the equator the node is too ill defined to have one.
@@ -296,8 +296,8 @@ _LEG_START = {
     ),
     "leg_lambda": "reached.longitude",
     "leg_n": "reached.motion",
-    **dict(zip(("leg_pull", "leg_slope"), _resonant_pull("leg_lambda", "leg"), strict=True)),
 }
+_LEG_RATES = dict(zip(("leg_pull", "leg_slope"), _resonant_pull("leg_lambda", "leg"), strict=True))
 
 _MEAN_ELEMENTS = {
     "t": near_earth.MINUTES_SINCE_EPOCH,
@@ -363,11 +363,12 @@ _PERTURBED_ELEMENTS = {
 _ORBIT_BLOCKS = (
     near_earth.GRAVITY,
     near_earth.DRAG | _BODY_ORBITS,
-    _body_terms(_SUN),
-    _body_terms(_MOON),
+    *_body_terms(_SUN),
+    *_body_terms(_MOON),
     _SECULAR,
     _AMPLITUDES,
 )
+_LEG_BLOCKS = (_LEG_START, _LEG_RATES)
 _SAMPLE_BLOCKS = (_MEAN_ELEMENTS | _PERIODICS, _PERTURBED_ELEMENTS | near_earth.KEPLER, near_earth.OSCULATING)
 
 
@@ -390,6 +391,6 @@ def _cut_at_legs(spans: DataFrame) -> DataFrame:
 def span_states(spans: DataFrame) -> DataFrame:
     """Replace each deep-space orbit's span by its ticks, with ``tsince_min``, ``error`` and the TEME state."""
     spans = spans.withColumn(working("sidereal0"), F.radians(sidereal_degrees("epoch")))
-    spans = derive(spans, *_ORBIT_BLOCKS, keep=names_used(_SPAN_START, _LEG_START, *_SAMPLE_BLOCKS))
-    legs = derive(_cut_at_legs(define(spans, _SPAN_START)), _LEG_START, keep=names_used(*_SAMPLE_BLOCKS))
+    spans = derive(spans, *_ORBIT_BLOCKS, keep=names_used(_SPAN_START, *_LEG_BLOCKS, *_SAMPLE_BLOCKS))
+    legs = derive(_cut_at_legs(define(spans, _SPAN_START)), *_LEG_BLOCKS, keep=names_used(*_SAMPLE_BLOCKS))
     return solve(explode_ticks(legs), *_SAMPLE_BLOCKS, results=near_earth.state_columns())

@@ -73,9 +73,11 @@ def with_lookup_flag(
     ``condition`` refers to the facts' columns with ``Column.outer``.
     """
     facts, lookup, keys = _lookup_sides(facts, lookup, keys, salt, None)
-    same_keys = (F.col(key).outer() == F.col(f"_right_{key}") for key in keys)
+    # An outer name must be unknown anywhere in the lookup table's plan, or Spark resolves it there.
+    own_keys = {f"_left_{key}": F.col(key) for key in keys}
+    same_keys = (F.col(f"_left_{key}").outer() == F.col(f"_right_{key}") for key in keys)
     partners = _with_keys_apart(lookup, keys).where(reduce(operator.and_, same_keys, condition))
-    return facts.withColumn(name, partners.exists()).drop("_salt")
+    return facts.withColumns(own_keys).withColumn(name, partners.exists()).drop("_salt", *own_keys)
 
 
 def tiled_join(

@@ -31,7 +31,7 @@ def _numbered(files: DataFrame, **views: str) -> DataFrame:
     lines = files.select("source", split_lines("content").alias("lines"))
     zipped = lines.selectExpr("source", f"posexplode(arrays_zip({', '.join(views.values())})) AS (line_no, views)")
     renamed = F.col("views").cast(f"struct<{', '.join(f'{name}: string' for name in views)}>")
-    return zipped.select("source", "line_no", *(renamed[name].alias(name) for name in views))
+    return zipped.select("source", F.col("line_no").cast("long"), *(renamed[name].alias(name) for name in views))
 
 
 def file_lines(files: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ one after it. So a lasting change, such as an engine burn, is explained as soon
 wrong set does not make its sound neighbours look wrong.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,27 @@ from skypass.operators.versions import OBJECT_KEY, all_versions
 from skypass.sources.scratch import materialize
 from skypass.sources.tables import read_table
 
-# The features, each with the least scatter that is assumed for it: a few units of the last digit that a set carries.
-_LEAST_SCATTER = {"axis_km": 1e-3, "eccentricity": 3e-7, "inclination_deg": 2e-4, "raan_deg": 2e-4}
+
+class _Leeway(NamedTuple):
+    """The least scatter assumed for a feature, and how it grows per day: by a fixed amount and by a share of its rate."""
+
+    least: float
+    per_day: float
+    share_of_rate: float
+
+
+# Drag varies by tens of percent with the weather of the upper atmosphere, while the node's precession is steady.
+_FEATURES = {
+    "axis_km": _Leeway(1e-2, 3e-3, 0.1),
+    "eccentricity": _Leeway(1e-6, 5e-7, 0.1),
+    "inclination_deg": _Leeway(3e-4, 1e-4, 0.1),
+    "raan_deg": _Leeway(1e-3, 2e-3, 3e-4),
+}
+
+# With fewer versions than these, one wrong set could own the median.
+_VERSIONS_FOR_A_TREND = 3
+_VERSIONS_FOR_A_RATE = 4
+_VERSIONS_FOR_A_SCATTER = 6
 
 # The median absolute deviation of normal noise, in standard deviations.
 _MAD_PER_SIGMA = 0.6745
@@ -49,8 +70,8 @@ def _steps(versions: DataFrame) -> DataFrame:
             "axis_km": F.coalesce(axis_km(), F.lit(0.0)),
             "precession": F.coalesce(precession, F.lit(0.0)),
         }
-    ).select("object_id", "set_id", "epoch", "day", "precession", *_LEAST_SCATTER)
-    return with_neighbours(features, "object_id", ["epoch"], ["day", *_LEAST_SCATTER])
+    ).select("object_id", "set_id", "epoch", "day", "precession", *_FEATURES)
+    return with_neighbours(features, "object_id", ["epoch"], ["day", *_FEATURES])
 
 
 def _usual_rates(steps: DataFrame) -> DataFrame:
@@ -58,27 +79,25 @@ def _usual_rates(steps: DataFrame) -> DataFrame:
         expected = F.col("precession") if feature == "raan_deg" else F.lit(0.0)
         return expected + _drift(feature, "previous", expected) / (F.col("day") - F.col("previous.day"))
 
-    # Two or three versions are too few to tell a rate from a wrong set.
     rates = (
-        F.when(F.count("*") > 3, _median(step_rate(name)))
+        F.when(F.count("*") >= _VERSIONS_FOR_A_RATE, _median(step_rate(name)))
         .otherwise(_median("precession") if name == "raan_deg" else 0.0)
         .alias(f"rate_{name}")
-        for name in _LEAST_SCATTER
+        for name in _FEATURES
     )
-    origin = F.min(F.struct("day", *_LEAST_SCATTER)).alias("origin")
+    origin = F.min(F.struct("day", *_FEATURES)).alias("origin")
     return steps.groupBy("object_id").agg(F.count("*").alias("n_versions"), origin, *rates)
 
 
 def _usual_levels(rated: DataFrame) -> DataFrame:
     """Per object, where its trend lies relative to its first version, and how far consecutive versions scatter."""
-    levels = (_median(_drift(name, "origin", F.col(f"rate_{name}"))).alias(f"level_{name}") for name in _LEAST_SCATTER)
-    scatters = (
-        F.when(F.count("*") > 5, _median(F.abs(_drift(name, "previous", F.col(f"rate_{name}")))) / _MAD_PER_SIGMA).alias(
-            f"scatter_{name}"
-        )
-        for name in _LEAST_SCATTER
-    )
-    return rated.groupBy("object_id").agg(*levels, *scatters)
+    measures = []
+    for name in _FEATURES:
+        rate = F.col(f"rate_{name}")
+        scatter = _median(F.abs(_drift(name, "previous", rate))) / _MAD_PER_SIGMA
+        measures.append(_median(_drift(name, "origin", rate)).alias(f"level_{name}"))
+        measures.append(F.when(F.count("*") >= _VERSIONS_FOR_A_SCATTER, scatter).alias(f"scatter_{name}"))
+    return rated.groupBy("object_id").agg(*measures)
 
 
 def score_versions(versions: DataFrame, threshold: float) -> DataFrame:
@@ -91,16 +110,22 @@ def score_versions(versions: DataFrame, threshold: float) -> DataFrame:
     n_objects = rates.count()
     rated = lookup_join(steps, rates, OBJECT_KEY, salt=["set_id"], lookup_rows=n_objects)
     levels = materialize(_usual_levels(rated), "usual-levels")
-    fleet = levels.agg(*(_median(f"scatter_{name}").alias(name) for name in _LEAST_SCATTER)).first()
+    fleet = levels.agg(*(_median(f"scatter_{name}").alias(name) for name in _FEATURES)).first()
 
     def scored(name: str) -> Column:
         rate = F.col(f"rate_{name}")
         off_trend = _wrapped(name, _drift(name, "origin", rate) - F.col(f"level_{name}"))
-        misses = (F.when(F.col("n_versions") > 2, off_trend), _drift(name, "previous", rate), _drift(name, "next", rate))
-        scatter = F.greatest(f"scatter_{name}", F.lit(max(fleet[name] or 0.0, _LEAST_SCATTER[name])))
-        return F.struct((F.least(*map(F.abs, misses)) / scatter).alias("score"), F.lit(name).alias("feature"))
+        leeway = _FEATURES[name]
+        scatter = F.greatest(f"scatter_{name}", F.lit(max(fleet[name] or 0.0, leeway.least)))
+        growth = leeway.per_day + leeway.share_of_rate * F.abs(rate)
+        off_neighbours = (
+            F.abs(_drift(name, other, rate)) / (scatter + growth * F.abs(F.col("day") - F.col(f"{other}.day")))
+            for other in ("previous", "next")
+        )
+        score = F.least(F.when(F.col("n_versions") >= _VERSIONS_FOR_A_TREND, F.abs(off_trend) / scatter), *off_neighbours)
+        return F.struct(score.alias("score"), F.lit(name).alias("feature"))
 
-    worst = F.greatest(*map(scored, _LEAST_SCATTER))
+    worst = F.greatest(*map(scored, _FEATURES))
     judged = lookup_join(rated, levels, OBJECT_KEY, salt=["set_id"], lookup_rows=n_objects).withColumn("worst", worst)
     return judged.select(
         "object_id",

@@ -12,9 +12,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skypass.columns import ELEMENTS, POSITION
+from skypass.columns import ELEMENTS, POSITION, STATE, VELOCITY
+from skypass.functions.vectors import Vector, cross, dot, named, norm, unit, vector
 from skypass.operators.ephemeris import mixed_states_at, successful
-from skypass.operators.fixes import MEASURED, in_inertial_frame, usable_fixes
+from skypass.operators.fixes import MEASURED, in_inertial_frame, miss_km, usable_fixes
 from skypass.operators.joins import lookup_join
 from skypass.operators.timegrid import spread
 from skypass.operators.versions import OBJECT_KEY, current_versions
@@ -37,15 +38,20 @@ _PRIORS = {
 _PARAMETERS = range(len(_PRIORS))
 _NUDGE = 0.05
 
-_LEAST_NOISE_KM = 0.1
+_UP = ("up_x", "up_y", "up_z")
+_ACROSS = ("across_x", "across_y", "across_z")
+
+_NOISE_KM = 0.3
 _OUTLIER_MEDIANS = 5
-_REWEIGHTINGS = 2
+_LINEARIZATIONS = 2
+_WEIGHTINGS = 2
 _HELD_OUT_ONE_IN = 5
 
 
 def _corrected(changes: Sequence[Column]) -> dict[str, Column]:
     """The elements after a correction given in units of the priors."""
-    longitude, motion, e_cos, e_sin, i_cos, i_sin, bstar = (c * p for c, p in zip(changes, _PRIORS.values(), strict=True))
+    scaled = (change * prior for change, prior in zip(changes, _PRIORS.values(), strict=True))
+    longitude, motion, e_cos, e_sin, i_cos, i_sin, bstar = scaled
     node, tilt = F.radians("raan_deg"), F.radians("inclination_deg")
     perigee = node + F.radians("arg_perigee_deg")
     e_cos, e_sin = e_cos + F.col("eccentricity") * F.cos(perigee), e_sin + F.col("eccentricity") * F.sin(perigee)
@@ -66,19 +72,43 @@ def _per_object(fixes: DataFrame, objects: DataFrame, n_objects: int) -> DataFra
     return lookup_join(fixes, objects, OBJECT_KEY, salt=["fix_id"], lookup_rows=n_objects)
 
 
+def _residual() -> Vector:
+    """Measured minus predicted position, with the part along the track taken around the orbit instead of straight.
+
+    Forecasts mostly run early or late. Measured as an arc, even thousands of kilometres of that are nearly linear in
+    the parameters.
+    """
+    position, measured = vector(POSITION), vector(MEASURED)
+    up, across = vector(_UP), vector(_ACROSS)
+    ahead = cross(across, up)
+    height, lead = dot(measured, up), dot(measured, ahead)
+    parts = F.hypot(height, lead) - norm(position), norm(position) * F.atan2(lead, height), dot(measured, across)
+    return [dot(parts, axes) for axes in zip(up, ahead, across, strict=True)]
+
+
 def _linearized(observed: DataFrame) -> DataFrame:
-    """Per fix, its residual ``r<axis>`` and the position's derivatives ``d<axis><parameter>``."""
+    """Per fix where the model works: its miss, residual ``r<axis>`` and derivatives ``d<axis><parameter>``."""
     nudges = [F.when(F.col("nudged") == k, _NUDGE).otherwise(0.0) for k in _PARAMETERS]
     variants = spread(observed, ["fix_id"]).withColumn("nudged", F.explode(F.lit([-1, *_PARAMETERS])))
     states = successful(mixed_states_at(variants.withColumns(_corrected(nudges))))
-    residuals = (f"sum(if(nudged < 0, {m} - {c}, 0)) AS r{c[0]}" for m, c in zip(MEASURED, POSITION, strict=True))
-    derivatives = (
-        f"sum(CASE nudged WHEN {k} THEN {c} WHEN -1 THEN -{c} ELSE 0 END) / {_NUDGE} AS d{c[0]}{k}"
+    unnudged = (f"sum(if(nudged < 0, {name}, 0)) AS {name}" for name in (*STATE, *MEASURED))
+    derivatives = {
+        f"d{c[0]}{k}": f"sum(CASE nudged WHEN {k} THEN {c} WHEN -1 THEN -{c} ELSE 0 END) / {_NUDGE}"
         for k in _PARAMETERS
         for c in POSITION
+    }
+    measures = ["count(*) AS n", *unnudged, *(f"{value} AS {name}" for name, value in derivatives.items())]
+    per_fix = states.groupBy("fix_id", "object_id").agg(*map(F.expr, measures)).where(F.col("n") == len(_PRIORS) + 1)
+    position, velocity = vector(POSITION), vector(VELOCITY)
+    framed = per_fix.select("*", *named(unit(position), _UP), *named(unit(cross(position, velocity)), _ACROSS))
+    return framed.select(
+        "fix_id",
+        "object_id",
+        (F.pmod(F.xxhash64("fix_id"), _HELD_OUT_ONE_IN) == 0).alias("held_out"),
+        miss_km().alias("miss_km"),
+        *named(_residual(), ("rx", "ry", "rz")),
+        *derivatives,
     )
-    per_fix = states.groupBy("fix_id", "object_id").agg(*map(F.expr, ["count(*) AS n", *residuals, *derivatives]))
-    return per_fix.where(F.col("n") == len(_PRIORS) + 1).drop("n")
 
 
 def _solution() -> Column:
@@ -96,78 +126,74 @@ def _solution() -> Column:
     return solve("normal", "right")
 
 
-def _corrections(linear: DataFrame, n_objects: int) -> DataFrame:
-    """Per object, the least-squares ``correction``, reweighted by Tukey's biweight so that outliers have no say."""
-
-    def weighted(a: str, b: str) -> Column:
-        return F.expr(f"sum(weight * ({' + '.join(f'{a.format(c)} * {b.format(c)}' for c in 'xyz')}))")
-
-    normal = [weighted(f"d{{}}{i}", f"d{{}}{j}") for i in _PARAMETERS for j in _PARAMETERS if i <= j]
-    right = [weighted(f"d{{}}{i}", "r{}") for i in _PARAMETERS]
-    left_over = (f"pow(r{c} - {' - '.join(f'd{c}{k} * correction[{k}]' for k in _PARAMETERS)}, 2)" for c in "xyz")
-    miss_km = F.expr(f"sqrt({' + '.join(left_over)})")
-    noise_km = F.greatest(F.percentile_approx("miss_km", 0.5, 100), F.lit(_LEAST_NOISE_KM))
-    weight = F.expr(f"pow(greatest(1 - pow(miss_km / ({_OUTLIER_MEDIANS} * noise_km), 2), 0) / noise_km, 2)")
-
-    rows = linear.withColumn("correction", F.lit([0.0] * len(_PRIORS)))
-    for _ in range(1 + _REWEIGHTINGS):
-        rows = rows.withColumn("miss_km", miss_km)
-        rows = _per_object(rows, rows.groupBy("object_id").agg(noise_km.alias("noise_km")), n_objects)
-        sums = rows.withColumn("weight", weight).groupBy("object_id")
-        equations = sums.agg(F.array(*normal).alias("normal"), F.array(*right).alias("right"))
-        corrections = materialize(equations.select("object_id", _solution().alias("correction")), "corrections")
-        rows = _per_object(linear, corrections, n_objects)
-    return corrections
-
-
-def _held_out_misses(held_out: DataFrame) -> DataFrame:
-    """Per object, the median miss of the full model before and after its correction. A failure is an endless miss."""
-    trials = spread(held_out, ["fix_id"]).withColumn("applied", F.explode(F.lit([0.0, 1.0])))
-    states = mixed_states_at(trials.withColumns(_corrected(_applied())).drop("correction"))
-    squares = " + ".join(f"pow({m} - {c}, 2)" for m, c in zip(MEASURED, POSITION, strict=True))
-    miss_km = f"coalesce(sqrt({squares}), double('Infinity'))"
-    return states.groupBy("object_id").agg(
-        F.expr(f"percentile_approx(if(applied = 0, {miss_km}, NULL), 0.5) AS miss_before_km"),
-        F.expr(f"percentile_approx(if(applied = 1, {miss_km}, NULL), 0.5) AS miss_after_km"),
-    )
+def _remaining_miss_km() -> Column:
+    """A linearized fix's miss after its object's ``correction``."""
+    squares = (f"pow(r{c} - {' - '.join(f'd{c}{k} * correction[{k}]' for k in _PARAMETERS)}, 2)" for c in "xyz")
+    return F.expr(f"sqrt({' + '.join(squares)})")
+
 
+def _median_miss(linear: DataFrame, name: str) -> DataFrame:
+    return linear.groupBy("object_id").agg(F.percentile_approx("miss_km", 0.5, 1000).alias(name))
 
-def _applied() -> list[Column]:
-    return [F.col("correction")[k] * F.col("applied") for k in _PARAMETERS]
+
+def _least_squares(linear: DataFrame, n_objects: int) -> tuple[DataFrame, DataFrame]:
+    """Each object's ``correction``, and the fixes with the miss that it leaves.
+
+    Fixes are weighted by Tukey's biweight of their latest miss, so outliers and other objects' arcs have no say.
+    """
+
+    def weighted(a: str, b: str) -> str:
+        return f"sum(weight * ({' + '.join(f'{a.format(c)} * {b.format(c)}' for c in 'xyz')}))"
+
+    normal = ", ".join(weighted(f"d{{}}{i}", f"d{{}}{j}") for i in _PARAMETERS for j in _PARAMETERS if i <= j)
+    right = ", ".join(weighted(f"d{{}}{i}", "r{}") for i in _PARAMETERS)
+    limit_km = f"{_OUTLIER_MEDIANS} * greatest(usual_km, {_NOISE_KM})"
+    weight = F.expr(f"pow(greatest(1 - pow(miss_km / ({limit_km}), 2), 0) / {_NOISE_KM}, 2)")
+
+    fixes = linear
+    for _ in range(_WEIGHTINGS):
+        used = fixes.where("NOT held_out")
+        used = _per_object(used, _median_miss(used, "usual_km"), n_objects).withColumn("weight", weight)
+        sums = used.groupBy("object_id").agg(F.expr(f"array({normal}) AS normal"), F.expr(f"array({right}) AS right"))
+        corrections = materialize(sums.select("object_id", _solution().alias("correction")), "corrections")
+        fixes = _per_object(linear, corrections, n_objects).withColumn("miss_km", _remaining_miss_km())
+    return corrections, fixes
 
 
 def fit_orbits(versions: DataFrame, fixes: DataFrame) -> DataFrame:
     """One row per object with its elements, corrected where that demonstrably helps. Epochs stay as they are.
 
     A fifth of the fixes are held out. ``status`` is ``corrected`` if the correction lowers their median miss, from
-    ``miss_before_km`` to ``miss_after_km``. It is ``no_gain`` or ``too_few_fixes`` if the elements are unchanged.
-    The correction is linear, which suits misses of up to some tens of kilometres; the result can be fitted again.
+    ``miss_before_km`` to ``miss_after_km``; the last, small step enters that figure to first order. The elements are
+    unchanged if the status is ``no_gain``, or ``too_few_fixes`` at which the model works.
     """
-    orbits = materialize(versions.select("object_id", "set_id", *ELEMENTS), "fitted-orbits")
-    n_objects = orbits.count()
+    issued = materialize(versions.select("object_id", "set_id", *ELEMENTS), "issued-orbits")
+    n_objects = issued.count()
     measured = materialize(in_inertial_frame(usable_fixes(fixes)), "fitted-fixes")
-    is_held_out = F.pmod(F.xxhash64("fix_id"), _HELD_OUT_ONE_IN) == 0
-    observed = _per_object(measured, orbits.drop("set_id"), n_objects)
 
-    corrections = _corrections(materialize(_linearized(observed.where(~is_held_out)), "linearized-fixes"), n_objects)
-    misses = _held_out_misses(_per_object(observed.where(is_held_out), corrections, n_objects))
-    counts = measured.groupBy("object_id").agg(F.count("*").alias("n_fixes"))
+    orbits, linearizations = issued.drop("set_id"), []
+    for _ in range(_LINEARIZATIONS):
+        linearizations.append(materialize(_linearized(_per_object(measured, orbits, n_objects)), "linearized-fixes"))
+        corrections, remaining = _least_squares(linearizations[-1], n_objects)
+        improved = _corrected([F.col("correction")[k] for k in _PARAMETERS])
+        orbits = materialize(orbits.join(corrections, "object_id").withColumns(improved).drop("correction"), "orbits")
+
     status = F.expr(
-        f"""CASE WHEN n_fixes < {MIN_FIXES} OR miss_after_km IS NULL THEN 'too_few_fixes'
+        f"""CASE WHEN n_fixes < {MIN_FIXES} OR miss_before_km IS NULL THEN 'too_few_fixes'
             WHEN miss_after_km < miss_before_km THEN 'corrected' ELSE 'no_gain' END"""
     )
-    judged = (
-        orbits.join(counts, "object_id", "left")
-        .join(corrections, "object_id", "left")
-        .join(materialize(misses, "held-out-misses"), "object_id", "left")
-        .fillna({"n_fixes": 0})
-        .withColumns({"status": status, "applied": F.lit(1.0)})
-    )
-    accepted = F.col("status") == "corrected"
-    elements = {name: F.when(accepted, value).otherwise(F.col(name)) for name, value in _corrected(_applied()).items()}
-    return judged.withColumns(elements).select(
-        "object_id", "set_id", "status", "n_fixes", "miss_before_km", "miss_after_km", *ELEMENTS
+    findings = (
+        orbits.select("object_id", F.struct(*ELEMENTS).alias("fitted")),
+        measured.groupBy("object_id").agg(F.count("*").alias("n_fixes")),
+        _median_miss(linearizations[0].where("held_out"), "miss_before_km"),
+        _median_miss(remaining.where("held_out"), "miss_after_km"),
     )
+    judged = issued
+    for finding in findings:
+        judged = judged.join(finding, "object_id", "left")
+    elements = (f"if(status = 'corrected', fitted.{name}, {name}) AS {name}" for name in ELEMENTS)
+    judged = judged.fillna({"n_fixes": 0}).withColumn("status", status)
+    return judged.selectExpr("object_id", "set_id", "status", "n_fixes", "miss_before_km", "miss_after_km", *elements)
 
 
 def orbit_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,7 +102,7 @@ def alert_on_residuals(fixes: DataFrame, sets: DataFrame, output: str, max_miss_
     """Append to ``output/alerts`` each fix that is too far from where the orbit known on its arrival puts the object.
 
     A row is handled once both feeds have moved past its ``received_at``, so a lagging feed delays alerts but never
-    changes them. The state is each object's current version.
+    changes them. After a restart Spark waits to hear from both feeds again. The state is each object's current version.
     """
     measured = in_inertial_frame(narrowed(timely_or_heartbeat(fixes), "received_at"))
     first, second = (feed.withWatermark("received_at", "1 second") for feed in (measured, sets.drop("provider")))

@@ -11,13 +11,12 @@ from skypass.plans.sql import expand
 from skypass.sources.tables import SCHEMAS
 
 
-def run_sql(data_dir: str | Path, statement: str, **extra_tables: pa.Table) -> pa.Table:
+def run_sql(data_dir: str | None, statement: str, **extra_tables: pa.Table) -> pa.Table:
     """Run a statement on the standard tables in a folder and on any extra ones."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in SCHEMAS if data_dir else ():
             path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         for name, table in extra_tables.items():
             connection.register(name, table)
         return connection.sql(expand(statement)).to_arrow_table()
