@@ -106,14 +106,12 @@ def reject_reason() -> Column:
 def checksum(line: str) -> Column:
     """The digit that belongs at position 69: the sum of the line's digits, plus 1 per minus sign, modulo 10.
 
-    A number in base 11 equals its digit sum modulo 10, so ``conv`` adds up 17 digits at a time.
+    A character is counted by how much shorter the text gets without it.
     """
-    parts = (
-        f"bigint(conv(concat('0', regexp_replace(replace({_text(line, first, first + 16)}, '-', '1'), '[^0-9]+', '')), "
-        "11, 10))"
-        for first in range(1, LINE_LENGTH, 17)
-    )
-    return F.expr(f"string(({' + '.join(parts)}) % 10)")
+    text = _text(line, 1, LINE_LENGTH)
+    values = {str(digit): digit for digit in range(1, 10)} | {"-": 1}
+    shortened = " - ".join(f"{value} * octet_length(replace({text}, '{mark}'))" for mark, value in values.items())
+    return F.expr(f"string(({sum(values.values())} * octet_length({text}) - {shortened}) % 10)")
 
 
 def checksum_ok() -> Column:

@@ -14,7 +14,8 @@ from skypass.columns import ELEMENTS, RECORD_KEY
 from skypass.operators import deep_space, near_earth
 from skypass.operators.geodesy import with_geodetic
 from skypass.operators.joins import lookup_join
-from skypass.operators.timegrid import TimeGrid, explode_ticks, grid_spans, spread, with_span
+from skypass.operators.partitioning import partitions_for, spread
+from skypass.operators.timegrid import TimeGrid, explode_ticks, grid_spans, with_span
 
 _INSTANTS_PER_BLOCK = 512
 
@@ -54,9 +55,11 @@ def ephemeris(
     return span_states(grid_spans(orbits, grid, key, partitions))
 
 
-def trajectory(orbits: DataFrame, grid: TimeGrid, key: Sequence[str] = RECORD_KEY) -> DataFrame:
+def trajectory(
+    orbits: DataFrame, grid: TimeGrid, key: Sequence[str] = RECORD_KEY, partitions: int | None = None
+) -> DataFrame:
     """The successful samples of :func:`ephemeris`."""
-    return successful(span_states(grid_spans(orbits, grid, key), covered_only=True))
+    return successful(span_states(grid_spans(orbits, grid, key, partitions), covered_only=True))
 
 
 def ground_track(
@@ -106,12 +109,14 @@ def ephemeris_at(
     few hundred, which the orbits look up by number. The result is partitioned by ``key`` and ``block_no``.
     """
     instants = times.select("instant").dropna().distinct()
-    n_blocks = max(math.ceil(instants.count() / _INSTANTS_PER_BLOCK), 1)
+    n_instants = instants.count()
+    n_blocks = max(math.ceil(n_instants / _INSTANTS_PER_BLOCK), 1)
     block_no = F.pmod(F.hash("instant"), n_blocks).alias("block_no")
     blocks = instants.groupBy(block_no).agg(F.collect_list("instant").alias("instants"))
 
-    work = spread(orbits.withColumn("block_no", F.expr(f"explode(sequence(0, {n_blocks - 1}))")), [*key, "block_no"])
-    work = lookup_join(work, blocks, ["block_no"], salt=key, lookup_rows=n_blocks * _INSTANTS_PER_BLOCK)
+    work = orbits.withColumn("block_no", F.expr(f"explode(sequence(0, {n_blocks - 1}))"))
+    work = spread(work, [*key, "block_no"], partitions_for(orbits, n_instants * len(offsets_us)))
+    work = lookup_join(work, blocks, ["block_no"], salt=key, lookup_rows=n_instants)
     samples = (
         _prepared(work, covered_only=True)
         .withColumn("instant", F.explode("instants"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, TimestampType
 
-from skypass.operators.timegrid import spread
+from skypass.operators.partitioning import default_partitions
 
 # Session setting: the most rows of a narrow table that are broadcast.
 BROADCAST_ROWS_SETTING = "spark.skypass.maxBroadcastRows"
@@ -80,6 +80,26 @@ def with_lookup_flag(
     return facts.withColumns(own_keys).withColumn(name, partners.exists()).drop("_salt", *own_keys)
 
 
+def into_tiles(
+    dealt: DataFrame, copied: DataFrame, sizes: DataFrame, *, by: Sequence[str], tile_rows: int
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Split the hot keys of two tables that are about to meet; return both and the key that now tells tiles apart.
+
+    ``sizes`` has the key columns and the ``count`` of each key's rows in ``dealt``. The rows of a hot key are dealt
+    by a hash of the ``by`` columns into tiles of about ``tile_rows``, and its rows in ``copied`` go to every tile.
+    """
+    keys = [name for name in sizes.columns if name != "count"]
+    hot_keys = sizes.select(*keys, F.ceil(F.col("count") / tile_rows).alias("_tiles")).where("_tiles > 1")
+    n_hot = hot_keys.count()
+    if not n_hot:
+        return dealt, copied, keys
+    hot_keys = hot_keys.hint("broadcast" if fits_broadcast(dealt.sparkSession, n_hot) else "merge")
+    n_tiles = F.coalesce("_tiles", F.lit(1))
+    dealt = dealt.join(hot_keys, keys, "left").withColumn("_tile", F.pmod(F.xxhash64(*by), n_tiles))
+    copied = copied.join(hot_keys, keys, "left").withColumn("_tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
+    return dealt.drop("_tiles"), copied.drop("_tiles"), [*keys, "_tile"]
+
+
 def tiled_join(
     dealt: DataFrame,
     copied: DataFrame,
@@ -93,24 +113,13 @@ def tiled_join(
     """Join two tables of any size, of which the first may have very many rows for one key.
 
     The work on such a key can grow with the product of its sides while its bytes stay too few for adaptive skew
-    handling to notice. So the keys of ``dealt`` are counted, the rows of a hot one are dealt by a hash of the ``by``
-    columns into tiles of about ``tile_rows``, and its rows in ``copied`` go to every tile. Other keys copy nothing.
-
-    If the count shows that ``dealt`` is small, and its rows have a fixed width, an inner join broadcasts it instead
-    and leaves ``copied`` partitioned as it is.
+    handling to notice, so hot keys are split by :func:`into_tiles`. But if ``dealt`` has few rows, of a fixed width,
+    an inner join broadcasts it instead and leaves ``copied`` partitioned as it is.
     """
-    spark, tile = dealt.sparkSession, list(keys)
-    sizes = dealt.groupBy(*keys).count()
-    n_rows, n_hot = sizes.agg(F.sum("count"), F.count_if(F.col("count") > tile_rows)).first()
+    spark = dealt.sparkSession
     fixed_width = all(isinstance(field.dataType, _FIXED_WIDTH_TYPES) for field in dealt.schema)
-    if how == "inner" and fixed_width and fits_broadcast(spark, n_rows or 0):
+    if how == "inner" and fixed_width and fits_broadcast(spark, dealt.count()):
         return _join(copied, F.broadcast(dealt), keys, condition, how)
-    if n_hot:
-        hot_keys = sizes.select(*keys, F.ceil(F.col("count") / tile_rows).alias("_tiles")).where("_tiles > 1")
-        hot_keys = hot_keys.hint("broadcast" if fits_broadcast(spark, n_hot) else "merge")
-        n_tiles = F.coalesce("_tiles", F.lit(1))
-        dealt = dealt.join(hot_keys, tile, "left").withColumn("_tile", F.pmod(F.xxhash64(*by), n_tiles))
-        copied = copied.join(hot_keys, tile, "left").withColumn("_tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
-        tile = [*keys, "_tile"]
-    dealt, copied = (spread(side.drop("_tiles"), tile) for side in (dealt, copied))
+    dealt, copied, tile = into_tiles(dealt, copied, dealt.groupBy(*keys).count(), by=by, tile_rows=tile_rows)
+    dealt, copied = (side.repartition(default_partitions(spark), *tile) for side in (dealt, copied))
     return _join(dealt, copied.hint("merge"), tile, condition, how).drop("_tile")

@@ -32,7 +32,8 @@ def thin(samples: DataFrame, key: Sequence[str], grid: TimeGrid, tolerance_km: f
         return samples.select(*key, "tick", *POSITION)
 
     first = f"tick - tick % {stride}"
-    placed = samples.selectExpr("*", f"explode(if({first} = tick, array(tick - {stride}, tick), array({first}))) AS base")
+    bases = f"if({first} = tick, array(tick - {stride}, tick), array({first}))"
+    placed = samples.selectExpr("*", f"explode({bases}) AS base")
     stretches = placed.groupBy(*key, "base").agg(
         *(F.expr(f"max(if(tick = base + {i}, {c}, NULL)) AS {c}{i}") for i in range(stride + 1) for c in POSITION)
     )

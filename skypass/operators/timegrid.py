@@ -23,6 +23,7 @@ from skypass.functions.time import (
     julian_midnight,
     to_micros,
 )
+from skypass.operators.partitioning import partitions_for, partitions_for_rows, spread
 
 BLOCK_TICKS = 8192
 
@@ -77,19 +78,6 @@ class TimeGrid:
         return days
 
 
-def default_partitions(spark: SparkSession) -> int:
-    """Tasks for a stage that generates its own rows: the session's shuffle partitions, and at least one per core."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
-def spread(df: DataFrame, key: Sequence[Column | str], partitions: int | None = None) -> DataFrame:
-    """Hash rows over a fixed number of tasks.
-
-    Adaptive execution sizes stages by their input, and would merge a few small rows that each stand for much work.
-    """
-    return df.repartition(partitions or default_partitions(df.sparkSession), *key)
-
-
 def with_julian_date(df: DataFrame, ts: str = "ts") -> DataFrame:
     """Add the two-part Julian date: ``jd`` at the UTC midnight and the day's fraction ``fr``."""
     return df.withColumns({"jd": julian_midnight(ts), "fr": day_fraction(ts)})
@@ -97,7 +85,7 @@ def with_julian_date(df: DataFrame, ts: str = "ts") -> DataFrame:
 
 def time_grid(spark: SparkSession, grid: TimeGrid, partitions: int | None = None) -> DataFrame:
     """The grid as a table of ``tick``, ``ts``, ``jd`` and ``fr``."""
-    ticks = spark.range(0, grid.n_ticks, numPartitions=partitions or default_partitions(spark)).toDF("tick")
+    ticks = spark.range(0, grid.n_ticks, 1, partitions or partitions_for_rows(spark, grid.n_ticks)).toDF("tick")
     return with_julian_date(ticks.withColumn("ts", grid.ts(F.col("tick"))))
 
 
@@ -110,18 +98,12 @@ def with_span(
     return spans.where("first_tick < end_tick")
 
 
-def with_span_between(df: DataFrame, grid: TimeGrid, start: Column, end: Column) -> DataFrame:
-    """Give each row the grid's ticks from ``start`` up to but excluding ``end``. A null bound is no bound."""
-    first_tick = F.greatest(grid.first_tick_from(start), F.lit(0))
-    end_tick = F.least(grid.first_tick_from(end), F.lit(grid.n_ticks))
-    return with_span(df, grid.start_us, grid.step_us, first_tick, end_tick)
-
-
 def spread_spans(spans: DataFrame, key: Sequence[str], partitions: int | None = None) -> DataFrame:
     """Cut spans into blocks and spread those, so that even one long span uses every core.
 
     Cutting twice keeps the list of one span's blocks short however many ticks it has.
     """
+    partitions = partitions or partitions_for(spans, F.expr("end_tick - first_tick"))
     for size in (BLOCK_TICKS**2, BLOCK_TICKS):
         spans = spans.withColumn("first_tick", F.expr(f"explode(sequence(first_tick, end_tick - 1, {size}))"))
         spans = spans.withColumn("end_tick", F.expr(f"least(end_tick, first_tick + {size})"))
@@ -134,17 +116,20 @@ def grid_spans(df: DataFrame, grid: TimeGrid, key: Sequence[str], partitions: in
     A grid that fits one block leaves the result partitioned by ``key``, so later windows and aggregations per key
     need no shuffle.
     """
+    partitions = partitions or partitions_for(df, grid.n_ticks)
     spans = with_span(df, grid.start_us, grid.step_us, 0, grid.n_ticks)
     return spread(spans, key, partitions) if grid.n_ticks <= BLOCK_TICKS else spread_spans(spans, key, partitions)
 
 
 def day_spans(df: DataFrame, grid: TimeGrid, key: Sequence[str]) -> DataFrame:
-    """Like :func:`grid_spans`, cut at UTC midnights and with each span's ``day``."""
+    """Like :func:`grid_spans`, cut at UTC midnights and with each span's ``day``. Tasks are sized for one day."""
     day_nos = F.sequence(F.lit(grid.start_us // MICROS_PER_DAY), F.lit(grid.end_us // MICROS_PER_DAY))
     days = df.withColumn("day", F.explode(day_nos)).withColumn("day", F.date_from_unix_date("day"))
     midnight_us = F.unix_date("day").cast("long") * MICROS_PER_DAY
-    start, end = F.timestamp_micros(midnight_us), F.timestamp_micros(midnight_us + MICROS_PER_DAY)
-    return spread_spans(with_span_between(days, grid, start, end), key)
+    first_tick = F.greatest(grid.first_tick_from(F.timestamp_micros(midnight_us)), F.lit(0))
+    end_tick = F.least(grid.first_tick_from(F.timestamp_micros(midnight_us + MICROS_PER_DAY)), F.lit(grid.n_ticks))
+    partitions = partitions_for(df, min(grid.n_ticks, MICROS_PER_DAY // grid.step_us + 1))
+    return spread_spans(with_span(days, grid.start_us, grid.step_us, first_tick, end_tick), key, partitions)
 
 
 def explode_ticks(spans: DataFrame) -> DataFrame:

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skypass.functions.time import MICROS_PER_MINUTE, period_no
+from skypass.operators.joins import into_tiles
+
+PROBES_PER_TASK = 100_000
 
 _BUCKET_US = 10 * MICROS_PER_MINUTE
 
@@ -24,7 +27,8 @@ def with_neighbours(df: DataFrame, key: str, order: Sequence[str], values: Seque
     row = F.struct(*order, *values)
 
     across = Window.partitionBy(key).orderBy("_bucket")
-    ends = rows.groupBy(key, "_bucket").agg(F.min(row).alias("first"), F.max(row).alias("last"), F.count("*").alias("n"))
+    summary = F.min(row).alias("first"), F.max(row).alias("last"), F.count("*").alias("n")
+    ends = rows.groupBy(key, "_bucket").agg(*summary)
     surroundings = ends.select(
         key,
         "_bucket",
@@ -47,24 +51,30 @@ def with_greatest_so_far(
 ) -> DataFrame:
     """An as-of join: give each probe the greatest ``value`` among its key's facts up to its own time.
 
-    With ``strict`` a fact at the very same time does not count. The value is null if no fact does.
+    With ``strict`` a fact at the very same time does not count. The value is null if no fact does. Probes do not
+    depend on each other, so a bucket that still has very many of them is split further.
     """
     fact_rows = facts.groupBy(key, F.col(fact_time).alias("_time")).agg(F.max(value).alias(value))
-    probe_rows = probes.withColumns({"_time": F.col(probe_time), "_probe": F.lit(True)})
-    rows = probe_rows.unionByName(fact_rows.withColumn("_probe", F.lit(False)), allowMissingColumns=True)
-    rows = rows.withColumn("_bucket", period_no("_time", _BUCKET_US))
+    probe_rows, fact_rows = (
+        rows.withColumns({"_bucket": period_no("_time", _BUCKET_US), "_probe": F.lit(is_probe)})
+        for rows, is_probe in ((probes.withColumn("_time", F.col(probe_time)), True), (fact_rows, False))
+    )
 
     earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried_in = (
-        rows.groupBy(key, "_bucket")
+        probe_rows.unionByName(fact_rows, allowMissingColumns=True)
+        .groupBy(key, "_bucket")
         .agg(F.max(value).alias(value), F.bool_or("_probe").alias("probed"))
         .withColumn(value, F.max(value).over(earlier))
         .where("probed")
         .drop("probed")
     )
+    # The row that carries a value into a bucket has no time, so it sorts first there.
+    context = fact_rows.unionByName(carried_in, allowMissingColumns=True)
+    sizes = probe_rows.groupBy(key, "_bucket").count()
+    probe_rows, context, tile = into_tiles(probe_rows, context, sizes, by=probes.columns, tile_rows=PROBES_PER_TASK)
 
-    # A carried-in row has no time, so it sorts first in its bucket.
     tie_break = F.desc("_probe") if strict else F.asc("_probe")
-    so_far = Window.partitionBy(key, "_bucket").orderBy("_time", tie_break).rowsBetween(Window.unboundedPreceding, 0)
-    merged = rows.unionByName(carried_in, allowMissingColumns=True).withColumn(value, F.max(value).over(so_far))
+    so_far = Window.partitionBy(*tile).orderBy("_time", tie_break).rowsBetween(Window.unboundedPreceding, 0)
+    merged = probe_rows.unionByName(context, allowMissingColumns=True).withColumn(value, F.max(value).over(so_far))
     return merged.where("_probe").select(*probes.columns, value)

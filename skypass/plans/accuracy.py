@@ -10,9 +10,9 @@ from skypass.operators.ephemeris import states_at, successful
 from skypass.operators.fixes import MEASURED, in_inertial_frame, miss_km, usable_fixes, with_subpoint
 from skypass.operators.geodesy import with_geodetic
 from skypass.operators.joins import tiled_join
+from skypass.operators.partitioning import spread
 from skypass.operators.quantiles import exact_percentiles
 from skypass.operators.regions import in_each_region
-from skypass.operators.timegrid import spread
 from skypass.operators.versions import all_versions, object_sets, with_version_in_force
 from skypass.plans import standard
 from skypass.sources.scratch import materialize
@@ -21,16 +21,21 @@ from skypass.sources.tables import read_table
 _VERSIONS_PER_TILE = 128
 
 
+def _predictions(fixes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each fix with the state that its version in force predicts. The as-of join reads the fixes more than once."""
+    return states_at(with_version_in_force(materialize(fixes, "usable-fixes"), object_sets(sets)))
+
+
 def residuals(fixes: DataFrame, sets: DataFrame) -> DataFrame:
     """Each usable fix with the version in force at its time, and that version's error and miss there."""
-    predicted = states_at(with_version_in_force(in_inertial_frame(usable_fixes(fixes)), object_sets(sets)))
+    predicted = _predictions(in_inertial_frame(usable_fixes(fixes)), sets)
     return predicted.select("fix_id", "object_id", "ts", "set_id", "tsince_min", "error", miss_km().alias("miss_km"))
 
 
 def region_agreement(fixes: DataFrame, sets: DataFrame, boxes: DataFrame) -> DataFrame:
     """Per region, how many fixes lie in it by measurement and prediction alike, and how many by only one of them."""
     observed = with_subpoint(usable_fixes(fixes)).selectExpr("object_id", "ts", "struct(lat_deg, lon_deg) AS observed")
-    both = with_geodetic(successful(states_at(with_version_in_force(observed, object_sets(sets)))))
+    both = with_geodetic(successful(_predictions(observed, sets)))
     views = both.selectExpr(
         """stack(2, true, observed.lat_deg, observed.lon_deg, lat_deg, lon_deg,
             false, lat_deg, lon_deg, observed.lat_deg, observed.lon_deg)

@@ -21,7 +21,7 @@ from skypass.sources.tables import read_table
 
 
 class _Leeway(NamedTuple):
-    """The least scatter assumed for a feature, and how it grows per day: by a fixed amount and by a share of its rate."""
+    """The least scatter assumed for a feature, and its daily growth: a fixed amount and a share of the usual rate."""
 
     least: float
     per_day: float
@@ -122,7 +122,8 @@ def score_versions(versions: DataFrame, threshold: float) -> DataFrame:
             F.abs(_drift(name, other, rate)) / (scatter + growth * F.abs(F.col("day") - F.col(f"{other}.day")))
             for other in ("previous", "next")
         )
-        score = F.least(F.when(F.col("n_versions") >= _VERSIONS_FOR_A_TREND, F.abs(off_trend) / scatter), *off_neighbours)
+        has_trend = F.col("n_versions") >= _VERSIONS_FOR_A_TREND
+        score = F.least(F.when(has_trend, F.abs(off_trend) / scatter), *off_neighbours)
         return F.struct(score.alias("score"), F.lit(name).alias("feature"))
 
     worst = F.greatest(*map(scored, _FEATURES))

@@ -35,7 +35,8 @@ def _shortlist(fixes: DataFrame, orbits: DataFrame, max_distance_km: float) -> D
     position, _ = motion_at(F.unix_micros("ts"))
     least_km = F.when(F.col("smooth"), distance(position, measured) - F.col("slack_km"))
     may_match = least_km.otherwise(F.col("floor_km") - norm(measured)) <= max_distance_km
-    pairs = tiled_join(placed, swept, ["cell", "instant"], by=["fix_id"], tile_rows=_FIXES_PER_TILE, condition=may_match)
+    key = ["cell", "instant"]
+    pairs = tiled_join(placed, swept, key, by=["fix_id"], tile_rows=_FIXES_PER_TILE, condition=may_match)
     return pairs.select("fix_id", "ts", *MEASURED, "object_id")
 
 

@@ -11,21 +11,25 @@ from skypass.columns import POSITION, STATE, VELOCITY
 from skypass.functions.scalars import clamp
 from skypass.functions.vectors import distance, dot, minus, moved, named, norm, vector
 from skypass.operators.cells import cell_of, cells_of_box
+from skypass.operators.copies import PAIR, pairs_with_copies
 from skypass.operators.ephemeris import span_states, successful, trajectory
 from skypass.operators.equations import filter_in_place
+from skypass.operators.partitioning import partitions_for, spread
 from skypass.operators.sweeps import BEND, PIECES, longest_sweep_km, motion_at, subdivided, sweep_cells, sweeps
-from skypass.operators.timegrid import TimeGrid, spread, time_grid, with_span
+from skypass.operators.timegrid import TimeGrid, time_grid, with_span
 from skypass.operators.versions import OBJECT_KEY
 from skypass.plans import standard
 from skypass.sources.scratch import materialize
 
-_PAIR = ("object_a", "object_b")
 _GAP = ("gap_x", "gap_y", "gap_z")
 _CLOSING = ("closing_x", "closing_y", "closing_z")
 
 # Cells this many times the distance limit put about one position in six into a second cell.
 _CELL_TO_LIMIT = 20
 
+# A sweep is a wide row in several cells, which makes it about as much work as this many samples.
+_SWEEP_WEIGHT = 10
+
 # No orbit with a period under 225 minutes reaches this radius; only the model's artefacts after a decay do.
 _NEAR_EARTH_CEILING_KM = 25_000
 
@@ -33,24 +37,21 @@ _NEAR_EARTH_CEILING_KM = 25_000
 _FORMATION_SPEED_KMS = 0.05
 
 
-def _meetings(placed: DataFrame, time: str) -> DataFrame:
+def _meetings(placed: DataFrame, time: str, partitions: int) -> DataFrame:
     """Sides ``a`` and ``b``: two different objects in one cell at one time, the lower number first."""
     same_place = F.expr(f"a.cell = b.cell AND a.{time} = b.{time} AND a.object_id < b.object_id")
-    placed = spread(placed, ["cell", time])
+    placed = placed.repartition(partitions, "cell", time)
     return placed.alias("a").join(placed.alias("b").hint("merge"), same_place)
 
 
-def close_pairs(orbits: DataFrame, grid: TimeGrid, max_distance_km: float) -> DataFrame:
-    """The pairs of objects within the distance at some tick: at how many, how close, and from when until when.
-
-    A position enters every cell within half the distance, so a close pair meets in the cell of its midpoint. It is
-    counted there and nowhere else.
-    """
+def _close_pairs(orbits: DataFrame, grid: TimeGrid, max_distance_km: float) -> DataFrame:
+    """A position enters every cell within half the distance. A close pair counts only in the cell of its midpoint."""
+    partitions = partitions_for(orbits, 2 * grid.n_ticks)
     size_km, reach_km = _CELL_TO_LIMIT * max_distance_km, 0.501 * max_distance_km
-    positions = trajectory(orbits, grid, OBJECT_KEY).select("object_id", "tick", *POSITION)
+    positions = trajectory(orbits, grid, OBJECT_KEY, partitions).select("object_id", "tick", *POSITION)
     low, high = ([coordinate + shift for coordinate in vector(POSITION)] for shift in (-reach_km, reach_km))
     a, b = vector(POSITION, "a."), vector(POSITION, "b.")
-    close = _meetings(cells_of_box(positions, low, high, size_km), "tick").where(
+    close = _meetings(cells_of_box(positions, low, high, size_km), "tick", partitions).where(
         (distance(a, b) <= max_distance_km) & (cell_of(moved(a, minus(b, a), 0.5), size_km) == F.col("a.cell"))
     )
     return close.groupBy(F.col("a.object_id").alias("object_a"), F.col("b.object_id").alias("object_b")).agg(
@@ -61,6 +62,11 @@ def close_pairs(orbits: DataFrame, grid: TimeGrid, max_distance_km: float) -> Da
     )
 
 
+def close_pairs(orbits: DataFrame, grid: TimeGrid, max_distance_km: float) -> DataFrame:
+    """The pairs of objects within the distance at some tick: at how many, how close, and from when until when."""
+    return pairs_with_copies(orbits, lambda distinct: _close_pairs(distinct, grid, max_distance_km))
+
+
 def _smooth_sweeps(orbits: DataFrame, slots: TimeGrid) -> DataFrame:
     """Smooth sweeps of all objects. Whirling paths are cut until they are smooth, wherever real orbits can be.
 
@@ -88,7 +94,8 @@ def _approaches(swept: DataFrame, size_km: float, max_miss_km: float) -> DataFra
     from_us, to_us = F.greatest("a.from_us", "b.from_us"), F.least("a.to_us", "b.to_us")
     middle_us = F.shiftright(from_us + to_us, 1)
     (place_a, velocity_a), (place_b, velocity_b) = motion_at(middle_us, "a."), motion_at(middle_us, "b.")
-    relative = _meetings(sweep_cells(swept, max_miss_km / 2, size_km), "instant").where(from_us <= to_us).select(
+    meetings = _meetings(sweep_cells(swept, max_miss_km / 2, size_km), "instant", partitions_for(swept, _SWEEP_WEIGHT))
+    relative = meetings.where(from_us <= to_us).select(
         F.col("a.object_id").alias("object_a"),
         F.col("b.object_id").alias("object_b"),
         middle_us.alias("middle_us"),
@@ -123,13 +130,13 @@ def _probe_spans(approaches: DataFrame, max_miss_km: float, tolerance_km: float)
     details = ("middle_us", "half_s", "best_s", "line_km", "doubt_km", "speed_kms", "sound")
     chosen = (
         approaches.withColumn("estimate_km", estimate_km)
-        .groupBy(*_PAIR, stretch.alias("stretch"))
+        .groupBy(*PAIR, stretch.alias("stretch"))
         .agg(F.min(F.struct("estimate_km", *details)).alias("closest"))
-        .select(*_PAIR, "closest.*")
+        .select(*PAIR, "closest.*")
     )
     allowed_km = 0.4 * tolerance_km
     windows = chosen.selectExpr(
-        *_PAIR,
+        *PAIR,
         f"if(sound, line_km + doubt_km, {max_miss_km}) + doubt_km AS outer_km",
         "sqrt(abs(outer_km * outer_km - line_km * line_km)) / speed_kms AS reach_s",
         "middle_us + ceil(greatest(best_s - reach_s, -half_s) * 1e6) AS first_us",
@@ -141,26 +148,32 @@ def _probe_spans(approaches: DataFrame, max_miss_km: float, tolerance_km: float)
     return spans.drop("outer_km", "reach_s", "length_us", "spacing_km", "n_steps")
 
 
-def conjunctions(orbits: DataFrame, slots: TimeGrid, max_miss_km: float, tolerance_km: float) -> DataFrame:
-    """The pairs that come within the limit at any instant of the slots, with the time, miss and speed of the closest.
-
-    Sweeps find the few stretches of time that can matter; the model itself is then evaluated densely within them.
-    Slots should last a minute or two. A reported miss exceeds the true one by at most ``tolerance_km``.
-    """
-    orbits = materialize(orbits, "screened-orbits")
+def _conjunctions(orbits: DataFrame, slots: TimeGrid, max_miss_km: float, tolerance_km: float) -> DataFrame:
+    """Sweeps find the few stretches of time that can matter; the model itself is then evaluated densely in them."""
     approaches = _approaches(_smooth_sweeps(orbits, slots), longest_sweep_km(slots.step_us), max_miss_km)
     spans = materialize(_probe_spans(approaches, max_miss_km, tolerance_km), "probe-spans")
 
-    sides = spans.withColumn("object_id", F.explode(F.array(*_PAIR))).join(orbits, "object_id")
-    states = successful(span_states(spread(sides, [*_PAIR, "first_us"])))
+    sides = spans.withColumn("object_id", F.explode(F.array(*PAIR))).join(orbits, "object_id")
+    sides = spread(sides, [*PAIR, "first_us"], partitions_for(spans, 2 * F.col("end_tick")))
+    states = successful(span_states(sides))
     differences = (F.expr(f"sum(if(object_id = object_a, -{name}, {name})) AS {name}") for name in STATE)
-    probes = states.groupBy(*_PAIR, "first_us", "tick", "ts").agg(F.count("*").alias("n_states"), *differences)
+    probes = states.groupBy(*PAIR, "first_us", "tick", "ts").agg(F.count("*").alias("n_states"), *differences)
     approach = F.struct(
-        norm(vector(POSITION)).alias("miss_km"), F.col("ts").alias("closest_ts"), norm(vector(VELOCITY)).alias("speed_kms")
+        norm(vector(POSITION)).alias("miss_km"),
+        F.col("ts").alias("closest_ts"),
+        norm(vector(VELOCITY)).alias("speed_kms"),
     )
-    closest = probes.where("n_states = 2").groupBy(*_PAIR).agg(F.min(approach).alias("best"))
+    closest = probes.where("n_states = 2").groupBy(*PAIR).agg(F.min(approach).alias("best"))
     found = closest.where(F.col("best.miss_km") <= max_miss_km + tolerance_km / 2)
-    return found.select(*_PAIR, "best.closest_ts", "best.miss_km", "best.speed_kms")
+    return found.select(*PAIR, "best.closest_ts", "best.miss_km", "best.speed_kms")
+
+
+def conjunctions(orbits: DataFrame, slots: TimeGrid, max_miss_km: float, tolerance_km: float) -> DataFrame:
+    """The pairs that come within the limit at any instant of the slots, with the time, miss and speed of the closest.
+
+    Slots should last a minute or two. A reported miss exceeds the true one by at most ``tolerance_km``.
+    """
+    return pairs_with_copies(orbits, lambda distinct: _conjunctions(distinct, slots, max_miss_km, tolerance_km))
 
 
 def close_approaches(spark: SparkSession, data_dir: str) -> DataFrame:

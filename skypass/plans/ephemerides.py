@@ -12,7 +12,8 @@ from skypass.operators.records import decode_records
 from skypass.operators.thinning import thin
 from skypass.operators.timegrid import TimeGrid
 from skypass.plans import standard
-from skypass.sources.scratch import scratch_path, store
+from skypass.sources.parquet import store
+from skypass.sources.scratch import scratch_path
 from skypass.sources.tables import read_table
 
 _EPHEMERIS = (*RECORD, "ts", "tsince_min", "error", *STATE)

@@ -15,7 +15,7 @@ from skypass.plans import standard
 from skypass.sources.scratch import scratch_path
 from skypass.sources.tables import read_table
 from skypass.sources.text import read_records
-from skypass.sources.versioned import VersionedTable
+from skypass.sources.versioned import VersionedTable, new_write_id
 
 _RECORDS_PER_EXPORT_FILE = 100_000
 
@@ -59,19 +59,20 @@ def export_catalog(sets: DataFrame, path: str) -> DataFrame:
     spark = sets.sparkSession
     record = F.concat_ws("\n", tle.with_right_checksum("line1"), tle.with_right_checksum("line2"))
     text = current_versions(sets, ["line1", "line2"]).select(record.alias("value"))
-    table = VersionedTable(spark, path, file_format="text")
-    write_id = table.stage(text, maxRecordsPerFile=_RECORDS_PER_EXPORT_FILE)
+    write_id = new_write_id()
+    folder = f"{path}/write={write_id}"
+    text.write.option("maxRecordsPerFile", _RECORDS_PER_EXPORT_FILE).text(folder)
 
-    records = validate_records(read_records(spark, f"{table.path}/write={write_id}"))
+    records = validate_records(read_records(spark, folder))
     if not records.where("checksum_ok IS NOT TRUE").isEmpty():
         raise MalformedRecordError(f"the export in {path} did not read back as written")
-    table.commit(write_id, text.schema)
+    VersionedTable(spark, path).commit(write_id, text.schema)
     return records.select(tle.field("sat_id"), "line1", "line2")
 
 
 def exported_folder(spark: SparkSession, path: str) -> str:
     """The folder of text files that the last successful :func:`export_catalog` wrote."""
-    (folder,) = VersionedTable(spark, path, file_format="text").folders()
+    (folder,) = VersionedTable(spark, path).folders()
     return folder
 
 

@@ -12,8 +12,9 @@ from skypass.functions.time import MICROS_PER_DAY, MICROS_PER_SECOND
 from skypass.operators import near_earth
 from skypass.operators.ephemeris import ground_track, successful
 from skypass.operators.geodesy import with_geodetic
+from skypass.operators.partitioning import partitions_for, spread
 from skypass.operators.regions import in_box
-from skypass.operators.timegrid import TimeGrid, spread
+from skypass.operators.timegrid import TimeGrid
 from skypass.plans import standard
 from skypass.sources.scratch import materialize
 
@@ -57,7 +58,8 @@ def edge_times(orbits: DataFrame, grid: TimeGrid, box: Box, tolerance_seconds: f
         .where("next_tick = tick + 1 AND entering != inside")
         .select(*RECORD_KEY, grid.ts(F.col("tick")).alias("tick_ts"), "entering")
     )
-    edges = spread(materialize(crossings, "crossings"), RECORD_KEY).join(orbits, list(RECORD_KEY))
+    crossings = materialize(crossings, "crossings")
+    edges = spread(crossings.join(orbits, list(RECORD_KEY)), RECORD_KEY, partitions_for(crossings, _MOST_PARTS))
     edges = edges.withColumns({"low_us": F.unix_micros("tick_ts"), "high_us": F.unix_micros("tick_ts") + grid.step_us})
 
     width_us, wanted_us = grid.step_us, max(int(2 * tolerance_seconds * MICROS_PER_SECOND), 1)
@@ -84,11 +86,13 @@ def estimate_hit_counts(orbits: DataFrame, grid: TimeGrid, box: Box, max_error_s
     turns = F.col("max_revolutions") + (grid.end_us - grid.start_us) / MICROS_PER_DAY + 1
     most_strata = min(math.ceil((0.5 / sigma) ** 2), max(grid.n_ticks, 1))
     n_strata = F.ceil(clamp(F.sqrt(turns * _CROSSINGS_PER_TURN / 6) / sigma, 1, most_strata))
-    paced = near_earth.with_revolution_bound(spread(orbits, RECORD_KEY), grid.start_us, grid.end_us)
-    planned = paced.select(*RECORD_KEY, *ELEMENTS, n_strata.alias("n_strata"), F.xxhash64(*ELEMENTS).alias("seed"))
+    paced = near_earth.with_revolution_bound(orbits, grid.start_us, grid.end_us)
+    planned = paced.select(*RECORD, *ELEMENTS, n_strata.alias("n_strata"), F.xxhash64(*ELEMENTS).alias("seed"))
+    planned = materialize(planned, "sampling-plan")
 
+    work = spread(planned.drop("sat_id"), RECORD_KEY, partitions_for(planned, F.col("n_strata")))
     samples = (
-        near_earth.with_coefficients(planned, covered_only=True)
+        near_earth.with_coefficients(work, covered_only=True)
         .selectExpr("*", "explode(sequence(0, n_strata - 1)) AS stratum")
         .selectExpr(
             "*",
@@ -100,7 +104,7 @@ def estimate_hit_counts(orbits: DataFrame, grid: TimeGrid, box: Box, max_error_s
     )
     hits = in_box(with_geodetic(successful(near_earth.with_state(samples))), box)
     estimates = hits.groupBy(*RECORD_KEY).agg(F.sum("n_ticks").alias("approx_hits"))
-    return orbits.select(*RECORD).join(estimates.hint("merge"), list(RECORD_KEY), "left").fillna({"approx_hits": 0})
+    return planned.select(*RECORD).join(estimates.hint("merge"), list(RECORD_KEY), "left").fillna({"approx_hits": 0})
 
 
 def pass_edge_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ from skypass.operators.timegrid import TimeGrid, spread_spans
 from skypass.operators.timeline import with_neighbours
 from skypass.operators.versions import OBJECT_KEY, all_versions, object_sets, spans_in_force
 from skypass.plans import standard
-from skypass.sources.scratch import scratch_path, store
+from skypass.sources.parquet import store
+from skypass.sources.scratch import scratch_path
 from skypass.sources.tables import read_table
 
 
@@ -73,7 +74,11 @@ def reconstruct_overflights(sets: DataFrame, grid: TimeGrid, boxes: DataFrame) -
     per_version = (
         with_inside_flag(with_geodetic(states), boxes)
         .groupBy("object_id", utc_day("ts").alias("day"), "set_id")
-        .agg(F.count("*").alias("n"), F.count_if(F.col("error") != OK).alias("failed"), F.count_if("inside").alias("hit"))
+        .agg(
+            F.count("*").alias("n"),
+            F.count_if(F.col("error") != OK).alias("failed"),
+            F.count_if("inside").alias("hit"),
+        )
     )
     return per_version.groupBy("object_id", "day").agg(
         F.sum("n").alias("n_samples"),

@@ -14,7 +14,8 @@ from skypass.operators.joins import lookup_join
 from skypass.operators.training import repeatable_rows, train_or_test
 from skypass.operators.versions import OBJECT_KEY, current_versions
 from skypass.plans.accuracy import version_misses
-from skypass.sources.scratch import materialize, scratch_path, store
+from skypass.sources.parquet import store
+from skypass.sources.scratch import materialize, scratch_path
 from skypass.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -56,7 +57,8 @@ def classify_objects(orbits: DataFrame, objects: DataFrame, output: str) -> Data
 
     types = F.lit(list(OBJECT_TYPES))
     label = F.array_position(types, F.col("object_type")) - 1.0
-    with repeatable_rows(examples.where("split = 'train'").withColumn("label", label), OBJECT_KEY) as (training, n_rows):
+    labelled_examples = examples.where("split = 'train'").withColumn("label", label)
+    with repeatable_rows(labelled_examples, OBJECT_KEY) as (training, n_rows):
         forest = RandomForestClassifier(numTrees=60, maxDepth=7, maxBins=64, minInstancesPerNode=2, seed=1)
         scored = forest.fit(training).transform(examples) if n_rows else examples.withColumn("prediction", F.lit(None))
     predicted = F.get(types, F.col("prediction").cast("int")).alias("predicted_type")
@@ -93,7 +95,8 @@ def model_misses(misses: DataFrame, output: str) -> DataFrame:
     in ``output/error``.
     """
     columns = ["object_id", "set_id", "later_set_id", "age_days", "miss_km", "split"]
-    inputs = misses.withColumn("split", train_or_test()).select(*columns, "bstar", "eccentricity", "mean_motion_rev_day")
+    elements = ["bstar", "eccentricity", "mean_motion_rev_day"]
+    inputs = misses.withColumn("split", train_or_test()).select(*columns, *elements)
     examples = materialize(inputs, "miss-examples").withColumn("features", _miss_features())
 
     training = examples.where("split = 'train'").withColumn("label", F.log1p("miss_km"))

@@ -7,7 +7,8 @@ from skypass.columns import RECORD, RECORD_KEY, SUBPOINT
 from skypass.functions.earth import great_circle_km
 from skypass.operators.ephemeris import ground_track
 from skypass.plans import standard
-from skypass.sources.scratch import scratch_path, store
+from skypass.sources.parquet import store
+from skypass.sources.scratch import scratch_path
 
 
 def _cell_edge(degrees: str, limit: int, cell_deg: int) -> Column:
@@ -30,7 +31,7 @@ def density_map(track: DataFrame, cell_deg: int) -> DataFrame:
 
 
 def segments(track: DataFrame) -> DataFrame:
-    """Each record's track as lines with their ``points``, broken where a tick is missing or longitude 180 is crossed."""
+    """Each record's track as lines with their ``points``, broken at missing ticks and at longitude 180."""
     record = ("sat_id", *RECORD_KEY)
     in_order = Window.partitionBy(*record).orderBy("tick")
     lat, lon = F.col("lat_deg"), F.col("lon_deg")

@@ -18,7 +18,8 @@ from skypass.operators.fixes import (
 from skypass.operators.regions import in_each_region
 from skypass.operators.timegrid import with_julian_date
 from skypass.plans import standard
-from skypass.sources.scratch import scratch_path, store
+from skypass.sources.parquet import store
+from skypass.sources.scratch import scratch_path
 from skypass.sources.tables import read_table
 
 # A sketch keeps about 2^13 hashes: it is exact up to that many objects and has a standard error of 1.1% beyond.
@@ -49,7 +50,10 @@ def resample(fixes: DataFrame, step_us: int, max_gap_us: int) -> DataFrame:
     start, end = vector(MEASURED, "before."), vector(MEASURED, "after.")
     position = moved(start, minus(end, start), F.col("before.gap_us") / F.greatest(gap_us, F.lit(1)))
     return marks.where(gap_us <= max_gap_us).select(
-        "object_id", F.timestamp_micros("mark_us").alias("ts"), *named(position, POSITION), (gap_us > 0).alias("interpolated")
+        "object_id",
+        F.timestamp_micros("mark_us").alias("ts"),
+        *named(position, POSITION),
+        (gap_us > 0).alias("interpolated"),
     )
 
 

@@ -17,7 +17,7 @@ from skypass.functions.vectors import Vector, cross, dot, named, norm, unit, vec
 from skypass.operators.ephemeris import mixed_states_at, successful
 from skypass.operators.fixes import MEASURED, in_inertial_frame, miss_km, usable_fixes
 from skypass.operators.joins import lookup_join
-from skypass.operators.timegrid import spread
+from skypass.operators.partitioning import spread
 from skypass.operators.versions import OBJECT_KEY, current_versions
 from skypass.sources.scratch import materialize
 from skypass.sources.tables import read_table

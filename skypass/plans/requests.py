@@ -12,6 +12,8 @@ from skypass.operators.joins import tiled_join
 from skypass.operators.records import file_records, file_sizes, record_orbits
 from skypass.operators.regions import with_box
 from skypass.operators.timegrid import SPAN, explode_ticks, spread_spans, with_julian_date, with_span
+from skypass.sources.hits import HIT_FIELDS
+from skypass.sources.parquet import store
 from skypass.sources.scratch import materialize, scratch_path
 from skypass.sources.tables import read_table
 
@@ -66,7 +68,8 @@ def _per_chunk(checked: DataFrame) -> DataFrame:
 def size_requests(requests: DataFrame, files: DataFrame) -> DataFrame:
     """Each request's status and, if that is ``ok``, its numbers of ticks, regions, records and samples."""
     checked = _checked(requests, files)
-    chunks = record_orbits(file_records(files)).groupBy("source", _chunk_no()).agg(F.collect_list("rec_no").alias("nos"))
+    accepted = record_orbits(file_records(files))
+    chunks = accepted.groupBy("source", _chunk_no()).agg(F.collect_list("rec_no").alias("nos"))
     counts = (
         _per_chunk(checked.select("source", "record_limit", "status").distinct())
         .join(chunks, ["source", "chunk_no"])
@@ -112,14 +115,13 @@ def run_requests(requests: DataFrame, files: DataFrame, output: str) -> DataFram
     checked = materialize(_checked(requests, files), "requests")
     checked.where("status != 'ok'").select(*requests.columns, "status").write.parquet(f"{output}/faulty")
     hits = _request_hits(checked, files).withColumn("bucket", F.pmod("request_id", REQUEST_BUCKETS))
-    hits.sortWithinPartitions("bucket", "request_id").write.partitionBy("bucket").parquet(f"{output}/hits")
-    return requests.sparkSession.read.schema(hits.schema).parquet(f"{output}/hits").drop("bucket")
+    return store(hits.sortWithinPartitions("bucket", "request_id"), f"{output}/hits", ["bucket"]).drop("bucket")
 
 
 def read_request_hits(spark: SparkSession, output: str, request_id: int) -> DataFrame:
     """One request's stored hits. Only its bucket is read, and there only the pages that hold it."""
-    columns = ["request_id bigint, rec_no bigint, sat_id int, ts timestamp", *(f"{name} double" for name in HIT[1:])]
-    hits = spark.read.schema(", ".join([*columns, "bucket bigint"])).parquet(f"{output}/hits")
+    schema = f"request_id bigint, rec_no bigint, sat_id int, {HIT_FIELDS}, bucket bigint"
+    hits = spark.read.schema(schema).parquet(f"{output}/hits")
     wanted = (F.col("bucket") == request_id % REQUEST_BUCKETS) & (F.col("request_id") == request_id)
     return hits.where(wanted).drop("bucket")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skypass.columns import RECORD, RECORD_KEY
 from skypass.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, period_no
 from skypass.operators.joins import lookup_join
-from skypass.operators.timegrid import spread
+from skypass.operators.partitioning import spread
 from skypass.plans.traffic import day_hits
 from skypass.sources.scratch import materialize
 

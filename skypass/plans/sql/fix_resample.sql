@@ -8,5 +8,6 @@ marks AS (
 SELECT object_id, make_timestamp(us) AS ts, mx AS x_km, my AS y_km, mz AS z_km, false AS interpolated
 FROM counted WHERE us % 60000000 = 0
 UNION ALL
-SELECT object_id, make_timestamp(mark), mx + (later.mx - mx) * w, my + (later.my - my) * w, mz + (later.mz - mz) * w, true
+SELECT object_id, make_timestamp(mark),
+    mx + (later.mx - mx) * w, my + (later.my - my) * w, mz + (later.mz - mz) * w, true
 FROM (SELECT *, (mark - us) / (later.us - us) AS w FROM marks)

@@ -7,7 +7,8 @@ steps AS (
         ON a.source = b.source AND a.rec_no = b.rec_no AND a.tick = b.tick - 1 AND abs(a.lon_deg - b.lon_deg) <= 180
 ),
 numbered AS (
-    SELECT *, (count(*) FILTER (km IS NULL) OVER (PARTITION BY source, rec_no ORDER BY ts))::INT AS segment_no FROM steps
+    SELECT *, (count(*) FILTER (km IS NULL) OVER (PARTITION BY source, rec_no ORDER BY ts))::INT AS segment_no
+    FROM steps
 )
 SELECT source, rec_no, sat_id, segment_no, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS n_points,
     coalesce(sum(km), 0) AS length_km

@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skypass.sources.parquet import store
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -28,12 +30,6 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def store(df: DataFrame, path: str) -> DataFrame:
-    """Write a new Parquet table and return it as read back."""
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once and cut its lineage, by way of a table in the shared folder."""
     return store(df, scratch_path(df.sparkSession, label))

@@ -7,33 +7,38 @@ every write goes to new folders, and a small commit file then says which folders
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skypass.sources.parquet import write_table
+
 _WHOLE_TABLE = ("",)
 
 
+def new_write_id() -> str:
+    """A name for one write. The letter keeps Spark from reading it as a number."""
+    return f"w{uuid.uuid4().hex}"
+
+
 class VersionedTable:
     """A table laid out as ``path/[part_column=value/]write=id/``, replaced whole or part by part."""
 
-    def __init__(self, spark: SparkSession, path: str, part_column: str | None = None, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, path: str, part_column: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.part_column = part_column
-        self.file_format = file_format
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _list(self, pattern: str) -> list[Any]:
-        found = self._files.globStatus(self._hadoop_path(f"{self.path}/{pattern}")) or []
-        return [status.getPath() for status in found]
+    def _glob(self, pattern: str) -> Sequence[Any]:
+        return self._files.globStatus(self._hadoop_path(f"{self.path}/{pattern}")) or []
 
     def _last_commit(self) -> dict[str, Any]:
-        commits = self._files.globStatus(self._hadoop_path(f"{self.path}/_commits/*.json"))
+        commits = self._glob("_commits/*.json")
         if not commits:
             return {"number": 0, "parts": {}, "notes": {}}
         stream = self._files.open(commits[len(commits) - 1].getPath())
@@ -75,7 +80,7 @@ class VersionedTable:
     def superseded_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes. No reader needs them once those that started earlier are done."""
         current = tuple(f"/{folder}" for folder in self._last_commit()["parts"].values() if folder)
-        written = (path.toString() for path in self._list("*/write=*" if self.part_column else "write=*"))
+        written = (found.getPath().toString() for found in self._glob("*/write=*" if self.part_column else "write=*"))
         return [folder for folder in written if not folder.endswith(current)]
 
     def read(self) -> DataFrame:
@@ -87,16 +92,15 @@ class VersionedTable:
         folders = [f"{self.path}/{folder}" for folder in commit["parts"].values() if folder]
         if not folders:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        return self.spark.read.load(folders, self.file_format, schema, basePath=self.path).select(*schema.names)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
 
-    def stage(self, df: DataFrame, **options: Any) -> str:
+    def stage(self, df: DataFrame) -> str:
         """Write rows that no reader sees yet, and return the write's id."""
-        write_id = f"w{uuid.uuid4().hex}"
+        write_id = new_write_id()
         if self.part_column:
-            marked = df.withColumn("write", F.lit(write_id))
-            marked.write.save(self.path, self.file_format, "append", [self.part_column, "write"], **options)
+            write_table(df.withColumn("write", F.lit(write_id)), self.path, [self.part_column, "write"], append=True)
         else:
-            df.write.save(f"{self.path}/write={write_id}", self.file_format, **options)
+            write_table(df, f"{self.path}/write={write_id}")
         return write_id
 
     def commit(self, write_id: str, schema: StructType, parts: Iterable[object] = _WHOLE_TABLE, **notes: Any) -> None:

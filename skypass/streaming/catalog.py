@@ -14,9 +14,14 @@ from skypass.streaming.job import StreamJob, append_to_table, checkpointed
 
 
 def watch_catalog_folder(
-    spark: SparkSession, path: str, grid: TimeGrid, boxes: DataFrame, output: str, max_files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    grid: TimeGrid,
+    boxes: DataFrame,
+    output: str,
+    max_files_per_batch: int | None = None,
 ) -> StreamJob:
-    """Search each text file that arrives in a folder. Hits go to ``output/hits``, bad records to ``output/rejected``."""
+    """Search each text file that arrives in a folder, into ``output/hits`` and ``output/rejected``."""
     records = stream_records(spark, path, max_files_per_batch)
     hits = append_to_table(overflights(record_orbits(records), grid, boxes), output, "hits")
     rejected = append_to_table(rejected_records(records), output, "rejected")

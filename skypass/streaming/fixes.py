@@ -21,7 +21,7 @@ _MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.lo
 
 
 def ingest_fixes(fixes: DataFrame, output: str, disorder: str = "1 hour") -> StreamJob:
-    """Store each fix once: sound ones with their subpoint in ``output/fixes``, by day, the rest in ``output/quarantine``.
+    """Store each fix once: sound ones with their subpoint in ``output/fixes``, the rest in ``output/quarantine``.
 
     A repeated delivery carries its first ``received_at``, so a fix is remembered only until the feed has moved on by
     ``disorder``, the most that files may be out of order. The job's result counts both tables by day and status.

@@ -26,13 +26,14 @@ def signed(line):
 
 
 def element_lines(
-    sat_id=1, epoch=START, inclination=51.6, raan=10.0, eccentricity=0.001, perigee=30.0, anomaly=40.0, motion=15.0, bstar=0.0
+    sat_id=1, epoch=START, inclination=51.6, raan=10, eccentricity=0.001, perigee=30, anomaly=40, motion=15, bstar=0
 ):
     """A well-formed pair of lines."""
     day = (epoch - datetime(epoch.year, 1, 1, tzinfo=UTC)) / timedelta(days=1) + 1
     mantissa, exponent = f"{bstar: .4e}".replace(".", "").split("e")
     drag = f"{mantissa}{int(exponent) + 1:+d}"
-    angles = f"{inclination:8.4f} {raan % 360:8.4f} {round(eccentricity * 1e7):07d} {perigee % 360:8.4f} {anomaly % 360:8.4f}"
+    plane = f"{inclination:8.4f} {raan % 360:8.4f}"
+    angles = f"{plane} {round(eccentricity * 1e7):07d} {perigee % 360:8.4f} {anomaly % 360:8.4f}"
     return (
         signed(f"1 {sat_id:0>5}U 98067A   {epoch.year % 100:02d}{day:012.8f}  .00000100  00000-0 {drag} 0  999"),
         signed(f"2 {sat_id:0>5} {angles} {motion:11.8f}  123"),

@@ -5,7 +5,16 @@ from datetime import UTC, datetime
 from itertools import count
 from math import inf, nan
 
-from tests.builders import at, catalog_text, corners, element_lines, element_set, model_states, overwritten, position_fix
+from tests.builders import (
+    at,
+    catalog_text,
+    corners,
+    element_lines,
+    element_set,
+    model_states,
+    overwritten,
+    position_fix,
+)
 
 UNUSUAL_ORBITS = {
     "circular and nearly equatorial": element_lines(11, inclination=0.001, eccentricity=0),
@@ -73,11 +82,14 @@ def _element_sets(rng, orbits):
     for object_id, orbit in enumerate(orbits):
         for day in (-9.5, -7, -3, -0.25, 0.5, 1, 2.75)[object_id % 3 :]:
             sinking = orbit | {"motion": orbit["motion"] + 0.002 * rng.uniform(-2, 1) * (object_id % 2)}
-            issue(object_id, at(days=day), rng.choice([-2, 1, 24, 30]), rng.choice([" North", "south ", "", None]), **sinking)
+            delay_h, provider = rng.choice([-2, 1, 24, 30]), rng.choice([" North", "south ", "", None])
+            issue(object_id, at(days=day), delay_h, provider, **sinking)
     for _ in range(300):
-        issue(1, at(minutes=rng.randrange(-200, 400)), rng.choice([0.1, 1]), **orbits[1] | {"motion": rng.uniform(14, 14.01)})
-    for object_id, lead in ((20, 0), (21, 0), (22, 0.03), (-25, 0.07), (23, 0.5)):
-        issue(object_id, at(hours=-6), anomaly=40 + lead, raan=10 + lead)
+        epoch, delay_h = at(minutes=rng.randrange(-200, 400)), rng.choice([0.1, 1])
+        issue(1, epoch, delay_h, **orbits[1] | {"motion": rng.uniform(14, 14.01)})
+    for lead, object_ids in {0: (20, 21, 24, 27), 0.03: (22, 26, 28), 0.07: (-25,), 0.5: (23,)}.items():
+        for object_id in object_ids:
+            issue(object_id, at(hours=-6), anomaly=40 + lead, raan=10 + lead)
     for object_id, days in ((30, -7), (31, -3), (32, -6), (33, -400), (34, 9)):
         issue(object_id, at(days=days), raan=object_id * 10)
     rows += [element_set(next(ids), 40 + k, lines) for k, lines in enumerate(UNUSUAL_ORBITS.values())]
@@ -89,7 +101,8 @@ def _element_sets(rng, orbits):
 def _position_fixes(rng, sets):
     ids = count(1)
     known = {row[1]: row[4:] for row in sets if row[1] in (0, 1, 4, 5, 20, 22, 43, 48)}
-    seconds = [start + offset for start in (0, 3_590, 86_340, 200_000.5) for offset in (0, 0, 30, 60, 150, 241, 541, 842)]
+    arc = (0, 0, 30, 60, 150, 241, 541, 842)
+    seconds = [start + offset for start in (0, 3_590, 86_340, 200_000.5) for offset in arc]
     rows = []
     for state in model_states(list(known.values()), [at(seconds=s) for s in seconds]).itertuples():
         frame, x, y = rng.choice([(" TEME", state.x_km, state.y_km), ("ecef ", state.xe, state.ye)])
@@ -110,7 +123,8 @@ def _position_fixes(rng, sets):
         (7000, 0, None),
     ]
     for k, position in enumerate(positions):
-        rows += [position_fix(next(ids), 900, at(minutes=k), position, frame=f) for f in ("teme", "ecef", "j2000", None)]
+        for frame in ("teme", "ecef", "j2000", None):
+            rows.append(position_fix(next(ids), 900, at(minutes=k), position, frame=frame))
     rows.append(position_fix(next(ids), 0, None, (7000, 0, 0)))
     rows.append(position_fix(next(ids), 55, at(hours=1), (42_164, 0, 0)))
     rows.append((next(ids), 0, datetime(1969, 12, 31, 23, 59, tzinfo=UTC), at(), "teme", 7000, 0, 1, nan, 1, None))

@@ -41,7 +41,8 @@ def test_every_crossing_is_found_within_a_tenth_of_a_second(spark, data_dir):
                 epoch_us(edge_ts) - epoch_us(tick_ts) AS delay_us
             FROM edges JOIN orbits USING (source, rec_no), (VALUES (-1), (1)) t(side)
         ), $states, $located
-        SELECT * FROM located WHERE $in_wide_box != ((event = 'enter') = (side = 1)) OR delay_us NOT BETWEEN 0 AND 6e7"""
+        SELECT * FROM located
+        WHERE $in_wide_box != ((event = 'enter') = (side = 1)) OR delay_us NOT BETWEEN 0 AND 6e7"""
     assert run_sql(data_dir, wrong_sides, edges=edges).num_rows == 0
 
 
@@ -89,7 +90,8 @@ def test_altitude_quantiles_are_within_one_percent_in_rank(spark, data_dir):
 
 def test_visitor_sketches_are_exact_for_few_objects(spark, data_dir):
     exact = """WITH $fixes, $boxes
-        SELECT region_id, make_timestamp(us)::DATE AS day, count(*) AS n_fixes, count(DISTINCT object_id) AS approx_objects
+        SELECT region_id, make_timestamp(us)::DATE AS day, count(*) AS n_fixes,
+            count(DISTINCT object_id) AS approx_objects
         FROM fixes JOIN boxes ON $in_box GROUP BY GROUPING SETS ((region_id, day), (region_id))"""
     assert_same_rows(approx_distinct_visitors(spark, data_dir).toArrow(), run_sql(data_dir, exact))
 

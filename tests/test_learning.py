@@ -45,7 +45,8 @@ def test_classifier_with_no_or_one_training_object(spark, tmp_path, labelled_id,
 
 
 def test_miss_model_beats_the_training_mean(spark, sample_dir, tmp_path):
-    predictions = model_misses(version_misses(read_table(spark, sample_dir, "element_sets"), 7), str(tmp_path)).toArrow()
+    misses = version_misses(read_table(spark, sample_dir, "element_sets"), max_age_days=7)
+    predictions = model_misses(misses, str(tmp_path)).toArrow()
     expected = "WITH $version_misses SELECT *, if(object_id % 5 = 0, 'test', 'train') AS split FROM misses"
     assert_same_rows(predictions.drop_columns("predicted_km"), run_sql(sample_dir, expected))
 
@@ -75,12 +76,18 @@ def test_equal_orbits_form_one_cluster_with_zero_scores(spark):
 
 def test_planted_errors_are_flagged_but_burns_decay_and_neighbours_are_not(spark):
     rng = random.Random(1)
-    planted = {(0, 5): ("motion", 0.01), (1, 11): ("inclination", 0.3), (2, 0): ("raan", 2), (3, 7): ("eccentricity", 5e-4)}
+    planted = {
+        (0, 5): ("motion", 0.01),
+        (1, 11): ("inclination", 0.3),
+        (2, 0): ("raan", 2),
+        (3, 7): ("eccentricity", 5e-4),
+    }
     rows = []
     for object_id in range(12):
         for day in range(12):
+            burn, decay = -0.02 * (object_id == 4 and day >= 8), 4e-4 * day**2 * (object_id == 5)
             elements = {
-                "motion": 15 + rng.gauss(0, 2e-5) - 0.02 * (object_id == 4 and day >= 8) + 4e-4 * day**2 * (object_id == 5),
+                "motion": 15 + rng.gauss(0, 2e-5) + burn + decay,
                 "inclination": 51.6 + rng.gauss(0, 3e-4),
                 "raan": 20 - 4.6 * day + rng.gauss(0, 1e-3),
                 "eccentricity": 0.001 + rng.gauss(0, 2e-6),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from skypass.operators.components import connected_components
 from skypass.operators.joins import tiled_join
 from skypass.operators.overflights import summarize_fleet
+from skypass.operators.partitioning import partitions_for, spread
 from skypass.operators.quantiles import exact_percentiles
 from skypass.operators.timeline import with_greatest_so_far, with_neighbours
 from tests.builders import at
@@ -21,12 +22,16 @@ def test_neighbours_are_found_across_empty_buckets(spark):
     df = spark.createDataFrame([(key, at(minutes=m), m) for key in minutes for m in minutes[key]], ["key", "ts", "m"])
     found = with_neighbours(df, "key", ["ts"], ["m"]).selectExpr("key", "position", "previous.m", "m", "next.m")
     assert sorted(map(tuple, found.collect())) == [
-        (key, k + 1, *[None, *history, None][k : k + 3]) for key, history in minutes.items() for k in range(len(history))
+        (key, k + 1, *[None, *history, None][k : k + 3])
+        for key, history in minutes.items()
+        for k in range(len(history))
     ]
 
 
 @pytest.mark.parametrize("strict", [False, True])
-def test_as_of_join_equals_scanning_all_facts(spark, strict):
+@pytest.mark.parametrize("probes_per_task", [2, 1000])
+def test_as_of_join_equals_scanning_all_facts(spark, monkeypatch, strict, probes_per_task):
+    monkeypatch.setattr("skypass.operators.timeline.PROBES_PER_TASK", probes_per_task)
     rng = random.Random(2)
     facts = [(rng.choice([1, 1, 2]), rng.randrange(0, 300, 5), rng.randrange(1000)) for _ in range(60)]
     probes = [(k, rng.choice([1, 1, 2, 3]), rng.randrange(-20, 400, 5)) for k in range(400)]
@@ -53,6 +58,17 @@ def test_tiled_join_spreads_a_hot_key_and_loses_no_pair(unfriendly_session):
     assert max(Counter(pair[2] for pair in pairs).values()) < len(pairs) / 3
 
 
+def test_spreading_survives_an_aggregation_on_the_same_key(spark):
+    few_rows = spread(spark.range(1000).groupBy(F.expr("id div 2 AS key")).count(), ["key"], partitions=8)
+    assert few_rows.select(F.spark_partition_id()).distinct().count() == 8
+
+
+def test_task_count_grows_with_the_rows_to_be_made(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert partitions_for(spark.range(0), 10) == partitions_for(spark.range(1000), 10) == cores
+    assert 29_160 <= partitions_for(spark.range(27_000), 4_320_000) < 29_160 + cores
+
+
 def test_components_of_long_chains_stars_and_cliques(spark):
     nodes = random.Random(3).sample(range(-5000, 5000), 1000)
     chain, star, clique = nodes[:500], nodes[500:980], nodes[980:]

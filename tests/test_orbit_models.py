@@ -85,7 +85,8 @@ def test_published_states(verification_states, case):
 
 def test_failed_samples_have_their_code_and_no_state(spark):
     codes = {"polar": 0, "underground": 6, "no mean motion": 2, "parabolic": 4, "geostationary": 100}
-    states = epoch_states(records_from_pairs(spark, [UNUSUAL_ORBITS[name] for name in codes])).orderBy("rec_no").collect()
+    records = records_from_pairs(spark, [UNUSUAL_ORBITS[name] for name in codes])
+    states = epoch_states(records).orderBy("rec_no").collect()
     assert [row.error for row in states] == list(codes.values())
     assert all((row[name] is None) == (row.error != 0) for row in states for name in STATE)
 
@@ -113,7 +114,7 @@ def test_velocity_is_the_rate_of_change_of_position(spark):
 
 
 def test_callers_columns_pass_through_whatever_their_name_or_type(spark):
-    extras = {"t": F.lit(-1), "node": F.lit("n1"), "odd name": F.create_map(F.lit(1), F.lit(2)), "ts": F.lit(at(hours=1))}
+    extras = {"t": F.lit(-1), "node": F.lit("n1"), "odd name": F.expr("map(1, 2)"), "ts": F.lit(at(hours=1))}
     row = states_at(orbits_of(spark, [element_lines()]).withColumns(extras)).first()
     assert (row.t, row.node, row["odd name"]) == (-1, "n1", {1: 2})
     assert row.x_km == pytest.approx(model_states([element_lines()], [at(hours=1)]).x_km[0])

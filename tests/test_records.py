@@ -74,7 +74,7 @@ def test_files_give_the_same_records_whole_or_in_splits(spark, tmp_path, whole_f
 def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path):
     expected = {(name, *line) for name, text in AWKWARD_TEXTS.items() for line in enumerate(plain_lines(text))}
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        assert rows(read_lines(spark, write_texts(tmp_path, AWKWARD_TEXTS))) == expected
+        assert rows(read_lines(spark, write_texts(tmp_path, AWKWARD_TEXTS), whole_file_bytes=0)) == expected
 
 
 def test_each_defect_has_its_reason(spark):
@@ -134,12 +134,14 @@ def test_padding_and_plus_signs_do_not_change_values(spark):
 
 
 def test_lettered_satellite_numbers_skip_i_and_o(spark):
-    decoded = decode_records(records_from_pairs(spark, [element_lines(n) for n in ("A0001", "J0000", "P0000", "Z9999")]))
+    pairs = [element_lines(number) for number in ("A0001", "J0000", "P0000", "Z9999")]
+    decoded = decode_records(records_from_pairs(spark, pairs))
     assert [row.sat_id for row in decoded.orderBy("rec_no").collect()] == [100001, 180000, 230000, 339999]
 
 
 def test_first_records_follow_source_then_number(spark):
-    records = records_from_pairs(spark, [(FIRST, SECOND)] * 12, "b").union(records_from_pairs(spark, [("x", None)], "a"))
+    sound, broken = records_from_pairs(spark, [(FIRST, SECOND)] * 12, "b"), records_from_pairs(spark, [("", "")], "a")
+    records = sound.union(broken)
     assert [row[:2] for row in first_records(records, 3).collect()] == [("a", 0), ("b", 0), ("b", 1)]
 
 

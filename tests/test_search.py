@@ -67,7 +67,9 @@ def test_mixed_search_adds_deep_space_hits_and_changes_no_others(spark, folder,
 
 def test_search_is_strict_by_default(spark, folder, tmp_path):
     with pytest.raises(MalformedRecordError):
-        search_folder(spark, folder, REGIONS, str(tmp_path / "out"), **THREE_HOURS)
+        search_folder(spark, folder, REGIONS, str(tmp_path / "one"), **THREE_HOURS)
+    with pytest.raises(ValueError, match="region 3 is invalid: too_few_corners"):
+        search_folder(spark, f"{folder}/b.txt", REGIONS, str(tmp_path / "two"), **THREE_HOURS)
 
 
 def test_no_regions_or_no_ticks_give_no_hits(spark, folder, tmp_path):

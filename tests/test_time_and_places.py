@@ -107,7 +107,8 @@ def test_subpoints_survive_a_round_trip_through_the_inertial_frame(spark):
 @pytest.mark.parametrize("session", ["spark", "unfriendly_session"])
 def test_region_joins_equal_testing_every_box(request, session):
     spark, rng = request.getfixturevalue(session), random.Random(2)
-    bounds = [(a, a + rng.randrange(40), b, b + rng.randrange(90)) for a in range(-100, 100, 15) for b in (-200, 0, 170)]
+    origins = [(lat, lon) for lat in range(-100, 100, 15) for lon in (-200, 0, 170)]
+    bounds = [(lat, lat + rng.randrange(40), lon, lon + rng.randrange(90)) for lat, lon in origins]
     places = [(float(rng.randrange(-110, 110)), float(rng.randrange(-220, 280))) for _ in range(3000)]
     points = spark.createDataFrame([(k, *place) for k, place in enumerate([*places, (nan, 0.0)])], ["k", *SUBPOINT[:2]])
     boxes = bounding_boxes(region_table(spark, [corners(*box) for box in bounds]))
