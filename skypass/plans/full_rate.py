@@ -12,6 +12,7 @@ from skypass.functions.time import MICROS_PER_DAY, MICROS_PER_SECOND
 from skypass.operators import near_earth
 from skypass.operators.ephemeris import ground_track, successful
 from skypass.operators.geodesy import with_geodetic
+from skypass.operators.joins import tiled_join
 from skypass.operators.partitioning import partitions_for, spread
 from skypass.operators.regions import in_box
 from skypass.operators.timegrid import TimeGrid
@@ -24,6 +25,8 @@ _MOST_PARTS = 32
 _CROSSINGS_PER_TURN = 6
 _SAFETY_SIGMAS = 6
 
+_COPIES_PER_TILE = 100_000
+
 
 def _narrow(edges: DataFrame, box: Box, width_us: int, parts: int) -> tuple[DataFrame, int]:
     """Cut each edge's bracket into parts, and keep the first that ends on the far side of the boundary."""
@@ -74,23 +77,31 @@ def edge_times(orbits: DataFrame, grid: TimeGrid, box: Box, tolerance_seconds: f
     )
 
 
-def estimate_hit_counts(orbits: DataFrame, grid: TimeGrid, box: Box, max_error_share: float) -> DataFrame:
-    """Each record's hits on a fine grid, within a share of the grid's ticks, from one tick per stratum of time.
+def _sampling_plan(orbits: DataFrame, grid: TimeGrid, max_error_share: float) -> DataFrame:
+    """Each distinct orbit with the number of strata into which to cut the grid for it.
 
-    Only a stratum in which the track crosses an edge can be misjudged, with a variance of 1/6 on average, so n strata
-    and c crossings give a standard error of sqrt(c / 6) / n, and never more than that of n coin tosses. Each orbit gets
-    as many strata as its pace calls for. The tick within a stratum is picked by a hash of the orbit, which keeps a
-    period from beating against the strata and gives equal orbits equal estimates.
+    Only a stratum in which the track crosses an edge can be misjudged, with a variance of 1/6 on average. So n strata
+    and c crossings give a standard error of sqrt(c / 6) / n, and never more than that of n coin tosses. The errors of
+    an orbit's copies add up instead of cancelling, so the work saved on them goes into finer strata.
     """
     sigma = max_error_share / _SAFETY_SIGMAS
     turns = F.col("max_revolutions") + (grid.end_us - grid.start_us) / MICROS_PER_DAY + 1
     most_strata = min(math.ceil((0.5 / sigma) ** 2), max(grid.n_ticks, 1))
-    n_strata = F.ceil(clamp(F.sqrt(turns * _CROSSINGS_PER_TURN / 6) / sigma, 1, most_strata))
-    paced = near_earth.with_revolution_bound(orbits, grid.start_us, grid.end_us)
-    planned = paced.select(*RECORD, *ELEMENTS, n_strata.alias("n_strata"), F.xxhash64(*ELEMENTS).alias("seed"))
-    planned = materialize(planned, "sampling-plan")
+    n_strata = F.ceil(clamp(F.col("count") * F.sqrt(turns * _CROSSINGS_PER_TURN / 6) / sigma, 1, most_strata))
+    paced = near_earth.with_revolution_bound(orbits.groupBy(*ELEMENTS).count(), grid.start_us, grid.end_us)
+    return paced.select(F.struct(*ELEMENTS).alias("orbit"), n_strata.alias("n_strata"))
+
 
-    work = spread(planned.drop("sat_id"), RECORD_KEY, partitions_for(planned, F.col("n_strata")))
+def estimate_hit_counts(orbits: DataFrame, grid: TimeGrid, box: Box, max_error_share: float) -> DataFrame:
+    """Each record's hits on a fine grid, within a share of the grid's ticks, from one tick per stratum of time.
+
+    The tick within a stratum is picked by a hash of the orbit, which keeps a period from beating against the strata
+    and makes reruns agree.
+    """
+    plan = _sampling_plan(orbits, grid, max_error_share).withColumn("orbit_no", F.monotonically_increasing_id())
+    plan = materialize(plan, "sampling-plan")
+    work = plan.select("orbit_no", "orbit.*", "n_strata", F.xxhash64("orbit").alias("seed"))
+    work = spread(work, ["orbit_no"], partitions_for(plan, F.col("n_strata")))
     samples = (
         near_earth.with_coefficients(work, covered_only=True)
         .selectExpr("*", "explode(sequence(0, n_strata - 1)) AS stratum")
@@ -103,8 +114,10 @@ def estimate_hit_counts(orbits: DataFrame, grid: TimeGrid, box: Box, max_error_s
         .drop("n_strata", "seed", "stratum", "first_tick", *(name for name in ELEMENTS if name != "epoch"))
     )
     hits = in_box(with_geodetic(successful(near_earth.with_state(samples))), box)
-    estimates = hits.groupBy(*RECORD_KEY).agg(F.sum("n_ticks").alias("approx_hits"))
-    return planned.select(*RECORD).join(estimates.hint("merge"), list(RECORD_KEY), "left").fillna({"approx_hits": 0})
+    estimates = plan.join(hits.groupBy("orbit_no").agg(F.sum("n_ticks").alias("approx_hits")).hint("merge"), "orbit_no")
+    records = orbits.select(*RECORD, F.struct(*ELEMENTS).alias("orbit"))
+    answered = tiled_join(records, estimates, ["orbit"], by=RECORD_KEY, tile_rows=_COPIES_PER_TILE, how="left")
+    return answered.select(*RECORD, F.coalesce("approx_hits", F.lit(0)).alias("approx_hits"))
 
 
 def pass_edge_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ _PLACE = ("place_x_km", "place_y_km", "place_z_km")
 _FEW_SATELLITES = 128
 _SHORTEST_REACH_KM = 500
 _QUESTIONS_PER_TILE = 4096
-_POINTS_PER_TILE = 1_000_000
+_POINTS_PER_TILE = 100_000
 
 
 def _reaches(n_orbits: int, max_range_km: float) -> list[float]:

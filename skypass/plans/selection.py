@@ -1,18 +1,29 @@
 """Choosing a few satellites that together watch the regions for as many hours as possible."""
 
+import operator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from skypass.columns import RECORD, RECORD_KEY
 from skypass.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, period_no
 from skypass.operators.joins import lookup_join
-from skypass.operators.partitioning import spread
+from skypass.operators.partitioning import partitions_for, spread
 from skypass.plans.traffic import day_hits
 from skypass.sources.scratch import materialize
 
-_PICKS_SCHEMA = "pick_no int, source string, rec_no bigint, sat_id int, n_new bigint, n_covered bigint"
+_PICKS_SCHEMA = pa.schema(
+    {
+        "pick_no": "int32",
+        "source": "string",
+        "rec_no": "int64",
+        "sat_id": "int32",
+        "n_new": "int64",
+        "n_covered": "int64",
+    }
+)
 _REGION_DAY = ["region_id", "day_no"]
 
 
@@ -27,7 +38,7 @@ def _best_addition(masks: DataFrame, picks: list[Row], n_region_days: int) -> Ro
     """The record that covers the most slots that the picks leave open, if any covers one."""
     if picks:
         is_pick = ((F.col("source") == pick.source) & (F.col("rec_no") == pick.rec_no) for pick in picks)
-        covered = masks.where(reduce(lambda a, b: a | b, is_pick)).groupBy(*_REGION_DAY)
+        covered = masks.where(reduce(operator.or_, is_pick)).groupBy(*_REGION_DAY)
         covered = covered.agg(F.bit_or("hours").alias("covered"))
         masks = lookup_join(masks, covered, _REGION_DAY, salt=RECORD_KEY, how="left", lookup_rows=n_region_days)
         masks = masks.withColumn("hours", F.expr("hours & ~coalesce(covered, 0)"))
@@ -40,7 +51,8 @@ def select_greedily(hits: DataFrame, max_picks: int) -> DataFrame:
 
     The hits are reduced to bit masks once. Each pick is then one pass over those masks that returns a single row.
     """
-    masks = spread(materialize(_hour_masks(hits), "hour-masks"), RECORD_KEY).persist()
+    masks = materialize(_hour_masks(hits), "hour-masks")
+    masks = spread(masks, RECORD_KEY, partitions_for(masks, 1)).persist()
     try:
         n_region_days = masks.select(*_REGION_DAY).distinct().count()
         picks = []
@@ -48,8 +60,11 @@ def select_greedily(hits: DataFrame, max_picks: int) -> DataFrame:
             picks.append(best)
     finally:
         masks.unpersist()
-    rows = [(no, *pick, sum(earlier.n_new for earlier in picks[:no])) for no, pick in enumerate(picks, start=1)]
-    return hits.sparkSession.createDataFrame(rows, _PICKS_SCHEMA)
+    rows = [
+        {"pick_no": no, **pick.asDict(), "n_covered": sum(earlier.n_new for earlier in picks[:no])}
+        for no, pick in enumerate(picks, start=1)
+    ]
+    return hits.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _PICKS_SCHEMA))
 
 
 def coverage_selection(spark: SparkSession, data_dir: str) -> DataFrame:
