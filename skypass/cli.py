@@ -15,7 +15,6 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from skypass import plans
-from skypass.operators.timegrid import TimeGrid
 from skypass.plans.catalog import ingest_folder, read_rejected
 from skypass.plans.search import Regions, count_folder, search_folder
 from skypass.session import build_session
@@ -37,26 +36,26 @@ def _regions(spark: SparkSession, text: str) -> Regions:
     return ast.literal_eval(text) if text.lstrip().startswith("[") else spark.read.parquet(text)
 
 
+def _search_settings(args: argparse.Namespace) -> dict[str, Any]:
+    return {
+        "start": args.start,
+        "step_seconds": args.step,
+        "days": args.days,
+        "parallelism": args.parallelism,
+        "strict": not args.quarantine,
+        "deep_space": not args.near_earth_only,
+    }
+
+
 def _search(spark: SparkSession, args: argparse.Namespace) -> dict[str, Any]:
-    result = search_folder(
-        spark,
-        args.catalog,
-        _regions(spark, args.regions),
-        args.output,
-        start=args.start,
-        step_seconds=args.step,
-        days=args.days,
-        parallelism=args.parallelism,
-        max_records=args.max_records,
-        strict=not args.quarantine,
-        deep_space=not args.near_earth_only,
-    )
+    regions, settings = _regions(spark, args.regions), _search_settings(args)
+    result = search_folder(spark, args.catalog, regions, args.output, max_records=args.max_records, **settings)
     return asdict(result.samples)
 
 
 def _count(spark: SparkSession, args: argparse.Namespace) -> dict[str, Any]:
-    grid, regions = TimeGrid.of(args.start, args.step, args.days), _regions(spark, args.regions)
-    _, summary = count_folder(spark, args.catalog, regions, args.output, grid, not args.quarantine, args.parallelism)
+    regions, settings = _regions(spark, args.regions), _search_settings(args)
+    _, summary = count_folder(spark, args.catalog, regions, args.output, **settings)
     return summary.asDict()
 
 
@@ -83,13 +82,13 @@ def _parser() -> argparse.ArgumentParser:
     sampling.add_argument("--start", type=datetime.fromisoformat, help="first tick, in UTC (default: now)")
     sampling.add_argument("--step", type=float, default=1, help="seconds between ticks (default: 1)")
     sampling.add_argument("--days", type=float, default=5, help="length of the search (default: 5)")
-    sampling.add_argument("--parallelism", type=int, help="number of tasks (default: chosen for the session)")
+    sampling.add_argument("--parallelism", type=int, help="number of tasks (default: by the amount of work)")
+    sampling.add_argument("--near-earth-only", action="store_true", help="skip orbits of 225 minutes or more")
 
     parser = argparse.ArgumentParser(prog="skypass", description="Find when satellites are over regions.")
     commands = parser.add_subparsers(required=True)
     search = commands.add_parser("search", parents=[sampling], help="store every hit with its state and subpoint")
     search.add_argument("--max-records", type=int, help="search only the first records")
-    search.add_argument("--near-earth-only", action="store_true", help="skip orbits of 225 minutes or more")
     search.set_defaults(run=_search)
     commands.add_parser("count", parents=[sampling], help="count each satellite's hits").set_defaults(run=_count)
     commands.add_parser("ingest", parents=[text], help="load text into a typed table").set_defaults(run=_ingest)

@@ -45,3 +45,13 @@ def cells_of_ball(df: DataFrame, centre: Vector, radius: Column | float, size: f
     ]
     touched = indexed.where(reduce(operator.add, (gap * gap for gap in gaps)) <= reach * reach)
     return touched.withColumn("cell", F.xxhash64(*names)).drop(*names)
+
+
+def cell_mates(placed: DataFrame, time: str, partitions: int) -> DataFrame:
+    """Sides ``a`` and ``b``: two different objects in one ``cell`` at one time, the lower ``object_id`` first.
+
+    As time is part of the key, even a crowded formation is spread over as many keys as there are times.
+    """
+    same_place = F.expr(f"a.cell = b.cell AND a.{time} = b.{time} AND a.object_id < b.object_id")
+    placed = placed.repartition(partitions, "cell", time)
+    return placed.alias("a").join(placed.alias("b").hint("merge"), same_place)

@@ -14,11 +14,11 @@ Plain ``select`` calls would give the same numbers, but three things would make
 """
 
 import re
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import AtomicType, StructField
 
 Equations = Mapping[str, str]
 
@@ -51,10 +51,9 @@ def _through_gate(expression: str, df: DataFrame) -> str:
     return _resolved(expression, _working_names(df), f"coalesce({_GATE}, {{}})")
 
 
-def _with_gate(df: DataFrame, any_number: str) -> DataFrame:
-    hashable = (f"`{f.name}`" if isinstance(f.dataType, AtomicType) else f"string(`{f.name}`)" for f in df.schema)
-    never = f"if(abs({any_number}) < 0, array(hash({', '.join(hashable)})), NULL)"
-    return df.selectExpr("*", f"explode_outer({never}) AS {_GATE}")
+def _gate(carried: Sequence[StructField], computed: Sequence[str]) -> str:
+    hashable = [f"`{f.name}`" if isinstance(f.dataType, AtomicType) else f"string(`{f.name}`)" for f in carried]
+    return f"explode_outer(if(abs({computed[0]}) < 0, array(hash({', '.join([*hashable, *computed])})), NULL))"
 
 
 def define(df: DataFrame, block: Equations) -> DataFrame:
@@ -66,14 +65,16 @@ def define(df: DataFrame, block: Equations) -> DataFrame:
 def derive(df: DataFrame, *blocks: Equations, keep: Collection[str]) -> DataFrame:
     """Evaluate numeric blocks in order and leave only the working columns named in ``keep``, as doubles."""
     for position, block in enumerate(blocks, start=1):
-        needed = {*keep, *names_used(*blocks[position:])}
-        spent = [working(name) for name in [*_working_names(df), *block] if name not in needed]
+        needed = {working(name) for name in {*keep, *names_used(*blocks[position:])}}
+        computed = [name for name in map(working, block) if name in needed]
+        spent = [name for name in map(working, [*_working_names(df), *block]) if name not in needed]
+        gate = _gate([field for field in df.schema if field.name not in spent], computed)
         never_null = {
-            name: f"coalesce({value}, {NAN})" if name in needed or "try_divide" in value else value
+            name: f"coalesce({value}, {NAN})" if working(name) in needed or "try_divide" in value else value
             for name, value in block.items()
         }
-        df = define(df, never_null).selectExpr(f"* EXCEPT ({', '.join(spent)})" if spent else "*")
-        df = _with_gate(df, next(working(name) for name in block if name in needed))
+        kept = f"* EXCEPT ({', '.join(spent)})" if spent else "*"
+        df = define(df, never_null).selectExpr(kept, f"{gate} AS {_GATE}")
     return df
 
 

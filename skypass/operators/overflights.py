@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from skypass.columns import HIT, RECORD, RECORD_KEY
 from skypass.functions.time import utc_day
-from skypass.operators.ephemeris import ground_track
-from skypass.operators.regions import in_any_region, in_each_region
+from skypass.operators.ephemeris import ephemeris, ground_track, mixed_ephemeris, successful
+from skypass.operators.geodesy import with_geodetic
+from skypass.operators.near_earth import NEEDS_DEEP_SPACE_MODEL
+from skypass.operators.regions import in_any_region, in_each_region, with_inside_flag
 from skypass.operators.timegrid import TimeGrid
 
 
@@ -18,9 +20,26 @@ def select_hits(samples: DataFrame) -> DataFrame:
     return samples.select(*RECORD, *HIT)
 
 
-def overflights(orbits: DataFrame, grid: TimeGrid, boxes: DataFrame, partitions: int | None = None) -> DataFrame:
-    """One row per record and tick that is a hit in at least one box."""
-    return select_hits(in_any_region(ground_track(orbits, grid, partitions=partitions), boxes))
+def overflights(
+    orbits: DataFrame, grid: TimeGrid, boxes: DataFrame, partitions: int | None = None, deep_space: bool = False
+) -> DataFrame:
+    """One row per record and tick that is a hit in at least one box. Deep-space orbits take part only on request."""
+    if deep_space:
+        track = with_geodetic(successful(mixed_ephemeris(orbits, grid, partitions=partitions)))
+    else:
+        track = ground_track(orbits, grid, partitions=partitions)
+    return select_hits(in_any_region(track, boxes))
+
+
+def flagged_samples(
+    orbits: DataFrame, grid: TimeGrid, boxes: DataFrame, partitions: int | None = None, deep_space: bool = False
+) -> DataFrame:
+    """Like :func:`overflights`, but keeps every sample, with its ``error``, ``is_deep_space`` and ``inside``."""
+    if deep_space:
+        states, is_deep = mixed_ephemeris(orbits, grid, partitions=partitions), F.col("model") == "deep_space"
+    else:
+        states, is_deep = ephemeris(orbits, grid, partitions=partitions), F.col("error") == NEEDS_DEEP_SPACE_MODEL
+    return with_inside_flag(with_geodetic(states), boxes).withColumn("is_deep_space", is_deep)
 
 
 def region_hits(orbits: DataFrame, grid: TimeGrid, boxes: DataFrame) -> DataFrame:

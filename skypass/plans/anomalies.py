@@ -63,7 +63,8 @@ def _drift(feature: str, other: str, rate: Column) -> Column:
 def _steps(versions: DataFrame) -> DataFrame:
     """Each version's features beside its neighbours', with the node's rate that the Earth's oblateness causes."""
     latus = axis_km() * (1 - F.col("eccentricity") ** 2) / WGS72_RADIUS_KM
-    precession = -540 * J2 * F.col("mean_motion_rev_day") * F.cos(F.radians("inclination_deg")) / latus**2
+    degrees_per_day = 360 * F.col("mean_motion_rev_day")
+    precession = -1.5 * J2 * degrees_per_day * F.cos(F.radians("inclination_deg")) / latus**2
     features = versions.withColumns(
         {
             "day": F.unix_micros("epoch") / MICROS_PER_DAY,
@@ -75,6 +76,8 @@ def _steps(versions: DataFrame) -> DataFrame:
 
 
 def _usual_rates(steps: DataFrame) -> DataFrame:
+    """Per object, its first version as ``origin`` and each feature's median change per day."""
+
     def step_rate(feature: str) -> Column:
         expected = F.col("precession") if feature == "raan_deg" else F.lit(0.0)
         return expected + _drift(feature, "previous", expected) / (F.col("day") - F.col("previous.day"))
@@ -100,6 +103,20 @@ def _usual_levels(rated: DataFrame) -> DataFrame:
     return rated.groupBy("object_id").agg(*measures)
 
 
+def _scored(feature: str, fleet_scatter: float) -> Column:
+    """A struct of the feature's ``score`` under its best explanation, and its name."""
+    leeway, rate = _FEATURES[feature], F.col(f"rate_{feature}")
+    scatter = F.greatest(f"scatter_{feature}", F.lit(max(fleet_scatter, leeway.least)))
+    growth = leeway.per_day + leeway.share_of_rate * F.abs(rate)
+    off_trend = F.abs(_wrapped(feature, _drift(feature, "origin", rate) - F.col(f"level_{feature}"))) / scatter
+    off_neighbours = (
+        F.abs(_drift(feature, other, rate)) / (scatter + growth * F.abs(F.col("day") - F.col(f"{other}.day")))
+        for other in ("previous", "next")
+    )
+    score = F.least(F.when(F.col("n_versions") >= _VERSIONS_FOR_A_TREND, off_trend), *off_neighbours)
+    return F.struct(score.alias("score"), F.lit(feature).alias("feature"))
+
+
 def score_versions(versions: DataFrame, threshold: float) -> DataFrame:
     """Give each version a ``score``: by how many usual scatters its ``worst_feature`` misses the best explanation.
 
@@ -112,21 +129,7 @@ def score_versions(versions: DataFrame, threshold: float) -> DataFrame:
     levels = materialize(_usual_levels(rated), "usual-levels")
     fleet = levels.agg(*(_median(f"scatter_{name}").alias(name) for name in _FEATURES)).first()
 
-    def scored(name: str) -> Column:
-        rate = F.col(f"rate_{name}")
-        off_trend = _wrapped(name, _drift(name, "origin", rate) - F.col(f"level_{name}"))
-        leeway = _FEATURES[name]
-        scatter = F.greatest(f"scatter_{name}", F.lit(max(fleet[name] or 0.0, leeway.least)))
-        growth = leeway.per_day + leeway.share_of_rate * F.abs(rate)
-        off_neighbours = (
-            F.abs(_drift(name, other, rate)) / (scatter + growth * F.abs(F.col("day") - F.col(f"{other}.day")))
-            for other in ("previous", "next")
-        )
-        has_trend = F.col("n_versions") >= _VERSIONS_FOR_A_TREND
-        score = F.least(F.when(has_trend, F.abs(off_trend) / scatter), *off_neighbours)
-        return F.struct(score.alias("score"), F.lit(name).alias("feature"))
-
-    worst = F.greatest(*map(scored, _FEATURES))
+    worst = F.greatest(*(_scored(name, fleet[name] or 0.0) for name in _FEATURES))
     judged = lookup_join(rated, levels, OBJECT_KEY, salt=["set_id"], lookup_rows=n_objects).withColumn("worst", worst)
     return judged.select(
         "object_id",

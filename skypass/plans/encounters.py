@@ -1,48 +1,21 @@
-"""Objects that come close to each other.
-
-Only objects in the same cell of space at the same time are ever compared. As time is part of the key, even a crowded
-formation is spread over as many keys as the grid has ticks.
-"""
+"""Objects that are close to each other at the ticks of a grid. Only those in one cell of space are ever compared."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skypass.columns import POSITION, STATE, VELOCITY
-from skypass.functions.scalars import clamp
-from skypass.functions.vectors import distance, dot, minus, moved, named, norm, vector
-from skypass.operators.cells import cell_of, cells_of_box
-from skypass.operators.copies import PAIR, pairs_with_copies
-from skypass.operators.ephemeris import span_states, successful, trajectory
-from skypass.operators.equations import filter_in_place
-from skypass.operators.partitioning import partitions_for, spread
-from skypass.operators.sweeps import BEND, PIECES, longest_sweep_km, motion_at, subdivided, sweep_cells, sweeps
-from skypass.operators.timegrid import TimeGrid, time_grid, with_span
+from skypass.columns import POSITION
+from skypass.functions.vectors import distance, minus, moved, vector
+from skypass.operators.cells import cell_mates, cell_of, cells_of_box
+from skypass.operators.copies import pairs_with_copies
+from skypass.operators.ephemeris import trajectory
+from skypass.operators.partitioning import partitions_for
+from skypass.operators.timegrid import TimeGrid
 from skypass.operators.versions import OBJECT_KEY
 from skypass.plans import standard
-from skypass.sources.scratch import materialize
-
-_GAP = ("gap_x", "gap_y", "gap_z")
-_CLOSING = ("closing_x", "closing_y", "closing_z")
 
 # Cells this many times the distance limit put about one position in six into a second cell.
 _CELL_TO_LIMIT = 20
 
-# A sweep is a wide row in several cells, which makes it about as much work as this many samples.
-_SWEEP_WEIGHT = 10
-
-# No orbit with a period under 225 minutes reaches this radius; only the model's artefacts after a decay do.
-_NEAR_EARTH_CEILING_KM = 25_000
-
-# A pair slower than this stays together for many slots, and its two parabolas err alike.
-_FORMATION_SPEED_KMS = 0.05
-
-
-def _meetings(placed: DataFrame, time: str, partitions: int) -> DataFrame:
-    """Sides ``a`` and ``b``: two different objects in one cell at one time, the lower number first."""
-    same_place = F.expr(f"a.cell = b.cell AND a.{time} = b.{time} AND a.object_id < b.object_id")
-    placed = placed.repartition(partitions, "cell", time)
-    return placed.alias("a").join(placed.alias("b").hint("merge"), same_place)
-
 
 def _close_pairs(orbits: DataFrame, grid: TimeGrid, max_distance_km: float) -> DataFrame:
     """A position enters every cell within half the distance. A close pair counts only in the cell of its midpoint."""
@@ -51,7 +24,7 @@ def _close_pairs(orbits: DataFrame, grid: TimeGrid, max_distance_km: float) -> D
     positions = trajectory(orbits, grid, OBJECT_KEY, partitions).select("object_id", "tick", *POSITION)
     low, high = ([coordinate + shift for coordinate in vector(POSITION)] for shift in (-reach_km, reach_km))
     a, b = vector(POSITION, "a."), vector(POSITION, "b.")
-    close = _meetings(cells_of_box(positions, low, high, size_km), "tick", partitions).where(
+    close = cell_mates(cells_of_box(positions, low, high, size_km), "tick", partitions).where(
         (distance(a, b) <= max_distance_km) & (cell_of(moved(a, minus(b, a), 0.5), size_km) == F.col("a.cell"))
     )
     return close.groupBy(F.col("a.object_id").alias("object_a"), F.col("b.object_id").alias("object_b")).agg(
@@ -67,120 +40,6 @@ def close_pairs(orbits: DataFrame, grid: TimeGrid, max_distance_km: float) -> Da
     return pairs_with_copies(orbits, lambda distinct: _close_pairs(distinct, grid, max_distance_km))
 
 
-def _smooth_sweeps(orbits: DataFrame, slots: TimeGrid) -> DataFrame:
-    """Smooth sweeps of all objects. Whirling paths are cut until they are smooth, wherever real orbits can be.
-
-    Above that, a sweep that is not smooth shrinks to the instant of its middle.
-    """
-    starts = time_grid(orbits.sparkSession, slots).select(F.col("ts").alias("instant"))
-    result = level = materialize(sweeps(orbits, starts, slots.step_us), "sweeps")
-    unresolved = ~F.col("smooth") & (F.col("floor_km") <= _NEAR_EARTH_CEILING_KM)
-    length_us = slots.step_us
-    while length_us % (2 * PIECES) == 0 and not level.where(unresolved).isEmpty():
-        level = materialize(subdivided(level.where(unresolved), orbits, slots.step_us), "sweeps")
-        result = result.where(~unresolved).unionByName(level)
-        length_us //= PIECES
-    ends = {end: F.expr(f"if(smooth, {end}, (from_us + to_us) div 2)") for end in ("from_us", "to_us")}
-    usable = result.where(~F.isnan("slack_km"))
-    return usable.withColumns({**ends, "slack_km": F.expr("if(smooth, slack_km, 0)"), "smooth": F.lit(True)})
-
-
-def _approaches(swept: DataFrame, size_km: float, max_miss_km: float) -> DataFrame:
-    """The stretches of time in which two objects may come within the limit.
-
-    Over a stretch their gap is taken as moving in a straight line, which is wrong by at most ``doubt_km``. On that
-    line it is least, ``line_km``, at ``best_s`` seconds from the stretch's middle.
-    """
-    from_us, to_us = F.greatest("a.from_us", "b.from_us"), F.least("a.to_us", "b.to_us")
-    middle_us = F.shiftright(from_us + to_us, 1)
-    (place_a, velocity_a), (place_b, velocity_b) = motion_at(middle_us, "a."), motion_at(middle_us, "b.")
-    meetings = _meetings(sweep_cells(swept, max_miss_km / 2, size_km), "instant", partitions_for(swept, _SWEEP_WEIGHT))
-    relative = meetings.where(from_us <= to_us).select(
-        F.col("a.object_id").alias("object_a"),
-        F.col("b.object_id").alias("object_b"),
-        middle_us.alias("middle_us"),
-        ((to_us - from_us) / 2e6).alias("half_s"),
-        *named(minus(place_b, place_a), _GAP),
-        *named(minus(velocity_b, velocity_a), _CLOSING),
-        *named(minus(vector(BEND, "b."), vector(BEND, "a.")), BEND),
-        F.expr("a.slack_km + b.slack_km AS slack_km"),
-        F.expr("a.sound AND b.sound AS sound"),
-    )
-    gap, closing, half_s = vector(_GAP), vector(_CLOSING), F.col("half_s")
-    measured = relative.withColumns(
-        {
-            "speed_kms": norm(closing) + 1e-12,
-            "doubt_km": norm(vector(BEND)) * half_s * half_s + F.col("slack_km"),
-            "best_s": clamp(-dot(gap, closing) / (dot(closing, closing) + 1e-24), -half_s, half_s),
-        }
-    ).withColumn("line_km", norm(moved(gap, closing, F.col("best_s"))))
-    return filter_in_place(measured, F.col("line_km") - F.col("doubt_km") <= max_miss_km)
-
-
-def _probe_spans(approaches: DataFrame, max_miss_km: float, tolerance_km: float) -> DataFrame:
-    """Per approach, a span of instants so dense that one of them is within the tolerance of its least distance.
-
-    Of a formation's many approaches only the closest is probed. The span covers all times at which the least
-    distance can lie, given the doubt; where an object fails for a while, that is all times within the limit.
-    """
-    gap, closing, bend = vector(_GAP), vector(_CLOSING), vector(BEND)
-    trial_times = (F.col("best_s"), F.lit(0.0), -F.col("half_s"), F.col("half_s"))
-    estimate_km = F.least(*(norm(moved(gap, moved(closing, bend, s), s)) for s in trial_times))
-    stretch = F.when(~F.col("sound") | (F.col("speed_kms") >= _FORMATION_SPEED_KMS), F.col("middle_us"))
-    details = ("middle_us", "half_s", "best_s", "line_km", "doubt_km", "speed_kms", "sound")
-    chosen = (
-        approaches.withColumn("estimate_km", estimate_km)
-        .groupBy(*PAIR, stretch.alias("stretch"))
-        .agg(F.min(F.struct("estimate_km", *details)).alias("closest"))
-        .select(*PAIR, "closest.*")
-    )
-    allowed_km = 0.4 * tolerance_km
-    windows = chosen.selectExpr(
-        *PAIR,
-        f"if(sound, line_km + doubt_km, {max_miss_km}) + doubt_km AS outer_km",
-        "sqrt(abs(outer_km * outer_km - line_km * line_km)) / speed_kms AS reach_s",
-        "middle_us + ceil(greatest(best_s - reach_s, -half_s) * 1e6) AS first_us",
-        "middle_us + floor(least(best_s + reach_s, half_s) * 1e6) - first_us AS length_us",
-        f"sqrt({allowed_km} * ({allowed_km} + if(sound, 2 * greatest(line_km - doubt_km, 0), 0))) AS spacing_km",
-        "least(greatest(ceil(length_us / 1e6 * speed_kms / spacing_km), 8), greatest(length_us, 1)) AS n_steps",
-    )
-    spans = with_span(windows, F.col("first_us"), F.expr("greatest(length_us, 0) div n_steps"), 0, F.col("n_steps") + 1)
-    return spans.drop("outer_km", "reach_s", "length_us", "spacing_km", "n_steps")
-
-
-def _conjunctions(orbits: DataFrame, slots: TimeGrid, max_miss_km: float, tolerance_km: float) -> DataFrame:
-    """Sweeps find the few stretches of time that can matter; the model itself is then evaluated densely in them."""
-    approaches = _approaches(_smooth_sweeps(orbits, slots), longest_sweep_km(slots.step_us), max_miss_km)
-    spans = materialize(_probe_spans(approaches, max_miss_km, tolerance_km), "probe-spans")
-
-    sides = spans.withColumn("object_id", F.explode(F.array(*PAIR))).join(orbits, "object_id")
-    sides = spread(sides, [*PAIR, "first_us"], partitions_for(spans, 2 * F.col("end_tick")))
-    states = successful(span_states(sides))
-    differences = (F.expr(f"sum(if(object_id = object_a, -{name}, {name})) AS {name}") for name in STATE)
-    probes = states.groupBy(*PAIR, "first_us", "tick", "ts").agg(F.count("*").alias("n_states"), *differences)
-    approach = F.struct(
-        norm(vector(POSITION)).alias("miss_km"),
-        F.col("ts").alias("closest_ts"),
-        norm(vector(VELOCITY)).alias("speed_kms"),
-    )
-    closest = probes.where("n_states = 2").groupBy(*PAIR).agg(F.min(approach).alias("best"))
-    found = closest.where(F.col("best.miss_km") <= max_miss_km + tolerance_km / 2)
-    return found.select(*PAIR, "best.closest_ts", "best.miss_km", "best.speed_kms")
-
-
-def conjunctions(orbits: DataFrame, slots: TimeGrid, max_miss_km: float, tolerance_km: float) -> DataFrame:
-    """The pairs that come within the limit at any instant of the slots, with the time, miss and speed of the closest.
-
-    Slots should last a minute or two. A reported miss exceeds the true one by at most ``tolerance_km``.
-    """
-    return pairs_with_copies(orbits, lambda distinct: _conjunctions(distinct, slots, max_miss_km, tolerance_km))
-
-
 def close_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of objects, such as formation flyers, that are within 10 km of each other at a minute of the day."""
     return close_pairs(standard.object_orbits(spark, data_dir), standard.DAY_PLAN, max_distance_km=10)
-
-
-def conjunction_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen all objects against each other for misses of up to 5 km, however brief, during three hours."""
-    return conjunctions(standard.object_orbits(spark, data_dir), standard.QUICK_LOOK, max_miss_km=5, tolerance_km=0.01)

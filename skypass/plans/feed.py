@@ -12,8 +12,10 @@ from skypass.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, instant, mic
 from skypass.operators.records import MalformedRecordError, validate_records
 from skypass.operators.versions import current_versions, known_versions, newest, object_sets, ranked
 from skypass.plans import standard
+from skypass.sources.folder import Folder
+from skypass.sources.parquet import write_table
 from skypass.sources.scratch import scratch_path
-from skypass.sources.tables import read_table
+from skypass.sources.tables import SCHEMAS, read_table
 from skypass.sources.text import read_records
 from skypass.sources.versioned import VersionedTable, new_write_id
 
@@ -25,17 +27,22 @@ class CatalogStore:
 
     def __init__(self, spark: SparkSession, path: str, columns: Sequence[str] = ("sat_id", "line1", "line2")):
         """``columns`` are stored besides ``object_id``, ``epoch``, ``received_at`` and ``set_id``."""
+        self.spark = spark
         self.columns = columns
         self.current = VersionedTable(spark, f"{path}/current")
-        self.quarantine = VersionedTable(spark, f"{path}/quarantine", part_column="merge_no")
+        self._root = Folder(spark, path)
+
+    def quarantined(self) -> DataFrame:
+        """The sets that merges have turned down, each once, with the ``reason``."""
+        schema = f"{SCHEMAS['element_sets']}, reason string"
+        return self.spark.read.schema(schema).parquet(f"{self._root.path}/quarantine")
 
     def _set_aside(self, sets: DataFrame) -> None:
         reason = F.coalesce(tle.reject_reason(), F.when(F.col("object_id").isNull(), "no_object"))
         unusable = sets.withColumn("reason", reason).where("reason IS NOT NULL").distinct()
-        merge_no = len(self.quarantine.parts) + 1
-        if merge_no > 1:
-            unusable = unusable.join(self.quarantine.read(), "set_id", "left_anti")
-        self.quarantine.replace(unusable.withColumn("merge_no", F.lit(merge_no)), [merge_no])
+        if self._root.has("quarantine"):
+            unusable = unusable.join(self.quarantined(), "set_id", "left_anti")
+        write_table(unusable, f"{self._root.path}/quarantine", append=True)
 
     def merge(self, sets: DataFrame) -> None:
         """Take in a batch of the feed. The newest set per object wins, so replays and batch order do not matter.

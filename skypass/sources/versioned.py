@@ -1,19 +1,21 @@
 """Result tables that jobs update in place without ever leaving them half written.
 
 Overwriting a plain Parquet folder deletes first and writes second, so a job that stops in between loses data. Here
-every write goes to new folders, and a small commit file then says which folders are current. Nothing is deleted;
-:meth:`VersionedTable.superseded_folders` lists what a retention job may clear. A table has one writer at a time.
+every write goes to new folders, and a small commit file then says which parts of the table they replace. Nothing is
+deleted; :meth:`VersionedTable.superseded_folders` lists what a retention job may clear. A table has one writer at a
+time.
 """
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skypass.sources.folder import Folder
 from skypass.sources.parquet import write_table
 
 _WHOLE_TABLE = ("",)
@@ -29,70 +31,54 @@ class VersionedTable:
 
     def __init__(self, spark: SparkSession, path: str, part_column: str | None = None):
         self.spark = spark
-        self.path = path.rstrip("/")
         self.part_column = part_column
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def _glob(self, pattern: str) -> Sequence[Any]:
-        return self._files.globStatus(self._hadoop_path(f"{self.path}/{pattern}")) or []
-
-    def _last_commit(self) -> dict[str, Any]:
-        commits = self._glob("_commits/*.json")
-        if not commits:
-            return {"number": 0, "parts": {}, "notes": {}}
-        stream = self._files.open(commits[len(commits) - 1].getPath())
-        try:
-            return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
-
-    def _write_commit(self, commit: dict[str, Any]) -> None:
-        draft = self._hadoop_path(f"{self.path}/_commits/{uuid.uuid4().hex}.draft")
-        final = self._hadoop_path(f"{self.path}/_commits/{commit['number']:012d}.json")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(json.dumps(commit).encode())
-        finally:
-            stream.close()
-        if self._files.exists(final) or not self._files.rename(draft, final):
-            raise RuntimeError(f"another writer has changed {self.path}")
+        self._root = Folder(spark, path)
+        self.path = self._root.path
+
+    def _n_commits(self) -> int:
+        return self._root.count("_commits/*.json")
+
+    def _commit(self, number: int) -> dict[str, Any]:
+        return json.loads(self._root.read(f"_commits/{number}.json"))
+
+    def _current_parts(self) -> dict[str, str | None]:
+        """Each part's folder, or None if it has no rows. A table without parts is all in its last commit."""
+        numbers = range(1, self._n_commits() + 1)
+        commits = map(self._commit, numbers if self.part_column else numbers[-1:])
+        return {part: folder for commit in commits for part, folder in commit["parts"].items()}
 
     @property
     def exists(self) -> bool:
         """Whether any write has been committed."""
-        return self._last_commit()["number"] > 0
+        return self._root.has("_commits/1.json")
 
     @property
     def parts(self) -> set[str]:
         """The committed values of the part column, as text, including parts without rows."""
-        return set(self._last_commit()["parts"])
+        return set(self._current_parts())
 
     @property
     def notes(self) -> dict[str, Any]:
         """What the last writer recorded with its commit."""
-        return self._last_commit()["notes"]
+        return self._commit(self._n_commits())["notes"] if self.exists else {}
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows."""
-        return [f"{self.path}/{folder}" for folder in self._last_commit()["parts"].values() if folder]
+        return [f"{self.path}/{folder}" for folder in self._current_parts().values() if folder]
 
     def superseded_folders(self) -> list[str]:
-        """Folders of replaced or unfinished writes. No reader needs them once those that started earlier are done."""
-        current = tuple(f"/{folder}" for folder in self._last_commit()["parts"].values() if folder)
-        written = (found.getPath().toString() for found in self._glob("*/write=*" if self.part_column else "write=*"))
-        return [folder for folder in written if not folder.endswith(current)]
+        """Folders of replaced or unfinished writes. They can go once no writer or earlier reader is running."""
+        written = self._root.find("*/write=*" if self.part_column else "write=*")
+        return sorted({f"{self.path}/{folder}" for folder in written} - set(self.folders()))
 
     def read(self) -> DataFrame:
         """The current rows. The result keeps reading this version after later writes."""
-        commit = self._last_commit()
-        if not commit["number"]:
+        if not self.exists:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        schema = StructType.fromJson(commit["schema"])
-        folders = [f"{self.path}/{folder}" for folder in commit["parts"].values() if folder]
-        if not folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
+        schema = StructType.fromJson(self._commit(self._n_commits())["schema"])
+        if folders := self.folders():
+            return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
+        return self.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
 
     def stage(self, df: DataFrame) -> str:
         """Write rows that no reader sees yet, and return the write's id."""
@@ -105,12 +91,12 @@ class VersionedTable:
 
     def commit(self, write_id: str, schema: StructType, parts: Iterable[object] = _WHOLE_TABLE, **notes: Any) -> None:
         """Make a staged write the content of the given parts, or of a whole table that has none, in one step."""
-        commit = self._last_commit()
+        replaced = {}
         for part in parts:
             folder = f"{self.part_column}={part}/write={write_id}" if self.part_column else f"write={write_id}"
-            has_rows = self._files.exists(self._hadoop_path(f"{self.path}/{folder}"))
-            commit["parts"][str(part)] = folder if has_rows else None
-        self._write_commit(commit | {"number": commit["number"] + 1, "notes": notes, "schema": schema.jsonValue()})
+            replaced[str(part)] = folder if self._root.has(folder) else None
+        commit = {"parts": replaced, "notes": notes, "schema": schema.jsonValue()}
+        self._root.publish(f"_commits/{self._n_commits() + 1}.json", json.dumps(commit))
 
     def replace(self, df: DataFrame, parts: Iterable[object] = _WHOLE_TABLE, **notes: Any) -> None:
         """Stage and commit."""

@@ -10,10 +10,12 @@ from skypass.session import build_session, session_settings
 from tests.builders import write_tables
 from tests.odd_tables import odd_tables
 
+SMALL_SESSION = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "2g", "spark.buffer.pageSize": "1m"}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "2g"})
+    session = build_session("local[*]", SMALL_SESSION)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

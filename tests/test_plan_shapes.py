@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from skypass.operators.ephemeris import deep_space_ephemeris, ground_track
-from skypass.operators.regions import with_inside_flag
+from skypass.operators.ephemeris import deep_space_ephemeris
+from skypass.operators.overflights import flagged_samples
 from skypass.plans import standard
 from skypass.plans.ephemerides import element_set_epoch_states
 from skypass.plans.places import points_in_box
@@ -24,12 +24,12 @@ def explain(spark, capsys):
         yield plan_of
 
 
-def flagged_samples(spark, data_dir):
-    track = ground_track(standard.catalog_orbits(spark, data_dir), standard.FORECAST)
-    return with_inside_flag(track, standard.watch_boxes(spark, data_dir))
+def flagged_forecast(spark, data_dir):
+    orbits, boxes = standard.catalog_orbits(spark, data_dir), standard.watch_boxes(spark, data_dir)
+    return flagged_samples(orbits, standard.FORECAST, boxes)
 
 
-@pytest.mark.parametrize("job", [forecast_overflights, region_passes, flagged_samples])
+@pytest.mark.parametrize("job", [forecast_overflights, region_passes, flagged_forecast])
 def test_only_orbits_are_shuffled_and_everything_stays_in_the_jvm(spark, odd_dir, explain, job):
     plan = explain(job(spark, odd_dir))
     assert plan.count("Exchange hashpartitioning") == 1
@@ -49,7 +49,7 @@ def test_filters_on_the_source_reach_the_scan(spark, odd_dir, explain):
     assert "GreaterThanOrEqual(lat_deg,-30.0)" in explain(points_in_box(spark, odd_dir), "formatted")
 
 
-@pytest.mark.parametrize("job", [forecast_overflights, flagged_samples])
+@pytest.mark.parametrize("job", [forecast_overflights, flagged_forecast])
 def test_regions_beyond_the_size_limit_are_not_broadcast(unfriendly_session, odd_dir, explain, job):
     plan = explain(job(unfriendly_session, odd_dir))
     assert "Broadcast" not in plan and "_salt" in plan

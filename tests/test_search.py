@@ -22,6 +22,7 @@ TEXTS = {
 }
 REGIONS = [corners(-60, 70, -180, 60), corners(-60, 70, -180, 60), corners(-5, 5, -180, 180), [(0, 0)]]
 THREE_HOURS = {"start": standard.START, "step_seconds": 60, "days": 0.125}
+LENIENT = {"strict": False, "deep_space": False}
 
 
 @pytest.fixture
@@ -47,7 +48,7 @@ def hits_per_record(hits):
 
 def test_search_stores_hits_rejects_and_invalid_regions_and_counts_its_samples(spark, folder, tmp_path, expected_hits):
     output = str(tmp_path / "out")
-    result = search_folder(spark, folder, REGIONS, output, **THREE_HOURS, strict=False, deep_space=False, parallelism=3)
+    result = search_folder(spark, folder, REGIONS, output, **THREE_HOURS, **LENIENT, parallelism=3)
     assert_same_rows(result.hits.toArrow(), expected_hits)
     assert result.samples == SampleCounts(processed=6 * 180, failed=180, deep_space=360, hits=expected_hits.num_rows)
     assert [(row.rec_no, row.reject_reason) for row in result.rejected.collect()] == [(1, "too_short")]
@@ -73,10 +74,9 @@ def test_search_is_strict_by_default(spark, folder, tmp_path):
 
 
 def test_no_regions_or_no_ticks_give_no_hits(spark, folder, tmp_path):
-    lenient = {"strict": False, "deep_space": False}
-    without_regions = search_folder(spark, folder, [], str(tmp_path / "one"), **THREE_HOURS, **lenient)
+    without_regions = search_folder(spark, folder, [], str(tmp_path / "one"), **THREE_HOURS, **LENIENT)
     assert without_regions.hits.isEmpty() and without_regions.samples.processed == 6 * 180
-    without_ticks = search_folder(spark, folder, REGIONS, str(tmp_path / "two"), days=0, **lenient)
+    without_ticks = search_folder(spark, folder, REGIONS, str(tmp_path / "two"), days=0, **LENIENT)
     assert without_ticks.hits.isEmpty() and without_ticks.samples == SampleCounts()
 
 
@@ -89,7 +89,7 @@ def test_a_rejected_record_uses_up_one_of_the_first_places(spark, folder, tmp_pa
 
 
 def test_counts_include_zeros_and_add_up(spark, folder, tmp_path, expected_hits):
-    counts, summary = count_folder(spark, folder, REGIONS, str(tmp_path / "out"), standard.QUICK_LOOK, strict=False)
+    counts, summary = count_folder(spark, folder, REGIONS, str(tmp_path / "out"), **THREE_HOURS, **LENIENT)
     rows = counts.collect()
     assert {(row.source, row.rec_no): row.n_hits for row in rows if row.n_hits} == hits_per_record(expected_hits)
     assert sorted(row.n_failed for row in rows) == [0, 0, 0, 180, 180, 180]
@@ -97,7 +97,7 @@ def test_counts_include_zeros_and_add_up(spark, folder, tmp_path, expected_hits)
 
 
 def test_tracks_hold_the_hits_in_time_order_and_may_be_empty(spark, folder, tmp_path, expected_hits):
-    listed = track_folder(spark, folder, REGIONS, str(tmp_path / "out"), standard.QUICK_LOOK, strict=False).toArrow()
+    listed = track_folder(spark, folder, REGIONS, str(tmp_path / "out"), **THREE_HOURS, **LENIENT).toArrow()
     flat = spark.createDataFrame(listed).selectExpr("source", "rec_no", "sat_id", "inline(track)")
     assert_same_rows(flat.toArrow(), expected_hits)
     times = [[hit["ts"] for hit in track] for track in listed["track"].to_pylist()]
@@ -118,6 +118,15 @@ def test_command_line_search_writes_days_that_are_read_selectively(spark, folder
     assert read_hits(spark, f"{output}/hits", at(days=1), at(days=2)).count() == 24
 
 
+def test_counts_and_tracks_include_deep_space_by_default(spark, folder, tmp_path, capsys):
+    globe, file = [corners(-90, 90, -180, 180)], f"{folder}/b.txt"
+    grid = ["--start", "2024-01-01", "--step", "60", "--days", "0.125"]
+    main(["count", file, "--regions", str(globe), "--output", str(tmp_path / "counts"), *grid])
+    assert json.loads(capsys.readouterr().out)["total"] == 3 * 180
+    listed = track_folder(spark, file, globe, str(tmp_path / "tracks"), **THREE_HOURS)
+    assert [row.n_hits for row in listed.orderBy("rec_no").collect()] == [180, 0, 180, 180]
+
+
 def test_command_line_ingest_and_report(spark, folder, odd_dir, tmp_path, capsys):
     main(["ingest", folder, "--quarantine", "--output", str(tmp_path / "ingested")])
     main(["report", "catalog_strict_check", "--data", odd_dir, "--output", str(tmp_path / "report")])

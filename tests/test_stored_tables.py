@@ -102,7 +102,7 @@ def test_merges_ignore_replays_and_survive_a_stop(spark, tmp_path, monkeypatch):
     for batch in (second, first):
         catalog.merge(table_of(spark, "element_sets", batch))
     assert ids(catalog.current.read(), "set_id") == [1, 5]
-    quarantined = catalog.quarantine.read().select("set_id", "reason")
+    quarantined = catalog.quarantined().select("set_id", "reason")
     assert sorted(quarantined.collect()) == [(2, "no_object"), (3, "too_short")]
 
 
