@@ -15,6 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from skypass import plans
+from skypass.operators.records import MalformedRecordError
 from skypass.plans.catalog import ingest_folder, read_rejected
 from skypass.plans.search import Regions, count_folder, search_folder
 from skypass.session import build_session
@@ -104,4 +105,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("skypass").setLevel(logging.INFO)
-    print(json.dumps(args.run(build_session(), args)))
+    try:
+        print(json.dumps(args.run(build_session(), args)))
+    except MalformedRecordError as error:
+        raise SystemExit(f"{error}; --quarantine sets such records aside") from error

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skypass.functions.time import MICROS_PER_DAY
 
+LINES = ("line1", "line2")
 LINE_LENGTH = 68
 
 # A leading letter of a satellite number counts ten thousands, from A = 10.
@@ -103,7 +104,7 @@ def reject_reason() -> Column:
     )
 
 
-def checksum(line: str) -> Column:
+def _checksum(line: str) -> str:
     """The digit that belongs at position 69: the sum of the line's digits, plus 1 per minus sign, modulo 10.
 
     A character is counted by how much shorter the text gets without it.
@@ -111,15 +112,12 @@ def checksum(line: str) -> Column:
     text = _text(line, 1, LINE_LENGTH)
     values = {str(digit): digit for digit in range(1, 10)} | {"-": 1}
     shortened = " - ".join(f"{value} * octet_length(replace({text}, '{mark}'))" for mark, value in values.items())
-    return F.expr(f"string(({sum(values.values())} * octet_length({text}) - {shortened}) % 10)")
+    return f"string(({sum(values.values())} * octet_length({text}) - {shortened}) % 10)"
 
 
-def checksum_ok() -> Column:
-    """Whether both lines carry their checksum."""
-    first, second = (F.substring(line, LINE_LENGTH + 1, 1) == checksum(line) for line in ("line1", "line2"))
-    return first & second
+BOTH_CHECKSUMS_OK_SQL = " AND ".join(f"substring({line}, {LINE_LENGTH + 1}, 1) = {_checksum(line)}" for line in LINES)
 
 
 def with_right_checksum(line: str) -> Column:
     """The line's 68 meaningful characters followed by their checksum."""
-    return F.concat(F.substring(line, 1, LINE_LENGTH), checksum(line))
+    return F.expr(f"concat({_text(line, 1, LINE_LENGTH)}, {_checksum(line)})")

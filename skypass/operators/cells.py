@@ -1,13 +1,11 @@
 """Cubic cells, which turn "what is near what" into an equi-join followed by an exact distance test."""
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skypass.functions.scalars import clamp
-from skypass.functions.vectors import Vector
+from skypass.functions.vectors import Vector, dot
+from skypass.operators.equations import filter_in_place
 
 _OUTERMOST = 1e15
 _ROUNDING_MARGIN = 1 + 1e-6
@@ -43,7 +41,7 @@ def cells_of_ball(df: DataFrame, centre: Vector, radius: Column | float, size: f
         F.greatest(F.abs(coordinate - (F.col(name) + 0.5) * size) - size / 2, F.lit(0.0))
         for coordinate, name in zip(centre, names, strict=True)
     ]
-    touched = indexed.where(reduce(operator.add, (gap * gap for gap in gaps)) <= reach * reach)
+    touched = filter_in_place(indexed, dot(gaps, gaps) <= reach * reach)
     return touched.withColumn("cell", F.xxhash64(*names)).drop(*names)
 
 

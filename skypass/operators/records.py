@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from skypass.columns import ELEMENTS, RECORD, RECORD_KEY
 from skypass.functions import tle
+from skypass.operators.equations import solve
 
 
 class MalformedRecordError(ValueError):
@@ -40,10 +41,15 @@ def file_lines(files: DataFrame) -> DataFrame:
     return _numbered(files, before=shifted, line="lines", after="slice(lines, 2, size(lines))")
 
 
+def pair_with_next(lines: DataFrame) -> DataFrame:
+    """The records of numbered lines that each carry the line ``after`` them. An odd last line has a null line 2."""
+    first_lines = lines.where("line_no % 2 = 0")
+    return first_lines.selectExpr("source", "line_no div 2 AS rec_no", "line AS line1", "after AS line2")
+
+
 def file_records(files: DataFrame) -> DataFrame:
-    """The records of a table of ``source`` and ``content``, without a shuffle. An odd last line has a null line 2."""
-    pairs = _numbered(files, line1="lines", line2="slice(lines, 2, size(lines))")
-    return pairs.where("line_no % 2 = 0").selectExpr("source", "line_no div 2 AS rec_no", "line1", "line2")
+    """The records of a table of ``source`` and ``content``, without a shuffle."""
+    return pair_with_next(_numbered(files, line="lines", after="slice(lines, 2, size(lines))"))
 
 
 def file_sizes(files: DataFrame) -> DataFrame:
@@ -75,7 +81,8 @@ def first_records(records: DataFrame, limit: int) -> DataFrame:
 def validate_records(pairs: DataFrame) -> DataFrame:
     """Add ``reject_reason`` and, for accepted pairs, ``checksum_ok``."""
     labelled = pairs.withColumn("reject_reason", tle.reject_reason())
-    return labelled.withColumn("checksum_ok", F.when(F.col("reject_reason").isNull(), tle.checksum_ok()))
+    verdict = {"checksum_ok": "if(reject_reason IS NULL, both_ok = 1, NULL)"}
+    return solve(labelled, {"both_ok": f"int({tle.BOTH_CHECKSUMS_OK_SQL})"}, results=verdict)
 
 
 def rejected_records(pairs: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skypass.columns import BOX
 from skypass.functions.scalars import clamp
-from skypass.functions.shapes import Box, Corners, envelope, region_status
+from skypass.functions.shapes import CORNERS, Box, Corners, envelope, region_status
 from skypass.operators.joins import lookup_join, with_lookup_flag
 
 _CELL_DEG = 10
@@ -34,8 +34,9 @@ def with_box(regions: DataFrame) -> DataFrame:
 
 
 def bounding_boxes(regions: DataFrame, *carried: str) -> DataFrame:
-    """``region_id``, the bounds and any ``carried`` columns of the valid regions."""
-    return with_box(regions).where("status = 'ok'").select("region_id", *BOX, *carried)
+    """``region_id``, the bounds and any ``carried`` columns of the valid regions. Only four corners are kept."""
+    valid = with_box(regions).where("status = 'ok'").withColumn("corners", F.slice("corners", 1, CORNERS))
+    return valid.select("region_id", *BOX, *carried)
 
 
 def in_box(points: DataFrame, box: Box) -> DataFrame:

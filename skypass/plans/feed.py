@@ -64,8 +64,8 @@ def export_catalog(sets: DataFrame, path: str) -> DataFrame:
     and found sound. :func:`exported_folder` names the current one.
     """
     spark = sets.sparkSession
-    record = F.concat_ws("\n", tle.with_right_checksum("line1"), tle.with_right_checksum("line2"))
-    text = current_versions(sets, ["line1", "line2"]).select(record.alias("value"))
+    record = F.concat_ws("\n", *map(tle.with_right_checksum, tle.LINES))
+    text = current_versions(sets, tle.LINES).select(record.alias("value"))
     write_id = new_write_id()
     folder = f"{path}/write={write_id}"
     text.write.option("maxRecordsPerFile", _RECORDS_PER_EXPORT_FILE).text(folder)
@@ -144,8 +144,8 @@ def untrusted_objects(objects: DataFrame, sets: DataFrame, now: datetime, max_ag
 
 def element_set_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every set of the feed with its reject reason and checksum state."""
-    labelled = validate_records(read_table(spark, data_dir, "element_sets"))
-    return labelled.select("set_id", "object_id", "reject_reason", "checksum_ok").distinct()
+    sets = read_table(spark, data_dir, "element_sets").select("set_id", "object_id", *tle.LINES)
+    return validate_records(sets).drop(*tle.LINES).distinct()
 
 
 def catalog_export(spark: SparkSession, data_dir: str) -> DataFrame:

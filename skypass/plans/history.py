@@ -16,7 +16,7 @@ from skypass.operators.timeline import with_neighbours
 from skypass.operators.versions import OBJECT_KEY, all_versions, object_sets, spans_in_force
 from skypass.plans import standard
 from skypass.sources.parquet import store
-from skypass.sources.scratch import scratch_path
+from skypass.sources.scratch import materialize, scratch_path
 from skypass.sources.tables import read_table
 
 
@@ -70,7 +70,7 @@ def axis_trends(sets: DataFrame, origin: datetime, min_versions: int) -> DataFra
 
 def reconstruct_overflights(sets: DataFrame, grid: TimeGrid, boxes: DataFrame) -> DataFrame:
     """Per object and day, its samples, failures and hits, each tick taken with the version then in force."""
-    states = span_states(spread_spans(spans_in_force(sets, grid), OBJECT_KEY))
+    states = span_states(spread_spans(materialize(spans_in_force(sets, grid), "version-spans"), OBJECT_KEY))
     per_version = (
         with_inside_flag(with_geodetic(states), boxes)
         .groupBy("object_id", utc_day("ts").alias("day"), "set_id")

@@ -13,17 +13,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skypass.columns import ELEMENTS, POSITION, STATE, VELOCITY
+from skypass.functions.time import MICROS_PER_DAY, micros_between
 from skypass.functions.vectors import Vector, cross, dot, named, norm, unit, vector
 from skypass.operators.ephemeris import mixed_states_at, successful
 from skypass.operators.fixes import MEASURED, in_inertial_frame, miss_km, usable_fixes
 from skypass.operators.joins import lookup_join
-from skypass.operators.partitioning import spread
+from skypass.operators.partitioning import partitions_for, spread
 from skypass.operators.versions import OBJECT_KEY, current_versions
 from skypass.sources.scratch import materialize
 from skypass.sources.tables import read_table
 
 MIN_FIXES = 5
 
+# An element set says nothing about times further from its epoch than this, so fixes there cannot correct it.
+MAX_DAYS_FROM_EPOCH = 60
+
 # The parameters, which stay well defined for circular and equatorial orbits, and how far each is expected to be off.
 # Corrections are counted in these units and pay for their size, which keeps a short arc from running away.
 _PRIORS = {
@@ -38,6 +42,9 @@ _PRIORS = {
 _PARAMETERS = range(len(_PRIORS))
 _NUDGE = 0.05
 
+# In grid samples: every variant of a fix needs the model's coefficients as well as its state.
+_WORK_PER_FIX = 5 * (len(_PRIORS) + 1)
+
 _UP = ("up_x", "up_y", "up_z")
 _ACROSS = ("across_x", "across_y", "across_z")
 
@@ -86,10 +93,11 @@ def _residual() -> Vector:
     return [dot(parts, axes) for axes in zip(up, ahead, across, strict=True)]
 
 
-def _linearized(observed: DataFrame) -> DataFrame:
+def _linearized(observed: DataFrame, partitions: int) -> DataFrame:
     """Per fix where the model works: its miss, residual ``r<axis>`` and derivatives ``d<axis><parameter>``."""
     nudges = [F.when(F.col("nudged") == k, _NUDGE).otherwise(0.0) for k in _PARAMETERS]
-    variants = spread(observed, ["fix_id"]).withColumn("nudged", F.explode(F.lit([-1, *_PARAMETERS])))
+    observed = observed.where(F.abs(micros_between("epoch", "ts")) <= MAX_DAYS_FROM_EPOCH * MICROS_PER_DAY)
+    variants = spread(observed, ["fix_id"], partitions).withColumn("nudged", F.explode(F.lit([-1, *_PARAMETERS])))
     states = successful(mixed_states_at(variants.withColumns(_corrected(nudges))))
     unnudged = (f"sum(if(nudged < 0, {name}, 0)) AS {name}" for name in (*STATE, *MEASURED))
     derivatives = {
@@ -170,10 +178,12 @@ def fit_orbits(versions: DataFrame, fixes: DataFrame) -> DataFrame:
     issued = materialize(versions.select("object_id", "set_id", *ELEMENTS), "issued-orbits")
     n_objects = issued.count()
     measured = materialize(in_inertial_frame(usable_fixes(fixes)), "fitted-fixes")
+    partitions = partitions_for(measured, _WORK_PER_FIX)
 
     orbits, linearizations = issued.drop("set_id"), []
     for _ in range(_LINEARIZATIONS):
-        linearizations.append(materialize(_linearized(_per_object(measured, orbits, n_objects)), "linearized-fixes"))
+        linear = _linearized(_per_object(measured, orbits, n_objects), partitions)
+        linearizations.append(materialize(linear, "linearized-fixes"))
         corrections, remaining = _least_squares(linearizations[-1], n_objects)
         improved = _corrected([F.col("correction")[k] for k in _PARAMETERS])
         orbits = materialize(orbits.join(corrections, "object_id").withColumns(improved).drop("correction"), "orbits")

@@ -1,12 +1,13 @@
 """Many users' searches as one job. Each request names its own catalogue file, grid, regions and record limit."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skypass.columns import BOX, ELEMENTS, HIT
+from skypass.functions import tle
 from skypass.functions.scalars import clamp, is_finite
 from skypass.functions.shapes import Box, envelope, region_status
-from skypass.functions.time import MICROS_PER_DAY, MICROS_PER_SECOND, ceil_div
+from skypass.functions.time import MICROS_PER_DAY, MICROS_PER_SECOND, ceil_div, floor_div
 from skypass.operators.ephemeris import span_track
 from skypass.operators.joins import tiled_join
 from skypass.operators.records import file_records, file_sizes, record_orbits
@@ -55,35 +56,32 @@ def _checked(requests: DataFrame, files: DataFrame) -> DataFrame:
     return sized.withColumns({"status": status, "record_limit": F.least("max_records", "n_records")}).drop("n_records")
 
 
-def _chunk_no() -> Column:
-    return F.expr(f"rec_no div {_CHUNK_RECORDS} AS chunk_no")
-
-
-def _per_chunk(checked: DataFrame) -> DataFrame:
-    """One row per sound request and chunk of its file that it keeps records of, which splits a large file's key."""
-    chunks = F.expr(f"explode(sequence(0, (record_limit - 1) div {_CHUNK_RECORDS}))")
-    return checked.where("status = 'ok' AND record_limit > 0").withColumn("chunk_no", chunks)
+def _chunk_of(rec_no: str) -> Column:
+    """Files are joined in chunks of records, which splits a large file's key and skips what a limit leaves out."""
+    return floor_div(F.expr(rec_no), _CHUNK_RECORDS)
 
 
 def size_requests(requests: DataFrame, files: DataFrame) -> DataFrame:
-    """Each request's status and, if that is ``ok``, its numbers of ticks, regions, records and samples."""
-    checked = _checked(requests, files)
-    accepted = record_orbits(file_records(files))
-    chunks = accepted.groupBy("source", _chunk_no()).agg(F.collect_list("rec_no").alias("nos"))
-    counts = (
-        _per_chunk(checked.select("source", "record_limit", "status").distinct())
-        .join(chunks, ["source", "chunk_no"])
-        .groupBy("source", "record_limit")
-        .agg(F.expr("sum(size(filter(nos, rec_no -> rec_no < record_limit))) AS n_records"))
+    """Each request's status and, if that is ``ok``, its numbers of ticks, regions, records and samples.
+
+    A request looks up only the chunk that holds its last record, which knows how many were accepted before it.
+    """
+    earlier = Window.partitionBy("source").orderBy("chunk_no").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = (
+        file_records(files)
+        .groupBy("source", _chunk_of("rec_no").alias("chunk_no"))
+        .agg(F.collect_list(F.when(tle.is_accepted(), F.col("rec_no"))).alias("accepted"))
+        .withColumn("n_before", F.coalesce(F.sum(F.size("accepted")).over(earlier), F.lit(0)))
     )
-    n_records = F.coalesce("n_records", F.lit(0))
+    checked = _checked(requests, files).withColumn("chunk_no", _chunk_of("record_limit - 1"))
+    n_records = F.expr("coalesce(n_before + size(filter(accepted, rec_no -> rec_no < record_limit)), 0)")
     sizes = {
         "n_ticks": F.col("n_ticks"),
         "n_regions": F.size("regions"),
         "n_records": n_records,
         "n_samples": F.try_multiply(n_records, F.col("n_ticks")),
     }
-    return checked.join(counts, ["source", "record_limit"], "left").select(
+    return checked.join(chunks, ["source", "chunk_no"], "left").select(
         "request_id", "status", *(F.when(F.col("status") == "ok", size).alias(name) for name, size in sizes.items())
     )
 
@@ -96,17 +94,18 @@ def expand_grids(requests: DataFrame) -> DataFrame:
 
 def _request_hits(checked: DataFrame, files: DataFrame) -> DataFrame:
     """Each request's boxes travel with its orbits, so samples are tested where they are made and never shuffled."""
-    wanted = _with_grid_span(_per_chunk(checked)).select(
+    runnable = _with_grid_span(checked.where("status = 'ok' AND record_limit > 0 AND size(regions) > 0"))
+    wanted = runnable.withColumn("chunk_no", F.explode(F.sequence(F.lit(0), _chunk_of("record_limit - 1")))).select(
         "request_id", "source", "chunk_no", "record_limit", *SPAN, F.transform("regions", envelope).alias("boxes")
     )
-    orbits = record_orbits(file_records(files)).select("*", _chunk_no())
+    orbits = record_orbits(file_records(files)).withColumn("chunk_no", _chunk_of("rec_no"))
     spans = (
         tiled_join(wanted, orbits, ["source", "chunk_no"], by=["request_id"], tile_rows=_REQUESTS_PER_TILE)
-        .where("rec_no < record_limit AND size(boxes) > 0")
+        .where("rec_no < record_limit")
         .select("request_id", "rec_no", "sat_id", "boxes", *SPAN, *ELEMENTS)
     )
     inside = F.exists("boxes", lambda box: Box(*(box[name] for name in BOX)).holds(F.col("lat_deg"), F.col("lon_deg")))
-    track = span_track(spread_spans(spans, ["request_id", "rec_no"]))
+    track = span_track(spread_spans(materialize(spans, "request-spans"), ["request_id", "rec_no"]))
     return track.where(inside).select("request_id", "rec_no", "sat_id", *HIT)
 
 

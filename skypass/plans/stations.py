@@ -23,6 +23,7 @@ from skypass.sources.tables import read_table
 
 _SITE = ("site_x_km", "site_y_km", "site_z_km")
 _UP = ("up_x", "up_y", "up_z")
+_OUTWARD = ("outward_x", "outward_y", "outward_z")
 
 # Outer radius of each shell, and the edge of a cell on the sphere of directions.
 _SHELLS_KM = (7_000.0, 7_400.0, 8_000.0, 10_000.0, math.inf)
@@ -42,13 +43,12 @@ def _station_index(stations: DataFrame) -> DataFrame:
         F.posexplode(F.lit(list(_SHELLS_KM))).alias("shell", "shell_km"),
     )
     # The cap is centred on the line from the Earth's centre, from which the station's vertical leans a little.
-    direction = unit(vector(_SITE))
-    lean = F.acos(clamp(dot(direction, vector(_UP)), -1, 1)) + 1e-6
+    sites = sites.select("*", *named([F.coalesce(c, F.lit(0.0)) for c in unit(vector(_SITE))], _OUTWARD))
+    lean = F.acos(clamp(dot(vector(_OUTWARD), vector(_UP)), -1, 1)) + 1e-6
     lowest = clamp(F.radians("min_elevation_deg") - lean, -math.pi / 2, math.pi / 2)
     cap = F.acos(clamp(norm(vector(_SITE)) * F.cos(lowest) / F.col("shell_km"), -1, 1)) - lowest
     caps = sites.withColumn("chord", 2 * F.sin(clamp(cap, 0, math.pi) / 2))
-    centre = [F.coalesce(component, F.lit(0.0)) for component in direction]
-    return cells_of_ball(caps, centre, F.col("chord"), _CELL_SIZE).drop("shell_km", "chord")
+    return cells_of_ball(caps, vector(_OUTWARD), F.col("chord"), _CELL_SIZE).drop("shell_km", "chord", *_OUTWARD)
 
 
 def sightings(samples: DataFrame, stations: DataFrame) -> DataFrame:

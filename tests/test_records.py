@@ -15,6 +15,7 @@ from skypass.operators.records import (
     decode_records,
     file_records,
     first_records,
+    pair_lines,
     records_from_pairs,
     validate_records,
 )
@@ -74,7 +75,9 @@ def test_files_give_the_same_records_whole_or_in_splits(spark, tmp_path, whole_f
 def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path):
     expected = {(name, *line) for name, text in AWKWARD_TEXTS.items() for line in enumerate(plain_lines(text))}
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        assert rows(read_lines(spark, write_texts(tmp_path, AWKWARD_TEXTS), whole_file_bytes=0)) == expected
+        lines = read_lines(spark, write_texts(tmp_path, AWKWARD_TEXTS), whole_file_bytes=0)
+        assert rows(lines) == expected
+        assert rows(pair_lines(lines)) == plain_records(AWKWARD_TEXTS)
 
 
 def test_each_defect_has_its_reason(spark):
