@@ -12,6 +12,13 @@ from tests.odd_tables import odd_tables
 
 SMALL_SESSION = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "2g", "spark.buffer.pageSize": "1m"}
 
+# A time zone far from UTC, and nothing counts as small, so that joins take their large-table paths.
+UNFRIENDLY_SETTINGS = {
+    "spark.sql.session.timeZone": "Asia/Kathmandu",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    BROADCAST_ROWS_SETTING: "0",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -32,13 +39,7 @@ def odd_dir(spark, tmp_path_factory):
 
 @pytest.fixture
 def unfriendly_session(spark):
-    """A session far from UTC in which nothing counts as small, so that joins take their large-table paths."""
-    settings = {
-        "spark.sql.session.timeZone": "Asia/Kathmandu",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        BROADCAST_ROWS_SETTING: "0",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, UNFRIENDLY_SETTINGS):
         yield spark
 
 
