@@ -8,10 +8,18 @@ from pyspark.sql import functions as F
 
 from skypass.columns import HIT, RECORD, RECORD_KEY
 from skypass.functions.time import utc_day
-from skypass.operators.ephemeris import ephemeris, ground_track, mixed_ephemeris, successful
+from skypass.operators.ephemeris import (
+    deep_space_ephemeris,
+    ground_track,
+    span_states,
+    span_track,
+    split_by_model,
+    successful,
+)
 from skypass.operators.geodesy import with_geodetic
-from skypass.operators.near_earth import NEEDS_DEEP_SPACE_MODEL
+from skypass.operators.near_earth import NEEDS_DEEP_SPACE_MODEL, OK
 from skypass.operators.regions import in_any_region, in_each_region, with_inside_flag
+from skypass.operators.skipping import needed_spans
 from skypass.operators.timegrid import TimeGrid
 
 
@@ -20,26 +28,58 @@ def select_hits(samples: DataFrame) -> DataFrame:
     return samples.select(*RECORD, *HIT)
 
 
+def _needed_states(
+    orbits: DataFrame, grid: TimeGrid, boxes: DataFrame, partitions: int | None, deep_space: bool, every_hit: bool
+) -> DataFrame:
+    if not deep_space:
+        states = span_states(needed_spans(orbits, grid, boxes, partitions, every_hit))
+        return states.withColumn("is_deep_space", F.col("error") == NEEDS_DEEP_SPACE_MODEL)
+    near, deep = split_by_model(orbits)
+    deep_states = deep_space_ephemeris(deep, grid, partitions=partitions).withColumn("stands_for", F.lit(1))
+    states = span_states(needed_spans(near, grid, boxes, partitions, every_hit)).unionByName(deep_states)
+    return states.withColumn("is_deep_space", F.col("model") == "deep_space")
+
+
 def overflights(
     orbits: DataFrame, grid: TimeGrid, boxes: DataFrame, partitions: int | None = None, deep_space: bool = False
 ) -> DataFrame:
     """One row per record and tick that is a hit in at least one box. Deep-space orbits take part only on request."""
     if deep_space:
-        track = with_geodetic(successful(mixed_ephemeris(orbits, grid, partitions=partitions)))
+        track = with_geodetic(successful(_needed_states(orbits, grid, boxes, partitions, True, every_hit=True)))
     else:
-        track = ground_track(orbits, grid, partitions=partitions)
+        track = span_track(needed_spans(orbits, grid, boxes, partitions))
     return select_hits(in_any_region(track, boxes))
 
 
 def flagged_samples(
+    orbits: DataFrame,
+    grid: TimeGrid,
+    boxes: DataFrame,
+    partitions: int | None = None,
+    deep_space: bool = False,
+    every_hit: bool = True,
+) -> DataFrame:
+    """Like :func:`overflights`, but accounts for every sample, with ``error``, ``is_deep_space`` and ``inside``.
+
+    A row ``stands_for`` one or more samples that fare alike; see :func:`skypass.operators.skipping.needed_spans`.
+    """
+    states = _needed_states(orbits, grid, boxes, partitions, deep_space, every_hit)
+    return with_inside_flag(with_geodetic(states), boxes)
+
+
+def count_samples(condition: Column) -> Column:
+    """Aggregate of :func:`flagged_samples`: the number of samples for which a condition holds."""
+    return F.sum(F.when(condition, F.col("stands_for")).otherwise(0))
+
+
+def count_outcomes(
     orbits: DataFrame, grid: TimeGrid, boxes: DataFrame, partitions: int | None = None, deep_space: bool = False
 ) -> DataFrame:
-    """Like :func:`overflights`, but keeps every sample, with its ``error``, ``is_deep_space`` and ``inside``."""
-    if deep_space:
-        states, is_deep = mixed_ephemeris(orbits, grid, partitions=partitions), F.col("model") == "deep_space"
-    else:
-        states, is_deep = ephemeris(orbits, grid, partitions=partitions), F.col("error") == NEEDS_DEEP_SPACE_MODEL
-    return with_inside_flag(with_geodetic(states), boxes).withColumn("is_deep_space", is_deep)
+    """Every record with its exact ``n_hits`` and ``n_failed``. Without ``deep_space`` such samples count as failed."""
+    samples = flagged_samples(orbits, grid, boxes, partitions, deep_space, every_hit=False)
+    return samples.groupBy(*RECORD).agg(
+        count_samples(F.col("inside")).alias("n_hits"), count_samples(F.col("error") != OK).alias("n_failed")
+    )
 
 
 def region_hits(orbits: DataFrame, grid: TimeGrid, boxes: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Answers at the production rate of a tenth of a second, without sampling at that rate."""
+"""Answers at rates of a second and a tenth of a second, without evaluating every tick."""
 
 import math
 
@@ -13,8 +13,9 @@ from skypass.operators import near_earth
 from skypass.operators.ephemeris import ground_track, successful
 from skypass.operators.geodesy import with_geodetic
 from skypass.operators.joins import tiled_join
+from skypass.operators.overflights import count_outcomes
 from skypass.operators.partitioning import partitions_for, spread
-from skypass.operators.regions import in_box
+from skypass.operators.regions import bounding_boxes, in_box, region_table
 from skypass.operators.timegrid import TimeGrid
 from skypass.plans import standard
 from skypass.sources.scratch import materialize
@@ -88,7 +89,7 @@ def _sampling_plan(orbits: DataFrame, grid: TimeGrid, max_error_share: float) ->
     turns = F.col("max_revolutions") + (grid.end_us - grid.start_us) / MICROS_PER_DAY + 1
     most_strata = min(math.ceil((0.5 / sigma) ** 2), max(grid.n_ticks, 1))
     n_strata = F.ceil(clamp(F.col("count") * F.sqrt(turns * _CROSSINGS_PER_TURN / 6) / sigma, 1, most_strata))
-    paced = near_earth.with_revolution_bound(orbits.groupBy(*ELEMENTS).count(), grid.start_us, grid.end_us)
+    paced = near_earth.with_bounds(orbits.groupBy(*ELEMENTS).count(), grid.start_us, grid.end_us)
     return paced.select(F.struct(*ELEMENTS).alias("orbit"), n_strata.alias("n_strata"))
 
 
@@ -120,6 +121,13 @@ def estimate_hit_counts(orbits: DataFrame, grid: TimeGrid, box: Box, max_error_s
     return answered.select(*RECORD, F.coalesce("approx_hits", F.lit(0)).alias("approx_hits"))
 
 
+def overflight_second_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly at how many of the day's seconds each satellite is over the standard region, or has no state."""
+    grid = TimeGrid.of(standard.START, step_seconds=1, days=1)
+    boxes = bounding_boxes(region_table(spark, [standard.WIDE_REGION]))
+    return count_outcomes(standard.catalog_orbits(spark, data_dir), grid, boxes)
+
+
 def pass_edge_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day's entries into and exits from the standard region, to a tenth of a second."""
     orbits = standard.catalog_orbits(spark, data_dir)
