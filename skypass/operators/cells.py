@@ -45,11 +45,19 @@ def cells_of_ball(df: DataFrame, centre: Vector, radius: Column | float, size: f
     return touched.withColumn("cell", F.xxhash64(*names)).drop(*names)
 
 
+def venue_of(cell: Column | str, time: Column | str) -> Column:
+    """One number for a cell at a time. Spark sorts a single integer key by radix, which is several times faster.
+
+    Joins on it still compare the times, as a range so that this test does not become a second key.
+    """
+    return F.xxhash64(cell, time)
+
+
 def cell_mates(placed: DataFrame, time: str, partitions: int) -> DataFrame:
-    """Sides ``a`` and ``b``: two different objects in one ``cell`` at one time, the lower ``object_id`` first.
+    """Sides ``a`` and ``b``: two different objects at one ``venue``, the lower ``object_id`` first.
 
     As time is part of the key, even a crowded formation is spread over as many keys as there are times.
     """
-    same_place = F.expr(f"a.cell = b.cell AND a.{time} = b.{time} AND a.object_id < b.object_id")
-    placed = placed.repartition(partitions, "cell", time)
-    return placed.alias("a").join(placed.alias("b").hint("merge"), same_place)
+    keyed = placed.withColumn("venue", venue_of("cell", time)).drop("cell").repartition(partitions, "venue")
+    together = f"a.venue = b.venue AND a.{time} BETWEEN b.{time} AND b.{time} AND a.object_id < b.object_id"
+    return keyed.alias("a").join(keyed.alias("b").hint("merge"), F.expr(together))

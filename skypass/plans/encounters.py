@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skypass.columns import POSITION
 from skypass.functions.vectors import distance, minus, moved, vector
-from skypass.operators.cells import cell_mates, cell_of, cells_of_box
+from skypass.operators.cells import cell_mates, cell_of, cells_of_box, venue_of
 from skypass.operators.copies import pairs_with_copies
 from skypass.operators.ephemeris import trajectory
 from skypass.operators.partitioning import partitions_for
@@ -24,9 +24,9 @@ def _close_pairs(orbits: DataFrame, grid: TimeGrid, max_distance_km: float) -> D
     positions = trajectory(orbits, grid, OBJECT_KEY, partitions).select("object_id", "tick", *POSITION)
     low, high = ([coordinate + shift for coordinate in vector(POSITION)] for shift in (-reach_km, reach_km))
     a, b = vector(POSITION, "a."), vector(POSITION, "b.")
-    close = cell_mates(cells_of_box(positions, low, high, size_km), "tick", partitions).where(
-        (distance(a, b) <= max_distance_km) & (cell_of(moved(a, minus(b, a), 0.5), size_km) == F.col("a.cell"))
-    )
+    at_midpoint = venue_of(cell_of(moved(a, minus(b, a), 0.5), size_km), "a.tick") == F.col("a.venue")
+    mates = cell_mates(cells_of_box(positions, low, high, size_km), "tick", partitions)
+    close = mates.where((distance(a, b) <= max_distance_km) & at_midpoint)
     return close.groupBy(F.col("a.object_id").alias("object_a"), F.col("b.object_id").alias("object_b")).agg(
         F.count("*").alias("n_ticks"),
         F.min(distance(a, b)).alias("min_distance_km"),

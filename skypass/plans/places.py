@@ -8,7 +8,7 @@ from skypass.functions.earth import WGS84_RADIUS_KM, is_on_globe, place_position
 from skypass.functions.shapes import Box
 from skypass.functions.time import MICROS_PER_MINUTE, period_start
 from skypass.functions.vectors import distance, named, norm, vector
-from skypass.operators.cells import cell_of, cells_of_ball
+from skypass.operators.cells import cell_of, cells_of_ball, venue_of
 from skypass.operators.ephemeris import ephemeris_at, successful
 from skypass.operators.joins import tiled_join
 from skypass.operators.regions import in_any_region, in_box
@@ -19,7 +19,7 @@ from skypass.sources.tables import read_table
 _QUESTION = ["instant", "lat_deg", "lon_deg"]
 _PLACE = ("place_x_km", "place_y_km", "place_z_km")
 
-_FEW_SATELLITES = 128
+_FEW_SATELLITES = 500
 _SHORTEST_REACH_KM = 500
 _QUESTIONS_PER_TILE = 4096
 _POINTS_PER_TILE = 100_000
@@ -39,14 +39,16 @@ def _nearest_within(questions: DataFrame, orbits: DataFrame, reach_km: float) ->
     Places are turned into the satellites' frame and copied to the cells around them, as there are fewer of them.
     """
     places = questions.select(*_QUESTION, *named(to_inertial(place_position("lat_deg", "lon_deg"), "instant"), _PLACE))
+    size_km = 2 * reach_km
     satellites = (
         successful(ephemeris_at(orbits, questions))
         .where(norm(vector(POSITION)) <= WGS84_RADIUS_KM + reach_km + 1)
-        .select(cell_of(vector(POSITION), 2 * reach_km).alias("cell"), "instant", *RECORD, *POSITION)
+        .select(venue_of(cell_of(vector(POSITION), size_km), "ts").alias("venue"), "ts", *RECORD, *POSITION)
     )
-    around = cells_of_ball(places, vector(_PLACE), reach_km, size=2 * reach_km)
+    around = cells_of_ball(places, vector(_PLACE), reach_km, size_km).withColumn("venue", venue_of("cell", "instant"))
+    same_time = F.col("ts").between(F.col("instant"), F.col("instant"))
     return (
-        tiled_join(around, satellites, ["cell", "instant"], by=_QUESTION, tile_rows=_QUESTIONS_PER_TILE)
+        tiled_join(around, satellites, ["venue"], by=_QUESTION, tile_rows=_QUESTIONS_PER_TILE, condition=same_time)
         .withColumn("range_km", distance(vector(_PLACE), vector(POSITION)))
         .where(F.col("range_km") <= reach_km)
         .groupBy(*_QUESTION)

@@ -5,13 +5,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# The orbit models make long plans and large generated classes: skip call-site capture and keep more classes.
+# The orbit models make long plans and large generated classes: describe the plans briefly and reuse the classes.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 

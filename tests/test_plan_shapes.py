@@ -4,9 +4,10 @@ import re
 
 import pytest
 
-from skypass.operators.ephemeris import deep_space_ephemeris
+from skypass.operators.ephemeris import deep_space_ephemeris, trajectory
 from skypass.operators.overflights import flagged_samples
 from skypass.plans import standard
+from skypass.plans.encounters import close_pairs
 from skypass.plans.ephemerides import element_set_epoch_states
 from skypass.plans.places import points_in_box
 from skypass.plans.search import forecast_overflights
@@ -55,6 +56,12 @@ def test_regions_beyond_the_size_limit_are_not_broadcast(unfriendly_session, odd
     assert "Broadcast" not in plan and "_salt" in plan
 
 
+def test_both_sides_of_the_pair_search_share_one_propagation(spark, odd_dir, explain):
+    positions = trajectory(standard.object_orbits(spark, odd_dir), standard.DAY_PLAN, ["object_id"])
+    search = close_pairs(standard.object_orbits(spark, odd_dir).where("object_id < 20"), standard.DAY_PLAN, 10)
+    assert explain(search).count("SIN(") == explain(positions).count("SIN(")
+
+
 def test_rankings_are_cut_before_the_shuffle(spark, odd_dir, explain):
     assert re.search("WindowGroupLimit.*Partial", explain(region_top_visitors(spark, odd_dir)))
 
