@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skypass import plans
 from skypass.operators.records import MalformedRecordError
+from skypass.operators.regions import InvalidRegionError
 from skypass.plans.catalog import ingest_folder, read_rejected
 from skypass.plans.search import Regions, count_folder, search_folder
 from skypass.session import build_session
@@ -76,7 +77,7 @@ def _parser() -> argparse.ArgumentParser:
 
     text = argparse.ArgumentParser(add_help=False, parents=[output])
     text.add_argument("catalog", help="a file or folder of two-line element sets")
-    text.add_argument("--quarantine", action="store_true", help="set malformed records aside instead of stopping")
+    text.add_argument("--quarantine", action="store_true", help="set bad input aside instead of stopping")
 
     sampling = argparse.ArgumentParser(add_help=False, parents=[text])
     sampling.add_argument("--regions", required=True, help="[[(lat, lon), ...], ...] or a Parquet table of regions")
@@ -107,5 +108,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("skypass").setLevel(logging.INFO)
     try:
         print(json.dumps(args.run(build_session(), args)))
-    except MalformedRecordError as error:
-        raise SystemExit(f"{error}; --quarantine sets such records aside") from error
+    except (MalformedRecordError, InvalidRegionError) as error:
+        raise SystemExit(f"{error}; --quarantine would set it aside") from error

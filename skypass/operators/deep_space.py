@@ -65,72 +65,73 @@ _BODY_ORBITS = {
     "anomaly0_m": "4.7199672 + 0.22997150 * days - moon_perigee",
 }
 
+# The theory of one body, whose suffix replaces ``@``. First its orbit's axes as seen from the satellite's orbit.
+_DIRECTIONS = {
+    "a1@": "cos_g@ * cos_h@ + sin_g@ * cos_j@ * sin_h@",
+    "a3@": "cos_g@ * cos_j@ * sin_h@ - sin_g@ * cos_h@",
+    "a7@": "sin_g@ * cos_j@ * cos_h@ - cos_g@ * sin_h@",
+    "a8@": "sin_g@ * sin_j@",
+    "a9@": "sin_g@ * sin_h@ + cos_g@ * cos_j@ * cos_h@",
+    "a10@": "cos_g@ * sin_j@",
+    "a2@": "cos_i0 * a7@ + sin_i0 * a8@",
+    "a4@": "cos_i0 * a9@ + sin_i0 * a10@",
+    "a5@": "cos_i0 * a8@ - sin_i0 * a7@",
+    "a6@": "cos_i0 * a10@ - sin_i0 * a9@",
+    "x1@": "a1@ * cos_w + a2@ * sin_w",
+    "x2@": "a3@ * cos_w + a4@ * sin_w",
+    "x3@": "a2@ * cos_w - a1@ * sin_w",
+    "x4@": "a4@ * cos_w - a3@ * sin_w",
+    "x5@": "a5@ * sin_w",
+    "x6@": "a6@ * sin_w",
+    "x7@": "a5@ * cos_w",
+    "x8@": "a6@ * cos_w",
+}
+
+_MOMENTS = {
+    "z31@": "12 * x1@ * x1@ - 3 * x3@ * x3@",
+    "z32@": "24 * x1@ * x2@ - 6 * x3@ * x4@",
+    "z33@": "12 * x2@ * x2@ - 3 * x4@ * x4@",
+    "z1@": "6 * (a1@ * a1@ + a2@ * a2@) + (1 + e0sq) * z31@",
+    "z2@": "12 * (a1@ * a3@ + a2@ * a4@) + (1 + e0sq) * z32@",
+    "z3@": "6 * (a3@ * a3@ + a4@ * a4@) + (1 + e0sq) * z33@",
+    "z11@": "-6 * a1@ * a5@ - e0sq * (24 * x1@ * x7@ + 6 * x3@ * x5@)",
+    "z12@": "-6 * (a1@ * a6@ + a3@ * a5@) - e0sq * (24 * (x2@ * x7@ + x1@ * x8@) + 6 * (x3@ * x6@ + x4@ * x5@))",
+    "z13@": "-6 * a3@ * a6@ - e0sq * (24 * x2@ * x8@ + 6 * x4@ * x6@)",
+    "z21@": "6 * a2@ * a5@ + e0sq * (24 * x1@ * x5@ - 6 * x3@ * x7@)",
+    "z22@": "6 * (a4@ * a5@ + a2@ * a6@) + e0sq * (24 * (x2@ * x5@ + x1@ * x6@) - 6 * (x4@ * x7@ + x3@ * x8@))",
+    "z23@": "6 * a4@ * a6@ + e0sq * (24 * x2@ * x6@ - 6 * x4@ * x8@)",
+    "s3@": "{body.pull} / n",
+    "s2@": "-0.5 * s3@ / sqrt(b2)",
+    "s4@": "s3@ * sqrt(b2)",
+    "s1@": "-15 * e0 * s4@",
+}
+
+# Secular rates and periodic amplitudes that the body causes in e, i, mean anomaly l, perigee g and node h.
+_EFFECTS = {
+    "e_rate@": "{body.mean_motion} * s1@ * (x1@ * x3@ + x2@ * x4@)",
+    "i_rate@": "{body.mean_motion} * s2@ * (z11@ + z13@)",
+    "l_rate@": "-{body.mean_motion} * s3@ * (z1@ + z3@ - 14 - 6 * e0sq)",
+    "g_rate@": "{body.mean_motion} * s4@ * (z31@ + z33@ - 6)",
+    "h_rate@": "-{body.mean_motion} * s2@ * (z21@ + z23@)",
+    "e2@": "2 * s1@ * (x2@ * x3@ + x1@ * x4@)",
+    "e3@": "2 * s1@ * (x2@ * x4@ - x1@ * x3@)",
+    "i2@": "2 * s2@ * z12@",
+    "i3@": "2 * s2@ * (z13@ - z11@)",
+    "l2@": "-2 * s3@ * z2@",
+    "l3@": "-2 * s3@ * (z3@ - z1@)",
+    "l4@": "2 * s3@ * (21 + 9 * e0sq) * {body.eccentricity}",
+    "g2@": "2 * s4@ * z32@",
+    "g3@": "2 * s4@ * (z33@ - z31@)",
+    "g4@": "-18 * s4@ * {body.eccentricity}",
+    "h2@": "-2 * s2@ * z22@",
+    "h3@": "-2 * s2@ * (z23@ - z21@)",
+}
+
 
 def _for_body(body: _Body, block: Equations) -> Equations:
-    """The block with each ``@`` replaced by the body's suffix."""
-    return {name.replace("@", f"_{body.tag}"): value.replace("@", f"_{body.tag}") for name, value in block.items()}
-
-
-def _body_terms(body: _Body) -> tuple[Equations, Equations]:
-    """Secular rates and periodic amplitudes that one body causes in e, i, mean anomaly l, perigee g and node h."""
-    directions = {
-        "a1@": "cos_g@ * cos_h@ + sin_g@ * cos_j@ * sin_h@",
-        "a3@": "cos_g@ * cos_j@ * sin_h@ - sin_g@ * cos_h@",
-        "a7@": "sin_g@ * cos_j@ * cos_h@ - cos_g@ * sin_h@",
-        "a8@": "sin_g@ * sin_j@",
-        "a9@": "sin_g@ * sin_h@ + cos_g@ * cos_j@ * cos_h@",
-        "a10@": "cos_g@ * sin_j@",
-        "a2@": "cos_i0 * a7@ + sin_i0 * a8@",
-        "a4@": "cos_i0 * a9@ + sin_i0 * a10@",
-        "a5@": "cos_i0 * a8@ - sin_i0 * a7@",
-        "a6@": "cos_i0 * a10@ - sin_i0 * a9@",
-        "x1@": "a1@ * cos_w + a2@ * sin_w",
-        "x2@": "a3@ * cos_w + a4@ * sin_w",
-        "x3@": "a2@ * cos_w - a1@ * sin_w",
-        "x4@": "a4@ * cos_w - a3@ * sin_w",
-        "x5@": "a5@ * sin_w",
-        "x6@": "a6@ * sin_w",
-        "x7@": "a5@ * cos_w",
-        "x8@": "a6@ * cos_w",
-    }
-    moments = {
-        "z31@": "12 * x1@ * x1@ - 3 * x3@ * x3@",
-        "z32@": "24 * x1@ * x2@ - 6 * x3@ * x4@",
-        "z33@": "12 * x2@ * x2@ - 3 * x4@ * x4@",
-        "z1@": "6 * (a1@ * a1@ + a2@ * a2@) + (1 + e0sq) * z31@",
-        "z2@": "12 * (a1@ * a3@ + a2@ * a4@) + (1 + e0sq) * z32@",
-        "z3@": "6 * (a3@ * a3@ + a4@ * a4@) + (1 + e0sq) * z33@",
-        "z11@": "-6 * a1@ * a5@ - e0sq * (24 * x1@ * x7@ + 6 * x3@ * x5@)",
-        "z12@": "-6 * (a1@ * a6@ + a3@ * a5@) - e0sq * (24 * (x2@ * x7@ + x1@ * x8@) + 6 * (x3@ * x6@ + x4@ * x5@))",
-        "z13@": "-6 * a3@ * a6@ - e0sq * (24 * x2@ * x8@ + 6 * x4@ * x6@)",
-        "z21@": "6 * a2@ * a5@ + e0sq * (24 * x1@ * x5@ - 6 * x3@ * x7@)",
-        "z22@": "6 * (a4@ * a5@ + a2@ * a6@) + e0sq * (24 * (x2@ * x5@ + x1@ * x6@) - 6 * (x4@ * x7@ + x3@ * x8@))",
-        "z23@": "6 * a4@ * a6@ + e0sq * (24 * x2@ * x6@ - 6 * x4@ * x8@)",
-        "s3@": f"{body.pull} / n",
-        "s2@": "-0.5 * s3@ / sqrt(b2)",
-        "s4@": "s3@ * sqrt(b2)",
-        "s1@": "-15 * e0 * s4@",
-    }
-    effects = {
-        "e_rate@": f"{body.mean_motion} * s1@ * (x1@ * x3@ + x2@ * x4@)",
-        "i_rate@": f"{body.mean_motion} * s2@ * (z11@ + z13@)",
-        "l_rate@": f"{-body.mean_motion} * s3@ * (z1@ + z3@ - 14 - 6 * e0sq)",
-        "g_rate@": f"{body.mean_motion} * s4@ * (z31@ + z33@ - 6)",
-        "h_rate@": f"{-body.mean_motion} * s2@ * (z21@ + z23@)",
-        "e2@": "2 * s1@ * (x2@ * x3@ + x1@ * x4@)",
-        "e3@": "2 * s1@ * (x2@ * x4@ - x1@ * x3@)",
-        "i2@": "2 * s2@ * z12@",
-        "i3@": "2 * s2@ * (z13@ - z11@)",
-        "l2@": "-2 * s3@ * z2@",
-        "l3@": "-2 * s3@ * (z3@ - z1@)",
-        "l4@": f"2 * s3@ * (21 + 9 * e0sq) * {body.eccentricity}",
-        "g2@": "2 * s4@ * z32@",
-        "g3@": "2 * s4@ * (z33@ - z31@)",
-        "g4@": f"-18 * s4@ * {body.eccentricity}",
-        "h2@": "-2 * s2@ * z22@",
-        "h3@": "-2 * s2@ * (z23@ - z21@)",
-    }
-    return _for_body(body, directions | moments), _for_body(body, effects)
+    """The block with the body's suffix and constants filled in."""
+    suffix = f"_{body.tag}"
+    return {name.replace("@", suffix): value.replace("@", suffix).format(body=body) for name, value in block.items()}
 
 
 # Both bodies' rates together. Within 3 degrees of the equator the node is too ill defined to have one.
@@ -313,16 +314,14 @@ _MEAN_ELEMENTS = {
     "e_raw": "e0 + (e_rate - e_drag) * t",
 }
 
-
-def _body_phase(body: _Body) -> Equations:
-    block = {
-        "anomaly@": f"anomaly0@ + {body.mean_motion} * t",
-        "place@": f"anomaly@ + {2 * body.eccentricity} * sin(anomaly@)",
-        "f4@": "sin(place@)",
-        "f2@": "0.5 * f4@ * f4@ - 0.25",
-        "f3@": "-0.5 * f4@ * cos(place@)",
-    }
-    return _for_body(body, block)
+# Where one body is along its orbit, as the three waves that its periodic terms are made of.
+_PHASE = {
+    "anomaly@": "anomaly0@ + {body.mean_motion} * t",
+    "place@": "anomaly@ + 2 * {body.eccentricity} * sin(anomaly@)",
+    "f4@": "sin(place@)",
+    "f2@": "0.5 * f4@ * f4@ - 0.25",
+    "f3@": "-0.5 * f4@ * cos(place@)",
+}
 
 
 def _periodic(element: str, orders: str) -> str:
@@ -330,8 +329,8 @@ def _periodic(element: str, orders: str) -> str:
 
 
 _PERIODICS = {
-    **_body_phase(_SUN),
-    **_body_phase(_MOON),
+    **_for_body(_SUN, _PHASE),
+    **_for_body(_MOON, _PHASE),
     "wave_e": _periodic("e", "23"),
     "wave_i": _periodic("i", "23"),
     "wave_l": _periodic("l", "234"),
@@ -363,8 +362,7 @@ _PERTURBED_ELEMENTS = {
 _ORBIT_BLOCKS = (
     near_earth.GRAVITY,
     near_earth.DRAG | _BODY_ORBITS,
-    *_body_terms(_SUN),
-    *_body_terms(_MOON),
+    *(_for_body(body, block) for body in (_SUN, _MOON) for block in (_DIRECTIONS | _MOMENTS, _EFFECTS)),
     _SECULAR,
     _AMPLITUDES,
 )

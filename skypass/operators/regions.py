@@ -20,6 +20,10 @@ _POINT = ("lat_deg", "lon_deg")
 _CORNER_LIST = pa.list_(pa.struct([("lat", pa.float64()), ("lon", pa.float64())]))
 
 
+class InvalidRegionError(ValueError):
+    """A strict run met a region that has no box."""
+
+
 def region_table(spark: SparkSession, regions: Sequence[Corners]) -> DataFrame:
     """A table of ``region_id`` (from 0) and ``corners`` from lists of (lat, lon) pairs."""
     corners = pa.array([[tuple(corner) for corner in region] for region in regions], _CORNER_LIST)

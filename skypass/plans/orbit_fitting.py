@@ -6,6 +6,7 @@ with very many fixes is no burden on one task. Python only solves one small syst
 """
 
 from collections.abc import Sequence
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
@@ -48,8 +49,10 @@ _WORK_PER_FIX = 5 * (len(_PRIORS) + 1)
 _UP = ("up_x", "up_y", "up_z")
 _ACROSS = ("across_x", "across_y", "across_z")
 
+# The error assumed for a fix, and the miss, in medians of its object's misses, beyond which it is ignored.
 _NOISE_KM = 0.3
 _OUTLIER_MEDIANS = 5
+
 _LINEARIZATIONS = 2
 _WEIGHTINGS = 2
 _HELD_OUT_ONE_IN = 5
@@ -149,12 +152,9 @@ def _least_squares(linear: DataFrame, n_objects: int) -> tuple[DataFrame, DataFr
 
     Fixes are weighted by Tukey's biweight of their latest miss, so outliers and other objects' arcs have no say.
     """
-
-    def weighted(a: str, b: str) -> str:
-        return f"sum(weight * ({' + '.join(f'{a.format(c)} * {b.format(c)}' for c in 'xyz')}))"
-
-    normal = ", ".join(weighted(f"d{{}}{i}", f"d{{}}{j}") for i in _PARAMETERS for j in _PARAMETERS if i <= j)
-    right = ", ".join(weighted(f"d{{}}{i}", "r{}") for i in _PARAMETERS)
+    upper_triangle = combinations_with_replacement(_PARAMETERS, 2)
+    normal = ", ".join(f"sum(weight * (dx{i} * dx{j} + dy{i} * dy{j} + dz{i} * dz{j}))" for i, j in upper_triangle)
+    right = ", ".join(f"sum(weight * (dx{i} * rx + dy{i} * ry + dz{i} * rz))" for i in _PARAMETERS)
     limit_km = f"{_OUTLIER_MEDIANS} * greatest(usual_km, {_NOISE_KM})"
     weight = F.expr(f"pow(greatest(1 - pow(miss_km / ({limit_km}), 2), 0) / {_NOISE_KM}, 2)")
 

@@ -5,11 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from skypass.columns import POSITION
+from skypass.operators.overflights import count_outcomes
 from skypass.operators.regions import bounding_boxes, region_table
 from skypass.operators.timegrid import TimeGrid
 from skypass.plans import standard
 from skypass.plans.ephemerides import ephemeris_thinning
-from skypass.plans.full_rate import estimate_hit_counts, pass_edge_times
+from skypass.plans.full_rate import approx_full_rate_counts, estimate_hit_counts, pass_edge_times
 from skypass.plans.observations import approx_distinct_visitors, daily_visitor_sketches, visitor_estimates
 from skypass.plans.traffic import approx_altitude_quantiles
 from tests.builders import at, catalog_text, corners, element_lines, write_tables
@@ -58,6 +59,14 @@ def test_estimated_counts_are_within_one_percent_even_for_a_whirling_orbit(spark
     assert both.approx_hits.iloc[-2] == both.approx_hits.iloc[-3]
 
 
+def test_estimates_at_a_tenth_of_a_second_are_close_to_the_exact_counts(spark, odd_dir):
+    boxes = bounding_boxes(region_table(spark, [standard.WIDE_REGION]))
+    exact = count_outcomes(standard.catalog_orbits(spark, odd_dir), TimeGrid.of(at(), 0.1, 5), boxes).toPandas()
+    both = approx_full_rate_counts(spark, odd_dir).toPandas().merge(exact, how="outer")
+    assert (both.approx_hits - both.n_hits).abs().max(skipna=False) <= 43_200
+    assert both.approx_hits.sum() == pytest.approx(both.n_hits.sum(), rel=0.002)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "hard_dir"])
 def test_thinned_ephemeris_rebuilds_every_sample_within_the_tolerance(spark, request, tables):
     folder = request.getfixturevalue(tables)

@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 
 from skypass.cli import main
 from skypass.operators.records import MalformedRecordError
+from skypass.operators.regions import InvalidRegionError
 from skypass.plans import standard
 from skypass.plans.search import SampleCounts, count_folder, search_first_records, search_folder, track_folder
 from skypass.sources.hits import read_hits
@@ -68,9 +69,12 @@ def test_mixed_search_adds_deep_space_hits_and_changes_no_others(spark, folder,
 
 def test_search_is_strict_by_default(spark, folder, tmp_path):
     with pytest.raises(MalformedRecordError):
-        search_folder(spark, folder, REGIONS, str(tmp_path / "one"), **THREE_HOURS)
-    with pytest.raises(ValueError, match="region 3 is invalid: too_few_corners"):
+        search_folder(spark, folder, REGIONS[:3], str(tmp_path / "one"), **THREE_HOURS)
+    with pytest.raises(InvalidRegionError, match="region 3 is invalid: too_few_corners"):
         search_folder(spark, f"{folder}/b.txt", REGIONS, str(tmp_path / "two"), **THREE_HOURS)
+    with pytest.raises(SystemExit, match="--quarantine"):
+        main(["ingest", folder, "--output", str(tmp_path / "three")])
+    assert [path.name for path in tmp_path.iterdir()] == ["text"]
 
 
 def test_no_regions_or_no_ticks_give_no_hits(spark, folder, tmp_path):
@@ -102,6 +106,8 @@ def test_tracks_hold_the_hits_in_time_order_and_may_be_empty(spark, folder, tmp_
     assert_same_rows(flat.toArrow(), expected_hits)
     times = [[hit["ts"] for hit in track] for track in listed["track"].to_pylist()]
     assert times == [sorted(track) for track in times] and times.count([]) == 3
+    with pytest.raises(ValueError, match="too many"):
+        track_folder(spark, folder, REGIONS, str(tmp_path / "long"), step_seconds=1, days=5)
 
 
 def test_command_line_search_writes_days_that_are_read_selectively(spark, folder, tmp_path, capsys):

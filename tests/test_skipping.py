@@ -11,8 +11,9 @@ from skypass.operators import near_earth
 from skypass.operators.overflights import count_outcomes, flagged_samples, overflights
 from skypass.operators.regions import bounding_boxes, region_table
 from skypass.operators.timegrid import TimeGrid
+from skypass.plans.full_rate import overflight_second_counts
 from tests.builders import at, corners, element_lines, model_states, orbits_of
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 from tests.odd_tables import UNUSUAL_ORBITS
 
 # The step divides neither a minute nor the span.
@@ -72,6 +73,14 @@ def test_results_equal_those_of_evaluating_every_tick(spark, monkeypatch, job):
     assert_same_rows(*results)
 
 
+def test_counts_by_the_second_equal_brute_force(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("skypass.operators.skipping.FEWEST_SAMPLES", 0)
+    statement = """WITH grid(step_s, n_ticks) AS (VALUES (1, 86400)), $catalog_on_grid
+        SELECT source, rec_no, sat_id, count(*) FILTER ($in_wide_box) AS n_hits, 86400 - count(tick) AS n_failed
+        FROM orbits LEFT JOIN located USING (source, rec_no, sat_id) GROUP BY ALL"""
+    assert_same_rows(overflight_second_counts(spark, odd_dir).toArrow(), run_sql(odd_dir, statement))
+
+
 def test_most_ticks_are_skipped_and_all_are_accounted_for(spark):
     orbits, grid = orbits_of(spark, [element_lines(raan=60 * k) for k in range(6)]), TimeGrid.of(at(), 0.1, 5)
     samples = flagged_samples(orbits, grid, bounding_boxes(region_table(spark, REGIONS[:1])), every_hit=False)

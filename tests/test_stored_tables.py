@@ -1,4 +1,4 @@
-"""Tables that are updated in place, and jobs that stop halfway."""
+"""What jobs store, how tables are updated in place, and what a stop halfway leaves behind."""
 
 from datetime import date
 from pathlib import Path
@@ -6,15 +6,21 @@ from types import SimpleNamespace
 
 import pytest
 
+from skypass.columns import SUBPOINT
+from skypass.operators.ephemeris import ground_track
 from skypass.operators.overflights import overflights
 from skypass.operators.regions import bounding_boxes, region_table
 from skypass.operators.timegrid import TimeGrid
 from skypass.plans.feed import CatalogStore, export_catalog, exported_folder
 from skypass.plans.forecasts import daily_totals, forecast_table, search_by_day, update_forecast
+from skypass.plans.maps import segments
+from skypass.plans.requests import read_request_hits, run_requests, size_requests
 from skypass.sources.scratch import CHECKPOINT_SETTING, scratch_path
+from skypass.sources.tables import read_table
 from skypass.sources.versioned import VersionedTable
 from tests.builders import at, catalog_text, corners, element_lines, element_set, orbits_of, table_of
 from tests.compare import assert_same_rows
+from tests.odd_tables import UNUSUAL_ORBITS
 
 THREE_DAYS = TimeGrid.of(at(), 1800, 3)
 
@@ -114,6 +120,24 @@ def test_an_export_replaces_the_previous_one(spark, tmp_path):
     assert "".join(file.read_text() for file in files) == catalog_text([(first, second)])
 
 
+def test_faulty_requests_are_set_aside_and_hits_can_be_read_by_request(spark, odd_dir, tmp_path):
+    requests, files = read_table(spark, odd_dir, "run_requests"), read_table(spark, odd_dir, "catalog_files")
+    hits = run_requests(requests, files, str(tmp_path))
+    faulty = size_requests(requests, files).where("status != 'ok'").select("request_id", "status")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "faulty")).select(*faulty.columns).toArrow(), faulty.toArrow())
+
+    one_request = read_request_hits(spark, str(tmp_path), -2).toArrow()
+    assert one_request.num_rows > 0
+    assert_same_rows(one_request, hits.where("request_id = -2").toArrow())
+
+
+def test_segments_hold_every_subpoint_once_and_in_order(spark):
+    track = ground_track(orbits_of(spark, [UNUSUAL_ORBITS["perigee underground"]]), TimeGrid.of(at(), 60, 1))
+    lines = segments(track).orderBy("segment_no").toArrow()["points"].to_pylist()
+    assert len(lines) > 12
+    assert sum(lines, []) == track.select("ts", *SUBPOINT).orderBy("ts").toArrow().to_pylist()
+
+
 def test_a_cluster_needs_a_shared_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     configured = SimpleNamespace(sparkContext=context, conf={CHECKPOINT_SETTING: "hdfs:///shared/"})
