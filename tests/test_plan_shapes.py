@@ -5,7 +5,8 @@ import re
 import pytest
 
 from skypass.operators.ephemeris import deep_space_ephemeris, trajectory
-from skypass.operators.overflights import flagged_samples
+from skypass.operators.overflights import count_outcomes, flagged_samples
+from skypass.operators.timegrid import TimeGrid
 from skypass.plans import standard
 from skypass.plans.encounters import close_pairs
 from skypass.plans.ephemerides import element_set_epoch_states
@@ -67,7 +68,12 @@ def test_rankings_are_cut_before_the_shuffle(spark, odd_dir, explain):
 
 
 def test_generated_methods_are_short_enough_for_the_jit_compiler(spark, odd_dir, explain):
-    deep = deep_space_ephemeris(standard.catalog_orbits(spark, odd_dir), standard.FORECAST)
-    for df in (forecast_overflights(spark, odd_dir), element_set_epoch_states(spark, odd_dir), deep):
+    orbits, boxes = standard.catalog_orbits(spark, odd_dir), standard.watch_boxes(spark, odd_dir)
+    for df in (
+        forecast_overflights(spark, odd_dir),
+        element_set_epoch_states(spark, odd_dir),
+        deep_space_ephemeris(orbits, standard.FORECAST),
+        count_outcomes(orbits, TimeGrid.of(standard.START, step_seconds=0.1), boxes),
+    ):
         sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(-?\d+)", explain(df, "codegen"))]
         assert 0 < min(sizes) and max(sizes) < 8000

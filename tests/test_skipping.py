@@ -82,7 +82,7 @@ def test_counts_by_the_second_equal_brute_force(spark, odd_dir, monkeypatch):
 
 
 def test_most_ticks_are_skipped_and_all_are_accounted_for(spark):
-    orbits, grid = orbits_of(spark, [element_lines(raan=60 * k) for k in range(6)]), TimeGrid.of(at(), 0.1, 5)
+    orbits, grid = orbits_of(spark, [element_lines(raan=12 * k) for k in range(30)]), TimeGrid.of(at(), 0.1, 5)
     samples = flagged_samples(orbits, grid, bounding_boxes(region_table(spark, REGIONS[:1])), every_hit=False)
     evaluated, accounted_for = samples.agg(F.count("*"), F.sum("stands_for")).first()
-    assert accounted_for == 6 * grid.n_ticks and evaluated < 0.05 * accounted_for
+    assert accounted_for == 30 * grid.n_ticks and evaluated < 0.05 * accounted_for
