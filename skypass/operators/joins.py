@@ -17,7 +17,10 @@ from skypass.operators.partitioning import default_partitions
 BROADCAST_ROWS_SETTING = "spark.skypass.maxBroadcastRows"
 _DEFAULT_BROADCAST_ROWS = 500_000
 
-_SALTS = 32
+# A key with more facts than this is split. A stream's keys cannot be counted, so all of them are.
+_FACTS_PER_TILE = 1_000_000
+_STREAM_SALTS = 32
+
 _FIXED_WIDTH_TYPES = (BooleanType, NumericType, TimestampType)
 
 
@@ -42,9 +45,12 @@ def _lookup_sides(
     """Both sides made ready to join, and their keys."""
     if fits_broadcast(facts.sparkSession, lookup.count() if lookup_rows is None else lookup_rows):
         return facts, F.broadcast(lookup), keys
-    facts = facts.withColumn("_salt", F.pmod(F.hash(*salt), _SALTS))
-    lookup = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
-    return facts, lookup.hint("merge"), [*keys, "_salt"]
+    if facts.isStreaming:
+        facts = facts.withColumn("_tile", F.pmod(F.hash(*salt), _STREAM_SALTS))
+        lookup = lookup.withColumn("_tile", F.expr(f"explode(sequence(0, {_STREAM_SALTS - 1}))"))
+        return facts, lookup.hint("merge"), [*keys, "_tile"]
+    facts, lookup, keys = into_tiles(facts, lookup, facts.groupBy(*keys).count(), by=salt, tile_rows=_FACTS_PER_TILE)
+    return facts, lookup.hint("merge"), keys
 
 
 def lookup_join(
@@ -59,10 +65,10 @@ def lookup_join(
 ) -> DataFrame:
     """Join a large table to a narrow lookup table that has few, heavily used keys.
 
-    The lookup table is counted, unless ``lookup_rows`` bounds it, and broadcast if it is small. Otherwise it is
-    copied once per salt value and the facts pick a copy by a hash of their ``salt`` columns, which splits hot keys.
+    The lookup table is counted, unless ``lookup_rows`` bounds it, and broadcast if it is small. Otherwise the facts
+    of each hot key are dealt into tiles by a hash of their ``salt`` columns, and only that key's lookup rows are copied.
     """
-    return _join(*_lookup_sides(facts, lookup, keys, salt, lookup_rows), condition, how).drop("_salt")
+    return _join(*_lookup_sides(facts, lookup, keys, salt, lookup_rows), condition, how).drop("_tile")
 
 
 def with_lookup_flag(
@@ -77,7 +83,7 @@ def with_lookup_flag(
     own_keys = {f"_left_{key}": F.col(key) for key in keys}
     same_keys = (F.col(f"_left_{key}").outer() == F.col(f"_right_{key}") for key in keys)
     partners = _with_keys_apart(lookup, keys).where(reduce(operator.and_, same_keys, condition))
-    return facts.withColumns(own_keys).withColumn(name, partners.exists()).drop("_salt", *own_keys)
+    return facts.withColumns(own_keys).withColumn(name, partners.exists()).drop("_tile", *own_keys)
 
 
 def into_tiles(

@@ -7,10 +7,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skypass.session import session_settings
 from skypass.sources.parquet import store
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a table is written nothing needs the shuffles behind it, so Spark may free their disk space at once.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -32,4 +36,5 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once and cut its lineage, by way of a table in the shared folder."""
-    return store(df, scratch_path(df.sparkSession, label))
+    with session_settings(df.sparkSession, _FREE_SHUFFLES):
+        return store(df, scratch_path(df.sparkSession, label))
