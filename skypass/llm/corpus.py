@@ -1,7 +1,7 @@
 """What the corpus operators share: their input tables, the identity of a document, and passes over texts.
 
 A table of documents has ``doc_id`` and ``text``. Operators work on narrow tables keyed by ``doc_id`` and meet the
-documents again only through :func:`with_decisions`, so further columns may have any name and texts move at most once.
+documents again only through the joins here, so further columns may have any name and texts move at most once.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from skypass.operators.joins import fits_broadcast
 
@@ -80,29 +80,31 @@ def describe_texts(docs: DataFrame, describe: Callable[[bytes], tuple], fields:
 
 
 def with_decisions(docs: DataFrame, decisions: DataFrame, how: str = "inner") -> tuple[DataFrame, str]:
-    """Join documents to a stored table of numbers, and lists of numbers, with at most one row per ``doc_id``.
+    """Join documents to a narrow table with at most one row per ``doc_id``. Texts are shuffled but never sorted.
 
-    Returns the documents with that row as one more column, and the column's name, which none of theirs has. The
-    table's values are counted, and it is broadcast if they are few. Otherwise texts are shuffled but never sorted.
+    Returns the documents with that row as one more column, and the column's name, which none of theirs has.
     """
     name = "_decision"
     while name in (column.lower() for column in docs.columns):
         name += "_"
-    list_sizes = (F.size(field.name) for field in decisions.schema if isinstance(field.dataType, ArrayType))
-    (n_values,) = decisions.agg(F.sum(sum(list_sizes, F.lit(1)))).first()
-    strategy = "broadcast" if fits_broadcast(docs.sparkSession, n_values or 0) else "shuffle_hash"
-    packed = decisions.select(F.struct("*").alias(name)).hint(strategy)
+    packed = decisions.select(F.struct("*").alias(name)).hint("shuffle_hash")
     return docs.join(packed, F.col("doc_id") == F.col(name)["doc_id"], how), name
 
 
+def _filtered(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """Bare ids take eight bytes each, so counting them tells whether they may be broadcast."""
+    strategy = "broadcast" if fits_broadcast(docs.sparkSession, ids.count()) else "shuffle_hash"
+    return docs.join(ids.select("doc_id").hint(strategy), "doc_id", how).to(docs.schema)
+
+
 def only_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is in ``ids``."""
-    return with_decisions(docs, ids.select("doc_id"), "left_semi")[0]
+    return _filtered(docs, ids, "left_semi")
 
 
 def without_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not in ``ids``."""
-    return with_decisions(docs, ids.select("doc_id"), "left_anti")[0]
+    return _filtered(docs, ids, "left_anti")
 
 
 def with_text(docs: DataFrame, text: Column) -> DataFrame:
