@@ -26,9 +26,17 @@ _FALLBACK_PENALTY = 10.0
 _NO_PIECE = -1
 _OUTPUT = ""
 
-# Paths of recent words and arcs of the grammar are kept for reuse, up to about a hundred megabytes.
-_MOST_REMEMBERED = 500_000
-_LONGEST_REMEMBERED = 64
+# Ways to cut a text, finest first: the pairs of characters that are parted, and the pattern of a segment. Cuts come
+# before a run of spaces, and in the finest way also after a line feed and between a Latin letter and a punctuation mark.
+_SEGMENTATIONS = {
+    r"(?s)[^ ] |\n.|[A-Za-zÀ-ɏ][.,;:!?]": r" *+[A-Za-zÀ-ɏ]++(?=[ .,;:!?])| *+[^ \n]*+\n?",
+    "[^ ] ": " *+[^ ]*+",
+    "(?!)": "(?s).+",
+}
+
+# How many paths of word-sized segments, and arcs of the grammar, are kept for reuse: about 150 megabytes in all.
+_MOST_PATHS, _MOST_ARCS = 600_000, 1_000_000
+_WORD_SIZE = 32
 
 
 class _Lazy(dict):
@@ -105,15 +113,12 @@ class Transducer:
                 node = node.setdefault(character, {})
             node[_OUTPUT] = number
 
-        # If no piece runs from one word into the next, every path passes the root between words, and so splits there.
-        spans_words = any(" " in text.lstrip(" ") for text in self._texts.values())
-        self._segments = re.compile("(?s).+" if spans_words else " *+[^ ]++| ++").findall
-        self._forget()
-
-    def _forget(self) -> None:
+        # Every path passes the lexicon's root at a cut that no piece spans, so the segments are independent.
+        cuts = next(cuts for cuts in _SEGMENTATIONS if not any(map(re.compile(cuts).search, self._texts.values())))
+        self._segments = re.compile(_SEGMENTATIONS[cuts]).findall
         self._grammar = _Lazy(lambda previous: _Lazy(partial(self._weight, previous)))
         self._paths = _Lazy(self._shortest_path)
-        self._n_remembered = 0
+        self._n_paths = self._n_arcs = 0
 
     def _normalise(self, text: str) -> str:
         if self._model.squeezes_spaces:
@@ -122,7 +127,7 @@ class Transducer:
         return text.rstrip(" ") if self._model.squeezes_spaces else text
 
     def _weight(self, previous: int, piece: int) -> float:
-        self._n_remembered += 0.25
+        self._n_arcs += 1
         if not self._model.is_bpe:
             return -self._model.scores[piece]
         return 0.0 if self._merge_order.allows(self._texts.get(previous), self._texts[piece]) else math.inf
@@ -138,7 +143,7 @@ class Transducer:
         One state per place is enough: unigram weights ignore the previous piece, and a prefix has one BPE encoding.
         """
         length, root, grammar = len(segment), self._lexicon, self._grammar
-        self._n_remembered += 1 + length // _LONGEST_REMEMBERED
+        self._n_paths += 1 + length // _WORD_SIZE
         distances, labels, origins = [0.0] + [math.inf] * length, [_NO_PIECE] * (length + 1), [0] * (length + 1)
         for start in range(length):
             so_far, weights, end = distances[start], grammar[labels[start]], start + 1
@@ -161,6 +166,10 @@ class Transducer:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text's pieces, as little-endian 32-bit integers."""
-        if self._n_remembered > _MOST_REMEMBERED:
-            self._forget()
+        if self._n_paths > _MOST_PATHS:
+            self._paths.clear()
+            self._n_paths = 0
+        if self._n_arcs > _MOST_ARCS:
+            self._grammar.clear()
+            self._n_arcs = 0
         return b"".join(map(self._paths.__getitem__, self._segments(self._normalise(text))))
