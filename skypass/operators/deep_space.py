@@ -8,21 +8,23 @@ each span integrates up to its first leg once, is then cut at the legs' ends, an
 """
 
 import math
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skypass.functions.time import MICROS_PER_DAY, MICROS_PER_MINUTE, ceil_div, sidereal_degrees, to_micros
+from skypass.columns import STATE
+from skypass.functions.time import MICROS_PER_DAY, MICROS_PER_MINUTE, ceil_div, floor_div, sidereal_degrees, to_micros
 from skypass.operators import near_earth
 from skypass.operators.equations import Equations, define, derive, names_used, solve, working
-from skypass.operators.timegrid import explode_ticks
+from skypass.operators.timegrid import SPAN, explode_ticks, with_span
 
 _TWO_PI = 2 * math.pi
 _EARTH_RATE = 4.37526908801129966e-3
 _LEG_MIN = 720
-_LEG_US = _LEG_MIN * MICROS_PER_MINUTE
+LEG_US = _LEG_MIN * MICROS_PER_MINUTE
 _LUNAR_THEORY_EPOCH = datetime(1899, 12, 31, 12, tzinfo=UTC)
 
 
@@ -282,7 +284,7 @@ def _integrated(start: str, from_leg: str, to_leg: str) -> str:
 
 def _leg_of(tick: str) -> str:
     """Whole legs from the epoch to a tick, with its sign. An orbit without resonance stays in leg 0."""
-    return f"if(laps = 0, 0, (start_us + ({tick}) * step_us - unix_micros(epoch)) div {_LEG_US})"
+    return f"if(laps = 0, 0, (start_us + ({tick}) * step_us - unix_micros(epoch)) div {LEG_US})"
 
 
 _SPAN_START = {
@@ -323,19 +325,24 @@ _PHASE = {
     "f3@": "-0.5 * f4@ * cos(place@)",
 }
 
+# Which of the three waves each element has.
+_WAVES = {"e": "23", "i": "23", "l": "234", "g": "234", "h": "23"}
 
-def _periodic(element: str, orders: str) -> str:
-    return " + ".join(f"{element}{k}_{body.tag} * f{k}_{body.tag}" for body in (_SUN, _MOON) for k in orders)
+
+def _periodic(element: str) -> str:
+    return " + ".join(f"{element}{k}_{body.tag} * f{k}_{body.tag}" for body in (_SUN, _MOON) for k in _WAVES[element])
+
+
+def periodic_rate(element: str) -> str:
+    """The fastest that the periodic terms can change an element. No wave outruns its body."""
+    paces = {body.tag: body.mean_motion * (1 + 2 * body.eccentricity) for body in (_SUN, _MOON)}
+    return f"({' + '.join(f'abs({element}{k}_{tag}) * {paces[tag]}' for tag in paces for k in _WAVES[element])})"
 
 
 _PERIODICS = {
     **_for_body(_SUN, _PHASE),
     **_for_body(_MOON, _PHASE),
-    "wave_e": _periodic("e", "23"),
-    "wave_i": _periodic("i", "23"),
-    "wave_l": _periodic("l", "234"),
-    "wave_g": _periodic("g", "234"),
-    "wave_h": _periodic("h", "23"),
+    **{f"wave_{element}": _periodic(element) for element in _WAVES},
 }
 
 # Below an inclination of 0.2 rad the node moves by Lyddane's form, which has no division by the inclination's sine.
@@ -367,7 +374,7 @@ _ORBIT_BLOCKS = (
     _AMPLITUDES,
 )
 _LEG_BLOCKS = (_LEG_START, _LEG_RATES)
-_SAMPLE_BLOCKS = (_MEAN_ELEMENTS | _PERIODICS, _PERTURBED_ELEMENTS | near_earth.KEPLER, near_earth.OSCULATING)
+SAMPLE_BLOCKS = (_MEAN_ELEMENTS | _PERIODICS, _PERTURBED_ELEMENTS | near_earth.KEPLER, near_earth.OSCULATING)
 
 
 def _cut_at_legs(spans: DataFrame) -> DataFrame:
@@ -375,7 +382,7 @@ def _cut_at_legs(spans: DataFrame) -> DataFrame:
     leg, first_leg, last_leg = (F.col(working(name)) for name in ("leg", "first_leg", "last_leg"))
 
     def first_tick_of(number):
-        offset_us = F.when(number > 0, number * _LEG_US).otherwise((number - 1) * _LEG_US + 1)
+        offset_us = F.when(number > 0, number * LEG_US).otherwise((number - 1) * LEG_US + 1)
         return ceil_div(F.unix_micros("epoch") + offset_us - F.col("start_us"), F.col("step_us"))
 
     legs = spans.withColumn(working("leg"), F.explode(F.sequence(first_leg, last_leg)))
@@ -386,9 +393,28 @@ def _cut_at_legs(spans: DataFrame) -> DataFrame:
     return legs.withColumns(bounds).where("first_tick < end_tick")
 
 
-def span_states(spans: DataFrame) -> DataFrame:
-    """Replace each deep-space orbit's span by its ticks, with ``tsince_min``, ``error`` and the TEME state."""
+def _with_coefficients(spans: DataFrame) -> DataFrame:
     spans = spans.withColumn(working("sidereal0"), F.radians(sidereal_degrees("epoch")))
-    spans = derive(spans, *_ORBIT_BLOCKS, keep=names_used(_SPAN_START, *_LEG_BLOCKS, *_SAMPLE_BLOCKS))
-    legs = derive(_cut_at_legs(define(spans, _SPAN_START)), *_LEG_BLOCKS, keep=names_used(*_SAMPLE_BLOCKS))
-    return solve(explode_ticks(legs), *_SAMPLE_BLOCKS, results=near_earth.state_columns())
+    spans = derive(spans, *_ORBIT_BLOCKS, keep=names_used(_SPAN_START, *_LEG_BLOCKS, *SAMPLE_BLOCKS))
+    return derive(_cut_at_legs(define(spans, _SPAN_START)), *_LEG_BLOCKS, keep=names_used(*SAMPLE_BLOCKS))
+
+
+def leg_of(ts: Column | str) -> Column:
+    """The number of the twelve hours, counted from ``epoch``, that hold ``ts``."""
+    return floor_div(F.unix_micros(ts) - F.unix_micros("epoch"), LEG_US)
+
+
+def with_leg_coefficients(orbits: DataFrame) -> DataFrame:
+    """Add the working columns that :func:`with_state` needs at any instant of each row's ``leg_no``."""
+    middle_us = F.unix_micros("epoch") + F.col("leg_no") * LEG_US + LEG_US // 2
+    return _with_coefficients(with_span(orbits, middle_us, 1, 0, 1)).drop(*SPAN)
+
+
+def with_state(samples: DataFrame, state: Sequence[str] = STATE) -> DataFrame:
+    """Replace the coefficients by ``tsince_min``, ``error`` and the named columns of the TEME ``state`` at ``ts``."""
+    return solve(samples, *SAMPLE_BLOCKS, results=near_earth.state_columns(state))
+
+
+def span_states(spans: DataFrame, state: Sequence[str] = STATE) -> DataFrame:
+    """Replace each deep-space orbit's span by its ticks, with what :func:`with_state` adds."""
+    return with_state(explode_ticks(_with_coefficients(spans)), state)

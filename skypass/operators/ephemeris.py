@@ -1,32 +1,38 @@
 """Orbits at times: the tables of states and subpoints that every forecast starts from.
 
 An *orbit table* has the columns in :data:`skypass.columns.ELEMENTS`. Its other columns are carried along to every
-sample, so select only those that are needed.
+sample, so select only those that are needed. For the same reason ``state`` names the state columns to compute.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skypass.columns import ELEMENTS, RECORD_KEY
-from skypass.operators import deep_space, near_earth
+from skypass.columns import ELEMENTS, RECORD_KEY, STATE
+from skypass.operators import deep_space as deep_space_model
+from skypass.operators import near_earth
+from skypass.operators.drift import deep_space_bounds, near_earth_bounds
 from skypass.operators.geodesy import with_geodetic
 from skypass.operators.joins import lookup_join
 from skypass.operators.partitioning import partitions_for, spread
-from skypass.operators.timegrid import TimeGrid, explode_ticks, grid_spans, with_span
+from skypass.operators.timegrid import TimeGrid, explode_ticks, grid_spans
+
+Transform = Callable[[DataFrame], DataFrame]
 
 _INSTANTS_PER_BLOCK = 512
+_SPENT_ELEMENTS = [name for name in ELEMENTS if name != "epoch"]
 
 
-def _prepared(orbits: DataFrame, covered_only: bool) -> DataFrame:
-    return near_earth.with_coefficients(orbits, covered_only).drop(*(name for name in ELEMENTS if name != "epoch"))
+def prepared(orbits: DataFrame, covered_only: bool = False) -> DataFrame:
+    """The orbits with the near-Earth model's coefficients in place of their elements."""
+    return near_earth.with_coefficients(orbits, covered_only).drop(*_SPENT_ELEMENTS)
 
 
 def split_by_model(orbits: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The near-Earth and the deep-space orbits, each with its ``model``."""
-    labelled = near_earth.with_model(orbits)
+    labelled = orbits if "model" in orbits.columns else near_earth.with_model(orbits)
     return labelled.where("model = 'near_earth'"), labelled.where("model = 'deep_space'")
 
 
@@ -35,53 +41,72 @@ def successful(states: DataFrame) -> DataFrame:
     return states.where(F.col("error") == near_earth.OK).drop("error", "tsince_min")
 
 
-def span_states(spans: DataFrame, covered_only: bool = False) -> DataFrame:
-    """Each orbit's near-Earth state at the ticks of its own span. ``covered_only`` skips orbits that always fail."""
-    return near_earth.with_state(explode_ticks(_prepared(spans, covered_only))).drop("epoch")
+def span_states(
+    spans: DataFrame, covered_only: bool = False, deep_space: bool = False, state: Sequence[str] = STATE
+) -> DataFrame:
+    """Each orbit's state at the ticks of its own span. ``covered_only`` skips orbits that always fail.
+
+    Deep-space orbits get error 100. With ``deep_space`` they follow their own model, and each row names its ``model``.
+    """
+    if deep_space:
+        near, deep = split_by_model(spans)
+        deep_states = deep_space_model.span_states(deep, state).drop(*ELEMENTS)
+        return span_states(near, covered_only, state=state).unionByName(deep_states)
+    return near_earth.with_state(explode_ticks(prepared(spans, covered_only)), state).drop("epoch")
 
 
-def span_track(spans: DataFrame) -> DataFrame:
+def span_track(spans: DataFrame, deep_space: bool = False, state: Sequence[str] = STATE) -> DataFrame:
     """The successful samples of :func:`span_states`, with their subpoints."""
-    return with_geodetic(successful(span_states(spans, covered_only=True)))
+    return with_geodetic(successful(span_states(spans, True, deep_space, state)))
 
 
 def ephemeris(
-    orbits: DataFrame, grid: TimeGrid, key: Sequence[str] = RECORD_KEY, partitions: int | None = None
+    orbits: DataFrame,
+    grid: TimeGrid,
+    key: Sequence[str] = RECORD_KEY,
+    partitions: int | None = None,
+    deep_space: bool = False,
+    state: Sequence[str] = STATE,
 ) -> DataFrame:
     """One row per orbit and tick with ``tick``, ``ts``, ``tsince_min``, ``error`` and the TEME state.
 
-    Deep-space orbits get error 100. ``key`` identifies an orbit and decides the partitioning.
+    ``key`` identifies an orbit and decides the partitioning. See :func:`span_states` for ``deep_space``.
     """
-    return span_states(grid_spans(orbits, grid, key, partitions))
+    return span_states(grid_spans(orbits, grid, key, partitions), deep_space=deep_space, state=state)
 
 
 def trajectory(
-    orbits: DataFrame, grid: TimeGrid, key: Sequence[str] = RECORD_KEY, partitions: int | None = None
+    orbits: DataFrame,
+    grid: TimeGrid,
+    key: Sequence[str] = RECORD_KEY,
+    partitions: int | None = None,
+    state: Sequence[str] = STATE,
 ) -> DataFrame:
-    """The successful samples of :func:`ephemeris`."""
-    return successful(span_states(grid_spans(orbits, grid, key, partitions), covered_only=True))
+    """The successful near-Earth samples of :func:`ephemeris`."""
+    return successful(span_states(grid_spans(orbits, grid, key, partitions), covered_only=True, state=state))
 
 
 def ground_track(
-    orbits: DataFrame, grid: TimeGrid, key: Sequence[str] = RECORD_KEY, partitions: int | None = None
+    orbits: DataFrame,
+    grid: TimeGrid,
+    key: Sequence[str] = RECORD_KEY,
+    partitions: int | None = None,
+    deep_space: bool = False,
+    state: Sequence[str] = STATE,
 ) -> DataFrame:
     """The successful samples of :func:`ephemeris`, with their subpoints."""
-    return span_track(grid_spans(orbits, grid, key, partitions))
+    return span_track(grid_spans(orbits, grid, key, partitions), deep_space, state)
 
 
 def deep_space_ephemeris(
-    orbits: DataFrame, grid: TimeGrid, key: Sequence[str] = RECORD_KEY, partitions: int | None = None
+    orbits: DataFrame,
+    grid: TimeGrid,
+    key: Sequence[str] = RECORD_KEY,
+    partitions: int | None = None,
+    state: Sequence[str] = STATE,
 ) -> DataFrame:
     """Like :func:`ephemeris`, for a table of deep-space orbits."""
-    return deep_space.span_states(grid_spans(orbits, grid, key, partitions)).drop(*ELEMENTS)
-
-
-def mixed_ephemeris(
-    orbits: DataFrame, grid: TimeGrid, key: Sequence[str] = RECORD_KEY, partitions: int | None = None
-) -> DataFrame:
-    """Like :func:`ephemeris`, with each orbit propagated by the ``model`` that its period calls for."""
-    near, deep = split_by_model(orbits)
-    return ephemeris(near, grid, key, partitions).unionByName(deep_space_ephemeris(deep, grid, key, partitions))
+    return deep_space_model.span_states(grid_spans(orbits, grid, key, partitions), state).drop(*ELEMENTS)
 
 
 def states_at(samples: DataFrame) -> DataFrame:
@@ -89,24 +114,34 @@ def states_at(samples: DataFrame) -> DataFrame:
     return near_earth.with_state(near_earth.with_coefficients(samples))
 
 
-def mixed_states_at(samples: DataFrame) -> DataFrame:
-    """Like :func:`states_at`, with each orbit propagated by the ``model`` that its period calls for."""
-    near, deep = split_by_model(samples)
-    single_ticks = with_span(deep, F.unix_micros("ts"), 1, 0, 1)
-    return states_at(near).unionByName(deep_space.span_states(single_ticks).drop("tick"))
+def _in_legs(legs: DataFrame, expand: Transform, near_model: Transform, deep_model: Transform | None) -> DataFrame:
+    near, deep = (side.drop("model") for side in split_by_model(legs))
+    samples = near_model(expand(prepared(near, covered_only=True).drop("leg_no")))
+    if deep_model:
+        deep = deep_space_model.with_leg_coefficients(deep).drop("leg_no", *_SPENT_ELEMENTS)
+        samples = samples.unionByName(deep_model(expand(deep)))
+    return samples.drop("epoch")
 
 
-def ephemeris_at(
-    orbits: DataFrame,
-    times: DataFrame,
-    key: Sequence[str] = RECORD_KEY,
-    offsets_us: Sequence[int] = (0,),
-    keep_failed: bool = False,
-) -> DataFrame:
-    """The states of the near-Earth orbits at each distinct ``instant`` of a table, however irregular those are.
+def leg_states(legs: DataFrame, expand: Transform, deep_space: bool = True) -> DataFrame:
+    """States at irregular times, each orbit by its own model. Orbits that always fail give no rows.
+
+    A row holds an orbit and a ``leg_no`` from :func:`skypass.operators.deep_space.leg_of`, and ``expand`` replaces it
+    by any number of rows with a ``ts`` in that leg. Coefficients and resonance are worked out once for all of them.
+    """
+    return _in_legs(legs, expand, near_earth.with_state, deep_space_model.with_state if deep_space else None)
+
 
-    Every offset gives one sample, with ``ts`` that long after the instant. The instants are hashed into blocks of a
-    few hundred, which the orbits look up by number. The result is partitioned by ``key`` and ``block_no``.
+def leg_bounds(legs: DataFrame, expand: Transform) -> DataFrame:
+    """Like :func:`leg_states`, with positions and the bounds of :mod:`skypass.operators.drift`."""
+    return _in_legs(legs, expand, near_earth_bounds, deep_space_bounds)
+
+
+def prepared_at(orbits: DataFrame, times: DataFrame, key: Sequence[str], samples_each: int = 1) -> DataFrame:
+    """The :func:`prepared` near-Earth orbits at each distinct ``instant`` of a table, however irregular those are.
+
+    The instants are hashed into blocks of a few hundred, which the orbits look up by number. The result is partitioned
+    by ``key`` and ``block_no``, in tasks sized for the work of ``samples_each`` samples per row.
     """
     instants = times.select("instant").dropna().distinct()
     n_instants = instants.count()
@@ -115,13 +150,13 @@ def ephemeris_at(
     blocks = instants.groupBy(block_no).agg(F.collect_list("instant").alias("instants"))
 
     work = orbits.withColumn("block_no", F.expr(f"explode(sequence(0, {n_blocks - 1}))"))
-    work = spread(work, [*key, "block_no"], partitions_for(orbits, n_instants * len(offsets_us)))
+    work = spread(work, [*key, "block_no"], partitions_for(orbits, n_instants * samples_each))
     work = lookup_join(work, blocks, ["block_no"], salt=key, lookup_rows=n_instants)
-    samples = (
-        _prepared(work, covered_only=True)
-        .withColumn("instant", F.explode("instants"))
-        .withColumn("offset_us", F.explode(F.lit(list(offsets_us))))
-        .withColumn("ts", F.expr("timestamp_micros(unix_micros(instant) + offset_us)"))
-        .drop("instants", "offset_us")
-    )
-    return near_earth.with_state(samples, keep_failed).drop("epoch")
+    return prepared(work, covered_only=True).withColumn("instant", F.explode("instants")).drop("instants")
+
+
+def ephemeris_at(
+    orbits: DataFrame, times: DataFrame, key: Sequence[str] = RECORD_KEY, state: Sequence[str] = STATE
+) -> DataFrame:
+    """The states of the near-Earth orbits with ``ts`` at each distinct ``instant`` of a table."""
+    return near_earth.with_state(prepared_at(orbits, times, key).withColumnRenamed("instant", "ts"), state).drop("epoch")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, TimestampType
 
 from skypass.operators.partitioning import default_partitions
+from skypass.sources.scratch import materialize
 
 # Session setting: the most rows of a narrow table that are broadcast.
 BROADCAST_ROWS_SETTING = "spark.skypass.maxBroadcastRows"
@@ -96,8 +97,8 @@ def into_tiles(
     """
     keys = [name for name in sizes.columns if name != "count"]
     hot_keys = sizes.select(*keys, F.ceil(F.col("count") / tile_rows).alias("_tiles")).where("_tiles > 1")
-    n_hot = hot_keys.count()
-    if not n_hot:
+    hot_keys = materialize(hot_keys, "hot-keys")
+    if not (n_hot := hot_keys.count()):
         return dealt, copied, keys
     hot_keys = hot_keys.hint("broadcast" if fits_broadcast(dealt.sparkSession, n_hot) else "merge")
     n_tiles = F.coalesce("_tiles", F.lit(1))
@@ -115,16 +116,17 @@ def tiled_join(
     tile_rows: int,
     condition: Column | None = None,
     how: str = "inner",
+    dealt_rows: int | None = None,
 ) -> DataFrame:
     """Join two tables of any size, of which the first may have very many rows for one key.
 
     The work on such a key can grow with the product of its sides while its bytes stay too few for adaptive skew
     handling to notice, so hot keys are split by :func:`into_tiles`. But if ``dealt`` has few rows, of a fixed width,
-    an inner join broadcasts it instead and leaves ``copied`` partitioned as it is.
+    an inner join broadcasts it instead and leaves ``copied`` partitioned as it is. ``dealt_rows`` spares counting them.
     """
     spark = dealt.sparkSession
     fixed_width = all(isinstance(field.dataType, _FIXED_WIDTH_TYPES) for field in dealt.schema)
-    if how == "inner" and fixed_width and fits_broadcast(spark, dealt.count()):
+    if how == "inner" and fixed_width and fits_broadcast(spark, dealt.count() if dealt_rows is None else dealt_rows):
         return _join(copied, F.broadcast(dealt), keys, condition, how)
     dealt, copied, tile = into_tiles(dealt, copied, dealt.groupBy(*keys).count(), by=by, tile_rows=tile_rows)
     dealt, copied = (side.repartition(default_partitions(spark), *tile) for side in (dealt, copied))

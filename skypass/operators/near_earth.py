@@ -6,6 +6,7 @@ only on the orbit is kept apart from what depends on time, so that it is compute
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -213,13 +214,13 @@ OSCULATING = {
         WHEN radius >= 1 AND NOT isnan(radius) THEN {OK} ELSE {DECAYED} END""",
 }
 
-_SAMPLE_BLOCKS = (_MEAN_ELEMENTS | KEPLER, OSCULATING)
+SAMPLE_BLOCKS = (_MEAN_ELEMENTS | KEPLER, OSCULATING)
 
 
-def state_columns(keep_failed: bool = False) -> Equations:
+def state_columns(state: Sequence[str] = STATE, keep_failed: bool = False) -> Equations:
     """What a model publishes. Without ``keep_failed`` a failed sample has no state; without a time it has nothing."""
-    state = {name: name if keep_failed else f"if(error = {OK}, {name}, NULL)" for name in STATE}
-    return {"tsince_min": _TSINCE_MIN, "error": "if(ts IS NULL OR epoch IS NULL, NULL, int(error))", **state}
+    values = {name: name if keep_failed else f"if(error = {OK}, {name}, NULL)" for name in state}
+    return {"tsince_min": _TSINCE_MIN, "error": "if(ts IS NULL OR epoch IS NULL, NULL, int(error))", **values}
 
 
 def with_model(orbits: DataFrame) -> DataFrame:
@@ -230,16 +231,16 @@ def with_model(orbits: DataFrame) -> DataFrame:
 
 def with_coefficients(orbits: DataFrame, covered_only: bool = False) -> DataFrame:
     """Add the working columns that :func:`with_state` needs. ``covered_only`` drops orbits that always fail."""
-    prepared = derive(orbits, GRAVITY, DRAG | _HIGHER_DRAG, keep=names_used(*_SAMPLE_BLOCKS))
+    prepared = derive(orbits, GRAVITY, DRAG | _HIGHER_DRAG, keep=names_used(*SAMPLE_BLOCKS))
     return restrict(prepared, f"orbit_error = {OK}") if covered_only else prepared
 
 
-def with_state(samples: DataFrame, keep_failed: bool = False) -> DataFrame:
-    """Replace the coefficients by ``tsince_min``, ``error`` and the TEME state at ``ts``.
+def with_state(samples: DataFrame, state: Sequence[str] = STATE, keep_failed: bool = False) -> DataFrame:
+    """Replace the coefficients by ``tsince_min``, ``error`` and the named columns of the TEME ``state`` at ``ts``.
 
     ``keep_failed`` keeps the model's numbers for failed samples, for searches that need a continuous path.
     """
-    return solve(samples, *_SAMPLE_BLOCKS, results=state_columns(keep_failed))
+    return solve(samples, *SAMPLE_BLOCKS, results=state_columns(state, keep_failed))
 
 
 def with_bounds(orbits: DataFrame, start_us: int, end_us: int) -> DataFrame:

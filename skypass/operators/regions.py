@@ -43,6 +43,28 @@ def bounding_boxes(regions: DataFrame, *carried: str) -> DataFrame:
     return valid.select("region_id", *BOX, *carried)
 
 
+def resized_boxes(boxes: DataFrame, degrees: float, *carried: str) -> DataFrame:
+    """Boxes that hold every point within an angle of a box or, for a negative angle, only points that deep inside."""
+    south, north = (clamp(F.col(name), -90, 90) for name in ("min_lat", "max_lat"))
+    west, east = (clamp(F.col(name), -180, 180) for name in ("min_lon", "max_lon"))
+    poleward = F.greatest(F.abs(south), F.abs(north))
+    across = F.degrees(F.asin(F.sin(F.radians(F.lit(degrees))) / F.cos(F.radians(poleward))))
+    lon_margin = (
+        F.when(east - west == 360, 0)
+        .when(poleward + abs(degrees) < 90, across)
+        .otherwise(360 if degrees > 0 else -360)
+    )
+    lap = F.col("lap") * 360
+    resized = boxes.withColumn("lap", F.explode(F.lit([-1, 0, 1]))).select(
+        *carried,
+        (south - degrees).alias("min_lat"),
+        (north + degrees).alias("max_lat"),
+        (west - lon_margin + lap).alias("min_lon"),
+        (east + lon_margin + lap).alias("max_lon"),
+    )
+    return resized.where("min_lat <= max_lat AND min_lon <= max_lon AND min_lon <= 180 AND max_lon >= -180")
+
+
 def in_box(points: DataFrame, box: Box) -> DataFrame:
     """The points inside one box, edges included."""
     return points.where(box.holds(*map(F.col, _POINT)))
@@ -76,9 +98,12 @@ def in_any_region(points: DataFrame, boxes: DataFrame) -> DataFrame:
     return _join(points, boxes, "left_semi")
 
 
-def in_each_region(points: DataFrame, boxes: DataFrame) -> DataFrame:
-    """One row per point and box that holds it, with the box's columns other than its bounds."""
-    return _join(points, boxes, "inner")
+def in_each_region(points: DataFrame, boxes: DataFrame, keep_outside: bool = False) -> DataFrame:
+    """One row per point and box that holds it, with the box's columns other than its bounds.
+
+    With ``keep_outside`` a point in no box gets one row, with nulls.
+    """
+    return _join(points, boxes, "left" if keep_outside else "inner")
 
 
 def with_inside_flag(points: DataFrame, boxes: DataFrame) -> DataFrame:

@@ -136,8 +136,3 @@ def explode_ticks(spans: DataFrame) -> DataFrame:
     """Replace each span by its ticks, as ``tick`` and ``ts``."""
     ticks = spans.withColumn("tick", F.expr("explode(sequence(first_tick, end_tick - 1))"))
     return ticks.withColumn("ts", F.expr("timestamp_micros(start_us + tick * step_us)")).drop(*SPAN)
-
-
-def sample_grid(df: DataFrame, grid: TimeGrid, key: Sequence[str], partitions: int | None = None) -> DataFrame:
-    """Every row at every tick."""
-    return explode_ticks(grid_spans(df, grid, key, partitions))

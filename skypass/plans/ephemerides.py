@@ -36,7 +36,7 @@ def first_failures(orbits: DataFrame, grid: TimeGrid) -> DataFrame:
     That altitude is computed afresh for the few failing orbits, which saves ordering all samples.
     """
     failures = (
-        ephemeris(orbits, grid)
+        ephemeris(orbits, grid, state=())
         .where(F.col("error") != OK)
         .groupBy(*RECORD_KEY)
         .agg(F.min("tick").alias("fail_tick"), F.min_by("error", "tick").alias("fail_error"))
@@ -77,7 +77,7 @@ def element_set_epoch_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every sample of the five-day forecast, by day and error code."""
-    return account_for_samples(ephemeris(standard.catalog_orbits(spark, data_dir), standard.FORECAST))
+    return account_for_samples(ephemeris(standard.catalog_orbits(spark, data_dir), standard.FORECAST, state=()))
 
 
 def decay_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skypass.columns import ELEMENTS, RECORD, RECORD_KEY
+from skypass.columns import ELEMENTS, POSITION, RECORD, RECORD_KEY
 from skypass.functions.scalars import clamp
 from skypass.functions.shapes import Box
 from skypass.functions.time import MICROS_PER_DAY, MICROS_PER_SECOND
@@ -38,7 +38,7 @@ def _narrow(edges: DataFrame, box: Box, width_us: int, parts: int) -> tuple[Data
         .withColumn("ts", F.expr(f"timestamp_micros(least(low_us + part * {part_us}L, high_us))"))
     )
     # The path goes on through a failure between two good ticks, and the edge lies on that path.
-    located = with_geodetic(near_earth.with_state(probes, keep_failed=True))
+    located = with_geodetic(near_earth.with_state(probes, POSITION, keep_failed=True))
     crossed = box.holds(F.col("lat_deg"), F.col("lon_deg")) == F.col("entering")
     found = located.groupBy(*edges.columns).agg(F.min(F.when(crossed, F.col("part")).otherwise(parts)).alias("part"))
     bracket = {
@@ -54,7 +54,7 @@ def edge_times(orbits: DataFrame, grid: TimeGrid, box: Box, tolerance_seconds: f
     Each such bracket is narrowed a few times by evaluating the model inside it, until its middle is close enough.
     """
     in_order = Window.partitionBy("sat_id", *RECORD_KEY).orderBy("tick")
-    sides = ground_track(orbits, grid).select(
+    sides = ground_track(orbits, grid, state=POSITION).select(
         *RECORD, "tick", box.holds(F.col("lat_deg"), F.col("lon_deg")).alias("inside")
     )
     crossings = (
@@ -114,7 +114,7 @@ def estimate_hit_counts(orbits: DataFrame, grid: TimeGrid, box: Box, max_error_s
         .withColumn("ts", grid.ts(F.expr("first_tick + pmod(xxhash64(seed, stratum), greatest(n_ticks, 1))")))
         .drop("n_strata", "seed", "stratum", "first_tick", *(name for name in ELEMENTS if name != "epoch"))
     )
-    hits = in_box(with_geodetic(successful(near_earth.with_state(samples))), box)
+    hits = in_box(with_geodetic(successful(near_earth.with_state(samples, POSITION))), box)
     estimates = plan.join(hits.groupBy("orbit_no").agg(F.sum("n_ticks").alias("approx_hits")).hint("merge"), "orbit_no")
     records = orbits.select(*RECORD, F.struct(*ELEMENTS).alias("orbit"))
     answered = tiled_join(records, estimates, ["orbit"], by=RECORD_KEY, tile_rows=_COPIES_PER_TILE, how="left")

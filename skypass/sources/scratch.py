@@ -34,7 +34,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Compute ``df`` once and cut its lineage, by way of a table in the shared folder."""
-    with session_settings(df.sparkSession, _FREE_SHUFFLES):
+def materialize(df: DataFrame, label: str, adaptive: bool = True) -> DataFrame:
+    """Compute ``df`` once and cut its lineage, by way of a table in the shared folder.
+
+    A plan that names its own partitions and join strategies need not be ``adaptive``. That saves optimising it anew
+    after every stage, which takes seconds for the orbit models.
+    """
+    settings = _FREE_SHUFFLES if adaptive else {**_FREE_SHUFFLES, "spark.sql.adaptive.enabled": "false"}
+    with session_settings(df.sparkSession, settings):
         return store(df, scratch_path(df.sparkSession, label))

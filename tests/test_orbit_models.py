@@ -7,16 +7,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from skypass.columns import POSITION, STATE, VELOCITY
-from skypass.operators.ephemeris import deep_space_ephemeris, ephemeris, ephemeris_at, mixed_states_at, states_at
+from skypass.operators.deep_space import leg_of
+from skypass.operators.ephemeris import (
+    deep_space_ephemeris,
+    ephemeris,
+    ephemeris_at,
+    leg_states,
+    span_states,
+    states_at,
+)
 from skypass.operators.geodesy import with_geodetic
 from skypass.operators.records import records_from_pairs
-from skypass.operators.timegrid import TimeGrid
+from skypass.operators.timegrid import TimeGrid, with_span
 from skypass.plans.ephemerides import ephemeris_deep_space, epoch_states
 from tests.builders import at, element_lines, model_states, orbits_of
 from tests.compare import assert_same_rows, run_sql
 from tests.odd_tables import UNUSUAL_ORBITS
 
 # Verification cases of Vallado, Crawford, Hujsak and Kelso, AIAA 2006-6753: lines, then states by minutes from epoch.
+# They were written down from memory and have not been compared with the paper itself.
 PUBLISHED = {
     "near Earth, eccentric": (
         "1 00005U 58002B   00179.78495062  .00000023  00000-0  28098-4 0  4753",
@@ -67,6 +76,10 @@ PUBLISHED = {
 RESONANT = [UNUSUAL_ORBITS["geostationary"], UNUSUAL_ORBITS["half-day"]]
 
 
+def mixed_states_at(samples):
+    return span_states(with_span(samples, F.unix_micros("ts"), 1, 0, 1).drop("ts"), deep_space=True)
+
+
 @pytest.fixture(scope="module")
 def verification_states(spark):
     orbits = orbits_of(spark, [case[:2] for case in PUBLISHED.values()])
@@ -134,6 +147,11 @@ def test_resonance_on_a_grid_equals_resonance_at_single_instants(spark):
     assert on_grid.count() == 3 * 72
     assert_same_rows(on_grid.toArrow(), singly.toArrow())
 
+    times = spark.createDataFrame(on_grid.select("rec_no", "ts").toArrow()).join(orbits, "rec_no")
+    legs = times.groupBy(*orbits.columns, leg_of("ts").alias("leg_no")).agg(F.collect_list("ts").alias("ts"))
+    by_leg = leg_states(legs, lambda rows: rows.withColumn("ts", F.explode("ts")))
+    assert_same_rows(on_grid.toArrow(), by_leg.select(*on_grid.columns).toArrow())
+
 
 def test_resonant_orbits_run_smoothly_from_one_leg_into_the_next(spark):
     grid = TimeGrid.of(at(days=-2) - timedelta(minutes=1), 10, 4.01)

@@ -22,7 +22,7 @@ from skypass.operators.regions import (
     region_table,
     with_inside_flag,
 )
-from skypass.operators.timegrid import TimeGrid, day_spans, explode_ticks, sample_grid, time_grid, with_julian_date
+from skypass.operators.timegrid import TimeGrid, day_spans, explode_ticks, grid_spans, time_grid, with_julian_date
 from tests.builders import at, corners
 
 
@@ -53,7 +53,7 @@ def test_tenths_of_a_second_do_not_drift(spark):
 
 
 def test_one_row_with_a_long_grid_uses_every_task(spark):
-    samples = sample_grid(spark.range(1), TimeGrid.of(at(), 1, 5), ["id"], partitions=5)
+    samples = explode_ticks(grid_spans(spark.range(1), TimeGrid.of(at(), 1, 5), ["id"], partitions=5))
     summary = samples.withColumn("task", F.spark_partition_id()).agg(
         F.count("*"), F.count_distinct("tick"), F.max("tick"), F.count_distinct("task")
     )
