@@ -1,15 +1,22 @@
-"""Cubic cells, which turn "what is near what" into an equi-join followed by an exact distance test."""
+"""Cubic cells and spherical shells, which turn "what is near what" into an equi-join followed by an exact distance test."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skypass.functions.earth import WGS72_RADIUS_KM
 from skypass.functions.scalars import clamp
 from skypass.functions.vectors import Vector, dot
 from skypass.operators.equations import filter_in_place
+from skypass.operators.joins import into_tiles
 
 _OUTERMOST = 1e15
+_OUTERMOST_SHELL_KM = 1e30
 _ROUNDING_MARGIN = 1 + 1e-6
 
+# A venue with more objects is split. One object in so many is placed beforehand to find such venues.
+_OBJECTS_PER_TILE = 2048
+_SAMPLED_ONE_IN = 32
+
 
 def _index(coordinate: Column, size: float) -> Column:
     return F.floor(clamp(coordinate * (1 / size), -_OUTERMOST, _OUTERMOST))
@@ -45,6 +52,16 @@ def cells_of_ball(df: DataFrame, centre: Vector, radius: Column | float, size: f
     return touched.withColumn("cell", F.xxhash64(*names)).drop(*names)
 
 
+def shell_of(radius_km: Column, thickness_km: float) -> Column:
+    """The number of the shell that holds a radius. Shells have that thickness at the surface, and grow with the radius."""
+    return F.floor(F.log(clamp(radius_km, WGS72_RADIUS_KM, _OUTERMOST_SHELL_KM)) * (WGS72_RADIUS_KM / thickness_km))
+
+
+def shells_between(low_km: Column, high_km: Column, thickness_km: float) -> Column:
+    """The list of the shells that a range of radii touches."""
+    return F.sequence(shell_of(low_km, thickness_km), shell_of(high_km, thickness_km))
+
+
 def venue_of(cell: Column | str, time: Column | str) -> Column:
     """One number for a cell at a time. Spark sorts a single integer key by radix, which is several times faster.
 
@@ -56,8 +73,14 @@ def venue_of(cell: Column | str, time: Column | str) -> Column:
 def cell_mates(placed: DataFrame, time: str, partitions: int) -> DataFrame:
     """Sides ``a`` and ``b``: two different objects at one ``venue``, the lower ``object_id`` first.
 
-    As time is part of the key, even a crowded formation is spread over as many keys as there are times.
+    The objects of a crowded venue are dealt into tiles, each of which meets them all, so its pairs are made by many
+    tasks. Without such a venue both sides share one shuffle.
     """
-    keyed = placed.withColumn("venue", venue_of("cell", time)).drop("cell").repartition(partitions, "venue")
-    together = f"a.venue = b.venue AND a.{time} BETWEEN b.{time} AND b.{time} AND a.object_id < b.object_id"
-    return keyed.alias("a").join(keyed.alias("b").hint("merge"), F.expr(together))
+    keyed = placed.withColumn("venue", venue_of("cell", time)).drop("cell")
+    sample = keyed.where(F.pmod(F.hash("object_id"), _SAMPLED_ONE_IN) == 0)
+    sizes = sample.groupBy("venue").agg((F.count("*") * _SAMPLED_ONE_IN).alias("count"))
+    *sides, key = into_tiles(keyed, keyed, sizes, by=["object_id"], tile_rows=_OBJECTS_PER_TILE)
+    a, b = (side.repartition(partitions, *key) for side in sides)
+    same_key = " AND ".join(f"a.{name} = b.{name}" for name in key)
+    together = f"{same_key} AND a.{time} BETWEEN b.{time} AND b.{time} AND a.object_id < b.object_id"
+    return a.alias("a").join(b.alias("b").hint("merge"), F.expr(together))

@@ -6,17 +6,15 @@ from pyspark.sql import functions as F
 from skypass.columns import ELEMENTS
 from skypass.functions.time import MICROS_PER_SECOND, period_start
 from skypass.functions.vectors import distance, norm, vector
-from skypass.operators.cells import cell_of
 from skypass.operators.ephemeris import states_at
-from skypass.operators.fixes import MEASURED, in_inertial_frame, is_measurement, miss_km, narrowed
+from skypass.operators.fixes import MEASURED, RADIUS_RANGE_KM, in_inertial_frame, is_measurement, miss_km, narrowed
 from skypass.operators.joins import tiled_join
-from skypass.operators.sweeps import longest_sweep_km, motion_at, sweep_cells, sweeps
+from skypass.operators.sweeps import Lattice, below, motion_at, sweeps
 from skypass.operators.versions import current_versions
 from skypass.sources.scratch import materialize
 from skypass.sources.tables import read_table
 
 _SLOT_US = 120 * MICROS_PER_SECOND
-_CELL_KM = longest_sweep_km(_SLOT_US)
 _FIXES_PER_TILE = 65_536
 
 
@@ -24,18 +22,18 @@ def _shortlist(fixes: DataFrame, orbits: DataFrame, max_distance_km: float) -> D
     """The pairs of fix and object that may be close enough, found without trying every object on every fix.
 
     Objects are propagated once per time slot that has a fix, not once per fix, and meet the fixes of the cells that
-    they sweep through. Every fix also looks into the cell of the origin, where the sweeps without a known path are.
+    they sweep through. Of a sweep without a known path only the shells are known, and it meets the fixes in those.
     """
-    measured = vector(MEASURED)
+    measured, lattice = vector(MEASURED), Lattice.for_objects(orbits.count(), _SLOT_US, max_distance_km)
     slotted = fixes.withColumn("instant", period_start("ts", _SLOT_US))
-    own_and_origin = F.array(cell_of(measured, _CELL_KM), cell_of([F.lit(0.0)] * 3, _CELL_KM))
-    placed = slotted.withColumn("cell", F.explode(F.array_distinct(own_and_origin)))
-    swept = sweep_cells(sweeps(orbits, slotted, _SLOT_US), max_distance_km, _CELL_KM)
+    cells = F.array(lattice.cell_of(measured), lattice.anywhere_at(norm(measured)))
+    placed = slotted.withColumn("period", lattice.period_of(F.unix_micros("ts"))).withColumn("cell", F.explode(cells))
+    swept = lattice.place(below(sweeps(orbits, slotted, _SLOT_US), RADIUS_RANGE_KM[1] + max_distance_km)).drop("instant")
 
     position, _ = motion_at(F.unix_micros("ts"))
-    least_km = F.when(F.col("smooth"), distance(position, measured) - F.col("slack_km"))
-    may_match = least_km.otherwise(F.col("floor_km") - norm(measured)) <= max_distance_km
-    key = ["cell", "instant"]
+    radial_km = F.greatest(F.col("floor_km") - norm(measured), norm(measured) - F.col("ceiling_km"))
+    least_km = F.when(F.col("gentle"), distance(position, measured) - F.col("slack_km")).otherwise(radial_km)
+    key, may_match = ["cell", "period"], least_km <= max_distance_km
     pairs = tiled_join(placed, swept, key, by=["fix_id"], tile_rows=_FIXES_PER_TILE, condition=may_match)
     return pairs.select("fix_id", "ts", *MEASURED, "object_id")
 

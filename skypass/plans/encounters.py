@@ -21,7 +21,7 @@ def _close_pairs(orbits: DataFrame, grid: TimeGrid, max_distance_km: float) -> D
     """A position enters every cell within half the distance. A close pair counts only in the cell of its midpoint."""
     partitions = partitions_for(orbits, 2 * grid.n_ticks)
     size_km, reach_km = _CELL_TO_LIMIT * max_distance_km, 0.501 * max_distance_km
-    positions = trajectory(orbits, grid, OBJECT_KEY, partitions).select("object_id", "tick", *POSITION)
+    positions = trajectory(orbits, grid, OBJECT_KEY, partitions, POSITION).select("object_id", "tick", *POSITION)
     low, high = ([coordinate + shift for coordinate in vector(POSITION)] for shift in (-reach_km, reach_km))
     a, b = vector(POSITION, "a."), vector(POSITION, "b.")
     at_midpoint = venue_of(cell_of(moved(a, minus(b, a), 0.5), size_km), "a.tick") == F.col("a.venue")

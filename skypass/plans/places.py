@@ -1,5 +1,8 @@
 """Questions about the places and times that users submit."""
 
+from functools import reduce
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,9 +10,10 @@ from skypass.columns import ELEMENTS, POSITION, RECORD
 from skypass.functions.earth import WGS84_RADIUS_KM, is_on_globe, place_position, to_inertial
 from skypass.functions.shapes import Box
 from skypass.functions.time import MICROS_PER_MINUTE, period_start
-from skypass.functions.vectors import distance, named, norm, vector
+from skypass.functions.vectors import distance, named, vector
 from skypass.operators.cells import cell_of, cells_of_ball, venue_of
 from skypass.operators.ephemeris import ephemeris_at, successful
+from skypass.operators.geodesy import with_geodetic
 from skypass.operators.joins import tiled_join
 from skypass.operators.regions import in_any_region, in_box
 from skypass.plans import standard
@@ -18,37 +22,64 @@ from skypass.sources.tables import read_table
 
 _QUESTION = ["instant", "lat_deg", "lon_deg"]
 _PLACE = ("place_x_km", "place_y_km", "place_z_km")
+_FOOT = ("foot_x_km", "foot_y_km", "foot_z_km")
+
+# The first reach holds so many satellites on average, and each further one so many times more than the one before.
+_FIRST_CROWD, _CROWD_GROWTH = 4, 16
+_HEIGHT_BINS = 2000
 
-_FEW_SATELLITES = 500
-_SHORTEST_REACH_KM = 500
 _QUESTIONS_PER_TILE = 4096
 _POINTS_PER_TILE = 100_000
 
 
-def _reaches(n_orbits: int, max_range_km: float) -> list[float]:
-    """Search radii in rising order. The first is short enough to hold few satellites, so most places stop there."""
-    reaches = [max_range_km]
-    while reaches[0] >= 2 * _SHORTEST_REACH_KM and n_orbits * (reaches[0] / 2 / WGS84_RADIUS_KM) ** 2 > _FEW_SATELLITES:
-        reaches.insert(0, reaches[0] / 2)
-    return reaches
+def _positions(orbits: DataFrame, questions: DataFrame, max_range_km: float) -> DataFrame:
+    """Every satellite that is low enough to be in range, at each instant asked about, with its ``height_km``."""
+    # The ellipsoid is the same in any frame that shares its axis, so nothing needs to be turned.
+    located = with_geodetic(successful(ephemeris_at(orbits, questions, state=POSITION)), "ecef")
+    low = located.where(F.col("alt_km") <= max_range_km)
+    return materialize(low.select("ts", *RECORD, *POSITION, F.col("alt_km").alias("height_km")), "positions")
+
 
+def _reaches(positions: DataFrame, n_instants: int, max_range_km: float) -> list[tuple[float, float]]:
+    """Search radii in rising order, from how many satellites fly at each height, each with a cell size to suit it.
 
-def _nearest_within(questions: DataFrame, orbits: DataFrame, reach_km: float) -> DataFrame:
+    At height h, a satellite is within reach r of the share (r² - h²) / 4R(R + h) of a sphere of radius R.
+    """
+    bin_km = max_range_km / _HEIGHT_BINS
+    histogram = positions.groupBy(F.floor(F.abs("height_km") / bin_km).alias("bin")).count().toArrow()
+    heights, counts = histogram["bin"].to_numpy() * bin_km, histogram["count"].to_numpy() / max(n_instants, 1)
+    radii = np.linspace(bin_km, max_range_km, _HEIGHT_BINS)
+    footprints = np.maximum(radii[:, None] ** 2 - heights**2, 0)
+    crowds = footprints @ (counts / (4 * WGS84_RADIUS_KM * (WGS84_RADIUS_KM + heights)))
+    cell_sizes = 2 * np.sqrt(footprints @ counts / np.maximum((footprints > 0) @ counts, 1e-9)) + bin_km
+
+    chosen, wanted = {_HEIGHT_BINS - 1}, _FIRST_CROWD
+    while wanted * 4 < crowds[-1]:
+        chosen.add(np.searchsorted(crowds, wanted))
+        wanted *= _CROWD_GROWTH
+    return [(float(radii[at]), float(cell_sizes[at])) for at in sorted(chosen)]
+
+
+def _nearest_within(
+    questions: DataFrame, n_questions: int, positions: DataFrame, reach_km: float, cell_km: float
+) -> DataFrame:
     """The nearest record for each question that has one within reach.
 
-    Places are turned into the satellites' frame and copied to the cells around them, as there are fewer of them.
+    The Earth is convex, so a satellite at height h is within reach r only of places within sqrt(r² - h²) of its foot.
+    It enters the cells of that footprint, and each place, turned into the satellites' frame, looks into its own.
     """
     places = questions.select(*_QUESTION, *named(to_inertial(place_position("lat_deg", "lon_deg"), "instant"), _PLACE))
-    size_km = 2 * reach_km
-    satellites = (
-        successful(ephemeris_at(orbits, questions))
-        .where(norm(vector(POSITION)) <= WGS84_RADIUS_KM + reach_km + 1)
-        .select(venue_of(cell_of(vector(POSITION), size_km), "ts").alias("venue"), "ts", *RECORD, *POSITION)
+    places = places.withColumn("venue", venue_of(cell_of(vector(_PLACE), cell_km), "instant"))
+    footprint_km = F.sqrt(reach_km**2 - F.col("height_km") ** 2) + 0.01
+    low = with_geodetic(positions.where(F.col("height_km") <= reach_km), "ecef").select(
+        "ts", *RECORD, *POSITION, *named(place_position("lat_deg", "lon_deg"), _FOOT), footprint_km.alias("footprint_km")
     )
-    around = cells_of_ball(places, vector(_PLACE), reach_km, size_km).withColumn("venue", venue_of("cell", "instant"))
+    low = cells_of_ball(low, vector(_FOOT), F.col("footprint_km"), cell_km)
+    low = low.select(venue_of("cell", "ts").alias("venue"), "ts", *RECORD, *POSITION)
     same_time = F.col("ts").between(F.col("instant"), F.col("instant"))
+    tiling = {"by": _QUESTION, "tile_rows": _QUESTIONS_PER_TILE, "dealt_rows": n_questions}
     return (
-        tiled_join(around, satellites, ["venue"], by=_QUESTION, tile_rows=_QUESTIONS_PER_TILE, condition=same_time)
+        tiled_join(places, low, ["venue"], condition=same_time, **tiling)
         .withColumn("range_km", distance(vector(_PLACE), vector(POSITION)))
         .where(F.col("range_km") <= reach_km)
         .groupBy(*_QUESTION)
@@ -60,22 +91,25 @@ def nearest_satellites(points: DataFrame, orbits: DataFrame, max_range_km: float
     """For each point on the globe, the nearest record at the start of its minute; nulls if none is within range.
 
     Equal questions are answered once, and of equal orbits only the first record, which wins every tie, is propagated.
+    Satellites are propagated once. The search starts close by and widens only for the questions that are still open.
     """
     minute = period_start("ts", MICROS_PER_MINUTE).alias("instant")
     points = points.where(F.col("ts").isNotNull() & is_on_globe()).select("point_id", minute, "lat_deg", "lon_deg")
     distinct_orbits = orbits.groupBy(*ELEMENTS).agg(F.min(F.struct(*RECORD)).alias("first"))
     orbits = materialize(distinct_orbits.select("first.*", *ELEMENTS), "distinct-orbits")
     questions = materialize(points.select(*_QUESTION).distinct(), "questions")
+    positions = _positions(orbits, questions, max_range_km)
 
-    *short_reaches, full_reach = _reaches(orbits.count(), max_range_km)
     settled = []
-    for reach_km in short_reaches:
-        settled.append(materialize(_nearest_within(questions, orbits, reach_km), "answers"))
-        questions = materialize(questions.join(settled[-1], _QUESTION, "left_anti"), "questions")
-    answers = _nearest_within(questions, orbits, full_reach)
-    for earlier in settled:
-        answers = answers.unionByName(earlier)
-
+    for reach_km, cell_km in _reaches(positions, questions.select("instant").distinct().count(), max_range_km):
+        if settled:
+            settled[-1] = materialize(settled[-1], "answers")
+            questions = materialize(questions.join(settled[-1], _QUESTION, "left_anti"), "questions")
+        if not (n_open := questions.count()) and settled:
+            break
+        settled.append(_nearest_within(questions, n_open, positions, reach_km, cell_km))
+
+    answers = reduce(DataFrame.unionByName, settled)
     answered = tiled_join(points, answers, _QUESTION, by=["point_id"], tile_rows=_POINTS_PER_TILE, how="left")
     found = (f"nearest.{name}" for name in (*RECORD, "range_km"))
     return answered.select("point_id", F.col("instant").alias("tick_ts"), *found)

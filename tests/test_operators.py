@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from skypass.operators.cells import cell_mates
 from skypass.operators.components import connected_components
-from skypass.operators.joins import tiled_join
+from skypass.operators.joins import into_tiles, tiled_join
 from skypass.operators.overflights import summarize_fleet
 from skypass.operators.partitioning import partitions_for, spread
 from skypass.operators.quantiles import exact_percentiles
@@ -58,6 +59,21 @@ def test_tiled_join_spreads_a_hot_key_and_loses_no_pair(unfriendly_session):
     assert max(Counter(pair[2] for pair in pairs).values()) < len(pairs) / 3
 
 
+def test_only_the_hot_keys_of_a_lookup_table_are_copied(spark):
+    facts, lookup = spark.range(900).selectExpr("id", "if(id < 300, 0, id) AS key"), spark.range(900).toDF("key")
+    _, copied, _ = into_tiles(facts, lookup, facts.groupBy("key").count(), by=["id"], tile_rows=100)
+    assert copied.groupBy("key").count().where("count != 1").collect() == [(0, 3)]
+
+
+def test_a_crowded_cell_is_paired_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr("skypass.operators.cells._OBJECTS_PER_TILE", 33)
+    placed = spark.range(1500).selectExpr("id AS object_id", "if(id < 1000, -1, id div 2) AS cell", "0 AS tick")
+    pairs = cell_mates(placed, "tick", 8).selectExpr("a.object_id AS a", "b.object_id AS b", "spark_partition_id() AS task")
+    per_task = [row["count"] for row in pairs.groupBy("task").count().collect()]
+    assert sum(per_task) == pairs.select("a", "b").distinct().count() == 1000 * 999 // 2 + 250
+    assert max(per_task) < sum(per_task) / 3
+
+
 def test_spreading_survives_an_aggregation_on_the_same_key(spark):
     few_rows = spread(spark.range(1000).groupBy(F.expr("id div 2 AS key")).count(), ["key"], partitions=8)
     assert few_rows.select(F.spark_partition_id()).distinct().count() == 8
