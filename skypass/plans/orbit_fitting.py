@@ -3,9 +3,13 @@
 The model is evaluated at every fix for the current elements and for a nudge of each parameter, which gives residuals
 and their derivatives. The normal equations are sums over fixes, so Spark aggregates them like any others and an object
 with very many fixes is no burden on one task. Python only solves one small system per object.
+
+Each object is fitted twice, side by side. The *trial* fit leaves a fifth of the fixes out, which then tell whether
+fitting helps. The other fit uses them all and gives the elements. Every figure reported comes from the model itself.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -14,11 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skypass.columns import ELEMENTS, POSITION, STATE, VELOCITY
-from skypass.functions.time import MICROS_PER_DAY, micros_between
 from skypass.functions.vectors import Vector, cross, dot, named, norm, unit, vector
-from skypass.operators.ephemeris import mixed_states_at, successful
+from skypass.operators.deep_space import leg_of
+from skypass.operators.ephemeris import leg_states, successful
 from skypass.operators.fixes import MEASURED, in_inertial_frame, miss_km, usable_fixes
 from skypass.operators.joins import lookup_join
+from skypass.operators.near_earth import with_model
 from skypass.operators.partitioning import partitions_for, spread
 from skypass.operators.versions import OBJECT_KEY, current_versions
 from skypass.sources.scratch import materialize
@@ -26,8 +31,7 @@ from skypass.sources.tables import read_table
 
 MIN_FIXES = 5
 
-# An element set says nothing about times further from its epoch than this, so fixes there cannot correct it.
-MAX_DAYS_FROM_EPOCH = 60
+_FIT = ["object_id", "is_trial"]
 
 # The parameters, which stay well defined for circular and equatorial orbits, and how far each is expected to be off.
 # Corrections are counted in these units and pay for their size, which keeps a short arc from running away.
@@ -43,8 +47,9 @@ _PRIORS = {
 _PARAMETERS = range(len(_PRIORS))
 _NUDGE = 0.05
 
-# In grid samples: every variant of a fix needs the model's coefficients as well as its state.
-_WORK_PER_FIX = 5 * (len(_PRIORS) + 1)
+# The work of one fix in grid samples, and how many fixes share the model's coefficients.
+_WORK_PER_FIX = 3 * (len(_PRIORS) + 1)
+_FIXES_PER_BUNDLE = 128
 
 _UP = ("up_x", "up_y", "up_z")
 _ACROSS = ("across_x", "across_y", "across_z")
@@ -53,9 +58,12 @@ _ACROSS = ("across_x", "across_y", "across_z")
 _NOISE_KM = 0.3
 _OUTLIER_MEDIANS = 5
 
-_LINEARIZATIONS = 2
-_WEIGHTINGS = 2
-_HELD_OUT_ONE_IN = 5
+_HELD_OUT_SHARE = 0.2
+
+# A fit has converged when its next step would move the orbit by less than this distance or this share of its miss, or
+# when its last step gained less than that share. One that still gains after the most steps says so in ``converged``.
+_TOLERANCE_KM, _TOLERANCE_SHARE = 0.02, 0.1
+_MOST_STEPS = 20
 
 
 def _corrected(changes: Sequence[Column]) -> dict[str, Column]:
@@ -78,8 +86,19 @@ def _corrected(changes: Sequence[Column]) -> dict[str, Column]:
     }
 
 
-def _per_object(fixes: DataFrame, objects: DataFrame, n_objects: int) -> DataFrame:
-    return lookup_join(fixes, objects, OBJECT_KEY, salt=["fix_id"], lookup_rows=n_objects)
+def _bundles(measured: DataFrame, issued: DataFrame, n_objects: int) -> DataFrame:
+    """Lists of a few ``fixes`` of one object in one leg. Of two or more fixes, some are ``held_out`` and some are not."""
+    lot = F.xxhash64("fix_id").cast("double")
+    cuts = measured.groupBy("object_id").agg((F.min(lot) + _HELD_OUT_SHARE * (F.max(lot) - F.min(lot))).alias("cut"))
+    objects = issued.select("object_id", "epoch").join(cuts, "object_id")
+    fixes = lookup_join(measured, objects, OBJECT_KEY, salt=["fix_id"], lookup_rows=n_objects)
+    fixes = fixes.withColumns({"leg_no": leg_of("ts"), "held_out": lot <= F.col("cut")})
+
+    leg = ["object_id", "leg_no"]
+    busy = fixes.groupBy(*leg).agg(F.ceil(F.count("*") / _FIXES_PER_BUNDLE).alias("n")).where("n > 1")
+    fixes = lookup_join(fixes, busy, leg, salt=["fix_id"], how="left")
+    bundles = fixes.groupBy(*leg, F.xxhash64(*leg, F.pmod(F.hash("fix_id"), F.col("n"))).alias("bundle"))
+    return materialize(bundles.agg(F.collect_list(F.struct("fix_id", "ts", *MEASURED, "held_out")).alias("fixes")), "fixes")
 
 
 def _residual() -> Vector:
@@ -96,26 +115,28 @@ def _residual() -> Vector:
     return [dot(parts, axes) for axes in zip(up, ahead, across, strict=True)]
 
 
-def _linearized(observed: DataFrame, partitions: int) -> DataFrame:
-    """Per fix where the model works: its miss, residual ``r<axis>`` and derivatives ``d<axis><parameter>``."""
+def _linearized(bundles: DataFrame, deep_space: bool) -> DataFrame:
+    """Per fit and fix where the model works: its miss, residual ``r<axis>`` and derivatives ``d<axis><parameter>``."""
     nudges = [F.when(F.col("nudged") == k, _NUDGE).otherwise(0.0) for k in _PARAMETERS]
-    observed = observed.where(F.abs(micros_between("epoch", "ts")) <= MAX_DAYS_FROM_EPOCH * MICROS_PER_DAY)
-    variants = spread(observed, ["fix_id"], partitions).withColumn("nudged", F.explode(F.lit([-1, *_PARAMETERS])))
-    states = successful(mixed_states_at(variants.withColumns(_corrected(nudges))))
+    bundles = spread(bundles, ["bundle", "is_trial"], partitions_for(bundles, F.size("fixes") * _WORK_PER_FIX))
+    variants = bundles.withColumn("nudged", F.explode(F.lit([-1, *_PARAMETERS]))).withColumns(_corrected(nudges))
+    states = successful(leg_states(variants, lambda rows: rows.selectExpr("* EXCEPT (fixes)", "inline(fixes)"), deep_space))
     unnudged = (f"sum(if(nudged < 0, {name}, 0)) AS {name}" for name in (*STATE, *MEASURED))
     derivatives = {
         f"d{c[0]}{k}": f"sum(CASE nudged WHEN {k} THEN {c} WHEN -1 THEN -{c} ELSE 0 END) / {_NUDGE}"
         for k in _PARAMETERS
         for c in POSITION
     }
-    measures = ["count(*) AS n", *unnudged, *(f"{value} AS {name}" for name, value in derivatives.items())]
-    per_fix = states.groupBy("fix_id", "object_id").agg(*map(F.expr, measures)).where(F.col("n") == len(_PRIORS) + 1)
+    measures = [f"count(*) = {len(_PRIORS) + 1} AS complete", "min(nudged) < 0 AS works", *unnudged]
+    measures += [f"{value} AS {name}" for name, value in derivatives.items()]
+    per_fix = states.groupBy("fix_id", "bundle", *_FIT, "held_out").agg(*map(F.expr, measures)).where("works")
     position, velocity = vector(POSITION), vector(VELOCITY)
     framed = per_fix.select("*", *named(unit(position), _UP), *named(unit(cross(position, velocity)), _ACROSS))
     return framed.select(
         "fix_id",
-        "object_id",
-        (F.pmod(F.xxhash64("fix_id"), _HELD_OUT_ONE_IN) == 0).alias("held_out"),
+        *_FIT,
+        "held_out",
+        F.expr("complete AND NOT (is_trial AND held_out) AS used"),
         miss_km().alias("miss_km"),
         *named(_residual(), ("rx", "ry", "rz")),
         *derivatives,
@@ -137,73 +158,102 @@ def _solution() -> Column:
     return solve("normal", "right")
 
 
-def _remaining_miss_km() -> Column:
-    """A linearized fix's miss after its object's ``correction``."""
-    squares = (f"pow(r{c} - {' - '.join(f'd{c}{k} * correction[{k}]' for k in _PARAMETERS)}, 2)" for c in "xyz")
-    return F.expr(f"sqrt({' + '.join(squares)})")
+def _scores_and_steps(linear: DataFrame, n_fits: int) -> DataFrame:
+    """Per fit: how well its elements do, as ``score``, the next ``correction``, and how far that moves it at the fixes.
 
+    Fixes are weighted by Tukey's biweight of their miss, so outliers and other objects' arcs have no say.
+    """
+    among = {"used_km": "used", "held_out_km": "held_out", "all_km": "true"}
+    medians = (F.expr(f"percentile_approx(if({test}, miss_km, NULL), 0.5) AS {name}") for name, test in among.items())
+    scores = linear.groupBy(*_FIT).agg(F.struct(F.count("*").alias("n_works"), *medians).alias("score"))
 
-def _median_miss(linear: DataFrame, name: str) -> DataFrame:
-    return linear.groupBy("object_id").agg(F.percentile_approx("miss_km", 0.5, 1000).alias(name))
+    limit_km = f"{_OUTLIER_MEDIANS} * greatest(score.used_km, {_NOISE_KM})"
+    weight = F.expr(f"if(used, pow(greatest(1 - pow(miss_km / ({limit_km}), 2), 0) / {_NOISE_KM}, 2), 0)")
+    upper_triangle = combinations_with_replacement(_PARAMETERS, 2)
+    normal = ", ".join(f"sum(weight * (dx{i} * dx{j} + dy{i} * dy{j} + dz{i} * dz{j}))" for i, j in upper_triangle)
+    right = ", ".join(f"sum(weight * (dx{i} * rx + dy{i} * ry + dz{i} * rz))" for i in _PARAMETERS)
+    sums = (
+        lookup_join(linear, scores, _FIT, salt=["fix_id"], lookup_rows=n_fits)
+        .withColumn("weight", weight)
+        .groupBy(*_FIT, "score")
+        .agg(*map(F.expr, (f"array({normal}) AS normal", f"array({right}) AS right", "sum(weight) AS weight")))
+    )
+    moved = " + ".join(f"correction[{k}] * (right[{k}] - correction[{k}])" for k in _PARAMETERS)
+    step_km = f"sqrt(abs(coalesce(try_divide({moved}, weight), 0))) AS step_km"
+    return sums.withColumn("correction", _solution()).selectExpr(*_FIT, "score", "correction", step_km)
 
 
-def _least_squares(linear: DataFrame, n_objects: int) -> tuple[DataFrame, DataFrame]:
-    """Each object's ``correction``, and the fixes with the miss that it leaves.
+def _evaluations(issued: DataFrame, bundles: DataFrame) -> DataFrame:
+    """The elements that each fit goes through, with their ``step_no`` and ``score``, and whether it ``goes_on``.
 
-    Fixes are weighted by Tukey's biweight of their latest miss, so outliers and other objects' arcs have no say.
+    A fit ends when it has converged, or with a step that makes it worse. Only the others are evaluated again.
     """
-    upper_triangle = combinations_with_replacement(_PARAMETERS, 2)
-    normal = ", ".join(f"sum(weight * (dx{i} * dx{j} + dy{i} * dy{j} + dz{i} * dz{j}))" for i, j in upper_triangle)
-    right = ", ".join(f"sum(weight * (dx{i} * rx + dy{i} * ry + dz{i} * rz))" for i in _PARAMETERS)
-    limit_km = f"{_OUTLIER_MEDIANS} * greatest(usual_km, {_NOISE_KM})"
-    weight = F.expr(f"pow(greatest(1 - pow(miss_km / ({limit_km}), 2), 0) / {_NOISE_KM}, 2)")
+    fits = issued.selectExpr("* EXCEPT (set_id)", "explode(array(true, false)) AS is_trial", "0L AS least_works")
+    fits, tables = fits.withColumn("best_km", F.lit(float("inf"))), []
+    verdicts = (
+        "coalesce(score.used_km < best_km AND score.n_works >= least_works, false) AS is_better",
+        f"""is_better AND score.used_km < {1 - _TOLERANCE_SHARE} * best_km
+            AND step_km > greatest({_TOLERANCE_KM}, {_TOLERANCE_SHARE} * score.used_km) AS goes_on""",
+    )
+    for step_no in range(_MOST_STEPS + 1):
+        n_fits, n_deep = fits.agg(F.count("*"), F.count_if(F.col("model") == "deep_space")).first()
+        if tables and not n_fits:
+            break
+        orbits = fits.select(*_FIT, "model", *ELEMENTS)
+        work = lookup_join(bundles, orbits, OBJECT_KEY, salt=["bundle"], lookup_rows=n_fits)
+        linear = materialize(_linearized(work, deep_space=n_deep > 0), "linearized-fixes", adaptive=False)
+        judged = fits.join(_scores_and_steps(linear, n_fits), _FIT).selectExpr("*", *verdicts)
+        tables.append(materialize(judged, "fits").withColumn("step_no", F.lit(step_no)))
 
-    fixes = linear
-    for _ in range(_WEIGHTINGS):
-        used = fixes.where("NOT held_out")
-        used = _per_object(used, _median_miss(used, "usual_km"), n_objects).withColumn("weight", weight)
-        sums = used.groupBy("object_id").agg(F.expr(f"array({normal}) AS normal"), F.expr(f"array({right}) AS right"))
-        corrections = materialize(sums.select("object_id", _solution().alias("correction")), "corrections")
-        fixes = _per_object(linear, corrections, n_objects).withColumn("miss_km", _remaining_miss_km())
-    return corrections, fixes
+        improved = _corrected([F.col("correction")[k] for k in _PARAMETERS])
+        fits = tables[-1].where("goes_on").withColumns(improved)
+        fits = with_model(fits.selectExpr(*_FIT, *ELEMENTS, "score.n_works AS least_works", "score.used_km AS best_km"))
+    return reduce(DataFrame.unionByName, tables)
 
 
 def fit_orbits(versions: DataFrame, fixes: DataFrame) -> DataFrame:
     """One row per object with its elements, corrected where that demonstrably helps. Epochs stay as they are.
 
-    A fifth of the fixes are held out. ``status`` is ``corrected`` if the correction lowers their median miss, from
-    ``miss_before_km`` to ``miss_after_km``; the last, small step enters that figure to first order. The elements are
-    unchanged if the status is ``no_gain``, or ``too_few_fixes`` at which the model works.
+    All usable fixes count, however far from the epoch. ``miss_before_km`` and ``miss_after_km`` are their median miss by
+    the issued and by the returned elements. ``held_out_before_km`` and ``held_out_after_km`` are that of the held-out
+    ones, by the issued elements and by the trial fit. ``status`` is ``corrected`` if the trial fit and the returned
+    elements both do better there, and the latter overall. The elements are unchanged if it is ``no_gain``,
+    ``too_few_fixes``, or ``model_failure`` where the issued orbit has a state at too few of them.
     """
-    issued = materialize(versions.select("object_id", "set_id", *ELEMENTS), "issued-orbits")
-    n_objects = issued.count()
+    issued = materialize(with_model(versions.select("object_id", "set_id", *ELEMENTS)), "issued-orbits")
     measured = materialize(in_inertial_frame(usable_fixes(fixes)), "fitted-fixes")
-    partitions = partitions_for(measured, _WORK_PER_FIX)
+    evaluations = _evaluations(issued, _bundles(measured, issued, issued.count()))
 
-    orbits, linearizations = issued.drop("set_id"), []
-    for _ in range(_LINEARIZATIONS):
-        linear = _linearized(_per_object(measured, orbits, n_objects), partitions)
-        linearizations.append(materialize(linear, "linearized-fixes"))
-        corrections, remaining = _least_squares(linearizations[-1], n_objects)
-        improved = _corrected([F.col("correction")[k] for k in _PARAMETERS])
-        orbits = materialize(orbits.join(corrections, "object_id").withColumns(improved).drop("correction"), "orbits")
+    def best_of(fit: str, value: str) -> str:
+        return f"max_by({value}, if({fit} AND is_better, step_no, NULL))"
 
+    findings = evaluations.groupBy("object_id").agg(
+        F.expr("min_by(score, step_no) AS before"),
+        F.expr(f"{best_of('is_trial', 'score.held_out_km')} AS held_out_after_km"),
+        F.expr(f"{best_of('NOT is_trial', 'score')} AS after"),
+        F.expr(f"{best_of('NOT is_trial', 'struct(' + ', '.join(ELEMENTS) + ')')} AS fitted"),
+        F.expr("count_if(NOT goes_on) = 2 AS converged"),
+    )
     status = F.expr(
-        f"""CASE WHEN n_fixes < {MIN_FIXES} OR miss_before_km IS NULL THEN 'too_few_fixes'
-            WHEN miss_after_km < miss_before_km THEN 'corrected' ELSE 'no_gain' END"""
+        f"""CASE WHEN n_fixes < {MIN_FIXES} THEN 'too_few_fixes'
+            WHEN before.held_out_km IS NULL OR before.n_works < {MIN_FIXES} THEN 'model_failure'
+            WHEN held_out_after_km < before.held_out_km AND after.held_out_km < before.held_out_km
+                AND after.all_km < before.all_km THEN 'corrected' ELSE 'no_gain' END"""
     )
-    findings = (
-        orbits.select("object_id", F.struct(*ELEMENTS).alias("fitted")),
-        measured.groupBy("object_id").agg(F.count("*").alias("n_fixes")),
-        _median_miss(linearizations[0].where("held_out"), "miss_before_km"),
-        _median_miss(remaining.where("held_out"), "miss_after_km"),
+    counts = measured.groupBy("object_id").agg(F.count("*").alias("n_fixes"))
+    judged = issued.join(counts, "object_id", "left").join(findings, "object_id", "left").fillna({"n_fixes": 0})
+    return judged.withColumn("status", status).selectExpr(
+        "object_id",
+        "set_id",
+        "status",
+        "n_fixes",
+        "before.all_km AS miss_before_km",
+        "if(status = 'corrected', after, before).all_km AS miss_after_km",
+        "before.held_out_km AS held_out_before_km",
+        "held_out_after_km",
+        "converged",
+        *(f"if(status = 'corrected', fitted.{name}, {name}) AS {name}" for name in ELEMENTS),
     )
-    judged = issued
-    for finding in findings:
-        judged = judged.join(finding, "object_id", "left")
-    elements = (f"if(status = 'corrected', fitted.{name}, {name}) AS {name}" for name in ELEMENTS)
-    judged = judged.fillna({"n_fixes": 0}).withColumn("status", status)
-    return judged.selectExpr("object_id", "set_id", "status", "n_fixes", "miss_before_km", "miss_after_km", *elements)
 
 
 def orbit_fit(spark: SparkSession, data_dir: str) -> DataFrame:

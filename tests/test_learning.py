@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skypass.columns import ELEMENTS, POSITION
-from skypass.operators.ephemeris import mixed_ephemeris
+from skypass.operators.ephemeris import ephemeris
 from skypass.operators.timegrid import TimeGrid
 from skypass.operators.versions import OBJECT_KEY, all_versions, current_versions
 from skypass.plans.accuracy import version_misses
@@ -16,7 +16,7 @@ from skypass.plans.learning import OBJECT_TYPES, classify_objects, model_misses
 from skypass.plans.orbit_fitting import fit_orbits
 from skypass.plans.population import cluster_orbits, orbit_clusters
 from skypass.sources.tables import read_table
-from tests.builders import at, element_lines, element_set, object_orbits_of, position_fix, table_of
+from tests.builders import at, element_lines, element_set, model_states, object_orbits_of, position_fix, table_of
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -124,7 +124,8 @@ def test_fitted_orbits_predict_the_day_after_their_fixes(spark):
     ]
 
     def positions(orbits):
-        states = mixed_ephemeris(orbits.select("object_id", *ELEMENTS), TimeGrid.of(at(), 1700, 4), OBJECT_KEY)
+        grid = TimeGrid.of(at(), 1700, 4)
+        states = ephemeris(orbits.select("object_id", *ELEMENTS), grid, OBJECT_KEY, deep_space=True)
         return states.orderBy("object_id", "ts").toArrow().to_pandas()
 
     true = positions(object_orbits_of(spark, [element_lines(**truth) for truth in truths]))
@@ -141,3 +142,23 @@ def test_fitted_orbits_predict_the_day_after_their_fixes(spark):
     assert fitted.where("object_id = 4").first().mean_anomaly_deg == 40
     misses = np.linalg.norm(positions(fitted.where("object_id < 4"))[list(POSITION)] - true[list(POSITION)], axis=1)
     assert misses[true.ts >= at(days=3)].max() < 0.5
+
+    measured = np.array([fix[5:8] for fix in fixes if fix[1] == 0])
+    predicted = positions(fitted.where("object_id = 0"))[list(POSITION)][: len(measured)]
+    median_km = np.quantile(np.linalg.norm(predicted - measured, axis=1), 0.5, method="lower")
+    assert fitted.where("object_id = 0").first().miss_after_km == pytest.approx(median_km)
+
+
+def test_fit_uses_fixes_months_from_the_epoch_and_names_what_it_cannot_fit(spark):
+    truth = {"epoch": at(days=-90), "motion": 14.0}
+    states = model_states([element_lines(**truth)], [at(minutes=17 * k) for k in range(5)])
+    fixes = [
+        position_fix(10 * owner + s.Index, owner, s.ts.to_pydatetime(), (s.x_km, s.y_km, s.z_km), frame="teme")
+        for owner, n_fixes in enumerate((5, 4, 5))
+        for s in states[:n_fixes].itertuples()
+    ]
+    issued = [element_lines(anomaly=40.1, **truth)] * 2 + [element_lines(motion=18.5)]
+    versions = current_versions(table_of(spark, "element_sets", [element_set(k, k, pair) for k, pair in enumerate(issued)]))
+    fitted = fit_orbits(versions, table_of(spark, "position_fixes", fixes)).orderBy("object_id").collect()
+    assert [(row.status, row.n_fixes) for row in fitted] == [("corrected", 5), ("too_few_fixes", 4), ("model_failure", 5)]
+    assert fitted[0].converged and fitted[0].miss_before_km > 10 > 1 > fitted[0].miss_after_km
