@@ -20,6 +20,7 @@ from skypass.operators.regions import InvalidRegionError
 from skypass.plans.catalog import ingest_folder, read_rejected
 from skypass.plans.search import Regions, count_folder, search_folder
 from skypass.session import build_session
+from skypass.sources.text import HiddenFileError
 
 
 def standard_reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -108,5 +109,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("skypass").setLevel(logging.INFO)
     try:
         print(json.dumps(args.run(build_session(), args)))
-    except (MalformedRecordError, InvalidRegionError) as error:
+    except (MalformedRecordError, InvalidRegionError, HiddenFileError) as error:
         raise SystemExit(f"{error}; --quarantine would set it aside") from error

@@ -14,6 +14,8 @@ from skypass.columns import ELEMENTS, RECORD, RECORD_KEY
 from skypass.functions import tle
 from skypass.operators.equations import solve
 
+_NEIGHBOURS = {"before": "slice(array_prepend(lines, NULL), 1, size(lines))", "after": "slice(lines, 2, size(lines))"}
+
 
 class MalformedRecordError(ValueError):
     """A strict run met a record that cannot be read."""
@@ -35,10 +37,9 @@ def _numbered(files: DataFrame, **views: str) -> DataFrame:
     return zipped.select("source", F.col("line_no").cast("long"), *(renamed[name].alias(name) for name in views))
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """The numbered lines of a table of ``source`` and ``content``, each with the line ``before`` and ``after`` it."""
-    shifted = "slice(array_prepend(lines, NULL), 1, size(lines))"
-    return _numbered(files, before=shifted, line="lines", after="slice(lines, 2, size(lines))")
+def file_lines(files: DataFrame, *neighbours: str) -> DataFrame:
+    """The numbered lines of a table of ``source`` and ``content``, with the line ``before`` or ``after`` if named."""
+    return _numbered(files, line="lines", **{name: _NEIGHBOURS[name] for name in neighbours})
 
 
 def pair_with_next(lines: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def pair_with_next(lines: DataFrame) -> DataFrame:
 
 def file_records(files: DataFrame) -> DataFrame:
     """The records of a table of ``source`` and ``content``, without a shuffle."""
-    return pair_with_next(_numbered(files, line="lines", after="slice(lines, 2, size(lines))"))
+    return pair_with_next(file_lines(files, "after"))
 
 
 def file_sizes(files: DataFrame) -> DataFrame:
@@ -58,12 +59,6 @@ def file_sizes(files: DataFrame) -> DataFrame:
     return lines.withColumn("n_records", F.expr("(n_lines + 1) div 2"))
 
 
-def pair_lines(lines: DataFrame) -> DataFrame:
-    """The records of a table of ``source``, ``line_no`` and ``line``."""
-    sides = (F.max(F.when(F.col("line_no") % 2 == i, F.col("line"))).alias(f"line{i + 1}") for i in (0, 1))
-    return lines.groupBy("source", F.expr("line_no div 2 AS rec_no")).agg(*sides)
-
-
 def records_from_pairs(
     spark: SparkSession, pairs: Sequence[tuple[str | None, str | None]], source: str = "memory"
 ) -> DataFrame:

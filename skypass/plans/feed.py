@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skypass.functions import tle
 from skypass.functions.scalars import clean_label
@@ -12,9 +13,8 @@ from skypass.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, instant, mic
 from skypass.operators.records import MalformedRecordError, validate_records
 from skypass.operators.versions import current_versions, known_versions, newest, object_sets, ranked
 from skypass.plans import standard
-from skypass.sources.folder import Folder
-from skypass.sources.parquet import write_table
-from skypass.sources.scratch import scratch_path
+from skypass.sources.daily import append_new_rows, read_days
+from skypass.sources.scratch import materialize, scratch_path
 from skypass.sources.tables import SCHEMAS, read_table
 from skypass.sources.text import read_records
 from skypass.sources.versioned import VersionedTable, new_write_id
@@ -22,46 +22,62 @@ from skypass.sources.versioned import VersionedTable, new_write_id
 _RECORDS_PER_EXPORT_FILE = 100_000
 
 
+def _parts_of(df: DataFrame) -> list[int]:
+    return df.agg(F.collect_set("part")).first()[0]
+
+
 class CatalogStore:
     """A stored table of each object's newest element set, with the unusable sets in a quarantine beside it."""
 
-    def __init__(self, spark: SparkSession, path: str, columns: Sequence[str] = ("sat_id", "line1", "line2")):
-        """``columns`` are stored besides ``object_id``, ``epoch``, ``received_at`` and ``set_id``."""
+    def __init__(
+        self, spark: SparkSession, path: str, columns: Sequence[str] = ("sat_id", "line1", "line2"), n_parts: int = 16
+    ):
+        """``columns`` are stored besides ``object_id``, ``epoch``, ``received_at`` and ``set_id``.
+
+        Objects are hashed into ``n_parts``, a number that the first merge fixes for good.
+        """
         self.spark = spark
         self.columns = columns
-        self.current = VersionedTable(spark, f"{path}/current")
-        self._root = Folder(spark, path)
+        self.current = VersionedTable(spark, f"{path}/current", part_column="part")
+        self._n_parts = self.current.notes.get("n_parts", n_parts)
+        self._quarantine = f"{path}/quarantine"
 
     def quarantined(self) -> DataFrame:
-        """The sets that merges have turned down, each once, with the ``reason``."""
-        schema = f"{SCHEMAS['element_sets']}, reason string"
-        return self.spark.read.schema(schema).parquet(f"{self._root.path}/quarantine")
-
-    def _set_aside(self, sets: DataFrame) -> None:
-        reason = F.coalesce(tle.reject_reason(), F.when(F.col("object_id").isNull(), "no_object"))
-        unusable = sets.withColumn("reason", reason).where("reason IS NOT NULL").distinct()
-        if self._root.has("quarantine"):
-            unusable = unusable.join(self.quarantined(), "set_id", "left_anti")
-        write_table(unusable, f"{self._root.path}/quarantine", append=True)
+        """The sets that merges have turned down, each once, with the ``reason`` and the ``day`` of their arrival."""
+        return read_days(self.spark, self._quarantine, StructType.fromDDL(f"{SCHEMAS['element_sets']}, reason string"))
+
+    def _news(self, sets: DataFrame) -> DataFrame:
+        """Each object's newest set in the batch, if it is newer than the stored one. Only their parts are read."""
+        offered = newest(object_sets(sets), self.columns).withColumn("part", F.pmod(F.hash("object_id"), self._n_parts))
+        offered = materialize(offered, "offered-sets")
+        if not self.current.exists:
+            return offered
+        stored = self.current.read(_parts_of(offered)).select("object_id", ranked().alias("stored"))
+        return offered.join(stored, "object_id", "left").where(F.isnull("stored") | (ranked() > F.col("stored")))
 
     def merge(self, sets: DataFrame) -> None:
         """Take in a batch of the feed. The newest set per object wins, so replays and batch order do not matter.
 
-        A merge that stops midway leaves the table as it was, and can simply be run again.
+        Only parts in which an object changes are written, so a replay writes none. A merge that stops midway leaves
+        the table as it was, and can simply be run again.
         """
-        self._set_aside(sets)
-        candidates = object_sets(sets)
+        reason = F.coalesce(tle.reject_reason(), F.when(F.col("object_id").isNull(), "no_object"))
+        unusable = sets.withColumn("reason", reason).where("reason IS NOT NULL")
+        append_new_rows(unusable, self._quarantine, "set_id", utc_day("received_at"))
+
+        rows = self._news(sets).drop("stored")
+        parts = _parts_of(rows)
         if self.current.exists:
-            stored = self.current.read()
-            candidates = stored.unionByName(candidates.select(*stored.columns))
-        self.current.replace(newest(candidates, self.columns))
+            rows = rows.unionByName(self.current.read(parts).join(rows, "object_id", "left_anti"))
+        if parts or not self.current.exists:
+            self.current.replace(rows.hint("rebalance", "part"), parts, n_parts=self._n_parts)
 
 
 def export_catalog(sets: DataFrame, path: str) -> DataFrame:
     """Publish each object's current set as two-line text with right checksums; return the records as read back.
 
     Every export gets a new folder under ``path``, which supersedes the earlier ones only after it has been read back
-    and found sound. :func:`exported_folder` names the current one.
+    and found sound. A search of ``path`` reads only that one; :func:`exported_folder` names it for other programs.
     """
     spark = sets.sparkSession
     record = F.concat_ws("\n", *map(tle.with_right_checksum, tle.LINES))

@@ -4,6 +4,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# What object stores report: a file appears only once it is closed, and renaming copies it.
+_APPEARS_WHEN_CLOSED = "fs.capability.outputstream.abortable"
+
 
 class Folder:
     """A folder, which need not exist yet. Names are relative to it."""
@@ -25,10 +28,6 @@ class Folder:
         """Whether a file or folder of that name exists."""
         return self._system.exists(self._entry(name))
 
-    def count(self, pattern: str) -> int:
-        """How many names match a glob pattern."""
-        return len(self._system.globStatus(self._entry(pattern)) or [])
-
     def find(self, pattern: str) -> list[str]:
         """The names that match a glob pattern."""
         paths = (found.getPath().toString() for found in self._system.globStatus(self._entry(pattern)) or [])
@@ -43,13 +42,19 @@ class Folder:
         finally:
             stream.close()
 
+    def rename(self, draft: str, name: str) -> None:
+        """Give a finished file or folder a name that is still free."""
+        if self.has(name) or not self._system.rename(self._entry(draft), self._entry(name)):
+            raise FileExistsError(f"{self.path}/{name}")
+
     def publish(self, name: str, text: str) -> None:
         """Create a small file so that readers see all of it or nothing."""
-        draft = self._entry(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+        needs_draft = not self._system.hasPathCapability(self._entry(name), _APPEARS_WHEN_CLOSED)
+        draft = f"{name}.{uuid.uuid4().hex}.draft" if needs_draft else name
+        stream = self._system.create(self._entry(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._system.rename(draft, self._entry(name)):
-            raise FileExistsError(f"{self.path}/{name}")
+        if needs_draft:
+            self.rename(draft, name)

@@ -6,6 +6,7 @@ _CORNERS = "array<struct<lat: double, lon: double>>"
 
 SCHEMAS = {
     "catalog_files": "source string, received_at timestamp, content string",
+    "catalog_archive": "piece_id bigint, content string",
     "element_sets": (
         "set_id bigint, object_id bigint, provider string, received_at timestamp, line1 string, line2 string"
     ),

@@ -1,13 +1,14 @@
 """Result tables that jobs update in place without ever leaving them half written.
 
 Overwriting a plain Parquet folder deletes first and writes second, so a job that stops in between loses data. Here
-every write goes to new folders, and a small commit file then says which parts of the table they replace. Nothing is
+every write goes to new folders, and a small commit file then lists the folders that make up the table. Nothing is
 deleted; :meth:`VersionedTable.superseded_folders` lists what a retention job may clear. A table has one writer at a
 time.
 """
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable
 from typing import Any
 
@@ -36,16 +37,20 @@ class VersionedTable:
         self.path = self._root.path
 
     def _n_commits(self) -> int:
-        return self._root.count("_commits/*.json")
+        """Commits are numbered without gaps, so a few probes find the last one without a listing."""
 
-    def _commit(self, number: int) -> dict[str, Any]:
-        return json.loads(self._root.read(f"_commits/{number}.json"))
+        def is_missing(number: int) -> bool:
+            return not self._root.has(f"_commits/{number}.json")
 
-    def _current_parts(self) -> dict[str, str | None]:
-        """Each part's folder, or None if it has no rows. A table without parts is all in its last commit."""
-        numbers = range(1, self._n_commits() + 1)
-        commits = map(self._commit, numbers if self.part_column else numbers[-1:])
-        return {part: folder for commit in commits for part, folder in commit["parts"].items()}
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, beyond // 2, key=is_missing)
+
+    def _last_commit(self) -> dict[str, Any]:
+        """Its ``notes``, the ``schema``, and under ``parts`` each part's folder, or None if it has no rows."""
+        number = self._n_commits()
+        return json.loads(self._root.read(f"_commits/{number}.json")) if number else {"parts": {}, "notes": {}}
 
     @property
     def exists(self) -> bool:
@@ -55,28 +60,30 @@ class VersionedTable:
     @property
     def parts(self) -> set[str]:
         """The committed values of the part column, as text, including parts without rows."""
-        return set(self._current_parts())
+        return set(self._last_commit()["parts"])
 
     @property
     def notes(self) -> dict[str, Any]:
         """What the last writer recorded with its commit."""
-        return self._commit(self._n_commits())["notes"] if self.exists else {}
+        return self._last_commit()["notes"]
 
-    def folders(self) -> list[str]:
-        """The folders that hold the current rows."""
-        return [f"{self.path}/{folder}" for folder in self._current_parts().values() if folder]
+    def folders(self, parts: Iterable[object] | None = None) -> list[str]:
+        """The folders that hold the current rows, of all parts or of the given ones."""
+        current = self._last_commit()["parts"]
+        chosen = current.values() if parts is None else (current.get(str(part)) for part in parts)
+        return [f"{self.path}/{folder}" for folder in chosen if folder]
 
     def superseded_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes. They can go once no writer or earlier reader is running."""
         written = self._root.find("*/write=*" if self.part_column else "write=*")
         return sorted({f"{self.path}/{folder}" for folder in written} - set(self.folders()))
 
-    def read(self) -> DataFrame:
-        """The current rows. The result keeps reading this version after later writes."""
+    def read(self, parts: Iterable[object] | None = None) -> DataFrame:
+        """The current rows, of all parts or of the given ones. The result stays this version after later writes."""
         if not self.exists:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        schema = StructType.fromJson(self._commit(self._n_commits())["schema"])
-        if folders := self.folders():
+        schema = StructType.fromJson(self._last_commit()["schema"])
+        if folders := self.folders(parts):
             return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
         return self.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
 
@@ -91,11 +98,11 @@ class VersionedTable:
 
     def commit(self, write_id: str, schema: StructType, parts: Iterable[object] = _WHOLE_TABLE, **notes: Any) -> None:
         """Make a staged write the content of the given parts, or of a whole table that has none, in one step."""
-        replaced = {}
+        current = self._last_commit()["parts"]
         for part in parts:
             folder = f"{self.part_column}={part}/write={write_id}" if self.part_column else f"write={write_id}"
-            replaced[str(part)] = folder if self._root.has(folder) else None
-        commit = {"parts": replaced, "notes": notes, "schema": schema.jsonValue()}
+            current[str(part)] = folder if self._root.has(folder) else None
+        commit = {"parts": current, "notes": notes, "schema": schema.jsonValue()}
         self._root.publish(f"_commits/{self._n_commits() + 1}.json", json.dumps(commit))
 
     def replace(self, df: DataFrame, parts: Iterable[object] = _WHOLE_TABLE, **notes: Any) -> None:

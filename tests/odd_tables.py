@@ -186,6 +186,7 @@ def odd_tables():
     operators, types = ["Acme", " acme ", "", None, "Unknown", "Orbita"], ["payload", "debris", "Debris", None]
     return {
         "catalog_files": _catalog_files(rng),
+        "catalog_archive": [(700, "ond\n\nlone\rreturn\né  \n \r\n"), (-3, "first\r"), (5, ""), (9, "\nsec")],
         "element_sets": sets,
         "position_fixes": _position_fixes(rng, sets),
         "space_objects": [(k, f"OBJ {k}" if k % 4 else None, operators[k % 6], types[k % 4]) for k in range(1, 45)],

@@ -15,13 +15,13 @@ from skypass.operators.records import (
     decode_records,
     file_records,
     first_records,
-    pair_lines,
+    pair_with_next,
     records_from_pairs,
     validate_records,
 )
 from skypass.plans.catalog import ingest_folder, read_rejected, recover_records
 from skypass.session import session_settings
-from skypass.sources.text import read_lines, read_records
+from skypass.sources.text import HiddenFileError, read_lines, read_records
 from tests.builders import at, catalog_text, element_lines, overwritten, signed, table_of, write_texts
 from tests.compare import assert_same_rows, run_sql
 
@@ -75,9 +75,19 @@ def test_files_give_the_same_records_whole_or_in_splits(spark, tmp_path, whole_f
 def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path):
     expected = {(name, *line) for name, text in AWKWARD_TEXTS.items() for line in enumerate(plain_lines(text))}
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        lines = read_lines(spark, write_texts(tmp_path, AWKWARD_TEXTS), whole_file_bytes=0)
-        assert rows(lines) == expected
-        assert rows(pair_lines(lines)) == plain_records(AWKWARD_TEXTS)
+        lines = read_lines(spark, [write_texts(tmp_path, AWKWARD_TEXTS)], whole_file_bytes=0)
+        assert rows(lines.drop("after")) == expected
+        assert rows(pair_with_next(lines)) == plain_records(AWKWARD_TEXTS)
+
+
+@pytest.mark.parametrize("whole_file_bytes", [0, 100])
+def test_names_stay_as_they_are_and_hidden_files_are_reported(spark, tmp_path, caplog, whole_file_bytes):
+    texts = dict.fromkeys(["a%41.txt", "aA.txt", "a%2541.txt", "100% +.txt"], "one\ntwo\n")
+    folder = write_texts(tmp_path, {**texts, "_b.txt": "one\ntwo\n", "_SUCCESS": ""})
+    assert rows(read_records(spark, folder, whole_file_bytes)) == plain_records(texts)
+    assert "holds _b.txt:" in caplog.text
+    with pytest.raises(HiddenFileError, match="_b.txt"):
+        ingest_folder(spark, folder, str(tmp_path / "out"))
 
 
 def test_each_defect_has_its_reason(spark):
