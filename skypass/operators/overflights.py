@@ -6,8 +6,8 @@ A *hit* is a successful sample whose subpoint lies in a box.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skypass.columns import HIT, RECORD, RECORD_KEY
-from skypass.functions.time import utc_day
+from skypass.columns import HIT, POSITION, RECORD, RECORD_KEY, STATE
+from skypass.functions.time import period_start, utc_day
 from skypass.operators.ephemeris import (
     deep_space_ephemeris,
     ground_track,
@@ -21,6 +21,7 @@ from skypass.operators.near_earth import NEEDS_DEEP_SPACE_MODEL, OK
 from skypass.operators.regions import in_any_region, in_each_region, with_inside_flag
 from skypass.operators.skipping import needed_spans
 from skypass.operators.timegrid import TimeGrid
+from skypass.sources.scratch import materialize
 
 
 def select_hits(samples: DataFrame) -> DataFrame:
@@ -31,12 +32,13 @@ def select_hits(samples: DataFrame) -> DataFrame:
 def _needed_states(
     orbits: DataFrame, grid: TimeGrid, boxes: DataFrame, partitions: int | None, deep_space: bool, every_hit: bool
 ) -> DataFrame:
+    state = STATE if every_hit else POSITION
     if not deep_space:
-        states = span_states(needed_spans(orbits, grid, boxes, partitions, every_hit))
+        states = span_states(needed_spans(orbits, grid, boxes, partitions, every_hit), state=state)
         return states.withColumn("is_deep_space", F.col("error") == NEEDS_DEEP_SPACE_MODEL)
     near, deep = split_by_model(orbits)
-    deep_states = deep_space_ephemeris(deep, grid, partitions=partitions).withColumn("stands_for", F.lit(1))
-    states = span_states(needed_spans(near, grid, boxes, partitions, every_hit)).unionByName(deep_states)
+    deep_states = deep_space_ephemeris(deep, grid, RECORD_KEY, partitions, state).withColumn("stands_for", F.lit(1))
+    states = span_states(needed_spans(near, grid, boxes, partitions, every_hit), state=state).unionByName(deep_states)
     return states.withColumn("is_deep_space", F.col("model") == "deep_space")
 
 
@@ -62,6 +64,7 @@ def flagged_samples(
     """Like :func:`overflights`, but accounts for every sample, with ``error``, ``is_deep_space`` and ``inside``.
 
     A row ``stands_for`` one or more samples that fare alike; see :func:`skypass.operators.skipping.needed_spans`.
+    Without ``every_hit`` the rows are only for counting, and have no velocity.
     """
     states = _needed_states(orbits, grid, boxes, partitions, deep_space, every_hit)
     return with_inside_flag(with_geodetic(states), boxes)
@@ -76,15 +79,17 @@ def count_outcomes(
     orbits: DataFrame, grid: TimeGrid, boxes: DataFrame, partitions: int | None = None, deep_space: bool = False
 ) -> DataFrame:
     """Every record with its exact ``n_hits`` and ``n_failed``. Without ``deep_space`` such samples count as failed."""
+    if not grid.n_ticks:
+        return orbits.selectExpr(*RECORD, "0L AS n_hits", "0L AS n_failed")
     samples = flagged_samples(orbits, grid, boxes, partitions, deep_space, every_hit=False)
     return samples.groupBy(*RECORD).agg(
         count_samples(F.col("inside")).alias("n_hits"), count_samples(F.col("error") != OK).alias("n_failed")
     )
 
 
-def region_hits(orbits: DataFrame, grid: TimeGrid, boxes: DataFrame) -> DataFrame:
-    """One row per record, tick and box in which it is a hit."""
-    return in_each_region(ground_track(orbits, grid), boxes)
+def region_hits(orbits: DataFrame, grid: TimeGrid, boxes: DataFrame, deep_space: bool = False) -> DataFrame:
+    """One row per record, tick and box in which it is a hit, with its position and subpoint."""
+    return in_each_region(ground_track(orbits, grid, deep_space=deep_space, state=POSITION), boxes)
 
 
 def hit_counts(hits: DataFrame, records: DataFrame, *measures: Column) -> DataFrame:
@@ -93,13 +98,28 @@ def hit_counts(hits: DataFrame, records: DataFrame, *measures: Column) -> DataFr
     return records.join(counted.hint("merge"), list(RECORD_KEY), "left").fillna({"n_hits": 0})
 
 
+def _track() -> Column:
+    return F.sort_array(F.collect_list(F.struct(*HIT))).alias("track")
+
+
 def tracks(hits: DataFrame, records: DataFrame) -> DataFrame:
     """Add ``n_hits`` and ``track``, the hits in time order, to every record.
 
-    A track is one row as long as the grid, so this form is for short grids; longer searches keep their hits flat.
+    A track takes about 100 bytes per hit, in one row. :func:`track_chunks` keeps rows small however many there are.
+    """
+    return hit_counts(hits, records, _track()).withColumn("track", F.coalesce("track", F.array()))
+
+
+def track_chunks(hits: DataFrame, records: DataFrame, chunk_us: int) -> DataFrame:
+    """Like :func:`tracks`, with one row for each period of that length, from ``chunk_ts``, in which a record has hits.
+
+    A record without any has one row, with a null ``chunk_ts`` and an empty track.
     """
-    listed = hit_counts(hits, records, F.sort_array(F.collect_list(F.struct(*HIT))).alias("track"))
-    return listed.withColumn("track", F.coalesce("track", F.array()))
+    chunks = hits.groupBy(*RECORD_KEY, period_start("ts", chunk_us).alias("chunk_ts"))
+    chunks = chunks.agg(F.first("sat_id").alias("sat_id"), F.count("*").alias("n_hits"), _track())
+    chunks = materialize(chunks.select(*RECORD, "chunk_ts", "n_hits", "track"), "track-chunks")
+    unseen = records.join(chunks.select(*RECORD_KEY).distinct(), list(RECORD_KEY), "left_anti")
+    return chunks.union(unseen.selectExpr(*RECORD, "NULL", "0L", "array()"))
 
 
 def summarize_fleet(records: DataFrame, measure: str) -> DataFrame:

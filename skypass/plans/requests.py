@@ -1,15 +1,20 @@
 """Many users' searches as one job. Each request names its own catalogue file, grid, regions and record limit."""
 
+import math
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skypass.columns import BOX, ELEMENTS, HIT
-from skypass.functions import tle
-from skypass.functions.scalars import clamp, is_finite
+from skypass.functions.scalars import is_finite
 from skypass.functions.shapes import Box, envelope, region_status
-from skypass.functions.time import MICROS_PER_DAY, MICROS_PER_SECOND, ceil_div, floor_div
-from skypass.operators.ephemeris import span_track
+from skypass.functions.time import MICROS_PER_DAY, MICROS_PER_SECOND, floor_div
+from skypass.operators.ephemeris import span_states
+from skypass.operators.geodesy import with_geodetic
 from skypass.operators.joins import tiled_join
+from skypass.operators.near_earth import OK, with_model
 from skypass.operators.records import file_records, file_sizes, record_orbits
 from skypass.operators.regions import with_box
 from skypass.operators.timegrid import SPAN, explode_ticks, spread_spans, with_julian_date, with_span
@@ -18,111 +23,171 @@ from skypass.sources.parquet import store
 from skypass.sources.scratch import materialize, scratch_path
 from skypass.sources.tables import read_table
 
-REQUEST_BUCKETS = 8
+REQUEST_HIT_FIELDS = f"request_id bigint, rec_no bigint, sat_id int, {HIT_FIELDS}"
+OUTCOME_FIELDS = (
+    "request_id bigint, status string, n_samples bigint, n_failed bigint, n_near_hits bigint, n_deep_hits bigint"
+)
 
+_SECONDS_PER_DAY = MICROS_PER_DAY // MICROS_PER_SECOND
 _CHUNK_RECORDS = 256
 _REQUESTS_PER_TILE = 4096
 
-# About 70,000 years. Longer steps and spans are cut to it, which keeps tick arithmetic within 64 bits.
-_LONGEST_US = 2.0**61
+# A bucket of stored hits takes about a gigabyte at most.
+_SAMPLES_PER_BUCKET = 10_000_000
+
 
+def _chunk_of(rec_no: str) -> Column:
+    """Files are joined in chunks of records, which splits a large file's key and skips what a limit leaves out."""
+    return floor_div(F.expr(rec_no), _CHUNK_RECORDS)
 
-def _micros(value: Column) -> Column:
-    return F.round(clamp(value, 0.0, _LONGEST_US)).cast("long")
 
+@dataclass(frozen=True)
+class Catalog:
+    """What requests need of the catalogue files: each one's ``n_records``, and the accepted records' orbits."""
 
-def _with_grid(requests: DataFrame) -> DataFrame:
-    """Add ``step_us`` and ``n_ticks``, which is null if the grid is bad."""
-    step, span = F.col("step_seconds"), F.col("span_days")
-    usable = is_finite(step) & is_finite(span) & (F.col("step_us") > 0)
-    n_ticks = F.when(usable, ceil_div(_micros(span * MICROS_PER_DAY), F.greatest("step_us", F.lit(1))))
-    return requests.withColumn("step_us", _micros(step * MICROS_PER_SECOND)).withColumn("n_ticks", n_ticks)
+    sizes: DataFrame
+    orbits: DataFrame
 
+    @classmethod
+    def of(cls, files: DataFrame) -> Self:
+        """From a table of ``source`` and ``content``."""
+        orbits = record_orbits(file_records(files)).withColumn("chunk_no", _chunk_of("rec_no"))
+        return cls(file_sizes(files).drop("n_lines"), orbits)
 
-def _with_grid_span(requests: DataFrame) -> DataFrame:
-    return with_span(requests, F.unix_micros("start_ts"), F.col("step_us"), 0, F.col("n_ticks"))
+    def stored(self) -> Self:
+        """The same, decoded once."""
+        return type(self)(materialize(self.sizes, "file-sizes"), materialize(self.orbits, "orbits"))
 
 
-def _checked(requests: DataFrame, files: DataFrame) -> DataFrame:
-    """Add ``status``, the grid and ``record_limit``, the number of the file's records that the request keeps."""
-    valid_regions = F.forall("regions", lambda corners: region_status(corners) == "ok")
-    status = (
-        F.when(F.col("n_ticks").isNull(), "bad_grid")
-        .when(F.col("n_records").isNull(), "unknown_source")
-        .when(valid_regions, "ok")
-        .otherwise("bad_region")
+def _with_grid(requests: DataFrame) -> DataFrame:
+    """Add ``good_grid``, and ``step_us`` and ``n_ticks``, each null if the grid is bad or it needs more than 64 bits.
+
+    Steps and spans of up to 37 digits are divided exactly, and longer ones as the floating-point numbers they are.
+    """
+    step, span = (F.col(name) for name in ("step_seconds", "span_days"))
+    rounded = {"_step": F.round(step * MICROS_PER_SECOND), "_span": F.greatest(F.round(span * MICROS_PER_DAY), F.lit(0))}
+    whole_step, whole_span = (f"try_cast({name} AS decimal(37, 0))" for name in rounded)
+    ratio = f"if(greatest(_span, _step) < 1e37, _span / _step, span_days / step_seconds * {_SECONDS_PER_DAY})"
+    n_ticks = f"""CASE WHEN NOT good_grid THEN NULL WHEN _span = 0 THEN 0
+        WHEN {ratio} < 9.2e18 THEN coalesce(({whole_span} - 1) div {whole_step} + 1, greatest(ceil({ratio}), 1)) END"""
+    return (
+        requests.withColumns(rounded)
+        .withColumn("good_grid", is_finite(step) & is_finite(span) & (F.col("_step") > 0))
+        .withColumns({"n_ticks": F.expr(n_ticks), "step_us": F.expr(f"try_cast({whole_step} AS bigint)")})
+        .drop(*rounded)
     )
-    sized = _with_grid(requests).join(file_sizes(files).drop("n_lines"), "source", "left")
-    return sized.withColumns({"status": status, "record_limit": F.least("max_records", "n_records")}).drop("n_records")
 
 
-def _chunk_of(rec_no: str) -> Column:
-    """Files are joined in chunks of records, which splits a large file's key and skips what a limit leaves out."""
-    return floor_div(F.expr(rec_no), _CHUNK_RECORDS)
+def _tick_us(tick: str) -> Column:
+    """The instant of a request's tick; null beyond the last that a timestamp can hold, in the year 294247."""
+    return F.expr(f"try_add(unix_micros(start_ts), if({tick} <= 0, 0, try_multiply({tick}, step_us)))")
 
 
-def size_requests(requests: DataFrame, files: DataFrame) -> DataFrame:
-    """Each request's status and, if that is ``ok``, its numbers of ticks, regions, records and samples.
+def check_requests(requests: DataFrame, catalog: Catalog, to_run: bool = False) -> DataFrame:
+    """Add ``status``, the grid, ``record_limit``, and ``n_records`` and ``n_samples`` of the accepted records below it.
 
-    A request looks up only the chunk that holds its last record, which knows how many were accepted before it.
+    A request is ``too_large`` if its samples cannot be counted in 64 bits or, if it is ``to_run``, its last tick is no
+    timestamp. It looks up only the chunk that holds its last record, which knows how many were accepted before it.
     """
     earlier = Window.partitionBy("source").orderBy("chunk_no").rowsBetween(Window.unboundedPreceding, -1)
-    chunks = (
-        file_records(files)
-        .groupBy("source", _chunk_of("rec_no").alias("chunk_no"))
-        .agg(F.collect_list(F.when(tle.is_accepted(), F.col("rec_no"))).alias("accepted"))
-        .withColumn("n_before", F.coalesce(F.sum(F.size("accepted")).over(earlier), F.lit(0)))
+    chunks = catalog.orbits.groupBy("source", "chunk_no").agg(F.collect_list("rec_no").alias("accepted"))
+    chunks = chunks.withColumn("n_before", F.coalesce(F.sum(F.size("accepted")).over(earlier), F.lit(0)))
+
+    valid_regions = F.forall("regions", lambda corners: region_status(corners) == "ok")
+    status = (
+        F.when(~F.col("good_grid"), "bad_grid")
+        .when(F.isnull("record_limit"), "unknown_source")
+        .when(~valid_regions.eqNullSafe(True), "bad_region")
+        .when(F.isnull("n_samples") | F.isnull(_tick_us("n_ticks - 1")) & F.lit(to_run), "too_large")
+        .otherwise("ok")
     )
-    checked = _checked(requests, files).withColumn("chunk_no", _chunk_of("record_limit - 1"))
-    n_records = F.expr("coalesce(n_before + size(filter(accepted, rec_no -> rec_no < record_limit)), 0)")
-    sizes = {
-        "n_ticks": F.col("n_ticks"),
-        "n_regions": F.size("regions"),
-        "n_records": n_records,
-        "n_samples": F.try_multiply(n_records, F.col("n_ticks")),
-    }
-    return checked.join(chunks, ["source", "chunk_no"], "left").select(
-        "request_id", "status", *(F.when(F.col("status") == "ok", size).alias(name) for name, size in sizes.items())
+    return (
+        _with_grid(requests)
+        .join(catalog.sizes, "source", "left")
+        .withColumn("record_limit", F.expr("if(max_records < n_records, max_records, n_records)"))
+        .withColumn("chunk_no", _chunk_of("record_limit - 1"))
+        .join(chunks, ["source", "chunk_no"], "left")
+        .withColumn("n_records", F.expr("coalesce(n_before + size(filter(accepted, n -> n < record_limit)), 0)"))
+        .withColumn("n_samples", F.try_multiply("n_records", "n_ticks"))
+        .withColumn("status", status)
+        .drop("good_grid", "chunk_no", "accepted", "n_before")
     )
 
 
+def size_requests(requests: DataFrame, files: DataFrame) -> DataFrame:
+    """Each request's status and, if that is ``ok``, its numbers of ticks, regions, records and samples."""
+    checked = check_requests(requests, Catalog.of(files)).withColumn("n_regions", F.size("regions"))
+    sizes = (f"if(status = 'ok', {name}, NULL) AS {name}" for name in ("n_ticks", "n_regions", "n_records", "n_samples"))
+    return checked.selectExpr("request_id", "status", *sizes)
+
+
 def expand_grids(requests: DataFrame) -> DataFrame:
-    """One row per request and tick of its grid, with the Julian date."""
-    spans = _with_grid_span(_with_grid(requests)).select("request_id", *SPAN)
-    return with_julian_date(explode_ticks(spread_spans(spans, ["request_id"])))
+    """One row per request and tick of its grid, with the Julian date. Ticks that no timestamp can hold have nulls."""
+    grids = _with_grid(requests).selectExpr("request_id", "start_ts", "step_us AS own_step_us", "n_ticks")
+    ticks = explode_ticks(spread_spans(with_span(grids, 0, 0, 0, F.col("n_ticks")), ["request_id"]))
+    ticks = ticks.withColumnRenamed("own_step_us", "step_us")
+    return with_julian_date(ticks.select("request_id", "tick", F.timestamp_micros(_tick_us("tick")).alias("ts")))
 
 
-def _request_hits(checked: DataFrame, files: DataFrame) -> DataFrame:
-    """Each request's boxes travel with its orbits, so samples are tested where they are made and never shuffled."""
-    runnable = _with_grid_span(checked.where("status = 'ok' AND record_limit > 0 AND size(regions) > 0"))
+def request_samples(checked: DataFrame, catalog: Catalog, deep_space: bool) -> DataFrame:
+    """Every sample of the requests that are ``ok``, with its ``model``, ``error``, subpoint and whether it ``is_hit``.
+
+    Each request's boxes travel with its orbits, so samples are tested where they are made and never shuffled.
+    """
+    runnable = checked.where("status = 'ok' AND n_samples > 0")
+    runnable = with_span(runnable, F.unix_micros("start_ts"), F.coalesce("step_us", F.lit(1)), 0, F.col("n_ticks"))
     wanted = runnable.withColumn("chunk_no", F.explode(F.sequence(F.lit(0), _chunk_of("record_limit - 1")))).select(
         "request_id", "source", "chunk_no", "record_limit", *SPAN, F.transform("regions", envelope).alias("boxes")
     )
-    orbits = record_orbits(file_records(files)).withColumn("chunk_no", _chunk_of("rec_no"))
     spans = (
-        tiled_join(wanted, orbits, ["source", "chunk_no"], by=["request_id"], tile_rows=_REQUESTS_PER_TILE)
+        tiled_join(wanted, catalog.orbits, ["source", "chunk_no"], by=["request_id"], tile_rows=_REQUESTS_PER_TILE)
         .where("rec_no < record_limit")
         .select("request_id", "rec_no", "sat_id", "boxes", *SPAN, *ELEMENTS)
     )
+    spans = spread_spans(materialize(with_model(spans), "request-spans"), ["request_id", "rec_no"])
     inside = F.exists("boxes", lambda box: Box(*(box[name] for name in BOX)).holds(F.col("lat_deg"), F.col("lon_deg")))
-    track = span_track(spread_spans(materialize(spans, "request-spans"), ["request_id", "rec_no"]))
-    return track.where(inside).select("request_id", "rec_no", "sat_id", *HIT)
+    return with_geodetic(span_states(spans, deep_space=deep_space)).withColumn("is_hit", inside)
 
 
-def run_requests(requests: DataFrame, files: DataFrame, output: str) -> DataFrame:
-    """Store the hits of all sound requests in ``output/hits`` and return them; the rest go to ``output/faulty``."""
-    checked = materialize(_checked(requests, files), "requests")
+def request_hits(samples: DataFrame) -> DataFrame:
+    """The hits among :func:`request_samples`."""
+    return samples.where("is_hit").select("request_id", "rec_no", "sat_id", *HIT)
+
+
+def request_outcomes(checked: DataFrame, samples: DataFrame) -> DataFrame:
+    """Each request's status and, if that is ``ok``, its numbers of samples, of failed ones and of hits by each model."""
+    tests = {
+        "n_failed": f"error != {OK}",
+        "n_near_hits": "is_hit AND model = 'near_earth'",
+        "n_deep_hits": "is_hit AND model = 'deep_space'",
+    }
+    counted = samples.groupBy("request_id").agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in tests.items()))
+    counts = (f"if(status = 'ok', coalesce({name}, 0), NULL) AS {name}" for name in ("n_samples", *tests))
+    return checked.join(counted.hint("merge"), "request_id", "left").selectExpr("request_id", "status", *counts)
+
+
+def run_requests(requests: DataFrame, files: DataFrame, output: str, deep_space: bool = True) -> DataFrame:
+    """Store the hits of all sound requests in ``output/hits`` and return them; the rest go to ``output/faulty``.
+
+    Requests are dealt into as many buckets as their samples call for. Without ``deep_space``, orbits of 225 minutes or
+    more are not searched.
+    """
+    catalog = Catalog.of(files).stored()
+    checked = materialize(check_requests(requests, catalog, to_run=True), "requests")
     checked.where("status != 'ok'").select(*requests.columns, "status").write.parquet(f"{output}/faulty")
-    hits = _request_hits(checked, files).withColumn("bucket", F.pmod("request_id", REQUEST_BUCKETS))
-    return store(hits.sortWithinPartitions("bucket", "request_id"), f"{output}/hits", ["bucket"]).drop("bucket")
+
+    searched = checked.where("status = 'ok' AND size(regions) > 0")
+    n_buckets = math.ceil((searched.agg(F.expr("sum(double(n_samples))")).first()[0] or 1) / _SAMPLES_PER_BUCKET)
+    place = {"n_buckets": F.lit(n_buckets).cast("bigint"), "bucket": F.pmod(F.xxhash64("request_id"), n_buckets)}
+    hits = request_hits(request_samples(searched, catalog, deep_space)).withColumns(place)
+    return store(hits.sortWithinPartitions(*place, "request_id"), f"{output}/hits", [*place]).drop(*place)
 
 
 def read_request_hits(spark: SparkSession, output: str, request_id: int) -> DataFrame:
     """One request's stored hits. Only its bucket is read, and there only the pages that hold it."""
-    schema = f"request_id bigint, rec_no bigint, sat_id int, {HIT_FIELDS}, bucket bigint"
-    hits = spark.read.schema(schema).parquet(f"{output}/hits")
-    wanted = (F.col("bucket") == request_id % REQUEST_BUCKETS) & (F.col("request_id") == request_id)
-    return hits.where(wanted).drop("bucket")
+    hits = spark.read.schema(f"{REQUEST_HIT_FIELDS}, n_buckets bigint, bucket bigint").parquet(f"{output}/hits")
+    wanted = f"bucket = pmod(xxhash64({request_id:d}L), n_buckets) AND request_id = {request_id:d}L"
+    return hits.where(wanted).drop("n_buckets", "bucket")
 
 
 def list_boxes(watch_regions: DataFrame, requests: DataFrame) -> DataFrame:
@@ -150,6 +215,6 @@ def region_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overflight_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all search requests together."""
+    """Run all search requests together, on the near-Earth records."""
     requests, files = read_table(spark, data_dir, "run_requests"), read_table(spark, data_dir, "catalog_files")
-    return run_requests(requests, files, scratch_path(spark, "request-batch"))
+    return run_requests(requests, files, scratch_path(spark, "request-batch"), deep_space=False)

@@ -9,9 +9,9 @@ from skypass.operators.overflights import count_outcomes, flagged_samples
 from skypass.operators.timegrid import TimeGrid
 from skypass.plans import standard
 from skypass.plans.encounters import close_pairs
-from skypass.plans.ephemerides import element_set_epoch_states
+from skypass.plans.ephemerides import element_set_epoch_states, sample_accounting
 from skypass.plans.places import points_in_box
-from skypass.plans.search import forecast_overflights
+from skypass.plans.search import fleet_summary, near_earth_forecast
 from skypass.plans.traffic import region_passes, region_top_visitors
 from skypass.session import session_settings
 
@@ -31,7 +31,7 @@ def flagged_forecast(spark, data_dir):
     return flagged_samples(orbits, standard.FORECAST, boxes)
 
 
-@pytest.mark.parametrize("job", [forecast_overflights, region_passes, flagged_forecast])
+@pytest.mark.parametrize("job", [near_earth_forecast, region_passes, flagged_forecast])
 def test_only_orbits_are_shuffled_and_everything_stays_in_the_jvm(spark, odd_dir, explain, job):
     plan = explain(job(spark, odd_dir))
     assert plan.count("Exchange hashpartitioning") == 1
@@ -41,20 +41,26 @@ def test_only_orbits_are_shuffled_and_everything_stays_in_the_jvm(spark, odd_dir
 
 
 def test_filters_do_not_duplicate_the_model(spark, odd_dir, explain):
-    hits = forecast_overflights(spark, odd_dir)
+    hits = near_earth_forecast(spark, odd_dir)
     filtered = hits.where("alt_km > 500 AND x_km < 0")
     assert explain(filtered).count("SIN(") == explain(hits).count("SIN(") < 25
 
 
 def test_filters_on_the_source_reach_the_scan(spark, odd_dir, explain):
-    assert "EqualTo(source,a)" in explain(forecast_overflights(spark, odd_dir).where("source = 'a'"), "formatted")
+    assert "EqualTo(source,a)" in explain(near_earth_forecast(spark, odd_dir).where("source = 'a'"), "formatted")
     assert "GreaterThanOrEqual(lat_deg,-30.0)" in explain(points_in_box(spark, odd_dir), "formatted")
 
 
-@pytest.mark.parametrize("job", [forecast_overflights, flagged_forecast])
-def test_regions_beyond_the_size_limit_are_not_broadcast(unfriendly_session, odd_dir, explain, job):
+@pytest.mark.parametrize("job", [near_earth_forecast, flagged_forecast])
+def test_regions_beyond_the_size_limit_are_not_broadcast(unfriendly_session, odd_dir, explain, monkeypatch, job):
+    monkeypatch.setattr("skypass.operators.joins._FACTS_PER_TILE", 100)
     plan = explain(job(unfriendly_session, odd_dir))
-    assert "Broadcast" not in plan and "_salt" in plan
+    assert "Broadcast" not in plan and "_tile" in plan
+
+
+@pytest.mark.parametrize("job", [fleet_summary, sample_accounting, region_passes])
+def test_jobs_that_only_count_compute_no_velocity(spark, odd_dir, explain, job):
+    assert not re.search("_kms|v_along", explain(job(spark, odd_dir)))
 
 
 def test_both_sides_of_the_pair_search_share_one_propagation(spark, odd_dir, explain):
@@ -70,7 +76,7 @@ def test_rankings_are_cut_before_the_shuffle(spark, odd_dir, explain):
 def test_generated_methods_are_short_enough_for_the_jit_compiler(spark, odd_dir, explain):
     orbits, boxes = standard.catalog_orbits(spark, odd_dir), standard.watch_boxes(spark, odd_dir)
     for df in (
-        forecast_overflights(spark, odd_dir),
+        near_earth_forecast(spark, odd_dir),
         element_set_epoch_states(spark, odd_dir),
         deep_space_ephemeris(orbits, standard.FORECAST),
         count_outcomes(orbits, TimeGrid.of(standard.START, step_seconds=0.1), boxes),

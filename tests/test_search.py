@@ -3,6 +3,8 @@
 import json
 from dataclasses import asdict
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -106,8 +108,31 @@ def test_tracks_hold_the_hits_in_time_order_and_may_be_empty(spark, folder, tmp_
     assert_same_rows(flat.toArrow(), expected_hits)
     times = [[hit["ts"] for hit in track] for track in listed["track"].to_pylist()]
     assert times == [sorted(track) for track in times] and times.count([]) == 3
-    with pytest.raises(ValueError, match="too many"):
-        track_folder(spark, folder, REGIONS, str(tmp_path / "long"), step_seconds=1, days=5)
+
+
+def test_tracks_at_every_second_of_five_days_come_whole_or_in_chunks(spark, tmp_path):
+    folder = write_texts(tmp_path / "text", {"a.txt": catalog_text([element_lines(), UNUSUAL_ORBITS["underground"]])})
+    whole, chunks = (
+        track_folder(spark, folder, REGIONS[:1], str(tmp_path / f"out{n}"), start=at(), chunk_seconds=n, **LENIENT)
+        for n in (None, 3600)
+    )
+    whole, chunks = whole.orderBy("rec_no").toArrow(), chunks.orderBy("rec_no", "chunk_ts").toArrow()
+    assert whole["n_hits"][0].as_py() > 250_000 and whole["n_hits"][1].as_py() == 0
+    assert chunks["chunk_ts"].to_pylist() == [*(at(hours=hour) for hour in range(120)), None]
+    assert chunks["n_hits"].to_pylist() == pc.list_value_length(chunks["track"]).to_pylist()
+    joined, expected = (pa.Table.from_struct_array(pc.list_flatten(table["track"])) for table in (chunks, whole))
+    assert joined.columns == expected.columns
+
+
+def test_a_count_without_ticks_lists_every_record_with_zeros(spark, folder, tmp_path):
+    counts, summary = count_folder(spark, folder, REGIONS, str(tmp_path / "out"), days=0, strict=False)
+    assert [(row.n_hits, row.n_failed) for row in counts.collect()] == [(0, 0)] * 6 and summary.n_records == 6
+
+
+def test_the_first_records_include_deep_space_by_default(spark, folder, tmp_path):
+    globe, output = [corners(-90, 90, -180, 180)], str(tmp_path / "out")
+    report = search_first_records(spark, f"{folder}/b.txt", globe, output, max_records=3, **THREE_HOURS)
+    assert [row.n_hits for row in report.orderBy("rec_no").collect()] == [180, 0, 180]
 
 
 def test_command_line_search_writes_days_that_are_read_selectively(spark, folder, tmp_path, capsys):

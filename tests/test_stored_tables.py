@@ -12,11 +12,12 @@ from skypass.operators.overflights import overflights
 from skypass.operators.regions import bounding_boxes, region_table
 from skypass.operators.timegrid import TimeGrid
 from skypass.plans.feed import CatalogStore, export_catalog, exported_folder
-from skypass.plans.forecasts import daily_totals, forecast_table, search_by_day, update_forecast
+from skypass.plans.forecasts import daily_totals, forecast_table, roll_forecast, search_by_day, update_forecast
 from skypass.plans.maps import segments
 from skypass.plans.requests import read_request_hits, run_requests, size_requests
 from skypass.sources.scratch import CHECKPOINT_SETTING, scratch_path
 from skypass.sources.tables import read_table
+from skypass.sources.text import read_records
 from skypass.sources.versioned import VersionedTable
 from tests.builders import at, catalog_text, corners, element_lines, element_set, orbits_of, table_of
 from tests.compare import assert_same_rows
@@ -57,7 +58,7 @@ def test_parts_are_replaced_together_and_can_become_empty(spark, tmp_path):
 
 
 def test_a_stopped_search_resumes_at_its_unfinished_day(spark, tmp_path, monkeypatch):
-    orbits = orbits_of(spark, [element_lines(1), element_lines(2, raan=200)])
+    orbits = orbits_of(spark, [element_lines(1), element_lines(2, raan=200), UNUSUAL_ORBITS["geostationary"]])
     boxes = bounding_boxes(region_table(spark, [corners(-20, 60, -100, 100)]))
     stopping = forecast_table(spark, str(tmp_path))
     stop_before_commit(monkeypatch, stopping, after_commits=1)
@@ -67,10 +68,16 @@ def test_a_stopped_search_resumes_at_its_unfinished_day(spark, tmp_path, monkeyp
     table = forecast_table(spark, str(tmp_path))
     assert search_by_day(orbits, THREE_DAYS, boxes, table) == [date(2024, 1, 2), date(2024, 1, 3)]
     assert search_by_day(orbits, THREE_DAYS, boxes, table) == []
-    assert_same_rows(table.read().drop("day", "run_no").toArrow(), overflights(orbits, THREE_DAYS, boxes).toArrow())
+    expected = overflights(orbits, THREE_DAYS, boxes, deep_space=True)
+    assert_same_rows(table.read().drop("day", "run_no").toArrow(), expected.toArrow())
+    assert table.read().where("rec_no = 2").count() == THREE_DAYS.n_ticks
     assert [row.run_no for row in daily_totals(table).orderBy("day").collect()] == [1, 2, 2]
     with pytest.raises(ValueError, match="another grid"):
         search_by_day(orbits, TimeGrid.of(at(), 60, 3), boxes, table)
+    with pytest.raises(ValueError, match="another catalogue"):
+        search_by_day(orbits.where("rec_no > 0"), THREE_DAYS, boxes, table)
+    with pytest.raises(ValueError, match="another set of regions"):
+        search_by_day(orbits, THREE_DAYS, bounding_boxes(region_table(spark, [corners(-20, 61, -100, 100)])), table)
 
 
 def test_a_refresh_replaces_only_the_future_of_changed_objects(spark, tmp_path):
@@ -81,6 +88,7 @@ def test_a_refresh_replaces_only_the_future_of_changed_objects(spark, tmp_path):
         element_set(4, 20, element_lines(epoch=at(hours=5), raan=99), at(hours=6)),
         element_set(5, 30, element_lines(epoch=at(hours=5), motion=18.5), at(hours=6)),
         element_set(6, 10, element_lines(epoch=at(days=-1), raan=99), at(hours=6)),
+        element_set(7, 40, UNUSUAL_ORBITS["geostationary"]),
     ]
     sets = table_of(spark, "element_sets", rows)
     boxes = bounding_boxes(region_table(spark, [corners(-90, 90, -180, 180)]))
@@ -90,10 +98,47 @@ def test_a_refresh_replaces_only_the_future_of_changed_objects(spark, tmp_path):
     for _ in range(2):
         update_forecast(sets, THREE_DAYS, boxes, table, at(days=1.5))
 
-    assert dict(table.read().groupBy("set_id").count().collect()) == {1: 144, 2: 72, 3: 72, 4: 72}
+    assert dict(table.read().groupBy("set_id").count().collect()) == {1: 144, 2: 72, 3: 72, 4: 72, 7: 144}
     assert table.folders()[0] == first_day
 
 
+def test_a_rolling_forecast_recomputes_only_changed_objects_and_new_days(spark, tmp_path, monkeypatch):
+    rows = [
+        element_set(1, 10, UNUSUAL_ORBITS["geostationary"]),
+        *(element_set(2, 20, element_lines()), element_set(3, 20, element_lines(raan=99), at())),
+        element_set(4, 30, element_lines(), at(days=1)),
+    ]
+    sets, table = table_of(spark, "element_sets", rows * 2), forecast_table(spark, str(tmp_path))
+    boxes = bounding_boxes(region_table(spark, [corners(-90, 90, -180, 180)]))
+    roll_forecast(sets, boxes, table, date(2024, 1, 1), 3600, 2)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop_before_commit(patch, table, after_commits=0)
+        roll_forecast(sets, boxes, table, date(2024, 1, 2), 3600, 2)
+    for _ in range(2):
+        roll_forecast(sets, boxes, table, date(2024, 1, 2), 3600, 2)
+    assert sorted(table.read().groupBy("set_id", "day", "model", "run_no").count().collect()) == [
+        (1, date(2024, 1, 2), "deep_space", 1, 24),
+        (1, date(2024, 1, 3), "deep_space", 2, 24),
+        (3, date(2024, 1, 2), "near_earth", 2, 24),
+        (3, date(2024, 1, 3), "near_earth", 2, 24),
+    ]
+
+
+def test_a_merge_writes_only_the_parts_that_change_and_a_replay_nothing(spark, tmp_path):
+    catalog = CatalogStore(spark, str(tmp_path))
+    catalog.merge(table_of(spark, "element_sets", [element_set(k, k, element_lines()) for k in range(200)]))
+    before = set(catalog.current.folders())
+    # Of these, one is new, one is outdated and one is deliberately malformed.
+    batch = [element_set(900, 5, element_lines()), element_set(-1, 6, element_lines()), element_set(901, 7, ("x", "y"))]
+    CatalogStore(spark, str(tmp_path), n_parts=3).merge(table_of(spark, "element_sets", batch))
+    assert len(before) == 16 and len(set(catalog.current.folders()) - before) == 1
+    assert ids(catalog.current.read(), "set_id") == [*range(5), *range(6, 200), 900]
+
+    files = set(tmp_path.rglob("*"))
+    catalog.merge(table_of(spark, "element_sets", batch))
+    assert set(tmp_path.rglob("*")) == files
+
+
 def test_merges_ignore_replays_and_survive_a_stop(spark, tmp_path, monkeypatch):
     # Set 3 is deliberately malformed.
     first = [element_set(1, 10, element_lines()), element_set(2, None, element_lines()), element_set(3, 10, ("x", "y"))]
@@ -118,6 +163,7 @@ def test_an_export_replaces_the_previous_one(spark, tmp_path):
         export_catalog(table_of(spark, "element_sets", [element_set(1, 10, lines)]), str(tmp_path))
     files = Path(exported_folder(spark, str(tmp_path))).glob("*.txt")
     assert "".join(file.read_text() for file in files) == catalog_text([(first, second)])
+    assert read_records(spark, str(tmp_path), strict=True).select("line1", "line2").collect() == [(first, second)]
 
 
 def test_faulty_requests_are_set_aside_and_hits_can_be_read_by_request(spark, odd_dir, tmp_path):
@@ -131,6 +177,17 @@ def test_faulty_requests_are_set_aside_and_hits_can_be_read_by_request(spark, od
     assert_same_rows(one_request, hits.where("request_id = -2").toArrow())
 
 
+def test_requests_search_deep_space_and_those_beyond_the_last_timestamp_are_set_aside(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("skypass.plans.requests._SAMPLES_PER_BUCKET", 24)
+    files = table_of(spark, "catalog_files", [("f", at(), catalog_text([UNUSUAL_ORBITS["geostationary"]]))])
+    grids = [*[(3600, 1)] * 5, (4e12, 1.5e8)]
+    rows = [(k, "f", at(), *grid, [corners(-90, 90, -180, 180)], None, 1) for k, grid in enumerate(grids)]
+    run_requests(table_of(spark, "run_requests", rows), files, str(tmp_path))
+    assert [read_request_hits(spark, str(tmp_path), k).count() for k in range(6)] == [24] * 5 + [0]
+    assert spark.read.parquet(str(tmp_path / "faulty")).select("request_id", "status").collect() == [(5, "too_large")]
+    assert (tmp_path / "hits" / "n_buckets=5").is_dir()
+
+
 def test_segments_hold_every_subpoint_once_and_in_order(spark):
     track = ground_track(orbits_of(spark, [UNUSUAL_ORBITS["perigee underground"]]), TimeGrid.of(at(), 60, 1))
     lines = segments(track).orderBy("segment_no").toArrow()["points"].to_pylist()
