@@ -1,7 +1,5 @@
 """Live jobs on catalogue files and element sets."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from skypass.columns import ELEMENTS
@@ -9,8 +7,10 @@ from skypass.operators.overflights import overflights
 from skypass.operators.records import record_orbits, rejected_records
 from skypass.operators.timegrid import TimeGrid
 from skypass.plans.feed import CatalogStore
-from skypass.sources.text import stream_records
-from skypass.streaming.job import StreamJob, append_to_table, checkpointed
+from skypass.sources.hits import HIT_FIELDS
+from skypass.sources.scratch import materialize
+from skypass.sources.text import WHOLE_FILE_BYTES, records_of_batch, report_hidden_files, stream_file_paths
+from skypass.streaming.job import StreamJob, checkpointed, read_batches, store_batch
 
 
 def watch_catalog_folder(
@@ -19,13 +19,26 @@ def watch_catalog_folder(
     grid: TimeGrid,
     boxes: DataFrame,
     output: str,
-    max_files_per_batch: int | None = None,
+    *,
+    deep_space: bool = True,
+    max_files_per_batch: int = 10_000,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> StreamJob:
-    """Search each text file that arrives in a folder, into ``output/hits`` and ``output/rejected``."""
-    records = stream_records(spark, path, max_files_per_batch)
-    hits = append_to_table(overflights(record_orbits(records), grid, boxes), output, "hits")
-    rejected = append_to_table(rejected_records(records), output, "rejected")
-    return replace(hits, writers=[*hits.writers, *rejected.writers])
+    """Search each text file that arrives in a folder, into ``output/hits`` and ``output/rejected``.
+
+    The stream carries only the new files' paths. The batch reader opens them, and splits the large ones over many tasks.
+    """
+
+    def search(batch: DataFrame, batch_no: int) -> None:
+        report_hidden_files(spark, path)
+        records = records_of_batch(batch, whole_file_bytes)
+        store_batch(rejected_records(records), f"{output}/rejected", batch_no)
+        orbits = materialize(record_orbits(records), "orbits")
+        store_batch(overflights(orbits, grid, boxes, deep_space=deep_space), f"{output}/hits", batch_no)
+
+    writer = checkpointed(stream_file_paths(spark, path, max_files_per_batch), output, "hits").foreachBatch(search)
+    fields = f"source string, rec_no bigint, sat_id int, {HIT_FIELDS}"
+    return StreamJob(spark, writer, lambda: read_batches(spark, f"{output}/hits", fields))
 
 
 def maintain_catalog(sets: DataFrame, output: str) -> StreamJob:
@@ -37,6 +50,6 @@ def maintain_catalog(sets: DataFrame, output: str) -> StreamJob:
     writer = checkpointed(sets.where("set_id IS NOT NULL"), output, "current")
     return StreamJob(
         sets.sparkSession,
-        [writer.foreachBatch(lambda batch, _: catalog.merge(batch))],
+        writer.foreachBatch(lambda batch, _: catalog.merge(batch)),
         lambda: catalog.current.read().select("object_id", "set_id", "received_at", *ELEMENTS),
     )

@@ -7,17 +7,21 @@ before that instant has been delivered.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skypass.functions.time import MICROS_PER_SECOND, instant
+from skypass.functions.time import MICROS_PER_DAY, MICROS_PER_SECOND, instant
 from skypass.operators.fixes import MAX_DELAY_US, fix_status, narrowed
 from skypass.sources.tables import SCHEMAS
 
 # A timely fix is at most an hour older than the newest one before it. The extra second keeps one exactly that old.
 _TIMELY_HORIZON = f"{MAX_DELAY_US // MICROS_PER_SECOND + 1} seconds"
 
+# Spark's watermarks start in 1970 and would drop anything earlier, so they follow a clock on which the year 1 is later
+# than that. Its lead is a multiple of every usual window length, which keeps windows aligned.
+_CLOCK_LEAD_US = 720_720 * MICROS_PER_DAY
+
 
 def read_feed(spark: SparkSession, path: str, table: str, max_files_per_batch: int | None = None) -> DataFrame:
     """A folder as a stream, with the declared schema of the standard ``table``."""
@@ -37,25 +41,23 @@ def timely_or_heartbeat(fixes: DataFrame) -> DataFrame:
     return fixes.where(F.col("fix_id").isNull() | (fix_status() == "ok"))
 
 
-def _by_measuring_time(fixes: DataFrame) -> DataFrame:
-    """Narrowed timely fixes and heartbeats, with a watermark on ``ts`` that no timely fix can fall behind."""
-    clocked = timely_or_heartbeat(fixes).withColumn("ts", F.coalesce("ts", "received_at"))
-    return narrowed(clocked).withWatermark("ts", _TIMELY_HORIZON)
-
+def with_clock(stream: DataFrame, ts: Column | str, disorder: str) -> DataFrame:
+    """Add ``clock``, which follows ``ts`` and has a watermark that stays ``disorder`` behind."""
+    clock = F.timestamp_micros(F.unix_micros(ts) + _CLOCK_LEAD_US)
+    return stream.withColumn("clock", clock).withWatermark("clock", disorder)
 
-def timely_fixes(fixes: DataFrame) -> DataFrame:
-    """Each usable, timely fix once, as soon as it arrives."""
-    return _by_measuring_time(fixes).dropDuplicates(["fix_id", "ts"]).where("fix_id IS NOT NULL")
 
+def time_at(clock_us: Column) -> Column:
+    """The instant at which the clock shows so many microseconds."""
+    return F.timestamp_micros(clock_us - _CLOCK_LEAD_US)
 
-def settled(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, held back until the watermark has passed it, so that batches follow in event time.
 
-    The waiting rows are keyed by themselves, which spreads them evenly however they are spread over objects.
-    """
-    return stream.groupBy(*stream.columns).count().drop("count")
+def by_measuring_time(fixes: DataFrame) -> DataFrame:
+    """Narrowed timely fixes and heartbeats, with a ``clock`` on ``ts`` whose watermark no timely fix can fall behind."""
+    timed = timely_or_heartbeat(fixes).withColumn("ts", F.coalesce("ts", "received_at"))
+    return with_clock(narrowed(timed), "ts", _TIMELY_HORIZON)
 
 
-def settled_fixes(fixes: DataFrame) -> DataFrame:
-    """Usable, timely fixes and heartbeats, each once, in batches that follow each other in ``ts``."""
-    return settled(_by_measuring_time(fixes))
+def timely_fixes(fixes: DataFrame) -> DataFrame:
+    """Each usable, timely fix once, as soon as it arrives."""
+    return by_measuring_time(fixes).dropDuplicates(["fix_id", "clock"]).where("fix_id IS NOT NULL")

@@ -1,44 +1,56 @@
 """Live jobs on the position feed. Each takes streams from :func:`skypass.streaming.feeds.read_feed`."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skypass.columns import ELEMENTS
+from skypass.functions import tle
 from skypass.functions.time import utc_day
 from skypass.operators.ephemeris import states_at
-from skypass.operators.fixes import clean_frame, fix_status, in_inertial_frame, miss_km, narrowed, with_subpoint
+from skypass.operators.fixes import (
+    MEASURED,
+    clean_frame,
+    fix_status,
+    in_inertial_frame,
+    miss_km,
+    narrowed,
+    with_subpoint,
+)
 from skypass.operators.geodesy import with_geodetic
+from skypass.operators.partitioning import spread
 from skypass.operators.regions import in_each_region, with_inside_flag
-from skypass.operators.timeline import with_neighbours
-from skypass.operators.versions import newest, object_sets, with_version_known
-from skypass.streaming.feeds import settled, settled_fixes, timely_fixes, timely_or_heartbeat
-from skypass.streaming.job import StreamJob, append_to_table, fold_batches
+from skypass.sources.daily import append_new_rows, read_days
+from skypass.streaming.feeds import by_measuring_time, time_at, timely_fixes, timely_or_heartbeat, with_clock
+from skypass.streaming.job import StreamJob, append_to_table, checkpointed
+from skypass.streaming.ordering import changes_of_side, in_clock_order, with_known_set
 
 # Spark merges each task's fixes into partial sessions before it shuffles them by object.
 _MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
-def ingest_fixes(fixes: DataFrame, output: str, disorder: str = "1 hour") -> StreamJob:
+def ingest_fixes(fixes: DataFrame, output: str) -> StreamJob:
     """Store each fix once: sound ones with their subpoint in ``output/fixes``, the rest in ``output/quarantine``.
 
-    A repeated delivery carries its first ``received_at``, so a fix is remembered only until the feed has moved on by
-    ``disorder``, the most that files may be out of order. The job's result counts both tables by day and status.
+    Repeats are looked up in the stored day that they would belong to, so there is no watermark and no fix is too late.
+    The job's result counts both tables by day and status.
     """
+    spark, tables = fixes.sparkSession, (f"{output}/fixes", f"{output}/quarantine")
     labelled = fixes.where("fix_id IS NOT NULL").withColumn("status", fix_status())
-    sound, other = (
-        labelled.where(side).withWatermark("received_at", disorder).dropDuplicates(["fix_id", "received_at"])
-        for side in ("status = 'ok'", "status != 'ok'")
-    )
-    located = with_geodetic(sound.withColumn("frame", clean_frame()), F.col("frame")).withColumn("day", utc_day("ts"))
-    tables = append_to_table(located, output, "fixes", ["day"]), append_to_table(other, output, "quarantine")
+
+    def store(batch: DataFrame, _: int) -> None:
+        located = with_geodetic(batch.where("status = 'ok'").withColumn("frame", clean_frame()), F.col("frame"))
+        append_new_rows(located, tables[0], "fix_id", utc_day("ts"))
+        append_new_rows(batch.where("status != 'ok'"), tables[1], "fix_id", utc_day("received_at"))
 
     def counts() -> DataFrame:
-        stored, quarantined = (table.result().select(utc_day("received_at").alias("day"), "status") for table in tables)
-        return stored.unionByName(quarantined).groupBy("day", "status").agg(F.count("*").alias("n_fixes"))
+        stored, quarantined = (read_days(spark, path, labelled.schema) for path in tables)
+        by_day = stored.union(quarantined).groupBy(utc_day("received_at").alias("day"), "status")
+        return by_day.agg(F.count("*").alias("n_fixes"))
 
-    return StreamJob(fixes.sparkSession, [writer for table in tables for writer in table.writers], counts)
+    return StreamJob(spark, checkpointed(labelled, output, "fixes").foreachBatch(store), counts)
 
 
 def monitor_regions(
@@ -50,13 +62,14 @@ def monitor_regions(
     """
     per_object = (
         in_each_region(with_subpoint(timely_fixes(fixes)), boxes)
-        .groupBy(F.window("ts", length, slide), "region_id", "object_id")
+        .groupBy(F.window("clock", length, slide), "region_id", "object_id")
         .agg(F.count("*").alias("n"), F.min("alt_km").alias("lowest"))
     )
     per_region = per_object.groupBy("window", "region_id").agg(
         F.sum("n").alias("n_fixes"), F.count("*").alias("n_objects"), F.min("lowest").alias("min_alt_km")
     )
-    windows = per_region.selectExpr("region_id", "window.start AS window_start", "n_fixes", "n_objects", "min_alt_km")
+    start = time_at(F.unix_micros("window.start")).alias("window_start")
+    windows = per_region.select("region_id", start, "n_fixes", "n_objects", "min_alt_km")
     return append_to_table(windows, output, "windows")
 
 
@@ -64,7 +77,7 @@ def collect_arcs(fixes: DataFrame, output: str, silence: str = "300 seconds") ->
     """Append each object's tracking arcs to ``output/arcs``. A pause longer than ``silence`` ends an arc."""
     arcs = (
         with_subpoint(timely_fixes(fixes))
-        .groupBy("object_id", F.session_window("ts", silence))
+        .groupBy("object_id", F.session_window("clock", silence))
         .agg(
             F.min("ts").alias("start_ts"),
             F.max("ts").alias("end_ts"),
@@ -79,40 +92,49 @@ def collect_arcs(fixes: DataFrame, output: str, silence: str = "300 seconds") ->
 def detect_crossings(fixes: DataFrame, boxes: DataFrame, output: str) -> StreamJob:
     """Append an event to ``output/events`` whenever an object enters or leaves the boxes. Objects start outside.
 
-    A fix is judged once no earlier one can still arrive. The state is each object's last fix.
+    A fix is judged once no earlier one can still arrive. The state is each object's last fix and those still waiting.
     """
+    located = with_inside_flag(with_subpoint(by_measuring_time(fixes)), boxes)
+    sides = located.select("object_id", "clock", "fix_id", "inside").fillna({"fix_id": 0})
+    fields = "fix_id bigint, clock bigint, inside boolean, previous_clock bigint"
+    events = in_clock_order(sides, changes_of_side, fields).select(
+        "fix_id",
+        "object_id",
+        time_at(F.col("clock")).alias("ts"),
+        F.expr("if(inside, 'enter', 'exit') AS event"),
+        time_at(F.nullifzero("previous_clock")).alias("prev_ts"),
+    )
+    return append_to_table(events, output, "events")
 
-    def step(batch: DataFrame, last_fixes: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-        located = with_inside_flag(with_subpoint(batch.where("fix_id IS NOT NULL")), boxes)
-        sides = located.select("object_id", "ts", "fix_id", "inside", F.lit(True).alias("is_new"))
-        if last_fixes is not None:
-            sides = sides.unionByName(last_fixes.withColumn("is_new", F.lit(False)))
-        events = (
-            with_neighbours(sides, "object_id", ["ts", "fix_id"], ["inside"])
-            .where("is_new AND inside != coalesce(previous.inside, false)")
-            .selectExpr("fix_id", "object_id", "ts", "if(inside, 'enter', 'exit') AS event", "previous.ts AS prev_ts")
-        )
-        latest = sides.groupBy("object_id").agg(F.max(F.struct("ts", "fix_id", "inside")).alias("last"))
-        return events, latest.select("object_id", "last.*")
 
-    return fold_batches(settled_fixes(fixes), output, "events", step)
+def _with_known_version(fixes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each timely fix, in the inertial frame, with the version of its object that was known on its arrival."""
+    measured = in_inertial_frame(narrowed(timely_or_heartbeat(fixes), "received_at"))
+    measured = with_clock(measured.withColumn("ts", F.unix_micros("ts")), "received_at", "1 second")
+
+    # A rejected set loses its object, like a heartbeat, so that it still tells how far its feed has come.
+    sound = sets.withColumns({name: F.when(tle.is_accepted(), F.col(name)) for name in ("object_id", *tle.LINES)})
+    decoded = sound.select("*", *map(tle.field, ELEMENTS)).withColumn("epoch", F.unix_micros("epoch"))
+    decoded = with_clock(decoded, "received_at", "1 second")
+
+    of_fix, of_set = ["fix_id", "ts", *MEASURED], ["set_id", *ELEMENTS]
+    first, second = (
+        feed.selectExpr("object_id", "clock", f"{feed is measured} AS is_fix", *own, *(f"0 AS {name}" for name in other))
+        for feed, own, other in ((measured, of_fix, of_set), (decoded, of_set, of_fix))
+    )
+    both = first.unionByName(second)
+    step = partial(with_known_set, fix_fields=of_fix, set_fields=of_set)
+    matched = in_clock_order(both, step, both.select(*of_fix, *of_set).schema.toNullable().toDDL())
+    return matched.withColumns({name: F.timestamp_micros(name) for name in ("ts", "epoch")})
 
 
 def alert_on_residuals(fixes: DataFrame, sets: DataFrame, output: str, max_miss_km: float = 25) -> StreamJob:
     """Append to ``output/alerts`` each fix that is too far from where the orbit known on its arrival puts the object.
 
     A row is handled once both feeds have moved past its ``received_at``, so a lagging feed delays alerts but never
-    changes them. After a restart Spark waits to hear from both feeds again. The state is each object's current version.
+    changes them. After a restart Spark waits to hear from both feeds again. The state is each object's current version
+    and the rows still waiting.
     """
-    measured = in_inertial_frame(narrowed(timely_or_heartbeat(fixes), "received_at"))
-    first, second = (feed.withWatermark("received_at", "1 second") for feed in (measured, sets.drop("provider")))
-
-    def step(batch: DataFrame, versions: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-        known = object_sets(batch).select("object_id", "received_at", "set_id", *ELEMENTS)
-        if versions is not None:
-            known = known.unionByName(versions)
-        predicted = states_at(with_version_known(batch.where("fix_id IS NOT NULL").select(*measured.columns), known))
-        alerts = predicted.select("fix_id", "object_id", "ts", "set_id", miss_km().alias("miss_km"))
-        return alerts.where(F.col("miss_km") > max_miss_km), newest(known)
-
-    return fold_batches(settled(first.unionByName(second, allowMissingColumns=True)), output, "alerts", step)
+    predicted = states_at(spread(_with_known_version(fixes, sets), ["fix_id"]))
+    alerts = predicted.select("fix_id", "object_id", "ts", "set_id", miss_km().alias("miss_km"))
+    return append_to_table(alerts.where(F.col("miss_km") > max_miss_km), output, "alerts")

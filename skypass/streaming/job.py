@@ -1,46 +1,48 @@
 """How streaming jobs are run and how they write. All keep checkpoints under their output, and resume from there."""
 
+import logging
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skypass.session import session_settings
-from skypass.sources.versioned import VersionedTable
+from skypass.sources.folder import Folder
+from skypass.sources.parquet import write_table
 
-# Takes a batch and the state before it, which is None at first. Returns the batch's results and the state after it.
-Step = Callable[[DataFrame, DataFrame | None], tuple[DataFrame, DataFrame]]
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """Streaming queries that belong together, and ``result``, which reads what they have stored so far."""
+    """A streaming query, and ``result``, which reads what it has stored so far."""
 
     spark: SparkSession
-    writers: Sequence[DataStreamWriter]
+    writer: DataStreamWriter
     result: Callable[[], DataFrame]
     settings: Mapping[str, str] = field(default_factory=dict)
 
-    def _start(self, **trigger: Any) -> list[StreamingQuery]:
+    def _start(self, **trigger: Any) -> StreamingQuery:
         with session_settings(self.spark, self.settings):
-            return [writer.trigger(**trigger).start() for writer in self.writers]
+            return self.writer.trigger(**trigger).start()
 
-    def start(self, interval: str = "1 minute") -> list[StreamingQuery]:
-        """Run until the returned queries are stopped, looking for new input at the interval."""
+    def start(self, interval: str = "1 minute") -> StreamingQuery:
+        """Run until the returned query is stopped, looking for new input at the interval."""
         return self._start(processingTime=interval)
 
     def catch_up(self) -> None:
-        """Process everything that has arrived, then stop."""
-        queries = self._start(availableNow=True)
+        """Process everything that has arrived, then stop. Warns of rows that came too far out of order to count."""
+        query = self._start(availableNow=True)
         try:
-            for query in queries:
-                query.awaitTermination()
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
+        operators = (operator for progress in query.recentProgress for operator in progress.stateOperators)
+        if n_late := sum(operator.numRowsDroppedByWatermark for operator in operators):
+            log.warning("%d rows arrived after their results had been written, and were not counted", n_late)
 
 
 def checkpointed(stream: DataFrame, output: str, name: str) -> DataStreamWriter:
@@ -48,38 +50,26 @@ def checkpointed(stream: DataFrame, output: str, name: str) -> DataStreamWriter:
     return stream.writeStream.outputMode("append").option("checkpointLocation", f"{output}/checkpoints/{name}")
 
 
-def append_to_table(stream: DataFrame, output: str, name: str, partition_by: Sequence[str] = ()) -> StreamJob:
+def append_to_table(stream: DataFrame, output: str, name: str) -> StreamJob:
     """Append every row to the Parquet table ``output/name`` exactly once."""
     spark, path = stream.sparkSession, f"{output}/{name}"
-    writer = checkpointed(stream, output, name).format("parquet").option("path", path).partitionBy(*partition_by)
-    return StreamJob(spark, [writer], lambda: spark.read.schema(stream.schema).parquet(path))
+    writer = checkpointed(stream, output, name).format("parquet").option("path", path)
+    return StreamJob(spark, writer, lambda: spark.read.schema(stream.schema).parquet(path))
 
 
-def fold_batches(stream: DataFrame, output: str, name: str, step: Step) -> StreamJob:
-    """Run ``step`` on every batch, append its results to ``output/name`` and keep its state in ``output/state``.
+def store_batch(rows: DataFrame, path: str, batch_no: int) -> DataFrame:
+    """Write a batch's rows as the folder ``batch_no=N`` of a plain Parquet table, unless it is there; return them.
 
-    State in a table, rather than per key in the state store, lets a step use operators that split a busy object over
-    many tasks. Results are committed before the state, so a batch that is run again replaces its own results.
+    The folder is written under a hidden name and then renamed, so a batch that is run again never shows twice.
     """
-    spark = stream.sparkSession
-    results = VersionedTable(spark, f"{output}/{name}", part_column="batch_no")
-    state = VersionedTable(spark, f"{output}/state")
+    table, name = Folder(rows.sparkSession, path), f"batch_no={batch_no}"
+    if not table.has(name):
+        draft = f".draft-{uuid.uuid4().hex}"
+        write_table(rows, f"{table.path}/{draft}")
+        table.rename(draft, name)
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{table.path}/{name}")
 
-    def process(batch: DataFrame, batch_no: int) -> None:
-        batch.persist()
-        try:
-            # Counting runs every partition, which the stateful operators upstream need in order to commit.
-            if batch.count() and batch_no > state.notes.get("batch_no", -1):
-                found, after = step(batch, state.read() if state.exists else None)
-                results.replace(found.withColumn("batch_no", F.lit(batch_no)), [batch_no])
-                state.replace(after, batch_no=batch_no)
-        finally:
-            batch.unpersist()
-
-    def result() -> DataFrame:
-        if results.exists:
-            return results.read().drop("batch_no")
-        nothing_yet, _ = step(spark.createDataFrame([], stream.schema), None)
-        return nothing_yet
 
-    return StreamJob(spark, [checkpointed(stream, output, name).foreachBatch(process)], result)
+def read_batches(spark: SparkSession, path: str, fields: str) -> DataFrame:
+    """All that :func:`store_batch` has written to a table with these fields."""
+    return spark.read.schema(fields).parquet(Folder(spark, path).create()).drop("batch_no")
