@@ -53,7 +53,8 @@ _PROOFS = {
 def proven_spans(text: str) -> list[tuple[str, int, int]]:
     """Kind, start and end of the leftmost matches of each kind that pass its check, by start and then kind."""
     kinds = KINDS if "@" in text else KINDS[1:]
-    found = [(kind, *match.span()) for kind in kinds for match in _FORMS[kind].finditer(text) if _PROOFS[kind](match[0])]
+    matches = ((kind, match) for kind in kinds for match in _FORMS[kind].finditer(text))
+    found = [(kind, *match.span()) for kind, match in matches if _PROOFS[kind](match[0])]
     return sorted(found, key=lambda span: span[1])
 
 

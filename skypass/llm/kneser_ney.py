@@ -55,7 +55,7 @@ _SHARES = "doc_id bigint, lang string, n_ngrams bigint, weight bigint"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` has ``lang``, the packed ``ngram`` and its ``weight``. N-gram 0, the empty one, ends in every token."""
+    """``weights`` has ``lang``, the packed ``ngram`` and its ``weight``. The empty n-gram, 0, ends in every token."""
 
     order: int
     vocabulary: dict[str, int]

@@ -40,7 +40,8 @@ def _size_band(size: Column) -> Column:
 
 def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
     table = spark.createDataFrame(list(templates), "license string, text string")
-    return materialize(_with_bigrams(table, _words(F.col("text"))).selectExpr("license", "bigrams AS wording"), "wording")
+    wordings = _with_bigrams(table, _words(F.col("text"))).selectExpr("license", "bigrams AS wording")
+    return materialize(wordings, "wordings")
 
 
 def _stretches(docs: DataFrame, wordings: DataFrame, least_share: float) -> DataFrame:
@@ -63,7 +64,7 @@ def _stretches(docs: DataFrame, wordings: DataFrame, least_share: float) -> Data
 
 
 def license_matches(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_dice: float = 0.8) -> DataFrame:
-    """``doc_id``, ``first_line``, ``last_line`` (from 0), ``license`` and ``dice`` of each stretch that fits a template.
+    """``doc_id``, ``first_line``, ``last_line`` (from 0), ``license`` and ``dice`` of each matching stretch.
 
     A stretch gets its best template's licence, on a tie the first by name. Templates need at least two words.
     """

@@ -105,11 +105,11 @@ def kept_lines(text: Column, keep_runs: Column) -> Column:
 
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """The documents with only the lines that their bitmaps keep. Those that lose no line, or have none, are unchanged."""
+    """The documents with only the lines that their bitmaps keep. Those without a bitmap are unchanged."""
     joined, bitmap = with_decisions(docs, bitmaps.where("n_dropped > 0").select("doc_id", "keep_runs"), "left")
     return with_text(joined, kept_lines(F.col("text"), F.col(bitmap)["keep_runs"])).drop(bitmap)
 
 
 def drop_shared_lines(docs: DataFrame, min_length: int = 10) -> DataFrame:
-    """The documents, with all their columns, after :func:`line_keep_bitmaps`. One that loses every line stays, empty."""
+    """The documents, with all their columns, after :func:`line_keep_bitmaps`. One that loses all lines stays, empty."""
     return apply_bitmaps(one_row_per_id(docs), line_keep_bitmaps(docs, min_length))

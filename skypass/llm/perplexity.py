@@ -1,4 +1,4 @@
-"""A quality classifier: documents that a model of trusted text finds far more surprising than most in their language go.
+"""A quality classifier: a document goes if a model of trusted text finds it far more surprising than most.
 
 The limit is a fence above each language's upper quartile of log-perplexity (Tukey, 1977). Cutting at a quantile itself
 would discard a fixed share of any corpus, however clean.
@@ -38,7 +38,8 @@ def classify_by_perplexity(
     left out, a repeated id counts once, other columns are ignored, and no rows give no rows.
     """
     scores = score_texts(one_row_per_id(docs), model)
-    scores = materialize(scores.withColumn("log_perplexity", F.expr("if(n_tokens > 0, log_perplexity, NULL)")), "scores")
+    scores = scores.withColumn("log_perplexity", F.expr("if(n_tokens > 0, log_perplexity, NULL)"))
+    scores = materialize(scores, "scores")
     quartiles = materialize(exact_percentiles(scores, "lang", "log_perplexity", _QUARTILES), "quartiles")
 
     limit = F.col("upper") + fence * F.greatest(F.col("upper") - F.col("lower"), F.lit(_LEAST_SPREAD))

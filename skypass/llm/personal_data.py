@@ -95,7 +95,6 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, settings
     """
     found = describe_texts(one_row_per_id(docs), lambda text: (mentions(text.decode(errors="replace")),), _MENTIONS)
     found = found.select("doc_id", F.inline_outer("mentions"))
-    # The values themselves are never written to the working folder.
     found = materialize(found.select("doc_id", "kind", "start", "end", "patterns", _instance()), "mentions")
 
     graph = materialize(found.select("instance", F.explode("patterns").alias("pattern")).distinct(), "pattern-graph")
@@ -107,5 +106,6 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, settings
     spans = lookup_join(found.drop("patterns"), known, ["instance"], salt=["doc_id", "start"], how="left")
     kind = F.coalesce("kind", "learned_kind")
     span = F.struct(kind.alias("kind"), "start", "end", "confidence", F.col("kind").isNotNull().alias("proven"))
-    in_order = F.when(kind.isNotNull(), F.struct("start", F.array_position(F.lit(list(KINDS)), kind), span.alias("span")))
+    kind_no = F.array_position(F.lit(list(KINDS)), kind)
+    in_order = F.when(kind.isNotNull(), F.struct("start", kind_no, span.alias("span")))
     return spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(in_order))["span"].alias("spans"))

@@ -27,7 +27,7 @@ _NO_PIECE = -1
 _OUTPUT = ""
 
 # Ways to cut a text, finest first: the pairs of characters that are parted, and the pattern of a segment. Cuts come
-# before a run of spaces, and in the finest way also after a line feed and between a Latin letter and a punctuation mark.
+# before a run of spaces, and in the finest way also after a line feed and between a Latin letter and punctuation.
 _SEGMENTATIONS = {
     r"(?s)[^ ] |\n.|[A-Za-zÀ-ɏ][.,;:!?]": r" *+[A-Za-zÀ-ɏ]++(?=[ .,;:!?])| *+[^ \n]*+\n?",
     "[^ ] ": " *+[^ ]*+",

@@ -31,7 +31,7 @@ def test_sources_get_their_targets_to_within_half_a_small_document(unfriendly_se
     sources = [source for source, n in n_docs.items() for _ in range(n)]
     sizes = [0 if source == "empty" else rng.randrange(20) for source in sources]
     sizes[0] = 900
-    rows = [(k, "w\t" * size or None, "aa", source) for k, (size, source) in enumerate(zip(sizes, sources, strict=True))]
+    rows = [(k, "w\t" * sizes[k] or None, "aa", source) for k, source in enumerate(sources)]
     mix = source_mix(unfriendly_session, write_corpus(tmp_path, documents=rows)).toPandas().sort_values("doc_id")
     assert mix["size"].tolist() == sizes
 
@@ -57,7 +57,7 @@ def test_short_and_long_documents_have_the_same_chance_and_reruns_agree(spark):
 
 
 def test_documents_are_repeated_with_all_their_columns(spark):
-    rows = [(0, "w " * 200_000, "aa", "a"), (1, "two words", None, None), (2, "no weight", "aa", "b"), (3, "", "aa", "a")]
+    rows = [(0, "w " * 200_000, "aa", "a"), (1, "two words"), (2, "no weight", "aa", "b"), (3, "", "aa", "a")]
     docs = with_odd_rows(frame_of(spark, rows))
     mixed = mix_sources(docs, weights_of(spark, {"a": 1, None: 1, "unused": 5}), share=2)
     assert mixed.columns == docs.columns

@@ -9,7 +9,7 @@ from skypass.llm.queries import passage_dedup
 from tests.llm.corpora import Writer, by_id, document_rows, documents_of, with_odd_rows, write_corpus
 
 
-def test_a_passage_pasted_anywhere_is_cut_out_exactly_but_for_its_first_place(unfriendly_session, tmp_path, monkeypatch):
+def test_a_passage_pasted_anywhere_stays_only_in_its_first_place(unfriendly_session, tmp_path, monkeypatch):
     monkeypatch.setattr(passages, "_OCCURRENCES_PER_TILE", 5)
     writer = Writer(lang="bb")
     passage, too_short = f"{writer.prose(2)}\n{writer.prose(3)}", f"{writer.prose(4)} {writer.sentence(9)}"

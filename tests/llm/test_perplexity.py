@@ -99,14 +99,16 @@ def test_unseen_clean_documents_stay_and_junk_goes(spark, model):
 
 def test_odd_rows_tied_scores_and_languages_without_a_model(unfriendly_session, model):
     copies = document_rows([Writer(7).prose(5)] * 9 + [Writer(8).prose(5), None, "", " \n"])
-    docs = with_odd_rows(frame_of(unfriendly_session, [*copies, (20, "### $$$", "zz"), (21, "Ka.", None), (22, "", None)]))
+    foreign = [(20, "### $$$", "zz"), (21, "Ka.", None), (22, "", None)]
+    docs = with_odd_rows(frame_of(unfriendly_session, copies + foreign))
     kept = drop_perplexing(docs, model)
     assert kept.columns == docs.columns
     assert by_id(kept, "kept") == dict.fromkeys([*range(10), 20, 21], "kept")
 
 
 def test_only_documents_labelled_good_and_not_toxic_are_trusted(spark):
-    labels = frame_of(spark, [(0, 1, 0), (0, 1, 0), (1, 1, None), (2, 1, 1), (3, 0, 0), (4, None, 0), (None, 1, 0)], "labels")
+    rows = [(0, 1, 0), (0, 1, 0), (1, 1, None), (2, 1, 1), (3, 0, 0), (4, None, 0), (None, 1, 0)]
+    labels = frame_of(spark, rows, "labels")
     assert by_id(trusted_documents(documents_of(spark, list("abcdef")), labels), "text") == {0: "a", 1: "b"}
 
 

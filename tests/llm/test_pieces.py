@@ -73,12 +73,14 @@ def test_odd_texts_come_back_exactly(spark, model, variant):
     texts = [None, "", " ", "  two  spaces ", "\n\0\t😀漢é", "a" * 200_000, Writer().prose(30_000), "a▁b"]
     encoded = encode_pieces(documents_of(spark, texts), model)
     ids = [None, *variant()[1].encode(texts[1:])]
-    assert by_id(encoded, "piece_ids", "round_trip") == dict(enumerate(zip(ids, [None, *[True] * 6, False], strict=True)))
+    verdicts = [None, *[True] * 6, False]
+    assert by_id(encoded, "piece_ids", "round_trip") == dict(enumerate(zip(ids, verdicts, strict=True)))
     assert by_id(decode_pieces(encoded, model), "text") == dict(enumerate([*texts[:-1], "a b"]))
 
 
 def test_control_unknown_and_broken_ids_decode_to_something(spark, model):
-    lists = spark.createDataFrame([(0, [1, 272, 2]), (1, [272, 0, None, 10**6]), (2, [258])], "doc_id int, piece_ids array<int>")
+    rows = [(0, [1, 272, 2]), (1, [272, 0, None, 10**6]), (2, [258])]
+    lists = spark.createDataFrame(rows, "doc_id int, piece_ids array<int>")
     assert by_id(decode_pieces(lists, model), "text") == {0: "the", 1: "the ⁇  ⁇  ⁇ ", 2: "�"}
 
 

@@ -40,7 +40,8 @@ def test_junk_shared_lines_and_near_copies_go_in_turn(stages):
 
 def test_the_mix_is_encoded_copy_by_copy(stages):
     mixed = sorted(stages[4].select("doc_id", "text").collect())
-    assert [row.doc_id for row in mixed if row.doc_id % 3 != 1] == [k for k in range(90) if k % 3 != 1 for _ in range(3)]
+    tripled = [k for k in range(90) if k % 3 != 1 for _ in range(3)]
+    assert [row.doc_id for row in mixed if row.doc_id % 3 != 1] == tripled
     assert sorted(decode_pieces(stages[5], default_piece_model()).collect()) == mixed
 
 

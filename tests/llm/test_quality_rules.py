@@ -51,7 +51,7 @@ def test_statistics_equal_their_statement(spark, sample_dir, tmp_path):
 
 
 def test_covering_recovers_conjunctions_from_a_sample_of_noisy_labels(spark):
-    rows = spark.range(0, 20_000, 1, 2).selectExpr("id AS doc_id", *(f"rand({k}) AS {name}" for k, name in ((10, "a"), (20, "b"), (30, "c"))))
+    rows = spark.range(0, 20_000, 1, 2).selectExpr("id AS doc_id", "rand(10) AS a", "rand(20) AS b", "rand(30) AS c")
     rows = rows.selectExpr("*", "a > 0.7 AND b < 0.4 OR c < 0.1 AS truth", "truth != (rand(40) < 0.05) AS positive")
     rules = learn_decision_list(rows.where("doc_id < 10000"), ["a", "b", "c"], max_examples=4000)
     wrong = rows.where("doc_id >= 10000").where(rules.first_match().isNotNull() != F.col("truth"))

@@ -37,7 +37,8 @@ def test_tight_bounds_stop_the_search_early_but_not_before_a_tie():
 
 def test_unusable_vectors_take_no_part_and_few_candidates_give_few_rows(spark, tmp_path):
     nan, inf = float("nan"), float("inf")
-    rows = [(0, [0.5, -0.001]), (-50, [1.0, 1.0]), (1, [0.25, 0.25]), (50, None), (100, [None, 1]), (2, [nan, 1]), (3, [inf, 1])]
+    rows = [(0, [0.5, -0.001]), (-50, [1.0, 1.0]), (1, [0.25, 0.25])]
+    rows += [(50, None), (100, [None, 1]), (2, [nan, 1]), (3, [inf, 1])]
     folder = write_corpus(tmp_path, embeddings=rows)
     assert sorted(nearest_embeddings(spark, folder).collect()) == [
         (-50, 1, 1, 32768),
