@@ -1,4 +1,4 @@
-"""Cubic cells and spherical shells, which turn "what is near what" into an equi-join followed by an exact distance test."""
+"""Cubic cells and spherical shells, which turn "what is near what" into an equi-join followed by an exact test."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,7 +53,7 @@ def cells_of_ball(df: DataFrame, centre: Vector, radius: Column | float, size: f
 
 
 def shell_of(radius_km: Column, thickness_km: float) -> Column:
-    """The number of the shell that holds a radius. Shells have that thickness at the surface, and grow with the radius."""
+    """The number of the shell that holds a radius. Shells are that thick at the surface, and grow with the radius."""
     return F.floor(F.log(clamp(radius_km, WGS72_RADIUS_KM, _OUTERMOST_SHELL_KM)) * (WGS72_RADIUS_KM / thickness_km))
 
 

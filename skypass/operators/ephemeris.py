@@ -159,4 +159,5 @@ def ephemeris_at(
     orbits: DataFrame, times: DataFrame, key: Sequence[str] = RECORD_KEY, state: Sequence[str] = STATE
 ) -> DataFrame:
     """The states of the near-Earth orbits with ``ts`` at each distinct ``instant`` of a table."""
-    return near_earth.with_state(prepared_at(orbits, times, key).withColumnRenamed("instant", "ts"), state).drop("epoch")
+    samples = prepared_at(orbits, times, key).withColumnRenamed("instant", "ts")
+    return near_earth.with_state(samples, state).drop("epoch")

@@ -67,7 +67,7 @@ def lookup_join(
     """Join a large table to a narrow lookup table that has few, heavily used keys.
 
     The lookup table is counted, unless ``lookup_rows`` bounds it, and broadcast if it is small. Otherwise the facts
-    of each hot key are dealt into tiles by a hash of their ``salt`` columns, and only that key's lookup rows are copied.
+    of each hot key are dealt into tiles by a hash of their ``salt`` columns, and only its lookup rows are copied.
     """
     return _join(*_lookup_sides(facts, lookup, keys, salt, lookup_rows), condition, how).drop("_tile")
 

@@ -28,7 +28,8 @@ def _shortlist(fixes: DataFrame, orbits: DataFrame, max_distance_km: float) -> D
     slotted = fixes.withColumn("instant", period_start("ts", _SLOT_US))
     cells = F.array(lattice.cell_of(measured), lattice.anywhere_at(norm(measured)))
     placed = slotted.withColumn("period", lattice.period_of(F.unix_micros("ts"))).withColumn("cell", F.explode(cells))
-    swept = lattice.place(below(sweeps(orbits, slotted, _SLOT_US), RADIUS_RANGE_KM[1] + max_distance_km)).drop("instant")
+    swept = below(sweeps(orbits, slotted, _SLOT_US), RADIUS_RANGE_KM[1] + max_distance_km)
+    swept = lattice.place(swept).drop("instant")
 
     position, _ = motion_at(F.unix_micros("ts"))
     radial_km = F.greatest(F.col("floor_km") - norm(measured), norm(measured) - F.col("ceiling_km"))

@@ -87,7 +87,7 @@ def _corrected(changes: Sequence[Column]) -> dict[str, Column]:
 
 
 def _bundles(measured: DataFrame, issued: DataFrame, n_objects: int) -> DataFrame:
-    """Lists of a few ``fixes`` of one object in one leg. Of two or more fixes, some are ``held_out`` and some are not."""
+    """Lists of a few ``fixes`` of one object in one leg. Of two or more, some are ``held_out`` and some are not."""
     lot = F.xxhash64("fix_id").cast("double")
     cuts = measured.groupBy("object_id").agg((F.min(lot) + _HELD_OUT_SHARE * (F.max(lot) - F.min(lot))).alias("cut"))
     objects = issued.select("object_id", "epoch").join(cuts, "object_id")
@@ -98,7 +98,8 @@ def _bundles(measured: DataFrame, issued: DataFrame, n_objects: int) -> DataFram
     busy = fixes.groupBy(*leg).agg(F.ceil(F.count("*") / _FIXES_PER_BUNDLE).alias("n")).where("n > 1")
     fixes = lookup_join(fixes, busy, leg, salt=["fix_id"], how="left")
     bundles = fixes.groupBy(*leg, F.xxhash64(*leg, F.pmod(F.hash("fix_id"), F.col("n"))).alias("bundle"))
-    return materialize(bundles.agg(F.collect_list(F.struct("fix_id", "ts", *MEASURED, "held_out")).alias("fixes")), "fixes")
+    listed = F.collect_list(F.struct("fix_id", "ts", *MEASURED, "held_out")).alias("fixes")
+    return materialize(bundles.agg(listed), "bundled-fixes")
 
 
 def _residual() -> Vector:
@@ -120,7 +121,8 @@ def _linearized(bundles: DataFrame, deep_space: bool) -> DataFrame:
     nudges = [F.when(F.col("nudged") == k, _NUDGE).otherwise(0.0) for k in _PARAMETERS]
     bundles = spread(bundles, ["bundle", "is_trial"], partitions_for(bundles, F.size("fixes") * _WORK_PER_FIX))
     variants = bundles.withColumn("nudged", F.explode(F.lit([-1, *_PARAMETERS]))).withColumns(_corrected(nudges))
-    states = successful(leg_states(variants, lambda rows: rows.selectExpr("* EXCEPT (fixes)", "inline(fixes)"), deep_space))
+    states = leg_states(variants, lambda rows: rows.selectExpr("* EXCEPT (fixes)", "inline(fixes)"), deep_space)
+    states = successful(states)
     unnudged = (f"sum(if(nudged < 0, {name}, 0)) AS {name}" for name in (*STATE, *MEASURED))
     derivatives = {
         f"d{c[0]}{k}": f"sum(CASE nudged WHEN {k} THEN {c} WHEN -1 THEN -{c} ELSE 0 END) / {_NUDGE}"
@@ -164,7 +166,9 @@ def _scores_and_steps(linear: DataFrame, n_fits: int) -> DataFrame:
     Fixes are weighted by Tukey's biweight of their miss, so outliers and other objects' arcs have no say.
     """
     among = {"used_km": "used", "held_out_km": "held_out", "all_km": "true"}
-    medians = (F.expr(f"percentile_approx(if({test}, miss_km, NULL), 0.5) AS {name}") for name, test in among.items())
+    # A median keeps a count per distinct value. Five digits bound their number, however many fixes an object has.
+    rounded_km = "exp(rint(ln(miss_km + 1e-9) * 1e5) / 1e5)"
+    medians = (F.expr(f"median(if({test}, {rounded_km}, NULL)) AS {name}") for name, test in among.items())
     scores = linear.groupBy(*_FIT).agg(F.struct(F.count("*").alias("n_works"), *medians).alias("score"))
 
     limit_km = f"{_OUTLIER_MEDIANS} * greatest(score.used_km, {_NOISE_KM})"
@@ -214,7 +218,7 @@ def _evaluations(issued: DataFrame, bundles: DataFrame) -> DataFrame:
 def fit_orbits(versions: DataFrame, fixes: DataFrame) -> DataFrame:
     """One row per object with its elements, corrected where that demonstrably helps. Epochs stay as they are.
 
-    All usable fixes count, however far from the epoch. ``miss_before_km`` and ``miss_after_km`` are their median miss by
+    All usable fixes count, however old the epoch. ``miss_before_km`` and ``miss_after_km`` are their median miss by
     the issued and by the returned elements. ``held_out_before_km`` and ``held_out_after_km`` are that of the held-out
     ones, by the issued elements and by the trial fit. ``status`` is ``corrected`` if the trial fit and the returned
     elements both do better there, and the latter overall. The elements are unchanged if it is ``no_gain``,

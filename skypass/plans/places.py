@@ -70,9 +70,9 @@ def _nearest_within(
     """
     places = questions.select(*_QUESTION, *named(to_inertial(place_position("lat_deg", "lon_deg"), "instant"), _PLACE))
     places = places.withColumn("venue", venue_of(cell_of(vector(_PLACE), cell_km), "instant"))
-    footprint_km = F.sqrt(reach_km**2 - F.col("height_km") ** 2) + 0.01
+    footprint_km = (F.sqrt(reach_km**2 - F.col("height_km") ** 2) + 0.01).alias("footprint_km")
     low = with_geodetic(positions.where(F.col("height_km") <= reach_km), "ecef").select(
-        "ts", *RECORD, *POSITION, *named(place_position("lat_deg", "lon_deg"), _FOOT), footprint_km.alias("footprint_km")
+        "ts", *RECORD, *POSITION, *named(place_position("lat_deg", "lon_deg"), _FOOT), footprint_km
     )
     low = cells_of_ball(low, vector(_FOOT), F.col("footprint_km"), cell_km)
     low = low.select(venue_of("cell", "ts").alias("venue"), "ts", *RECORD, *POSITION)

@@ -65,7 +65,8 @@ def _with_grid(requests: DataFrame) -> DataFrame:
     Steps and spans of up to 37 digits are divided exactly, and longer ones as the floating-point numbers they are.
     """
     step, span = (F.col(name) for name in ("step_seconds", "span_days"))
-    rounded = {"_step": F.round(step * MICROS_PER_SECOND), "_span": F.greatest(F.round(span * MICROS_PER_DAY), F.lit(0))}
+    span_us = F.greatest(F.round(span * MICROS_PER_DAY), F.lit(0))
+    rounded = {"_step": F.round(step * MICROS_PER_SECOND), "_span": span_us}
     whole_step, whole_span = (f"try_cast({name} AS decimal(37, 0))" for name in rounded)
     ratio = f"if(greatest(_span, _step) < 1e37, _span / _step, span_days / step_seconds * {_SECONDS_PER_DAY})"
     n_ticks = f"""CASE WHEN NOT good_grid THEN NULL WHEN _span = 0 THEN 0
@@ -117,7 +118,8 @@ def check_requests(requests: DataFrame, catalog: Catalog, to_run: bool = False)
 def size_requests(requests: DataFrame, files: DataFrame) -> DataFrame:
     """Each request's status and, if that is ``ok``, its numbers of ticks, regions, records and samples."""
     checked = check_requests(requests, Catalog.of(files)).withColumn("n_regions", F.size("regions"))
-    sizes = (f"if(status = 'ok', {name}, NULL) AS {name}" for name in ("n_ticks", "n_regions", "n_records", "n_samples"))
+    names = "n_ticks", "n_regions", "n_records", "n_samples"
+    sizes = (f"if(status = 'ok', {name}, NULL) AS {name}" for name in names)
     return checked.selectExpr("request_id", "status", *sizes)
 
 
@@ -155,13 +157,14 @@ def request_hits(samples: DataFrame) -> DataFrame:
 
 
 def request_outcomes(checked: DataFrame, samples: DataFrame) -> DataFrame:
-    """Each request's status and, if that is ``ok``, its numbers of samples, of failed ones and of hits by each model."""
+    """Each request's status and, if that is ``ok``, its numbers of samples, failed ones and hits by each model."""
     tests = {
         "n_failed": f"error != {OK}",
         "n_near_hits": "is_hit AND model = 'near_earth'",
         "n_deep_hits": "is_hit AND model = 'deep_space'",
     }
-    counted = samples.groupBy("request_id").agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in tests.items()))
+    tallies = (F.expr(f"count_if({test}) AS {name}") for name, test in tests.items())
+    counted = samples.groupBy("request_id").agg(*tallies)
     counts = (f"if(status = 'ok', coalesce({name}, 0), NULL) AS {name}" for name in ("n_samples", *tests))
     return checked.join(counted.hint("merge"), "request_id", "left").selectExpr("request_id", "status", *counts)
 

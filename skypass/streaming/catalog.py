@@ -26,7 +26,7 @@ def watch_catalog_folder(
 ) -> StreamJob:
     """Search each text file that arrives in a folder, into ``output/hits`` and ``output/rejected``.
 
-    The stream carries only the new files' paths. The batch reader opens them, and splits the large ones over many tasks.
+    The stream carries only the new files' paths. The batch reader opens them, and splits large ones over many tasks.
     """
 
     def search(batch: DataFrame, batch_no: int) -> None:

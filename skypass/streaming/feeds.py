@@ -53,7 +53,7 @@ def time_at(clock_us: Column) -> Column:
 
 
 def by_measuring_time(fixes: DataFrame) -> DataFrame:
-    """Narrowed timely fixes and heartbeats, with a ``clock`` on ``ts`` whose watermark no timely fix can fall behind."""
+    """Narrowed timely fixes and heartbeats, with a ``clock`` on ``ts`` whose watermark no timely fix falls behind."""
     timed = timely_or_heartbeat(fixes).withColumn("ts", F.coalesce("ts", "received_at"))
     return with_clock(narrowed(timed), "ts", _TIMELY_HORIZON)
 

@@ -119,8 +119,8 @@ def _with_known_version(fixes: DataFrame, sets: DataFrame) -> DataFrame:
 
     of_fix, of_set = ["fix_id", "ts", *MEASURED], ["set_id", *ELEMENTS]
     first, second = (
-        feed.selectExpr("object_id", "clock", f"{feed is measured} AS is_fix", *own, *(f"0 AS {name}" for name in other))
-        for feed, own, other in ((measured, of_fix, of_set), (decoded, of_set, of_fix))
+        feed.selectExpr("object_id", "clock", f"{is_fix} AS is_fix", *own, *(f"0 AS {name}" for name in other))
+        for feed, is_fix, own, other in ((measured, True, of_fix, of_set), (decoded, False, of_set, of_fix))
     )
     both = first.unionByName(second)
     step = partial(with_known_set, fix_fields=of_fix, set_fields=of_set)

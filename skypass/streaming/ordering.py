@@ -53,7 +53,8 @@ def in_clock_order(stream: DataFrame, step: Step, fields: str) -> DataFrame:
             state.setTimeoutTimestamp(int(waiting["clock"][~is_due].min() // 1000))
 
     schemas = f"object_id bigint, {fields}", "kept binary, waiting binary"
-    return rows.groupBy("object_id").applyInPandasWithState(advance, *schemas, "append", GroupStateTimeout.EventTimeTimeout)
+    timeout = GroupStateTimeout.EventTimeTimeout
+    return rows.groupBy("object_id").applyInPandasWithState(advance, *schemas, "append", timeout)
 
 
 def changes_of_side(last: np.ndarray, fixes: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:

@@ -37,7 +37,8 @@ def serve_requests(requests: DataFrame, files: DataFrame, output: str, deep_spac
 def served_hits(spark: SparkSession, output: str, request_id: int) -> DataFrame:
     """One request's hits. Its outcome tells which batch served it, and only that batch's folder is read."""
     wanted = F.col("request_id") == request_id
-    outcome = spark.read.schema(f"{OUTCOME_FIELDS}, batch_no bigint").parquet(f"{output}/outcomes").where(wanted).first()
+    outcomes = spark.read.schema(f"{OUTCOME_FIELDS}, batch_no bigint").parquet(f"{output}/outcomes")
+    outcome = outcomes.where(wanted).first()
     if outcome is None:
         raise LookupError(f"request {request_id} has not been served")
     return spark.read.schema(REQUEST_HIT_FIELDS).parquet(f"{output}/hits/batch_no={outcome.batch_no}").where(wanted)

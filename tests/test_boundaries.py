@@ -83,7 +83,8 @@ def test_a_hit_on_the_hour_belongs_to_the_hour_that_it_opens(spark):
 
 
 def test_a_hit_in_two_regions_counts_once_in_an_operators_total(spark):
-    hits = hits_of(spark, {(0, 1): [5, 6], (1, 1): [6], (1, 2): [6], (1, 3): [7]}).withColumnRenamed("rec_no", "object_id")
+    ticks = {(0, 1): [5, 6], (1, 1): [6], (1, 2): [6], (1, 3): [7]}
+    hits = hits_of(spark, ticks).withColumnRenamed("rec_no", "object_id")
     objects = table_of(spark, "space_objects", [(1, None, " Acme", None), (2, None, "ACME ", None)])
     assert set(rows_of(operator_totals(hits, objects))) == {
         *(("acme", 0, 2, 1), ("acme", 1, 2, 2), ("acme", None, 3, 2)),
@@ -99,7 +100,8 @@ def test_selection_breaks_ties_by_record_and_stops_when_nothing_is_gained(spark)
 
 
 def test_a_satellite_exactly_at_the_lowest_usable_elevation_is_in_contact(spark):
-    orbits, grid = orbits_of(spark, [element_lines(inclination=90, perigee=0, anomaly=70)]), TimeGrid.of(at(), 60, 0.008)
+    orbits = orbits_of(spark, [element_lines(inclination=90, perigee=0, anomaly=70)])
+    grid = TimeGrid.of(at(), 60, 0.008)
 
     def at_the_pole(*elevations):
         return table_of(spark, "ground_stations", [(k, None, 90, 0, 0, lowest) for k, lowest in enumerate(elevations)])
@@ -145,7 +147,7 @@ def test_a_version_exactly_seven_days_old_is_still_in_the_catalogue(spark):
 def test_the_first_failure_counts_even_if_the_orbit_recovers(spark):
     # With a period of two hours, these orbits are at their perigee, deep underground, at every other tick.
     diving = {"motion": 12.0, "eccentricity": 0.3}
-    pairs = [element_lines(anomaly=180, **diving), element_lines(anomaly=0, **diving), element_lines(), element_lines(motion=1)]
+    pairs = [*(element_lines(anomaly=angle, **diving) for angle in (180, 0)), element_lines(), element_lines(motion=1)]
     ((rec_no, fail_ts, error, last_alt_km),) = rows_of(
         first_failures(orbits_of(spark, pairs), TimeGrid.of(at(), 3600, 0.25)).drop("source", "sat_id")
     )
@@ -184,7 +186,8 @@ def test_a_fix_on_a_regions_edge_is_observed_there(spark):
     sets = table_of(spark, "element_sets", [element_set(1, 7, element_lines())])
     fixes = [position_fix(k, 7, at(microseconds=-k), (7000, 0, 0)) for k in (0, 0, 1)]
     regions = [corners(0, 60, -180, 180), corners(-10, 0, 0, 10), corners(1e-9, 60, -180, 180), corners(-9, -1, 0, 9)]
-    found = region_agreement(table_of(spark, "position_fixes", fixes), sets, bounding_boxes(region_table(spark, regions)))
+    boxes = bounding_boxes(region_table(spark, regions))
+    found = region_agreement(table_of(spark, "position_fixes", fixes), sets, boxes)
     assert rows_of(found) == [(0, 1, 0, 0, 1), (1, 0, 1, 0, 0), (2, 0, 0, 1, 0), (3, 0, 0, 0, None)]
 
 
@@ -203,7 +206,8 @@ def requests_of(spark, grids):
 
 
 def test_ticks_are_counted_exactly_however_long_the_span(spark):
-    grids = [(60, 1e8), (120, 1.1), (7, 1e12), (1e300, 1), (86400e40, 2.5e40), (1e-6, 1e8), (1e-6, 1e300), (1e305, 1e301)]
+    grids = [(60, 1e8), (120, 1.1), (7, 1e12), (1e300, 1), (86400e40, 2.5e40)]
+    grids += [(1e-6, 1e8), (1e-6, 1e300), (1e305, 1e301)]
     files = table_of(spark, "catalog_files", [("f", at(), catalog_text([element_lines()] * 2))])
     assert rows_of(size_requests(requests_of(spark, grids), files).select("request_id", "status", "n_ticks")) == [
         (0, "ok", 144_000_000_000),
@@ -218,5 +222,6 @@ def test_ticks_are_counted_exactly_however_long_the_span(spark):
 
 
 def test_ticks_ages_apart_keep_their_step(spark):
-    ticks = expand_grids(requests_of(spark, [(4e12, 1.5e8)])).select("tick", F.unix_seconds("ts") - int(at().timestamp()))
+    seconds = F.unix_seconds("ts") - int(at().timestamp())
+    ticks = expand_grids(requests_of(spark, [(4e12, 1.5e8)])).select("tick", seconds)
     assert rows_of(ticks) == [(0, 0), (1, 4 * 10**12), (2, 8 * 10**12), (3, None)]

@@ -37,7 +37,8 @@ def samples(spark):
     """Per orbit and reach, the columns at evenly spaced instants of one leg. The middle one's bounds cover them all."""
     offset_us = F.unix_micros(F.lit(at())) - F.unix_micros("epoch")
     within_us = F.least(F.greatest(F.pmod(offset_us, LEG_US), F.col("reach_us")), LEG_US - F.col("reach_us"))
-    legs = orbits_of(spark, hostile_orbits(1200)).select("rec_no", *ELEMENTS, F.floor(offset_us / LEG_US).alias("leg_no"))
+    orbits = orbits_of(spark, hostile_orbits(1200))
+    legs = orbits.select("rec_no", *ELEMENTS, F.floor(offset_us / LEG_US).alias("leg_no"))
     legs = legs.withColumn("reach_us", F.explode(F.lit([200_000, 30_000_000])))
     legs = legs.withColumn("middle_us", F.unix_micros("epoch") + F.col("leg_no") * LEG_US + within_us)
 
@@ -45,7 +46,8 @@ def samples(spark):
         steps = rows.selectExpr("*", "explode(sequence(-reach_us, reach_us, reach_us div 20)) AS step_us")
         return steps.selectExpr("*", "timestamp_micros(middle_us + step_us) AS ts")
 
-    table = leg_bounds(legs.repartition(4), instants).toArrow().sort_by([(c, "ascending") for c in ("rec_no", "reach_us", "ts")])
+    table = leg_bounds(legs.repartition(4), instants).toArrow()
+    table = table.sort_by([(name, "ascending") for name in ("rec_no", "reach_us", "ts")])
     return {name: table[name].to_numpy().reshape(-1, N_SAMPLES) for name in table.column_names}
 
 

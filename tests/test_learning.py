@@ -145,8 +145,8 @@ def test_fitted_orbits_predict_the_day_after_their_fixes(spark):
 
     measured = np.array([fix[5:8] for fix in fixes if fix[1] == 0])
     predicted = positions(fitted.where("object_id = 0"))[list(POSITION)][: len(measured)]
-    median_km = np.quantile(np.linalg.norm(predicted - measured, axis=1), 0.5, method="lower")
-    assert fitted.where("object_id = 0").first().miss_after_km == pytest.approx(median_km)
+    median_km = np.median(np.linalg.norm(predicted - measured, axis=1))
+    assert fitted.where("object_id = 0").first().miss_after_km == pytest.approx(median_km, rel=1e-5)
 
 
 def test_fit_uses_fixes_months_from_the_epoch_and_names_what_it_cannot_fit(spark):
@@ -158,7 +158,9 @@ def test_fit_uses_fixes_months_from_the_epoch_and_names_what_it_cannot_fit(spark
         for s in states[:n_fixes].itertuples()
     ]
     issued = [element_lines(anomaly=40.1, **truth)] * 2 + [element_lines(motion=18.5)]
-    versions = current_versions(table_of(spark, "element_sets", [element_set(k, k, pair) for k, pair in enumerate(issued)]))
+    sets = [element_set(k, k, pair) for k, pair in enumerate(issued)]
+    versions = current_versions(table_of(spark, "element_sets", sets))
     fitted = fit_orbits(versions, table_of(spark, "position_fixes", fixes)).orderBy("object_id").collect()
-    assert [(row.status, row.n_fixes) for row in fitted] == [("corrected", 5), ("too_few_fixes", 4), ("model_failure", 5)]
+    assert [row.status for row in fitted] == ["corrected", "too_few_fixes", "model_failure"]
+    assert [row.n_fixes for row in fitted] == [5, 4, 5]
     assert fitted[0].converged and fitted[0].miss_before_km > 10 > 1 > fitted[0].miss_after_km

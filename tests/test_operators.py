@@ -68,7 +68,8 @@ def test_only_the_hot_keys_of_a_lookup_table_are_copied(spark):
 def test_a_crowded_cell_is_paired_by_many_tasks(spark, monkeypatch):
     monkeypatch.setattr("skypass.operators.cells._OBJECTS_PER_TILE", 33)
     placed = spark.range(1500).selectExpr("id AS object_id", "if(id < 1000, -1, id div 2) AS cell", "0 AS tick")
-    pairs = cell_mates(placed, "tick", 8).selectExpr("a.object_id AS a", "b.object_id AS b", "spark_partition_id() AS task")
+    mates = cell_mates(placed, "tick", 8)
+    pairs = mates.selectExpr("a.object_id AS a", "b.object_id AS b", "spark_partition_id() AS task")
     per_task = [row["count"] for row in pairs.groupBy("task").count().collect()]
     assert sum(per_task) == pairs.select("a", "b").distinct().count() == 1000 * 999 // 2 + 250
     assert max(per_task) < sum(per_task) / 3
