@@ -1,9 +1,9 @@
 """Finding licences by the Dice coefficient between the word bigrams of a stretch of text and those of a template.
 
-A licence is usually a small part of a document, so the stretches compared are lines, paragraphs and blocks of
-paragraphs in which the templates' wording prevails. A coefficient of t needs the two bigram sets' sizes to be within a
-factor (2 - t) / t of each other, so a stretch meets only the templates of about its size. All of it is Spark SQL, and
-only lines with such wording are shuffled.
+A licence is usually a small part of a document, so the stretches compared are sentences, lines, paragraphs and blocks
+of paragraphs in which the templates' wording prevails. A coefficient of t needs the two bigram sets' sizes to be within
+a factor (2 - t) / t of each other, so a stretch meets only the templates of about its size. All of it is Spark SQL, and
+only text with such wording is shuffled.
 """
 
 from collections.abc import Sequence
@@ -17,7 +17,10 @@ from skypass.operators.joins import lookup_join
 from skypass.sources.scratch import materialize
 
 # How far apart two neighbouring lines of one stretch may be: single lines, paragraphs, and blocks of paragraphs.
-_LINE_STEPS = (0, 1, 4)
+_LINE_STEPS = [0, 1, 4]
+_SENTENCE_BREAK = r"[.!?]\s+"
+
+_PLACE = "doc_id", "first_line", "last_line"
 
 
 def _words(text: Column) -> Column:
@@ -45,28 +48,36 @@ def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataF
 
 
 def _stretches(docs: DataFrame, wordings: DataFrame, least_share: float) -> DataFrame:
-    """Runs of lines in each of which at least that share of the bigrams occurs in some template."""
+    """Sentences, and runs of lines, in each of which at least that share of the bigrams occurs in some template.
+
+    ``part_no`` counts a line's sentences from 1, and is 0 for whole lines.
+    """
     (known,) = wordings.select(F.explode("wording").alias("bigram")).agg(F.collect_set("bigram")).first()
     n_known = F.expr(f"size(filter(bigrams, bigram -> bigram IN ({', '.join(f'{value}L' for value in known)})))")
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = _with_bigrams(lines, _words(F.col("line"))).where(n_known >= least_share * F.size("bigrams"))
-
-    lines = lines.select("doc_id", "line_no", "words", F.explode(F.lit(list(_LINE_STEPS))).alias("step"))
-    in_order = Window.partitionBy("doc_id", "step").orderBy("line_no")
+    sentences = F.split("line", _SENTENCE_BREAK)
+    parts = F.posexplode(F.array_distinct(F.array_prepend(sentences, F.col("line")))).alias("part_no", "part")
+    lines = _with_bigrams(lines.select("doc_id", "line_no", parts), _words(F.col("part")))
+    lines = lines.where(n_known >= least_share * F.size("bigrams"))
+
+    steps = F.when(F.col("part_no") == 0, F.lit(_LINE_STEPS)).otherwise(F.lit(_LINE_STEPS[:1]))
+    lines = lines.select("doc_id", "line_no", "part_no", "words", F.explode(steps).alias("step"))
+    in_order = Window.partitionBy("doc_id", "part_no", "step").orderBy("line_no")
     opens = F.col("line_no") - F.lag("line_no").over(in_order) > F.col("step")
     lines = lines.withColumn("opens", opens).withColumn("stretch", F.count_if("opens").over(in_order))
-    runs = lines.groupBy("doc_id", "step", "stretch").agg(
+    runs = lines.groupBy("doc_id", "part_no", "step", "stretch").agg(
         F.min("line_no").alias("first_line"),
         F.max("line_no").alias("last_line"),
         F.sort_array(F.collect_list(F.struct("line_no", "words"))).alias("lines"),
     )
-    return _with_bigrams(runs, F.flatten("lines.words")).select("doc_id", "first_line", "last_line", "bigrams")
+    return _with_bigrams(runs, F.flatten("lines.words")).select(*_PLACE, "part_no", "bigrams")
 
 
 def license_matches(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_dice: float = 0.8) -> DataFrame:
     """``doc_id``, ``first_line``, ``last_line`` (from 0), ``license`` and ``dice`` of each matching stretch.
 
-    A stretch gets its best template's licence, on a tie the first by name. Templates need at least two words.
+    A stretch gets its best template's licence, on a tie the first by name. A line has one row per licence found in it
+    or in its sentences. Templates need at least two words.
     """
     if not 0 < min_dice <= 1 or not templates:
         raise ValueError("there must be templates, and min_dice must be above 0 and at most 1")
@@ -82,7 +93,7 @@ def license_matches(docs: DataFrame, templates: Sequence[Template] = TEMPLATES,
     dice = 2 * F.size(F.array_intersect("bigrams", "wording")) / (F.size("bigrams") + F.size("wording"))
     matches = candidates.withColumn("dice", dice).where(F.col("dice") >= min_dice)
     best = F.min_by("license", F.struct(-F.col("dice"), "license")).alias("license"), F.max("dice").alias("dice")
-    return matches.groupBy("doc_id", "first_line", "last_line").agg(*best)
+    return matches.groupBy(*_PLACE, "part_no").agg(*best).groupBy(*_PLACE, "license").agg(best[1])
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_dice: float = 0.8) -> DataFrame:
