@@ -134,7 +134,7 @@ def _interpolate(counts: DataFrame, contexts: DataFrame) -> DataFrame:
 
 
 def train_language_model(trusted: DataFrame, order: int = 2, vocabulary_size: int = 16_384) -> LanguageModel:
-    """Models of the given order, from all of each ``lang``'s ``text``. Only the vocabulary comes to the driver.
+    """Models of the given order, from all of each ``lang``'s ``text``. Only the vocabulary is collected.
 
     No join key here has more rows than the vocabulary has tokens.
     """

@@ -51,7 +51,7 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
 
 
 def read_piece_model(path: str | Path) -> PieceModel:
-    """Load a BPE or unigram model from a file on the driver. Features that would be encoded wrongly are refused."""
+    """Load a BPE or unigram model from a local file. Features that would be encoded wrongly are refused."""
     fields = list(_fields(Path(path).read_bytes()))
     pieces = [dict(_fields(value)) for number, value in fields if number == _PIECE]
     trainer, normaliser = (

@@ -1,6 +1,6 @@
 """Near-duplicate documents by SimHash (Charikar, 2002), linked through a table of distances to pivots.
 
-A pivot is a reference fingerprint, and a fingerprint's row of the table holds its Hamming distance to each pivot. By
+A pivot is a fixed fingerprint, and a fingerprint's row of the table holds its Hamming distance to each pivot. By
 the triangle inequality, no coordinate of two rows differs by more than the fingerprints do. Pairs are discarded by
 their largest coordinate difference, and the survivors are verified.
 
@@ -35,7 +35,7 @@ _MEMBERS_PER_SLICE = 100_000
 
 @dataclass(frozen=True)
 class Pivots:
-    """Reference fingerprints: the origin, a family for each block of bits, and some drawn at random.
+    """Fixed fingerprints: the origin, a family for each block of bits, and some drawn at random.
 
     More blocks make more but emptier cells. Six suit 3 differing bits and tens of billions of fingerprints.
     """
@@ -131,12 +131,12 @@ def _spanning_links(meetings: pa.ListArray, pivots: np.ndarray, max_distance: in
 
 
 def _links(table: DataFrame, pivots: Pivots, max_distance: int, tile_rows: int) -> DataFrame:
-    references = pivots.fingerprints
+    fixed = pivots.fingerprints
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, batch["members"].value_lengths().to_numpy(), _MEMBERS_PER_SLICE):
-                yield _spanning_links(part["members"], references, max_distance)
+                yield _spanning_links(part["members"], fixed, max_distance)
 
     # Which links a task picks depends on the order of its rows, so they are stored before anything shuffles them.
     meetings = _meetings(_cells(table, pivots, max_distance), tile_rows)
