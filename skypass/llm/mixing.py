@@ -107,7 +107,8 @@ def _extra_copies(rated: DataFrame, n_sources: int, n_leaves: int, fan_in: int,
     fraction = F.expr("coalesce((fraction * source_size - large_taken) / (source_size - large_size), fraction)")
     leaf = F.pmod(F.xxhash64(F.lit(f"leaf/{seed}"), "doc_id"), F.col("n_leaves"))
     small = small.withColumns({"node": leaf, "mass": F.col("size") * clamp(fraction, 0.0, 1.0)})
-    return large_full.union(_rounded_up(small, n_leaves, fan_in, seed))
+    # Spark's estimate ignores the rows that the lists of winners unfold into, and it would broadcast them unchecked.
+    return large_full.union(_rounded_up(small, n_leaves, fan_in, seed)).hint("merge")
 
 
 def plan_mix(
