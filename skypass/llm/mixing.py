@@ -36,9 +36,9 @@ def cycling_weights(docs: DataFrame, cycle: tuple[float, ...] = (1, 2, 3)) -> Da
 def source_targets(sources: DataFrame, share: float, max_copies: int) -> DataFrame:
     """Add each source's ``target`` to a table with one row per source, and its ``source_size`` and ``weight``.
 
-    The sources split ``share`` of all words by weight. None gets more than ``max_copies`` times its size, and the excess
-    is split again. The final words per unit of weight are the most that remain for the other sources when those that
-    fill up first, however many, are served in full, so one running sum replaces the repeated splitting.
+    The sources split ``share`` of all words by weight. None gets more than ``max_copies`` times its size, and the
+    excess is split again. The final words per unit of weight are the most that remain for the other sources when those
+    that fill up first, however many, are served in full, so one running sum replaces the repeated splitting.
     """
     size, weight = F.col("source_size"), F.col("weight")
     limit = F.when(weight > 0, size * float(max_copies)).otherwise(0.0)
