@@ -4,6 +4,7 @@ A table of documents has ``doc_id`` and ``text``. Operators work on narrow table
 documents again only through the joins here, so further columns may have any name and texts move at most once.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -46,6 +47,16 @@ def one_row_per_id(df: DataFrame, key: str = "doc_id") -> DataFrame:
     return rows.groupBy(F.col("row")[key]).agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*")
 
 
+def bounded_sample(df: DataFrame, key: str, n_rows: int, seed: int = 0) -> pa.Table:
+    """Collect the ``n_rows`` with the lowest hashes of their id, or all if there are fewer.
+
+    Rows whose hash is far too high to be among them stay behind, or every task would send in ``n_rows`` of its own.
+    """
+    lot = F.shiftrightunsigned(F.xxhash64(F.lit(f"sample/{seed}"), key), 1) / float(1 << 63)
+    likely = df.where(lot <= (n_rows + 10 * math.sqrt(n_rows) + 20) / max(df.count(), 1))
+    return likely.orderBy(lot, key).limit(n_rows).toArrow()
+
+
 def text_or_empty() -> Column:
     """The ``text`` column, with null as the empty text."""
     return F.coalesce(F.col("text"), F.lit(""))

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skypass.llm.corpus import bounded_sample
+
 _COMPARISONS = {">": operator.gt, "<": operator.lt}
 
 
@@ -104,11 +106,10 @@ def learn_decision_list(
 ) -> DecisionList:
     """Rules for the rows whose ``positive`` is true, from a table with that column, ``doc_id`` and numeric features.
 
-    At most ``max_examples`` rows come to the driver, picked by a hash of their id. Rows with nulls are not used.
+    At most ``max_examples`` rows are collected, picked by a hash of their id. Rows with nulls are not used.
     Learning ends at the first rule that is wrong more often than right or covers fewer than ``min_cover`` positives.
     Ties go to the earlier feature and the shorter rule. Without examples of both kinds there are no rules.
     """
     examples = examples.select("doc_id", "positive", *(F.col(name).cast("double") for name in features)).dropna()
-    sample = examples.orderBy(F.xxhash64(F.lit(f"sample/{seed}"), "doc_id"), "doc_id").limit(max_examples)
-    held_out = F.pmod(F.xxhash64(F.lit(f"prune/{seed}"), "doc_id"), 3) == 0
-    return _cover(sample.withColumn("held_out", held_out).toArrow().to_pandas(), features, min_cover)
+    examples = examples.withColumn("held_out", F.pmod(F.xxhash64(F.lit(f"prune/{seed}"), "doc_id"), 3) == 0)
+    return _cover(bounded_sample(examples, "doc_id", max_examples, seed).to_pandas(), features, min_cover)

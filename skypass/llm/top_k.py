@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skypass.functions.scalars import is_finite
-from skypass.llm.corpus import one_row_per_id
+from skypass.llm.corpus import bounded_sample, one_row_per_id
 from skypass.operators.partitioning import default_partitions
 from skypass.sources.scratch import materialize
 
@@ -49,7 +49,7 @@ def _distances_to(points: np.ndarray, pivot: np.ndarray) -> np.ndarray:
 
 def choose_pivots(vectors: DataFrame, n_pivots: int, sample_rows: int) -> np.ndarray:
     """Pivots from a fixed sample, each the farthest from those before it. They affect speed, never the result."""
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).toArrow()
+    sample = bounded_sample(vectors, "vec_id", sample_rows)
     points = _matrix(sample["vector"], 1).astype(np.float64) if len(sample) else np.zeros((1, 1))
     chosen, nearest = [], np.full(len(points), np.inf)
     for _ in range(n_pivots):
