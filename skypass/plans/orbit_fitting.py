@@ -26,7 +26,7 @@ from skypass.operators.joins import lookup_join
 from skypass.operators.near_earth import with_model
 from skypass.operators.partitioning import partitions_for, spread
 from skypass.operators.versions import OBJECT_KEY, current_versions
-from skypass.sources.scratch import materialize
+from skypass.sources.scratch import GrowingTable, materialize
 from skypass.sources.tables import read_table
 
 MIN_FIXES = 5
@@ -58,6 +58,9 @@ _ACROSS = ("across_x", "across_y", "across_z")
 _NOISE_KM = 0.3
 _OUTLIER_MEDIANS = 5
 
+# A gain of this many times the fixes' squared scatter, or five standard deviations, overrides the priors.
+_SIGNIFICANT_GAIN = 25
+
 _HELD_OUT_SHARE = 0.2
 
 # A fit has converged when its next step would move the orbit by less than this distance or this share of its miss, or
@@ -131,11 +134,13 @@ def _linearized(bundles: DataFrame, deep_space: bool) -> DataFrame:
     }
     measures = [f"count(*) = {len(_PRIORS) + 1} AS complete", "min(nudged) < 0 AS works", *unnudged]
     measures += [f"{value} AS {name}" for name, value in derivatives.items()]
-    per_fix = states.groupBy("fix_id", "bundle", *_FIT, "held_out").agg(*map(F.expr, measures)).where("works")
+    per_fix = states.groupBy("fix_id", "bundle", "step_no", *_FIT, "held_out").agg(*map(F.expr, measures))
+    per_fix = per_fix.where("works")
     position, velocity = vector(POSITION), vector(VELOCITY)
     framed = per_fix.select("*", *named(unit(position), _UP), *named(unit(cross(position, velocity)), _ACROSS))
     return framed.select(
         "fix_id",
+        "step_no",
         *_FIT,
         "held_out",
         F.expr("complete AND NOT (is_trial AND held_out) AS used"),
@@ -146,18 +151,29 @@ def _linearized(bundles: DataFrame, deep_space: bool) -> DataFrame:
 
 
 def _solution() -> Column:
-    """The correction that solves a row's ``normal`` equations. The function is shipped whole to the executors."""
+    """The correction that solves a row's ``normal`` equations, then the weighted squares that it moves the orbit.
+
+    The priors damp every direction in parameter space, but give way where the fixes call for far more than their
+    scatter explains, as after a burn; that would otherwise take many small steps. The function is shipped whole.
+    """
     size = len(_PRIORS)
 
     @F.pandas_udf("array<double>")
-    def solve(upper: pd.Series, right: pd.Series) -> pd.Series:
+    def solve(upper: pd.Series, right: pd.Series, squares: pd.Series, n_used: pd.Series) -> pd.Series:
         rows, columns = np.triu_indices(size)
         normal = np.zeros((len(upper), size, size))
         normal[:, rows, columns] = normal[:, columns, rows] = np.nan_to_num(np.stack(upper))
-        inverse = np.linalg.pinv(normal + np.eye(size), hermitian=True)
-        return pd.Series(list(np.einsum("nij,nj->ni", inverse, np.nan_to_num(np.stack(right)))))
+        strength, directions = np.linalg.eigh(normal)
+        strength = np.maximum(strength, 1e-6)
+        pull = np.einsum("nij,ni->nj", directions, np.nan_to_num(np.stack(right)))
+        gain = pull**2 / strength
+        scatter = np.fmax((squares.to_numpy() - gain.sum(axis=1)) / np.maximum(3 * n_used.to_numpy() - size, 1), 1)
+        share = np.maximum(strength / (strength + 1), 1 - _SIGNIFICANT_GAIN * scatter[:, None] / (gain + 1e-30))
+        step = share * pull / strength
+        moved = (strength * step**2).sum(axis=1, keepdims=True)
+        return pd.Series(list(np.hstack([np.einsum("nij,nj->ni", directions, step), moved])))
 
-    return solve("normal", "right")
+    return solve("normal", "right", "squares", "n_used")
 
 
 def _scores_and_steps(linear: DataFrame, n_fits: int) -> DataFrame:
@@ -176,14 +192,15 @@ def _scores_and_steps(linear: DataFrame, n_fits: int) -> DataFrame:
     upper_triangle = combinations_with_replacement(_PARAMETERS, 2)
     normal = ", ".join(f"sum(weight * (dx{i} * dx{j} + dy{i} * dy{j} + dz{i} * dz{j}))" for i, j in upper_triangle)
     right = ", ".join(f"sum(weight * (dx{i} * rx + dy{i} * ry + dz{i} * rz))" for i in _PARAMETERS)
+    squares = "sum(weight * (rx * rx + ry * ry + rz * rz)) AS squares"
+    totals = "sum(weight) AS weight", squares, "count_if(used) AS n_used"
     sums = (
         lookup_join(linear, scores, _FIT, salt=["fix_id"], lookup_rows=n_fits)
         .withColumn("weight", weight)
         .groupBy(*_FIT, "score")
-        .agg(*map(F.expr, (f"array({normal}) AS normal", f"array({right}) AS right", "sum(weight) AS weight")))
+        .agg(*map(F.expr, (f"array({normal}) AS normal", f"array({right}) AS right", *totals)))
     )
-    moved = " + ".join(f"correction[{k}] * (right[{k}] - correction[{k}])" for k in _PARAMETERS)
-    step_km = f"sqrt(abs(coalesce(try_divide({moved}, weight), 0))) AS step_km"
+    step_km = f"sqrt(coalesce(try_divide(correction[{len(_PRIORS)}], weight), 0)) AS step_km"
     return sums.withColumn("correction", _solution()).selectExpr(*_FIT, "score", "correction", step_km)
 
 
@@ -192,26 +209,28 @@ def _evaluations(issued: DataFrame, bundles: DataFrame) -> DataFrame:
 
     A fit ends when it has converged, or with a step that makes it worse. Only the others are evaluated again.
     """
-    fits = issued.selectExpr("* EXCEPT (set_id)", "explode(array(true, false)) AS is_trial", "0L AS least_works")
-    fits, tables = fits.withColumn("best_km", F.lit(float("inf"))), []
+    start = "explode(array(true, false)) AS is_trial", "0 AS step_no", "0L AS least_works", "double('inf') AS best_km"
+    fits = GrowingTable(issued.selectExpr("* EXCEPT (set_id)", *start), "fits")
+    n_fits, n_deep = fits.rows.agg(F.count("*"), F.count_if(F.col("model") == "deep_space")).first()
+    orbits = fits.rows.drop("least_works", "best_km")
+    linearized = _linearized(lookup_join(bundles, orbits, OBJECT_KEY, salt=["bundle"], lookup_rows=n_fits), n_deep > 0)
+
     verdicts = (
         "coalesce(score.used_km < best_km AND score.n_works >= least_works, false) AS is_better",
         f"""is_better AND score.used_km < {1 - _TOLERANCE_SHARE} * best_km
             AND step_km > greatest({_TOLERANCE_KM}, {_TOLERANCE_SHARE} * score.used_km) AS goes_on""",
     )
+    improved = _corrected([F.col("correction")[k] for k in _PARAMETERS])
+    carried = "step_no + 1 AS step_no", "score.n_works AS least_works", "score.used_km AS best_km"
+    tables = []
     for step_no in range(_MOST_STEPS + 1):
-        n_fits, n_deep = fits.agg(F.count("*"), F.count_if(F.col("model") == "deep_space")).first()
-        if tables and not n_fits:
+        is_current = F.col("step_no") == step_no
+        linear = materialize(linearized.where(is_current), "linearized-fixes", adaptive=False)
+        judged = fits.rows.where(is_current).join(_scores_and_steps(linear, n_fits), _FIT, "left")
+        tables.append(materialize(judged.selectExpr("*", *verdicts), "judged-fits"))
+        if (going_on := tables[-1].where("goes_on")).isEmpty():
             break
-        orbits = fits.select(*_FIT, "model", *ELEMENTS)
-        work = lookup_join(bundles, orbits, OBJECT_KEY, salt=["bundle"], lookup_rows=n_fits)
-        linear = materialize(_linearized(work, deep_space=n_deep > 0), "linearized-fixes", adaptive=False)
-        judged = fits.join(_scores_and_steps(linear, n_fits), _FIT).selectExpr("*", *verdicts)
-        tables.append(materialize(judged, "fits").withColumn("step_no", F.lit(step_no)))
-
-        improved = _corrected([F.col("correction")[k] for k in _PARAMETERS])
-        fits = tables[-1].where("goes_on").withColumns(improved)
-        fits = with_model(fits.selectExpr(*_FIT, *ELEMENTS, "score.n_works AS least_works", "score.used_km AS best_km"))
+        fits.append(with_model(going_on.withColumns(improved).selectExpr(*_FIT, *ELEMENTS, *carried)))
     return reduce(DataFrame.unionByName, tables)
 
 
@@ -236,7 +255,7 @@ def fit_orbits(versions: DataFrame, fixes: DataFrame) -> DataFrame:
         F.expr(f"{best_of('is_trial', 'score.held_out_km')} AS held_out_after_km"),
         F.expr(f"{best_of('NOT is_trial', 'score')} AS after"),
         F.expr(f"{best_of('NOT is_trial', 'struct(' + ', '.join(ELEMENTS) + ')')} AS fitted"),
-        F.expr("count_if(NOT goes_on) = 2 AS converged"),
+        F.expr("if(count(score) > 0, count_if(NOT goes_on) = 2, NULL) AS converged"),
     )
     status = F.expr(
         f"""CASE WHEN n_fixes < {MIN_FIXES} THEN 'too_few_fixes'

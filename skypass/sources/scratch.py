@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from skypass.session import session_settings
-from skypass.sources.parquet import store
+from skypass.sources.parquet import store, write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -43,3 +43,22 @@ def materialize(df: DataFrame, label: str, adaptive: bool = True) -> DataFrame:
     settings = _FREE_SHUFFLES if adaptive else {**_FREE_SHUFFLES, "spark.sql.adaptive.enabled": "false"}
     with session_settings(df.sparkSession, settings):
         return store(df, scratch_path(df.sparkSession, label))
+
+
+class GrowingTable:
+    """A table in the shared folder. Plans built on its ``rows`` also see those appended later.
+
+    Building a plan with the orbit models takes seconds, and this lets a loop build it once.
+    """
+
+    def __init__(self, first: DataFrame, label: str):
+        self._path = scratch_path(first.sparkSession, label)
+        self.rows = store(first, self._path)
+
+    def append(self, df: DataFrame) -> None:
+        """Add rows with the same columns."""
+        write_table(df.select(*self.rows.columns), self._path, append=True)
+        catalog, view = self.rows.sparkSession.catalog, f"growing_{uuid.uuid4().hex}"
+        self.rows.createTempView(view)
+        catalog.refreshTable(view)
+        catalog.dropTempView(view)
