@@ -145,7 +145,8 @@ def test_fitted_orbits_predict_the_day_after_their_fixes(spark):
 
     measured = np.array([fix[5:8] for fix in fixes if fix[1] == 0])
     predicted = positions(fitted.where("object_id = 0"))[list(POSITION)][: len(measured)]
-    median_km = np.median(np.linalg.norm(predicted - measured, axis=1))
+    is_usable = np.linalg.norm(measured, axis=1) >= 6000
+    median_km = np.median(np.linalg.norm(predicted - measured, axis=1)[is_usable])
     assert fitted.where("object_id = 0").first().miss_after_km == pytest.approx(median_km, rel=1e-5)
 
 
