@@ -3,17 +3,23 @@
 Units are normalised and hashed, digests are grouped over the whole corpus, and each keeps its earliest ranked
 occurrence. Later occurrences go where enough of them follow one another to make a passage, so a stock phrase in
 otherwise original text stays. Offsets always refer to the original text.
+
+Copying need not start or stop where a sentence does. So the two sentences beside a run are compared word by word with
+those beside its earliest occurrence, and the run takes in the words that agree.
 """
 
 import re
 from collections.abc import Iterator
 from functools import partial
 
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
-from skypass.llm.corpus import describe_texts, one_row_per_id, with_decisions, with_text
+from skypass.llm.corpus import describe_texts, one_row_per_id, text_slices, with_decisions, with_text
 from skypass.operators.joins import into_tiles
 from skypass.sources.scratch import materialize
 
@@ -22,7 +28,9 @@ _UNIT_PATTERNS = {
     "line": re.compile(r"\S[^\n]*+"),
     "sentence": re.compile(r"(?=\S)(?:[^.!?。\n]++|[.!?]++(?=\S))*+[.!?。]*+"),
 }
-_HASHED_UNITS = "units array<struct<digest: binary, start: int, length: int, n_words: int>>"
+_WORD = re.compile(r"\S+")
+_HASHED_UNITS = "units array<struct<digest binary, start int, length int, n_words int, n_before int, n_after int>>"
+_HASHED_WORDS = "doc_id bigint, unit_no int, words array<struct<hash bigint, start int, end int>>"
 _OCCURRENCES_PER_TILE = 100_000
 
 
@@ -41,12 +49,39 @@ def _units(text: str, unit: str) -> Iterator[tuple[int, str]]:
         yield from _sentence_parts(*found) if unit == "sentence" else [found]
 
 
-def _hash_units(text: bytes, unit: str) -> tuple[list[tuple[bytes, int, int, int]]]:
+def _hash_units(text: bytes, unit: str) -> tuple[list[tuple[bytes, int, int, int, int, int]]]:
+    """Each unit's digest, place and number of words, and the numbers of words in the units before and after it."""
     hashed = []
     for start, original in _units(text.decode(errors="replace"), unit):
         words = original.casefold().split()
         hashed.append((xxhash.xxh3_128_digest(" ".join(words).encode()), start, len(original), len(words)))
-    return (hashed,)
+    sizes = [0, *(found[-1] for found in hashed), 0]
+    return ([(*found, before, after) for found, before, after in zip(hashed, sizes, sizes[2:], strict=False)],)
+
+
+def _hash_words(start: int, sentence: str) -> list[tuple[int, int, int]]:
+    return [
+        (xxhash.xxh3_64_intdigest(word[0].casefold().encode()) >> 1, start + word.start(), start + word.end())
+        for word in _WORD.finditer(sentence)
+    ]
+
+
+def _sentence_words(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The hashed ``words`` of those sentences, given by ``doc_id`` and ``unit_no``, that exist."""
+    schema = StructType.fromDDL(_HASHED_WORDS)
+    row_type = to_arrow_type(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            rows = []
+            for doc_id, text, numbers in zip(*part.to_pydict().values(), strict=True):
+                sentences = list(_units(text.decode(errors="replace"), "sentence"))
+                rows += [(doc_id, at, _hash_words(*sentences[at])) for at in numbers if 0 <= at < len(sentences)]
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+
+    joined, asked = with_decisions(docs, wanted.groupBy("doc_id").agg(F.collect_set("unit_no").alias("numbers")))
+    texts = joined.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"), f"{asked}.numbers")
+    return materialize(texts.mapInArrow(run, schema), "sentence-words")
 
 
 def _later_occurrences(units: DataFrame, order: list[str]) -> DataFrame:
@@ -60,6 +95,43 @@ def _later_occurrences(units: DataFrame, order: list[str]) -> DataFrame:
     return units.join(firsts, key).where(place != F.col("first"))
 
 
+def _runs(later: DataFrame) -> DataFrame:
+    """The longest runs of later occurrences. ``origin`` leads to the earliest occurrence of a run's longest unit."""
+    run = F.col("unit_no") - F.row_number().over(Window.partitionBy("doc_id").orderBy("unit_no"))
+    measures = (
+        "min(start) AS start",
+        "max(start + length) AS end",
+        "sum(n_words) AS n_words",
+        "min(struct(unit_no - 1 AS unit_no, n_before AS n_words, -1 AS side)) AS before",
+        "max(struct(unit_no + 1 AS unit_no, n_after AS n_words, 1 AS side)) AS after",
+        "max(struct(n_words, first.doc_id, first.unit_no - unit_no AS shift)) AS origin",
+    )
+    return later.withColumn("run", run).groupBy("doc_id", "run").agg(*map(F.expr, measures))
+
+
+def _widened(runs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The runs with those words of the sentence on either side that stand in the same places at their origin."""
+    runs, at_origin = materialize(runs, "sentence-runs"), ["origin_id", "origin_no"]
+    edges = runs.selectExpr("doc_id", "run", "origin", "inline(array(before, after))").where("n_words > 0")
+    edges = edges.selectExpr("* EXCEPT (origin)", "origin.doc_id AS origin_id", "unit_no + origin.shift AS origin_no")
+    words = _sentence_words(docs, edges.select("doc_id", "unit_no").union(edges.select(at_origin)))
+
+    own = edges.join(words.hint("merge"), ["doc_id", "unit_no"])
+    earlier = words.select("doc_id", "unit_no", "words.hash").toDF(*at_origin, "earlier")
+    own, earlier, key = into_tiles(
+        own, earlier, edges.groupBy(at_origin).count(), by=["doc_id"], tile_rows=_OCCURRENCES_PER_TILE
+    )
+    # Negative positions count from the end, so on both sides the words are compared going away from the run.
+    differs = "(try_element_at(words, side * k).hash = try_element_at(earlier, side * k)) IS NOT TRUE"
+    n_agreeing = F.expr(f"int(array_position(transform(sequence(1, n_words + 1), k -> {differs}), true)) - 1")
+    gains = own.join(earlier.hint("merge"), key).withColumn("n_words", n_agreeing)
+    gains = gains.withColumn("last", F.expr("element_at(words, side * nullif(n_words, 0))"))
+    gains = gains.select("doc_id", "run", "last.start", "last.end", "n_words")
+
+    extent = F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n_words").alias("n_words")
+    return runs.select(gains.columns).union(gains).groupBy("doc_id", "run").agg(*extent)
+
+
 def repeated_passages(
     docs: DataFrame, unit: str = "sentence", min_words: int = 50, rank: Column | None = None
 ) -> DataFrame:
@@ -67,8 +139,11 @@ def repeated_passages(
 
     A passage is a longest run of units, of ``min_words`` words or more, each of which occurs earlier: in a document of
     lower ``rank`` (a number; null ranks last), then of smaller id, or further up in the same one. Units are compared
-    without regard to case and spacing. With ``min_words=1`` every repeated unit goes. Sentences also find passages
-    that begin or end inside a line; lines and paragraphs are cheaper where passages stand on their own.
+    without regard to case and spacing. With ``min_words=1`` every repeated unit goes.
+
+    Lines and paragraphs go whole, and are cheaper where passages stand on their own. Sentences also find a passage
+    that begins or ends at any word, provided that it holds one whole sentence. Words that two passages share count
+    for both, but lie only in the span of the first.
 
     Null, empty and blank texts have no units. Texts of any length are read whole. Rows without an id are left out, a
     repeated id counts once, other columns are ignored, and no rows give no rows.
@@ -82,11 +157,11 @@ def repeated_passages(
         hashed, order = hashed.join(ranks, "doc_id"), ["rank", *order]
     units = materialize(hashed, "unit-hashes").select(*order[:-1], F.posexplode("units").alias("unit_no", "unit"))
 
-    later = _later_occurrences(units.select(*order, "unit.*"), order)
-    run = F.col("unit_no") - F.row_number().over(Window.partitionBy("doc_id").orderBy("unit_no"))
-    extent = F.min("start").alias("start"), F.expr("max(start + length) AS end"), F.sum("n_words").alias("n_words")
-    runs = later.withColumn("run", run).groupBy("doc_id", "run").agg(*extent)
-    return runs.where(F.col("n_words") >= min_words).drop("run")
+    runs = _runs(_later_occurrences(units.select(*order, "unit.*"), order))
+    if unit == "sentence":
+        runs = _widened(runs.where(F.expr("before.n_words + n_words + after.n_words") >= min_words), docs)
+    start = F.greatest("start", F.lag("end").over(Window.partitionBy("doc_id").orderBy("run")))
+    return runs.where(F.col("n_words") >= min_words).select("doc_id", start.alias("start"), "end", "n_words")
 
 
 def passages_by_document(passages: DataFrame) -> DataFrame:

@@ -25,6 +25,28 @@ def test_a_passage_pasted_anywhere_stays_only_in_its_first_place(unfriendly_sess
     assert by_id(result, "removed", "text") == expected
 
 
+def test_an_excerpt_is_cut_to_the_word_if_it_has_enough_words(unfriendly_session, monkeypatch):
+    monkeypatch.setattr(passages, "_OCCURRENCES_PER_TILE", 5)
+    original = Writer(lang="bb").prose(9).split(" ")
+    texts, expected = [" ".join(original)], {}
+    for first in range(12):
+        for n_words in (49, 50, 57):
+            before, excerpt = f"Vor{len(texts)} ", " ".join(original[first : first + n_words])
+            if n_words >= 50:
+                expected[len(texts)] = len(before), len(before + excerpt), n_words
+            texts.append(f"{before}{excerpt} nach{len(texts)}.")
+    found = repeated_passages(documents_of(unfriendly_session, texts))
+    assert by_id(found, "start", "end", "n_words") == expected
+
+
+def test_an_edited_copy_keeps_only_its_edit(spark):
+    writer = Writer()
+    head, tail = writer.prose(5), writer.prose(5)
+    middles = "It was very very old.", "It was not very old.", "It was very old."
+    kept = drop_repeated_passages(documents_of(spark, [f"{head} {middle} {tail}" for middle in middles]))
+    assert by_id(kept, "text") == {0: f"{head} {middles[0]} {tail}", 1: " not ", 2: ""}
+
+
 @pytest.mark.parametrize(("unit", "between"), [("line", "\n"), ("paragraph", "\n \n")])
 def test_units_equal_a_plain_pass_in_rank_order(spark, unit, between):
     writer = Writer()
