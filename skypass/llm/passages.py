@@ -16,8 +16,6 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
 from skypass.llm.corpus import describe_texts, one_row_per_id, text_slices, with_decisions, with_text
 from skypass.operators.joins import into_tiles
@@ -28,9 +26,9 @@ _UNIT_PATTERNS = {
     "line": re.compile(r"\S[^\n]*+"),
     "sentence": re.compile(r"(?=\S)(?:[^.!?。\n]++|[.!?]++(?=\S))*+[.!?。]*+"),
 }
-_WORD = re.compile(r"\S+")
-_HASHED_UNITS = "units array<struct<digest binary, start int, length int, n_words int, n_before int, n_after int>>"
-_HASHED_WORDS = "doc_id bigint, unit_no int, words array<struct<hash bigint, start int, end int>>"
+_HASHED_UNITS = "digest array<binary>, start array<int>, length array<int>, n_words array<int>"
+_SENTENCES = "doc_id bigint, unit_no array<int>, start array<int>, sentence array<string>"
+_EXTENTS = "doc_id bigint, run int, start int, end int, n_words int"
 _OCCURRENCES_PER_TILE = 100_000
 
 
@@ -49,39 +47,25 @@ def _units(text: str, unit: str) -> Iterator[tuple[int, str]]:
         yield from _sentence_parts(*found) if unit == "sentence" else [found]
 
 
-def _hash_units(text: bytes, unit: str) -> tuple[list[tuple[bytes, int, int, int, int, int]]]:
-    """Each unit's digest, place and number of words, and the numbers of words in the units before and after it."""
-    hashed = []
+def _hash_units(text: bytes, unit: str) -> tuple[list[bytes], list[int], list[int], list[int]]:
+    digests, starts, lengths, sizes = [], [], [], []
     for start, original in _units(text.decode(errors="replace"), unit):
         words = original.casefold().split()
-        hashed.append((xxhash.xxh3_128_digest(" ".join(words).encode()), start, len(original), len(words)))
-    sizes = [0, *(found[-1] for found in hashed), 0]
-    return ([(*found, before, after) for found, before, after in zip(hashed, sizes, sizes[2:], strict=False)],)
+        digests.append(xxhash.xxh3_128_digest(" ".join(words).encode()))
+        starts.append(start)
+        lengths.append(len(original))
+        sizes.append(len(words))
+    return digests, starts, lengths, sizes
 
 
-def _hash_words(start: int, sentence: str) -> list[tuple[int, int, int]]:
-    return [
-        (xxhash.xxh3_64_intdigest(word[0].casefold().encode()) >> 1, start + word.start(), start + word.end())
-        for word in _WORD.finditer(sentence)
-    ]
-
-
-def _sentence_words(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The hashed ``words`` of those sentences, given by ``doc_id`` and ``unit_no``, that exist."""
-    schema = StructType.fromDDL(_HASHED_WORDS)
-    row_type = to_arrow_type(schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
-            rows = []
-            for doc_id, text, numbers in zip(*part.to_pydict().values(), strict=True):
-                sentences = list(_units(text.decode(errors="replace"), "sentence"))
-                rows += [(doc_id, at, _hash_words(*sentences[at])) for at in numbers if 0 <= at < len(sentences)]
-            yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
-
-    joined, asked = with_decisions(docs, wanted.groupBy("doc_id").agg(F.collect_set("unit_no").alias("numbers")))
-    texts = joined.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"), f"{asked}.numbers")
-    return materialize(texts.mapInArrow(run, schema), "sentence-words")
+def _unit_rows(hashed: DataFrame, order: list[str]) -> DataFrame:
+    """One row per unit, with the numbers of words in the units before and after it."""
+    neighbours = {
+        "n_before": F.expr("slice(array_prepend(n_words, 0), 1, size(n_words))"),
+        "n_after": F.expr("slice(array_append(n_words, 0), 2, size(n_words))"),
+    }
+    units = F.posexplode(F.arrays_zip("digest", "start", "length", "n_words", *neighbours)).alias("unit_no", "unit")
+    return hashed.withColumns(neighbours).select(*order[:-1], units).select(*order, "unit.*")
 
 
 def _later_occurrences(units: DataFrame, order: list[str]) -> DataFrame:
@@ -109,25 +93,62 @@ def _runs(later: DataFrame) -> DataFrame:
     return later.withColumn("run", run).groupBy("doc_id", "run").agg(*map(F.expr, measures))
 
 
-def _widened(runs: DataFrame, docs: DataFrame) -> DataFrame:
+def _sentences(docs: DataFrame, hashed: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``start`` and text of each ``sentence``, given by ``doc_id`` and ``unit_no``, that exists."""
+
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            texts = (text.decode(errors="replace") for text in part["text"].to_pylist())
+            places = map(zip, part["start"].to_pylist(), part["length"].to_pylist())
+            found = [[text[at : at + n] for at, n in spans] for text, spans in zip(texts, places, strict=True)]
+            sentences = pa.array(found, pa.list_(pa.string()))
+            yield part.select(["doc_id", "unit_no", "start"]).append_column("sentence", sentences)
+
+    numbers = wanted.groupBy("doc_id").agg(F.collect_set("unit_no").alias("numbers"))
+    located = hashed.join(numbers.hint("shuffle_hash"), "doc_id")
+    located = located.withColumn("unit_no", F.expr("filter(numbers, k -> k >= 0 AND k < size(start))"))
+    spans = (f"transform(unit_no, k -> {name}[k]) AS {name}" for name in ("start", "length"))
+    joined, asked = with_decisions(docs, located.selectExpr("doc_id", "unit_no", *spans))
+    lists = joined.select(F.col("text").cast("binary"), f"{asked}.*").mapInArrow(cut_out, _SENTENCES)
+    return materialize(lists.select("doc_id", F.inline(F.arrays_zip("unit_no", "start", "sentence"))), "sentences")
+
+
+def _shared_end(side: int, start: int, sentence: str, earlier: str) -> tuple[int | None, int | None, int]:
+    """Start, end and number of the words with which two sentences both begin (side 1) or both finish (side -1)."""
+    words, n_shared = sentence.split(), 0
+    for word, other in zip(words[::side], earlier.split()[::side], strict=False):
+        if word.casefold() != other.casefold():
+            break
+        n_shared += 1
+    if not n_shared:
+        return None, None, 0
+    if side > 0:
+        rest = "".join(sentence.split(maxsplit=n_shared)[n_shared:])
+        return start, start + len(sentence.removesuffix(rest).rstrip()), n_shared
+    rest, end = "".join(sentence.rsplit(maxsplit=n_shared)[:-n_shared]), start + len(sentence)
+    return end - len(sentence.removeprefix(rest).lstrip()), end, n_shared
+
+
+def _shared_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        found = map(_shared_end, *(batch[name].to_pylist() for name in ("side", "start", "sentence", "earlier")))
+        extent = (pa.array(values, pa.int32()) for values in zip(*found, strict=True))
+        yield pa.record_batch([batch["doc_id"], batch["run"], *extent], ["doc_id", "run", "start", "end", "n_words"])
+
+
+def _widened(runs: DataFrame, docs: DataFrame, hashed: DataFrame) -> DataFrame:
     """The runs with those words of the sentence on either side that stand in the same places at their origin."""
     runs, at_origin = materialize(runs, "sentence-runs"), ["origin_id", "origin_no"]
     edges = runs.selectExpr("doc_id", "run", "origin", "inline(array(before, after))").where("n_words > 0")
     edges = edges.selectExpr("* EXCEPT (origin)", "origin.doc_id AS origin_id", "unit_no + origin.shift AS origin_no")
-    words = _sentence_words(docs, edges.select("doc_id", "unit_no").union(edges.select(at_origin)))
+    sentences = _sentences(docs, hashed, edges.select("doc_id", "unit_no").union(edges.select(at_origin)))
 
-    own = edges.join(words.hint("merge"), ["doc_id", "unit_no"])
-    earlier = words.select("doc_id", "unit_no", "words.hash").toDF(*at_origin, "earlier")
+    own = edges.join(sentences.hint("merge"), ["doc_id", "unit_no"])
+    earlier = sentences.drop("start").toDF(*at_origin, "earlier")
     own, earlier, key = into_tiles(
         own, earlier, edges.groupBy(at_origin).count(), by=["doc_id"], tile_rows=_OCCURRENCES_PER_TILE
     )
-    # Negative positions count from the end, so on both sides the words are compared going away from the run.
-    differs = "(try_element_at(words, side * k).hash = try_element_at(earlier, side * k)) IS NOT TRUE"
-    n_agreeing = F.expr(f"int(array_position(transform(sequence(1, n_words + 1), k -> {differs}), true)) - 1")
-    gains = own.join(earlier.hint("merge"), key).withColumn("n_words", n_agreeing)
-    gains = gains.withColumn("last", F.expr("element_at(words, side * nullif(n_words, 0))"))
-    gains = gains.select("doc_id", "run", "last.start", "last.end", "n_words")
-
+    gains = own.join(earlier.hint("merge"), key).mapInArrow(_shared_ends, _EXTENTS)
     extent = F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n_words").alias("n_words")
     return runs.select(gains.columns).union(gains).groupBy("doc_id", "run").agg(*extent)
 
@@ -155,11 +176,11 @@ def repeated_passages(
     if rank is not None:
         ranks = docs.select("doc_id", F.coalesce(rank.cast("double"), F.lit(float("nan"))).alias("rank"))
         hashed, order = hashed.join(ranks, "doc_id"), ["rank", *order]
-    units = materialize(hashed, "unit-hashes").select(*order[:-1], F.posexplode("units").alias("unit_no", "unit"))
+    hashed = materialize(hashed, "unit-hashes")
 
-    runs = _runs(_later_occurrences(units.select(*order, "unit.*"), order))
+    runs = _runs(_later_occurrences(_unit_rows(hashed, order), order))
     if unit == "sentence":
-        runs = _widened(runs.where(F.expr("before.n_words + n_words + after.n_words") >= min_words), docs)
+        runs = _widened(runs.where(F.expr("before.n_words + n_words + after.n_words") >= min_words), docs, hashed)
     start = F.greatest("start", F.lag("end").over(Window.partitionBy("doc_id").orderBy("run")))
     return runs.where(F.col("n_words") >= min_words).select("doc_id", start.alias("start"), "end", "n_words")
 
