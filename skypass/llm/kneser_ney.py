@@ -4,9 +4,9 @@ Training is a few aggregations and joins of n-gram counts. The interpolated prob
 with one factor for each known n-gram that ends in it and one for each known context before it, so the table holds one
 weight per n-gram and a text's log-probability is the sum of the weights of all its n-grams.
 
-Scoring joins the texts' n-grams to the table in shards, and the model is never in one place. An n-gram's last two
-tokens pick its shard and every shard has the unigrams (Brants et al., 2007), so one lookup serves all orders. N-grams
-travel as compressed blocks, about two bytes each, where Spark rows would be several times the size of the text.
+Every word and n-gram of the trusted texts is in the table. Scoring joins the texts' n-grams to it in shards picked by
+their keys, and neither the model nor its vocabulary is ever in one place. N-grams travel as compressed blocks, where
+Spark rows would be many times the size of the text.
 """
 
 import math
@@ -24,15 +24,19 @@ from pyspark.sql import functions as F
 
 from skypass.llm.corpus import text_or_empty, text_slices
 from skypass.llm.ngrams import (
-    FIRST_WORD,
+    EMPTY,
+    KIND_BITS,
+    KIND_MASK,
+    MARK,
     MAX_ORDER,
+    N_FIXED_OUTCOMES,
+    SEVERAL_TOKENS,
+    SHAPES,
     START,
-    TOKEN_BITS,
-    UNKNOWN_SHAPES,
-    frequent_tokens,
-    last_tokens,
-    pack_ngrams,
-    token_ids,
+    ngram_key,
+    ngram_tokens,
+    suffix_keys,
+    token_keys,
 )
 from skypass.operators.joins import lookup_join
 from skypass.operators.partitioning import default_partitions
@@ -45,30 +49,34 @@ _UNITS_PER_NAT = 1 << 20
 _NGRAMS_PER_SHARD = 500_000
 _TEXT_BYTES_PER_TASK = 32_000_000
 
-# A prime and a multiplier that scatter token pairs over the shards, in Spark and in NumPy alike.
-_PRIME, _MULTIPLIER = 2_147_483_647, 1_103_515_245
+# More text than this is scored in a few passes, so that only a part of its n-grams is on disk at a time.
+_TEXT_BYTES_PER_PASS = 100_000_000
+_MAX_PASSES = 3
+
+# In training an n-gram is a row of token keys, named by how far they lie before its end.
+_TOKENS = [f"back_{back}" for back in range(MAX_ORDER)]
+_WEIGHTS = "weight", "left_out"
+
+# The ``left_out`` weight of a word that would be unknown without its one occurrence.
+_AS_UNKNOWN = -(1 << 31)
 
 _SHARD_KEY = "lang", "shard", "lane"
-_BLOCKS = "lang string, shard bigint, lane bigint, doc_ids array<bigint>, sizes array<int>, ngrams binary"
-_SHARES = "doc_id bigint, lang string, n_ngrams bigint, weight bigint"
+_BLOCKS = "lang string, shard bigint, lane bigint, doc_ids array<bigint>, sizes array<int>, ngrams binary, codes binary"
+_LISTS = "lang string, shard bigint, lane bigint, ngram array<bigint>, weight array<int>, left_out array<int>"
+_SHARES = "doc_id bigint, lang string, n_ngrams bigint, weight bigint, left_out bigint"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` has ``lang``, the packed ``ngram`` and its ``weight``. The empty n-gram, 0, ends in every token."""
+    """``weights`` has ``lang``, the key of an ``ngram`` and its ``weight``. The empty n-gram ends in every token.
+
+    Its ``left_out`` column estimates the weight had the n-gram been seen once less, with all totals as they are.
+    ``trained_on`` has the ``digest`` of each trusted text.
+    """
 
     order: int
-    vocabulary: dict[str, int]
     weights: DataFrame
-
-    @property
-    def n_outcomes(self) -> int:
-        """How many different tokens the model can predict."""
-        return _n_outcomes(self.vocabulary)
-
-
-def _n_outcomes(vocabulary: dict[str, int]) -> int:
-    return FIRST_WORD + len(vocabulary) - START - 1
+    trained_on: DataFrame
 
 
 def _texts(docs: DataFrame, *others: Column) -> DataFrame:
@@ -83,111 +91,146 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from text_slices([batch.filter(pc.equal(batch["lang"], language))])
 
 
-def _count_ngrams(docs: DataFrame, order: int, vocabulary: dict[str, int]) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _by_language(batches):
-            ngrams = pack_ngrams(*token_ids(part["text"].to_pylist(), vocabulary), order)
-            ngrams, counts = np.unique(ngrams[ngrams & last_tokens(1) != START], return_counts=True)
-            yield pa.record_batch({"lang": pa.repeat(part["lang"][0], len(ngrams)), "ngram": ngrams, "count": counts})
+def _digest() -> Column:
+    return F.xxhash64("lang", "text").alias("digest")
 
-    counts = _texts(docs).mapInArrow(count, "lang string, ngram bigint, count bigint")
-    return materialize(counts.groupBy("lang", "ngram").agg(F.sum("count").alias("count")), "ngram-counts")
 
+def _count_ngrams(docs: DataFrame, order: int) -> DataFrame:
+    tokens = _TOKENS[:order]
 
-def _suffix(order: int) -> Column:
-    return F.col("ngram").bitwiseAND(last_tokens(order))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _by_language(batches):
+            ngrams = pa.table(ngram_tokens(*token_keys(part["text"].to_pylist()), order), tokens)
+            ngrams = ngrams.filter(pc.not_equal(ngrams[0], START)).group_by(tokens, use_threads=False)
+            counts = ngrams.aggregate([([], "count_all")]).select([*tokens, "count_all"])
+            yield from counts.add_column(0, "lang", pa.repeat(part["lang"][0], len(counts))).to_batches()
+
+    schema = ", ".join(["lang string", *(f"{name} bigint" for name in [*tokens, "count_all"])])
+    counts = _texts(docs).mapInArrow(count, schema)
+    return materialize(counts.groupBy("lang", *tokens).agg(F.sum("count_all").alias("count")), "ngram-counts")
 
 
 def _continuation_counts(longer: DataFrame, order: int) -> DataFrame:
     """After how many different tokens each n-gram occurs. One that opens a text follows none, and keeps its count."""
-    opens_text = F.shiftright("ngram", (order - 1) * TOKEN_BITS) == START
-    suffixes = longer.withColumn("ngram", _suffix(order))
+    opens_text = F.col(_TOKENS[order - 1]) == START
     count = F.sum(F.when(opens_text, F.col("count")).otherwise(1)).alias("count")
-    return materialize(suffixes.groupBy("lang", "ngram").agg(count), "ngram-counts")
+    return materialize(longer.groupBy("lang", *_TOKENS[:order]).agg(count), "ngram-counts")
 
 
-def _contexts(counts: DataFrame) -> DataFrame:
+def _unigrams(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The counts of tokens and shapes with the uniform probability below them, and the weights that this gives.
+
+    A shape stands for the unknown words that have it. These are taken to be as common as the ``rare`` ones, whose
+    count is 1 (Good, 1953), and each pays the uniform probability once more for its spelling.
+    """
+    kind = F.col(_TOKENS[0]).bitwiseAND(KIND_MASK)
+    counts = counts.withColumn("rare", (kind != MARK) & (F.col("count") == 1))
+    shapes = counts.where("rare").groupBy("lang", kind.alias(_TOKENS[0])).count().withColumn("rare", F.lit(False))
+    uniform = counts.groupBy("lang").agg((1 / (F.count_if(kind != MARK) + N_FIXED_OUTCOMES)).alias("lower"))
+    uniform = materialize(uniform, "uniform-probabilities")
+    keys = F.explode(F.lit([EMPTY, *SHAPES])).alias("ngram")
+    weights = uniform.select("lang", keys, *(F.ln("lower").alias(name) for name in _WEIGHTS))
+    return lookup_join(counts.unionByName(shapes), uniform, ["lang"], salt=_TOKENS[:1]), weights
+
+
+def _contexts(counts: DataFrame, context: list[str]) -> DataFrame:
     """Per context: its ``total`` count, the three ``discounts``, and the ``backoff`` share that they free.
 
     A language with too little text to estimate its discounts gets 0.5, 1 and 1.5.
     """
     tallies = [F.count_if(F.col("count") == k).alias(f"n{k}") for k in (1, 2, 3, 4)]
     totals = F.sum("count").alias("total"), F.count("*").alias("n_followers")
-    contexts = materialize(counts.groupBy("lang", "context").agg(*totals, *tallies), "contexts")
+    contexts = materialize(counts.groupBy("lang", *context).agg(*totals, *tallies), "contexts")
 
     n = {k: F.sum(f"n{k}") for k in (1, 2, 3, 4)}
     base = F.try_divide(n[1], n[1] + 2 * n[2])
     estimates = F.array(*(k - (k + 1) * base * F.try_divide(n[k + 1], n[k]) for k in (1, 2, 3)))
     sound = (F.least(*n.values()) > 0) & (F.array_min(estimates) > 0)
     discounts = F.when(sound, estimates).otherwise(F.lit([0.5, 1.0, 1.5])).alias("discounts")
-    contexts = lookup_join(contexts, contexts.groupBy("lang").agg(discounts), ["lang"], salt=["context"])
+    contexts = lookup_join(contexts, contexts.groupBy("lang").agg(discounts), ["lang"], salt=["lang", *context])
     freed = "discounts[0] * n1 + discounts[1] * n2 + discounts[2] * (n_followers - n1 - n2)"
-    return contexts.selectExpr("lang", "context", "total", "discounts", f"({freed}) / total AS backoff")
+    return contexts.selectExpr("lang", *context, "total", "discounts", f"({freed}) / total AS backoff")
 
 
-def _interpolate(counts: DataFrame, contexts: DataFrame) -> DataFrame:
-    """Each n-gram's ``probability``, and as its ``weight`` the log of how much likelier it is than by backing off."""
+def _interpolate(counts: DataFrame, contexts: DataFrame, tokens: list[str]) -> DataFrame:
+    """Each n-gram's ``probability``, and as its ``weight`` the log of how much likelier it is than by backing off.
+
+    ``left_out`` is the weight for a count less by one, and NaN for a rare word.
+    """
     own = F.expr("(count - discounts[int(least(count, 3)) - 1]) / total")
+    own_but_one = F.expr("if(count > 1, count - 1 - discounts[int(least(count - 1, 3)) - 1], 0) / total")
     borrowed = F.col("backoff") * F.col("lower")
+    left_out = F.log1p(own_but_one / borrowed)
+    if len(tokens) > 1:
+        counts = counts.join(contexts, ["lang", *tokens[1:]])
+    else:
+        counts = lookup_join(counts, contexts, ["lang"], salt=tokens)
+        left_out = F.when(F.col("rare"), float("nan")).otherwise(left_out)
     results = (own + borrowed).alias("probability"), F.log1p(own / borrowed).alias("weight")
-    return counts.join(contexts, ["lang", "context"]).select("lang", "ngram", *results)
+    return counts.select("lang", *tokens, *results, left_out.alias("left_out"))
 
 
-def train_language_model(trusted: DataFrame, order: int = 2, vocabulary_size: int = 16_384) -> LanguageModel:
-    """Models of the given order, from all of each ``lang``'s ``text``. Only the vocabulary is collected.
-
-    No join key here has more rows than the vocabulary has tokens.
-    """
+def train_language_model(trusted: DataFrame, order: int = 2) -> LanguageModel:
+    """Models of the given order, with every word and n-gram of each ``lang``'s ``text``. Nothing is collected."""
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be 1 to {MAX_ORDER}")
-    vocabulary = frequent_tokens(trusted, vocabulary_size)
-    counts = {order: _count_ngrams(trusted, order, vocabulary)}
+    counts = {order: _count_ngrams(trusted, order)}
     for length in range(order - 1, 0, -1):
         counts[length] = _continuation_counts(counts[length + 1], length)
 
-    shorter, lower_weights = None, []
+    level, uniform_weights = _unigrams(counts[1])
+    shorter, lower_weights = None, [uniform_weights]
     for length in range(1, order + 1):
-        level = counts[length].withColumn("context", F.shiftright("ngram", TOKEN_BITS))
-        contexts = _contexts(level)
-        lower_weights.append(contexts.selectExpr("lang", "context AS ngram", "ln(backoff) AS weight"))
-        if shorter is None:
-            uniform = F.lit(1 / _n_outcomes(vocabulary))
-            lower_weights.append(lower_weights[0].withColumn("weight", F.ln(uniform)))
-            level = level.withColumn("lower", uniform)
-        else:
+        tokens = _TOKENS[:length]
+        if shorter is not None:
             shorter = materialize(shorter, "probabilities")
-            lower_weights.append(shorter.drop("probability"))
-            suffixes = shorter.selectExpr("lang", "ngram AS suffix", "probability AS lower")
-            level = level.withColumn("suffix", _suffix(length - 1)).join(suffixes, ["lang", "suffix"])
-        shorter = _interpolate(level, contexts)
+            lower_weights.append(shorter.select("lang", ngram_key(tokens[:-1]).alias("ngram"), *_WEIGHTS))
+            suffixes = shorter.selectExpr("lang", *tokens[:-1], "probability AS lower")
+            level = counts[length].join(suffixes, ["lang", *tokens[:-1]])
+        contexts = _contexts(level if shorter is None else counts[length], tokens[1:])
+        backoffs = (F.ln("backoff").alias(name) for name in _WEIGHTS)
+        lower_weights.append(contexts.select("lang", ngram_key(tokens[1:]).alias("ngram"), *backoffs))
+        shorter = _interpolate(level, contexts, tokens)
 
     # An n-gram below the top order counts twice: for the token that it ends in, and as the next token's context.
-    weights = reduce(DataFrame.unionByName, lower_weights).groupBy("lang", "ngram").agg(F.sum("weight").alias("weight"))
-    weights = weights.unionByName(shorter.drop("probability"))
-    weights = weights.withColumn("weight", F.round(F.col("weight") * _UNITS_PER_NAT).cast("int"))
-    return LanguageModel(order, vocabulary, materialize(weights, "language-model"))
+    # So does a shape, for its probability and for its spelling, even where unigrams are the top order.
+    top = shorter.select("lang", ngram_key(tokens).alias("ngram"), *_WEIGHTS)
+    summed, single = (lower_weights, [top]) if order > 1 else ([*lower_weights, top], [])
+    weights = reduce(DataFrame.unionByName, summed).groupBy("lang", "ngram")
+    weights = reduce(DataFrame.unionByName, single, weights.agg(*(F.sum(name).alias(name) for name in _WEIGHTS)))
+    units = {name: F.nanvl(F.rint(F.col(name) * _UNITS_PER_NAT), F.lit(_AS_UNKNOWN)).cast("int") for name in _WEIGHTS}
+    weights = materialize(weights.withColumns(units), "language-model")
+    return LanguageModel(order, weights, materialize(_texts(trusted).select(_digest()).distinct(), "trusted-digests"))
+
 
+def _compress(ngrams: np.ndarray) -> tuple[bytes, bytes]:
+    """The distinct keys, and for each n-gram which of them it repeats, from 1, or 0 if it is the next new one.
 
-def _compress(ngrams: np.ndarray, order: int) -> bytes:
-    """Bytes of equal significance lie together, where they compress best."""
-    planes = ngrams.astype("<i8").view(np.uint8).reshape(-1, 8).T[: order * TOKEN_BITS // 8]
+    Bytes of equal significance lie together, where they compress best.
+    """
+    codes, distinct = pd.factorize(ngrams)
+    is_new = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
+    planes = np.where(is_new, 0, codes + 1).astype("<u4").view(np.uint8).reshape(-1, 4).T
     packer = zstandard.ZstdCompressor(level=1).compressobj(planes.size)
     blocks = (packer.compress(plane.tobytes()) + packer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes)
-    return b"".join(blocks) + packer.flush()
+    return distinct.astype("<i8").tobytes(), b"".join(blocks) + packer.flush()
 
 
-def _decompress(block: bytes, order: int) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(block), np.uint8).reshape(order * TOKEN_BITS // 8, -1)
-    return sum(plane.astype(np.int64) << 8 * number for number, plane in enumerate(planes))
+def _decompress(ngrams: bytes, codes: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, and all n-grams as indexes into those."""
+    planes = np.frombuffer(zstandard.decompress(codes), np.uint8).reshape(4, -1)
+    repeated = sum(plane.astype(np.int64) << 8 * number for number, plane in enumerate(planes))
+    return np.frombuffer(ngrams, "<i8"), np.where(repeated, repeated, np.cumsum(repeated == 0)) - 1
 
 
-def _into_blocks(batches: Iterator[pa.RecordBatch], order: int, vocabulary: dict[str, int]) -> Iterator[pa.RecordBatch]:
+def _into_blocks(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     """The n-grams of each slice of texts as one row per shard, with how many of them each document has there."""
     for part in _by_language(batches):
-        ids, lengths = token_ids(part["text"].to_pylist(), vocabulary)
-        ngrams, owners = pack_ngrams(ids, lengths, order), np.repeat(np.arange(len(part)), lengths + 2)
+        keys, lengths = token_keys(part["text"].to_pylist())
+        ngrams = suffix_keys(ngram_tokens(keys, lengths, order)).ravel()
+        owners = np.repeat(np.arange(len(part)), (lengths + 2) * order)
         n_shards = part["n_shards"][0].as_py()
-        shards = ((ngrams & last_tokens(2)) * _MULTIPLIER % _PRIME % n_shards).astype(np.min_scalar_type(n_shards))
+        shards = ((ngrams >> KIND_BITS) % n_shards).astype(np.min_scalar_type(n_shards))
         in_shard_order = np.argsort(shards, kind="stable")
 
         doc_ids, blocks = part["doc_id"].to_numpy(), []
@@ -195,56 +238,73 @@ def _into_blocks(batches: Iterator[pa.RecordBatch], order: int, vocabulary: dict
             if len(chosen):
                 sizes = np.bincount(owners[chosen]).astype(np.int32)
                 present = np.flatnonzero(sizes)
-                blocks.append((shard, doc_ids[present], sizes[present], _compress(ngrams[chosen], order)))
+                blocks.append((shard, doc_ids[present], sizes[present], *_compress(ngrams[chosen])))
         shard_numbers, *contents = map(pa.array, zip(*blocks, strict=True))
         language, lane = (pa.repeat(part[name][0], len(blocks)) for name in ("lang", "lane"))
-        yield pa.record_batch([language, shard_numbers, lane, *contents], [*_SHARD_KEY, "doc_ids", "sizes", "ngrams"])
-
-
-def _look_up(blocks: pa.Table, shard: pa.Table, order: int, unknown_weight: int) -> pa.Table:
-    """Per document, the number of its n-grams in this shard and their total weight, which is null without a model."""
-    ngrams, weights = (pc.list_flatten(shard[name]).to_numpy().astype(np.int64) for name in ("ngrams", "weights"))
-    is_short = ngrams <= last_tokens(1)
-    by_token = np.zeros(1 << TOKEN_BITS, np.int64)
-    by_token[ngrams[is_short]] = weights[is_short]
-    by_token[START + 1 :] += by_token[0]
-    by_token[UNKNOWN_SHAPES] += unknown_weight
-    # The index answers -1 for an unknown n-gram, which finds the weight 0 at the end.
-    index, weights = pd.Index(ngrams), np.append(weights, 0)
-
-    totals = [np.empty(0, np.int64)]
-    for block, sizes in zip(blocks["ngrams"], blocks["sizes"], strict=True):
-        asked, sizes = _decompress(block.as_py(), order), sizes.values.to_numpy()
-        longer = (weights[index.get_indexer(asked & last_tokens(length))] for length in range(2, order + 1))
-        totals.append(np.add.reduceat(sum(longer, by_token[asked & last_tokens(1)]), np.cumsum(sizes) - sizes))
-    totals = np.concatenate(totals)
+        names = [*_SHARD_KEY, "doc_ids", "sizes", "ngrams", "codes"]
+        yield pa.record_batch([language, shard_numbers, lane, *contents], names)
+
+
+def _look_up(blocks: pa.Table, shard: pa.Table) -> pa.Table:
+    """Per document, the number of its n-grams in this shard and their total weights, which are null without a model."""
+    ngrams, *weights = (pc.list_flatten(shard[name]).to_numpy().astype(np.int64) for name in ("ngram", *_WEIGHTS))
+    # The index answers -1 for an unknown n-gram, which finds the weights 0 at the end.
+    index, weights = pd.Index(ngrams), np.pad(np.stack(weights), ((0, 0), (0, 1)))
+    by_kind = weights[0, index.get_indexer(np.arange(KIND_MASK + 1))]
+    per_token, by_kind[EMPTY] = by_kind[EMPTY], 0
+
+    totals = [np.empty((len(_WEIGHTS), 0), np.int64)]
+    for keys, codes, sizes in zip(blocks["ngrams"], blocks["codes"], blocks["sizes"], strict=True):
+        (asked, codes), sizes = _decompress(keys.as_py(), codes.as_py()), sizes.values.to_numpy()
+        places, kinds = index.get_indexer(asked), asked & KIND_MASK
+        found = weights.take(places, axis=1)
+        found = np.where((places < 0) | (found == _AS_UNKNOWN), by_kind[kinds], found)
+        found += per_token * ((kinds != SEVERAL_TOKENS) & (asked != START))
+        totals.append(np.add.reduceat(found.take(codes, axis=1), np.cumsum(sizes) - sizes, axis=1))
+    totals = np.concatenate(totals, axis=1)
+    n_rows = totals.shape[1]
+    sums = (total if len(shard) else pa.nulls(n_rows, pa.int64()) for total in totals)
     return pa.table(
         {
             "doc_id": pc.list_flatten(blocks["doc_ids"]),
-            "lang": blocks["lang"].take(np.zeros(len(totals), np.int64)),
+            "lang": blocks["lang"].take(np.zeros(n_rows, np.int64)),
             "n_ngrams": pc.list_flatten(blocks["sizes"]).cast(pa.int64()),
-            "weight": totals if len(shard) else pa.nulls(len(totals), pa.int64()),
+            **dict(zip(_WEIGHTS, sums, strict=True)),
         }
     )
 
 
 def _layout(texts: DataFrame, model: LanguageModel, shard_rows: int) -> DataFrame:
-    """Per language, ``n_shards`` by the size of its model and ``n_lanes`` by how much text each shard has to score."""
+    """Per language, ``n_shards`` by the size of its model, and the ``n_bytes`` of its texts."""
     shards = model.weights.groupBy("lang").agg(F.ceil(F.count("*") / shard_rows).alias("n_shards"))
     sizes = texts.groupBy("lang").agg(F.sum(F.length("text") + 1).alias("n_bytes"))
-    layout = sizes.join(shards, "lang", "left").fillna({"n_shards": 1})
-    n_lanes = F.ceil(F.col("n_bytes") / F.col("n_shards") / _TEXT_BYTES_PER_TASK).alias("n_lanes")
-    return materialize(layout.select("lang", "n_shards", n_lanes), "shard-layout")
+    return materialize(sizes.join(shards, "lang", "left").fillna({"n_shards": 1}), "shard-layout")
+
+
+def _into_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        groups = pa.table(batch).group_by(_SHARD_KEY, use_threads=False)
+        lists = groups.aggregate([(name, "list") for name in ("ngram", *_WEIGHTS)])
+        lists = lists.rename_columns([name.removesuffix("_list") for name in lists.column_names])
+        yield from lists.select(batch.schema.names).to_batches()
 
 
 def _shards(model: LanguageModel, layout: DataFrame, n_languages: int) -> DataFrame:
-    """The model as one row per shard, repeated for each lane."""
+    """The model as lists by shard, repeated for each lane. Every shard has the empty n-gram and the shapes."""
     weights = lookup_join(model.weights, layout, ["lang"], salt=["ngram"], lookup_rows=n_languages)
-    own_shard = F.array(_suffix(2) * _MULTIPLIER % _PRIME % F.col("n_shards"))
-    shard = F.when(F.col("ngram") > last_tokens(1), own_shard).otherwise(F.expr("sequence(0, n_shards - 1)"))
-    shards = weights.withColumn("shard", F.explode(shard)).groupBy("lang", "shard", "n_lanes")
-    shards = shards.agg(F.collect_list("ngram").alias("ngrams"), F.collect_list("weight").alias("weights"))
-    return shards.selectExpr("lang", "shard", "explode(sequence(0, n_lanes - 1)) AS lane", "ngrams", "weights")
+    own_shard = F.array(F.pmod(F.shiftright("ngram", KIND_BITS), F.col("n_shards")))
+    shard = F.when(F.col("ngram").isin(EMPTY, *SHAPES), F.expr("sequence(0, n_shards - 1)")).otherwise(own_shard)
+    weights = weights.withColumn("shard", F.explode(shard))
+    weights = weights.withColumn("lane", F.expr("explode(sequence(0, n_lanes - 1))"))
+    return weights.select(*_SHARD_KEY, "ngram", *_WEIGHTS).mapInArrow(_into_lists, _LISTS)
+
+
+def _total_weights(texts: DataFrame, shards: DataFrame, order: int, n_tasks: int) -> DataFrame:
+    """Per document, the number of its n-grams and the sums of their weights."""
+    sides = texts.mapInArrow(partial(_into_blocks, order=order), _BLOCKS), shards
+    blocks, shards = (side.repartition(n_tasks, *_SHARD_KEY).groupBy(*_SHARD_KEY) for side in sides)
+    shares = blocks.cogroup(shards).applyInArrow(_look_up, _SHARES).groupBy("doc_id", "lang")
+    return materialize(shares.agg(*(F.sum(name).alias(name) for name in ("n_ngrams", *_WEIGHTS))), "total-weights")
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, shard_rows: int = _NGRAMS_PER_SHARD) -> DataFrame:
@@ -252,22 +312,30 @@ def score_texts(docs: DataFrame, model: LanguageModel, shard_rows: int = _NGRAMS
 
     An unknown token stands for as many equally likely ones as the model has outcomes, so that gibberish is not cheap.
     A language that the model has not seen gives null. Ids must be unique.
+
+    A model finds the texts that it was trained on far likelier than others like them. For these, ``if_unseen``
+    estimates the log-perplexity with each n-gram's own occurrence left out; for the rest it equals ``log_perplexity``.
     """
     texts = _texts(docs, F.col("doc_id").cast("bigint"))
+    digests, trained_on = texts.select("doc_id", _digest()), model.trained_on.withColumn("trained_on", F.lit(True))
+    digests = lookup_join(digests, trained_on, ["digest"], salt=["doc_id"])
     layout = _layout(texts, model, shard_rows)
-    n_languages, n_groups = layout.agg(F.count("*"), F.expr("sum(n_shards * n_lanes)")).first()
-
-    texts = lookup_join(texts, layout, ["lang"], salt=["doc_id"], lookup_rows=n_languages)
-    texts = texts.withColumn("lane", F.spark_partition_id() % F.col("n_lanes"))
-    blocks = texts.mapInArrow(partial(_into_blocks, order=model.order, vocabulary=model.vocabulary), _BLOCKS)
-
+    n_languages, n_bytes = layout.agg(F.count("*"), F.sum("n_bytes")).first()
+    n_passes = min(math.ceil((n_bytes or 1) / _TEXT_BYTES_PER_PASS), _MAX_PASSES)
+    n_lanes = F.ceil(F.col("n_bytes") / n_passes / F.col("n_shards") / _TEXT_BYTES_PER_TASK).alias("n_lanes")
+    layout = layout.select("lang", "n_shards", n_lanes)
+    (n_groups,) = layout.agg(F.expr("sum(n_shards * n_lanes)")).first()
     n_tasks = max(n_groups or 0, default_partitions(docs.sparkSession))
-    sides = blocks, _shards(model, layout, n_languages)
-    blocks, shards = (side.repartition(n_tasks, *_SHARD_KEY).groupBy(*_SHARD_KEY) for side in sides)
-    order, unknown_weight = model.order, round(-math.log(model.n_outcomes) * _UNITS_PER_NAT)
-    shares = blocks.cogroup(shards).applyInArrow(lambda a, b: _look_up(a, b, order, unknown_weight), _SHARES)
 
-    n_predicted = F.sum("n_ngrams") - 1
-    return shares.groupBy("doc_id", "lang").agg(
-        (n_predicted - 1).alias("n_tokens"), (-F.sum("weight") / _UNITS_PER_NAT / n_predicted).alias("log_perplexity")
-    )
+    texts = lookup_join(texts, layout, ["lang"], salt=["doc_id"], lookup_rows=n_languages)
+    shards, totals = _shards(model, layout, n_languages), []
+    for number in range(n_passes):
+        part = texts.where(F.pmod(F.xxhash64("doc_id"), n_passes) == number)
+        part = part.withColumn("lane", F.spark_partition_id() % F.col("n_lanes"))
+        totals.append(_total_weights(part, shards, model.order, n_tasks))
+
+    n_predicted = F.expr(f"n_ngrams DIV {model.order} - 1")
+    weights = {"log_perplexity": F.col("weight"), "if_unseen": F.expr("if(trained_on, left_out, weight)")}
+    per_token = ((-weight / _UNITS_PER_NAT / n_predicted).alias(name) for name, weight in weights.items())
+    scores = reduce(DataFrame.union, totals).join(digests, "doc_id", "left")
+    return scores.select("doc_id", "lang", (n_predicted - 1).alias("n_tokens"), *per_token)

@@ -1,31 +1,36 @@
-"""Texts as n-grams of token ids, each packed into one integer with its last token in the lowest bits.
+"""Texts as n-grams of tokens, each known by a 64-bit key, so that no list of words is needed to read a text.
 
-A token is a run of letters and digits or a run of other visible characters, with its case kept. Tokens outside the
-vocabulary are known only by their shape. A token that keeps repeating is known only by how long it has done so, since
-a model with a short memory would find a thousand repeats of a common word quite likely.
+A token is a run of letters and digits or a run of other visible characters, with its case kept. Its key is a hash
+whose lowest bits tell its shape, which is all that a model knows of a token it has not seen. A token that keeps
+repeating is known only by how long it has done so, since a model with a short memory would find a thousand repeats of a
+common word quite likely.
 """
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Sequence
 from itertools import chain
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skypass.llm.corpus import text_or_empty, text_slices
-
-TOKEN_BITS = 16
 MAX_ORDER = 4
 
-# Ids start at 1, so that n-grams of different lengths never pack to the same number.
-START, END = 1, 2
-UNKNOWN_SHAPES = range(3, 9)
-_REPEAT_LENGTHS = range(9, 17)
-FIRST_WORD = 17
-MAX_VOCABULARY = (1 << TOKEN_BITS - 1) - FIRST_WORD
+# The lowest bits of a key are its kind: a mark, a word of one of six shapes, or several tokens.
+KIND_BITS = 3
+KIND_MASK = (1 << KIND_BITS) - 1
+MARK, SHAPES, SEVERAL_TOKENS = 0, range(1, 7), 7
+
+# The keys that are no hashes. A shape is its own key.
+EMPTY, START, END, *_REPEAT_LENGTHS = (number << KIND_BITS for number in range(11))
+
+# What a model can predict besides its words: a shape, a length of repetition, or the end mark.
+N_FIXED_OUTCOMES = len(SHAPES) + len(_REPEAT_LENGTHS) + 1
+
+_SPARK_SEED = 42
+_XXH_PRIMES = 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5
 
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
 _SHAPE_TESTS = str.islower, str.istitle, str.isupper, str.isdigit, str.isalnum
@@ -34,16 +39,11 @@ _SHAPE_TESTS = str.islower, str.istitle, str.isupper, str.isdigit, str.isalnum
 _LEAST_REPEATS = 4
 
 
-def last_tokens(n_tokens: int) -> int:
-    """The mask that keeps that many tokens at the end of a packed n-gram."""
-    return (1 << min(n_tokens * TOKEN_BITS, 63)) - 1
-
-
 def _shape(token: str) -> int:
-    for shape, test in zip(UNKNOWN_SHAPES, _SHAPE_TESTS, strict=False):
+    for shape, test in zip(SHAPES, _SHAPE_TESTS, strict=False):
         if test(token):
             return shape
-    return UNKNOWN_SHAPES[-1]
+    return SHAPES[-1]
 
 
 def _tokenize(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -54,43 +54,57 @@ def _tokenize(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return distinct, codes, lengths
 
 
-def token_ids(texts: Sequence[bytes], vocabulary: Mapping[str, int]) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of the tokens of all texts, one text after another, and the number in each text."""
+def token_keys(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of the tokens of all texts, one text after another, and the number in each text."""
     distinct, codes, lengths = _tokenize(texts)
-    ids = np.array([vocabulary.get(token) or _shape(token) for token in distinct], np.int64)[codes]
+    keys = [xxhash.xxh3_64_intdigest(token.encode()) & ~KIND_MASK | _shape(token) for token in distinct]
+    keys = np.array(keys, np.uint64).view(np.int64)[codes]
 
     places = np.arange(len(codes))
     echoes = (codes == np.roll(codes, 2)) & (places - np.repeat(np.cumsum(lengths) - lengths, lengths) >= 2)
     streaks = places - np.maximum.accumulate(np.where(echoes, 0, places))
     repeating = streaks >= _LEAST_REPEATS
     doublings = np.log2(streaks[repeating] // _LEAST_REPEATS).astype(np.int64)
-    ids[repeating] = np.minimum(_REPEAT_LENGTHS[0] + doublings, _REPEAT_LENGTHS[-1])
-    return ids, lengths
+    keys[repeating] = np.take(_REPEAT_LENGTHS, doublings, mode="clip")
+    return keys, lengths
 
 
-def pack_ngrams(ids: np.ndarray, lengths: np.ndarray, order: int) -> np.ndarray:
-    """For each text: the n-gram of start marks that opens it, one that ends in each token, and one for the end mark."""
+def ngram_tokens(keys: np.ndarray, lengths: np.ndarray, order: int) -> list[np.ndarray]:
+    """The last tokens of the texts' n-grams, then the tokens before those, and so on.
+
+    Each text has the n-gram of start marks that opens it, one that ends in each token, and one for the end mark.
+    """
     padding = order + 1
     ends = np.cumsum(lengths + padding)
     padded = np.full(ends[-1], START, np.int64)
-    padded[np.arange(len(ids)) + np.repeat(np.arange(len(lengths)) * padding + order, lengths)] = ids
+    padded[np.arange(len(keys)) + np.repeat(np.arange(len(lengths)) * padding + order, lengths)] = keys
     padded[ends - 1] = END
-    packed = sum(np.roll(padded, back) << back * TOKEN_BITS for back in range(order))
     reaches_into_previous_text = (ends - lengths - padding)[:, None] + np.arange(order - 1)
-    return np.delete(packed, reaches_into_previous_text.ravel())
-
-
-def frequent_tokens(docs: DataFrame, size: int) -> dict[str, int]:
-    """Ids for the ``size`` most frequent tokens of all texts, ties in code point order. Tokens seen once get none."""
-    if not 0 < size <= MAX_VOCABULARY:
-        raise ValueError(f"the vocabulary must have 1 to {MAX_VOCABULARY} tokens")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
-            distinct, codes, _ = _tokenize(part["text"].to_pylist())
-            yield pa.record_batch([pa.array(distinct, pa.string()), np.bincount(codes)], names=["token", "count"])
-
-    counts = docs.select(text_or_empty().cast("binary").alias("text")).mapInArrow(count, "token string, count bigint")
-    counts = counts.groupBy("token").agg(F.sum("count").alias("count")).where("count > 1 AND length(token) <= 100")
-    tokens = counts.orderBy(F.desc("count"), "token").limit(size).toArrow()["token"].to_pylist()
-    return {token: FIRST_WORD + rank for rank, token in enumerate(tokens)}
+    return [np.delete(np.roll(padded, back), reaches_into_previous_text.ravel()) for back in range(order)]
+
+
+def _xxhash64(values: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """XXH64 of each 8-byte value, as Spark computes it for one column."""
+    p1, p2, p3, p4, p5 = map(np.uint64, _XXH_PRIMES)
+    state = values.view(np.uint64) * p2
+    state = (seeds + p5 + 8) ^ (state << 31 | state >> 33) * p1
+    state = (state << 27 | state >> 37) * p1 + p4
+    state = (state ^ state >> 33) * p2
+    state = (state ^ state >> 29) * p3
+    return state ^ state >> 32
+
+
+def suffix_keys(tokens: Sequence[np.ndarray]) -> np.ndarray:
+    """For each of the :func:`ngram_tokens`, a row with the keys of its last token, its last two, and so on."""
+    keys, hashes = [tokens[0]], _xxhash64(tokens[0], np.array([_SPARK_SEED], np.uint64))
+    for earlier in tokens[1:]:
+        hashes = _xxhash64(earlier, hashes)
+        keys.append(hashes.view(np.int64) | SEVERAL_TOKENS)
+    return np.column_stack(keys)
+
+
+def ngram_key(tokens: Sequence[str]) -> Column:
+    """The key that :func:`suffix_keys` gives to the n-gram in these columns, of which the first has its last token."""
+    if len(tokens) > 1:
+        return F.xxhash64(*tokens).bitwiseOR(SEVERAL_TOKENS)
+    return F.col(tokens[0]) if tokens else F.lit(EMPTY).cast("bigint")

@@ -30,17 +30,18 @@ def classify_by_perplexity(
     """``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, its limit ``max_perplexity``, and ``kept`` per document.
 
     The limit lies ``fence`` interquartile ranges above the upper quartile; the quartiles are exact and cover all of a
-    language's documents. A few tokens prove little, so each document is judged as if it had ``prior_tokens`` more of
-    its language's median perplexity. A document exactly at its limit is kept.
+    language's documents, those that the model was trained on as if it had not seen them. A few tokens prove little, so
+    each document is judged as if it had ``prior_tokens`` more of its language's median perplexity. A document exactly
+    at its limit is kept.
 
     Null, empty and blank texts have no perplexity and are not kept. A null language is ``und``. Documents in a language
     without trusted text cannot be judged, and are kept. Texts of any length are scored whole. Rows without an id are
     left out, a repeated id counts once, other columns are ignored, and no rows give no rows.
     """
     scores = score_texts(one_row_per_id(docs), model)
-    scores = scores.withColumn("log_perplexity", F.expr("if(n_tokens > 0, log_perplexity, NULL)"))
+    scores = scores.withColumns({x: F.expr(f"if(n_tokens > 0, {x}, NULL)") for x in ("log_perplexity", "if_unseen")})
     scores = materialize(scores, "scores")
-    quartiles = materialize(exact_percentiles(scores, "lang", "log_perplexity", _QUARTILES), "quartiles")
+    quartiles = materialize(exact_percentiles(scores, "lang", "if_unseen", _QUARTILES), "quartiles")
 
     limit = F.col("upper") + fence * F.greatest(F.col("upper") - F.col("lower"), F.lit(_LEAST_SPREAD))
     limit += (limit - F.col("median")) * F.try_divide(F.lit(prior_tokens), F.col("n_tokens"))

@@ -5,9 +5,9 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from skypass.llm import kneser_ney
+from skypass.llm import kneser_ney, ngrams
 from skypass.llm.kneser_ney import score_texts, train_language_model
-from skypass.llm.ngrams import END, FIRST_WORD, START, UNKNOWN_SHAPES, frequent_tokens, token_ids
+from skypass.llm.ngrams import END, KIND_MASK, MARK, N_FIXED_OUTCOMES, SHAPES, START, token_keys
 from skypass.llm.perplexity import classify_by_perplexity, drop_perplexing, trusted_documents
 from skypass.llm.queries import perplexity_quality
 from tests.llm.corpora import Writer, by_id, document_rows, documents_of, frame_of, with_odd_rows, write_corpus
@@ -18,8 +18,13 @@ class PlainModel:
 
     def __init__(self, texts, model):
         self.model, self.followers, self.discounts = model, defaultdict(dict), {}
+        keys = token_keys([text.encode() for text in texts])[0].tolist()
+        self.words = {key for key in keys if key & KIND_MASK != MARK}
+        self.n_outcomes = len(self.words) + N_FIXED_OUTCOMES
         counts = Counter(ngram for text in texts for ngram in self.ngrams(text))
         for length in range(model.order, 0, -1):
+            if length == 1:
+                counts.update([(word & KIND_MASK,) for word in self.words if counts[word,] == 1])
             n, shorter = Counter(counts.values()), Counter()
             estimates = all(n[k] for k in (1, 2, 3, 4)) and [
                 k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] for k in (1, 2, 3)
@@ -31,12 +36,14 @@ class PlainModel:
             counts = shorter
 
     def ngrams(self, text):
-        ids = [START] * (self.model.order - 1) + token_ids([text.encode()], self.model.vocabulary)[0].tolist() + [END]
+        keys = token_keys([text.encode()])[0].tolist()
+        keys = [key if key in self.words or key & KIND_MASK == MARK else key & KIND_MASK for key in keys]
+        ids = [START] * (self.model.order - 1) + keys + [END]
         return list(zip(*(ids[k:] for k in range(self.model.order)), strict=False))
 
     def probability(self, ngram):
         if not ngram:
-            return 1 / self.model.n_outcomes
+            return 1 / self.n_outcomes
         if not (followers := self.followers[ngram[:-1]]):
             return self.probability(ngram[1:])
         discounts, count = self.discounts[len(ngram)], followers.get(ngram[-1], 0)
@@ -45,7 +52,7 @@ class PlainModel:
 
     def log_perplexity(self, text):
         ngrams = self.ngrams(text)
-        spelling = sum(ngram[-1] in UNKNOWN_SHAPES for ngram in ngrams) * math.log(self.model.n_outcomes)
+        spelling = sum(ngram[-1] in SHAPES for ngram in ngrams) * math.log(self.n_outcomes)
         return (spelling - sum(math.log(self.probability(ngram)) for ngram in ngrams)) / len(ngrams)
 
 
@@ -57,22 +64,37 @@ def two_languages(n_each, seed):
 @pytest.mark.parametrize("order", [1, 2, 4])
 def test_sharded_scores_equal_the_textbook_recursion(spark, monkeypatch, order):
     monkeypatch.setattr(kneser_ney, "_TEXT_BYTES_PER_TASK", 300)
+    monkeypatch.setattr(kneser_ney, "_TEXT_BYTES_PER_PASS", 3000)
     trusted = two_languages(60, seed=1)
     scored = [*two_languages(8, seed=2), (100, "", "aa"), (101, "Ka, ### UNSEEN 12 " + "lo " * 20, "aa")]
-    model = train_language_model(frame_of(spark, trusted), order, vocabulary_size=400)
+    model = train_language_model(frame_of(spark, trusted), order)
     plain = {lang: PlainModel([row[1] for row in trusted if row[2] == lang], model) for lang in ("aa", "bb")}
 
     context = plain["aa"].ngrams(trusted[0][1])[5][:-1]
-    outcomes = range(END, FIRST_WORD + len(model.vocabulary))
+    outcomes = [END, *SHAPES, *ngrams._REPEAT_LENGTHS, *plain["aa"].words]
     assert sum(plain["aa"].probability((*context, token)) for token in outcomes) == pytest.approx(1)
     expected = {doc_id: plain[lang].log_perplexity(text) for doc_id, text, lang in scored}
     found = score_texts(frame_of(spark, scored).repartition(3, "doc_id"), model, shard_rows=700)
     assert by_id(found, "log_perplexity") == pytest.approx(expected, abs=1e-5)
 
 
-def test_the_vocabulary_ranks_by_count_then_by_code_point(spark):
-    vocabulary = frequent_tokens(documents_of(spark, ["b a c, once", "c b a c, d d", None]), 4)
-    assert list(vocabulary) == ["c", ",", "a", "b"]
+def test_every_trusted_word_is_known_in_its_own_language(spark):
+    many, long = " ".join(f"w{k:05}" for k in range(70_000)), "lo" * 80
+    trusted = [(0, many, "aa"), (1, f"{many} once {long}", "aa"), (2, "zwo zwo", "bb")]
+    known, unknown = ["w00007", "w69998", "once", long], ["never", "zwo"]
+    scores = score_texts(documents_of(spark, known + unknown), train_language_model(frame_of(spark, trusted)))
+    found = {(known + unknown)[doc_id]: score for doc_id, score in by_id(scores, "log_perplexity").items()}
+    assert found["w00007"] == found["w69998"] and found["never"] == found["zwo"]
+    assert all(found[word] != found["never"] for word in known)
+
+
+def test_trusted_documents_among_those_judged_do_not_widen_the_limit(spark):
+    writer, words = Writer(), [f"w{k}" for k in range(3000)]
+    clean = [" ".join(writer.random.choices(words, k=100)) for _ in range(300)]
+    # Deliberately corrupted text, made up for the test.
+    docs = documents_of(spark, [*clean, clean[-1].replace(" ", " ### ")])
+    verdicts = classify_by_perplexity(docs, train_language_model(docs.where("doc_id < 150")))
+    assert by_id(verdicts, "kept") == {doc_id: doc_id < 300 for doc_id in range(301)}
 
 
 @pytest.fixture(scope="module")
