@@ -4,18 +4,22 @@ Units are normalised and hashed, digests are grouped over the whole corpus, and
 occurrence. Later occurrences go where enough of them follow one another to make a passage, so a stock phrase in
 otherwise original text stays. Offsets always refer to the original text.
 
-Copying need not start or stop where a sentence does. So the two sentences beside a run are compared word by word with
-those beside its earliest occurrence, and the run takes in the words that agree.
+Copying need not start or stop where a sentence does. So windows of a passage's least length are slid word by word over
+each edge of a run, and over every other sentence boundary with the same words around it. The run takes in the words of
+every window that occurs earlier, in whichever of those places.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import accumulate, chain, islice
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from skypass.llm.corpus import describe_texts, one_row_per_id, text_slices, with_decisions, with_text
 from skypass.operators.joins import into_tiles
@@ -26,9 +30,9 @@ _UNIT_PATTERNS = {
     "line": re.compile(r"\S[^\n]*+"),
     "sentence": re.compile(r"(?=\S)(?:[^.!?。\n]++|[.!?]++(?=\S))*+[.!?。]*+"),
 }
-_HASHED_UNITS = "digest array<binary>, start array<int>, length array<int>, n_words array<int>"
-_SENTENCES = "doc_id bigint, unit_no array<int>, start array<int>, sentence array<string>"
-_EXTENTS = "doc_id bigint, run int, start int, end int, n_words int"
+_HASHED_UNITS = "digest array<binary>, start array<int>, length array<int>, n_words array<int>, cores array<bigint>"
+_WINDOWS = "doc_id bigint, unit_no int, side int, digest binary, reach int, gain int"
+_WORD = re.compile(r"\S+")
 _OCCURRENCES_PER_TILE = 100_000
 
 
@@ -47,15 +51,24 @@ def _units(text: str, unit: str) -> Iterator[tuple[int, str]]:
         yield from _sentence_parts(*found) if unit == "sentence" else [found]
 
 
-def _hash_units(text: bytes, unit: str) -> tuple[list[bytes], list[int], list[int], list[int]]:
-    digests, starts, lengths, sizes = [], [], [], []
+def _cores(words: list[str], boundaries: Iterable[int], min_words: int) -> list[int]:
+    """Two hashes per boundary, of half a passage on one side and a word on the other. A passage across it holds one."""
+    half = max(min_words // 2, 1)
+    cores = (core for at in boundaries for core in (words[max(at - half, 0) : at + 1], words[at - 1 : at + half]))
+    return [xxhash.xxh3_64_intdigest(" ".join(core).encode()) >> 1 for core in cores]
+
+
+def _hash_units(text: bytes, unit: str, min_words: int) -> tuple[list, ...]:
+    digests, starts, lengths, sizes, all_words = [], [], [], [], []
     for start, original in _units(text.decode(errors="replace"), unit):
         words = original.casefold().split()
         digests.append(xxhash.xxh3_128_digest(" ".join(words).encode()))
         starts.append(start)
         lengths.append(len(original))
         sizes.append(len(words))
-    return digests, starts, lengths, sizes
+        all_words += words
+    cores = _cores(all_words, accumulate(sizes[:-1]), min_words) if unit == "sentence" else []
+    return digests, starts, lengths, sizes, cores
 
 
 def _unit_rows(hashed: DataFrame, order: list[str]) -> DataFrame:
@@ -80,75 +93,79 @@ def _later_occurrences(units: DataFrame, order: list[str]) -> DataFrame:
 
 
 def _runs(later: DataFrame) -> DataFrame:
-    """The longest runs of later occurrences. ``origin`` leads to the earliest occurrence of a run's longest unit."""
+    """The longest runs of later occurrences. ``head`` and ``tail`` tell of a run's first and last unit."""
     run = F.col("unit_no") - F.row_number().over(Window.partitionBy("doc_id").orderBy("unit_no"))
     measures = (
         "min(start) AS start",
         "max(start + length) AS end",
         "sum(n_words) AS n_words",
-        "min(struct(unit_no - 1 AS unit_no, n_before AS n_words, -1 AS side)) AS before",
-        "max(struct(unit_no + 1 AS unit_no, n_after AS n_words, 1 AS side)) AS after",
-        "max(struct(n_words, first.doc_id, first.unit_no - unit_no AS shift)) AS origin",
+        "min(struct(unit_no, digest, n_before AS n_beside, -1 AS side)) AS head",
+        "max(struct(unit_no, digest, n_after AS n_beside, 1 AS side)) AS tail",
     )
     return later.withColumn("run", run).groupBy("doc_id", "run").agg(*map(F.expr, measures))
 
 
-def _sentences(docs: DataFrame, hashed: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``start`` and text of each ``sentence``, given by ``doc_id`` and ``unit_no``, that exists."""
+def _alike_boundaries(edges: DataFrame, hashed: DataFrame) -> DataFrame:
+    """``doc_id``, ``unit_no`` and ``side`` of both sides of the boundaries that share a core, if an edge has it."""
+    numbers = edges.groupBy("doc_id").agg(F.expr("collect_set(unit_no + least(side, 0)) AS numbers"))
+    asked = hashed.select("doc_id", "cores").join(numbers.hint("shuffle_hash"), "doc_id")
+    asked = asked.selectExpr("explode(flatten(transform(numbers, k -> slice(cores, 2 * k + 1, 2)))) AS core")
+    cores = hashed.selectExpr("doc_id", "posexplode(cores) AS (core_no, core)")
+    cores = materialize(cores.join(materialize(asked.distinct(), "edge-cores"), "core", "left_semi"), "cores")
+    shared = materialize(cores.groupBy("core").count().where("count > 1"), "shared-cores")
+    boundaries = cores.join(shared, "core", "left_semi").selectExpr("doc_id", "int(core_no DIV 2) AS k").distinct()
+    sides = "inline(array(struct(k AS unit_no, 1 AS side), struct(k + 1 AS unit_no, -1 AS side)))"
+    return boundaries.selectExpr("doc_id", sides)
+
 
-    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slide(text: str, spans: list[slice], unit_no: int, side: int, min_words: int) -> Iterator[tuple[bytes, int, int]]:
+    """The windows that reach from a sentence into the one after it (side 1) or before it (side -1).
+
+    A window has a digest, the offset that it reaches, and the number of words that it gains there. It is filled up to
+    ``min_words`` from the other direction.
+    """
+    inwards, beside = range(unit_no, -1, -1) if side > 0 else range(unit_no, len(spans)), spans[unit_no + side]
+    inner = list(islice(chain.from_iterable(text[spans[k]].casefold().split()[::-side] for k in inwards), min_words))
+    gained = f"{side} {' '.join(text[spans[unit_no]].casefold().split())}\n".encode()
+    for gain, word in enumerate(list(_WORD.finditer(text, beside.start, beside.stop))[::side], 1):
+        gained = xxhash.xxh3_128_digest(gained + word[0].casefold().encode())
+        if (n_inner := max(min_words - gain, 0)) <= len(inner):
+            digest = xxhash.xxh3_128_digest(gained + " ".join(inner[:n_inner]).encode())
+            yield digest, word.end() if side > 0 else word.start(), gain
+
+
+def _windows(docs: DataFrame, hashed: DataFrame, wanted: DataFrame, min_words: int) -> DataFrame:
+    """The windows at each wanted ``doc_id``, ``unit_no`` and ``side``."""
+    schema = StructType.fromDDL(_WINDOWS)
+    row_type = to_arrow_type(schema)
+
+    def slide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            texts = (text.decode(errors="replace") for text in part["text"].to_pylist())
-            places = map(zip, part["start"].to_pylist(), part["length"].to_pylist())
-            found = [[text[at : at + n] for at, n in spans] for text, spans in zip(texts, places, strict=True)]
-            sentences = pa.array(found, pa.list_(pa.string()))
-            yield part.select(["doc_id", "unit_no", "start"]).append_column("sentence", sentences)
-
-    numbers = wanted.groupBy("doc_id").agg(F.collect_set("unit_no").alias("numbers"))
-    located = hashed.join(numbers.hint("shuffle_hash"), "doc_id")
-    located = located.withColumn("unit_no", F.expr("filter(numbers, k -> k >= 0 AND k < size(start))"))
-    spans = (f"transform(unit_no, k -> {name}[k]) AS {name}" for name in ("start", "length"))
-    joined, asked = with_decisions(docs, located.selectExpr("doc_id", "unit_no", *spans))
-    lists = joined.select(F.col("text").cast("binary"), f"{asked}.*").mapInArrow(cut_out, _SENTENCES)
-    return materialize(lists.select("doc_id", F.inline(F.arrays_zip("unit_no", "start", "sentence"))), "sentences")
-
-
-def _shared_end(side: int, start: int, sentence: str, earlier: str) -> tuple[int | None, int | None, int]:
-    """Start, end and number of the words with which two sentences both begin (side 1) or both finish (side -1)."""
-    words, n_shared = sentence.split(), 0
-    for word, other in zip(words[::side], earlier.split()[::side], strict=False):
-        if word.casefold() != other.casefold():
-            break
-        n_shared += 1
-    if not n_shared:
-        return None, None, 0
-    if side > 0:
-        rest = "".join(sentence.split(maxsplit=n_shared)[n_shared:])
-        return start, start + len(sentence.removesuffix(rest).rstrip()), n_shared
-    rest, end = "".join(sentence.rsplit(maxsplit=n_shared)[:-n_shared]), start + len(sentence)
-    return end - len(sentence.removeprefix(rest).lstrip()), end, n_shared
-
-
-def _shared_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        found = map(_shared_end, *(batch[name].to_pylist() for name in ("side", "start", "sentence", "earlier")))
-        extent = (pa.array(values, pa.int32()) for values in zip(*found, strict=True))
-        yield pa.record_batch([batch["doc_id"], batch["run"], *extent], ["doc_id", "run", "start", "end", "n_words"])
-
-
-def _widened(runs: DataFrame, docs: DataFrame, hashed: DataFrame) -> DataFrame:
-    """The runs with those words of the sentence on either side that stand in the same places at their origin."""
-    runs, at_origin = materialize(runs, "sentence-runs"), ["origin_id", "origin_no"]
-    edges = runs.selectExpr("doc_id", "run", "origin", "inline(array(before, after))").where("n_words > 0")
-    edges = edges.selectExpr("* EXCEPT (origin)", "origin.doc_id AS origin_id", "unit_no + origin.shift AS origin_no")
-    sentences = _sentences(docs, hashed, edges.select("doc_id", "unit_no").union(edges.select(at_origin)))
-
-    own = edges.join(sentences.hint("merge"), ["doc_id", "unit_no"])
-    earlier = sentences.drop("start").toDF(*at_origin, "earlier")
-    own, earlier, key = into_tiles(
-        own, earlier, edges.groupBy(at_origin).count(), by=["doc_id"], tile_rows=_OCCURRENCES_PER_TILE
-    )
-    gains = own.join(earlier.hint("merge"), key).mapInArrow(_shared_ends, _EXTENTS)
+            rows = []
+            for doc in part.to_pylist():
+                text = doc["text"].decode(errors="replace")
+                spans = [slice(at, at + n) for at, n in zip(doc["start"], doc["length"], strict=True)]
+                for edge in map(dict.values, doc["edges"]):
+                    rows += [(doc["doc_id"], *edge, *window) for window in _slide(text, spans, *edge, min_words)]
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+
+    edges = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("unit_no", "side")).alias("edges"))
+    located = hashed.select("doc_id", "start", "length").join(edges.hint("shuffle_hash"), "doc_id")
+    joined, asked = with_decisions(docs, materialize(located, "edges"))
+    return materialize(joined.select(F.col("text").cast("binary"), f"{asked}.*").mapInArrow(slide, schema), "windows")
+
+
+def _widened(runs: DataFrame, docs: DataFrame, hashed: DataFrame, order: list[str], min_words: int) -> DataFrame:
+    """The runs with those words of the sentence on either side that lie in a window which occurs earlier."""
+    runs, place = materialize(runs, "sentence-runs"), ["doc_id", "unit_no", "side"]
+    edges = runs.selectExpr("doc_id", "run", "inline(array(head, tail))").where("n_beside > 0")
+    windows = _windows(docs, hashed, _alike_boundaries(edges, hashed), min_words)
+    if "rank" in order:
+        windows = windows.join(hashed.select("doc_id", "rank"), "doc_id")
+
+    later = _later_occurrences(windows, order)
+    widest = later.groupBy(place).agg(F.max_by("reach", "gain").alias("reach"), F.max("gain").alias("n_words"))
+    gains = edges.join(widest, place).selectExpr("doc_id", "run", "reach AS start", "reach AS end", "n_words")
     extent = F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n_words").alias("n_words")
     return runs.select(gains.columns).union(gains).groupBy("doc_id", "run").agg(*extent)
 
@@ -172,7 +189,7 @@ def repeated_passages(
     if unit not in _UNIT_PATTERNS:
         raise ValueError(f"unit must be one of {', '.join(_UNIT_PATTERNS)}")
     docs, order = one_row_per_id(docs), ["doc_id", "unit_no"]
-    hashed = describe_texts(docs, partial(_hash_units, unit=unit), _HASHED_UNITS)
+    hashed = describe_texts(docs, partial(_hash_units, unit=unit, min_words=min_words), _HASHED_UNITS)
     if rank is not None:
         ranks = docs.select("doc_id", F.coalesce(rank.cast("double"), F.lit(float("nan"))).alias("rank"))
         hashed, order = hashed.join(ranks, "doc_id"), ["rank", *order]
@@ -180,7 +197,8 @@ def repeated_passages(
 
     runs = _runs(_later_occurrences(_unit_rows(hashed, order), order))
     if unit == "sentence":
-        runs = _widened(runs.where(F.expr("before.n_words + n_words + after.n_words") >= min_words), docs, hashed)
+        runs = runs.where(F.expr("head.n_beside + n_words + tail.n_beside") >= min_words)
+        runs = _widened(runs, docs, hashed, order, min_words)
     start = F.greatest("start", F.lag("end").over(Window.partitionBy("doc_id").orderBy("run")))
     return runs.where(F.col("n_words") >= min_words).select("doc_id", start.alias("start"), "end", "n_words")
 

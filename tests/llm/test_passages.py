@@ -1,5 +1,7 @@
 """Removal of repeated passages, on corpora in which the passages were planted."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,18 +11,30 @@ from skypass.llm.queries import passage_dedup
 from tests.llm.corpora import Writer, by_id, document_rows, documents_of, with_odd_rows, write_corpus
 
 
+def repeated_span(text, seen):
+    """Start and end of the text's 50-word windows that are in ``seen``, to which all are then added."""
+    words = list(re.finditer(r"\S+", text))
+    windows = [tuple(word[0].casefold() for word in words[k : k + 50]) for k in range(len(words) - 49)]
+    repeats = [k for k, window in enumerate(windows) if window in seen]
+    seen.update(windows)
+    return (words[repeats[0]].start(), words[repeats[-1] + 49].end()) if repeats else None
+
+
 def test_a_passage_pasted_anywhere_stays_only_in_its_first_place(unfriendly_session, tmp_path, monkeypatch):
     monkeypatch.setattr(passages, "_OCCURRENCES_PER_TILE", 5)
     writer = Writer(lang="bb")
     passage, too_short = f"{writer.prose(2)}\n{writer.prose(3)}", f"{writer.prose(4)} {writer.sentence(9)}"
-    texts, expected = [], {}
+    texts, expected, seen = [], {}, set()
     for doc_id in range(60):
         host, pasted = writer.prose(12).split(" "), (passage, too_short, "")[doc_id % 3]
         cut = writer.random.randrange(len(host) + 1)
         before, after = " ".join([*host[:cut], ""]), " ".join(["", *host[cut:]])
         texts.append(before + pasted + after)
-        is_cut = pasted == passage and doc_id > 0
-        expected[doc_id] = ([(len(before), len(before + pasted))], before + after) if is_cut else ([], texts[-1])
+        # Where two hosts happen to have the same word beside the pasted text, the repeat is that much longer.
+        span = repeated_span(texts[-1], seen)
+        if pasted == passage and doc_id > 0:
+            assert span[0] <= len(before) and span[1] >= len(before + pasted)
+        expected[doc_id] = ([span], texts[-1][: span[0]] + texts[-1][span[1] :]) if span else ([], texts[-1])
     result = passage_dedup(unfriendly_session, write_corpus(tmp_path, documents=document_rows(texts)))
     assert by_id(result, "removed", "text") == expected
 
@@ -39,6 +53,23 @@ def test_an_excerpt_is_cut_to_the_word_if_it_has_enough_words(unfriendly_session
     assert by_id(found, "start", "end", "n_words") == expected
 
 
+@pytest.mark.parametrize("backwards", [False, True])
+def test_a_passage_is_found_though_its_only_sentence_first_stood_elsewhere(spark, backwards):
+    left, right = ([f"{name}{k}" for k in range(40)] for name in ("left", "right"))
+
+    def excerpt(n_left, n_right):
+        return f"{' '.join(left[-n_left:])}. Yes. {' '.join(right[:n_right])}"
+
+    # The third and fourth text share 49 words with the whole one that follows them, which is one too few.
+    sizes = [(8, 8), (40, 8), (8, 40), (40, 40), (30, 34), (9, 40), (40, 9), (24, 24)]
+    texts = ["Is it so? Yes. It is.", *(f"own{k} {excerpt(*size)} end{k}" for k, size in enumerate(sizes))]
+    ids = range(len(texts))[:: -1 if backwards else 1]
+    expected = {ids[k + 1]: (5, 5 + len(excerpt(*sizes[k])), sum(sizes[k]) + 1) for k in (4, 5, 6)}
+    docs = documents_of(spark, [texts[k] for k in ids])
+    found = repeated_passages(docs, rank=-F.col("doc_id") if backwards else None)
+    assert by_id(found, "start", "end", "n_words") == expected
+
+
 def test_an_edited_copy_keeps_only_its_edit(spark):
     writer = Writer()
     head, tail = writer.prose(5), writer.prose(5)
