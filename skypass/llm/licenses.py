@@ -2,8 +2,8 @@
 
 A licence is usually a small part of a document, so the stretches compared are sentences, lines, paragraphs and blocks
 of paragraphs in which the templates' wording prevails. A coefficient of t needs the two bigram sets' sizes to be within
-a factor (2 - t) / t of each other, so a stretch meets only the templates of about its size. All of it is Spark SQL, and
-only text with such wording is shuffled.
+a factor (2 - t) / t of each other, so a stretch meets only the templates of about its size. Only text with such wording
+is shuffled. All other runs of neighbouring sentences are compared by :mod:`skypass.llm.license_runs`.
 """
 
 from collections.abc import Sequence
@@ -11,16 +11,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skypass.llm.corpus import one_row_per_id
+from skypass.llm.corpus import describe_texts, one_row_per_id
+from skypass.llm.license_runs import SENTENCE_BREAK, RunMatcher, size_ratio
 from skypass.llm.license_templates import TEMPLATES, Template
 from skypass.operators.joins import lookup_join
 from skypass.sources.scratch import materialize
 
 # How far apart two neighbouring lines of one stretch may be: single lines, paragraphs, and blocks of paragraphs.
 _LINE_STEPS = [0, 1, 4]
-_SENTENCE_BREAK = r"[.!?]\s+"
 
 _PLACE = "doc_id", "first_line", "last_line"
+_RUNS = "runs array<struct<first_line int, last_line int, license string, dice double>>"
 
 
 def _words(text: Column) -> Column:
@@ -55,7 +56,7 @@ def _stretches(docs: DataFrame, wordings: DataFrame, least_share: float) -> Data
     (known,) = wordings.select(F.explode("wording").alias("bigram")).agg(F.collect_set("bigram")).first()
     n_known = F.expr(f"size(filter(bigrams, bigram -> bigram IN ({', '.join(f'{value}L' for value in known)})))")
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    sentences = F.split("line", _SENTENCE_BREAK)
+    sentences = F.split("line", SENTENCE_BREAK)
     parts = F.posexplode(F.array_distinct(F.array_prepend(sentences, F.col("line")))).alias("part_no", "part")
     lines = _with_bigrams(lines.select("doc_id", "line_no", parts), _words(F.col("part")))
     lines = lines.where(n_known >= least_share * F.size("bigrams"))
@@ -77,11 +78,11 @@ def license_matches(docs: DataFrame, templates: Sequence[Template] = TEMPLATES,
     """``doc_id``, ``first_line``, ``last_line`` (from 0), ``license`` and ``dice`` of each matching stretch.
 
     A stretch gets its best template's licence, on a tie the first by name. A line has one row per licence found in it
-    or in its sentences. Templates need at least two words.
+    or in runs of its sentences. A run is left out if better ones hold half of it. Templates need at least two words.
     """
     if not 0 < min_dice <= 1 or not templates:
         raise ValueError("there must be templates, and min_dice must be above 0 and at most 1")
-    ratio = (2 - min_dice) / min_dice + 1e-9
+    ratio = size_ratio(min_dice)
     wordings = _template_table(docs.sparkSession, templates)
     stretches = _stretches(docs, wordings, min(0.5, 1 / ratio)).withColumn("band", _size_band(F.size("bigrams")))
 
@@ -93,7 +94,11 @@ def license_matches(docs: DataFrame, templates: Sequence[Template] = TEMPLATES,
     dice = 2 * F.size(F.array_intersect("bigrams", "wording")) / (F.size("bigrams") + F.size("wording"))
     matches = candidates.withColumn("dice", dice).where(F.col("dice") >= min_dice)
     best = F.min_by("license", F.struct(-F.col("dice"), "license")).alias("license"), F.max("dice").alias("dice")
-    return matches.groupBy(*_PLACE, "part_no").agg(*best).groupBy(*_PLACE, "license").agg(best[1])
+    matches = matches.groupBy(*_PLACE, "part_no").agg(*best).drop("part_no")
+
+    matcher = RunMatcher(templates, min_dice)
+    runs = describe_texts(docs, lambda text: (matcher.matches(text.decode(errors="replace")),), _RUNS)
+    return matches.unionByName(runs.select("doc_id", F.inline("runs"))).groupBy(*_PLACE, "license").agg(best[1])
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_dice: float = 0.8) -> DataFrame:
