@@ -21,6 +21,7 @@ CLASHING_NAMES = (
     *("_decision", "_DECISION_", "_tile", "row", "count", "n_rows", "fingerprint", "component_id", "root", "digest"),
     *("position", "lines", "n_lines", "keep_runs", "removed", "start", "end", "rank", "license", "words", "kept"),
     *("perplexity", "lane", "n_shards", "spans", "kind", "size", "weight", "copies", "target", "n_words", "piece_ids"),
+    *("runs", "collapsed", "node", "depth", "last_turn", "n_bytes", "ids", "n_tokens", "length", "offset", "taken"),
 )
 
 
