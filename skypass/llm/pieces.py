@@ -21,11 +21,16 @@ _ENCODED = "doc_id bigint, n_pieces int, piece_ids array<int>, round_trip boolea
 _IDS_PER_SLICE = 1_000_000
 
 
-def default_piece_model(folder: str | None = None) -> PieceModel:
-    """The default model, from the given folder or else the one that ``TOKENIZER_DIR`` names."""
+def tokenizer_file(name: str, folder: str | None = None) -> Path:
+    """A file in the given folder, or else in the one that ``TOKENIZER_DIR`` names."""
     if not (folder := folder or os.environ.get(FOLDER_VARIABLE)):
-        raise ValueError(f"name the folder that holds {DEFAULT_MODEL}, or set {FOLDER_VARIABLE}")
-    return read_piece_model(Path(folder) / DEFAULT_MODEL)
+        raise ValueError(f"name the folder that holds {name}, or set {FOLDER_VARIABLE}")
+    return Path(folder) / name
+
+
+def default_piece_model(folder: str | None = None) -> PieceModel:
+    """The default model; see :func:`tokenizer_file`."""
+    return read_piece_model(tokenizer_file(DEFAULT_MODEL, folder))
 
 
 def _decode(lists: pa.ListArray, model: PieceModel, surfaces: pa.Array) -> pa.Array:

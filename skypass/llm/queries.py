@@ -9,12 +9,14 @@ from skypass.llm.kneser_ney import train_language_model
 from skypass.llm.licenses import scan_licenses
 from skypass.llm.lines import kept_lines, line_keep_bitmaps
 from skypass.llm.mixing import cycling_weights, plan_mix
+from skypass.llm.packing import pack_pieces
 from skypass.llm.passages import passages_by_document, repeated_passages, without_spans
 from skypass.llm.perplexity import classify_by_perplexity, trusted_documents
 from skypass.llm.personal_data import find_personal_data
-from skypass.llm.pieces import default_piece_model, encode_pieces
+from skypass.llm.pieces import default_piece_model, encode_pieces, tokenizer_file
 from skypass.llm.quality_rules import COUNTS, apply_quality_rules, learn_quality_rules, text_statistics
 from skypass.llm.simhash import near_duplicate_groups
+from skypass.llm.tokens import tokenize_documents
 from skypass.llm.top_k import quantize, top_k_inner_products
 
 
@@ -97,3 +99,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents")
     plan = plan_mix(docs, cycling_weights(docs, (1, 2, 3)), share=1.0, max_copies=3)
     return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies")
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 4,096 tokens, with a checksum of its ids."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    tokens = tokenize_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=2, by_word=True)
+    return pack_pieces(tokens, capacity=4096).selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
