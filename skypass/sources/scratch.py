@@ -4,6 +4,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +14,8 @@ from skypass.sources.parquet import store, write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Materialize = Callable[[DataFrame, str], DataFrame]
+
 # Once a table is written nothing needs the shuffles behind it, so Spark may free their disk space at once.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -34,15 +38,33 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def _store_at(df: DataFrame, path: str, adaptive: bool = True) -> DataFrame:
+    settings = _FREE_SHUFFLES if adaptive else {**_FREE_SHUFFLES, "spark.sql.adaptive.enabled": "false"}
+    with session_settings(df.sparkSession, settings):
+        return store(df, path)
+
+
 def materialize(df: DataFrame, label: str, adaptive: bool = True) -> DataFrame:
     """Compute ``df`` once and cut its lineage, by way of a table in the shared folder.
 
     A plan that names its own partitions and join strategies need not be ``adaptive``. That saves optimising it anew
     after every stage, which takes seconds for the orbit models.
     """
-    settings = _FREE_SHUFFLES if adaptive else {**_FREE_SHUFFLES, "spark.sql.adaptive.enabled": "false"}
-    with session_settings(df.sparkSession, settings):
-        return store(df, scratch_path(df.sparkSession, label))
+    return _store_at(df, scratch_path(df.sparkSession, label), adaptive)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Materialize]:
+    """A function like :func:`materialize`, whose tables can be read only within the ``with`` block.
+
+    They go to a new folder of their own, which is removed at the block's end to give the disk back.
+    """
+    own_folder = scratch_path(spark, "temporary")
+    try:
+        yield lambda df, label: _store_at(df, f"{own_folder}/{label}-{uuid.uuid4().hex}")
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(own_folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 class GrowingTable:
