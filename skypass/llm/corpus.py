@@ -71,10 +71,10 @@ def slices(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.
         yield batch.slice(start, length)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterable[pa.RecordBatch], n_bytes: int = _BYTES_PER_SLICE) -> Iterator[pa.RecordBatch]:
     """The batches cut down to a few megabytes of ``text`` each, which bounds the memory of Python objects."""
     for batch in batches:
-        yield from slices(batch, pc.binary_length(batch["text"]).fill_null(0).to_numpy(), _BYTES_PER_SLICE)
+        yield from slices(batch, pc.binary_length(batch["text"]).fill_null(0).to_numpy(), n_bytes)
 
 
 def describe_texts(docs: DataFrame, describe: Callable[[bytes], tuple], fields: str) -> DataFrame:

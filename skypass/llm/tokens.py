@@ -22,8 +22,8 @@ from skypass.llm.words import running_total, split_words
 from skypass.session import session_settings
 from skypass.sources.scratch import materialize
 
-# What a task spends on remembering words, and what Python needs for one beyond the word and its ids.
-_MEMORY_BYTES, _BYTES_PER_ENTRY = 100_000_000, 130
+# What a worker spends on remembering words, the text whose words it looks up at once, and the new words per call.
+_MEMORY_BYTES, _LOOKUP_BYTES, _WORDS_PER_CALL = 80_000_000, 16_000_000, 500
 
 _SPACING_PROBE = " It's 10\t\tdays,  or\r\nso .\x0b\N{COMBINING ACUTE ACCENT}a ΟΔΟΣ\x0cΣ\n"
 
@@ -37,12 +37,11 @@ class Tokens:
 
 
 class _Encoder:
-    """One task's tokenizer."""
+    """One worker's tokenizer. It remembers words in two flat arrays, which take a sixth of a dictionary's memory."""
 
     def __init__(self, definition: str, id_type: str):
         self._tokenizer, self._id_type = Tokenizer.from_str(definition), np.dtype(id_type)
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._words = self._ids = pa.array([], pa.binary())
 
     def whole(self, texts: pa.BinaryArray) -> pa.BinaryArray:
         """The ids of each text."""
@@ -52,25 +51,30 @@ class _Encoder:
         buffers = offsets.astype(np.int32), np.fromiter(chain.from_iterable(lists), self._id_type)
         return pa.Array.from_buffers(pa.binary(), len(lists), [None, *map(pa.py_buffer, buffers)])
 
+    def _of_distinct(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        if self._words.nbytes + self._ids.nbytes > _MEMORY_BYTES:
+            # Common words turn up early.
+            self._words, self._ids = (known[: len(known) // 2] for known in (self._words, self._ids))
+        asked_as, places = pc.index_in(self._words, words), np.full(len(words), -1)
+        places[asked_as.drop_null()] = np.flatnonzero(asked_as.is_valid())
+        new_words = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new_words))
+        new_ids = (self.whole(new_words.slice(k, _WORDS_PER_CALL)) for k in range(0, len(new_words), _WORDS_PER_CALL))
+        self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, *new_ids])
+        return self._ids.take(places)
+
     def by_word(self, texts: pa.BinaryArray) -> pa.BinaryArray:
         """The ids of each text's words, one after another. Only words that are not remembered are encoded."""
-        if self._known_bytes > _MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
         words, offsets = split_words(texts)
-        ids = pa.array(map(self._known.get, words.dictionary.to_numpy(zero_copy_only=False)), pa.binary())
-        new_words = words.dictionary.filter(ids.is_null())
-        new_ids = self.whole(new_words)
-        self._known.update(zip(*(new.to_numpy(zero_copy_only=False) for new in (new_words, new_ids)), strict=True))
-        self._known_bytes += new_words.nbytes + new_ids.nbytes + len(new_words) * _BYTES_PER_ENTRY
-        ids = pc.replace_with_mask(ids, ids.is_null(), new_ids)
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, ids.take(words.indices)), b"")
+        ids = self._of_distinct(words.dictionary).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, ids), b"")
 
 
 def tokenize_documents(docs: DataFrame, tokenizer_path: str | Path, end_id: int, by_word: bool = False) -> Tokens:
     """Store each document's ids, without added special tokens and followed by ``end_id``.
 
     ``tokenizer_path`` is a local file. Say ``by_word`` for a tokenizer that splits at white space and drops it: each
-    task then encodes a word only once, which gives the same ids several times faster. A tokenizer that is seen to do
+    worker then encodes a word only once, which gives the same ids several times faster. A tokenizer that is seen to do
     otherwise is refused. The string of a special token in a text gives that token, as in the library.
 
     Null, empty and blank texts give what the tokenizer makes of the empty or blank text, and the end id. Texts of any
@@ -88,12 +92,16 @@ def tokenize_documents(docs: DataFrame, tokenizer_path: str | Path, end_id: int,
         if trial.by_word(probe) != trial.whole(probe):
             raise ValueError(f"{tokenizer_path} does not drop white space, so it cannot encode word by word")
 
+    # A worker keeps a broadcast value for as long as its tasks use it, and with it the words that it has encoded.
+    of_worker = docs.sparkSession.sparkContext.broadcast({"definition": definition})
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The library would start a thread for every core of the machine, in every task.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = _Encoder(definition, id_type)
-        encode = encoder.by_word if by_word else encoder.whole
-        for part in text_slices(batches):
+        if "encoder" not in (kept := of_worker.value):
+            kept["encoder"] = _Encoder(kept["definition"], id_type)
+        encode = kept["encoder"].by_word if by_word else kept["encoder"].whole
+        for part in text_slices(batches, _LOOKUP_BYTES) if by_word else text_slices(batches):
             ids = pc.binary_join_element_wise(encode(part["text"]), end_mark, b"")
             yield pa.record_batch({"doc_id": part["doc_id"], "ids": ids})
 
