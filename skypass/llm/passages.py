@@ -1,212 +1,127 @@
-"""Removing repeated passages by hashing the units of a text: its paragraphs, its lines, or the sentences of its lines.
+"""Removing repeated passages by hashing lines or paragraphs.
 
 Units are normalised and hashed, digests are grouped over the whole corpus, and each keeps its earliest ranked
-occurrence. Later occurrences go where enough of them follow one another to make a passage, so a stock phrase in
-otherwise original text stays. Offsets always refer to the original text.
+occurrence. The later ones go, and their offsets always refer to the original text.
 
-Copying need not start or stop where a sentence does. So windows of a passage's least length are slid word by word over
-each edge of a run, and over every other sentence boundary with the same words around it. The run takes in the words of
-every window that occurs earlier, in whichever of those places.
+Copying need not start or stop where a line does, so the same grouping is also applied to windows of words. To keep that
+cheap, whole stretches of windows (:mod:`skypass.llm.passage_units`) are grouped first. Only where two different
+stretches have one anchor, which is at the ends of copied passages, are their windows hashed one by one.
 """
 
-import re
-from collections.abc import Iterable, Iterator
-from functools import partial
-from itertools import accumulate, chain, islice
+from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
-from skypass.llm.corpus import describe_texts, one_row_per_id, text_slices, with_decisions, with_text
+from skypass.llm.corpus import one_row_per_id, only_documents, text_or_empty, text_slices, with_decisions, with_text
+from skypass.llm.passage_units import LINE_FEEDS, SPAN_FIELDS, HashedWords
 from skypass.operators.joins import into_tiles
-from skypass.sources.scratch import materialize
-
-_UNIT_PATTERNS = {
-    "paragraph": re.compile(r"\S[^\n]*+(?:\n[^\S\n]*+\S[^\n]*+)*+"),
-    "line": re.compile(r"\S[^\n]*+"),
-    "sentence": re.compile(r"(?=\S)(?:[^.!?。\n]++|[.!?]++(?=\S))*+[.!?。]*+"),
-}
-_HASHED_UNITS = "digest array<binary>, start array<int>, length array<int>, n_words array<int>, cores array<bigint>"
-_WINDOWS = "doc_id bigint, unit_no int, side int, digest binary, reach int, gain int"
-_WORD = re.compile(r"\S+")
-_OCCURRENCES_PER_TILE = 100_000
-
-
-def _sentence_parts(start: int, sentence: str) -> list[tuple[int, str]]:
-    """A sentence cut before its last capitalised word, where text pasted into the middle of it would begin."""
-    if not sentence[1:].islower():
-        cuts = [word.start() for word in re.finditer(r"(?<=\s)\w", sentence) if word[0].isupper()]
-        if cuts:
-            return [(start, sentence[: cuts[-1]].rstrip()), (start + cuts[-1], sentence[cuts[-1] :])]
-    return [(start, sentence)]
-
-
-def _units(text: str, unit: str) -> Iterator[tuple[int, str]]:
-    for match in _UNIT_PATTERNS[unit].finditer(text):
-        found = match.start(), match[0].rstrip()
-        yield from _sentence_parts(*found) if unit == "sentence" else [found]
-
-
-def _cores(words: list[str], boundaries: Iterable[int], min_words: int) -> list[int]:
-    """Two hashes per boundary, of half a passage on one side and a word on the other. A passage across it holds one."""
-    half = max(min_words // 2, 1)
-    cores = (core for at in boundaries for core in (words[max(at - half, 0) : at + 1], words[at - 1 : at + half]))
-    return [xxhash.xxh3_64_intdigest(" ".join(core).encode()) >> 1 for core in cores]
-
-
-def _hash_units(text: bytes, unit: str, min_words: int) -> tuple[list, ...]:
-    digests, starts, lengths, sizes, all_words = [], [], [], [], []
-    for start, original in _units(text.decode(errors="replace"), unit):
-        words = original.casefold().split()
-        digests.append(xxhash.xxh3_128_digest(" ".join(words).encode()))
-        starts.append(start)
-        lengths.append(len(original))
-        sizes.append(len(words))
-        all_words += words
-    cores = _cores(all_words, accumulate(sizes[:-1]), min_words) if unit == "sentence" else []
-    return digests, starts, lengths, sizes, cores
-
-
-def _unit_rows(hashed: DataFrame, order: list[str]) -> DataFrame:
-    """One row per unit, with the numbers of words in the units before and after it."""
-    neighbours = {
-        "n_before": F.expr("slice(array_prepend(n_words, 0), 1, size(n_words))"),
-        "n_after": F.expr("slice(array_append(n_words, 0), 2, size(n_words))"),
-    }
-    units = F.posexplode(F.arrays_zip("digest", "start", "length", "n_words", *neighbours)).alias("unit_no", "unit")
-    return hashed.withColumns(neighbours).select(*order[:-1], units).select(*order, "unit.*")
-
-
-def _later_occurrences(units: DataFrame, order: list[str]) -> DataFrame:
-    """The units whose digest occurs earlier in that order too."""
-    place = F.struct(*order)
-    repeated = units.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("count"))
-    repeated = materialize(repeated.where("count > 1"), "repeated-units")
-    units, firsts, key = into_tiles(
-        units, repeated.drop("count"), repeated.drop("first"), by=["doc_id"], tile_rows=_OCCURRENCES_PER_TILE
-    )
-    return units.join(firsts, key).where(place != F.col("first"))
-
-
-def _runs(later: DataFrame) -> DataFrame:
-    """The longest runs of later occurrences. ``head`` and ``tail`` tell of a run's first and last unit."""
-    run = F.col("unit_no") - F.row_number().over(Window.partitionBy("doc_id").orderBy("unit_no"))
-    measures = (
-        "min(start) AS start",
-        "max(start + length) AS end",
-        "sum(n_words) AS n_words",
-        "min(struct(unit_no, digest, n_before AS n_beside, -1 AS side)) AS head",
-        "max(struct(unit_no, digest, n_after AS n_beside, 1 AS side)) AS tail",
-    )
-    return later.withColumn("run", run).groupBy("doc_id", "run").agg(*map(F.expr, measures))
+from skypass.sources.scratch import Materialize, materialize, temporary_tables
 
+_OCCURRENCES_PER_TILE = 2_000
+_PLACE = ("rank", "doc_id", "first")
+_EXTENT = ("first", "until", "start", "end")
 
-def _alike_boundaries(edges: DataFrame, hashed: DataFrame) -> DataFrame:
-    """``doc_id``, ``unit_no`` and ``side`` of both sides of the boundaries that share a core, if an edge has it."""
-    numbers = edges.groupBy("doc_id").agg(F.expr("collect_set(unit_no + least(side, 0)) AS numbers"))
-    asked = hashed.select("doc_id", "cores").join(numbers.hint("shuffle_hash"), "doc_id")
-    asked = asked.selectExpr("explode(flatten(transform(numbers, k -> slice(cores, 2 * k + 1, 2)))) AS core")
-    cores = hashed.selectExpr("doc_id", "posexplode(cores) AS (core_no, core)")
-    cores = materialize(cores.join(materialize(asked.distinct(), "edge-cores"), "core", "left_semi"), "cores")
-    shared = materialize(cores.groupBy("core").count().where("count > 1"), "shared-cores")
-    boundaries = cores.join(shared, "core", "left_semi").selectExpr("doc_id", "int(core_no DIV 2) AS k").distinct()
-    sides = "inline(array(struct(k AS unit_no, 1 AS side), struct(k + 1 AS unit_no, -1 AS side)))"
-    return boundaries.selectExpr("doc_id", sides)
 
+def _hashed_spans(texts: DataFrame, unit: str, window_words: int | None) -> DataFrame:
+    """Every unit and every stretch."""
 
-def _slide(text: str, spans: list[slice], unit_no: int, side: int, min_words: int) -> Iterator[tuple[bytes, int, int]]:
-    """The windows that reach from a sentence into the one after it (side 1) or before it (side -1).
+    def hash_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in map(HashedWords, text_slices(batches)):
+            yield words.units(unit)
+            if window_words:
+                yield words.stretches(window_words)
 
-    A window has a digest, the offset that it reaches, and the number of words that it gains there. It is filled up to
-    ``min_words`` from the other direction.
-    """
-    inwards, beside = range(unit_no, -1, -1) if side > 0 else range(unit_no, len(spans)), spans[unit_no + side]
-    inner = list(islice(chain.from_iterable(text[spans[k]].casefold().split()[::-side] for k in inwards), min_words))
-    gained = f"{side} {' '.join(text[spans[unit_no]].casefold().split())}\n".encode()
-    for gain, word in enumerate(list(_WORD.finditer(text, beside.start, beside.stop))[::side], 1):
-        gained = xxhash.xxh3_128_digest(gained + word[0].casefold().encode())
-        if (n_inner := max(min_words - gain, 0)) <= len(inner):
-            digest = xxhash.xxh3_128_digest(gained + " ".join(inner[:n_inner]).encode())
-            yield digest, word.end() if side > 0 else word.start(), gain
-
-
-def _windows(docs: DataFrame, hashed: DataFrame, wanted: DataFrame, min_words: int) -> DataFrame:
-    """The windows at each wanted ``doc_id``, ``unit_no`` and ``side``."""
-    schema = StructType.fromDDL(_WINDOWS)
-    row_type = to_arrow_type(schema)
-
-    def slide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return texts.mapInArrow(hash_spans, SPAN_FIELDS)
+
+
+def _hashed_windows(texts: DataFrame, stretches: DataFrame, window_words: int, keep: Materialize) -> DataFrame:
+    """Every window of the given stretches. Only the texts that have any are read again."""
+
+    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            rows = []
-            for doc in part.to_pylist():
-                text = doc["text"].decode(errors="replace")
-                spans = [slice(at, at + n) for at, n in zip(doc["start"], doc["length"], strict=True)]
-                for edge in map(dict.values, doc["edges"]):
-                    rows += [(doc["doc_id"], *edge, *window) for window in _slide(text, spans, *edge, min_words)]
-            yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
-
-    edges = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("unit_no", "side")).alias("edges"))
-    located = hashed.select("doc_id", "start", "length").join(edges.hint("shuffle_hash"), "doc_id")
-    joined, asked = with_decisions(docs, materialize(located, "edges"))
-    return materialize(joined.select(F.col("text").cast("binary"), f"{asked}.*").mapInArrow(slide, schema), "windows")
-
-
-def _widened(runs: DataFrame, docs: DataFrame, hashed: DataFrame, order: list[str], min_words: int) -> DataFrame:
-    """The runs with those words of the sentence on either side that lie in a window which occurs earlier."""
-    runs, place = materialize(runs, "sentence-runs"), ["doc_id", "unit_no", "side"]
-    edges = runs.selectExpr("doc_id", "run", "inline(array(head, tail))").where("n_beside > 0")
-    windows = _windows(docs, hashed, _alike_boundaries(edges, hashed), min_words)
-    if "rank" in order:
-        windows = windows.join(hashed.select("doc_id", "rank"), "doc_id")
-
-    later = _later_occurrences(windows, order)
-    widest = later.groupBy(place).agg(F.max_by("reach", "gain").alias("reach"), F.max("gain").alias("n_words"))
-    gains = edges.join(widest, place).selectExpr("doc_id", "run", "reach AS start", "reach AS end", "n_words")
-    extent = F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n_words").alias("n_words")
-    return runs.select(gains.columns).union(gains).groupBy("doc_id", "run").agg(*extent)
+            owners = pc.list_parent_indices(part["stretches"]).to_numpy()
+            yield HashedWords(part).windows(owners, part["stretches"].flatten(), window_words)
+
+    listed = F.collect_list(F.struct("first", "until", "anchor")).alias("stretches")
+    wanted = keep(stretches.groupBy("doc_id").agg(listed), "doubtful-stretches")
+    joined, asked = with_decisions(only_documents(texts, wanted), wanted)
+    return joined.select("doc_id", "text", f"{asked}.stretches").mapInArrow(hash_windows, SPAN_FIELDS)
+
+
+def _later_occurrences(spans: DataFrame, keep: Materialize) -> tuple[DataFrame, DataFrame]:
+    """The spans whose digest also occurs at an earlier place, and the earliest occurrence of every digest."""
+    spans = spans.withColumn("is_unit", F.isnull("anchor"))
+    earliest = F.min(F.struct(*_PLACE, "until", "anchor")).alias("earliest")
+    groups = keep(spans.groupBy("digest", "is_unit").agg(earliest, F.count("*").alias("count")), "digest-groups")
+    repeated = groups.where("count > 1")
+    spans, firsts, key = into_tiles(
+        spans, repeated.drop("count"), repeated.drop("earliest"), by=_PLACE[1:], tile_rows=_OCCURRENCES_PER_TILE
+    )
+    later = spans.join(firsts.hint("shuffle_hash"), key).where("doc_id != earliest.doc_id OR first != earliest.first")
+    return keep(later.select("doc_id", *_EXTENT, "is_unit"), "later-occurrences"), groups.select("earliest.*")
+
+
+def _sharing_an_anchor(stretches: DataFrame, keep: Materialize) -> DataFrame:
+    shared = keep(stretches.groupBy("anchor").count().where("count > 1"), "shared-anchors")
+    stretches, anchors, key = into_tiles(
+        stretches, shared.drop("count"), shared, by=_PLACE[1:], tile_rows=_OCCURRENCES_PER_TILE
+    )
+    return stretches.join(anchors.hint("shuffle_hash"), key, "left_semi")
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    """Spans that overlap, or have no word between them, as one."""
+    in_order = Window.partitionBy("doc_id").orderBy("first", "until")
+    reached = F.max("until").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = spans.withColumn("opens", F.col("first") > reached).withColumn("run", F.count_if("opens").over(in_order))
+    extent = (outermost(name).alias(name) for outermost, name in zip((F.min, F.max) * 2, _EXTENT, strict=True))
+    return runs.groupBy("doc_id", "run").agg(*extent).drop("run")
 
 
 def repeated_passages(
-    docs: DataFrame, unit: str = "sentence", min_words: int = 50, rank: Column | None = None
+    docs: DataFrame, unit: str = "line", min_words: int = 25, rank: Column | None = None, window_words: int | None = 50
 ) -> DataFrame:
     """``doc_id``, ``start``, ``end`` and ``n_words`` of each passage to remove, in characters of the original text.
 
-    A passage is a longest run of units, of ``min_words`` words or more, each of which occurs earlier: in a document of
-    lower ``rank`` (a number; null ranks last), then of smaller id, or further up in the same one. Units are compared
-    without regard to case and spacing. With ``min_words=1`` every repeated unit goes.
+    A ``line`` or ``paragraph`` goes if it occurs earlier: in a document of lower ``rank`` (a number; null ranks last),
+    then of smaller id, or further up in the same one. A stock phrase in otherwise original text stays: the unit, with
+    the repeated ones beside it, must have ``min_words``. With ``min_words=1`` every repeated unit goes.
 
-    Lines and paragraphs go whole, and are cheaper where passages stand on their own. Sentences also find a passage
-    that begins or ends at any word, provided that it holds one whole sentence. Words that two passages share count
-    for both, but lie only in the span of the first.
+    So does every word in a window of ``window_words`` that occurs earlier, whatever the lines and punctuation around
+    it; None turns that off. A passage is a longest run of words that go. Case and spacing never matter.
 
     Null, empty and blank texts have no units. Texts of any length are read whole. Rows without an id are left out, a
     repeated id counts once, other columns are ignored, and no rows give no rows.
     """
-    if unit not in _UNIT_PATTERNS:
-        raise ValueError(f"unit must be one of {', '.join(_UNIT_PATTERNS)}")
-    docs, order = one_row_per_id(docs), ["doc_id", "unit_no"]
-    hashed = describe_texts(docs, partial(_hash_units, unit=unit, min_words=min_words), _HASHED_UNITS)
-    if rank is not None:
+    if unit not in LINE_FEEDS or (window_words is not None and window_words < 1):
+        raise ValueError(f"unit must be one of {', '.join(LINE_FEEDS)}, and a window must have a word")
+    docs = one_row_per_id(docs)
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().cast("binary").alias("text"))
+
+    def ranked(spans: DataFrame) -> DataFrame:
+        if rank is None:
+            return spans.withColumn("rank", F.lit(0.0))
         ranks = docs.select("doc_id", F.coalesce(rank.cast("double"), F.lit(float("nan"))).alias("rank"))
-        hashed, order = hashed.join(ranks, "doc_id"), ["rank", *order]
-    hashed = materialize(hashed, "unit-hashes")
+        return spans.join(ranks.hint("shuffle_hash"), "doc_id")
 
-    runs = _runs(_later_occurrences(_unit_rows(hashed, order), order))
-    if unit == "sentence":
-        runs = runs.where(F.expr("head.n_beside + n_words + tail.n_beside") >= min_words)
-        runs = _widened(runs, docs, hashed, order, min_words)
-    start = F.greatest("start", F.lag("end").over(Window.partitionBy("doc_id").orderBy("run")))
-    return runs.where(F.col("n_words") >= min_words).select("doc_id", start.alias("start"), "end", "n_words")
+    with temporary_tables(docs.sparkSession) as keep:
+        later, earliest = _later_occurrences(keep(ranked(_hashed_spans(texts, unit, window_words)), "spans"), keep)
+        removed = [_merged(later.where("is_unit")).where(F.col("until") - F.col("first") >= min_words)]
+        if window_words:
+            doubtful = _sharing_an_anchor(earliest.where("anchor IS NOT NULL"), keep)
+            windows = keep(ranked(_hashed_windows(texts, doubtful, window_words, keep)), "windows")
+            removed += [later.where("NOT is_unit"), _later_occurrences(windows, keep)[0]]
+        passages = _merged(reduce(DataFrame.union, (spans.select("doc_id", *_EXTENT) for spans in removed)))
+        return materialize(passages.selectExpr("doc_id", "start", "end", "until - first AS n_words"), "passages")
 
 
 def passages_by_document(passages: DataFrame) -> DataFrame:
     """``doc_id`` and the list of its ``removed`` spans, in order, for the documents that have any."""
-    removed = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed")
-    return materialize(passages.groupBy("doc_id").agg(removed), "removed-passages")
+    return passages.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
 
 
 def without_spans(text: Column, spans: Column) -> Column:
@@ -217,9 +132,9 @@ def without_spans(text: Column, spans: Column) -> Column:
 
 
 def drop_repeated_passages(
-    docs: DataFrame, unit: str = "sentence", min_words: int = 50, rank: Column | None = None
+    docs: DataFrame, unit: str = "line", min_words: int = 25, rank: Column | None = None, window_words: int | None = 50
 ) -> DataFrame:
     """The documents, with all their columns, with the :func:`repeated_passages` cut out. A null text stays null."""
-    cuts = passages_by_document(repeated_passages(docs, unit, min_words, rank))
+    cuts = passages_by_document(repeated_passages(docs, unit, min_words, rank, window_words))
     joined, cut = with_decisions(one_row_per_id(docs), cuts, "left")
     return with_text(joined, without_spans(F.col("text"), F.col(cut)["removed"])).drop(cut)

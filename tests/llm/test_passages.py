@@ -1,11 +1,13 @@
 """Removal of repeated passages, on corpora in which the passages were planted."""
 
 import re
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
 from skypass.llm import passages
+from skypass.llm.corpus import WORD
 from skypass.llm.passages import drop_repeated_passages, repeated_passages
 from skypass.llm.queries import passage_dedup
 from tests.llm.corpora import Writer, by_id, document_rows, documents_of, with_odd_rows, write_corpus
@@ -20,6 +22,50 @@ def repeated_span(text, seen):
     return (words[repeats[0]].start(), words[repeats[-1] + 49].end()) if repeats else None
 
 
+def plain_passages(texts, min_words, window_words):
+    """``doc_id``, start, end and size of each passage, by keeping every line and every window in a set."""
+    seen_lines, seen_windows, found = set(), set(), set()
+    for doc_id, text in sorted(texts.items()):
+        words = list(re.finditer(WORD, text))
+        keys, goes = tuple(word[0].casefold() for word in words), []
+        for line in text.split("\n"):
+            key = keys[len(goes) : len(goes) + len(re.findall(WORD, line))]
+            goes += [key in seen_lines] * len(key)
+            seen_lines.add(key)
+        runs = (list(run) for _, run in groupby(goes))
+        goes = [flag and len(run) >= min_words for run in runs for flag in run]
+        for k in range(len(keys) - window_words + 1):
+            if (window := hash(keys[k : k + window_words])) in seen_windows:
+                goes[k : k + window_words] = [True] * window_words
+            seen_windows.add(window)
+        for run in (list(run) for flag, run in groupby(range(len(words)), goes.__getitem__) if flag):
+            found.add((doc_id, words[run[0]].start(), words[run[-1]].end(), len(run)))
+    return found
+
+
+def test_the_sample_documents_lose_exactly_their_repeated_lines_and_windows(spark, sample_dir):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    expected = plain_passages(by_id(docs, "text"), 25, 50)
+    assert len(expected) > 100 and set(repeated_passages(docs).collect()) == expected
+
+
+def test_texts_of_very_few_words_lose_exactly_their_repeats_too(spark):
+    choose = Writer().random.choices
+    texts = ["".join(choose(["a ", "A\t", "ß ", "SS ", "😀 ", "b\n"], k=length)) for length in range(150)]
+    found = repeated_passages(documents_of(spark, texts), min_words=4, window_words=7).collect()
+    assert set(found) == plain_passages(dict(enumerate(texts)), 4, 7)
+
+
+def test_repeats_go_whatever_their_punctuation_and_so_does_a_line_shorter_than_a_window(spark):
+    def words(name, n):
+        return " ".join(f"{name}{k}" for k in range(n))
+
+    repeats = f"One whole sentence here. Then {words('a', 10)} Paris {words('b', 60)}", words("c", 200), words("d", 45)
+    pairs = list(zip(("{} {own} end.", "{own} {} {own}", "{own}\n{}\n{own} end"), repeats, strict=True))
+    texts = [frame.format(text, own=own) for own in ("Rome", "other") for frame, text in pairs]
+    assert by_id(repeated_passages(documents_of(spark, texts)), "n_words") == {3: 76, 4: 200, 5: 45}
+
+
 def test_a_passage_pasted_anywhere_stays_only_in_its_first_place(unfriendly_session, tmp_path, monkeypatch):
     monkeypatch.setattr(passages, "_OCCURRENCES_PER_TILE", 5)
     writer = Writer(lang="bb")
@@ -98,7 +144,7 @@ def test_units_equal_a_plain_pass_in_rank_order(spark, unit, between):
             start += len(text + between)
 
     docs = documents_of(spark, [between.join(texts) for texts in units])
-    found = repeated_passages(docs, unit, min_words=1, rank=F.expr("nullif(doc_id % 3, 0)"))
+    found = repeated_passages(docs, unit, min_words=1, rank=F.expr("nullif(doc_id % 3, 0)"), window_words=None)
     assert set(found.select("doc_id", "start", "end").collect()) == expected
 
 
