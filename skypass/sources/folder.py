@@ -1,6 +1,8 @@
 """Small-file bookkeeping on whatever file system the session is set up for. Nothing here deletes or overwrites."""
 
+import json
 import uuid
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -42,6 +44,14 @@ class Folder:
         finally:
             stream.close()
 
+    def read_json(self, name: str) -> Any:
+        """The value in a small JSON file."""
+        return json.loads(self.read(name))
+
+    def n_bytes(self) -> int:
+        """The size of all files in and below the folder."""
+        return self._system.getContentSummary(self._entry("")).getLength()
+
     def rename(self, draft: str, name: str) -> None:
         """Give a finished file or folder a name that is still free."""
         if self.has(name) or not self._system.rename(self._entry(draft), self._entry(name)):
@@ -58,3 +68,7 @@ class Folder:
             stream.close()
         if needs_draft:
             self.rename(draft, name)
+
+    def publish_json(self, name: str, value: Any) -> None:
+        """:meth:`publish` a value as JSON."""
+        self.publish(name, json.dumps(value))

@@ -1,6 +1,7 @@
 """Writing result tables. No job overwrites anything: an existing path is an error unless rows are appended."""
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType
@@ -8,25 +9,40 @@ from pyspark.sql.types import DoubleType
 from skypass.session import session_settings
 
 # A task writes a few partitions at once instead of sorting its rows by partition first.
-_SETTINGS = {
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-}
+_CONCURRENT_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+_SETTINGS = {_CONCURRENT_WRITERS: "8", "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+_PLANNED_BY_HAND = {"spark.sql.adaptive.enabled": "false", "spark.sql.constraintPropagation.enabled": "false"}
 
 # Small row groups bound the memory of those concurrent writers.
 _PARTITIONED_ROW_GROUP_BYTES = 16 * 1024 * 1024
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), append: bool = False) -> None:
-    """Write Parquet without a shuffle. Doubles get no dictionary, as measured and computed values hardly repeat."""
+def write_table(
+    df: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    append: bool = False,
+    adaptive: bool = True,
+    rows_per_group: int | None = None,
+) -> None:
+    """Write Parquet without a shuffle. Doubles get no dictionary, as measured and computed values hardly repeat.
+
+    A plan that names its own partitions and join strategies need not be ``adaptive``. That saves optimising it anew
+    after every stage, which takes seconds for the orbit models. ``rows_per_group`` is for rows that come sorted, by
+    partition first, and must stay so.
+    """
     options = {f"parquet.enable.dictionary#{f.name}": False for f in df.schema if isinstance(f.dataType, DoubleType)}
     if partition_by:
         options["parquet.block.size"] = _PARTITIONED_ROW_GROUP_BYTES
-    with session_settings(df.sparkSession, _SETTINGS):
+    settings = _SETTINGS if adaptive else _SETTINGS | _PLANNED_BY_HAND
+    if rows_per_group:
+        options["parquet.block.row.count.limit"], settings = rows_per_group, settings | {_CONCURRENT_WRITERS: "0"}
+    with session_settings(df.sparkSession, settings):
         df.write.options(**options).parquet(path, "append" if append else "error", list(partition_by) or None)
 
 
-def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a new table and return it as read back."""
-    write_table(df, path, partition_by)
+def store(df: DataFrame, path: str, partition_by: Sequence[str] = (), **options: Any) -> DataFrame:
+    """Write a new table, with the options of :func:`write_table`, and return it as read back."""
+    write_table(df, path, partition_by, **options)
     return df.sparkSession.read.schema(df.schema).parquet(path)

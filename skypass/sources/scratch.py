@@ -39,16 +39,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def _store_at(df: DataFrame, path: str, adaptive: bool = True) -> DataFrame:
-    settings = _FREE_SHUFFLES if adaptive else {**_FREE_SHUFFLES, "spark.sql.adaptive.enabled": "false"}
-    with session_settings(df.sparkSession, settings):
-        return store(df, path)
+    with session_settings(df.sparkSession, _FREE_SHUFFLES):
+        return store(df, path, adaptive=adaptive)
 
 
 def materialize(df: DataFrame, label: str, adaptive: bool = True) -> DataFrame:
     """Compute ``df`` once and cut its lineage, by way of a table in the shared folder.
 
-    A plan that names its own partitions and join strategies need not be ``adaptive``. That saves optimising it anew
-    after every stage, which takes seconds for the orbit models.
+    See :func:`skypass.sources.parquet.write_table` for ``adaptive``.
     """
     return _store_at(df, scratch_path(df.sparkSession, label), adaptive)
 
