@@ -30,12 +30,12 @@ def _turned_about_z(position: Vector, degrees: Column) -> Vector:
     return [x * cos - y * sin, y * cos + x * sin, z]
 
 
-def to_earth_fixed(teme: Vector, ts: Column | str) -> Vector:
+def to_earth_fixed(teme: Vector, ts: str) -> Vector:
     """An inertial (TEME) position in the Earth-fixed frame."""
     return _turned_about_z(teme, -sidereal_degrees(ts))
 
 
-def to_inertial(earth_fixed: Vector, ts: Column | str) -> Vector:
+def to_inertial(earth_fixed: Vector, ts: str) -> Vector:
     """An Earth-fixed position in the inertial (TEME) frame."""
     return _turned_about_z(earth_fixed, sidereal_degrees(ts))
 

@@ -66,9 +66,14 @@ def day_fraction(ts: Column | str) -> Column:
     return F.pmod(F.unix_micros(ts), MICROS_PER_DAY) / MICROS_PER_DAY
 
 
-def sidereal_degrees(ts: Column | str) -> Column:
+def sidereal_sql(ts: str) -> str:
     """Greenwich mean sidereal time (IAU 1982, with UT1 taken as UTC), as an angle from 0 to 360."""
-    centuries = (F.unix_micros(ts) - to_micros(_J2000)) / (36525.0 * MICROS_PER_DAY)
-    seconds = 67310.54841 + centuries * (3164400184.812866 + centuries * (0.093104 - 6.2e-6 * centuries))
-    turns = seconds / 86400.0
-    return (turns - F.floor(turns)) * 360.0
+    centuries = f"((unix_micros({ts}) - {to_micros(_J2000)}) / {36525 * MICROS_PER_DAY}d)"
+    seconds = f"67310.54841d + {centuries} * (3164400184.812866d + {centuries} * (0.093104d - 6.2e-6 * {centuries}))"
+    turns = f"({seconds}) / 86400"
+    return f"(({turns} - floor({turns})) * 360)"
+
+
+def sidereal_degrees(ts: str) -> Column:
+    """:func:`sidereal_sql` as a column."""
+    return F.expr(sidereal_sql(ts))

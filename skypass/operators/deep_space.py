@@ -3,12 +3,13 @@
 It adds to :mod:`skypass.operators.near_earth` the pull of the Sun and the Moon and the resonance of 12-hour and
 24-hour orbits with the Earth's uneven gravity. Sources, units and most symbols are those of the same two reports.
 
-Resonance is integrated from the epoch in legs of 12 hours. The work is arranged so that no leg is repeated per tick:
-each span integrates up to its first leg once, is then cut at the legs' ends, and its ticks extrapolate within a leg.
+Resonance is integrated away from the epoch in legs of 12 hours. One scan per span gives the integrator's state at the
+start of each of its legs, the span is cut there, and its ticks extrapolate within a leg. These states can be stored
+(:func:`resonance_states`), and an orbit that brings one in its ``resonance`` column goes on from there.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -16,10 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skypass.columns import STATE
-from skypass.functions.time import MICROS_PER_DAY, MICROS_PER_MINUTE, ceil_div, floor_div, sidereal_degrees, to_micros
+from skypass.functions.time import MICROS_PER_DAY, MICROS_PER_MINUTE, floor_div, sidereal_sql, to_micros
 from skypass.operators import near_earth
-from skypass.operators.equations import Equations, define, derive, names_used, solve, working
-from skypass.operators.timegrid import SPAN, explode_ticks, with_span
+from skypass.operators.equations import Equations, assign, define, derive, names_used, solve, without_working_columns
+from skypass.operators.timegrid import SPAN, with_span
+
+# The integrator's state: ``n_legs`` from the epoch, signed, and the resonant ``longitude`` and mean ``motion``.
+RESONANCE = "resonance"
 
 _TWO_PI = 2 * math.pi
 _EARTH_RATE = 4.37526908801129966e-3
@@ -43,6 +47,7 @@ _MOON = _Body("m", 4.7968065e-7, 0.05490, 1.5835218e-4)
 # Each body's orbit at the epoch: perigee g, inclination j, node h relative to the satellite's, and mean anomaly.
 _BODY_ORBITS = {
     "days": f"(unix_micros(epoch) - ({to_micros(_LUNAR_THEORY_EPOCH)})) / {MICROS_PER_DAY}",
+    "sidereal0": f"radians({sidereal_sql('epoch')})",
     "sin_w": "sin(argp0)",
     "cos_w": "cos(argp0)",
     "e0sq": "e0 * e0",
@@ -272,14 +277,15 @@ def _resonant_pull(longitude: str, leg: str) -> tuple[str, str]:
     return f"if(daily = 1, {', '.join(pulls)})", f"if(daily = 1, {', '.join(slopes)})"
 
 
-def _integrated(start: str, from_leg: str, to_leg: str) -> str:
-    """The struct of resonant longitude and mean motion, carried away from the epoch from one leg to another."""
-    pull, slope = _resonant_pull("acc.longitude", f"({from_leg} + sign({to_leg}) * acc.done)")
-    minutes, half_square, pace = f"sign({to_leg}) * {_LEG_MIN}", _LEG_MIN**2 // 2, "(acc.motion + lambda_drift)"
-    return f"""aggregate(array_repeat(0, int(abs({to_leg} - {from_leg}))), {start}, (acc, _) -> named_struct(
+def _integrated(state: str, goal: str) -> str:
+    """The integrator's state at a leg. It goes on from the given one if that lies on the way from the epoch."""
+    start = f"if({state}.n_legs BETWEEN least({goal}, 0) AND greatest({goal}, 0), {state}, at_epoch)"
+    pull, slope = _resonant_pull("acc.longitude", "acc.n_legs")
+    minutes, half_square, pace = f"sign({goal}) * {_LEG_MIN}", _LEG_MIN**2 // 2, "(acc.motion + lambda_drift)"
+    return f"""aggregate(array_repeat(0, int(abs({goal} - {start}.n_legs))), {start}, (acc, _) -> named_struct(
+        'n_legs', acc.n_legs + bigint(sign({goal})),
         'longitude', acc.longitude + {pace} * {minutes} + {pull} * {half_square},
-        'motion', acc.motion + {pull} * {minutes} + {slope} * {pace} * {half_square},
-        'done', acc.done + 1))"""
+        'motion', acc.motion + {pull} * {minutes} + {slope} * {pace} * {half_square}))"""
 
 
 def _leg_of(tick: str) -> str:
@@ -287,19 +293,32 @@ def _leg_of(tick: str) -> str:
     return f"if(laps = 0, 0, (start_us + ({tick}) * step_us - unix_micros(epoch)) div {LEG_US})"
 
 
-_SPAN_START = {
+def _first_tick_of(leg: str) -> str:
+    """Legs count away from the epoch, so leg 0 reaches both ways."""
+    offset_us = f"if({leg} > 0, ({leg}) * {LEG_US}, ({leg} - 1) * {LEG_US} + 1)"
+    return f"(unix_micros(epoch) + {offset_us} - start_us - 1) div step_us + 1"
+
+
+# The legs that hold a tick, in the order in which the integrator reaches them, and its state at each.
+_LEGS = {
+    "at_epoch": "named_struct('n_legs', 0L, 'longitude', lambda0, 'motion', n)",
     "first_leg": _leg_of("first_tick"),
     "last_leg": _leg_of("end_tick - 1"),
-    "base_leg": "least(greatest(0, first_leg), last_leg)",
-    "base": _integrated("named_struct('longitude', lambda0, 'motion', n, 'done', 0)", "0", "base_leg"),
+    "legs": f"""if(step_us <= {LEG_US}, sequence(first_leg, last_leg),
+        array_distinct(transform(sequence(first_tick, end_tick - 1), k -> {_leg_of("k")})))""",
 }
+_SCAN = f"""explode(slice(aggregate(
+    concat(reverse(filter(legs, k -> k < 0)), filter(legs, k -> k >= 0)), array(given),
+    (done, goal) -> array_append(done, {_integrated("element_at(done, -1)", "goal")})), 2, size(legs)))"""
 _LEG_START = {
-    "reached": _integrated(
-        "named_struct('longitude', base.longitude, 'motion', base.motion, 'done', 0)", "base_leg", "leg"
-    ),
+    "leg": "reached.n_legs",
     "leg_lambda": "reached.longitude",
     "leg_n": "reached.motion",
 }
+_LEG_TICKS = {
+    "first_tick": f"if(reached.n_legs = first_leg, first_tick, {_first_tick_of('reached.n_legs')})",
+    "end_tick": f"if(reached.n_legs = last_leg, end_tick, {_first_tick_of('reached.n_legs + 1')})",
+}
 _LEG_RATES = dict(zip(("leg_pull", "leg_slope"), _resonant_pull("leg_lambda", "leg"), strict=True))
 
 _MEAN_ELEMENTS = {
@@ -373,30 +392,26 @@ _ORBIT_BLOCKS = (
     _SECULAR,
     _AMPLITUDES,
 )
-_LEG_BLOCKS = (_LEG_START, _LEG_RATES)
 SAMPLE_BLOCKS = (_MEAN_ELEMENTS | _PERIODICS, _PERTURBED_ELEMENTS | near_earth.KEPLER, near_earth.OSCULATING)
 
 
-def _cut_at_legs(spans: DataFrame) -> DataFrame:
-    """One span per leg that holds a tick. Legs count away from the epoch, so leg 0 reaches both ways."""
-    leg, first_leg, last_leg = (F.col(working(name)) for name in ("leg", "first_leg", "last_leg"))
+def _cut_at_legs(spans: DataFrame, keep: Collection[str]) -> DataFrame:
+    """One span per leg that holds a tick, with the state that the integrator has ``reached`` there."""
+    given = f"coalesce({RESONANCE}, at_epoch)" if RESONANCE in spans.columns else "at_epoch"
+    orbits = derive(spans, *_ORBIT_BLOCKS, keep={*keep, *names_used(_LEGS, {"reached": _SCAN})})
+    legs = define(define(orbits, _LEGS | {"given": given}).drop(RESONANCE), {"reached": _SCAN})
+    return assign(legs, _LEG_TICKS)
 
-    def first_tick_of(number):
-        offset_us = F.when(number > 0, number * LEG_US).otherwise((number - 1) * LEG_US + 1)
-        return ceil_div(F.unix_micros("epoch") + offset_us - F.col("start_us"), F.col("step_us"))
 
-    legs = spans.withColumn(working("leg"), F.explode(F.sequence(first_leg, last_leg)))
-    bounds = {
-        "first_tick": F.when(leg == first_leg, F.col("first_tick")).otherwise(first_tick_of(leg)),
-        "end_tick": F.when(leg == last_leg, F.col("end_tick")).otherwise(first_tick_of(leg + 1)),
-    }
-    return legs.withColumns(bounds).where("first_tick < end_tick")
+def resonance_states(spans: DataFrame) -> DataFrame:
+    """Each deep-space orbit's span cut into one row per leg, with the integrator's state there as ``resonance``."""
+    return without_working_columns(assign(_cut_at_legs(spans, keep=()), {RESONANCE: "reached"}))
 
 
-def _with_coefficients(spans: DataFrame) -> DataFrame:
-    spans = spans.withColumn(working("sidereal0"), F.radians(sidereal_degrees("epoch")))
-    spans = derive(spans, *_ORBIT_BLOCKS, keep=names_used(_SPAN_START, *_LEG_BLOCKS, *SAMPLE_BLOCKS))
-    return derive(_cut_at_legs(define(spans, _SPAN_START)), *_LEG_BLOCKS, keep=names_used(*SAMPLE_BLOCKS))
+def with_coefficients(spans: DataFrame) -> DataFrame:
+    """Each span cut into one row per leg, with the working columns that :func:`with_state` needs at its ticks."""
+    legs = _cut_at_legs(spans, keep=names_used(_LEG_RATES, *SAMPLE_BLOCKS))
+    return derive(legs, _LEG_START | _LEG_RATES, keep=names_used(*SAMPLE_BLOCKS))
 
 
 def leg_of(ts: Column | str) -> Column:
@@ -407,14 +422,9 @@ def leg_of(ts: Column | str) -> Column:
 def with_leg_coefficients(orbits: DataFrame) -> DataFrame:
     """Add the working columns that :func:`with_state` needs at any instant of each row's ``leg_no``."""
     middle_us = F.unix_micros("epoch") + F.col("leg_no") * LEG_US + LEG_US // 2
-    return _with_coefficients(with_span(orbits, middle_us, 1, 0, 1)).drop(*SPAN)
+    return with_coefficients(with_span(orbits, middle_us, 1, 0, 1)).drop(*SPAN)
 
 
 def with_state(samples: DataFrame, state: Sequence[str] = STATE) -> DataFrame:
     """Replace the coefficients by ``tsince_min``, ``error`` and the named columns of the TEME ``state`` at ``ts``."""
     return solve(samples, *SAMPLE_BLOCKS, results=near_earth.state_columns(state))
-
-
-def span_states(spans: DataFrame, state: Sequence[str] = STATE) -> DataFrame:
-    """Replace each deep-space orbit's span by its ticks, with what :func:`with_state` adds."""
-    return with_state(explode_ticks(_with_coefficients(spans)), state)

@@ -6,18 +6,29 @@ sample, so select only those that are needed. For the same reason ``state`` name
 
 import math
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skypass.columns import ELEMENTS, RECORD_KEY, STATE
+from skypass.functions.scalars import clamp
 from skypass.operators import deep_space as deep_space_model
 from skypass.operators import near_earth
 from skypass.operators.drift import deep_space_bounds, near_earth_bounds
 from skypass.operators.geodesy import with_geodetic
 from skypass.operators.joins import lookup_join
 from skypass.operators.partitioning import partitions_for, spread
-from skypass.operators.timegrid import TimeGrid, explode_ticks, grid_spans
+from skypass.operators.timegrid import (
+    BLOCK_TICKS,
+    SPAN,
+    TimeGrid,
+    explode_ticks,
+    grid_spans,
+    spread_spans,
+    with_span,
+    with_whole_grid,
+)
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -27,7 +38,12 @@ _SPENT_ELEMENTS = [name for name in ELEMENTS if name != "epoch"]
 
 def prepared(orbits: DataFrame, covered_only: bool = False) -> DataFrame:
     """The orbits with the near-Earth model's coefficients in place of their elements."""
-    return near_earth.with_coefficients(orbits, covered_only).drop(*_SPENT_ELEMENTS)
+    return near_earth.with_coefficients(orbits.drop(deep_space_model.RESONANCE), covered_only).drop(*_SPENT_ELEMENTS)
+
+
+def deep_space_prepared(spans: DataFrame) -> DataFrame:
+    """Deep-space orbits' spans, cut at their legs, with that model's coefficients in place of their elements."""
+    return deep_space_model.with_coefficients(spans).drop(*_SPENT_ELEMENTS)
 
 
 def split_by_model(orbits: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -38,26 +54,67 @@ def split_by_model(orbits: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def successful(states: DataFrame) -> DataFrame:
     """The samples that have a state."""
-    return states.where(F.col("error") == near_earth.OK).drop("error", "tsince_min")
+    return states.where(f"error = {near_earth.OK}").drop("error", "tsince_min")
+
+
+def _as_they_are(spans: DataFrame) -> DataFrame:
+    return spans
+
+
+def deep_space_states(spans: DataFrame, state: Sequence[str] = STATE, deal: Transform = _as_they_are) -> DataFrame:
+    """Like :func:`span_states`, for a table of deep-space orbits."""
+    return deep_space_model.with_state(explode_ticks(deal(deep_space_prepared(spans))), state).drop("epoch")
 
 
 def span_states(
-    spans: DataFrame, covered_only: bool = False, deep_space: bool = False, state: Sequence[str] = STATE
+    spans: DataFrame,
+    covered_only: bool = False,
+    deep_space: bool = False,
+    state: Sequence[str] = STATE,
+    deal: Transform = _as_they_are,
 ) -> DataFrame:
     """Each orbit's state at the ticks of its own span. ``covered_only`` skips orbits that always fail.
 
     Deep-space orbits get error 100. With ``deep_space`` they follow their own model, and each row names its ``model``.
+    Their resonance is integrated once per span, so leave it to ``deal`` to cut and spread long spans after that.
     """
     if deep_space:
         near, deep = split_by_model(spans)
-        deep_states = deep_space_model.span_states(deep, state).drop(*ELEMENTS)
-        return span_states(near, covered_only, state=state).unionByName(deep_states)
-    return near_earth.with_state(explode_ticks(prepared(spans, covered_only)), state).drop("epoch")
+        return span_states(near, covered_only, False, state, deal).unionByName(deep_space_states(deep, state, deal))
+    return near_earth.with_state(explode_ticks(prepared(deal(spans), covered_only)), state).drop("epoch")
 
 
-def span_track(spans: DataFrame, deep_space: bool = False, state: Sequence[str] = STATE) -> DataFrame:
+def span_track(
+    spans: DataFrame, deep_space: bool = False, state: Sequence[str] = STATE, deal: Transform = _as_they_are
+) -> DataFrame:
     """The successful samples of :func:`span_states`, with their subpoints."""
-    return with_geodetic(successful(span_states(spans, True, deep_space, state)))
+    return with_geodetic(successful(span_states(spans, True, deep_space, state, deal)))
+
+
+def in_two_deals(spans: DataFrame, key: Sequence[str], partitions: int | None = None) -> tuple[DataFrame, Transform]:
+    """Spans of any length, spread whole for the integrator, and the ``deal`` that then spreads their blocks."""
+    partitions = partitions or partitions_for(spans, F.expr("end_tick - first_tick"))
+    return spread(spans, key), partial(spread_spans, key=key, partitions=partitions)
+
+
+def dealt_grid(
+    orbits: DataFrame, grid: TimeGrid, key: Sequence[str], partitions: int | None, deep_space: bool
+) -> tuple[DataFrame, Transform]:
+    """The ``spans`` and ``deal`` with which :func:`span_states` gives every orbit the whole grid."""
+    if deep_space and grid.n_ticks > BLOCK_TICKS:
+        return in_two_deals(with_whole_grid(orbits, grid), key, partitions)
+    return grid_spans(orbits, grid, key, partitions), _as_they_are
+
+
+def with_resonance(orbits: DataFrame, grid: TimeGrid) -> DataFrame:
+    """Add ``model``, and to deep-space orbits the ``resonance`` state from which all of a grid can be reached.
+
+    Store the result, and a job that takes the grid in several runs integrates from the epoch only once.
+    """
+    near, deep = split_by_model(orbits)
+    nearest_us = clamp(F.unix_micros("epoch"), grid.start_us, grid.end_us)
+    deep = deep_space_model.resonance_states(with_span(spread(deep, ELEMENTS), nearest_us, 1, 0, 1)).drop(*SPAN)
+    return near.unionByName(deep, allowMissingColumns=True)
 
 
 def ephemeris(
@@ -72,7 +129,8 @@ def ephemeris(
 
     ``key`` identifies an orbit and decides the partitioning. See :func:`span_states` for ``deep_space``.
     """
-    return span_states(grid_spans(orbits, grid, key, partitions), deep_space=deep_space, state=state)
+    spans, deal = dealt_grid(orbits, grid, key, partitions, deep_space)
+    return span_states(spans, False, deep_space, state, deal)
 
 
 def trajectory(
@@ -95,7 +153,8 @@ def ground_track(
     state: Sequence[str] = STATE,
 ) -> DataFrame:
     """The successful samples of :func:`ephemeris`, with their subpoints."""
-    return span_track(grid_spans(orbits, grid, key, partitions), deep_space, state)
+    spans, deal = dealt_grid(orbits, grid, key, partitions, deep_space)
+    return span_track(spans, deep_space, state, deal)
 
 
 def deep_space_ephemeris(
@@ -106,7 +165,8 @@ def deep_space_ephemeris(
     state: Sequence[str] = STATE,
 ) -> DataFrame:
     """Like :func:`ephemeris`, for a table of deep-space orbits."""
-    return deep_space_model.span_states(grid_spans(orbits, grid, key, partitions), state).drop(*ELEMENTS)
+    spans, deal = dealt_grid(orbits, grid, key, partitions, deep_space=True)
+    return deep_space_states(spans, state, deal)
 
 
 def states_at(samples: DataFrame) -> DataFrame:

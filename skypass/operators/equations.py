@@ -62,6 +62,17 @@ def define(df: DataFrame, block: Equations) -> DataFrame:
     return df.selectExpr("*", *(f"{_resolved(value, names)} AS {working(name)}" for name, value in block.items()))
 
 
+def assign(df: DataFrame, results: Equations) -> DataFrame:
+    """Add or replace ordinary columns by expressions over the working ones, which stay."""
+    names, kept = _working_names(df), (f"`{column}`" for column in df.columns if column not in results)
+    return df.selectExpr(*kept, *(f"{_resolved(value, names)} AS {name}" for name, value in results.items()))
+
+
+def without_working_columns(df: DataFrame) -> DataFrame:
+    """Only the ordinary columns."""
+    return df.drop(*map(working, _working_names(df)))
+
+
 def derive(df: DataFrame, *blocks: Equations, keep: Collection[str]) -> DataFrame:
     """Evaluate numeric blocks in order and leave only the working columns named in ``keep``, as doubles."""
     for position, block in enumerate(blocks, start=1):
@@ -78,6 +89,12 @@ def derive(df: DataFrame, *blocks: Equations, keep: Collection[str]) -> DataFram
     return df
 
 
+def restored(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some columns of a stored result of :func:`derive`. A table forgets that working columns are never null."""
+    kept = (column for column in columns if column != _GATE)
+    return stored.selectExpr(*(f"coalesce({c}, {NAN}) AS {c}" if c.startswith(_PREFIX) else f"`{c}`" for c in kept))
+
+
 def restrict(df: DataFrame, condition: str) -> DataFrame:
     """Filter the result of :func:`derive` on its working columns."""
     return df.where(_through_gate(condition, df))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from skypass.columns import SUBPOINT
 from skypass.functions.earth import WGS84_E2, WGS84_FLATTENING, WGS84_RADIUS_KM
-from skypass.functions.time import sidereal_degrees
-from skypass.operators.equations import NAN, Equations, solve, working
+from skypass.functions.time import sidereal_degrees, sidereal_sql
+from skypass.operators.equations import NAN, Equations, define, solve, working
 
 FRAMES = ("teme", "ecef")
 
@@ -48,10 +48,9 @@ def with_geodetic(df: DataFrame, frame: Column | str = "teme") -> DataFrame:
     ``frame`` is ``teme`` (inertial, which also needs ``ts``), ``ecef`` (Earth-fixed) or a column of those values.
     """
     if isinstance(frame, Column):
-        turn = F.when(frame == "teme", sidereal_degrees("ts")).otherwise(0.0)
+        df = df.withColumn(working("turn"), F.when(frame == "teme", sidereal_degrees("ts")).otherwise(0.0))
     elif frame in FRAMES:
-        turn = sidereal_degrees("ts") if frame == "teme" else F.lit(0.0)
+        df = define(df, {"turn": sidereal_sql("ts") if frame == "teme" else "0d"})
     else:
         raise ValueError(f"frame must be one of {FRAMES}, got {frame!r}")
-    df = df.withColumn(working("turn"), turn)
     return solve(df, _SUBPOINT, results={name: f"nanvl({name}, NULL)" for name in SUBPOINT})

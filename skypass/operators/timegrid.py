@@ -98,16 +98,26 @@ def with_span(
     return spans.where("first_tick < end_tick")
 
 
-def spread_spans(spans: DataFrame, key: Sequence[str], partitions: int | None = None) -> DataFrame:
-    """Cut spans into blocks and spread those, so that even one long span uses every core.
+def with_whole_grid(df: DataFrame, grid: TimeGrid) -> DataFrame:
+    """Give each row the span of all the grid's ticks."""
+    return with_span(df, grid.start_us, grid.step_us, 0, grid.n_ticks)
 
-    Cutting twice keeps the list of one span's blocks short however many ticks it has.
-    """
-    partitions = partitions or partitions_for(spans, F.expr("end_tick - first_tick"))
+
+def cut_spans(spans: DataFrame) -> DataFrame:
+    """Cut spans into blocks. Cutting twice keeps the list of one span's blocks short however many ticks it has."""
     for size in (BLOCK_TICKS**2, BLOCK_TICKS):
-        spans = spans.withColumn("first_tick", F.expr(f"explode(sequence(first_tick, end_tick - 1, {size}))"))
-        spans = spans.withColumn("end_tick", F.expr(f"least(end_tick, first_tick + {size})"))
-    return spread(spans, [*key, "first_tick"], partitions)
+        spans = spans.selectExpr("*", f"explode(sequence(first_tick, end_tick - 1, {size})) AS _from").selectExpr(
+            "* EXCEPT (first_tick, end_tick, _from)",
+            "_from AS first_tick",
+            f"_from + least(end_tick - _from, {size}) AS end_tick",
+        )
+    return spans
+
+
+def spread_spans(spans: DataFrame, key: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Cut spans into blocks and spread those, so that even one long span uses every core."""
+    partitions = partitions or partitions_for(spans, F.expr("end_tick - first_tick"))
+    return spread(cut_spans(spans), [*key, "first_tick"], partitions)
 
 
 def grid_spans(df: DataFrame, grid: TimeGrid, key: Sequence[str], partitions: int | None = None) -> DataFrame:
@@ -117,7 +127,7 @@ def grid_spans(df: DataFrame, grid: TimeGrid, key: Sequence[str], partitions: in
     need no shuffle.
     """
     partitions = partitions or partitions_for(df, grid.n_ticks)
-    spans = with_span(df, grid.start_us, grid.step_us, 0, grid.n_ticks)
+    spans = with_whole_grid(df, grid)
     return spread(spans, key, partitions) if grid.n_ticks <= BLOCK_TICKS else spread_spans(spans, key, partitions)
 
 
@@ -134,5 +144,5 @@ def day_spans(df: DataFrame, grid: TimeGrid, key: Sequence[str]) -> DataFrame:
 
 def explode_ticks(spans: DataFrame) -> DataFrame:
     """Replace each span by its ticks, as ``tick`` and ``ts``."""
-    ticks = spans.withColumn("tick", F.expr("explode(sequence(first_tick, end_tick - 1))"))
-    return ticks.withColumn("ts", F.expr("timestamp_micros(start_us + tick * step_us)")).drop(*SPAN)
+    ticks = spans.drop("tick", "ts").selectExpr("*", "explode(sequence(first_tick, end_tick - 1)) AS tick")
+    return ticks.selectExpr("*", "timestamp_micros(start_us + tick * step_us) AS ts").drop(*SPAN)
