@@ -22,6 +22,9 @@ _DEFAULT_BROADCAST_ROWS = 500_000
 _FACTS_PER_TILE = 1_000_000
 _STREAM_SALTS = 32
 
+# Shuffling a fact costs about as much as testing it against this many lookup rows.
+_TESTS_PER_FACT = 32
+
 _FIXED_WIDTH_TYPES = (BooleanType, NumericType, TimestampType)
 
 
@@ -41,7 +44,12 @@ def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], condition: Col
 
 
 def _lookup_sides(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], salt: Sequence[str], lookup_rows: int | None
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    salt: Sequence[str],
+    lookup_rows: int | None,
+    crowded: bool = False,
 ) -> tuple[DataFrame, DataFrame, Sequence[str]]:
     """Both sides made ready to join, and their keys."""
     if fits_broadcast(facts.sparkSession, lookup.count() if lookup_rows is None else lookup_rows):
@@ -50,7 +58,11 @@ def _lookup_sides(
         facts = facts.withColumn("_tile", F.pmod(F.hash(*salt), _STREAM_SALTS))
         lookup = lookup.withColumn("_tile", F.expr(f"explode(sequence(0, {_STREAM_SALTS - 1}))"))
         return facts, lookup.hint("merge"), [*keys, "_tile"]
-    facts, lookup, keys = into_tiles(facts, lookup, facts.groupBy(*keys).count(), by=salt, tile_rows=_FACTS_PER_TILE)
+    sizes = facts.groupBy(*keys).count()
+    if crowded:
+        crowds = lookup.groupBy(*keys).agg((F.count("*") / _TESTS_PER_FACT).alias("_weight")).where("_weight > 1")
+        sizes = sizes.join(crowds, list(keys), "left").selectExpr(*keys, "count * coalesce(_weight, 1) AS count")
+    facts, lookup, keys = into_tiles(facts, lookup, sizes, by=salt, tile_rows=_FACTS_PER_TILE)
     return facts, lookup.hint("merge"), keys
 
 
@@ -63,23 +75,32 @@ def lookup_join(
     condition: Column | None = None,
     how: str = "inner",
     lookup_rows: int | None = None,
+    crowded: bool = False,
 ) -> DataFrame:
     """Join a large table to a narrow lookup table that has few, heavily used keys.
 
     The lookup table is counted, unless ``lookup_rows`` bounds it, and broadcast if it is small. Otherwise the facts
     of each hot key are dealt into tiles by a hash of their ``salt`` columns, and only its lookup rows are copied.
+    Where the lookup table may be ``crowded`` at some keys, its rows count towards a key's heat too.
     """
-    return _join(*_lookup_sides(facts, lookup, keys, salt, lookup_rows), condition, how).drop("_tile")
+    return _join(*_lookup_sides(facts, lookup, keys, salt, lookup_rows, crowded), condition, how).drop("_tile")
 
 
 def with_lookup_flag(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], name: str, *, salt: Sequence[str], condition: Column
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    name: str,
+    *,
+    salt: Sequence[str],
+    condition: Column,
+    lookup_rows: int | None = None,
 ) -> DataFrame:
     """Like :func:`lookup_join`, but only adds a flag that says whether a fact has a partner.
 
     ``condition`` refers to the facts' columns with ``Column.outer``.
     """
-    facts, lookup, keys = _lookup_sides(facts, lookup, keys, salt, None)
+    facts, lookup, keys = _lookup_sides(facts, lookup, keys, salt, lookup_rows)
     # An outer name must be unknown anywhere in the lookup table's plan, or Spark resolves it there.
     own_keys = {f"_left_{key}": F.col(key) for key in keys}
     same_keys = (F.col(f"_left_{key}").outer() == F.col(f"_right_{key}") for key in keys)

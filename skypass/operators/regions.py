@@ -1,21 +1,22 @@
 """Which points lie in which regions.
 
-Boxes are indexed by the ten-degree cells that they touch. Each point then meets only the boxes of its own cell, in a
-hash join, and the cost per point does not grow with the number of regions elsewhere.
+Boxes are indexed by cells of about their own size (:mod:`skypass.operators.box_index`). Each point then meets only the
+boxes of its own cells, in an equi-join, and the cost per point does not grow with the number of regions elsewhere.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skypass.columns import BOX
 from skypass.functions.scalars import clamp
 from skypass.functions.shapes import CORNERS, Box, Corners, envelope, region_status
+from skypass.operators.box_index import CELL, BoxIndex, point_cell
 from skypass.operators.joins import lookup_join, with_lookup_flag
 
-_CELL_DEG = 10
 _POINT = ("lat_deg", "lon_deg")
 _CORNER_LIST = pa.list_(pa.struct([("lat", pa.float64()), ("lon", pa.float64())]))
 
@@ -70,32 +71,27 @@ def in_box(points: DataFrame, box: Box) -> DataFrame:
     return points.where(box.holds(*map(F.col, _POINT)))
 
 
-def _band(degrees: str, limit: int) -> Column:
-    """Cell row or column. Values out of range share the outermost cells, so they still meet their boxes."""
-    return F.floor((clamp(F.col(degrees), -limit, limit) + limit) / _CELL_DEG)
+def _join(points: DataFrame, index: BoxIndex, how: str) -> DataFrame:
+    inside, n_entries = Box(*map(F.col, BOX)).holds(*map(F.col, _POINT)), sum(index.sizes.values())
+    sides = index.probes(points), index.entries, [CELL]
+    return lookup_join(*sides, salt=_POINT, condition=inside, how=how, lookup_rows=n_entries, crowded=True).drop(*BOX)
 
 
-def _cell(row: Column, column: Column) -> Column:
-    return row * (360 // _CELL_DEG + 1) + column
-
-
-def _indexed(points: DataFrame, boxes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    index = (
-        boxes.withColumn("_row", F.explode(F.sequence(_band("min_lat", 90), _band("max_lat", 90))))
-        .withColumn("_column", F.explode(F.sequence(_band("min_lon", 180), _band("max_lon", 180))))
-        .select(*boxes.columns, _cell(F.col("_row"), F.col("_column")).alias("_cell"))
-    )
-    return points.withColumn("_cell", _cell(_band("lat_deg", 90), _band("lon_deg", 180))), index
-
-
-def _join(points: DataFrame, boxes: DataFrame, how: str) -> DataFrame:
-    inside = Box(*map(F.col, BOX)).holds(*map(F.col, _POINT))
-    return lookup_join(*_indexed(points, boxes), ["_cell"], salt=_POINT, condition=inside, how=how).drop("_cell", *BOX)
+def _with_flag(points: DataFrame, index: BoxIndex, name: str) -> DataFrame:
+    """One mesh after the other, so that no point is ever two rows."""
+    inside = Box(*map(F.col, BOX)).holds(*(F.col(axis).outer() for axis in _POINT))
+    flags = {f"_in_mesh_{mesh}": mesh for mesh in index.sizes}
+    for flag, mesh in flags.items():
+        sides = points.withColumn(CELL, point_cell(mesh)), index.in_mesh(mesh), [CELL]
+        points = with_lookup_flag(*sides, flag, salt=_POINT, condition=inside, lookup_rows=index.sizes[mesh])
+    return points.withColumn(name, F.expr(" OR ".join(flags))).drop(CELL, *flags)
 
 
 def in_any_region(points: DataFrame, boxes: DataFrame) -> DataFrame:
     """The points that lie in at least one box, each once."""
-    return _join(points, boxes, "left_semi")
+    if len((index := BoxIndex.of(boxes)).sizes) == 1:
+        return _join(points, index, "left_semi").drop(CELL)
+    return _with_flag(points, index, "_inside").where("_inside").drop("_inside")
 
 
 def in_each_region(points: DataFrame, boxes: DataFrame, keep_outside: bool = False) -> DataFrame:
@@ -103,10 +99,15 @@ def in_each_region(points: DataFrame, boxes: DataFrame, keep_outside: bool = Fal
 
     With ``keep_outside`` a point in no box gets one row, with nulls.
     """
-    return _join(points, boxes, "left" if keep_outside else "inner")
+    index = BoxIndex.of(boxes)
+    if not keep_outside or len(index.sizes) == 1:
+        return _join(points, index, "left" if keep_outside else "inner").drop(CELL)
+    marked = replace(index, entries=index.entries.withColumn("_met", F.lit(True)))
+    stands_alone = ~F.col("_inside") & (F.col(CELL) == point_cell(min(index.sizes)))
+    joined = _join(_with_flag(points, index, "_inside"), marked, "left")
+    return joined.where(F.col("_met") | stands_alone).drop(CELL, "_inside", "_met")
 
 
 def with_inside_flag(points: DataFrame, boxes: DataFrame) -> DataFrame:
     """Add ``inside``: whether the point lies in at least one box."""
-    inside = Box(*map(F.col, BOX)).holds(*(F.col(name).outer() for name in _POINT))
-    return with_lookup_flag(*_indexed(points, boxes), ["_cell"], "inside", salt=_POINT, condition=inside).drop("_cell")
+    return _with_flag(points, BoxIndex.of(boxes), "inside")
