@@ -2,13 +2,15 @@
 
 Each model bounds how far its mean elements drift, taking every rate at its worst. Interval arithmetic then carries
 those bounds through Kepler's equation and the short-period terms. They hold for any orbit, also for one that whirls
-about long after its decay, and close in on the sample's own values as the reach shrinks. They leave out only the steps
-of a few hundredths of a degree that the deep-space model makes where its published formulas change over.
+about long after its decay, and close in on the sample's own values as the reach shrinks. They include the steps of a
+few hundredths of a degree that the deep-space model makes where its published formulas change over.
 
 The results are ``floor_km`` and ``ceiling_km`` around the radius of every successful state within reach, ``turn_rad``,
 the most that its direction differs from the sample's, and whether the model ``may_work`` and ``surely_works`` there.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 
 from skypass.columns import POSITION
@@ -32,18 +34,36 @@ _NEAR_EARTH_DRIFT = {
     "d_plane": "w * (abs(node_dot) + 2 * age * abs(node_drag))",
 }
 
+# Lyddane's form takes over below an inclination of 0.2 rad. It jumps there, and again where the node starts a new turn.
+# Close to the equator it can also swing the node about, which moves the plane by at most twice its tilt per radian.
+_DEEP_SPACE_STEPS = {
+    "d_wave_i": f"w * {deep_space.periodic_rate('i')}",
+    "d_wave_h": f"w * {deep_space.periodic_rate('h')}",
+    "d_incl": "w * abs(i_rate) + d_wave_i",
+    "d_node": "w * (abs(node_rate) + 2 * age * abs(node_drag))",
+    "most_wave_i": "abs(wave_i) + d_wave_i",
+    "most_incl": "abs(signed_i) + d_incl",
+    "at_takeover": "if(abs(signed_i - 0.2) <= d_incl, 1.3 * most_wave_i + 2 * (abs(wave_h) + d_wave_h), 0)",
+    "node_jump": f"if(abs(abs(mean_node) - {math.pi}) + d_node >= {math.pi}, {4 * math.pi}, d_node)",
+    "lever": "sqrt(wave_h * wave_h + pow(sin_signed + wave_i * cos_signed, 2))",
+    "push": "2 * (d_incl + d_wave_i + d_wave_h)",
+    "swing": f"if(push < lever, push / lever, {2 * math.pi})",
+    "d_steps": "at_takeover + if(signed_i - d_incl < 0.2, most_incl * (most_wave_i * node_jump + 2 * swing), 0)",
+}
+
 _DEEP_SPACE_DRIFT = {
     **_REACH,
+    **_DEEP_SPACE_STEPS,
     "d_n": "if(laps = 0, 0, w * (abs(leg_pull) + (abs(dt) + w) * abs(leg_slope * (leg_n + lambda_drift))))",
     "shrink": "abs(1 - c1 * t)",
     "axis_lo": f"pow(cbrt({near_earth.KE} / (abs(n_now) + d_n + 1e-30)) * greatest(shrink - w * abs(c1), 1e-9), 2)",
     "axis_hi": f"pow(cbrt({near_earth.KE} / greatest(n_now - d_n, 1e-30)) * (shrink + w * abs(c1) + 1e-9), 2)",
     "d_e": f"w * (abs(e_rate - e_drag) + {deep_space.periodic_rate('e')})",
-    "d_tilt": f"w * (2 * {deep_space.periodic_rate('i')} + 6 * {deep_space.periodic_rate('h')})",
+    "d_tilt": "2 * d_wave_i + 6 * d_wave_h + d_steps",
     "d_argp": f"w * (abs(argp_rate) + {deep_space.periodic_rate('g')}) + d_tilt",
     "d_along": f"""d_argp + w * (abs(n_now + m_rate - n) + d_n + 2 * age * (abs(l2) + 2 * abs(node_drag))
         + if(laps = 0, 0, dt * dt * abs(leg_slope * (leg_n + lambda_drift))) + {deep_space.periodic_rate('l')})""",
-    "d_plane": "w * (abs(node_rate) + 2 * age * abs(node_drag) + abs(i_rate)) + d_tilt",
+    "d_plane": "d_node + w * abs(i_rate) + d_tilt",
 }
 
 # ``e_room`` is how far the eccentricity is inside the range in which each model works.
@@ -107,6 +127,6 @@ def near_earth_bounds(samples: DataFrame) -> DataFrame:
 
 def deep_space_bounds(samples: DataFrame) -> DataFrame:
     """The same by the deep-space model, for a reach that stays within the sample's leg."""
-    mean, *rest = deep_space.SAMPLE_BLOCKS
-    blocks = mean, _DEEP_SPACE_DRIFT, *rest, _DEEP_SPACE_ROOM | _KEPLER_BOUNDS, _OSCULATING_BOUNDS
+    *elements, osculating = deep_space.SAMPLE_BLOCKS
+    blocks = *elements, _DEEP_SPACE_DRIFT, osculating, _DEEP_SPACE_ROOM | _KEPLER_BOUNDS, _OSCULATING_BOUNDS
     return solve(samples, *blocks, results=_RESULTS)

@@ -6,20 +6,13 @@ A *hit* is a successful sample whose subpoint lies in a box.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skypass.columns import HIT, POSITION, RECORD, RECORD_KEY, STATE
+from skypass.columns import HIT, POSITION, RECORD, RECORD_KEY
 from skypass.functions.time import period_start, utc_day
-from skypass.operators.ephemeris import (
-    deep_space_ephemeris,
-    ground_track,
-    span_states,
-    span_track,
-    split_by_model,
-    successful,
-)
+from skypass.operators.ephemeris import ground_track, successful
 from skypass.operators.geodesy import with_geodetic
 from skypass.operators.near_earth import NEEDS_DEEP_SPACE_MODEL, OK
 from skypass.operators.regions import in_any_region, in_each_region, with_inside_flag
-from skypass.operators.skipping import needed_spans
+from skypass.operators.skipping import needed_states
 from skypass.operators.timegrid import TimeGrid
 from skypass.sources.scratch import materialize
 
@@ -29,28 +22,12 @@ def select_hits(samples: DataFrame) -> DataFrame:
     return samples.select(*RECORD, *HIT)
 
 
-def _needed_states(
-    orbits: DataFrame, grid: TimeGrid, boxes: DataFrame, partitions: int | None, deep_space: bool, every_hit: bool
-) -> DataFrame:
-    state = STATE if every_hit else POSITION
-    if not deep_space:
-        states = span_states(needed_spans(orbits, grid, boxes, partitions, every_hit), state=state)
-        return states.withColumn("is_deep_space", F.col("error") == NEEDS_DEEP_SPACE_MODEL)
-    near, deep = split_by_model(orbits)
-    deep_states = deep_space_ephemeris(deep, grid, RECORD_KEY, partitions, state).withColumn("stands_for", F.lit(1))
-    states = span_states(needed_spans(near, grid, boxes, partitions, every_hit), state=state).unionByName(deep_states)
-    return states.withColumn("is_deep_space", F.col("model") == "deep_space")
-
-
 def overflights(
     orbits: DataFrame, grid: TimeGrid, boxes: DataFrame, partitions: int | None = None, deep_space: bool = False
 ) -> DataFrame:
     """One row per record and tick that is a hit in at least one box. Deep-space orbits take part only on request."""
-    if deep_space:
-        track = with_geodetic(successful(_needed_states(orbits, grid, boxes, partitions, True, every_hit=True)))
-    else:
-        track = span_track(needed_spans(orbits, grid, boxes, partitions))
-    return select_hits(in_any_region(track, boxes))
+    states = needed_states(orbits, grid, boxes, partitions, deep_space, covered_only=True)
+    return select_hits(in_any_region(with_geodetic(successful(states)), boxes))
 
 
 def flagged_samples(
@@ -63,11 +40,12 @@ def flagged_samples(
 ) -> DataFrame:
     """Like :func:`overflights`, but accounts for every sample, with ``error``, ``is_deep_space`` and ``inside``.
 
-    A row ``stands_for`` one or more samples that fare alike; see :func:`skypass.operators.skipping.needed_spans`.
+    A row ``stands_for`` one or more samples that fare alike; see :func:`skypass.operators.skipping.needed_states`.
     Without ``every_hit`` the rows are only for counting, and have no velocity.
     """
-    states = _needed_states(orbits, grid, boxes, partitions, deep_space, every_hit)
-    return with_inside_flag(with_geodetic(states), boxes)
+    states = needed_states(orbits, grid, boxes, partitions, deep_space, every_hit)
+    is_deep_space = F.col("model") == "deep_space" if deep_space else F.col("error") == NEEDS_DEEP_SPACE_MODEL
+    return with_inside_flag(with_geodetic(states.withColumn("is_deep_space", is_deep_space)), boxes)
 
 
 def count_samples(condition: Column) -> Column:

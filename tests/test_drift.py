@@ -20,7 +20,7 @@ def hostile_orbits(n):
     assorted = [
         element_lines(
             epoch=at(days=-(10 ** rng.uniform(-1, 2.3))),
-            inclination=rng.uniform(15, 179),
+            inclination=rng.choice([rng.uniform(15, 179), rng.uniform(0, 15), rng.uniform(0, 0.05)]),
             eccentricity=rng.choice([0, 2e-4, 0.002, 0.03, 0.2, 0.45, 0.7]),
             motion=rng.choice([rng.uniform(0.3, 16.6), rng.uniform(15, 16.6), rng.uniform(15, 16.6), 1.0027, 2.0056]),
             bstar=rng.choice([-1, 1, 1]) * 10 ** rng.uniform(-6, -1),
@@ -71,3 +71,24 @@ def test_radii_and_directions_stay_within_their_bounds(samples):
     assert not (chords > middle(samples, "turn_rad"))[works].any()
     sound = middle(samples, "surely_works")[:, 0]
     assert np.median(middle(samples, "turn_rad")[sound, 0] / chords[sound].max(axis=1)) < 1.2
+
+
+def test_the_bound_covers_the_step_where_the_deep_space_formulas_change_over(spark):
+    def directions(pairs, first_us, step_us, n_steps):
+        def instants(rows):
+            offsets = rows.selectExpr("*", f"explode(sequence(0L, {n_steps - 1})) AS step", f"{step_us} AS reach_us")
+            return offsets.selectExpr("*", f"timestamp_micros(unix_micros(epoch) + {first_us} + step * reach_us) AS ts")
+
+        legs = orbits_of(spark, pairs).selectExpr("rec_no", *ELEMENTS, "0L AS leg_no")
+        table = leg_bounds(legs, instants).toArrow().sort_by([("rec_no", "ascending"), ("ts", "ascending")])
+        positions = np.column_stack([table[name] for name in POSITION]).reshape(len(pairs), n_steps, 3)
+        return positions / np.linalg.norm(positions, axis=-1, keepdims=True), table["turn_rad"].to_numpy()
+
+    # The Sun and the Moon tilt one of these orbits through 0.2 rad within its first hours.
+    pairs = [element_lines(inclination=11.41 + k / 5000, raan=300, motion=1.0027) for k in range(500)]
+    roughness = np.linalg.norm(np.diff(directions(pairs, 0, 200_000_000, 200)[0], n=3, axis=1), axis=-1)
+    number, step = np.unravel_index(roughness.argmax(), roughness.shape)
+    (fine,), bounds = directions([pairs[number]], 200_000_000 * step, 100_000, 6001)
+    chords = np.linalg.norm(np.diff(fine, axis=0), axis=-1)
+    assert chords.max() > 3 * np.median(chords) and (chords <= np.minimum(bounds[1:], bounds[:-1])).all()
+    assert np.median(bounds) < 1.1 * np.median(chords)

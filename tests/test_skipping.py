@@ -57,18 +57,30 @@ def test_the_models_guarantees_hold(spark):
         assert np.degrees(np.linalg.norm(np.diff(directions, axis=0), axis=1).max()) / 20 <= row.max_turn_deg_s
 
 
-def hit_checksums(orbits, grid, boxes):
-    return overflights(orbits, grid, boxes).groupBy("rec_no").agg(F.count("*"), F.bit_xor(F.xxhash64("ts", "x_km")))
+def deep_space_orbits():
+    shapes = (0.02, 0, 1.0027), (9, 0.001, 1.01), (55, 0.01, 2.0056), (63.4, 0.72, 2), (7, 0.73, 2.3), (30, 0.8, 2.5)
+    return [
+        element_lines(epoch=at(days=-40.3 * k), inclination=tilt, eccentricity=e, motion=motion, anomaly=70 * k)
+        for tilt, e, motion in shapes
+        for k in range(5)
+    ]
+
+
+def hit_checksums(orbits, grid, boxes, deep_space):
+    hits = overflights(orbits, grid, boxes, deep_space=deep_space)
+    return hits.groupBy("rec_no").agg(F.count("*"), F.bit_xor(F.xxhash64("ts", "x_km")))
 
 
-@pytest.mark.parametrize("job", [count_outcomes, hit_checksums])
-def test_results_equal_those_of_evaluating_every_tick(spark, monkeypatch, job):
-    orbits = orbits_of(spark, [*assorted_orbits(150), *UNUSUAL_ORBITS.values()])
+@pytest.mark.parametrize(
+    ("job", "deep_space"), [(count_outcomes, False), (count_outcomes, True), (hit_checksums, True)]
+)
+def test_results_equal_those_of_evaluating_every_tick(spark, monkeypatch, job, deep_space):
+    orbits = orbits_of(spark, [*assorted_orbits(150), *UNUSUAL_ORBITS.values(), *deep_space_orbits()])
     boxes = bounding_boxes(region_table(spark, REGIONS))
     results = []
     for fewest_samples in (0, 10**18):
         monkeypatch.setattr("skypass.operators.skipping.FEWEST_SAMPLES", fewest_samples)
-        results.append(job(orbits, GRID, boxes).toArrow())
+        results.append(job(orbits, GRID, boxes, deep_space=deep_space).toArrow())
     assert results[0].num_rows > 80
     assert_same_rows(*results)
 
@@ -82,7 +94,12 @@ def test_counts_by_the_second_equal_brute_force(spark, odd_dir, monkeypatch):
 
 
 def test_most_ticks_are_skipped_and_all_are_accounted_for(spark):
-    orbits, grid = orbits_of(spark, [element_lines(raan=12 * k) for k in range(30)]), TimeGrid.of(at(), 0.1, 5)
-    samples = flagged_samples(orbits, grid, bounding_boxes(region_table(spark, REGIONS[:1])), every_hit=False)
-    evaluated, accounted_for = samples.agg(F.count("*"), F.sum("stands_for")).first()
-    assert accounted_for == 30 * grid.n_ticks and evaluated < 0.05 * accounted_for
+    orbits = orbits_of(spark, [element_lines(raan=12 * k) for k in range(30)] + deep_space_orbits())
+    grid, boxes = TimeGrid.of(at(), 0.1, 5), bounding_boxes(region_table(spark, REGIONS[:1]))
+    samples = flagged_samples(orbits, grid, boxes, deep_space=True, every_hit=False)
+    by_model = samples.groupBy("model").agg(F.count("*"), F.sum("stands_for")).collect()
+    assert len(by_model) == 2
+    for model, evaluated, accounted_for in by_model:
+        # An orbit that hovers beside an edge stays in doubt throughout.
+        share = {"near_earth": 0.05, "deep_space": 0.1}[model]
+        assert accounted_for == 30 * grid.n_ticks and evaluated < share * accounted_for
