@@ -35,6 +35,11 @@ class Box(NamedTuple):
         """Whether a point lies in the box, edges included. Never true for null or NaN."""
         return lat.between(self.min_lat, self.max_lat) & lon.between(self.min_lon, self.max_lon)
 
+    def meets(self, other: Self) -> Column:
+        """Whether two boxes have a point in common."""
+        in_latitude = (other.min_lat <= self.max_lat) & (other.max_lat >= self.min_lat)
+        return in_latitude & (other.min_lon <= self.max_lon) & (other.max_lon >= self.min_lon)
+
 
 def region_status(corners: Column) -> Column:
     """``ok``, ``too_few_corners`` or ``bad_corner``."""
