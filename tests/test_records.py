@@ -72,7 +72,24 @@ def test_files_give_the_same_records_whole_or_in_splits(spark, tmp_path, whole_f
         assert rows(read_records(spark, folder, whole_file_bytes)) == plain_records(AWKWARD_TEXTS)
 
 
-def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path):
+@pytest.mark.parametrize("range_bytes", [1, 2, 7, 64])
+def test_byte_ranges_may_end_anywhere_and_no_line_is_shuffled(spark, tmp_path, monkeypatch, capsys, range_bytes):
+    monkeypatch.setattr("skypass.sources.byte_ranges.RANGE_BYTES", range_bytes)
+    monkeypatch.setattr("skypass.sources.byte_ranges._RANGES_PER_TASK", 10**6)
+    monkeypatch.setattr("skypass.sources.byte_ranges._OVERHANG_BYTES", 3)
+    rng, parts = random.Random(range_bytes), ["\n", "\n", "\r\n", "\r", " ", "é", "a long line, " * 6]
+    texts = {f"{k}.txt": "".join(rng.choices(parts, k=k % 20)) for k in range(30)}
+    records = read_records(spark, write_texts(tmp_path, texts), whole_file_bytes=0)
+    assert rows(records) == plain_records(texts)
+    records.explain()
+    above_the_reader, _ = capsys.readouterr().out.split("MapInArrow", 1)
+    assert "Exchange" not in above_the_reader
+
+
+@pytest.mark.parametrize("by_arrow", [True, False])
+def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path, monkeypatch, by_arrow):
+    monkeypatch.setattr("skypass.sources.byte_ranges.RANGE_BYTES", 4096)
+    monkeypatch.setattr("skypass.sources.text.can_open", lambda uri: by_arrow)
     expected = {(name, *line) for name, text in AWKWARD_TEXTS.items() for line in enumerate(plain_lines(text))}
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         lines = read_lines(spark, [write_texts(tmp_path, AWKWARD_TEXTS)], whole_file_bytes=0)
