@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import dataclass
+from datetime import datetime
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from skypass.columns import BOX, ELEMENTS, HIT
 from skypass.functions.scalars import is_finite
 from skypass.functions.shapes import Box, envelope, region_status
-from skypass.functions.time import MICROS_PER_DAY, MICROS_PER_SECOND, floor_div
-from skypass.operators.ephemeris import span_states
+from skypass.functions.time import MICROS_PER_DAY, MICROS_PER_SECOND, floor_div, to_micros
+from skypass.operators.ephemeris import in_two_deals, span_states
 from skypass.operators.geodesy import with_geodetic
 from skypass.operators.joins import tiled_join
 from skypass.operators.near_earth import OK, with_model
@@ -29,9 +30,15 @@ OUTCOME_FIELDS = (
 )
 
 _SECONDS_PER_DAY = MICROS_PER_DAY // MICROS_PER_SECOND
+_MOST_COUNTED = (1 << 63) - 1
+_LAST_US = to_micros(datetime.max)
 _CHUNK_RECORDS = 256
 _REQUESTS_PER_TILE = 4096
 
+# How many ticks of a request's grid, were it endless, come before the end of the year 9999.
+_DATED_TICKS = f"""if(unix_micros(start_ts) > {_LAST_US}, 0,
+    coalesce(try_subtract({_LAST_US}, unix_micros(start_ts)) div nullif(step_us, 0), 0) + 1)"""
+
 # A bucket of stored hits takes about a gigabyte at most.
 _SAMPLES_PER_BUCKET = 10_000_000
 
@@ -69,8 +76,9 @@ def _with_grid(requests: DataFrame) -> DataFrame:
     rounded = {"_step": F.round(step * MICROS_PER_SECOND), "_span": span_us}
     whole_step, whole_span = (f"try_cast({name} AS decimal(37, 0))" for name in rounded)
     ratio = f"if(greatest(_span, _step) < 1e37, _span / _step, span_days / step_seconds * {_SECONDS_PER_DAY})"
+    fits = f"coalesce({whole_span} <= try_multiply({whole_step}, {_MOST_COUNTED}BD), {ratio} < {_MOST_COUNTED}d)"
     n_ticks = f"""CASE WHEN NOT good_grid THEN NULL WHEN _span = 0 THEN 0
-        WHEN {ratio} < 9.2e18 THEN coalesce(({whole_span} - 1) div {whole_step} + 1, greatest(ceil({ratio}), 1)) END"""
+        WHEN {fits} THEN coalesce(({whole_span} - 1) div {whole_step} + 1, greatest(ceil({ratio}), 1)) END"""
     return (
         requests.withColumns(rounded)
         .withColumn("good_grid", is_finite(step) & is_finite(span) & (F.col("_step") > 0))
@@ -79,16 +87,11 @@ def _with_grid(requests: DataFrame) -> DataFrame:
     )
 
 
-def _tick_us(tick: str) -> Column:
-    """The instant of a request's tick; null beyond the last that a timestamp can hold, in the year 294247."""
-    return F.expr(f"try_add(unix_micros(start_ts), if({tick} <= 0, 0, try_multiply({tick}, step_us)))")
-
-
-def check_requests(requests: DataFrame, catalog: Catalog, to_run: bool = False) -> DataFrame:
+def check_requests(requests: DataFrame, catalog: Catalog) -> DataFrame:
     """Add ``status``, the grid, ``record_limit``, and ``n_records`` and ``n_samples`` of the accepted records below it.
 
-    A request is ``too_large`` if its samples cannot be counted in 64 bits or, if it is ``to_run``, its last tick is no
-    timestamp. It looks up only the chunk that holds its last record, which knows how many were accepted before it.
+    A request is ``too_large`` if its ticks or samples cannot be counted in 64 bits. It looks up only the chunk that
+    holds its last record, which knows how many were accepted before it.
     """
     earlier = Window.partitionBy("source").orderBy("chunk_no").rowsBetween(Window.unboundedPreceding, -1)
     chunks = catalog.orbits.groupBy("source", "chunk_no").agg(F.collect_list("rec_no").alias("accepted"))
@@ -99,7 +102,7 @@ def check_requests(requests: DataFrame, catalog: Catalog, to_run: bool = False)
         F.when(~F.col("good_grid"), "bad_grid")
         .when(F.isnull("record_limit"), "unknown_source")
         .when(~valid_regions.eqNullSafe(True), "bad_region")
-        .when(F.isnull("n_samples") | F.isnull(_tick_us("n_ticks - 1")) & F.lit(to_run), "too_large")
+        .when(F.isnull("n_samples"), "too_large")
         .otherwise("ok")
     )
     return (
@@ -124,20 +127,22 @@ def size_requests(requests: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def expand_grids(requests: DataFrame) -> DataFrame:
-    """One row per request and tick of its grid, with the Julian date. Ticks that no timestamp can hold have nulls."""
+    """One row per request and tick of its grid, with the Julian date. Ticks after the year 9999 have nulls."""
     grids = _with_grid(requests).selectExpr("request_id", "start_ts", "step_us AS own_step_us", "n_ticks")
     ticks = explode_ticks(spread_spans(with_span(grids, 0, 0, 0, F.col("n_ticks")), ["request_id"]))
-    ticks = ticks.withColumnRenamed("own_step_us", "step_us")
-    return with_julian_date(ticks.select("request_id", "tick", F.timestamp_micros(_tick_us("tick")).alias("ts")))
+    ts = f"if(tick < {_DATED_TICKS}, timestamp_micros(unix_micros(start_ts) + tick * coalesce(step_us, 0)), NULL) AS ts"
+    return with_julian_date(ticks.withColumnRenamed("own_step_us", "step_us").selectExpr("request_id", "tick", ts))
 
 
 def request_samples(checked: DataFrame, catalog: Catalog, deep_space: bool) -> DataFrame:
     """Every sample of the requests that are ``ok``, with its ``model``, ``error``, subpoint and whether it ``is_hit``.
 
-    Each request's boxes travel with its orbits, so samples are tested where they are made and never shuffled.
+    Each request's boxes travel with its orbits, so samples are tested where they are made and never shuffled. Ticks
+    after the year 9999 have no instant, and so give no sample.
     """
     runnable = checked.where("status = 'ok' AND n_samples > 0")
-    runnable = with_span(runnable, F.unix_micros("start_ts"), F.coalesce("step_us", F.lit(1)), 0, F.col("n_ticks"))
+    n_dated = F.least("n_ticks", F.expr(_DATED_TICKS))
+    runnable = with_span(runnable, F.unix_micros("start_ts"), F.coalesce("step_us", F.lit(1)), 0, n_dated)
     wanted = runnable.withColumn("chunk_no", F.explode(F.sequence(F.lit(0), _chunk_of("record_limit - 1")))).select(
         "request_id", "source", "chunk_no", "record_limit", *SPAN, F.transform("regions", envelope).alias("boxes")
     )
@@ -146,9 +151,9 @@ def request_samples(checked: DataFrame, catalog: Catalog, deep_space: bool) -> D
         .where("rec_no < record_limit")
         .select("request_id", "rec_no", "sat_id", "boxes", *SPAN, *ELEMENTS)
     )
-    spans = spread_spans(materialize(with_model(spans), "request-spans"), ["request_id", "rec_no"])
+    spans, deal = in_two_deals(materialize(with_model(spans), "request-spans"), ["request_id", "rec_no"])
     inside = F.exists("boxes", lambda box: Box(*(box[name] for name in BOX)).holds(F.col("lat_deg"), F.col("lon_deg")))
-    return with_geodetic(span_states(spans, deep_space=deep_space)).withColumn("is_hit", inside)
+    return with_geodetic(span_states(spans, deep_space=deep_space, deal=deal)).withColumn("is_hit", inside)
 
 
 def request_hits(samples: DataFrame) -> DataFrame:
@@ -157,7 +162,10 @@ def request_hits(samples: DataFrame) -> DataFrame:
 
 
 def request_outcomes(checked: DataFrame, samples: DataFrame) -> DataFrame:
-    """Each request's status and, if that is ``ok``, its numbers of samples, failed ones and hits by each model."""
+    """Each request's status and, if that is ``ok``, its numbers of samples, failed ones and hits by each model.
+
+    ``samples`` need hold only the hits and the failures.
+    """
     tests = {
         "n_failed": f"error != {OK}",
         "n_near_hits": "is_hit AND model = 'near_earth'",
@@ -176,7 +184,7 @@ def run_requests(requests: DataFrame, files: DataFrame, output: str, deep_space:
     more are not searched.
     """
     catalog = Catalog.of(files).stored()
-    checked = materialize(check_requests(requests, catalog, to_run=True), "requests")
+    checked = materialize(check_requests(requests, catalog), "requests")
     checked.where("status != 'ok'").select(*requests.columns, "status").write.parquet(f"{output}/faulty")
 
     searched = checked.where("status = 'ok' AND size(regions) > 0")

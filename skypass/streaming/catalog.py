@@ -7,10 +7,11 @@ from skypass.operators.overflights import overflights
 from skypass.operators.records import record_orbits, rejected_records
 from skypass.operators.timegrid import TimeGrid
 from skypass.plans.feed import CatalogStore
+from skypass.sources.batches import read_batches, store_batch
 from skypass.sources.hits import HIT_FIELDS
 from skypass.sources.scratch import materialize
 from skypass.sources.text import WHOLE_FILE_BYTES, records_of_batch, report_hidden_files, stream_file_paths
-from skypass.streaming.job import StreamJob, checkpointed, read_batches, store_batch
+from skypass.streaming.job import StreamJob, checkpointed
 
 
 def watch_catalog_folder(
@@ -38,7 +39,7 @@ def watch_catalog_folder(
 
     writer = checkpointed(stream_file_paths(spark, path, max_files_per_batch), output, "hits").foreachBatch(search)
     fields = f"source string, rec_no bigint, sat_id int, {HIT_FIELDS}"
-    return StreamJob(spark, writer, lambda: read_batches(spark, f"{output}/hits", fields))
+    return StreamJob(spark, output, writer, lambda: read_batches(spark, f"{output}/hits", fields))
 
 
 def maintain_catalog(sets: DataFrame, output: str) -> StreamJob:
@@ -50,6 +51,7 @@ def maintain_catalog(sets: DataFrame, output: str) -> StreamJob:
     writer = checkpointed(sets.where("set_id IS NOT NULL"), output, "current")
     return StreamJob(
         sets.sparkSession,
+        output,
         writer.foreachBatch(lambda batch, _: catalog.merge(batch)),
         lambda: catalog.current.read().select("object_id", "set_id", "received_at", *ELEMENTS),
     )

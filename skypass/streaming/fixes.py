@@ -50,7 +50,7 @@ def ingest_fixes(fixes: DataFrame, output: str) -> StreamJob:
         by_day = stored.union(quarantined).groupBy(utc_day("received_at").alias("day"), "status")
         return by_day.agg(F.count("*").alias("n_fixes"))
 
-    return StreamJob(spark, checkpointed(labelled, output, "fixes").foreachBatch(store), counts)
+    return StreamJob(spark, output, checkpointed(labelled, output, "fixes").foreachBatch(store), counts)
 
 
 def monitor_regions(

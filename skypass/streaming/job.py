@@ -1,48 +1,54 @@
 """How streaming jobs are run and how they write. All keep checkpoints under their output, and resume from there."""
 
-import logging
-import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skypass.session import session_settings
-from skypass.sources.folder import Folder
-from skypass.sources.parquet import write_table
+from skypass.streaming.batch_log import BatchLogger, read_batch_log
 
-log = logging.getLogger(__name__)
+_LAST_REPORT_SECONDS = 60
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A streaming query, and ``result``, which reads what it has stored so far."""
+    """A streaming query, its ``output`` folder, and ``result``, which reads what it has stored so far."""
 
     spark: SparkSession
+    output: str
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
     settings: Mapping[str, str] = field(default_factory=dict)
 
-    def _start(self, **trigger: Any) -> StreamingQuery:
-        with session_settings(self.spark, self.settings):
-            return self.writer.trigger(**trigger).start()
+    def _start(self, **trigger: Any) -> tuple[StreamingQuery, BatchLogger]:
+        self.spark.streams.addListener(logger := BatchLogger(self.spark, f"{self.output}/batch_log"))
+        try:
+            with session_settings(self.spark, self.settings):
+                return self.writer.queryName(logger.query_name).trigger(**trigger).start(), logger
+        except Exception:
+            self.spark.streams.removeListener(logger)
+            raise
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Run until the returned query is stopped, looking for new input at the interval."""
-        return self._start(processingTime=interval)
+        return self._start(processingTime=interval)[0]
 
     def catch_up(self) -> None:
-        """Process everything that has arrived, then stop. Warns of rows that came too far out of order to count."""
-        query = self._start(availableNow=True)
+        """Process and log everything that has arrived, then stop."""
+        query, logger = self._start(availableNow=True)
         try:
             query.awaitTermination()
         finally:
             query.stop()
-        operators = (operator for progress in query.recentProgress for operator in progress.stateOperators)
-        if n_late := sum(operator.numRowsDroppedByWatermark for operator in operators):
-            log.warning("%d rows arrived after their results had been written, and were not counted", n_late)
+            logger.ended.wait(_LAST_REPORT_SECONDS)
+
+    def batch_log(self) -> DataFrame:
+        """The counts of every batch so far, over all runs; see :func:`skypass.streaming.batch_log.read_batch_log`."""
+        return read_batch_log(self.spark, f"{self.output}/batch_log")
 
 
 def checkpointed(stream: DataFrame, output: str, name: str) -> DataStreamWriter:
@@ -51,25 +57,8 @@ def checkpointed(stream: DataFrame, output: str, name: str) -> DataStreamWriter:
 
 
 def append_to_table(stream: DataFrame, output: str, name: str) -> StreamJob:
-    """Append every row to the Parquet table ``output/name`` exactly once."""
+    """Append every row to the Parquet table ``output/name`` exactly once, and log the count as ``n_written``."""
     spark, path = stream.sparkSession, f"{output}/{name}"
-    writer = checkpointed(stream, output, name).format("parquet").option("path", path)
-    return StreamJob(spark, writer, lambda: spark.read.schema(stream.schema).parquet(path))
-
-
-def store_batch(rows: DataFrame, path: str, batch_no: int) -> DataFrame:
-    """Write a batch's rows as the folder ``batch_no=N`` of a plain Parquet table, unless it is there; return them.
-
-    The folder is written under a hidden name and then renamed, so a batch that is run again never shows twice.
-    """
-    table, name = Folder(rows.sparkSession, path), f"batch_no={batch_no}"
-    if not table.has(name):
-        draft = f".draft-{uuid.uuid4().hex}"
-        write_table(rows, f"{table.path}/{draft}")
-        table.rename(draft, name)
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{table.path}/{name}")
-
-
-def read_batches(spark: SparkSession, path: str, fields: str) -> DataFrame:
-    """All that :func:`store_batch` has written to a table with these fields."""
-    return spark.read.schema(fields).parquet(Folder(spark, path).create()).drop("batch_no")
+    counted = stream.observe("results", F.count("*").alias("n_written"))
+    writer = checkpointed(counted, output, name).format("parquet").option("path", path)
+    return StreamJob(spark, output, writer, lambda: spark.read.schema(stream.schema).parquet(path))

@@ -3,35 +3,40 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skypass.columns import HIT
+from skypass.operators.near_earth import OK
 from skypass.plans.requests import (
     OUTCOME_FIELDS,
     REQUEST_HIT_FIELDS,
     Catalog,
     check_requests,
-    request_hits,
     request_outcomes,
     request_samples,
 )
+from skypass.sources.batches import read_batches, store_batch, store_split_batch
 from skypass.sources.scratch import materialize
-from skypass.streaming.job import StreamJob, checkpointed, read_batches, store_batch
+from skypass.streaming.job import StreamJob, checkpointed
 
 
 def serve_requests(requests: DataFrame, files: DataFrame, output: str, deep_space: bool = True) -> StreamJob:
     """Search the catalogue files for each request of a stream, into ``output/hits`` and ``output/outcomes``.
 
     The files are decoded once, when the job is made. A faulty request gets an outcome with its reason and no hits. An
-    outcome appears only after its hits. The job's result is the table of outcomes.
+    outcome is counted from the stored hits and ``output/failures``, which one pass writes, and appears after them. The
+    job's result is the table of outcomes.
     """
     catalog = Catalog.of(files).stored()
 
     def serve(batch: DataFrame, batch_no: int) -> None:
-        checked = materialize(check_requests(batch, catalog, to_run=True), "requests")
-        samples = request_samples(checked, catalog, deep_space)
-        store_batch(request_hits(samples).sortWithinPartitions("request_id"), f"{output}/hits", batch_no)
-        store_batch(request_outcomes(checked, samples), f"{output}/outcomes", batch_no)
+        checked = materialize(check_requests(batch, catalog), "requests")
+        samples = request_samples(checked, catalog, deep_space).where(f"is_hit OR error != {OK}")
+        table = "if(is_hit, 'hits', 'failures') AS table"
+        samples = samples.selectExpr("request_id", "rec_no", "sat_id", *HIT, "model", "error", "is_hit", table)
+        stored = store_split_batch(samples.sortWithinPartitions("request_id"), output, ["failures", "hits"], batch_no)
+        store_batch(request_outcomes(checked, stored), f"{output}/outcomes", batch_no)
 
     spark, writer = requests.sparkSession, checkpointed(requests, output, "outcomes").foreachBatch(serve)
-    return StreamJob(spark, writer, lambda: read_batches(spark, f"{output}/outcomes", OUTCOME_FIELDS))
+    return StreamJob(spark, output, writer, lambda: read_batches(spark, f"{output}/outcomes", OUTCOME_FIELDS))
 
 
 def served_hits(spark: SparkSession, output: str, request_id: int) -> DataFrame:

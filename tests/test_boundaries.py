@@ -223,5 +223,12 @@ def test_ticks_are_counted_exactly_however_long_the_span(spark):
 
 def test_ticks_ages_apart_keep_their_step(spark):
     seconds = F.unix_seconds("ts") - int(at().timestamp())
-    ticks = expand_grids(requests_of(spark, [(4e12, 1.5e8)])).select("tick", seconds)
-    assert rows_of(ticks) == [(0, 0), (1, 4 * 10**12), (2, 8 * 10**12), (3, None)]
+    ticks = expand_grids(requests_of(spark, [(1e11, 4e6), (4e12, 1.5e8)])).select("request_id", "tick", seconds)
+    within_year_9999 = [(0, 0, 0), (0, 1, 10**11), (0, 2, 2 * 10**11), (0, 3, None)]
+    assert rows_of(ticks) == [*within_year_9999, (1, 0, 0), (1, 1, None), (1, 2, None), (1, 3, None)]
+
+
+def test_a_request_is_too_large_only_beyond_64_bits(spark):
+    files = table_of(spark, "catalog_files", [("f", at(), catalog_text([element_lines()]))])
+    sized = size_requests(requests_of(spark, [(1e-6, 106_751_991), (1e-6, 106_751_992)]), files)
+    assert rows_of(sized.select("request_id", "status")) == [(0, "ok"), (1, "too_large")]

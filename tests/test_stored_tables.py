@@ -177,15 +177,15 @@ def test_faulty_requests_are_set_aside_and_hits_can_be_read_by_request(spark, od
     assert_same_rows(one_request, hits.where("request_id = -2").toArrow())
 
 
-def test_requests_search_deep_space_and_those_beyond_the_last_timestamp_are_set_aside(spark, tmp_path, monkeypatch):
+def test_requests_search_deep_space_and_stop_at_the_last_timestamp(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("skypass.plans.requests._SAMPLES_PER_BUCKET", 24)
     files = table_of(spark, "catalog_files", [("f", at(), catalog_text([UNUSUAL_ORBITS["geostationary"]]))])
-    grids = [*[(3600, 1)] * 5, (4e12, 1.5e8)]
+    grids = [*[(3600, 1)] * 5, (4e12, 1.5e8), (1e-6, 1e9)]
     rows = [(k, "f", at(), *grid, [corners(-90, 90, -180, 180)], None, 1) for k, grid in enumerate(grids)]
     run_requests(table_of(spark, "run_requests", rows), files, str(tmp_path))
-    assert [read_request_hits(spark, str(tmp_path), k).count() for k in range(6)] == [24] * 5 + [0]
-    assert spark.read.parquet(str(tmp_path / "faulty")).select("request_id", "status").collect() == [(5, "too_large")]
-    assert (tmp_path / "hits" / "n_buckets=5").is_dir()
+    assert [read_request_hits(spark, str(tmp_path), k).count() for k in range(7)] == [24] * 5 + [1, 0]
+    assert spark.read.parquet(str(tmp_path / "faulty")).select("request_id", "status").collect() == [(6, "too_large")]
+    assert (tmp_path / "hits" / "n_buckets=6").is_dir()
 
 
 def test_segments_hold_every_subpoint_once_and_in_order(spark):
