@@ -75,9 +75,14 @@ _FIELDS = {
 FIELD_NAMES = tuple(_FIELDS)
 
 
-def field(name: str) -> Column:
+def field_sql(name: str) -> str:
     """One decoded field. Only meaningful for accepted pairs, but never an error for others."""
-    return F.expr(f"{_FIELDS[name]} AS {name}")
+    return f"{_FIELDS[name]} AS {name}"
+
+
+def field(name: str) -> Column:
+    """:func:`field_sql` as a column."""
+    return F.expr(field_sql(name))
 
 
 def _has_layout(line: str) -> Column:
@@ -85,10 +90,15 @@ def _has_layout(line: str) -> Column:
     return F.col(line).rlike("(?s)^" + "".join(marks.get(position, ".") for position in range(1, max(marks) + 1)))
 
 
-def is_accepted(first: str = "line1", second: str = "line2") -> Column:
+def accepted_sql(first: str = "line1", second: str = "line2") -> str:
     """Whether the pair is well formed, at the cost of one pattern match per line. Null if a line is missing."""
-    same_id = F.expr(f"{_text(first, 3, 7)} = {_text(second, 3, 7)}")
-    return same_id & F.col(first).rlike(_WELL_FORMED["line1"]) & F.col(second).rlike(_WELL_FORMED["line2"])
+    matches = (f"{name} RLIKE r'{_WELL_FORMED[line]}'" for name, line in zip((first, second), LINES, strict=True))
+    return " AND ".join([f"{_text(first, 3, 7)} = {_text(second, 3, 7)}", *matches])
+
+
+def is_accepted(first: str = "line1", second: str = "line2") -> Column:
+    """:func:`accepted_sql` as a column."""
+    return F.expr(accepted_sql(first, second))
 
 
 def reject_reason() -> Column:
