@@ -1,4 +1,4 @@
-"""The command line: ``search``, ``count`` and ``ingest`` on catalogue text, and ``report`` on the standard tables."""
+"""The command line: the searches and ``ingest`` on catalogue text, and ``report`` on the standard tables."""
 
 import argparse
 import ast
@@ -18,7 +18,7 @@ from skypass import plans
 from skypass.operators.records import MalformedRecordError
 from skypass.operators.regions import InvalidRegionError
 from skypass.plans.catalog import ingest_folder, read_rejected
-from skypass.plans.search import Regions, count_folder, search_folder
+from skypass.plans.search import Regions, archive_folder, count_folder, follow_folder, search_folder
 from skypass.session import build_session
 from skypass.sources.text import HiddenFileError
 
@@ -62,6 +62,18 @@ def _count(spark: SparkSession, args: argparse.Namespace) -> dict[str, Any]:
     return summary.asDict()
 
 
+def _archive(spark: SparkSession, args: argparse.Namespace) -> dict[str, Any]:
+    archive = archive_folder(spark, args.catalog, _regions(spark, args.regions), args.output, **_search_settings(args))
+    return dict(zip(("hits", "bytes"), archive.size(), strict=True))
+
+
+def _follow(spark: SparkSession, args: argparse.Namespace) -> dict[str, Any]:
+    grid = {"start": args.start, "step_seconds": args.step, "days": args.days, "mark_ticks": args.every}
+    regions = _regions(spark, args.regions)
+    search = follow_folder(spark, args.catalog, regions, args.output, strict=not args.quarantine, **grid)
+    return {"hits": search.hits().count()}
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> dict[str, Any]:
     catalog = ingest_folder(spark, args.catalog, args.output, strict=not args.quarantine)
     return {"accepted": catalog.count(), "rejected": read_rejected(spark, args.output).count()}
@@ -80,11 +92,13 @@ def _parser() -> argparse.ArgumentParser:
     text.add_argument("catalog", help="a file or folder of two-line element sets")
     text.add_argument("--quarantine", action="store_true", help="set bad input aside instead of stopping")
 
-    sampling = argparse.ArgumentParser(add_help=False, parents=[text])
-    sampling.add_argument("--regions", required=True, help="[[(lat, lon), ...], ...] or a Parquet table of regions")
+    ticks = argparse.ArgumentParser(add_help=False, parents=[text])
+    ticks.add_argument("--regions", required=True, help="[[(lat, lon), ...], ...] or a Parquet table of regions")
+    ticks.add_argument("--step", type=float, default=1, help="seconds between ticks (default: 1)")
+    ticks.add_argument("--days", type=float, default=5, help="length of the search (default: 5)")
+
+    sampling = argparse.ArgumentParser(add_help=False, parents=[ticks])
     sampling.add_argument("--start", type=datetime.fromisoformat, help="first tick, in UTC (default: now)")
-    sampling.add_argument("--step", type=float, default=1, help="seconds between ticks (default: 1)")
-    sampling.add_argument("--days", type=float, default=5, help="length of the search (default: 5)")
     sampling.add_argument("--parallelism", type=int, help="number of tasks (default: by the amount of work)")
     sampling.add_argument("--near-earth-only", action="store_true", help="skip orbits of 225 minutes or more")
 
@@ -94,6 +108,11 @@ def _parser() -> argparse.ArgumentParser:
     search.add_argument("--max-records", type=int, help="search only the first records")
     search.set_defaults(run=_search)
     commands.add_parser("count", parents=[sampling], help="count each satellite's hits").set_defaults(run=_count)
+    commands.add_parser("archive", parents=[sampling], help="store every hit compactly").set_defaults(run=_archive)
+    follow = commands.add_parser("follow", parents=[ticks], help="search with a progress log; run it again to resume")
+    follow.add_argument("--start", type=datetime.fromisoformat, required=True, help="first tick, in UTC")
+    follow.add_argument("--every", type=int, default=40_000, help="ticks between two marks (default: 40000)")
+    follow.set_defaults(run=_follow)
     commands.add_parser("ingest", parents=[text], help="load text into a typed table").set_defaults(run=_ingest)
     report = commands.add_parser("report", parents=[output], help="run a job on the standard tables")
     report.add_argument("name", choices=sorted(standard_reports()), metavar="name", help="one of: %(choices)s")
