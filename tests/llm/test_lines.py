@@ -1,6 +1,8 @@
 """Line deduplication, by hand and against SQL."""
 
 import random
+from hashlib import sha256
+from itertools import compress
 
 import pytest
 
@@ -67,3 +69,13 @@ def test_sample_documents(spark, sample_dir):
 
 def test_no_documents_give_no_rows(spark):
     assert drop_shared_lines(documents_of(spark, [])).isEmpty()
+
+
+def test_sample_documents_equal_one_plain_pass_in_order_of_id(spark, sample_dir):
+    owners, expected = {}, {}
+    for doc_id, text in sorted(by_id(spark.read.parquet(f"{sample_dir}/documents.parquet"), "text").items()):
+        lines = (text or "").encode().split(b"\n")
+        keys = (line.strip().lower().decode() for line in lines)
+        stays = [len(key) < 10 or owners.setdefault(key, doc_id) == doc_id for key in keys]
+        expected[doc_id] = len(lines), stays.count(False), sha256(b"\n".join(compress(lines, stays))).hexdigest()
+    assert by_id(line_dedup(spark, sample_dir), "n_lines", "n_dropped", "kept_sha256") == expected

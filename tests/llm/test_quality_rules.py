@@ -1,5 +1,7 @@
 """Text statistics against SQL, and learned rules on rows that they were not learned from."""
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from skypass.llm.decision_list import Condition, DecisionList, learn_decision_list
@@ -44,6 +46,21 @@ def test_counts_and_the_fixed_rules_at_their_limits(spark):
     }
 
 
+def plain_counts(text):
+    words, lines = text.encode().split(), [line for line in text.encode().split(b"\n") if line.split()]
+    windows = [tuple(words[k : k + 5]) for k in range(len(words) - 4)]
+    times = Counter(windows)
+    repeated = {k + offset for k, window in enumerate(windows) if times[window] > 1 for offset in range(5)}
+    n_symbols = sum(map(text.count, "#*$%&|<>"))
+    return len(words), len(b"".join(words).decode()), n_symbols, len(lines) - len(set(lines)), len(repeated)
+
+
+def test_sample_statistics_equal_plain_counting(spark, sample_dir):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    expected = {doc_id: plain_counts(text or "") for doc_id, text in by_id(docs, "text").items()}
+    assert by_id(text_statistics(docs), *COUNTS[:5]) == expected
+
+
 def test_statistics_equal_their_statement(spark, sample_dir, tmp_path):
     odd = write_corpus(tmp_path, documents=document_rows([*TEXTS, Writer().prose(20_000, "\n")]), labels=[(4, None)])
     for folder in (sample_dir, odd):
