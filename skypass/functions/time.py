@@ -21,6 +21,10 @@ def to_micros(moment: datetime) -> int:
     return (aware - UNIX_EPOCH) // timedelta(microseconds=1)
 
 
+# The last instant of the year 9999, after which a tick has no timestamp.
+LAST_US = to_micros(datetime.max)
+
+
 def instant(moment: datetime) -> Column:
     """A timestamp literal. A naive value is taken as UTC."""
     return F.timestamp_micros(F.lit(to_micros(moment)))

@@ -2,7 +2,6 @@
 
 import math
 from dataclasses import dataclass
-from datetime import datetime
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from skypass.columns import BOX, ELEMENTS, HIT
 from skypass.functions.scalars import is_finite
 from skypass.functions.shapes import Box, envelope, region_status
-from skypass.functions.time import MICROS_PER_DAY, MICROS_PER_SECOND, floor_div, to_micros
+from skypass.functions.time import LAST_US, MICROS_PER_DAY, MICROS_PER_SECOND, floor_div
 from skypass.operators.ephemeris import in_two_deals, span_states
 from skypass.operators.geodesy import with_geodetic
 from skypass.operators.joins import tiled_join
@@ -31,13 +30,12 @@ OUTCOME_FIELDS = (
 
 _SECONDS_PER_DAY = MICROS_PER_DAY // MICROS_PER_SECOND
 _MOST_COUNTED = (1 << 63) - 1
-_LAST_US = to_micros(datetime.max)
 _CHUNK_RECORDS = 256
 _REQUESTS_PER_TILE = 4096
 
 # How many ticks of a request's grid, were it endless, come before the end of the year 9999.
-_DATED_TICKS = f"""if(unix_micros(start_ts) > {_LAST_US}, 0,
-    coalesce(try_subtract({_LAST_US}, unix_micros(start_ts)) div nullif(step_us, 0), 0) + 1)"""
+_DATED_TICKS = f"""if(unix_micros(start_ts) > {LAST_US}, 0,
+    coalesce(try_subtract({LAST_US}, unix_micros(start_ts)) div nullif(step_us, 0), 0) + 1)"""
 
 # A bucket of stored hits takes about a gigabyte at most.
 _SAMPLES_PER_BUCKET = 10_000_000

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from skypass.columns import BOX, ELEMENTS, HIT
 from skypass.functions import tle
 from skypass.functions.shapes import CORNERS
-from skypass.functions.time import MICROS_PER_DAY, MICROS_PER_SECOND
+from skypass.functions.time import LAST_US, MICROS_PER_DAY, MICROS_PER_SECOND
 from skypass.operators.ephemeris import span_track
 from skypass.operators.partitioning import default_partitions
 from skypass.operators.timegrid import cut_spans
@@ -55,22 +55,26 @@ class _Statement:
         dropped = [name for name in self.columns if name in names]
         return self.selectExpr(f"* EXCEPT ({', '.join(dropped)})") if dropped else self
 
-    def repartition(self, partitions: int, *key: str) -> Self:
-        hint = f"/*+ REPARTITION({partitions}, {', '.join(key)}) */"
-        return _Statement(f"SELECT {hint} * FROM ({self.text})", self.shadow)
+    def repartition(self, partitions: int) -> Self:
+        return _Statement(f"SELECT /*+ REPARTITION({partitions}) */ * FROM ({self.text})", self.shadow)
 
     def unionByName(self, other: Self) -> Self:
         return _Statement(f"({self.text}) UNION ALL ({other.selectExpr(*self.columns).text})", self.shadow)
 
 
+def _micros(length: str, unit_us: int) -> str:
+    """A length of time in whole microseconds, as far as 64 bits reach, or 0 unless it is finite and positive."""
+    return f"if({length} > 0 AND {length} < double('Infinity'), bigint(least(round({length} * {unit_us}), 9e18)), 0)"
+
+
 def _spans(arguments: _Statement) -> _Statement:
     """The orbit, span and ``boxes`` of a call. A rejected pair or bad grid has no span, an invalid region no box."""
     corners = f"slice(region, 1, {CORNERS})"
     finite = " AND ".join(f"abs(corner.{axis}) < double('Infinity')" for axis in ("lat", "lon"))
     valid = f"filter(regions, region -> size(region) >= {CORNERS} AND forall({corners}, corner -> {finite}))"
     box = ", ".join(f"'{name}', array_{name[:3]}({corners}.{name[-3:]})" for name in BOX)
-    step_us = f"try_cast(round(step_seconds * {MICROS_PER_SECOND}) AS bigint)"
-    span_us = f"try_cast(round(days * {MICROS_PER_DAY}) AS bigint)"
+    step_us = _micros("step_seconds", MICROS_PER_SECOND)
+    span_us = f"least({_micros('days', MICROS_PER_DAY)}, {LAST_US + 1} - unix_micros(start))"
     sound = arguments.where(f"{tle.accepted_sql()} AND start IS NOT NULL AND {step_us} > 0 AND {span_us} > 0")
     return sound.selectExpr(
         *map(tle.field_sql, ELEMENTS),
@@ -87,16 +91,18 @@ def register_overflights(spark: SparkSession, name: str = "overflights", partiti
 
     It returns ``ts``, the TEME state and the subpoint of each tick at which the orbit, by the model that its period
     calls for, is over one of the regions. Each of those is a list of ``lat`` and ``lon`` corners. A rejected pair, a
-    null argument or a bad grid gives no rows, and an invalid region is ignored. Calls are spread over ``partitions``
-    tasks, by default the session's shuffle partitions.
+    null argument or a bad grid gives no rows, and an invalid region is ignored. Blocks of ticks are spread over
+    ``partitions`` tasks, by default the session's shuffle partitions. In a lateral call Spark searches equal arguments
+    once, and then shuffles the hits to the rows that asked for them.
 
     This raises the session's ``spark.sql.analyzer.maxIterations``, which resolving a call needs.
     """
     parameters, partitions = StructType.fromDDL(_PARAMETERS), partitions or default_partitions(spark)
     arguments = _Statement(f"SELECT {', '.join(parameters.names)}", spark.createDataFrame([], parameters))
-    spans = _spans(arguments).repartition(partitions, *ELEMENTS, "start_us")
+    spans = _spans(arguments).repartition(partitions)
+    track = span_track(spans, deep_space=True, deal=lambda whole: cut_spans(whole).repartition(partitions))
     inside = " AND ".join(f"{axis}_deg >= box.min_{axis} AND {axis}_deg <= box.max_{axis}" for axis in ("lat", "lon"))
-    hits = span_track(spans, deep_space=True, deal=cut_spans).where(f"exists(boxes, box -> {inside})")
+    hits = track.where(f"exists(boxes, box -> {inside})")
 
     spark.conf.set(_PASSES_SETTING, max(int(spark.conf.get(_PASSES_SETTING)), _PASSES_NEEDED))
     # Spark joins the hits back to the calling rows. It takes them for few, and would broadcast them.
