@@ -64,9 +64,8 @@ _SIGNIFICANT_GAIN = 25
 _HELD_OUT_SHARE = 0.2
 
 # A fit has converged when its next step would move the orbit by less than this distance or this share of its miss, or
-# when its last step gained less than that share. One that still gains after the most steps says so in ``converged``.
+# when its last step gained less than that share.
 _TOLERANCE_KM, _TOLERANCE_SHARE = 0.02, 0.1
-_MOST_STEPS = 20
 
 
 def _corrected(changes: Sequence[Column]) -> dict[str, Column]:
@@ -204,7 +203,7 @@ def _scores_and_steps(linear: DataFrame, n_fits: int) -> DataFrame:
     return sums.withColumn("correction", _solution()).selectExpr(*_FIT, "score", "correction", step_km)
 
 
-def _evaluations(issued: DataFrame, bundles: DataFrame) -> DataFrame:
+def _evaluations(issued: DataFrame, bundles: DataFrame, max_steps: int) -> DataFrame:
     """The elements that each fit goes through, with their ``step_no`` and ``score``, and whether it ``goes_on``.
 
     A fit ends when it has converged, or with a step that makes it worse. Only the others are evaluated again.
@@ -223,7 +222,7 @@ def _evaluations(issued: DataFrame, bundles: DataFrame) -> DataFrame:
     improved = _corrected([F.col("correction")[k] for k in _PARAMETERS])
     carried = "step_no + 1 AS step_no", "score.n_works AS least_works", "score.used_km AS best_km"
     tables = []
-    for step_no in range(_MOST_STEPS + 1):
+    for step_no in range(max_steps + 1):
         is_current = F.col("step_no") == step_no
         linear = materialize(linearized.where(is_current), "linearized-fixes", adaptive=False)
         judged = fits.rows.where(is_current).join(_scores_and_steps(linear, n_fits), _FIT, "left")
@@ -234,18 +233,19 @@ def _evaluations(issued: DataFrame, bundles: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
-def fit_orbits(versions: DataFrame, fixes: DataFrame) -> DataFrame:
+def fit_orbits(versions: DataFrame, fixes: DataFrame, max_steps: int = 20) -> DataFrame:
     """One row per object with its elements, corrected where that demonstrably helps. Epochs stay as they are.
 
     All usable fixes count, however old the epoch. ``miss_before_km`` and ``miss_after_km`` are their median miss by
     the issued and by the returned elements. ``held_out_before_km`` and ``held_out_after_km`` are that of the held-out
     ones, by the issued elements and by the trial fit. ``status`` is ``corrected`` if the trial fit and the returned
     elements both do better there, and the latter overall. The elements are unchanged if it is ``no_gain``,
-    ``too_few_fixes``, or ``model_failure`` where the issued orbit has a state at too few of them.
+    ``too_few_fixes``, or ``model_failure`` where the issued orbit has a state at too few of them. A fit that still
+    gains after ``max_steps`` stops there, and is not ``converged``.
     """
     issued = materialize(with_model(versions.select("object_id", "set_id", *ELEMENTS)), "issued-orbits")
     measured = materialize(in_inertial_frame(usable_fixes(fixes)), "fitted-fixes")
-    evaluations = _evaluations(issued, _bundles(measured, issued, issued.count()))
+    evaluations = _evaluations(issued, _bundles(measured, issued, issued.count()), max_steps)
 
     def best_of(fit: str, value: str) -> str:
         return f"max_by({value}, if({fit} AND is_better, step_no, NULL))"
