@@ -29,6 +29,7 @@ class PieceModel:
     is_bpe: bool
     adds_prefix: bool
     squeezes_spaces: bool
+    character_map: bytes
 
 
 def _varint(data: bytes, at: int) -> tuple[int, int]:
@@ -60,8 +61,8 @@ def read_piece_model(path: str | Path) -> PieceModel:
     kinds, algorithm = tuple(piece.get(_KIND, NORMAL) for piece in pieces), trainer.get(_ALGORITHM, _UNIGRAM)
     unsupported = {
         "word or character splitting": algorithm not in (_UNIGRAM, _BPE),
-        "a character map": normaliser.get(_CHARACTER_MAP),
-        "user-defined or unused pieces": USER_DEFINED in kinds or UNUSED in kinds,
+        "unused pieces": UNUSED in kinds,
+        "user-defined pieces among unigram ones": USER_DEFINED in kinds and algorithm == _UNIGRAM,
         "unescaped or trailing spaces": trainer.get(_SPACE_AS_SUFFIX) or not normaliser.get(_ESCAPE_SPACES, True),
     }
     if used := [feature for feature, is_used in unsupported.items() if is_used]:
@@ -73,4 +74,5 @@ def read_piece_model(path: str | Path) -> PieceModel:
         is_bpe=algorithm == _BPE,
         adds_prefix=bool(normaliser.get(_ADD_PREFIX, True)),
         squeezes_spaces=bool(normaliser.get(_SQUEEZE_SPACES, True)),
+        character_map=normaliser.get(_CHARACTER_MAP, b""),
     )
