@@ -4,8 +4,10 @@ A table of documents has ``doc_id`` and ``text``. Operators work on narrow table
 documents again only through the joins here, so further columns may have any name and texts move at most once.
 """
 
+import ctypes
 import math
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
@@ -77,6 +79,13 @@ def text_slices(batches: Iterable[pa.RecordBatch], n_bytes: int = _BYTES_PER_SLI
         yield from slices(batch, pc.binary_length(batch["text"]).fill_null(0).to_numpy(), n_bytes)
 
 
+def release_memory() -> None:
+    """Give back what Arrow and the C library keep of a reused worker's earlier tasks. Python cannot use it."""
+    pa.default_memory_pool().release_unused()
+    with suppress(AttributeError, OSError, TypeError):
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def describe_texts(docs: DataFrame, describe: Callable[[bytes], tuple], fields: str) -> DataFrame:
     """``doc_id`` and the ``fields`` that ``describe`` makes of each whole text, given as UTF-8 (null: empty)."""
     schema = StructType.fromDDL(f"doc_id bigint, {fields}")

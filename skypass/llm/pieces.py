@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skypass.llm.corpus import slices, text_slices
+from skypass.llm.corpus import release_memory, slices, text_slices
 from skypass.llm.piece_model import UNKNOWN, PieceModel, read_piece_model
 from skypass.llm.transducer import Transducer, piece_surfaces
 
@@ -56,6 +56,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         transducer, surfaces = Transducer(model), pa.array(piece_surfaces(model))
         for part in text_slices(batches):
             texts = part["text"]

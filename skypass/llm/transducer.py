@@ -2,7 +2,7 @@
 
 Three machines are composed with each input, lazily, and the encoding is the shortest path in the tropical semiring:
 
-- The *normaliser* is deterministic. It may add a first space and squeeze runs of spaces, and reads ``▁`` as a space.
+- The *normaliser* (:mod:`skypass.llm.normaliser`) is deterministic. It applies the model's character map and spacing.
 - The *lexicon* is a trie of the pieces that returns to its root with a piece's id. A character that is no piece takes
   a fallback arc, which writes its UTF-8 bytes.
 - The *grammar* weighs each piece, given the one before. For a unigram model the weight is minus its score. A BPE
@@ -13,12 +13,13 @@ Three machines are composed with each input, lazily, and the encoding is the sho
 import math
 import re
 import struct
-from collections.abc import Callable
+import sys
+from collections.abc import Callable, Iterator
 from functools import partial
 
-from skypass.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel
+from skypass.llm.normaliser import ESCAPED_SPACE, Normaliser, splitter_at
+from skypass.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, USER_DEFINED, PieceModel
 
-_ESCAPED_SPACE = "▁"
 _UNKNOWN_SURFACE = " ⁇ "
 _FALLBACK_PENALTY = 10.0
 
@@ -34,9 +35,10 @@ _SEGMENTATIONS = {
     "(?!)": "(?s).+",
 }
 
-# How many paths of word-sized segments, and arcs of the grammar, are kept for reuse: about 150 megabytes in all.
-_MOST_PATHS, _MOST_ARCS = 600_000, 1_000_000
-_WORD_SIZE = 32
+# What a task spends on remembering paths and arcs of the grammar, and what Python needs for each beyond its content.
+_PATH_MEMORY, _BYTES_PER_PATH = 72_000_000, 120
+_ARC_MEMORY, _BYTES_PER_ARC = 20_000_000, 40
+_SEGMENTS_AT_ONCE = 10_000
 
 
 class _Lazy(dict):
@@ -50,26 +52,35 @@ class _Lazy(dict):
         return value
 
 
-class _MergeOrder:
-    """Which two pieces BPE leaves side by side."""
+def _merge_history(scores: dict[str, float], piece: str) -> list[tuple[str, str, float]] | None:
+    """The first and last symbol before each merge that builds a piece, with its score; None if BPE never does."""
+    symbols, steps = list(piece), []
+    while len(symbols) > 1:
+        merges = [scores.get(a + b, -math.inf) for a, b in zip(symbols, symbols[1:], strict=False)]
+        if (best := max(merges)) == -math.inf:
+            return None
+        steps.append((symbols[0], symbols[-1], best))
+        at = merges.index(best)
+        symbols[at : at + 2] = [sys.intern(symbols[at] + symbols[at + 1])]
+    return [*steps, (piece, piece, -math.inf)]
 
-    def __init__(self, scores: dict[str, float]):
-        self._scores = scores
-        self._histories = _Lazy(self._history)
 
-    def _history(self, piece: str) -> list[tuple[str, str, float]] | None:
-        """The first and last symbol before each merge that builds a piece, with its score; None if BPE never does."""
-        symbols, steps = list(piece), []
-        while len(symbols) > 1:
-            scores = [self._scores.get(a + b, -math.inf) for a, b in zip(symbols, symbols[1:], strict=False)]
-            if (best := max(scores)) == -math.inf:
-                return None
-            steps.append((symbols[0], symbols[-1], best))
-            at = scores.index(best)
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return [*steps, (piece, piece, -math.inf)]
+class _Grammar:
+    """The weight of each piece after each other one."""
 
-    def allows(self, left: str | None, right: str) -> bool:
+    def __init__(self, model: PieceModel, texts: dict[int, str]):
+        self._model, self._texts = model, texts
+        self._scores = {text: model.scores[number] for number, text in texts.items()}
+        self._histories = _Lazy(partial(_merge_history, self._scores))
+        self.n_arcs = 0
+
+    def weight(self, previous: int, piece: int) -> float:
+        self.n_arcs += 1
+        if not self._model.is_bpe:
+            return -self._model.scores[piece]
+        return 0.0 if self._allows(self._texts.get(previous), self._texts[piece]) else math.inf
+
+    def _allows(self, left: str | None, right: str) -> bool:
         """Replay the merges of both pieces, best and then leftmost first: none across their border may get a turn."""
         if (right_steps := self._histories[right]) is None or left is None:
             return right_steps is not None
@@ -90,60 +101,46 @@ def piece_surfaces(model: PieceModel) -> list[bytes]:
     def surface(piece: str, kind: int) -> bytes:
         if kind == BYTE:
             return bytes.fromhex(piece[3:-1])
-        return {UNKNOWN: _UNKNOWN_SURFACE, CONTROL: ""}.get(kind, piece.replace(_ESCAPED_SPACE, " ")).encode()
+        return {UNKNOWN: _UNKNOWN_SURFACE, CONTROL: ""}.get(kind, piece.replace(ESCAPED_SPACE, " ")).encode()
 
     return list(map(surface, model.pieces, model.kinds))
 
 
-class Transducer:
-    """The compiled machines of one model."""
+class _Lattice:
+    """The lexicon composed with the grammar, whose arcs are made when a path first needs them."""
 
     def __init__(self, model: PieceModel):
-        self._model = model
         surfaces = list(zip(piece_surfaces(model), model.kinds, strict=True))
-        self._texts = {number: text.decode() for number, (text, kind) in enumerate(surfaces) if kind == NORMAL}
+        self.texts = {number: text.decode() for number, (text, kind) in enumerate(surfaces) if kind == NORMAL}
         self._byte_ids = {text[0]: number for number, (text, kind) in enumerate(surfaces) if kind == BYTE}
-        self._fallback_weight = _FALLBACK_PENALTY - min(model.scores[number] for number in self._texts)
-        self._merge_order = _MergeOrder({text: model.scores[number] for number, text in self._texts.items()})
+        self._unknown_id = model.kinds.index(UNKNOWN)
+        self._fallback_weight = _FALLBACK_PENALTY - min(model.scores[number] for number in self.texts)
 
         self._lexicon = {}
-        for number, text in self._texts.items():
+        for number, text in self.texts.items():
             node = self._lexicon
             for character in text:
                 node = node.setdefault(character, {})
             node[_OUTPUT] = number
 
-        # Every path passes the lexicon's root at a cut that no piece spans, so the segments are independent.
-        cuts = next(cuts for cuts in _SEGMENTATIONS if not any(map(re.compile(cuts).search, self._texts.values())))
-        self._segments = re.compile(_SEGMENTATIONS[cuts]).findall
-        self._grammar = _Lazy(lambda previous: _Lazy(partial(self._weight, previous)))
-        self._paths = _Lazy(self._shortest_path)
-        self._n_paths = self._n_arcs = 0
-
-    def _normalise(self, text: str) -> str:
-        if self._model.squeezes_spaces:
-            text = re.sub(" +", " ", text).strip(" ")
-        text = (" " + text if text and self._model.adds_prefix else text).replace(_ESCAPED_SPACE, " ")
-        return text.rstrip(" ") if self._model.squeezes_spaces else text
-
-    def _weight(self, previous: int, piece: int) -> float:
-        self._n_arcs += 1
-        if not self._model.is_bpe:
-            return -self._model.scores[piece]
-        return 0.0 if self._merge_order.allows(self._texts.get(previous), self._texts[piece]) else math.inf
+        self._grammar = grammar = _Grammar(model, self.texts)
+        self._arcs = _Lazy(lambda previous: _Lazy(partial(grammar.weight, previous)))
+        self.path_bytes = 0
 
     def _fallback(self, character: str) -> list[int]:
         if self._byte_ids:
             return [self._byte_ids[byte] for byte in character.encode()]
-        return [self._model.kinds.index(UNKNOWN)]
+        return [self._unknown_id]
 
-    def _shortest_path(self, segment: str) -> bytes:
+    def shortest_path(self, segment: str) -> bytes:
         """The output of the lightest path, as 32-bit ids. States are visited in order of their place in the input.
 
         One state per place is enough: unigram weights ignore the previous piece, and a prefix has one BPE encoding.
         """
-        length, root, grammar = len(segment), self._lexicon, self._grammar
-        self._n_paths += 1 + length // _WORD_SIZE
+        if self._grammar.n_arcs * _BYTES_PER_ARC > _ARC_MEMORY:
+            self._arcs.clear()
+            self._grammar.n_arcs = 0
+        length, root, grammar = len(segment), self._lexicon, self._arcs
         distances, labels, origins = [0.0] + [math.inf] * length, [_NO_PIECE] * (length + 1), [0] * (length + 1)
         for start in range(length):
             so_far, weights, end = distances[start], grammar[labels[start]], start + 1
@@ -162,14 +159,38 @@ class Transducer:
         while end:
             output += self._fallback(segment[end - 1])[::-1] if labels[end] == _NO_PIECE else (labels[end],)
             end = origins[end]
+        self.path_bytes += _BYTES_PER_PATH + length + 4 * len(output)
         return struct.pack(f"<{len(output)}i", *reversed(output))
 
+
+class Transducer:
+    """The compiled machines of one model. No part refers back to its owner, so all are freed when a task ends."""
+
+    def __init__(self, model: PieceModel):
+        self._normalise, self._lattice = Normaliser(model), _Lattice(model)
+        self._paths = _Lazy(self._lattice.shortest_path)
+
+        # Every path passes the lexicon's root at a cut that no piece spans, so the segments are independent.
+        texts = self._lattice.texts.values()
+        cuts = next(cuts for cuts in _SEGMENTATIONS if not any(map(re.compile(cuts).search, texts)))
+        self._segments = re.compile(_SEGMENTATIONS[cuts]).findall
+
+        # A user-defined piece is an arc that every path must take, so it ends a segment too.
+        pieces = enumerate(zip(model.pieces, model.kinds, strict=True))
+        self._fixed_ids = {text.replace(ESCAPED_SPACE, " "): k for k, (text, kind) in pieces if kind == USER_DEFINED}
+        self._split_at_fixed = splitter_at(self._fixed_ids)
+
+    def _encode_free(self, text: str) -> Iterator[bytes]:
+        segments = self._segments(text)
+        for start in range(0, len(segments), _SEGMENTS_AT_ONCE):
+            if self._lattice.path_bytes > _PATH_MEMORY:
+                self._paths.clear()
+                self._lattice.path_bytes = 0
+            yield b"".join(map(self._paths.__getitem__, segments[start : start + _SEGMENTS_AT_ONCE]))
+
     def encode(self, text: str) -> bytes:
         """The ids of a text's pieces, as little-endian 32-bit integers."""
-        if self._n_paths > _MOST_PATHS:
-            self._paths.clear()
-            self._n_paths = 0
-        if self._n_arcs > _MOST_ARCS:
-            self._grammar.clear()
-            self._n_arcs = 0
-        return b"".join(map(self._paths.__getitem__, self._segments(self._normalise(text))))
+        output = []
+        for place, part in enumerate(self._split_at_fixed(self._normalise(text))):
+            output += [struct.pack("<i", self._fixed_ids[part])] if place % 2 else self._encode_free(part)
+        return b"".join(output)

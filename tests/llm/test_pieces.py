@@ -1,13 +1,15 @@
 """The transducer against the SentencePiece library, and round trips through Spark."""
 
+import gc
 import os
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from skypass.llm.piece_model import read_piece_model
 from skypass.llm.pieces import DEFAULT_MODEL, FOLDER_VARIABLE, decode_pieces, default_piece_model, encode_pieces
@@ -15,10 +17,17 @@ from skypass.llm.queries import piece_encoding
 from skypass.llm.transducer import Transducer
 from tests.llm.corpora import Writer, by_id, documents_of, with_odd_rows
 
-# Fields that, appended to a model file, switch it to the unigram algorithm, to squeezing spaces, or to a character map.
-AS_UNIGRAM, SQUEEZING, WITH_MAP = b"\x12\x02\x18\x01", b"\x1a\x02\x20\x01", b"\x1a\x03\x12\x01x"
+# Fields that, appended to a model file, switch its algorithm, make it squeeze spaces, or give it a character map.
+AS_UNIGRAM, AS_WORDS, SQUEEZING = b"\x12\x02\x18\x01", b"\x12\x02\x18\x03", b"\x1a\x02\x20\x01"
+WITH_MAP = SentencePieceNormalizer(
+    rule_name="nmt_nfkc_cf", add_dummy_prefix=True, escape_whitespaces=True
+).serialized_model_proto()
+WITH_USER_PIECES = b"".join(
+    b"\x0a%c\x0a%c%b\x18\x04" % (len(text) + 4, len(text), text) for text in map(str.encode, ("<Ａ>", "<Ａ>=", "▁<q>"))
+)
 
 FRAGMENTS = [*"aeinst =-*.▁\n\t0é😀漢\0", "  ", "the", "ing", "==", "...", "<s>", "<0x41>", "tion", " un"]
+FRAGMENTS += [*"ﬁ①ＡE¨ｶﾞ̣́ ​각\x01", "<Ａ>", "<q>"]
 TEXTS = st.text(max_size=40) | st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join)
 
 
@@ -38,7 +47,9 @@ def variant(model, tmp_path_factory):
     return load
 
 
-@pytest.mark.parametrize("suffix", [b"", SQUEEZING])
+@pytest.mark.parametrize(
+    "suffix", [b"", SQUEEZING, WITH_MAP, WITH_MAP + SQUEEZING + WITH_USER_PIECES], ids=["plain", "tight", "map", "all"]
+)
 def test_shortest_paths_are_the_bpe_encoding(variant, suffix):
     encode, library = variant(suffix)
 
@@ -65,8 +76,26 @@ def test_shortest_paths_of_a_unigram_model_score_as_high_as_the_librarys(model,
 
 
 def test_a_model_that_would_be_encoded_wrongly_is_refused(variant):
-    with pytest.raises(ValueError, match="character map"):
-        variant(WITH_MAP)
+    with pytest.raises(ValueError, match="word or character splitting"):
+        variant(AS_WORDS)
+
+
+def test_a_transducer_stays_within_its_memory_and_is_freed_without_the_collector(model, monkeypatch):
+    for name in ("_PATH_MEMORY", "_ARC_MEMORY"):
+        monkeypatch.setattr(f"skypass.llm.transducer.{name}", 500_000)
+    text = " ".join(map(str, range(60_000)))
+    gc.disable()
+    tracemalloc.start()
+    try:
+        transducer = Transducer(model)
+        compiled = tracemalloc.get_traced_memory()[0]
+        transducer.encode(text)
+        assert tracemalloc.get_traced_memory()[0] - compiled < 3_000_000
+        del transducer
+        assert tracemalloc.get_traced_memory()[0] < compiled / 20
+    finally:
+        tracemalloc.stop()
+        gc.enable()
 
 
 def test_odd_texts_come_back_exactly(spark, model, variant):
