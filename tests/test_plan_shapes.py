@@ -6,6 +6,7 @@ import pytest
 
 from skypass.operators.ephemeris import deep_space_ephemeris, trajectory
 from skypass.operators.overflights import count_outcomes, flagged_samples
+from skypass.operators.stretches import Stretches
 from skypass.operators.timegrid import TimeGrid
 from skypass.plans import standard
 from skypass.plans.encounters import close_pairs
@@ -14,6 +15,7 @@ from skypass.plans.places import points_in_box
 from skypass.plans.search import fleet_summary, near_earth_forecast
 from skypass.plans.traffic import region_passes, region_top_visitors
 from skypass.session import session_settings
+from skypass.sources.compact_hits import CompactHits
 
 
 @pytest.fixture
@@ -73,9 +75,12 @@ def test_rankings_are_cut_before_the_shuffle(spark, odd_dir, explain):
     assert re.search("WindowGroupLimit.*Partial", explain(region_top_visitors(spark, odd_dir)))
 
 
-def test_generated_methods_are_short_enough_for_the_jit_compiler(spark, odd_dir, explain):
+def test_generated_methods_are_short_enough_for_the_jit_compiler(spark, odd_dir, explain, tmp_path):
     orbits, boxes = standard.catalog_orbits(spark, odd_dir), standard.watch_boxes(spark, odd_dir)
+    stretches = Stretches.of(orbits, standard.FORECAST)
     for df in (
+        stretches.middles(stretches.whole(), 8),
+        CompactHits(spark, str(tmp_path)).hits(),
         near_earth_forecast(spark, odd_dir),
         element_set_epoch_states(spark, odd_dir),
         deep_space_ephemeris(orbits, standard.FORECAST),

@@ -158,6 +158,16 @@ def test_counts_and_tracks_include_deep_space_by_default(spark, folder, tmp_path
     assert [row.n_hits for row in listed.orderBy("rec_no").collect()] == [180, 0, 180, 180]
 
 
+def test_command_line_archive_and_follow_find_the_same_hits(spark, tmp_path, capsys):
+    text = write_texts(tmp_path / "text", {"one.txt": catalog_text([element_lines()])})
+    north, summaries = str([corners(0, 90, -180, 180)]), []
+    search = [text, "--regions", north, "--start", "2024-01-01", "--step", "30", "--days", "1"]
+    for command in ("archive", "follow", "follow"):
+        main([command, *search, "--output", str(tmp_path / command)])
+        summaries.append(json.loads(capsys.readouterr().out))
+    assert 1300 < summaries[0]["hits"] == summaries[1]["hits"] == summaries[2]["hits"] < 1600
+
+
 def test_command_line_ingest_and_report(spark, folder, odd_dir, tmp_path, capsys):
     main(["ingest", folder, "--quarantine", "--output", str(tmp_path / "ingested")])
     main(["report", "catalog_strict_check", "--data", odd_dir, "--output", str(tmp_path / "report")])

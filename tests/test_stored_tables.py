@@ -15,7 +15,7 @@ from skypass.plans.feed import CatalogStore, export_catalog, exported_folder
 from skypass.plans.forecasts import daily_totals, forecast_table, roll_forecast, search_by_day, update_forecast
 from skypass.plans.maps import segments
 from skypass.plans.requests import read_request_hits, run_requests, size_requests
-from skypass.sources.scratch import CHECKPOINT_SETTING, scratch_path
+from skypass.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_path, temporary_tables
 from skypass.sources.tables import read_table
 from skypass.sources.text import read_records
 from skypass.sources.versioned import VersionedTable
@@ -201,3 +201,11 @@ def test_a_cluster_needs_a_shared_checkpoint_folder():
     assert scratch_path(configured, "x").startswith("hdfs:///shared/x-")
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_path(SimpleNamespace(sparkContext=context, conf={}), "x")
+
+
+def test_temporary_tables_go_at_the_end_of_their_block_and_nothing_else_does(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("skypass.sources.scratch._shared_folder", lambda _: str(tmp_path))
+    with temporary_tables(spark) as keep:
+        lasting = materialize(keep(spark.range(5), "numbers").where("id > 1"), "lasting")
+        assert len(list(tmp_path.iterdir())) == 2
+    assert [folder.name.split("-")[0] for folder in tmp_path.iterdir()] == ["lasting"] and lasting.count() == 3
