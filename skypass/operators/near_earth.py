@@ -25,9 +25,6 @@ NEEDS_DEEP_SPACE_MODEL = 100
 
 DEEP_SPACE_PERIOD_MIN = 225
 
-# Above the ground, periodic terms change the eccentricity, and radius and speed relatively, by less than this.
-_PERIODIC_SHARE = 0.005
-
 RE = WGS72_RADIUS_KM
 KE = 60 / math.sqrt(RE**3 / WGS72_MU)
 
@@ -243,27 +240,14 @@ def with_state(samples: DataFrame, state: Sequence[str] = STATE, keep_failed: bo
     return solve(samples, *SAMPLE_BLOCKS, results=state_columns(state, keep_failed))
 
 
-def with_bounds(orbits: DataFrame, start_us: int, end_us: int) -> DataFrame:
-    """Add what the model guarantees between two instants, taking every drag term at its worst.
+def with_max_revolutions(orbits: DataFrame, start_us: int, end_us: int) -> DataFrame:
+    """Add ``max_revolutions``, a bound on those between two instants that takes every drag term at its worst.
 
-    Far from its epoch, drag terms can make an orbit turn much faster than its mean motion says. ``max_revolutions``
-    bounds its revolutions. If it ``never_fails``, ``max_turn_deg_s`` bounds its angular speed about the Earth's centre.
+    Far from its epoch, drag terms can make an orbit turn much faster than its mean motion says.
     """
     worst_case = {
         "age": f"greatest(abs({start_us} - unix_micros(epoch)), abs({end_us} - unix_micros(epoch))) / 6e7",
         "pace": "abs(m_dot) + age * (2 * abs(l2) + age * (3 * abs(l3) + age * (4 * abs(l4) + age * 5 * abs(l5))))",
-        "drift": """abs(argp_dot) + abs(node_dot) + 2 * age * abs(node_drag) + abs(argp_drag)
-            + abs(m_dot) * (3 * abs(m_drag * eta) * pow(1 + abs(eta), 2) + 4 * abs(e_swing))""",
-        "least_shrink": "1 - age * (abs(c1) + age * (abs(d2) + age * (abs(d3) + age * abs(d4))))",
-        "e_change": "age * abs(e_drag) + 2 * abs(e_swing)",
-        "most_e": f"e0 + e_change + {_PERIODIC_SHARE}",
-    }
-    revolutions = f"pace * {(end_us - start_us) / 6e7 / (2 * math.pi)}"
-    at_perigee = "try_divide(sqrt(1 + most_e), pow(1 - most_e, 1.5))"
-    bounds = {
-        "max_revolutions": f"if(orbit_error = {OK}, {revolutions}, 0)",
-        "max_turn_deg_s": f"degrees(pace + drift) / 60 * {at_perigee} * {1 + _PERIODIC_SHARE}",
-        "never_fails": f"""orbit_error = {OK} AND least_shrink BETWEEN 0 AND 1 AND e_change <= e0 + 0.001
-            AND a * least_shrink * least_shrink * (1 - most_e) > {1 + _PERIODIC_SHARE}""",
     }
-    return solve(orbits, GRAVITY, DRAG | _HIGHER_DRAG, worst_case, results=bounds)
+    revolutions = f"if(orbit_error = {OK}, pace * {(end_us - start_us) / 6e7 / (2 * math.pi)}, 0)"
+    return solve(orbits, GRAVITY, DRAG | _HIGHER_DRAG, worst_case, results={"max_revolutions": revolutions})

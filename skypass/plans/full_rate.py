@@ -89,7 +89,7 @@ def _sampling_plan(orbits: DataFrame, grid: TimeGrid, max_error_share: float) ->
     turns = F.col("max_revolutions") + (grid.end_us - grid.start_us) / MICROS_PER_DAY + 1
     most_strata = min(math.ceil((0.5 / sigma) ** 2), max(grid.n_ticks, 1))
     n_strata = F.ceil(clamp(F.col("count") * F.sqrt(turns * _CROSSINGS_PER_TURN / 6) / sigma, 1, most_strata))
-    paced = near_earth.with_bounds(orbits.groupBy(*ELEMENTS).count(), grid.start_us, grid.end_us)
+    paced = near_earth.with_max_revolutions(orbits.groupBy(*ELEMENTS).count(), grid.start_us, grid.end_us)
     return paced.select(F.struct(*ELEMENTS).alias("orbit"), n_strata.alias("n_strata"))
 
 

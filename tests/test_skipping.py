@@ -2,14 +2,13 @@
 
 import random
 
-import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from skypass.columns import POSITION
-from skypass.operators import near_earth
 from skypass.operators.overflights import count_outcomes, flagged_samples, overflights
 from skypass.operators.regions import bounding_boxes, region_table
+from skypass.operators.stretches import Stretches
 from skypass.operators.timegrid import TimeGrid
 from skypass.plans.full_rate import overflight_second_counts
 from tests.builders import at, corners, element_lines, model_states, orbits_of
@@ -47,14 +46,18 @@ def assorted_orbits(n):
 
 def test_the_models_guarantees_hold(spark):
     pairs, grid = assorted_orbits(1000), TimeGrid.of(at(), 20, 0.25)
-    bounds = near_earth.with_bounds(orbits_of(spark, pairs), grid.start_us, grid.end_us).where("never_fails").collect()
-    states = model_states(pairs, [at(seconds=20 * tick) for tick in range(grid.n_ticks)]).groupby("n")
-    assert 300 < len(bounds) < 700
-    for row in bounds:
-        positions = states.get_group(row.rec_no)[list(POSITION)].to_numpy()
-        directions = positions / np.linalg.norm(positions, axis=1, keepdims=True)
-        assert len(positions) == grid.n_ticks
-        assert np.degrees(np.linalg.norm(np.diff(directions, axis=0), axis=1).max()) / 20 <= row.max_turn_deg_s
+    stretches = Stretches.of(orbits_of(spark, pairs), grid, deep_space=False)
+    blocks = stretches.middles(stretches.whole(), 9).join(stretches.index, "stretch").toArrow()
+    states = model_states(pairs, [at(seconds=20 * tick) for tick in range(grid.n_ticks)])
+    states = states[["n", "lat_deg", "lon_deg"]].assign(block=(states.us - grid.start_us) // grid.step_us // 9 * 9)
+    statement = """SELECT always_fails, reach_deg, count(n) AS n_working, max(degrees(acos(least(1,
+            sin(radians(b.lat_deg)) * sin(radians(s.lat_deg))
+            + cos(radians(b.lat_deg)) * cos(radians(s.lat_deg)) * cos(radians(b.lon_deg - s.lon_deg)))))) AS farthest
+        FROM blocks b LEFT JOIN states s ON rec_no = n AND b.block = s.block GROUP BY 1, 2, rec_no, b.block"""
+    found = run_sql(None, statement, blocks=blocks, states=pa.table(states)).to_pandas()
+    sure = found[~found.always_fails & (found.reach_deg < 180)]
+    assert len(sure) > 0.3 * len(found) and (sure.n_working == 9).all() and (sure.farthest <= sure.reach_deg).all()
+    assert found.always_fails.mean() > 0.2 and not found.n_working[found.always_fails].any()
 
 
 def deep_space_orbits():
