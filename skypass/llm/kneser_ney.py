@@ -1,341 +1,335 @@
-"""Interpolated modified Kneser-Ney language models (Chen and Goodman, 1998), one per language, kept as a table.
+"""Training interpolated modified Kneser-Ney language models (Chen and Goodman, 1998), one per language.
 
-Training is a few aggregations and joins of n-gram counts. The interpolated probability of a token is then a product
-with one factor for each known n-gram that ends in it and one for each known context before it, so the table holds one
-weight per n-gram and a text's log-probability is the sum of the weights of all its n-grams.
+The interpolated probability of a token is a product with one factor for each known n-gram that ends in it and one for
+each known context before it. So the model is one weight per n-gram, and a text's log-probability is the sum of the
+weights of all its n-grams; see :mod:`skypass.llm.ngram_scoring`.
 
-Every word and n-gram of the trusted texts is in the table. Scoring joins the texts' n-grams to it in shards picked by
-their keys, and neither the model nor its vocabulary is ever in one place. N-grams travel as compressed blocks, where
-Spark rows would be many times the size of the text.
+Every word and n-gram of the trusted texts is in the model, and neither the model nor its vocabulary is ever in one
+place. N-grams are dealt into shards once and stay there. What they need to know of their contexts and suffixes is
+asked for once per shard, so even the commonest word has no more rows in a join than there are shards.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from skypass.llm.corpus import text_or_empty, text_slices
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from skypass.llm.corpus import one_row_per_id
+from skypass.llm.ngram_blocks import (
+    EVERYWHERE,
+    WEIGHT_BLOCKS,
+    WEIGHTS,
+    batch_of,
+    by_language,
+    by_shard,
+    compress,
+    decompress,
+    language_texts,
+    shard_of,
+    text_parts,
+    weight_blocks,
+    without_texts,
+)
 from skypass.llm.ngrams import (
     EMPTY,
-    KIND_BITS,
     KIND_MASK,
     MARK,
     MAX_ORDER,
     N_FIXED_OUTCOMES,
-    SEVERAL_TOKENS,
     SHAPES,
     START,
-    ngram_key,
+    ngram_keys,
     ngram_tokens,
-    suffix_keys,
     token_keys,
 )
-from skypass.operators.joins import lookup_join
 from skypass.operators.partitioning import default_partitions
-from skypass.sources.scratch import materialize
+from skypass.sources.scratch import Materialize, materialize, temporary_tables
 
 # Weights are whole numbers of this many parts of a nat, so that sums do not depend on their order.
-_UNITS_PER_NAT = 1 << 20
-
-# What one scoring task holds: a shard of the model, and that shard's part of the n-grams of a lane of texts.
-_NGRAMS_PER_SHARD = 500_000
-_TEXT_BYTES_PER_TASK = 32_000_000
-
-# More text than this is scored in a few passes, so that only a part of its n-grams is on disk at a time.
-_TEXT_BYTES_PER_PASS = 100_000_000
-_MAX_PASSES = 3
+UNITS_PER_NAT = 1 << 20
 
-# In training an n-gram is a row of token keys, named by how far they lie before its end.
-_TOKENS = [f"back_{back}" for back in range(MAX_ORDER)]
-_WEIGHTS = "weight", "left_out"
+# Tables with a few rows per language are broadcast.
+MAX_LANGUAGES = 20_000
 
-# The ``left_out`` weight of a word that would be unknown without its one occurrence.
-_AS_UNKNOWN = -(1 << 31)
-
-_SHARD_KEY = "lang", "shard", "lane"
-_BLOCKS = "lang string, shard bigint, lane bigint, doc_ids array<bigint>, sizes array<int>, ngrams binary, codes binary"
-_LISTS = "lang string, shard bigint, lane bigint, ngram array<bigint>, weight array<int>, left_out array<int>"
-_SHARES = "doc_id bigint, lang string, n_ngrams bigint, weight bigint, left_out bigint"
+_SHARD = ("lang", "shard")
+_COUNT_BLOCKS = pa.schema(
+    {"lang": pa.string()}
+    | dict.fromkeys(("shard", "n_shards", "length", "total"), pa.int64())
+    | dict.fromkeys(("values", "codes"), pa.binary())
+)
+_TALLIES = ("total", "n_followers", "n1", "n2", "n3", "n4")
+_QUESTIONS = "lang string, shard bigint, place int, ngram bigint, " + ", ".join(f"{n} bigint" for n in _TALLIES)
+_ESTIMATES = "lang string, ngram bigint, count bigint, probability double, weight double, left_out double"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` has ``lang``, the key of an ``ngram`` and its ``weight``. The empty n-gram ends in every token.
+    """``weights`` holds the n-grams in blocks, and ``languages`` says how many shards each ``lang`` has.
 
-    Its ``left_out`` column estimates the weight had the n-gram been seen once less, with all totals as they are.
-    ``trained_on`` has the ``digest`` of each trusted text.
+    The empty n-gram ends in every token, and a word's weight adds to that of its shape. ``left_out`` estimates the
+    weight had the n-gram been seen once less, with all totals as they are. ``trained_on`` has the ``digest`` of each
+    trusted text.
     """
 
     order: int
+    languages: DataFrame
     weights: DataFrame
     trained_on: DataFrame
 
 
-def _texts(docs: DataFrame, *others: Column) -> DataFrame:
-    """Texts as UTF-8, with ``und`` for a null language."""
-    language = F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang")
-    return docs.select(language, text_or_empty().cast("binary").alias("text"), *others)
+def _summed(tokens: Sequence[np.ndarray], counts: np.ndarray) -> np.ndarray:
+    """The distinct n-grams: a row for each of their tokens, the last token first, and a row of their total counts."""
+    numbers, keys = pd.factorize(ngram_keys(tokens))
+    table = np.empty((len(tokens) + 1, len(keys)), np.int64)
+    for row, column in zip(table, tokens, strict=False):
+        row[numbers] = column
+    table[-1] = np.bincount(numbers, counts)
+    return table
 
 
-def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for language in batch["lang"].unique():
-            yield from text_slices([batch.filter(pc.equal(batch["lang"], language))])
-
+def _count_blocks(lang: str, n_shards: int, table: np.ndarray) -> pa.RecordBatch:
+    parts = ((shard, table[:, places]) for shard, places in by_shard(shard_of(ngram_keys(table[:-1]), n_shards)))
+    rows = ((lang, shard, n_shards, len(part) - 1, part[-1].sum(), *compress(part.ravel())) for shard, part in parts)
+    return batch_of(rows, _COUNT_BLOCKS)
 
-def _digest() -> Column:
-    return F.xxhash64("lang", "text").alias("digest")
 
+def _read_counts(blocks: pa.RecordBatch | pa.Table) -> Iterator[tuple[dict, np.ndarray]]:
+    """Each row, and the table of :func:`_summed` that it holds."""
+    for number in range(len(blocks)):
+        (block,) = blocks.slice(number, 1).to_pylist()
+        values, codes = decompress(block["values"], block["codes"])
+        yield block, values[codes].reshape(block["length"] + 1, -1)
 
-def _count_ngrams(docs: DataFrame, order: int) -> DataFrame:
-    tokens = _TOKENS[:order]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _by_language(batches):
-            ngrams = pa.table(ngram_tokens(*token_keys(part["text"].to_pylist()), order), tokens)
-            ngrams = ngrams.filter(pc.not_equal(ngrams[0], START)).group_by(tokens, use_threads=False)
-            counts = ngrams.aggregate([([], "count_all")]).select([*tokens, "count_all"])
-            yield from counts.add_column(0, "lang", pa.repeat(part["lang"][0], len(counts))).to_batches()
+def _merge_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All blocks of a shard as one. They are folded in as they come, so their number does not matter."""
+    merged = []
+    for batch in batches:
+        table = np.hstack([*merged, *(table for _, table in _read_counts(batch))])
+        merged = [_summed(table[:-1], table[-1])]
+    yield _count_blocks(batch["lang"][0].as_py(), batch["n_shards"][0].as_py(), *merged)
 
-    schema = ", ".join(["lang string", *(f"{name} bigint" for name in [*tokens, "count_all"])])
-    counts = _texts(docs).mapInArrow(count, schema)
-    return materialize(counts.groupBy("lang", *tokens).agg(F.sum("count_all").alias("count")), "ngram-counts")
 
+def _continuations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """After how many different tokens each suffix occurs. One that opens a text follows none, and keeps its count."""
+    for batch in batches:
+        for block, (*suffix, _, counts) in _read_counts(batch):
+            table = _summed(suffix, np.where(suffix[-1] == START, counts, 1))
+            yield _count_blocks(block["lang"], block["n_shards"], table)
 
-def _continuation_counts(longer: DataFrame, order: int) -> DataFrame:
-    """After how many different tokens each n-gram occurs. One that opens a text follows none, and keeps its count."""
-    opens_text = F.col(_TOKENS[order - 1]) == START
-    count = F.sum(F.when(opens_text, F.col("count")).otherwise(1)).alias("count")
-    return materialize(longer.groupBy("lang", *_TOKENS[:order]).agg(count), "ngram-counts")
 
+def _count_ngrams(texts: DataFrame, order: int, n_tasks: int, keep: Materialize) -> list[DataFrame]:
+    """For each length from 1, one block of counts per shard. Below the top order these are continuation counts."""
 
-def _unigrams(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The counts of tokens and shapes with the uniform probability below them, and the weights that this gives.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_parts(batches):
+            tokens = np.stack(ngram_tokens(*token_keys(part["text"].to_pylist()), order))
+            tokens = tokens.compress(tokens[0] != START, axis=1)
+            table = _summed(tokens, np.ones(tokens.shape[1]))
+            yield _count_blocks(part["lang"][0].as_py(), part["n_shards"][0].as_py(), table)
 
-    A shape stands for the unknown words that have it. These are taken to be as common as the ``rare`` ones, whose
-    count is 1 (Good, 1953), and each pays the uniform probability once more for its spelling.
-    """
-    kind = F.col(_TOKENS[0]).bitwiseAND(KIND_MASK)
-    counts = counts.withColumn("rare", (kind != MARK) & (F.col("count") == 1))
-    shapes = counts.where("rare").groupBy("lang", kind.alias(_TOKENS[0])).count().withColumn("rare", F.lit(False))
-    uniform = counts.groupBy("lang").agg((1 / (F.count_if(kind != MARK) + N_FIXED_OUTCOMES)).alias("lower"))
-    uniform = materialize(uniform, "uniform-probabilities")
-    keys = F.explode(F.lit([EMPTY, *SHAPES])).alias("ngram")
-    weights = uniform.select("lang", keys, *(F.ln("lower").alias(name) for name in _WEIGHTS))
-    return lookup_join(counts.unionByName(shapes), uniform, ["lang"], salt=_TOKENS[:1]), weights
+    schema, levels = from_arrow_schema(_COUNT_BLOCKS), [texts]
+    for step in (count, *[_continuations] * (order - 1)):
+        shards = levels[-1].mapInArrow(step, schema).repartition(n_tasks, *_SHARD).groupBy(*_SHARD)
+        levels.append(keep(shards.applyInArrow(_merge_counts, schema), "ngram-counts"))
+    return levels[:0:-1]
 
 
-def _contexts(counts: DataFrame, context: list[str]) -> DataFrame:
-    """Per context: its ``total`` count, the three ``discounts``, and the ``backoff`` share that they free.
+def _contexts(tallies: DataFrame, keep: Materialize) -> tuple[DataFrame, DataFrame]:
+    """Per context its ``total`` count and the ``backoff`` share that it frees, and per language the ``discounts``.
 
-    A language with too little text to estimate its discounts gets 0.5, 1 and 1.5.
+    Those are for the counts 0, 1, 2 and more. A language with too little text to estimate them gets fixed ones.
     """
-    tallies = [F.count_if(F.col("count") == k).alias(f"n{k}") for k in (1, 2, 3, 4)]
-    totals = F.sum("count").alias("total"), F.count("*").alias("n_followers")
-    contexts = materialize(counts.groupBy("lang", *context).agg(*totals, *tallies), "contexts")
-
+    contexts = keep(tallies.groupBy("lang", "ngram").agg(*(F.sum(name).alias(name) for name in _TALLIES)), "contexts")
     n = {k: F.sum(f"n{k}") for k in (1, 2, 3, 4)}
     base = F.try_divide(n[1], n[1] + 2 * n[2])
     estimates = F.array(*(k - (k + 1) * base * F.try_divide(n[k + 1], n[k]) for k in (1, 2, 3)))
     sound = (F.least(*n.values()) > 0) & (F.array_min(estimates) > 0)
-    discounts = F.when(sound, estimates).otherwise(F.lit([0.5, 1.0, 1.5])).alias("discounts")
-    contexts = lookup_join(contexts, contexts.groupBy("lang").agg(discounts), ["lang"], salt=["lang", *context])
-    freed = "discounts[0] * n1 + discounts[1] * n2 + discounts[2] * (n_followers - n1 - n2)"
-    return contexts.selectExpr("lang", *context, "total", "discounts", f"({freed}) / total AS backoff")
-
-
-def _interpolate(counts: DataFrame, contexts: DataFrame, tokens: list[str]) -> DataFrame:
-    """Each n-gram's ``probability``, and as its ``weight`` the log of how much likelier it is than by backing off.
+    discounts = F.array_prepend(F.when(sound, estimates).otherwise(F.lit([0.5, 1.0, 1.5])), 0.0)
+    discounts = keep(contexts.groupBy("lang").agg(discounts.alias("discounts")), "discounts")
+    backoff = "(discounts[1] * n1 + discounts[2] * n2 + discounts[3] * (n_followers - n1 - n2)) / total AS backoff"
+    return contexts.join(F.broadcast(discounts), "lang").selectExpr("lang", "ngram", "total", backoff), discounts
 
-    ``left_out`` is the weight for a count less by one, and NaN for a rare word.
-    """
-    own = F.expr("(count - discounts[int(least(count, 3)) - 1]) / total")
-    own_but_one = F.expr("if(count > 1, count - 1 - discounts[int(least(count - 1, 3)) - 1], 0) / total")
-    borrowed = F.col("backoff") * F.col("lower")
-    left_out = F.log1p(own_but_one / borrowed)
-    if len(tokens) > 1:
-        counts = counts.join(contexts, ["lang", *tokens[1:]])
-    else:
-        counts = lookup_join(counts, contexts, ["lang"], salt=tokens)
-        left_out = F.when(F.col("rare"), float("nan")).otherwise(left_out)
-    results = (own + borrowed).alias("probability"), F.log1p(own / borrowed).alias("weight")
-    return counts.select("lang", *tokens, *results, left_out.alias("left_out"))
-
-
-def train_language_model(trusted: DataFrame, order: int = 2) -> LanguageModel:
-    """Models of the given order, with every word and n-gram of each ``lang``'s ``text``. Nothing is collected."""
-    if not 1 <= order <= MAX_ORDER:
-        raise ValueError(f"the order must be 1 to {MAX_ORDER}")
-    counts = {order: _count_ngrams(trusted, order)}
-    for length in range(order - 1, 0, -1):
-        counts[length] = _continuation_counts(counts[length + 1], length)
-
-    level, uniform_weights = _unigrams(counts[1])
-    shorter, lower_weights = None, [uniform_weights]
-    for length in range(1, order + 1):
-        tokens = _TOKENS[:length]
-        if shorter is not None:
-            shorter = materialize(shorter, "probabilities")
-            lower_weights.append(shorter.select("lang", ngram_key(tokens[:-1]).alias("ngram"), *_WEIGHTS))
-            suffixes = shorter.selectExpr("lang", *tokens[:-1], "probability AS lower")
-            level = counts[length].join(suffixes, ["lang", *tokens[:-1]])
-        contexts = _contexts(level if shorter is None else counts[length], tokens[1:])
-        backoffs = (F.ln("backoff").alias(name) for name in _WEIGHTS)
-        lower_weights.append(contexts.select("lang", ngram_key(tokens[1:]).alias("ngram"), *backoffs))
-        shorter = _interpolate(level, contexts, tokens)
-
-    # An n-gram below the top order counts twice: for the token that it ends in, and as the next token's context.
-    # So does a shape, for its probability and for its spelling, even where unigrams are the top order.
-    top = shorter.select("lang", ngram_key(tokens).alias("ngram"), *_WEIGHTS)
-    summed, single = (lower_weights, [top]) if order > 1 else ([*lower_weights, top], [])
-    weights = reduce(DataFrame.unionByName, summed).groupBy("lang", "ngram")
-    weights = reduce(DataFrame.unionByName, single, weights.agg(*(F.sum(name).alias(name) for name in _WEIGHTS)))
-    units = {name: F.nanvl(F.rint(F.col(name) * _UNITS_PER_NAT), F.lit(_AS_UNKNOWN)).cast("int") for name in _WEIGHTS}
-    weights = materialize(weights.withColumns(units), "language-model")
-    return LanguageModel(order, weights, materialize(_texts(trusted).select(_digest()).distinct(), "trusted-digests"))
-
-
-def _compress(ngrams: np.ndarray) -> tuple[bytes, bytes]:
-    """The distinct keys, and for each n-gram which of them it repeats, from 1, or 0 if it is the next new one.
-
-    Bytes of equal significance lie together, where they compress best.
-    """
-    codes, distinct = pd.factorize(ngrams)
-    is_new = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
-    planes = np.where(is_new, 0, codes + 1).astype("<u4").view(np.uint8).reshape(-1, 4).T
-    packer = zstandard.ZstdCompressor(level=1).compressobj(planes.size)
-    blocks = (packer.compress(plane.tobytes()) + packer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes)
-    return distinct.astype("<i8").tobytes(), b"".join(blocks) + packer.flush()
-
-
-def _decompress(ngrams: bytes, codes: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys, and all n-grams as indexes into those."""
-    planes = np.frombuffer(zstandard.decompress(codes), np.uint8).reshape(4, -1)
-    repeated = sum(plane.astype(np.int64) << 8 * number for number, plane in enumerate(planes))
-    return np.frombuffer(ngrams, "<i8"), np.where(repeated, repeated, np.cumsum(repeated == 0)) - 1
-
-
-def _into_blocks(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    """The n-grams of each slice of texts as one row per shard, with how many of them each document has there."""
-    for part in _by_language(batches):
-        keys, lengths = token_keys(part["text"].to_pylist())
-        ngrams = suffix_keys(ngram_tokens(keys, lengths, order)).ravel()
-        owners = np.repeat(np.arange(len(part)), (lengths + 2) * order)
-        n_shards = part["n_shards"][0].as_py()
-        shards = ((ngrams >> KIND_BITS) % n_shards).astype(np.min_scalar_type(n_shards))
-        in_shard_order = np.argsort(shards, kind="stable")
-
-        doc_ids, blocks = part["doc_id"].to_numpy(), []
-        for shard, chosen in enumerate(np.split(in_shard_order, np.cumsum(np.bincount(shards))[:-1])):
-            if len(chosen):
-                sizes = np.bincount(owners[chosen]).astype(np.int32)
-                present = np.flatnonzero(sizes)
-                blocks.append((shard, doc_ids[present], sizes[present], *_compress(ngrams[chosen])))
-        shard_numbers, *contents = map(pa.array, zip(*blocks, strict=True))
-        language, lane = (pa.repeat(part[name][0], len(blocks)) for name in ("lang", "lane"))
-        names = [*_SHARD_KEY, "doc_ids", "sizes", "ngrams", "codes"]
-        yield pa.record_batch([language, shard_numbers, lane, *contents], names)
-
-
-def _look_up(blocks: pa.Table, shard: pa.Table) -> pa.Table:
-    """Per document, the number of its n-grams in this shard and their total weights, which are null without a model."""
-    ngrams, *weights = (pc.list_flatten(shard[name]).to_numpy().astype(np.int64) for name in ("ngram", *_WEIGHTS))
-    # The index answers -1 for an unknown n-gram, which finds the weights 0 at the end.
-    index, weights = pd.Index(ngrams), np.pad(np.stack(weights), ((0, 0), (0, 1)))
-    by_kind = weights[0, index.get_indexer(np.arange(KIND_MASK + 1))]
-    per_token, by_kind[EMPTY] = by_kind[EMPTY], 0
-
-    totals = [np.empty((len(_WEIGHTS), 0), np.int64)]
-    for keys, codes, sizes in zip(blocks["ngrams"], blocks["codes"], blocks["sizes"], strict=True):
-        (asked, codes), sizes = _decompress(keys.as_py(), codes.as_py()), sizes.values.to_numpy()
-        places, kinds = index.get_indexer(asked), asked & KIND_MASK
-        found = weights.take(places, axis=1)
-        found = np.where((places < 0) | (found == _AS_UNKNOWN), by_kind[kinds], found)
-        found += per_token * ((kinds != SEVERAL_TOKENS) & (asked != START))
-        totals.append(np.add.reduceat(found.take(codes, axis=1), np.cumsum(sizes) - sizes, axis=1))
-    totals = np.concatenate(totals, axis=1)
-    n_rows = totals.shape[1]
-    sums = (total if len(shard) else pa.nulls(n_rows, pa.int64()) for total in totals)
-    return pa.table(
-        {
-            "doc_id": pc.list_flatten(blocks["doc_ids"]),
-            "lang": blocks["lang"].take(np.zeros(n_rows, np.int64)),
-            "n_ngrams": pc.list_flatten(blocks["sizes"]).cast(pa.int64()),
-            **dict(zip(_WEIGHTS, sums, strict=True)),
-        }
-    )
 
+def _as_weights(df: DataFrame, count: str, factor: str) -> DataFrame:
+    return df.selectExpr("lang", "ngram", f"{count} AS count", *(f"ln({factor}) AS {name}" for name in WEIGHTS))
 
-def _layout(texts: DataFrame, model: LanguageModel, shard_rows: int) -> DataFrame:
-    """Per language, ``n_shards`` by the size of its model, and the ``n_bytes`` of its texts."""
-    shards = model.weights.groupBy("lang").agg(F.ceil(F.count("*") / shard_rows).alias("n_shards"))
-    sizes = texts.groupBy("lang").agg(F.sum(F.length("text") + 1).alias("n_bytes"))
-    return materialize(sizes.join(shards, "lang", "left").fillna({"n_shards": 1}), "shard-layout")
 
-
-def _into_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unigram_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        groups = pa.table(batch).group_by(_SHARD_KEY, use_threads=False)
-        lists = groups.aggregate([(name, "list") for name in ("ngram", *_WEIGHTS)])
-        lists = lists.rename_columns([name.removesuffix("_list") for name in lists.column_names])
-        yield from lists.select(batch.schema.names).to_batches()
+        for block, (keys, counts) in _read_counts(batch):
+            yield pa.record_batch({"lang": pa.repeat(block["lang"], len(keys)), "ngram": keys, "count": counts})
+
 
+def _estimate_unigrams(blocks: DataFrame, keep: Materialize) -> tuple[DataFrame, list[DataFrame]]:
+    """The estimates of tokens and shapes, and the weights of what lies below them: a uniform probability.
 
-def _shards(model: LanguageModel, layout: DataFrame, n_languages: int) -> DataFrame:
-    """The model as lists by shard, repeated for each lane. Every shard has the empty n-gram and the shapes."""
-    weights = lookup_join(model.weights, layout, ["lang"], salt=["ngram"], lookup_rows=n_languages)
-    own_shard = F.array(F.pmod(F.shiftright("ngram", KIND_BITS), F.col("n_shards")))
-    shard = F.when(F.col("ngram").isin(EMPTY, *SHAPES), F.expr("sequence(0, n_shards - 1)")).otherwise(own_shard)
-    weights = weights.withColumn("shard", F.explode(shard))
-    weights = weights.withColumn("lane", F.expr("explode(sequence(0, n_lanes - 1))"))
-    return weights.select(*_SHARD_KEY, "ngram", *_WEIGHTS).mapInArrow(_into_lists, _LISTS)
+    A shape stands for the unknown words that have it. These are taken to be as common as the rare ones, whose count
+    is 1 (Good, 1953), and each pays the uniform probability once more for its spelling. A rare word's ``left_out``
+    weight is NaN, as it would be unknown.
+    """
+    kind = F.col("ngram").bitwiseAND(KIND_MASK)
+    tokens = keep(blocks.mapInArrow(_unigram_rows, "lang string, ngram bigint, count bigint"), "unigram-counts")
+    tokens = tokens.withColumn("rare", (kind != MARK) & (F.col("count") == 1))
+    shapes = tokens.where("rare").groupBy("lang", kind.alias("ngram")).count().withColumn("rare", F.lit(False))
+    counts = tokens.unionByName(shapes)
+
+    tallies = (f"int(count = {k}) AS n{k}" for k in (1, 2, 3, 4))
+    tallies = counts.selectExpr("lang", f"{EMPTY}L AS ngram", "count AS total", "1 AS n_followers", *tallies)
+    context, discounts = _contexts(tallies, keep)
+    uniform = tokens.groupBy("lang").agg((1 / (F.count_if(kind != MARK) + N_FIXED_OUTCOMES)).alias("uniform"))
+    below = keep(context.drop("ngram").join(discounts, "lang").join(uniform, "lang"), "uniform-probabilities")
+
+    own, own_but_one = (f"({n} - discounts[int(least({n}, 3))]) / total" for n in ("count", "count - 1"))
+    estimates = counts.join(F.broadcast(below), "lang").selectExpr(
+        "lang",
+        "ngram",
+        "count",
+        f"{own} + backoff * uniform AS probability",
+        f"log1p({own} / (backoff * uniform)) AS weight",
+        f"if(rare, double('NaN'), log1p({own_but_one} / (backoff * uniform))) AS left_out",
+    )
+    spelled = below.withColumn("ngram", F.explode(F.lit([EMPTY, *SHAPES])))
+    return keep(estimates, "estimates"), [_as_weights(spelled, "0", "uniform"), _as_weights(context, "0", "backoff")]
 
 
-def _total_weights(texts: DataFrame, shards: DataFrame, order: int, n_tasks: int) -> DataFrame:
-    """Per document, the number of its n-grams and the sums of their weights."""
-    sides = texts.mapInArrow(partial(_into_blocks, order=order), _BLOCKS), shards
-    blocks, shards = (side.repartition(n_tasks, *_SHARD_KEY).groupBy(*_SHARD_KEY) for side in sides)
-    shares = blocks.cogroup(shards).applyInArrow(_look_up, _SHARES).groupBy("doc_id", "lang")
-    return materialize(shares.agg(*(F.sum(name).alias(name) for name in ("n_ngrams", *_WEIGHTS))), "total-weights")
+def _shorter(tokens: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys of the n-grams' contexts and suffixes, and the places of each n-gram's two among them."""
+    places, keys = pd.factorize(np.concatenate([ngram_keys(tokens[1:]), ngram_keys(tokens[:-1])]))
+    return keys, *places.reshape(2, -1)
 
 
-def score_texts(docs: DataFrame, model: LanguageModel, shard_rows: int = _NGRAMS_PER_SHARD) -> DataFrame:
-    """``doc_id``, ``lang``, ``n_tokens`` and ``log_perplexity`` (nats per token, the end mark included) per document.
+def _questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per shard and shorter n-gram that it needs, with the shard's part of that one's tallies as a context."""
+    for batch in batches:
+        for block, (*tokens, counts) in _read_counts(batch):
+            keys, contexts, _ = _shorter(tokens)
+            terms = zip(_TALLIES, (counts, None, *(counts == k for k in (1, 2, 3, 4))), strict=True)
+            yield pa.record_batch(
+                {name: pa.repeat(block[name], len(keys)) for name in _SHARD}
+                | {"place": np.arange(len(keys), dtype=np.int32), "ngram": keys}
+                | {name: np.bincount(contexts, term, len(keys)).astype(np.int64) for name, term in terms}
+            )
+
+
+def _answers(questions: DataFrame, shorter: DataFrame, contexts: DataFrame) -> DataFrame:
+    """One row per shard with the lists of ``total``, ``backoff`` and ``probability`` of the n-grams that it needs."""
+    known = shorter.join(contexts.hint("merge"), ["lang", "ngram"], "full")
+    answered = questions.select(*_SHARD, "place", "ngram").join(known.hint("merge"), ["lang", "ngram"])
+    names = "total", "backoff", "probability"
+    answer = F.struct("place", *(F.col(name).cast("float").alias(name) for name in names))
+    lists = answered.groupBy(*_SHARD).agg(F.sort_array(F.collect_list(answer)).alias("answers"))
+    return lists.select(*_SHARD, *(f"answers.{name}" for name in names))
+
+
+def _estimate(blocks: pa.Table, answers: pa.Table) -> pa.Table:
+    """Each n-gram's ``probability``, and as its ``weight`` the log of how much likelier it is than by backing off."""
+    ((block, (*tokens, counts)),) = _read_counts(blocks)
+    _, contexts, suffixes = _shorter(tokens)
+    total, backoff, lower = (
+        answers[name][0].values.to_numpy(zero_copy_only=False).astype(np.float64)[places]
+        for name, places in (("total", contexts), ("backoff", contexts), ("probability", suffixes))
+    )
+    own, own_but_one = ((n - np.take(block["discounts"], n, mode="clip")) / total for n in (counts, counts - 1))
+    borrowed = backoff * lower
+    return pa.table(
+        {
+            "lang": pa.repeat(block["lang"], len(counts)),
+            "ngram": ngram_keys(tokens),
+            "count": counts,
+            "probability": own + borrowed,
+            "weight": np.log1p(own / borrowed),
+            "left_out": np.log1p(own_but_one / borrowed),
+        }
+    )
 
-    An unknown token stands for as many equally likely ones as the model has outcomes, so that gibberish is not cheap.
-    A language that the model has not seen gives null. Ids must be unique.
 
-    A model finds the texts that it was trained on far likelier than others like them. For these, ``if_unseen``
-    estimates the log-perplexity with each n-gram's own occurrence left out; for the rest it equals ``log_perplexity``.
+def _into_model(estimates: pa.RecordBatch | pa.Table, n_shards: int, frequent_count: float) -> pa.RecordBatch:
+    """One language's weights as blocks. The frequent n-grams, the shapes and the empty n-gram go everywhere."""
+    keys, counts, *weights = (estimates[name].to_numpy() for name in ("ngram", "count", *WEIGHTS))
+    is_common = (counts >= frequent_count) | np.isin(keys, [EMPTY, *SHAPES])
+    shards = np.where(is_common, EVERYWHERE, shard_of(keys, n_shards))
+    return weight_blocks(estimates["lang"][0].as_py(), shards, keys, [np.rint(w * UNITS_PER_NAT) for w in weights])
+
+
+def _lower_blocks(parts: list[DataFrame], languages: DataFrame, frequent_count: float) -> DataFrame:
+    """The blocks of the n-grams that count twice: for the token that they end in, and as the next token's context."""
+    weights = reduce(DataFrame.unionByName, parts).groupBy("lang", "ngram")
+    weights = weights.agg(*(F.sum(name).alias(name) for name in ("count", *WEIGHTS)))
+    is_shape = F.col("ngram").isin(*SHAPES)
+    shapes = weights.where(is_shape).selectExpr("lang", "ngram AS shape", "weight AS of_shape")
+    words = weights.withColumn("shape", F.when(~is_shape, F.col("ngram").bitwiseAND(KIND_MASK)))
+    beyond_shape = {name: F.expr(f"nanvl({name} - coalesce(of_shape, 0), 0)") for name in WEIGHTS}
+    weights = words.join(F.broadcast(shapes), ["lang", "shape"], "left").withColumns(beyond_shape)
+
+    def into_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in by_language(batches):
+            yield _into_model(part, part["n_shards"][0].as_py(), frequent_count)
+
+    return weights.join(F.broadcast(languages), "lang").mapInArrow(into_blocks, from_arrow_schema(WEIGHT_BLOCKS))
+
+
+def _weights(
+    counts: list[DataFrame], languages: DataFrame, n_frequent: int, n_tasks: int, keep: Materialize
+) -> DataFrame:
+    """The model's blocks, from the counts of each length."""
+    # All counts and context totals together are at most twice the tokens per length, so few can reach this share.
+    n_tokens = counts[-1].agg(F.sum("total")).first()[0] or 0
+    frequent_count = 2 * len(counts) * n_tokens / n_frequent
+
+    def estimate_into_model(blocks: pa.Table, answers: pa.Table) -> pa.Table:
+        return pa.table(_into_model(_estimate(blocks, answers), blocks["n_shards"][0].as_py(), frequent_count))
+
+    shorter, lower_parts = _estimate_unigrams(counts[0], keep)
+    lower_parts.append(shorter.drop("probability"))
+    top_blocks = []
+    for blocks in counts[1:]:
+        questions = blocks.mapInArrow(_questions, _QUESTIONS)
+        contexts, discounts = _contexts(questions.where("total > 0"), keep)
+        lower_parts.append(_as_weights(contexts, "total", "backoff"))
+        sides = blocks.join(F.broadcast(discounts), "lang"), keep(_answers(questions, shorter, contexts), "answers")
+        asking, answered = (side.repartition(n_tasks, *_SHARD).groupBy(*_SHARD) for side in sides)
+        shards = asking.cogroup(answered)
+        if blocks is counts[-1]:
+            top_blocks.append(shards.applyInArrow(estimate_into_model, from_arrow_schema(WEIGHT_BLOCKS)))
+        else:
+            shorter = keep(shards.applyInArrow(_estimate, _ESTIMATES), "estimates")
+            lower_parts.append(shorter.drop("probability"))
+    parts = _lower_blocks(lower_parts, languages, frequent_count), *top_blocks
+    return reduce(DataFrame.union, (materialize(part, "language-model") for part in parts))
+
+
+def train_language_model(
+    trusted: DataFrame, order: int = 2, shard_bytes: int = 4_000_000, n_frequent: int = 2_000_000
+) -> LanguageModel:
+    """Models of the given order, with every word and n-gram of each ``lang``'s ``text``.
+
+    A language gets one shard for every ``shard_bytes`` of its text. At most ``n_frequent`` of the commonest n-grams are
+    set apart, to be looked up where the texts are read. Neither setting changes any score.
+
+    A null language is ``und``, and a null text counts as an empty one, which has only its end mark. Texts of any length
+    are counted whole, and equal texts each count. If there is a ``doc_id``, rows without one are left out and a
+    repeated one counts once. Other columns are ignored, and no rows give a model that knows no language.
     """
-    texts = _texts(docs, F.col("doc_id").cast("bigint"))
-    digests, trained_on = texts.select("doc_id", _digest()), model.trained_on.withColumn("trained_on", F.lit(True))
-    digests = lookup_join(digests, trained_on, ["digest"], salt=["doc_id"])
-    layout = _layout(texts, model, shard_rows)
-    n_languages, n_bytes = layout.agg(F.count("*"), F.sum("n_bytes")).first()
-    n_passes = min(math.ceil((n_bytes or 1) / _TEXT_BYTES_PER_PASS), _MAX_PASSES)
-    n_lanes = F.ceil(F.col("n_bytes") / n_passes / F.col("n_shards") / _TEXT_BYTES_PER_TASK).alias("n_lanes")
-    layout = layout.select("lang", "n_shards", n_lanes)
-    (n_groups,) = layout.agg(F.expr("sum(n_shards * n_lanes)")).first()
-    n_tasks = max(n_groups or 0, default_partitions(docs.sparkSession))
-
-    texts = lookup_join(texts, layout, ["lang"], salt=["doc_id"], lookup_rows=n_languages)
-    shards, totals = _shards(model, layout, n_languages), []
-    for number in range(n_passes):
-        part = texts.where(F.pmod(F.xxhash64("doc_id"), n_passes) == number)
-        part = part.withColumn("lane", F.spark_partition_id() % F.col("n_lanes"))
-        totals.append(_total_weights(part, shards, model.order, n_tasks))
-
-    n_predicted = F.expr(f"n_ngrams DIV {model.order} - 1")
-    weights = {"log_perplexity": F.col("weight"), "if_unseen": F.expr("if(trained_on, left_out, weight)")}
-    per_token = ((-weight / _UNITS_PER_NAT / n_predicted).alias(name) for name, weight in weights.items())
-    scores = reduce(DataFrame.union, totals).join(digests, "doc_id", "left")
-    return scores.select("doc_id", "lang", (n_predicted - 1).alias("n_tokens"), *per_token)
+    if not 1 <= order <= MAX_ORDER or min(shard_bytes, n_frequent) < 1:
+        raise ValueError(f"the order must be 1 to {MAX_ORDER}, and shard_bytes and n_frequent at least 1")
+    spark = trusted.sparkSession
+    texts = language_texts(one_row_per_id(trusted) if "doc_id" in trusted.columns else trusted)
+    trained_on = materialize(without_texts(texts), "trusted-digests")
+    languages = trained_on.groupBy("lang").agg(F.ceil(F.sum("n_bytes") / shard_bytes).alias("n_shards"))
+    languages = materialize(languages, "languages")
+    n_languages, n_shards = languages.agg(F.count("*"), F.sum("n_shards")).first()
+    if n_languages > MAX_LANGUAGES:
+        raise ValueError(f"lang has {n_languages} values, more than there are languages")
+
+    n_tasks = max(n_shards or 0, default_partitions(spark))
+    with temporary_tables(spark) as keep:
+        counts = _count_ngrams(texts.join(F.broadcast(languages), "lang"), order, n_tasks, keep)
+        weights = _weights(counts, languages, n_frequent, n_tasks, keep)
+    return LanguageModel(order, languages, weights, trained_on.select("digest").distinct())

@@ -13,8 +13,6 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 MAX_ORDER = 4
 
@@ -29,8 +27,8 @@ EMPTY, START, END, *_REPEAT_LENGTHS = (number << KIND_BITS for number in range(1
 # What a model can predict besides its words: a shape, a length of repetition, or the end mark.
 N_FIXED_OUTCOMES = len(SHAPES) + len(_REPEAT_LENGTHS) + 1
 
-_SPARK_SEED = 42
-_XXH_PRIMES = 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5
+# The shifts and factors of the SplitMix64 mixing function (Steele, Lea and Flood, 2014).
+_MIXING_STEPS = (30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)
 
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
 _SHAPE_TESTS = str.islower, str.istitle, str.isupper, str.isdigit, str.isalnum
@@ -83,28 +81,17 @@ def ngram_tokens(keys: np.ndarray, lengths: np.ndarray, order: int) -> list[np.n
     return [np.delete(np.roll(padded, back), reaches_into_previous_text.ravel()) for back in range(order)]
 
 
-def _xxhash64(values: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """XXH64 of each 8-byte value, as Spark computes it for one column."""
-    p1, p2, p3, p4, p5 = map(np.uint64, _XXH_PRIMES)
-    state = values.view(np.uint64) * p2
-    state = (seeds + p5 + 8) ^ (state << 31 | state >> 33) * p1
-    state = (state << 27 | state >> 37) * p1 + p4
-    state = (state ^ state >> 33) * p2
-    state = (state ^ state >> 29) * p3
-    return state ^ state >> 32
+def _scrambled(state: np.ndarray) -> np.ndarray:
+    for shift, factor in _MIXING_STEPS:
+        state = (state ^ state >> shift) * np.uint64(factor)
+    return state
 
 
-def suffix_keys(tokens: Sequence[np.ndarray]) -> np.ndarray:
-    """For each of the :func:`ngram_tokens`, a row with the keys of its last token, its last two, and so on."""
-    keys, hashes = [tokens[0]], _xxhash64(tokens[0], np.array([_SPARK_SEED], np.uint64))
-    for earlier in tokens[1:]:
-        hashes = _xxhash64(earlier, hashes)
-        keys.append(hashes.view(np.int64) | SEVERAL_TOKENS)
-    return np.column_stack(keys)
-
-
-def ngram_key(tokens: Sequence[str]) -> Column:
-    """The key that :func:`suffix_keys` gives to the n-gram in these columns, of which the first has its last token."""
-    if len(tokens) > 1:
-        return F.xxhash64(*tokens).bitwiseOR(SEVERAL_TOKENS)
-    return F.col(tokens[0]) if tokens else F.lit(EMPTY).cast("bigint")
+def ngram_keys(tokens: Sequence[np.ndarray]) -> np.ndarray:
+    """The key of each n-gram of :func:`ngram_tokens`. A single token is its own key."""
+    if len(tokens) == 1:
+        return tokens[0]
+    state = np.full(len(tokens[0]), len(tokens), np.uint64)
+    for column in tokens:
+        state = _scrambled(state + column.view(np.uint64))
+    return state.view(np.int64) | SEVERAL_TOKENS

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skypass.llm.corpus import one_row_per_id, only_documents, without_documents
-from skypass.llm.kneser_ney import LanguageModel, score_texts
+from skypass.llm.kneser_ney import LanguageModel
+from skypass.llm.ngram_scoring import score_texts
 from skypass.operators.joins import lookup_join
 from skypass.operators.quantiles import exact_percentiles
 from skypass.sources.scratch import materialize

@@ -5,8 +5,10 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from skypass.llm import kneser_ney, ngrams
-from skypass.llm.kneser_ney import score_texts, train_language_model
+from skypass.llm import ngram_scoring, ngrams
+from skypass.llm.kneser_ney import train_language_model
+from skypass.llm.ngram_blocks import EVERYWHERE, unpack
+from skypass.llm.ngram_scoring import score_texts
 from skypass.llm.ngrams import END, KIND_MASK, MARK, N_FIXED_OUTCOMES, SHAPES, START, token_keys
 from skypass.llm.perplexity import classify_by_perplexity, drop_perplexing, trusted_documents
 from skypass.llm.queries import perplexity_quality
@@ -63,18 +65,18 @@ def two_languages(n_each, seed):
 
 @pytest.mark.parametrize("order", [1, 2, 4])
 def test_sharded_scores_equal_the_textbook_recursion(spark, monkeypatch, order):
-    monkeypatch.setattr(kneser_ney, "_TEXT_BYTES_PER_TASK", 300)
-    monkeypatch.setattr(kneser_ney, "_TEXT_BYTES_PER_PASS", 3000)
+    monkeypatch.setattr(ngram_scoring, "_TEXT_BYTES_PER_TASK", 300)
+    monkeypatch.setattr(ngram_scoring, "_TEXT_BYTES_PER_PASS", 3000)
     trusted = two_languages(60, seed=1)
     scored = [*two_languages(8, seed=2), (100, "", "aa"), (101, "Ka, ### UNSEEN 12 " + "lo " * 20, "aa")]
-    model = train_language_model(frame_of(spark, trusted), order)
+    model = train_language_model(frame_of(spark, trusted), order, shard_bytes=5000, n_frequent=2000)
     plain = {lang: PlainModel([row[1] for row in trusted if row[2] == lang], model) for lang in ("aa", "bb")}
 
     context = plain["aa"].ngrams(trusted[0][1])[5][:-1]
     outcomes = [END, *SHAPES, *ngrams._REPEAT_LENGTHS, *plain["aa"].words]
     assert sum(plain["aa"].probability((*context, token)) for token in outcomes) == pytest.approx(1)
     expected = {doc_id: plain[lang].log_perplexity(text) for doc_id, text, lang in scored}
-    found = score_texts(frame_of(spark, scored).repartition(3, "doc_id"), model, shard_rows=700)
+    found = score_texts(frame_of(spark, scored).repartition(3, "doc_id"), model)
     assert by_id(found, "log_perplexity") == pytest.approx(expected, abs=1e-5)
 
 
@@ -88,6 +90,18 @@ def test_every_trusted_word_is_known_in_its_own_language(spark):
     assert all(found[word] != found["never"] for word in known)
 
 
+def test_a_very_common_word_fills_no_shard_and_repeated_rows_count_once(spark):
+    texts = [" ".join(f"the w{k}x{j}" for j in range(500)) for k in range(20)] + [None]
+    docs = documents_of(spark, texts)
+    model = train_language_model(with_odd_rows(docs), shard_bytes=15_000, n_frequent=1000)
+    sizes = Counter()
+    for block in model.weights.collect():
+        sizes[block.shard] += len(unpack(block["keys"], "<i8"))
+    assert sizes.pop(EVERYWHERE) < 20 and len(sizes) == 8 and max(sizes.values()) < 1.1 * min(sizes.values())
+    expected = PlainModel([text or "" for text in texts], model).log_perplexity(texts[0])
+    assert by_id(score_texts(docs, model), "log_perplexity")[0] == pytest.approx(expected, abs=1e-5)
+
+
 def test_trusted_documents_among_those_judged_do_not_widen_the_limit(spark):
     writer, words = Writer(), [f"w{k}" for k in range(3000)]
     clean = [" ".join(writer.random.choices(words, k=100)) for _ in range(300)]
