@@ -2,7 +2,8 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the input tables. All but
 the last return documents with the columns that they came with, whatever those are, and give no rows for no rows.
-Before the mix, rows without a ``doc_id`` go and a repeated id counts once.
+Up to the mix, rows without a ``doc_id`` go and a repeated id counts once. Every stage reads texts of any length whole,
+and of two documents that tie, the one with the smaller id comes first.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -45,5 +45,20 @@ def test_the_mix_is_encoded_copy_by_copy(stages):
     assert sorted(decode_pieces(stages[5], default_piece_model()).collect()) == mixed
 
 
+@pytest.mark.parametrize(
+    ("name", "ids"),
+    [
+        ("line_dedup", [0, 1, 2]),
+        ("simhash_near_dedup", [0, 2]),
+        ("source_mix", [2]),
+        ("piece_encoding", [0, 0, 1, 1, 2, 2, None, None, None]),
+    ],
+)
+def test_each_later_stage_takes_odd_rows_by_itself(spark, name, ids):
+    docs = with_odd_rows(frame_of(spark, [(0, None), (1, ""), (2, Writer().prose(10_000))]))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, None)
+    assert sorted((row.doc_id for row in result.collect()), key=str) == ids
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).isEmpty()
