@@ -4,11 +4,10 @@ A source's target over its size is the number of copies that each of its documen
 certain. The fraction is a mass of words that documents fight over in pairs: mass moves from one to the other, in a
 random direction that keeps both expectations, until one of them is full or empty. The other carries the rest into the
 next duel. Duels run within small groups, whose survivors meet in the next level of a tree, so no source is ever in one
-task. Mass is never lost, so a source ends within half a document of its target, where independent draws would miss by
-the square root of the number of documents.
+task. Mass is never lost, where independent draws would miss a target by the square root of the number of documents.
 
-Large documents tend to outlast small ones, and half of one can be much of a small source. So the few that are large for
-their source are settled first, and the others share out the difference that this leaves.
+One document of each source is left at the root with a part of a copy. It gives that many of its first words, so every
+source meets its target to the word and every document keeps its expectation, however large it is for its source.
 """
 
 from functools import reduce
@@ -16,15 +15,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skypass.functions.scalars import clamp
-from skypass.llm.corpus import WORD, one_row_per_id, text_or_empty, with_decisions
+from skypass.llm.corpus import WORD, one_row_per_id, text_or_empty, with_decisions, with_text
 from skypass.operators.joins import lookup_join
 from skypass.sources.scratch import materialize
 
 # A null source is a source like any other, so joins use a key that is never null.
 _SOURCE_KEY = "coalesce(concat('=', source), '') AS source_key"
 _STAKE = "doc_id", "size", "mass"
-_IS_LARGE = "50 * size > source_size"
+_WORD_END = r"(?<=[^\x20\x09-\x0D])[\x20\x09-\x0D]"
 
 
 def cycling_weights(docs: DataFrame, cycle: tuple[float, ...] = (1, 2, 3)) -> DataFrame:
@@ -69,55 +67,57 @@ def _duel(state: Column, challenger: Column) -> Column:
     return F.when(holder_gains, outcome(holder, challenger)).otherwise(outcome(challenger, holder))
 
 
-def _play_level(stakes: DataFrame, level: int, seed: int) -> DataFrame:
-    """Run the duels of each node of the tree, in random order: its last ``holder`` and the documents made ``full``."""
+def _draw(purpose: str) -> Column:
+    """A number from 0 to below 1 that depends only on the document and the purpose."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(purpose), "doc_id"), 11) / float(1 << 53)
 
-    def random_bits(purpose: str) -> Column:
-        return F.xxhash64(F.lit(f"{purpose}/{seed}/{level}"), "doc_id")
 
-    draw = F.shiftrightunsigned(random_bits("draw"), 11) / float(1 << 53)
-    entrant = F.struct(random_bits("turn").alias("turn"), *_STAKE, draw.alias("draw"))
-    nodes = stakes.groupBy("source_key", "node").agg(F.sort_array(F.collect_list(entrant)).alias("entrants"))
+def _play_level(stakes: DataFrame, level: int, seed: int) -> DataFrame:
+    """Run the duels of each node of the tree, in random order: its last ``holder`` and the documents made ``full``."""
+    turn, draw = (_draw(f"{name}/{seed}/{level}").alias(name) for name in ("turn", "draw"))
+    entrants = F.sort_array(F.collect_list(F.struct(turn, *_STAKE, draw))).alias("entrants")
+    nodes = stakes.groupBy("source_key", "node").agg(entrants)
     first = F.struct(*(F.col("entrants")[0][name].alias(name) for name in _STAKE))
     start = F.struct(first.alias("holder"), F.array().cast("array<bigint>").alias("full"))
     result = F.aggregate(F.slice("entrants", 2, F.size("entrants")), start, _duel)
     return materialize(nodes.select("source_key", "node", F.inline(F.array(result))), "duels")
 
 
-def _rounded_up(stakes: DataFrame, n_leaves: int, fan_in: int, seed: int) -> DataFrame:
-    """The ``doc_id`` of the stakes that end full. The last one of each source is rounded to the nearer end."""
+def _with_extra_words(rated: DataFrame, n_leaves: int, fan_in: int, seed: int, whole_documents: bool) -> DataFrame:
+    """Add the ``extra`` words that each document gives beyond the whole copies in its ``rate``."""
+    leaf = F.pmod(F.xxhash64(F.lit(f"leaf/{seed}"), "doc_id"), F.col("n_leaves"))
+    stakes = rated.withColumns({"node": leaf, "mass": F.expr("size * (rate - floor(rate))")}).where("mass > 0")
     levels = [_play_level(stakes, 0, seed)]
     while fan_in ** (len(levels) - 1) < n_leaves:
         survivors = levels[-1].selectExpr("source_key", f"node div {fan_in} AS node", "holder.*")
         levels.append(_play_level(survivors, len(levels), seed))
-    last = levels[-1].select("holder.*").where("2 * mass >= size").select("doc_id")
-    return reduce(DataFrame.union, (level.select(F.explode("full")) for level in levels), last)
-
-
-def _extra_copies(rated: DataFrame, n_sources: int, n_leaves: int, fan_in: int, seed: int) -> DataFrame:
-    """The ``doc_id`` of the documents whose ``rate`` is rounded up."""
-    stakes = rated.withColumn("fraction", F.expr("rate - floor(rate)")).where("fraction > 0")
-    large = stakes.where(_IS_LARGE).withColumns({"node": F.lit(0), "mass": F.expr("size * fraction")})
-    large_full = _rounded_up(large, 1, fan_in, seed)
 
-    settled = large.join(large_full.withColumn("full", F.lit(True)), "doc_id", "left").groupBy("source_key")
-    settled = settled.agg(F.expr("sum(size) AS large_size"), F.expr("sum(if(full, size, 0)) AS large_taken"))
-    small = stakes.where(~F.expr(_IS_LARGE))
-    small = lookup_join(small, settled, ["source_key"], salt=["doc_id"], how="left", lookup_rows=n_sources)
-    fraction = F.expr("coalesce((fraction * source_size - large_taken) / (source_size - large_size), fraction)")
-    leaf = F.pmod(F.xxhash64(F.lit(f"leaf/{seed}"), "doc_id"), F.col("n_leaves"))
-    small = small.withColumns({"node": leaf, "mass": F.col("size") * clamp(fraction, 0.0, 1.0)})
+    grain = F.col("size") if whole_documents else F.lit(1)
+    rest = F.least(grain * F.floor(F.col("mass") / grain + _draw(f"rest/{seed}")), "size")
+    last = levels[-1].select("holder.*").select("doc_id", rest.alias("rest"))
+    full = (level.select(F.explode("full"), F.lit(None)) for level in levels)
     # Spark's estimate ignores the rows that the lists of winners unfold into, and it would broadcast them unchecked.
-    return large_full.union(_rounded_up(small, n_leaves, fan_in, seed)).hint("merge")
+    winners = reduce(DataFrame.union, full, last).withColumn("won", F.lit(True)).hint("merge")
+    return rated.join(winners, "doc_id", "left").withColumn("extra", F.expr("if(won, coalesce(rest, size), 0)"))
 
 
 def plan_mix(
-    docs: DataFrame, weights: DataFrame, share: float = 1.0, max_copies: int = 3, seed: int = 0, fan_in: int = 128
+    docs: DataFrame,
+    weights: DataFrame,
+    share: float = 1.0,
+    max_copies: int = 3,
+    seed: int = 0,
+    whole_documents: bool = False,
+    fan_in: int = 128,
 ) -> DataFrame:
-    """Per document: ``source``, its ``size`` in words, ``source_size``, the source's ``target``, and ``copies``.
+    """Per document: ``source``, its ``size`` in words, ``source_size``, the source's ``target``, and words ``taken``.
+
+    Those are whole ``copies`` and, for at most one document of a source, a ``part`` of another. With
+    ``whole_documents`` a draw makes that part all or nothing, and a source may miss its target by a document.
 
     ``weights`` has ``source`` and ``weight``; see :func:`source_targets`. A null source counts as one, and a source
-    without a positive weight gets nothing. The same documents and seed give the same mix on any cluster.
+    without a positive weight gets nothing. The same documents and seed give the same mix on any cluster: duels are
+    ordered by a hash of the id, on a tie by the id, and equal texts under different ids are rounded like any others.
 
     Null, empty and blank texts have size 0 and no copies. Texts of any length are counted whole. Rows without an id
     are left out, a repeated id counts once, other columns are ignored, and no rows give no rows.
@@ -139,15 +139,33 @@ def plan_mix(
 
     rated = lookup_join(sized, sources, ["source_key"], salt=["doc_id"], lookup_rows=n_sources)
     rated = rated.withColumn("rate", F.expr("if(size > 0, target / source_size, 0)"))
-    extra = _extra_copies(rated, n_sources, n_leaves or 0, fan_in, seed).withColumn("extra", F.lit(1))
-    copies = F.expr("int(floor(rate)) + coalesce(extra, 0) AS copies")
-    return rated.join(extra, "doc_id", "left").select("doc_id", "source", "size", "source_size", "target", copies)
+    rounded = _with_extra_words(rated, n_leaves or 0, fan_in, seed, whole_documents)
+    taken = "size * floor(rate) + extra AS taken"
+    split = "int(taken div greatest(size, 1)) AS copies", "taken - copies * size AS part"
+    return rounded.selectExpr("doc_id", "source", "size", "source_size", "target", taken, *split)
+
+
+def _first_words(text: Column, n_words: Column) -> Column:
+    """A text that has more words than that, up to the end of the last of them."""
+    rest = F.element_at(F.split(text, F.lit(_WORD_END), n_words.cast("int") + 1), -1)
+    return F.left(text, F.length(text) - F.length(rest) - 1)
 
 
 def mix_sources(
-    docs: DataFrame, weights: DataFrame, share: float = 1.0, max_copies: int = 3, seed: int = 0
+    docs: DataFrame,
+    weights: DataFrame,
+    share: float = 1.0,
+    max_copies: int = 3,
+    seed: int = 0,
+    whole_documents: bool = False,
 ) -> DataFrame:
-    """The documents, with all their columns, each as often as :func:`plan_mix` says. Copies keep their ``doc_id``."""
-    taken = plan_mix(docs, weights, share, max_copies, seed).where("copies > 0").select("doc_id", "copies")
-    joined, plan = with_decisions(one_row_per_id(docs), materialize(taken, "mix"))
-    return joined.withColumn(plan, F.explode(F.sequence(F.lit(1), F.col(plan)["copies"]))).drop(plan)
+    """The documents, with all their columns: a row for each copy and part that :func:`plan_mix` takes.
+
+    Copies keep their ``doc_id``. The words of all rows add up to exactly those of the plan.
+    """
+    taken = plan_mix(docs, weights, share, max_copies, seed, whole_documents).where("taken > 0")
+    joined, plan = with_decisions(one_row_per_id(docs), materialize(taken.select("doc_id", "copies", "part"), "mix"))
+    parts = F.array_remove(F.array(F.col(plan)["part"]), 0)
+    rows = joined.withColumn(plan, F.explode(F.concat(F.array_repeat(F.lit(0), F.col(plan)["copies"]), parts)))
+    text = F.when(F.col(plan) > 0, _first_words(F.col("text"), F.col(plan))).otherwise(F.col("text"))
+    return with_text(rows, text).drop(plan)

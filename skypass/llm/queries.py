@@ -32,7 +32,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the passages of 50 words or more that occur earlier in the corpus, and where they were."""
+    """Each document without the long lines and the 50-word windows that occur earlier, and where they were."""
     docs = read_corpus_table(spark, data_dir, "documents")
     joined, cut = with_decisions(one_row_per_id(docs), passages_by_document(repeated_passages(docs)), "left")
     removed = F.coalesce(F.col(cut)["removed"], F.array())
@@ -98,7 +98,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken of each document by a mix as large as the corpus, in which sources weigh 1, 2 and 3 in turn."""
     docs = read_corpus_table(spark, data_dir, "documents")
     plan = plan_mix(docs, cycling_weights(docs, (1, 2, 3)), share=1.0, max_copies=3)
-    return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies")
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "copies", "part")
 
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:

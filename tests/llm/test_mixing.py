@@ -25,7 +25,7 @@ def weights_of(spark, weights):
     return spark.createDataFrame(list(weights.items()), "source string, weight int")
 
 
-def test_sources_get_their_targets_to_within_half_a_small_document(unfriendly_session, tmp_path):
+def test_sources_get_their_targets_to_the_word(unfriendly_session, tmp_path):
     rng = random.Random(1)
     n_docs = {"": 300, "B": 2, "a": 210, "empty": 3, "hot": 3000, "é": 330, None: 400}
     sources = [source for source, n in n_docs.items() for _ in range(n)]
@@ -41,7 +41,7 @@ def test_sources_get_their_targets_to_within_half_a_small_document(unfriendly_se
     assert sum(targets[source] == 3 * totals[source] for source in n_docs) == 4
     for source, docs in members.items():
         assert set(docs.source_size) == {totals[source]} and docs.target.to_numpy() == pytest.approx(targets[source])
-        assert abs(docs.taken.sum() - targets[source]) <= 10
+        assert abs(docs.taken.sum() - targets[source]) <= 1 and (docs.part > 0).sum() <= 1
         rate = targets[source] / max(totals[source], 1)
         assert set(docs.copies[docs["size"] > 0]) <= {math.floor(rate), math.ceil(rate)}
 
@@ -56,12 +56,25 @@ def test_short_and_long_documents_have_the_same_chance_and_reruns_agree(spark):
     assert by_id(plan_mix(docs, weights, share=0.3, fan_in=16, seed=1), "copies") != copies
 
 
+@pytest.mark.parametrize(("share", "whole_documents"), [(0.4, False), (0.6, True)])
+def test_documents_that_are_most_of_their_source_get_their_share(spark, share, whole_documents):
+    columns = "id AS doc_id", "repeat('w ', if(id < 1000, 500, 7)) AS text", "string(id % 1000) AS source"
+    docs = spark.range(10_000).selectExpr(*columns)
+    plan = plan_mix(docs, cycling_weights(docs, (1,)), share, whole_documents=whole_documents).toPandas()
+    assert (plan.taken / plan["size"]).groupby(plan["size"]).mean().tolist() == pytest.approx([share] * 2, abs=0.04)
+    if whole_documents:
+        assert not plan.part.any()
+    else:
+        assert (plan.groupby("source").taken.sum() - share * 563).abs().max() < 1
+
+
 def test_documents_are_repeated_with_all_their_columns(spark):
-    rows = [(0, "w " * 200_000, "aa", "a"), (1, "two words"), (2, "no weight", "aa", "b"), (3, "", "aa", "a")]
+    rows = [(0, " é\n" + "w " * 199_999, "aa", "a"), (1, "two words"), (2, "no weight", "aa", "b"), (3, "", "aa", "a")]
     docs = with_odd_rows(frame_of(spark, rows))
     mixed = mix_sources(docs, weights_of(spark, {"a": 1, None: 1, "unused": 5}), share=2)
     assert mixed.columns == docs.columns
-    assert sorted(mixed.select("doc_id", "copies").collect()) == [(0, "copies")] * 2 + [(1, "copies")] * 3
+    expected = [(0, " é\nw"), *[rows[0][:2]] * 2, *[rows[1]] * 3]
+    assert sorted(mixed.select("doc_id", "text", "copies").collect()) == [(*row, "copies") for row in expected]
 
 
 def test_no_step_runs_python(spark, sample_dir, monkeypatch, capsys):
