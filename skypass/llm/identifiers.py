@@ -1,9 +1,15 @@
-"""Identifiers in one text: those that prove their kind by their form, and others that only look like identifiers."""
+"""Identifiers in one text: those that prove their kind by their form, and candidates that only a context can prove.
+
+A candidate looks like an identifier, or has the shape of a caller's seed, or fills the slot of a confident pattern.
+"""
 
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
-from itertools import accumulate
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from itertools import accumulate, groupby
+
+# Kind (None for a candidate), start, end, value and context patterns.
+Mention = tuple[str | None, int, int, str, list[str]]
 
 # The usual patterns, written so that a failed match is not tried again from every character of a long run.
 _FORMS = {
@@ -17,12 +23,14 @@ KINDS = tuple(_FORMS)
 _AT_SIGN = re.compile(r"@|\[at\]|\(at\)")
 _DIGIT = re.compile("[0-9]")
 
-# Groups of digits, or a word with any parts that hang on to it without a space.
-_LOOKALIKE = re.compile(
-    r"[+(]?[0-9]++(?:[ ()./-]{1,2}[0-9]++)++(?![\w@])|\w++(?:(?:[.:@+/-]{1,2}|[\[(](?:at|dot)[\])])\w++)*+"
-)
+# Groups of digits or a word, with any parts that hang on without a space. No branch fails after a long run.
+_HANGERS_ON = r"(?:(?:[.:@+/-]{1,2}|[\[(](?:at|dot)[\])])\w++)*+"
+_LOOKALIKE = re.compile(r"(?:[+(]?[0-9]++(?:[ ()./-]{1,2}[0-9]++(?![\w@]))++|\w++)" + _HANGERS_ON)
 _LEAST_LENGTH, _LEAST_DIGITS = 6, 4
 
+# What may fill a slot: a few capitalised words, or any one word.
+_FILLER = r"[A-ZÀ-Þ][\w'-]*+(?: [A-ZÀ-Þ][\w'-]*+){1,3}|[@#+]?\w++" + _HANGERS_ON
+
 _CONTEXT_TOKEN = re.compile(r"\w+|[^\w\s]+")
 _CONTEXT_CHARS = 48
 
@@ -58,15 +66,35 @@ def proven_spans(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda span: span[1])
 
 
-def lookalike_spans(text: str, proven: list[tuple[str, int, int]]) -> Iterator[tuple[int, int]]:
-    """Start and end of the strings with several digits or an at sign that overlap no proven span."""
-    starts, reached = [span[1] for span in proven], list(accumulate((span[2] for span in proven), max, initial=0))
-    for match in _LOOKALIKE.finditer(text):
-        value = match[0]
-        if len(value) < _LEAST_LENGTH or value.isalpha() or reached[bisect_left(starts, match.end())] > match.start():
-            continue
-        if len(_digits(value)) >= _LEAST_DIGITS or _AT_SIGN.search(value):
-            yield match.span()
+def _clear_of(taken: Iterable[Sequence], spans: Iterable[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The spans that overlap none of those ``taken``, each of which has its kind before its start and end."""
+    taken = sorted(span[1:3] for span in taken)
+    starts, reached = [start for start, _ in taken], list(accumulate((end for _, end in taken), max, initial=0))
+    return ((start, end) for start, end in spans if reached[bisect_left(starts, end)] <= start)
+
+
+def _lookalike_spans(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of the strings with several digits or an at sign."""
+    if _DIGIT.search(text) or _AT_SIGN.search(text):
+        for match in _LOOKALIKE.finditer(text):
+            value = match[0]
+            if len(value) >= _LEAST_LENGTH and not value.isalpha():
+                if len(_digits(value)) >= _LEAST_DIGITS or _AT_SIGN.search(value):
+                    yield match.span()
+
+
+def _classes(text: str) -> str:
+    """The text with ``A`` for every capital, ``a`` for every other letter and ``0`` for every digit."""
+    letters = filter(str.isalnum, set(text))
+    return text.translate({ord(c): "A" if c.isupper() else "a" if c.isalpha() else "0" for c in letters})
+
+
+def shape_of(value: str) -> str | None:
+    """A pattern over character classes for the strings built like a value; None if it is a candidate anyway."""
+    if not value or (0, len(value)) in _lookalike_spans(value):
+        return None
+    runs = (f"{c}++" if c in "Aa0" else re.escape("".join(run)) for c, run in groupby(_classes(value)))
+    return f"(?<![Aa0])(?=({''.join(runs)})(?![Aa0]))"
 
 
 def context_patterns(text: str, start: int, end: int) -> list[str]:
@@ -81,10 +109,29 @@ def context_patterns(text: str, start: int, end: int) -> list[str]:
     return [" ".join(around[first:last]) for first, last in ((0, 4), (1, 4), (2, 5), (3, 6))]
 
 
-def mentions(text: str) -> list[tuple[str | None, int, int, str, list[str]]]:
-    """Kind (None for a lookalike), start, end, value and context patterns of each identifier in the text."""
-    if not _DIGIT.search(text) and not any(sign in text for sign in ("@", "[at]", "(at)")):
-        return []
-    proven = proven_spans(text)
-    spans = [*proven, *((None, *span) for span in lookalike_spans(text, proven))]
+def mentions(text: str, shapes: Sequence[re.Pattern] = ()) -> list[Mention]:
+    """The proven identifiers in a text, and the other strings that look like one or have one of the shapes."""
+    proven = proven_spans(text) if "@" in text or _DIGIT.search(text) else []
+    classes = _classes(text) if shapes else ""
+    candidates = {*_lookalike_spans(text), *(match.span(1) for shape in shapes for match in shape.finditer(classes))}
+    spans = [*proven, *((None, *span) for span in _clear_of(proven, sorted(candidates)))]
     return [(kind, start, end, text[start:end], context_patterns(text, start, end)) for kind, start, end in spans]
+
+
+class Slots:
+    """Finds whatever follows the opening words of some patterns and fits their slot, however it looks."""
+
+    def __init__(self, patterns: Collection[str]):
+        self._patterns = frozenset(patterns)
+        openings = {tokens[tokens.index("_") - 1] for tokens in map(str.split, patterns) if tokens[0] != "_"}
+        cues = (r"\A\s*+" if token == "^" else re.escape(token).replace("0", "[0-9]") + r"\s++" for token in openings)
+        self._fillers = re.compile(f"(?i:{'|'.join(sorted(cues)) or '(?!)'})(?=({_FILLER}))")
+
+    def further_mentions(self, text: str, shapes: Sequence[re.Pattern] = ()) -> list[Mention]:
+        """The fillers that are neither among a text's :func:`mentions` nor overlap something like an identifier."""
+        found = {match.span(1): context_patterns(text, *match.span(1)) for match in self._fillers.finditer(text)}
+        fitting = [span for span, patterns in found.items() if not self._patterns.isdisjoint(patterns)]
+        if not fitting:
+            return []
+        fresh = set(_clear_of(mentions(text), fitting)) - {mention[1:3] for mention in mentions(text, shapes)}
+        return [(None, start, end, text[start:end], found[start, end]) for start, end in sorted(fresh)]

@@ -4,20 +4,30 @@ The seeds are the e-mail addresses, IP addresses, card numbers and phone numbers
 and any values that the caller knows. Every identifier-like string is an instance, linked to the lexical patterns that
 it occurs in. Patterns are scored by their known instances, and unknown instances by their confident patterns, in turn.
 So "call me on _" learns to find phone numbers without a country code, which no seed rule accepts.
+
+If any pattern proves confident, the texts are read again for whatever else fills its slot, such as a name or a short
+number. Those fillers join the graph, which is then scored anew: a slot that mostly holds ordinary words finds nothing.
 """
 
+import math
+import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skypass.llm.corpus import describe_texts, one_row_per_id
-from skypass.llm.identifiers import KINDS, mentions
+from skypass.llm.identifiers import KINDS, Mention, Slots, mentions, shape_of
 from skypass.operators.joins import lookup_join
 from skypass.sources.scratch import materialize
 
 _MENTIONS = "mentions array<struct<kind: string, start: int, end: int, value: string, patterns: array<string>>>"
 
+# What every task is given at once.
+_MOST_SHAPES, _PATTERNS_PER_PASS = 1_000, 100_000
+
 
 @dataclass(frozen=True)
 class Bootstrap:
@@ -82,27 +92,59 @@ def bootstrap(graph: DataFrame, seeds: DataFrame, settings: Bootstrap) -> DataFr
     return known
 
 
+def _seed_shapes(seeds: DataFrame) -> list[re.Pattern]:
+    values = seeds.selectExpr("0 AS doc_id", "value AS text")
+    shapes = describe_texts(values, lambda value: (shape_of(value.decode(errors="replace")),), "shape string")
+    shapes = shapes.select("shape").dropna().distinct().limit(_MOST_SHAPES + 1).toArrow()["shape"].to_pylist()
+    if len(shapes) > _MOST_SHAPES:
+        raise ValueError(f"the seeds have more than {_MOST_SHAPES} shapes; search for them in several runs")
+    return list(map(re.compile, shapes))
+
+
+def _mention_rows(docs: DataFrame, find: Callable[[str], list[Mention]]) -> DataFrame:
+    """One row per mention, and one with nulls for each document without any."""
+    found = describe_texts(docs, lambda text: (find(text.decode(errors="replace")),), _MENTIONS)
+    found = found.select("doc_id", F.inline_outer("mentions"))
+    return materialize(found.select("doc_id", "kind", "start", "end", "patterns", _instance()), "mentions")
+
+
+def _graph(found: DataFrame) -> DataFrame:
+    return materialize(found.select("instance", F.explode("patterns").alias("pattern")).distinct(), "pattern-graph")
+
+
+def _slot_fillers(docs: DataFrame, patterns: DataFrame, shapes: list[re.Pattern]) -> Iterator[DataFrame]:
+    """The further mentions in the patterns' slots, from as many passes as it takes to hand out all patterns."""
+    patterns = materialize(patterns.select("pattern"), "slots")
+    n_passes = math.ceil(patterns.count() / _PATTERNS_PER_PASS)
+    for number in range(n_passes):
+        slots = Slots(patterns.where(F.pmod(F.hash("pattern"), n_passes) == number).toArrow()["pattern"].to_pylist())
+        yield _mention_rows(docs, partial(slots.further_mentions, shapes=shapes)).where("start IS NOT NULL")
+
+
 def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, settings: Bootstrap | None = None) -> DataFrame:
     """``doc_id`` and the ``spans`` of every document, by start and then kind.
 
     A span has ``kind``, ``start`` and ``end`` (characters, end excluded), ``confidence``, and ``proven``, which tells
     those found by their form from those that bootstrapping added. ``seeds`` may list further ``value`` and ``kind``
-    pairs, also of new kinds such as staff numbers; a value needs six characters and four digits or an at sign.
+    pairs of any form, such as names, handles or staff numbers.
 
     Null and empty texts have no spans. Texts of any length are searched whole, in linear time. Rows without an id are
     left out, a repeated id counts once, other columns are ignored, and no rows give no rows. A value that many
     documents repeat supports a pattern only once.
     """
-    found = describe_texts(one_row_per_id(docs), lambda text: (mentions(text.decode(errors="replace")),), _MENTIONS)
-    found = found.select("doc_id", F.inline_outer("mentions"))
-    found = materialize(found.select("doc_id", "kind", "start", "end", "patterns", _instance()), "mentions")
+    docs, settings = one_row_per_id(docs), settings or Bootstrap()
+    shapes = [] if seeds is None else _seed_shapes(seeds)
+    found = _mention_rows(docs, partial(mentions, shapes=shapes))
 
-    graph = materialize(found.select("instance", F.explode("patterns").alias("pattern")).distinct(), "pattern-graph")
     proven = found.select("instance", "kind")
     given = proven if seeds is None else proven.union(seeds.dropna(subset="value").select(_instance(), "kind"))
     given = materialize(_likeliest_kind(given.dropna().withColumn("confidence", F.lit(1.0))), "seeds")
-    known = bootstrap(graph, given, settings or Bootstrap()).withColumnRenamed("kind", "learned_kind")
+    known = bootstrap(graph := _graph(found), given, settings)
+    if fillers := list(_slot_fillers(docs, confident_patterns(graph, known, settings), shapes)):
+        found = found.union(reduce(DataFrame.union, fillers).distinct())
+        known = bootstrap(_graph(found), given, settings)
 
+    known = known.withColumnRenamed("kind", "learned_kind")
     spans = lookup_join(found.drop("patterns"), known, ["instance"], salt=["doc_id", "start"], how="left")
     kind = F.coalesce("kind", "learned_kind")
     span = F.struct(kind.alias("kind"), "start", "end", "confidence", F.col("kind").isNotNull().alias("proven"))

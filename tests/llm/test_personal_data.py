@@ -1,13 +1,17 @@
 """Personal data. Every address, number and name here is made up for the tests."""
 
 import hashlib
+import math
+import random
 import re
+from collections import defaultdict
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from skypass.llm.identifiers import mentions, proven_spans
-from skypass.llm.personal_data import Bootstrap, find_personal_data
+from skypass.llm.personal_data import Bootstrap, bootstrap, find_personal_data
 from skypass.llm.queries import personal_data_spans
 from tests.llm.corpora import Writer, by_id, document_rows, documents_of, with_odd_rows, write_corpus
 
@@ -43,6 +47,7 @@ def test_linear_patterns_find_what_the_plain_ones_do(text):
 def test_long_runs_take_linear_time():
     for run in ("a", "1", "+1", "a.", "1-"):
         assert not any(kind for kind, *_ in mentions(f"@ {run * 200_000}x"))
+    assert [mention[:3] for mention in mentions("1 " * 500_000 + "1x")] == [(None, 0, 999_999)]
     assert proven_spans("a" * 500_000 + " @ " + "9" * 500_000 + ".1.1.1 " + "0" * 5000 + ".1.1.1")[0][0] == "ip"
 
 
@@ -88,5 +93,44 @@ def test_a_callers_seeds_teach_a_new_kind(spark):
     assert learned_values(documents_of(spark, texts), texts, seeds) == dict.fromkeys(numbers, "staff")
 
 
+def test_seeded_names_teach_a_pattern_that_captures_whatever_fills_its_slot(spark):
+    known = [f"{first} {last}" for first in ("Ada", "Bo", "Émile", "Kim") for last in ("Vale", "Orm", "Tull", "Ash")]
+    unseen = ["Io Wren", "Jean-Luc Van Oost", "@wren", "tully"]
+    texts = [f"Dear Doctor {name}, {chr(0x4E00 + k)}" for k, name in enumerate(known + unseen)]
+    # This slot mostly holds ordinary words, and these capitals have no telling context.
+    texts += [f"we spoke of {topic}; {chr(0x5E00 + k)}" for k, topic in enumerate(known + Writer().words(200))]
+    texts += ["The Green Door is open."]
+    seeds = spark.createDataFrame([(name, "name") for name in known], "value string, kind string")
+    assert learned_values(documents_of(spark, texts), texts, seeds) == dict.fromkeys(known + unseen, "name")
+
+
+def plain_bootstrap(links, known, rules):
+    for _ in range(rules.max_iterations):
+        doubts = defaultdict(lambda: 1.0)
+        for instances in links.values():
+            by_kind = defaultdict(list)
+            for kind, confidence in filter(None, map(known.get, instances)):
+                by_kind[kind].append(confidence)
+            total = sum(1 if instance in known else rules.unknown_weight for instance in instances)
+            evidence, support, kind = max(((math.fsum(c), len(c), k) for k, c in by_kind.items()), default=(0, 0, ""))
+            if support >= rules.min_support and evidence / (total + 1) >= rules.min_confidence:
+                for instance in instances:
+                    doubts[instance, kind] *= 1 - evidence / (total + 1)
+        best_last = sorted(((doubt, kind, instance) for (instance, kind), doubt in doubts.items()), reverse=True)
+        known = {instance: (kind, 1 - doubt) for doubt, kind, instance in best_last} | known
+    return known
+
+
+def test_graph_scores_equal_a_plain_version(spark):
+    rng, rules = random.Random(3), Bootstrap(min_support=3, min_confidence=0.47, max_iterations=2)
+    links = {f"p{k}": {(5 * k + rng.randrange(40)) % 300 for _ in range(rng.randrange(4, 14))} for k in range(60)}
+    seeds = {instance: ("abc"[instance // 100], 1.0) for instance in rng.sample(range(300), 90)}
+    graph = spark.createDataFrame([(i, p) for p in links for i in links[p]], "instance bigint, pattern string")
+    given = spark.createDataFrame([(i, *seed) for i, seed in seeds.items()], ["instance", "kind", "confidence"])
+    expected = plain_bootstrap(links, seeds, rules)
+    found = {i: (kind, pytest.approx(confidence)) for i, kind, confidence in bootstrap(graph, given, rules).collect()}
+    assert len(expected) > 150 and found == expected
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     assert personal_data_spans(spark, write_corpus(tmp_path)).isEmpty()
