@@ -1,72 +1,85 @@
 """Matching every run of neighbouring sentences against licence templates, within a line or across lines.
 
-This finds a licence that fills only part of a line, or that follows another one without a gap.
+A licence is usually a small part of a document, may fill only part of a line, and may follow another without a gap. A
+Dice coefficient of t needs the two bigram sets' sizes to be within a factor (2 - t) / t of each other, so a run meets
+only the templates of about its size, and a text only those of which it has enough bigrams at all.
+
+One word can turn a wording into another licence, or into none, and hardly lower the coefficient. So a run must also
+have its template's keywords, and no negation or qualifier of its own.
 """
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter, OrderedDict, defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import chain, groupby, pairwise
 
-from skypass.llm.license_templates import Template
-
-SENTENCE_BREAK = r"[.!?]\s+"
+from skypass.llm.license_templates import QUALIFIERS, Template
 
-_BREAK = re.compile(SENTENCE_BREAK, re.ASCII)
+_SENTENCE_BREAK = re.compile(r"[.!?]\s+", re.ASCII)
 _WORD = re.compile(r"[^\W_]+")
-
-
-def size_ratio(min_dice: float) -> float:
-    """The factor by which the sizes of two sets with that Dice coefficient can differ."""
-    return (2 - min_dice) / min_dice + 1e-9
+_TELLING_WORDS = frozenset({"not", "never", "no", "neither", "nor", "cannot", *QUALIFIERS})
 
 
 def _words(text: str) -> list[str]:
-    return _WORD.findall(text.lower().replace("licenc", "licens"))
+    """Lower-cased runs of letters and digits, which leaves out punctuation and comment marks, in one spelling."""
+    return _WORD.findall(text.lower().replace("licenc", "licens").replace("n't", " not").replace("n’t", " not"))
 
 
 class RunMatcher:
     """Finds the runs of sentences whose bigrams have a Dice coefficient of ``min_dice`` or more with a template's."""
 
     def __init__(self, templates: Sequence[Template], min_dice: float):
-        self._min_dice, self._ratio = min_dice, size_ratio(min_dice)
-        self._licenses, self._sizes, self._users = [], [], defaultdict(list)
-        for number, (license, text) in enumerate(templates):
-            wording = set(pairwise(_words(text)))
-            self._licenses.append(license)
-            self._sizes.append(len(wording))
+        if not 0 < min_dice <= 1 or not templates:
+            raise ValueError("there must be templates, and min_dice must be above 0 and at most 1")
+        self._min_dice, self._ratio = min_dice, (2 - min_dice) / min_dice + 1e-9
+        self._licenses = [template.license for template in templates]
+        self._keywords = [set(_words(template.keywords)) for template in templates]
+        self._wordings = [set(pairwise(_words(template.text))) for template in templates]
+        self._sizes, self._users = list(map(len, self._wordings)), defaultdict(list)
+        for number, wording in enumerate(self._wordings):
             for bigram in wording:
                 self._users[bigram].append(number)
 
     def _possible(self, text: str) -> list[int]:
-        """The templates of which the text as a whole has enough bigrams."""
+        """The templates of which the text as a whole has enough bigrams, smallest first."""
         known = set(filter(self._users.__contains__, pairwise(_words(text))))
         shared = Counter(chain.from_iterable(map(self._users.get, known)))
-        return [number for number, count in shared.items() if count * self._ratio >= self._sizes[number]]
+        return sorted((k for k, n in shared.items() if n * self._ratio >= self._sizes[k]), key=self._sizes.__getitem__)
+
+    def _says_the_same(self, run: list[tuple[str, str]], number: int) -> bool:
+        own_words = (word for word, _ in set(run) - self._wordings[number])
+        return _TELLING_WORDS.isdisjoint(own_words) and self._keywords[number].issubset(chain.from_iterable(run))
+
+    def _best(self, run: list[tuple[str, str]], shared: Counter, possible: list[int]) -> tuple[float, str] | None:
+        """The negated coefficient and the licence of the best template that a run's distinct bigrams match."""
+        smallest = bisect_left(possible, len(run) / self._ratio, key=self._sizes.__getitem__)
+        largest = bisect_right(possible, len(run) * self._ratio, key=self._sizes.__getitem__)
+        scores = ((2 * shared[k] / (len(run) + self._sizes[k]), k) for k in possible[smallest:largest])
+        matching = ((dice, k) for dice, k in scores if dice >= self._min_dice and self._says_the_same(run, k))
+        return min(((-dice, self._licenses[k]) for dice, k in matching), default=None)
 
     def _matching_runs(self, sentences: list[list[str]], possible: list[int]) -> Iterator[tuple[float, int, int, str]]:
         """The negated coefficient, number of sentences, first sentence and best licence of each run that matches.
 
         Bigrams are kept in the order of their last occurrence, so the newest ones are those of the runs that end here.
         """
-        largest = max(self._sizes[number] for number in possible) * self._ratio
+        largest = self._sizes[possible[-1]] * self._ratio
         began_in, previous = OrderedDict(), []
         for last, words in enumerate(sentences):
             for place, bigram in enumerate(pairwise(previous + words)):
                 began_in[bigram] = last - 1 if place < len(previous) else last
                 began_in.move_to_end(bigram)
-            previous, shared, size = words[-1:], Counter(), 0
+            previous, shared, run = words[-1:], Counter(), []
             for first, bigrams in groupby(reversed(began_in), began_in.get):
-                users = [self._users.get(bigram, ()) for bigram in bigrams]
-                if (size := size + len(users)) > largest:
+                run += (added := list(bigrams))
+                if len(run) > largest:
                     break
-                shared.update(chain.from_iterable(users))
-                if shared:
-                    loss, license = min((-2 * shared[k] / (size + self._sizes[k]), self._licenses[k]) for k in possible)
-                    if -loss >= self._min_dice:
-                        yield loss, last - first + 1, first, license
+                shared.update(chain.from_iterable(self._users.get(bigram, ()) for bigram in added))
+                if shared and (best := self._best(run, shared, possible)):
+                    yield best[0], last - first + 1, first, best[1]
 
-    def matches(self, text: str) -> list[tuple[int, int, str, float]]:
+    def __call__(self, text: str) -> list[tuple[int, int, str, float]]:
         """First line, last line, licence and coefficient of each matching run.
 
         A match with a sentence more or less often matches too, so a run goes if better ones hold half of its words.
@@ -75,7 +88,7 @@ class RunMatcher:
             return []
         sentences, line_numbers, offsets = [], [], [0]
         for line_no, line in enumerate(text.split("\n")):
-            for words in filter(None, map(_words, _BREAK.split(line))):
+            for words in filter(None, map(_words, _SENTENCE_BREAK.split(line))):
                 sentences.append(words)
                 line_numbers.append(line_no)
                 offsets.append(offsets[-1] + len(words))
@@ -86,4 +99,4 @@ class RunMatcher:
             if 2 * taken.count(1, start, end) < end - start:
                 taken[start:end] = b"\1" * (end - start)
                 found.append((line_numbers[first], line_numbers[first + length - 1], license, -loss))
-        return found
+        return sorted(found)

@@ -1,15 +1,25 @@
 """The default licence templates: one-line notices, standard file headers and the texts of short public licences."""
 
+from pathlib import Path
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A wording, and the SPDX identifier of the licence that it stands for."""
+    """A wording, the SPDX identifier of the licence that it stands for, and the words that a match must not lack."""
 
     license: str
     text: str
+    keywords: str = ""
 
 
+def read_templates(folder: str | Path) -> tuple[Template, ...]:
+    """Further templates, such as long licences in full, from a local folder of ``<identifier>.txt`` files."""
+    return tuple(Template(file.stem, file.read_text("utf-8")) for file in sorted(Path(folder).glob("*.txt")))
+
+
+# Words that make one licence of a family into another.
+QUALIFIERS = ("affero", "lesser", "nc", "nd", "sa", "noncommercial", "noderivatives", "noderivs", "sharealike")
+
 # How one-line notices usually begin.
 _OPENINGS = (
     "Licensed under",
@@ -37,6 +47,9 @@ _NAMES = (
     ("BSD-2-Clause", "the BSD 2-Clause License"),
     ("BSD-3-Clause", "the BSD 3-Clause License"),
     ("Apache-2.0", "the Apache License, Version 2.0"),
+    ("Apache-2.0", "the Apache License 2.0"),
+    ("BSL-1.0", "the Boost Software License, Version 1.0"),
+    ("EPL-2.0", "the Eclipse Public License 2.0"),
     ("MPL-2.0", "the Mozilla Public License, version 2.0"),
     ("GPL-2.0", "the GNU General Public License, version 2"),
     ("GPL-3.0", "the GNU General Public License, version 3"),
@@ -101,28 +114,75 @@ Unless required by applicable law or agreed to in writing, software distributed
 "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
 language governing permissions and limitations under the License."""
 
-_GPL_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-General Public License as published by the Free Software Foundation, either version {version} of the License, or (at
-your option) any later version.
+# The GNU licences: what their header calls the work, the licence's name and its version.
+_GNU = (
+    ("GPL-2.0", "program", "General", "2"),
+    ("GPL-3.0", "program", "General", "3"),
+    ("LGPL-2.0", "library", "Library General", "2"),
+    ("LGPL-2.0", "library", "Lesser General", "2"),
+    ("LGPL-2.1", "library", "Lesser General", "2.1"),
+    ("LGPL-3.0", "program", "Lesser General", "3"),
+    ("AGPL-3.0", "program", "Affero General", "3"),
+)
 
-This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
-warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details.
+_GNU_HEADER = """This {0} is free software: you can redistribute it and/or modify it under the terms of the GNU {1}
+Public License as published by the Free Software Foundation, either version {2} of the License, or (at your option) any
+later version.
 
-You should have received a copy of the GNU General Public License along with this program."""
+This {0} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty
+of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {1} Public License for more details.
+
+You should have received a copy of the GNU {1} Public License along with this {0}{3}."""
+
+_GNU_ENDINGS = "", "; if not, write to the Free Software Foundation", "; if not, see <https://www.gnu.org/licenses/>"
 
 _MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
 MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 
+_ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be
+held liable for any damages arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it
+and redistribute it freely, subject to the following restrictions:
+
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the original software. If
+you use this software in a product, an acknowledgment in the product documentation would be appreciated but is not
+required.
+
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the original
+software.
+
+3. This notice may not be removed or altered from any source distribution."""
+
+_UNLICENSE = """This is free and unencumbered software released into the public domain.
+
+Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or
+as a compiled binary, for any purpose, commercial or non-commercial, and by any means.
+
+In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any and all copyright
+interest in the software to the public domain. We make this dedication for the benefit of the public at large and to the
+detriment of our heirs and successors. We intend this dedication to be an overt act of relinquishment in perpetuity of
+all present and future rights to this software under copyright law."""
+
 TEMPLATES = (
     Template("MIT", _MIT),
     Template("ISC", _ISC),
     Template("BSD-2-Clause", _BSD.format(third_clause="")),
-    Template("BSD-3-Clause", _BSD.format(third_clause=_BSD_THIRD_CLAUSE)),
-    Template("Apache-2.0", _APACHE_HEADER),
-    Template("GPL-2.0", _GPL_HEADER.format(version=2)),
-    Template("GPL-3.0", _GPL_HEADER.format(version=3)),
-    Template("MPL-2.0", _MPL_HEADER),
+    Template("BSD-3-Clause", _BSD.format(third_clause=_BSD_THIRD_CLAUSE), "endorse"),
+    Template("Apache-2.0", _APACHE_HEADER, "Apache 2.0"),
+    Template("MPL-2.0", _MPL_HEADER, "Mozilla 2.0"),
+    Template("Zlib", _ZLIB),
+    Template("Unlicense", _UNLICENSE),
+    *(
+        Template(license, _GNU_HEADER.format(work, name, version, ending), f"{name} {version}")
+        for ending in _GNU_ENDINGS
+        for license, work, name, version in _GNU
+    ),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
-    *(Template(license, f"{opening} {name}.") for license, name in _NAMES for opening in _OPENINGS),
-    *(Template(license, f"SPDX-License-Identifier: {license}") for license in dict(_NAMES)),
+    *(
+        Template(license, f"{opening} {name}.", name.removeprefix("the ").removeprefix("a ").replace("License", ""))
+        for license, name in _NAMES
+        for opening in _OPENINGS
+    ),
+    *(Template(license, f"SPDX-License-Identifier: {license}", license) for license in dict(_NAMES)),
 )

@@ -1,123 +1,31 @@
 """Finding licences by the Dice coefficient between the word bigrams of a stretch of text and those of a template.
 
-A licence is usually a small part of a document, so the stretches compared are sentences, lines, paragraphs and blocks
-of paragraphs in which the templates' wording prevails. A coefficient of t needs the two bigram sets' sizes to be within
-a factor (2 - t) / t of each other, so a stretch meets only the templates of about its size. Only text with such wording
-is shuffled. All other runs of neighbouring sentences are compared by :mod:`skypass.llm.license_runs`.
+Every task holds the templates and reads its texts once (:mod:`skypass.llm.license_runs`). Nothing is shuffled.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skypass.llm.corpus import describe_texts, one_row_per_id
-from skypass.llm.license_runs import SENTENCE_BREAK, RunMatcher, size_ratio
+from skypass.llm.license_runs import RunMatcher
 from skypass.llm.license_templates import TEMPLATES, Template
-from skypass.operators.joins import lookup_join
-from skypass.sources.scratch import materialize
 
-# How far apart two neighbouring lines of one stretch may be: single lines, paragraphs, and blocks of paragraphs.
-_LINE_STEPS = [0, 1, 4]
-
-_PLACE = "doc_id", "first_line", "last_line"
-_RUNS = "runs array<struct<first_line int, last_line int, license string, dice double>>"
-
-
-def _words(text: Column) -> Column:
-    """Lower-cased runs of letters and digits, which leaves out punctuation and comment marks, in one spelling."""
-    normalised = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
-    return F.regexp_extract_all(normalised, F.lit(r"[\p{L}\p{N}]+"), 0)
-
-
-def _with_bigrams(df: DataFrame, words: Column) -> DataFrame:
-    """Add ``words`` and the set of their ``bigrams``, hashed. Generators keep later filters from making them again."""
-    df = df.withColumn("words", F.explode(F.array(words)))
-    n_pairs = F.greatest(F.size("words") - 1, F.lit(0))
-    pairs = F.zip_with(F.slice("words", 1, n_pairs), F.slice("words", 2, n_pairs), lambda a, b: F.xxhash64(a, b))
-    return df.withColumn("bigrams", F.explode(F.array(F.array_distinct(pairs)))).where("size(bigrams) > 0")
-
-
-def _size_band(size: Column) -> Column:
-    return F.floor(F.log2(size))
-
-
-def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
-    table = spark.createDataFrame(list(templates), "license string, text string")
-    wordings = _with_bigrams(table, _words(F.col("text"))).selectExpr("license", "bigrams AS wording")
-    return materialize(wordings, "wordings")
-
-
-def _stretches(docs: DataFrame, wordings: DataFrame, least_share: float) -> DataFrame:
-    """Sentences, and runs of lines, in each of which at least that share of the bigrams occurs in some template.
-
-    ``part_no`` counts a line's sentences from 1, and is 0 for whole lines.
-    """
-    (known,) = wordings.select(F.explode("wording").alias("bigram")).agg(F.collect_set("bigram")).first()
-    n_known = F.expr(f"size(filter(bigrams, bigram -> bigram IN ({', '.join(f'{value}L' for value in known)})))")
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    sentences = F.split("line", SENTENCE_BREAK)
-    parts = F.posexplode(F.array_distinct(F.array_prepend(sentences, F.col("line")))).alias("part_no", "part")
-    lines = _with_bigrams(lines.select("doc_id", "line_no", parts), _words(F.col("part")))
-    lines = lines.where(n_known >= least_share * F.size("bigrams"))
-
-    steps = F.when(F.col("part_no") == 0, F.lit(_LINE_STEPS)).otherwise(F.lit(_LINE_STEPS[:1]))
-    lines = lines.select("doc_id", "line_no", "part_no", "words", F.explode(steps).alias("step"))
-    in_order = Window.partitionBy("doc_id", "part_no", "step").orderBy("line_no")
-    opens = F.col("line_no") - F.lag("line_no").over(in_order) > F.col("step")
-    lines = lines.withColumn("opens", opens).withColumn("stretch", F.count_if("opens").over(in_order))
-    runs = lines.groupBy("doc_id", "part_no", "step", "stretch").agg(
-        F.min("line_no").alias("first_line"),
-        F.max("line_no").alias("last_line"),
-        F.sort_array(F.collect_list(F.struct("line_no", "words"))).alias("lines"),
-    )
-    return _with_bigrams(runs, F.flatten("lines.words")).select(*_PLACE, "part_no", "bigrams")
-
-
-def license_matches(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_dice: float = 0.8) -> DataFrame:
-    """``doc_id``, ``first_line``, ``last_line`` (from 0), ``license`` and ``dice`` of each matching stretch.
-
-    A stretch gets its best template's licence, on a tie the first by name. A line has one row per licence found in it
-    or in runs of its sentences. A run is left out if better ones hold half of it. Templates need at least two words.
-    """
-    if not 0 < min_dice <= 1 or not templates:
-        raise ValueError("there must be templates, and min_dice must be above 0 and at most 1")
-    ratio = size_ratio(min_dice)
-    wordings = _template_table(docs.sparkSession, templates)
-    stretches = _stretches(docs, wordings, min(0.5, 1 / ratio)).withColumn("band", _size_band(F.size("bigrams")))
-
-    smallest, largest = F.size("wording") / ratio, F.size("wording") * ratio
-    wordings = wordings.withColumn("band", F.explode(F.sequence(_size_band(smallest), _size_band(largest))))
-    sizes_fit = F.size("bigrams").between(smallest, largest)
-    candidates = lookup_join(stretches, wordings, ["band"], salt=["doc_id"], condition=sizes_fit)
-
-    dice = 2 * F.size(F.array_intersect("bigrams", "wording")) / (F.size("bigrams") + F.size("wording"))
-    matches = candidates.withColumn("dice", dice).where(F.col("dice") >= min_dice)
-    best = F.min_by("license", F.struct(-F.col("dice"), "license")).alias("license"), F.max("dice").alias("dice")
-    matches = matches.groupBy(*_PLACE, "part_no").agg(*best).drop("part_no")
-
-    matcher = RunMatcher(templates, min_dice)
-    runs = describe_texts(docs, lambda text: (matcher.matches(text.decode(errors="replace")),), _RUNS)
-    return matches.unionByName(runs.select("doc_id", F.inline("runs"))).groupBy(*_PLACE, "license").agg(best[1])
+_MATCHES = "matches array<struct<first_line int, last_line int, license string, dice double>>"
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_dice: float = 0.8) -> DataFrame:
     """Per document, the ``license`` and ``dice`` of its best match, all its ``licenses``, and their ``matches``.
 
+    A match has ``first_line`` and ``last_line`` (from 0), and its best template's licence, on a tie the first by name.
     Of equally good matches the one further up is the best. A document without any, as is one with a null or empty
     text, has nulls and empty lists. Texts of any length are read whole. Rows without an id are left out, a repeated
     id counts once, other columns are ignored, and no rows give no rows.
     """
-    docs = one_row_per_id(docs).select("doc_id", "text")
-    found = (
-        license_matches(docs, templates, min_dice)
-        .groupBy("doc_id")
-        .agg(
-            F.min_by("license", F.struct(-F.col("dice"), "first_line", "last_line")).alias("license"),
-            F.max("dice").alias("dice"),
-            F.sort_array(F.collect_set("license")).alias("licenses"),
-            F.sort_array(F.collect_list(F.struct("first_line", "last_line", "license", "dice"))).alias("matches"),
-        )
+    matcher = RunMatcher(templates, min_dice)
+    found = describe_texts(one_row_per_id(docs), lambda text: (matcher(text.decode(errors="replace")),), _MATCHES)
+    best = F.expr("array_min(transform(matches, m -> struct(-m.dice AS loss, m))).m")
+    return found.withColumn("best", best).selectExpr(
+        "doc_id", "best.license", "best.dice", "sort_array(array_distinct(matches.license)) AS licenses", "matches"
     )
-    lists = {name: F.coalesce(name, F.array()) for name in ("licenses", "matches")}
-    return docs.select("doc_id").join(found, "doc_id", "left").withColumns(lists)
