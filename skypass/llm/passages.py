@@ -88,8 +88,8 @@ def repeated_passages(
     """``doc_id``, ``start``, ``end`` and ``n_words`` of each passage to remove, in characters of the original text.
 
     A ``line`` or ``paragraph`` goes if it occurs earlier: in a document of lower ``rank`` (a number; null ranks last),
-    then of smaller id, or further up in the same one. A stock phrase in otherwise original text stays: the unit, with
-    the repeated ones beside it, must have ``min_words``. With ``min_words=1`` every repeated unit goes.
+    then of smaller id, or further up in the same one. A stock phrase in otherwise original text stays: the unit must
+    have ``min_words``. With ``min_words=1`` every repeated unit goes.
 
     So does every word in a window of ``window_words`` that occurs earlier, whatever the lines and punctuation around
     it; None turns that off. A passage is a longest run of words that go. Case and spacing never matter.
@@ -110,7 +110,7 @@ def repeated_passages(
 
     with temporary_tables(docs.sparkSession) as keep:
         later, earliest = _later_occurrences(keep(ranked(_hashed_spans(texts, unit, window_words)), "spans"), keep)
-        removed = [_merged(later.where("is_unit")).where(F.col("until") - F.col("first") >= min_words)]
+        removed = [later.where(f"is_unit AND until - first >= {min_words}")]
         if window_words:
             doubtful = _sharing_an_anchor(earliest.where("anchor IS NOT NULL"), keep)
             windows = keep(ranked(_hashed_windows(texts, doubtful, window_words, keep)), "windows")

@@ -30,10 +30,8 @@ def plain_passages(texts, min_words, window_words):
         keys, goes = tuple(word[0].casefold() for word in words), []
         for line in text.split("\n"):
             key = keys[len(goes) : len(goes) + len(re.findall(WORD, line))]
-            goes += [key in seen_lines] * len(key)
+            goes += [key in seen_lines and len(key) >= min_words] * len(key)
             seen_lines.add(key)
-        runs = (list(run) for _, run in groupby(goes))
-        goes = [flag and len(run) >= min_words for run in runs for flag in run]
         for k in range(len(keys) - window_words + 1):
             if (window := hash(keys[k : k + window_words])) in seen_windows:
                 goes[k : k + window_words] = [True] * window_words
