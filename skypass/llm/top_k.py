@@ -3,10 +3,13 @@
 Each vector's Euclidean distances to a few dozen pivots are computed once. The largest difference between a query's and
 a candidate's distances is a lower bound on their own distance, and since 2 q·x = |q|² + |x|² - |q - x|², it gives an
 upper bound on their score. Candidates are scored from the highest bound down, until the next bound is below the k-th
-best score. Queries and candidates meet in blocks of a fixed size, and only k rows per query leave each block.
+best score.
+
+Candidates are grouped into blocks by their nearest pivot. A query first searches one block of its own pivot, which
+gives it a score to beat. The ranges of a block's distances bound all of its scores at once, so the query then travels
+only to the blocks that could still hold something as good, and at most k rows per query leave each.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,10 +19,11 @@ from pyspark.sql import functions as F
 
 from skypass.functions.scalars import is_finite
 from skypass.llm.corpus import bounded_sample, one_row_per_id
+from skypass.operators.joins import into_tiles, lookup_join
 from skypass.operators.partitioning import default_partitions
 from skypass.sources.scratch import materialize
 
-_TABLE = "vec_id bigint, vector array<bigint>, distances array<double>"
+_TABLE = "vec_id bigint, vector array<bigint>, distances array<double>, square double, pivot bigint"
 _HITS = "query_id bigint, vec_id bigint, score bigint"
 _LONG = np.iinfo(np.int64)
 _MOST_TASKS = 200_000
@@ -59,14 +63,15 @@ def choose_pivots(vectors: DataFrame, n_pivots: int, sample_rows: int) -> np.nda
 
 
 def pivot_table(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """``vec_id``, ``vector`` and its ``distances`` to the pivots."""
+    """``vec_id``, ``vector``, its ``distances`` to the pivots, its length's ``square`` and the nearest ``pivot``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = _matrix(batch["vector"], pivots.shape[1]).astype(np.float64)
             table = np.stack([_distances_to(points, pivot) for pivot in pivots], axis=1)
             rows = pa.FixedSizeListArray.from_arrays(table.ravel(), len(pivots))
-            yield batch.append_column("distances", rows.cast(pa.list_(pa.float64())))
+            added = rows.cast(pa.list_(pa.float64())), np.square(points).sum(axis=1), table.argmin(axis=1)
+            yield pa.record_batch([*batch.columns, *added], [*batch.schema.names, "distances", "square", "pivot"])
 
     return materialize(vectors.mapInArrow(run, _TABLE), "pivot-table")
 
@@ -96,21 +101,23 @@ def best_in_bound_order(
 def _search_block(queries: pa.Table, candidates: pa.Table, k: int, exclude_self: bool) -> pa.Table:
     candidates = candidates.sort_by("vec_id")
     ids = candidates["vec_id"].to_numpy()
-    both = _matrix(pa.concat_tables([queries, candidates], promote_options="permissive")["vector"])
-    squares = np.square(both, dtype=np.float64).sum(axis=1)
+    rows = pa.concat_tables([queries, candidates], promote_options="permissive")
+    both, squares = _matrix(rows["vector"]), rows["square"].to_numpy()
     if squares.max() >= _LONG.max / 2:
         both = both.astype(object)
     vectors, own_squares = both[len(queries) :], squares[len(queries) :]
     table = np.ascontiguousarray(_matrix(candidates["distances"]).T)
     reach = own_squares + _ROUNDING * (own_squares + table.max(axis=0) ** 2)
 
-    query_ids, hits = queries["vec_id"].to_numpy(), []
-    for query_id, query, square, row in zip(query_ids, both, squares, _matrix(queries["distances"]), strict=False):
+    query_ids, floors, hits = queries["vec_id"].to_numpy(), queries["floor"].to_numpy(), []
+    asked = zip(query_ids, floors, both, squares, _matrix(queries["distances"]), strict=False)
+    for query_id, floor, query, square, row in asked:
         least_distance = np.abs(table - row[:, None]).max(axis=0)
         bounds = (square + _ROUNDING * (square + row.max() ** 2) + reach - least_distance**2) / 2
-        bounds = np.where((ids == query_id) & exclude_self, -np.inf, np.maximum(bounds, -_LONG.max))
+        bounds = np.maximum(bounds, -_LONG.max)
+        bounds[(ids == query_id) & exclude_self | (bounds < floor)] = -np.inf
         best, scores, _ = best_in_bound_order(query, vectors, bounds, k)
-        hits.append(np.stack([np.full(len(best), query_id), ids[best], scores]))
+        hits.append(np.stack([np.full(len(best), query_id), ids[best], scores])[:, scores >= floor])
     return pa.table(list(np.concatenate(hits, axis=1)), names=["query_id", "vec_id", "score"])
 
 
@@ -119,10 +126,28 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return one_row_per_id(vectors, "vec_id").where(F.forall("vector", lambda x: x.isNotNull()))
 
 
-def _in_blocks(table: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-    """Each row in one block of its own side, once for every block of the other side."""
-    blocks = F.explode(F.sequence(F.lit(0), F.lit(n_other - 1).cast("bigint")))
-    return table.withColumn(own, F.pmod(F.xxhash64("vec_id"), n_own)).withColumn(other, blocks)
+def _block_numbers(candidates: DataFrame, n_pivots: int, block_rows: int) -> tuple[Column, int]:
+    """A row's block, which is one of those that its pivot's candidates fill, and the number of all blocks."""
+    counted, n_blocks = candidates.groupBy("pivot").count().toArrow(), np.zeros(n_pivots, np.int64)
+    n_blocks[counted["pivot"].to_numpy()] = -(-counted["count"].to_numpy() // block_rows)
+    first, own = (F.lit(values.tolist())[F.col("pivot")] for values in (n_blocks.cumsum() - n_blocks, n_blocks))
+    return first + F.pmod(F.xxhash64("vec_id"), F.greatest(own, F.lit(1))), int(n_blocks.sum())
+
+
+def promising_blocks(queries: DataFrame, candidates: DataFrame, n_pivots: int, n_blocks: int) -> DataFrame:
+    """``vec_id`` of each query with every ``block``, other than its own, in which a score could reach its ``floor``."""
+    ranges = {
+        name: F.array(*(extreme(F.col("distances")[k]) for k in range(n_pivots)))
+        for name, extreme in (("nearest", F.min), ("farthest", F.max))
+    }
+    blocks = candidates.groupBy("block").agg(F.max("square").alias("longest"), *(v.alias(k) for k, v in ranges.items()))
+    gaps = (f"nearest[{k}] - distances[{k}], distances[{k}] - farthest[{k}]" for k in range(n_pivots))
+    rounding = f"{_ROUNDING} * (square + longest + pow(array_max(distances) + array_max(farthest), 2))"
+    bound = f"greatest((square + longest + {rounding} - pow(greatest(0, {', '.join(gaps)}), 2)) / 2, -{_LONG.max})"
+    offers = queries.withColumn("block", F.expr(f"explode(array_remove(sequence(0L, {n_blocks - 1}), block))"))
+    is_promising, size = F.expr(f"{bound} >= floor"), n_blocks * n_pivots
+    visits = lookup_join(offers, blocks, ["block"], salt=["vec_id"], condition=is_promising, lookup_rows=size)
+    return materialize(visits.select("vec_id", "block"), "visits")
 
 
 def top_k_inner_products(
@@ -150,20 +175,29 @@ def top_k_inner_products(
     pivots = choose_pivots(candidates, n_pivots, pivot_sample_rows)
     queries, candidates = pivot_table(_usable(queries), pivots), pivot_table(candidates, pivots)
 
-    # Four times fewer queries than candidates in a block make a few seconds of work.
-    n_query_blocks = max(math.ceil(4 * queries.count() / block_rows), 1)
-    n_blocks = max(math.ceil(candidates.count() / block_rows), 1)
-    n_tasks = max(min(n_query_blocks * n_blocks, _MOST_TASKS), default_partitions(queries.sparkSession))
-    queries = _in_blocks(queries, "query_block", n_query_blocks, "block", n_blocks)
-    candidates = _in_blocks(candidates, "block", n_blocks, "query_block", n_query_blocks)
-    key = "query_block", "block"
-    queries, candidates = (side.repartition(n_tasks, *key).groupBy(*key) for side in (queries, candidates))
+    block, n_blocks = _block_numbers(candidates, n_pivots, block_rows)
+    queries, candidates = (side.withColumn("block", block) for side in (queries, candidates))
 
-    def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
+    def search_block(asked: pa.Table, offered: pa.Table) -> pa.Table:
         if len(asked) and len(offered):
             return _search_block(asked, offered, k, exclude_self)
         return pa.table([pa.array([], pa.int64())] * 3, names=["query_id", "vec_id", "score"])
 
+    def search(visitors: DataFrame, visits: DataFrame) -> DataFrame:
+        sizes = visits.groupBy("block").count()
+        *sides, key = into_tiles(visitors, candidates, sizes, by=["vec_id"], tile_rows=block_rows)
+        n_tiles = n_blocks + visits.count() // block_rows
+        n_tasks = max(min(n_tiles, _MOST_TASKS), default_partitions(visits.sparkSession))
+        asked, offered = (side.repartition(n_tasks, *key).groupBy(*key) for side in sides)
+        return asked.cogroup(offered).applyInArrow(search_block, _HITS)
+
+    at_home = materialize(search(queries.withColumn("floor", F.lit(-_LONG.max)), queries), "first-hits")
+    floors = at_home.groupBy(F.col("query_id").alias("vec_id"))
+    floors = floors.agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
+    queries = queries.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("floor", F.lit(-_LONG.max)))
+    visits = promising_blocks(queries, candidates, n_pivots, n_blocks)
+    elsewhere = search(queries.drop("block").join(visits.hint("merge"), "vec_id"), visits)
+
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = queries.cogroup(candidates).applyInArrow(search, _HITS).withColumn("rank", rank)
+    ranked = at_home.union(elsewhere).withColumn("rank", rank)
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from skypass.llm.queries import nearest_embeddings
-from skypass.llm.top_k import best_in_bound_order, top_k_inner_products
+from skypass.llm.top_k import best_in_bound_order, promising_blocks, top_k_inner_products
 from tests.llm.corpora import assert_equals_statement, with_odd_rows, write_corpus
 
 LONGEST = 2**63 - 1
@@ -29,6 +29,22 @@ def test_search_in_small_blocks_equals_brute_force(spark, width, largest):
     assert len(found) == len(set(found)) and set(found) == brute_force(queries, rows, 7)
 
 
+def test_clustered_vectors_let_queries_skip_most_blocks(spark, monkeypatch):
+    rng, shares = np.random.default_rng(1), []
+    centres = rng.choice([-100, 100], (16, 24))
+    rows = list(enumerate((centres[rng.integers(16, size=2000)] + rng.integers(-5, 6, (2000, 24))).tolist()))
+
+    def counted(queries, candidates, n_pivots, n_blocks):
+        visits = promising_blocks(queries, candidates, n_pivots, n_blocks)
+        shares.append(visits.count() / queries.count() / n_blocks)
+        return visits
+
+    monkeypatch.setattr("skypass.llm.top_k.promising_blocks", counted)
+    vectors = spark.createDataFrame(rows, "vec_id bigint, vector array<bigint>")
+    found = top_k_inner_products(vectors.where("vec_id % 50 = 0"), vectors, 5, block_rows=50).collect()
+    assert set(found) == brute_force(rows[::50], rows, 5) and shares[0] < 0.1
+
+
 def test_tight_bounds_stop_the_search_early_but_not_before_a_tie():
     vectors = np.array([[5]] * 50 + [[1]] * 10_000)
     best, scores, n_scored = best_in_bound_order(np.array([2]), vectors, 2.0 * vectors[:, 0], 3)
