@@ -19,12 +19,12 @@ from skypass.operators.timeline import with_greatest_so_far
 
 OBJECT_KEY = ("object_id",)
 
-_PRECEDENCE = ("epoch", "received_at", "set_id")
+PRECEDENCE = ("epoch", "received_at", "set_id")
 
 
 def ranked(columns: Sequence[str] = ()) -> Column:
     """A struct of the given columns that sorts newer sets after older ones."""
-    return F.struct(*dict.fromkeys([*_PRECEDENCE, *columns]))
+    return F.struct(*dict.fromkeys([*PRECEDENCE, *columns]))
 
 
 def object_sets(sets: DataFrame) -> DataFrame:

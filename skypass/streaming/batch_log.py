@@ -19,6 +19,9 @@ log = logging.getLogger(__name__)
 
 _FIELDS = "batch_no bigint, started_at timestamp, n_read bigint, n_late bigint, observed map<string, bigint>"
 
+# Named counts by batch number.
+BatchCounts = dict[int, dict[str, int]]
+
 
 class BatchLogger(StreamingQueryListener):
     """Stores one small file per batch of the query that bears its ``query_name``, until that has ``ended``.
@@ -27,9 +30,10 @@ class BatchLogger(StreamingQueryListener):
     job's totals. Only a process that is killed between a commit and its report leaves a gap in the numbers.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, own_counts: BatchCounts):
         self.query_name, self.ended = f"skypass-{uuid.uuid4().hex}", threading.Event()
         self._streams, self._folder, self._run_id = spark.streams, Folder(spark, path), None
+        self._own_counts = own_counts
 
     def onQueryStarted(self, event: QueryStartedEvent) -> None:
         if event.name == self.query_name:
@@ -39,12 +43,13 @@ class BatchLogger(StreamingQueryListener):
         report, name = json.loads(event.progress.json), f"{event.progress.batchId}.json"
         if report["name"] != self.query_name or "addBatch" not in report["durationMs"] or self._folder.has(name):
             return
+        observed = [*report.get("observedMetrics", {}).values(), self._own_counts.pop(report["batchId"], {})]
         entry = {
             "batch_no": report["batchId"],
             "started_at": report["timestamp"],
             "n_read": report["numInputRows"],
             "n_late": sum(operator["numRowsDroppedByWatermark"] for operator in report["stateOperators"]),
-            "observed": {key: n for group in report.get("observedMetrics", {}).values() for key, n in group.items()},
+            "observed": {key: n for group in observed for key, n in group.items()},
         }
         self._folder.publish_json(name, entry)
         if entry["n_late"]:

@@ -22,14 +22,20 @@ from skypass.operators.fixes import (
 from skypass.operators.geodesy import with_geodetic
 from skypass.operators.partitioning import spread
 from skypass.operators.regions import in_each_region, with_inside_flag
+from skypass.operators.timeline import with_neighbours
+from skypass.operators.versions import PRECEDENCE, with_version_known
 from skypass.sources.daily import append_new_rows, read_days
 from skypass.streaming.feeds import by_measuring_time, time_at, timely_fixes, timely_or_heartbeat, with_clock
 from skypass.streaming.job import StreamJob, append_to_table, checkpointed
-from skypass.streaming.ordering import changes_of_side, in_clock_order, with_known_set
+from skypass.streaming.ordering import Step, in_clock_order
 
 # Spark merges each task's fixes into partial sessions before it shuffles them by object.
 _MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
+_EVENT_FIELDS = "fix_id bigint, object_id bigint, ts timestamp, event string, prev_ts timestamp"
+_ALERT_FIELDS = "fix_id bigint, object_id bigint, ts timestamp, set_id bigint, miss_km double"
+_VERSION = tuple(dict.fromkeys([*PRECEDENCE, *ELEMENTS]))
+
 
 def ingest_fixes(fixes: DataFrame, output: str) -> StreamJob:
     """Store each fix once: sound ones with their subpoint in ``output/fixes``, the rest in ``output/quarantine``.
@@ -89,52 +95,51 @@ def collect_arcs(fixes: DataFrame, output: str, silence: str = "300 seconds") ->
     return replace(append_to_table(arcs.drop("session_window"), output, "arcs"), settings=_MERGE_SESSIONS_EARLY)
 
 
+def _changes_of_side(due: DataFrame, earlier: DataFrame) -> DataFrame:
+    fixes = due.withColumn("is_due", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
+    return (
+        with_neighbours(fixes, "object_id", ["ts", "fix_id"], ["inside"])
+        .where("is_due AND inside != coalesce(previous.inside, false)")
+        .selectExpr("fix_id", "object_id", "ts", "if(inside, 'enter', 'exit') AS event", "previous.ts AS prev_ts")
+    )
+
+
 def detect_crossings(fixes: DataFrame, boxes: DataFrame, output: str) -> StreamJob:
     """Append an event to ``output/events`` whenever an object enters or leaves the boxes. Objects start outside.
 
-    A fix is judged once no earlier one can still arrive. The state is each object's last fix and those still waiting.
+    A fix is judged once no earlier one can still arrive. The job keeps each object's last fix and those still waiting.
+    A busy object's fixes are spread over all tasks while they wait, and compared within short buckets of time.
     """
     located = with_inside_flag(with_subpoint(by_measuring_time(fixes)), boxes)
-    sides = located.select("object_id", "clock", "fix_id", "inside").fillna({"fix_id": 0})
-    fields = "fix_id bigint, clock bigint, inside boolean, previous_clock bigint"
-    events = in_clock_order(sides, changes_of_side, fields).select(
-        "fix_id",
-        "object_id",
-        time_at(F.col("clock")).alias("ts"),
-        F.expr("if(inside, 'enter', 'exit') AS event"),
-        time_at(F.nullifzero("previous_clock")).alias("prev_ts"),
-    )
-    return append_to_table(events, output, "events")
+    step = Step(_changes_of_side, _EVENT_FIELDS, kept=("ts", "fix_id", "inside"))
+    return in_clock_order(located.select("object_id", "clock", *step.kept), step, output, "events")
 
 
-def _with_known_version(fixes: DataFrame, sets: DataFrame) -> DataFrame:
-    """Each timely fix, in the inertial frame, with the version of its object that was known on its arrival."""
+def _by_arrival(fixes: DataFrame, sets: DataFrame) -> DataFrame:
+    """The timely fixes, in the inertial frame, and the decoded sets, as one stream whose clock is ``received_at``."""
     measured = in_inertial_frame(narrowed(timely_or_heartbeat(fixes), "received_at"))
-    measured = with_clock(measured.withColumn("ts", F.unix_micros("ts")), "received_at", "1 second")
 
     # A rejected set loses its object, like a heartbeat, so that it still tells how far its feed has come.
     sound = sets.withColumns({name: F.when(tle.is_accepted(), F.col(name)) for name in ("object_id", *tle.LINES)})
-    decoded = sound.select("*", *map(tle.field, ELEMENTS)).withColumn("epoch", F.unix_micros("epoch"))
-    decoded = with_clock(decoded, "received_at", "1 second")
+    decoded = sound.select("object_id", "received_at", "set_id", *map(tle.field, ELEMENTS))
+    measured, decoded = (with_clock(feed, "received_at", "1 second") for feed in (measured, decoded))
+    return measured.unionByName(decoded, allowMissingColumns=True)
 
-    of_fix, of_set = ["fix_id", "ts", *MEASURED], ["set_id", *ELEMENTS]
-    first, second = (
-        feed.selectExpr("object_id", "clock", f"{is_fix} AS is_fix", *own, *(f"0 AS {name}" for name in other))
-        for feed, is_fix, own, other in ((measured, True, of_fix, of_set), (decoded, False, of_set, of_fix))
-    )
-    both = first.unionByName(second)
-    step = partial(with_known_set, fix_fields=of_fix, set_fields=of_set)
-    matched = in_clock_order(both, step, both.select(*of_fix, *of_set).schema.toNullable().toDDL())
-    return matched.withColumns({name: F.timestamp_micros(name) for name in ("ts", "epoch")})
+
+def _far_misses(due: DataFrame, earlier: DataFrame, max_miss_km: float) -> DataFrame:
+    fixes = due.where("fix_id IS NOT NULL").select("fix_id", "object_id", "ts", "received_at", *MEASURED)
+    sets = due.where("fix_id IS NULL").select(*earlier.columns).union(earlier)
+    predicted = states_at(spread(with_version_known(fixes, sets).where("epoch IS NOT NULL"), ["fix_id"]))
+    misses = predicted.select("fix_id", "object_id", "ts", "set_id", miss_km().alias("miss_km"))
+    return misses.where(F.col("miss_km") > max_miss_km)
 
 
 def alert_on_residuals(fixes: DataFrame, sets: DataFrame, output: str, max_miss_km: float = 25) -> StreamJob:
     """Append to ``output/alerts`` each fix that is too far from where the orbit known on its arrival puts the object.
 
     A row is handled once both feeds have moved past its ``received_at``, so a lagging feed delays alerts but never
-    changes them. After a restart Spark waits to hear from both feeds again. The state is each object's current version
-    and the rows still waiting.
+    changes them. After a restart Spark waits to hear from both feeds again. The job keeps each object's current version
+    and the rows still waiting. No task ever holds all fixes of a busy object.
     """
-    predicted = states_at(spread(_with_known_version(fixes, sets), ["fix_id"]))
-    alerts = predicted.select("fix_id", "object_id", "ts", "set_id", miss_km().alias("miss_km"))
-    return append_to_table(alerts.where(F.col("miss_km") > max_miss_km), output, "alerts")
+    step = Step(partial(_far_misses, max_miss_km=max_miss_km), _ALERT_FIELDS, kept=_VERSION)
+    return in_clock_order(_by_arrival(fixes, sets), step, output, "alerts")

@@ -9,23 +9,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skypass.session import session_settings
-from skypass.streaming.batch_log import BatchLogger, read_batch_log
+from skypass.streaming.batch_log import BatchCounts, BatchLogger, read_batch_log
 
 _LAST_REPORT_SECONDS = 60
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A streaming query, its ``output`` folder, and ``result``, which reads what it has stored so far."""
+    """A streaming query, its ``output`` folder, and ``result``, which reads what it has stored so far.
+
+    A writer that makes its results inside ``foreachBatch`` leaves their counts in ``own_counts``, for the batch log.
+    """
 
     spark: SparkSession
     output: str
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
     settings: Mapping[str, str] = field(default_factory=dict)
+    own_counts: BatchCounts = field(default_factory=dict)
 
     def _start(self, **trigger: Any) -> tuple[StreamingQuery, BatchLogger]:
-        self.spark.streams.addListener(logger := BatchLogger(self.spark, f"{self.output}/batch_log"))
+        self.spark.streams.addListener(logger := BatchLogger(self.spark, f"{self.output}/batch_log", self.own_counts))
         try:
             with session_settings(self.spark, self.settings):
                 return self.writer.queryName(logger.query_name).trigger(**trigger).start(), logger

@@ -1,77 +1,60 @@
-"""Handling each object's rows in time order, whatever order they arrive in, with Spark's keyed state.
+"""Handling each object's rows in time order, whatever order they arrive in and however many one object has.
 
-Rows wait in their object's state until the watermark has passed them. The state also keeps the few handled rows that
-later ones depend on, so a batch costs the same however old the stream is. Only sorting and comparing happen per object:
-geodesy comes before this step and propagation after it.
+Rows wait in Spark's state, each under a key of its own, until the watermark has passed them. So a batch gets all the
+rows of one stretch of time, and the batch operators of :mod:`skypass.operators.timeline`, which split busy objects,
+can take it from there. All that a batch needs from those before it is each object's latest row.
 """
 
-import sys
-import warnings
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-# Tasks carry the functions of this module, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from skypass.sources.batches import read_batches, store_batch
+from skypass.sources.latest import LatestRows
+from skypass.sources.scratch import temporary_tables
+from skypass.streaming.job import StreamJob, checkpointed
 
-# Takes the rows kept from before and those now due, as record arrays. Returns results by column, and the rows to keep.
-Step = Callable[[np.ndarray, np.ndarray], tuple[dict[str, np.ndarray], np.ndarray]]
 
+@dataclass(frozen=True)
+class Step:
+    """``results`` turns the rows now due, and earlier rows of their objects, into a table with these ``fields``.
 
-def in_clock_order(stream: DataFrame, step: Step, fields: str) -> DataFrame:
-    """Give ``step`` each object's rows, each distinct one once, as the watermark on their ``clock`` passes them.
-
-    Every column but ``clock`` and ``object_id`` must be a number or a flag that is never null. Rows without an object
-    only move the watermark. The result has ``object_id`` and the ``fields`` that the step returns.
+    The earlier rows include each object's greatest by the ``kept`` columns, and have only those and ``object_id``.
+    A row that is null in the first of them is never kept.
     """
-    # The clock goes to Python as a number, with the watermark's mark on it, as pandas cannot hold every year.
-    rows = stream.withColumn("clock", F.unix_micros("clock")).withMetadata("clock", stream.schema["clock"].metadata)
-    layout = np.dtype([(f.name, to_arrow_type(f.dataType).to_pandas_dtype()) for f in rows.drop("object_id").schema])
 
-    def advance(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        # Spark pads the results of objects that have none, in a way that pandas warns of.
-        warnings.filterwarnings("ignore", "The behavior of DataFrame concatenation", FutureWarning)
-        parts = list(arrivals)
-        if pd.isna(key[0]):
-            return
-        arrived = [np.rec.fromarrays([part[name].to_numpy() for name in layout.names], layout) for part in parts]
-        kept, waiting = (np.frombuffer(stored, layout) for stored in state.getOption or (b"", b""))
-        waiting = np.concatenate([waiting, *arrived]).view(f"V{layout.itemsize}")
-        waiting = np.unique(waiting).view(layout)
-        is_due = waiting["clock"] < state.getCurrentWatermarkMs() * 1000
-        if is_due.any():
-            results, kept = step(kept, waiting[is_due])
-            yield pd.DataFrame({"object_id": key[0], **results})
-        state.update((kept.tobytes(), waiting[~is_due].tobytes()))
-        if not is_due.all():
-            state.setTimeoutTimestamp(int(waiting["clock"][~is_due].min() // 1000))
+    results: Callable[[DataFrame, DataFrame], DataFrame]
+    fields: str
+    kept: Sequence[str]
 
-    schemas = f"object_id bigint, {fields}", "kept binary, waiting binary"
-    timeout = GroupStateTimeout.EventTimeTimeout
-    return rows.groupBy("object_id").applyInPandasWithState(advance, *schemas, "append", timeout)
 
+def once_settled(stream: DataFrame) -> DataFrame:
+    """Each distinct row with its ``n_deliveries``, in the batch in which the watermark passes its ``clock``."""
+    return stream.groupBy(*stream.columns).agg(F.count("*").alias("n_deliveries"))
 
-def changes_of_side(last: np.ndarray, fixes: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """A step: the fixes whose ``inside`` differs from the one before, and that one's clock, or 0 before the first."""
-    fixes = np.concatenate([last if len(last) else np.zeros(1, fixes.dtype), np.sort(fixes, order=["clock", "fix_id"])])
-    before = np.flatnonzero(np.diff(fixes["inside"]))
-    changes = {name: fixes[name][before + 1] for name in ("fix_id", "clock", "inside")}
-    return {**changes, "previous_clock": fixes["clock"][before]}, fixes[-1:]
 
+def in_clock_order(stream: DataFrame, step: Step, output: str, name: str) -> StreamJob:
+    """Give ``step`` each distinct row once, in the order of their ``clock``, and append its results to ``output/name``.
 
-def with_known_set(
-    newest: np.ndarray, rows: np.ndarray, fix_fields: list[str], set_fields: list[str]
-) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """A step: each fix with the newest of the element sets whose clock is strictly earlier, if there is one."""
-    sets = np.sort(np.concatenate([newest, rows[~rows["is_fix"]]]), order=["epoch", "clock", "set_id"])
-    known_from = np.minimum.accumulate(sets["clock"][::-1])[::-1]
-    fixes = rows[rows["is_fix"]]
-    choice = np.searchsorted(known_from, fixes["clock"]) - 1
-    fixes, chosen = fixes[choice >= 0], sets[choice[choice >= 0]]
-    return {name: fixes[name] for name in fix_fields} | {name: chosen[name] for name in set_fields}, sets[-1:]
+    Rows without an ``object_id`` only move the watermark. A batch that is run again after a stop adds nothing twice.
+    """
+    spark, table, counts = stream.sparkSession, f"{output}/{name}", {}
+    latest = LatestRows(f"{output}/checkpoints/{name}-latest", "object_id")
+
+    def handle(batch: DataFrame, batch_no: int) -> None:
+        with temporary_tables(spark) as stored:
+            due = stored(batch.where("object_id IS NOT NULL").drop("clock", "n_deliveries"), "due-rows")
+            kept = due.select("object_id", *step.kept).dropna(subset=step.kept[0])
+            n_written = 0
+            if not due.isEmpty():
+                objects = due.select("object_id").distinct()
+                earlier = latest.before(batch_no, like=kept).join(objects, "object_id", "left_semi")
+                n_written = store_batch(step.results(due, earlier), table, batch_no).count()
+            latest.add(kept, batch_no)
+        counts[batch_no] = {"n_written": n_written}
+
+    writer = checkpointed(once_settled(stream), output, name).foreachBatch(handle)
+    return StreamJob(spark, output, writer, partial(read_batches, spark, table, step.fields), own_counts=counts)
