@@ -38,12 +38,30 @@ _FLATTENING_GAIN = 1.007
 # No real orbit's subpoint is faster.
 _TOP_GROUND_DEG_S = 0.11
 
+# How far a subpoint can move within ``reach_us``, while the direction to the satellite turns by ``turn_rad``.
+GROUND_REACH_DEG = f"degrees(turn_rad) * {_FLATTENING_GAIN} + reach_us * {_EARTH_DEG_S / MICROS_PER_SECOND}"
+
 
 def usual_reach_deg(grid: TimeGrid, size: int) -> float:
     """How far around the middle of a block to look for boxes. A block that may reach further stays in doubt."""
     return _TOP_GROUND_DEG_S * size * grid.step_us / 2 / MICROS_PER_SECOND
 
 
+def as_open_blocks(index: DataFrame) -> DataFrame:
+    """Every stretch of an index as one open block."""
+    return index.selectExpr("stretch", "array(first_tick) AS blocks", "end_tick - first_tick AS open_size")
+
+
+def cut_blocks(rows: DataFrame, size: int) -> DataFrame:
+    """Replace a stretch's ``blocks`` of ``open_size`` ticks by a row per ``block`` of up to ``size`` ``n_ticks``."""
+    starts = f"explode(sequence(parent, least(parent + open_size, end_tick) - 1, {size})) AS block"
+    return (
+        rows.selectExpr("* EXCEPT (blocks)", "explode(blocks) AS parent")
+        .selectExpr("* EXCEPT (parent, open_size)", starts)
+        .selectExpr("*", f"least({size}, end_tick - block) AS n_ticks")
+    )
+
+
 @dataclass(frozen=True)
 class Stretches:
     """``index`` has ``stretch``, ``first_tick``, ``end_tick`` and the ``labels``: ``model`` and the orbits' own."""
@@ -117,7 +135,7 @@ class Stretches:
 
     def whole(self) -> DataFrame:
         """Every stretch as one open block, for :meth:`middles`."""
-        return self.index.selectExpr("stretch", "array(first_tick) AS blocks", "end_tick - first_tick AS open_size")
+        return as_open_blocks(self.index)
 
     def middles(self, open_blocks: DataFrame, size: int) -> DataFrame:
         """Cut each stretch's ``blocks`` of ``open_size`` ticks into ones of ``size``, and look at their middles.
@@ -128,16 +146,10 @@ class Stretches:
         start_us, step_us = self.grid.start_us, self.grid.step_us
 
         def expand(rows: DataFrame) -> DataFrame:
-            starts = f"explode(sequence(parent, least(parent + open_size, end_tick) - 1, {size})) AS block"
-            return (
-                rows.selectExpr("* EXCEPT (blocks)", "explode(blocks) AS parent")
-                .selectExpr("* EXCEPT (parent, open_size)", starts)
-                .selectExpr(
-                    "*",
-                    f"least({size}, end_tick - block) AS n_ticks",
-                    f"((n_ticks - 1) * {step_us}L + 1) div 2 AS reach_us",
-                    f"timestamp_micros({start_us}L + block * {step_us}L + reach_us) AS ts",
-                )
+            return cut_blocks(rows, size).selectExpr(
+                "*",
+                f"((n_ticks - 1) * {step_us}L + 1) div 2 AS reach_us",
+                f"timestamp_micros({start_us}L + block * {step_us}L + reach_us) AS ts",
             )
 
         if size == 1:
@@ -146,9 +158,8 @@ class Stretches:
         else:
             samples = self._sampled(open_blocks, f"2 * size(blocks) * open_size / {size}", expand, _BOUNDS, False)
             hopeless = near_earth.NO_MEAN_MOTION, near_earth.NEEDS_DEEP_SPACE_MODEL
-            reach_deg = f"degrees(turn_rad) * {_FLATTENING_GAIN} + reach_us * {_EARTH_DEG_S / MICROS_PER_SECOND}"
             verdicts = (
                 f"error IN {hopeless} OR NOT may_work AS always_fails",
-                f"if(surely_works, {reach_deg}, 180) AS reach_deg",
+                f"if(surely_works, {GROUND_REACH_DEG}, 180) AS reach_deg",
             )
         return with_geodetic(samples).selectExpr("stretch", "block", "n_ticks", "lat_deg", "lon_deg", *verdicts)
