@@ -9,7 +9,7 @@ fitting helps. The other fit uses them all and gives the elements. Every figure
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, partial, reduce
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -26,7 +26,7 @@ from skypass.operators.joins import lookup_join
 from skypass.operators.near_earth import with_model
 from skypass.operators.partitioning import partitions_for, spread
 from skypass.operators.versions import OBJECT_KEY, current_versions
-from skypass.sources.scratch import GrowingTable, materialize
+from skypass.sources.scratch import GrowingTable, materialize, temporary_tables
 from skypass.sources.tables import read_table
 
 MIN_FIXES = 5
@@ -119,9 +119,13 @@ def _residual() -> Vector:
 
 
 def _linearized(bundles: DataFrame, deep_space: bool) -> DataFrame:
-    """Per fit and fix where the model works: its miss, residual ``r<axis>`` and derivatives ``d<axis><parameter>``."""
+    """Per fit and fix where the model works: its miss, residual ``r<axis>`` and derivatives ``d<axis><parameter>``.
+
+    Both fits of an object start from the same elements, so at the first step one evaluation serves the two.
+    """
     nudges = [F.when(F.col("nudged") == k, _NUDGE).otherwise(0.0) for k in _PARAMETERS]
     bundles = spread(bundles, ["bundle", "is_trial"], partitions_for(bundles, F.size("fixes") * _WORK_PER_FIX))
+    bundles = bundles.where("step_no > 0 OR is_trial")
     variants = bundles.withColumn("nudged", F.explode(F.lit([-1, *_PARAMETERS]))).withColumns(_corrected(nudges))
     states = leg_states(variants, lambda rows: rows.selectExpr("* EXCEPT (fixes)", "inline(fixes)"), deep_space)
     states = successful(states)
@@ -137,7 +141,8 @@ def _linearized(bundles: DataFrame, deep_space: bool) -> DataFrame:
     per_fix = per_fix.where("works")
     position, velocity = vector(POSITION), vector(VELOCITY)
     framed = per_fix.select("*", *named(unit(position), _UP), *named(unit(cross(position, velocity)), _ACROSS))
-    return framed.select(
+    served = F.expr("explode(if(step_no = 0, array(true, false), array(is_trial)))")
+    return framed.withColumn("is_trial", served).select(
         "fix_id",
         "step_no",
         *_FIT,
@@ -206,13 +211,13 @@ def _scores_and_steps(linear: DataFrame, n_fits: int) -> DataFrame:
 def _evaluations(issued: DataFrame, bundles: DataFrame, max_steps: int) -> DataFrame:
     """The elements that each fit goes through, with their ``step_no`` and ``score``, and whether it ``goes_on``.
 
-    A fit ends when it has converged, or with a step that makes it worse. Only the others are evaluated again.
+    A fit ends when it has converged, or with a step that makes it worse. Only the others are evaluated again, by
+    the models that they need. The derivatives at the fixes are kept for the length of one step.
     """
     start = "explode(array(true, false)) AS is_trial", "0 AS step_no", "0L AS least_works", "double('inf') AS best_km"
     fits = GrowingTable(issued.selectExpr("* EXCEPT (set_id)", *start), "fits")
-    n_fits, n_deep = fits.rows.agg(F.count("*"), F.count_if(F.col("model") == "deep_space")).first()
     orbits = fits.rows.drop("least_works", "best_km")
-    linearized = _linearized(lookup_join(bundles, orbits, OBJECT_KEY, salt=["bundle"], lookup_rows=n_fits), n_deep > 0)
+    linearized = cache(partial(_linearized, lookup_join(bundles, orbits, OBJECT_KEY, salt=["bundle"])))
 
     verdicts = (
         "coalesce(score.used_km < best_km AND score.n_works >= least_works, false) AS is_better",
@@ -224,11 +229,15 @@ def _evaluations(issued: DataFrame, bundles: DataFrame, max_steps: int) -> DataF
     tables = []
     for step_no in range(max_steps + 1):
         is_current = F.col("step_no") == step_no
-        linear = materialize(linearized.where(is_current), "linearized-fixes", adaptive=False)
-        judged = fits.rows.where(is_current).join(_scores_and_steps(linear, n_fits), _FIT, "left")
-        tables.append(materialize(judged.selectExpr("*", *verdicts), "judged-fits"))
-        if (going_on := tables[-1].where("goes_on")).isEmpty():
+        current = fits.rows.where(is_current)
+        n_fits, n_deep = current.agg(F.count("*"), F.count_if(F.col("model") == "deep_space")).first()
+        if tables and not n_fits:
             break
+        with temporary_tables(issued.sparkSession, adaptive=False) as stored:
+            linear = stored(linearized(n_deep > 0).where(is_current), "linearized-fixes")
+            judged = current.join(_scores_and_steps(linear, n_fits), _FIT, "left")
+            tables.append(materialize(judged.selectExpr("*", *verdicts), "judged-fits"))
+        going_on = tables[-1].where("goes_on")
         fits.append(with_model(going_on.withColumns(improved).selectExpr(*_FIT, *ELEMENTS, *carried)))
     return reduce(DataFrame.unionByName, tables)
 

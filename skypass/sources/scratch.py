@@ -52,14 +52,14 @@ def materialize(df: DataFrame, label: str, adaptive: bool = True) -> DataFrame:
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[Materialize]:
+def temporary_tables(spark: SparkSession, adaptive: bool = True) -> Iterator[Materialize]:
     """A function like :func:`materialize`, whose tables can be read only within the ``with`` block.
 
     They go to a new folder of their own, which is removed at the block's end to give the disk back.
     """
     own_folder = scratch_path(spark, "temporary")
     try:
-        yield lambda df, label: _store_at(df, f"{own_folder}/{label}-{uuid.uuid4().hex}")
+        yield lambda df, label: _store_at(df, f"{own_folder}/{label}-{uuid.uuid4().hex}", adaptive)
     finally:
         path = spark._jvm.org.apache.hadoop.fs.Path(own_folder)
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
