@@ -5,8 +5,11 @@ Beyond*, 2014). Long chains shorten geometrically, and the number of edges never
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skypass.operators.joins import tiled_join
 from skypass.sources.scratch import materialize
 
+_EDGES_PER_TILE = 1_000_000
+
 
 def _lowest_neighbour(edges: DataFrame, node: str) -> DataFrame:
     """The lowest neighbour of each node that has a lower one, with the node in the given column."""
@@ -14,8 +17,9 @@ def _lowest_neighbour(edges: DataFrame, node: str) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Each node hands its higher neighbours over to its lowest one."""
-    handed = edges.join(_lowest_neighbour(edges, "low"), "low", "left")
+    """Each node hands its higher neighbours over to its lowest one. The edges of a hub are split among tasks."""
+    lowest = _lowest_neighbour(edges, "low")
+    handed = tiled_join(edges, lowest, ["low"], by=["high"], tile_rows=_EDGES_PER_TILE, how="left")
     return handed.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
