@@ -77,8 +77,9 @@ def simhash_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
 
 def _distances(pivots: Pivots) -> Column:
-    """A fingerprint's row of the pivot table."""
-    columns = (f"tinyint(bit_count(fingerprint ^ {pivot}L))" for pivot in pivots.fingerprints.view(np.int64))
+    """The part of a fingerprint's table row that decides its cells: the distances to the origin and the families."""
+    placing = pivots.fingerprints[: _BITS + 1]
+    columns = (f"tinyint(bit_count(fingerprint ^ {pivot}L))" for pivot in placing.view(np.int64))
     return F.expr(f"array({', '.join(columns)})")
 
 
