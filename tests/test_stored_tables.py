@@ -12,32 +12,29 @@ from skypass.operators.overflights import overflights
 from skypass.operators.regions import bounding_boxes, region_table
 from skypass.operators.timegrid import TimeGrid
 from skypass.plans.feed import CatalogStore, export_catalog, exported_folder
-from skypass.plans.forecasts import daily_totals, forecast_table, roll_forecast, search_by_day, update_forecast
+from skypass.plans.forecasts import daily_totals, forecast_table, search_by_day, update_forecast
 from skypass.plans.maps import segments
 from skypass.plans.requests import read_request_hits, run_requests, size_requests
 from skypass.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_path, temporary_tables
 from skypass.sources.tables import read_table
 from skypass.sources.text import read_records
 from skypass.sources.versioned import VersionedTable
-from tests.builders import at, catalog_text, corners, element_lines, element_set, orbits_of, table_of
+from tests.builders import (
+    at,
+    catalog_text,
+    corners,
+    element_lines,
+    element_set,
+    orbits_of,
+    stop_before_commit,
+    table_of,
+)
 from tests.compare import assert_same_rows
 from tests.odd_tables import UNUSUAL_ORBITS
 
 THREE_DAYS = TimeGrid.of(at(), 1800, 3)
 
 
-def stop_before_commit(patch, table, after_commits):
-    """Make the table fail between writing rows and committing them, once it has committed that often."""
-    real_commit, allowed = table.commit, iter(range(after_commits))
-
-    def commit(*args, **notes):
-        if next(allowed, None) is None:
-            raise InterruptedError
-        real_commit(*args, **notes)
-
-    patch.setattr(table, "commit", commit)
-
-
 def ids(df, column="id"):
     return sorted(row[column] for row in df.collect())
 
@@ -102,28 +99,6 @@ def test_a_refresh_replaces_only_the_future_of_changed_objects(spark, tmp_path):
     assert table.folders()[0] == first_day
 
 
-def test_a_rolling_forecast_recomputes_only_changed_objects_and_new_days(spark, tmp_path, monkeypatch):
-    rows = [
-        element_set(1, 10, UNUSUAL_ORBITS["geostationary"]),
-        *(element_set(2, 20, element_lines()), element_set(3, 20, element_lines(raan=99), at())),
-        element_set(4, 30, element_lines(), at(days=1)),
-    ]
-    sets, table = table_of(spark, "element_sets", rows * 2), forecast_table(spark, str(tmp_path))
-    boxes = bounding_boxes(region_table(spark, [corners(-90, 90, -180, 180)]))
-    roll_forecast(sets, boxes, table, date(2024, 1, 1), 3600, 2)
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        stop_before_commit(patch, table, after_commits=0)
-        roll_forecast(sets, boxes, table, date(2024, 1, 2), 3600, 2)
-    for _ in range(2):
-        roll_forecast(sets, boxes, table, date(2024, 1, 2), 3600, 2)
-    assert sorted(table.read().groupBy("set_id", "day", "model", "run_no").count().collect()) == [
-        (1, date(2024, 1, 2), "deep_space", 1, 24),
-        (1, date(2024, 1, 3), "deep_space", 2, 24),
-        (3, date(2024, 1, 2), "near_earth", 2, 24),
-        (3, date(2024, 1, 3), "near_earth", 2, 24),
-    ]
-
-
 def test_a_merge_writes_only_the_parts_that_change_and_a_replay_nothing(spark, tmp_path):
     catalog = CatalogStore(spark, str(tmp_path))
     catalog.merge(table_of(spark, "element_sets", [element_set(k, k, element_lines()) for k in range(200)]))
