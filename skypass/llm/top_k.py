@@ -28,8 +28,11 @@ _HITS = "query_id bigint, vec_id bigint, score bigint"
 _LONG = np.iinfo(np.int64)
 _MOST_TASKS = 200_000
 
-# Bounds are raised by this share of the squared lengths involved, far more than rounding can take from them.
-_ROUNDING = 1e-9
+# Bounds are raised by this share of the squared lengths involved, far more than single precision can take from them.
+_ROUNDING = 1e-5
+
+# Each type holds every whole number below its limit. The fastest comes first.
+_WHOLE_NUMBERS_BELOW = {np.float32: 2**24, np.float64: 2**53, np.int64: 2**63}
 
 
 def quantize(embedding: Column, scale: int = 256) -> Column:
@@ -77,48 +80,60 @@ def pivot_table(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
 
 
 def best_in_bound_order(
-    query: np.ndarray, vectors: np.ndarray, bounds: np.ndarray, k: int
+    query: np.ndarray, vectors: np.ndarray, bounds: np.ndarray, k: int, floor: int = -_LONG.max
 ) -> tuple[np.ndarray, np.ndarray, int]:
     """The k best rows of ``vectors``, ties to the earlier row, their scores, and how many rows had to be scored.
 
-    ``bounds`` are upper bounds on the scores, and minus infinity for rows that take no part.
+    ``bounds`` are upper bounds on the scores, and minus infinity for rows that take no part. Scores below ``floor`` are
+    of no interest. Rows are scored in turns of growing length, and each turn that finds better ones raises the floor.
     """
-    waiting = np.argsort(-bounds)[: np.count_nonzero(bounds > -np.inf)]
+    waiting = np.flatnonzero(bounds >= floor)
+    waiting = waiting[np.argsort(-bounds[waiting])]
     best, scores, n_scored = np.empty(0, np.int64), np.empty(0, np.int64), 0
     while len(waiting):
-        turn, waiting = np.split(waiting, [max(4 * k, n_scored)])
+        n_rows = 4 * max(k, n_scored)
+        turn, waiting = waiting[:n_rows], waiting[n_rows:]
         n_scored += len(turn)
-        found = np.clip(vectors[turn] @ query, -_LONG.max, _LONG.max).astype(np.int64)
-        good = found >= scores[-1] if len(best) == k else slice(None)
-        best, scores = np.concatenate([best, turn[good]]), np.concatenate([scores, found[good]])
-        ranking = np.lexsort((best, -scores))[:k]
-        best, scores = best[ranking], scores[ranking]
-        if len(best) == k:
-            waiting = waiting[bounds[waiting] >= scores[-1]]
+        found = vectors.take(turn, axis=0) @ query
+        found = (found.clip(-_LONG.max, _LONG.max) if found.dtype == object else found).astype(np.int64)
+        if (good := found >= floor).any():
+            best, scores = np.concatenate([best, turn[good]]), np.concatenate([scores, found[good]])
+            ranking = np.lexsort((best, -scores))[:k]
+            best, scores = best[ranking], scores[ranking]
+            if len(best) == k:
+                floor = scores[-1]
+                waiting = waiting[bounds[waiting] >= floor]
     return best, scores, n_scored
 
 
+def _exact_type(longest_square: float) -> type:
+    """The fastest type for exact inner products. No partial sum of one exceeds the longer vector's squared length."""
+    return next((kind for kind, limit in _WHOLE_NUMBERS_BELOW.items() if longest_square < limit / 2), object)
+
+
 def _search_block(queries: pa.Table, candidates: pa.Table, k: int, exclude_self: bool) -> pa.Table:
     candidates = candidates.sort_by("vec_id")
     ids = candidates["vec_id"].to_numpy()
     rows = pa.concat_tables([queries, candidates], promote_options="permissive")
-    both, squares = _matrix(rows["vector"]), rows["square"].to_numpy()
-    if squares.max() >= _LONG.max / 2:
-        both = both.astype(object)
-    vectors, own_squares = both[len(queries) :], squares[len(queries) :]
-    table = np.ascontiguousarray(_matrix(candidates["distances"]).T)
-    reach = own_squares + _ROUNDING * (own_squares + table.max(axis=0) ** 2)
-
-    query_ids, floors, hits = queries["vec_id"].to_numpy(), queries["floor"].to_numpy(), []
-    asked = zip(query_ids, floors, both, squares, _matrix(queries["distances"]), strict=False)
-    for query_id, floor, query, square, row in asked:
-        least_distance = np.abs(table - row[:, None]).max(axis=0)
-        bounds = (square + _ROUNDING * (square + row.max() ** 2) + reach - least_distance**2) / 2
-        bounds = np.maximum(bounds, -_LONG.max)
-        bounds[(ids == query_id) & exclude_self | (bounds < floor)] = -np.inf
-        best, scores, _ = best_in_bound_order(query, vectors, bounds, k)
-        hits.append(np.stack([np.full(len(best), query_id), ids[best], scores])[:, scores >= floor])
-    return pa.table(list(np.concatenate(hits, axis=1)), names=["query_id", "vec_id", "score"])
+    squares = rows["square"].to_numpy()
+    both = _matrix(rows["vector"]).astype(_exact_type(squares.max()))
+    distances = _matrix(rows["distances"])
+    reaches = squares + _ROUNDING * (squares + distances.max(axis=1) ** 2)
+    distances = distances.astype(np.float32)
+    vectors, own_reaches, table = both[len(queries) :], reaches[len(queries) :], distances[len(queries) :].T.copy()
+
+    query_ids, floors = queries["vec_id"].to_numpy(), queries["floor"].to_numpy()
+    gaps, found, scores = np.empty_like(table), [], []
+    for query_id, floor, query, reach, row in zip(query_ids, floors, both, reaches, distances, strict=False):
+        least_distance = np.abs(np.subtract(table, row[:, None], out=gaps), out=gaps).max(axis=0)
+        bounds = np.maximum((reach + own_reaches - np.square(least_distance, dtype=np.float64)) / 2, -_LONG.max)
+        if exclude_self:
+            bounds[ids == query_id] = -np.inf
+        best, best_scores, _ = best_in_bound_order(query, vectors, bounds, k, floor)
+        found.append(best)
+        scores.append(best_scores)
+    hits = query_ids.repeat([len(best) for best in found]), ids[np.concatenate(found)], np.concatenate(scores)
+    return pa.table(list(hits), names=["query_id", "vec_id", "score"])
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

@@ -29,6 +29,14 @@ def test_search_in_small_blocks_equals_brute_force(spark, width, largest):
     assert len(found) == len(set(found)) and set(found) == brute_force(queries, rows, 7)
 
 
+@pytest.mark.parametrize("centre", [1600, 2400, 38_000_000, 56_000_000, 1_200_000_000])
+def test_close_scores_stay_exact_on_both_sides_of_each_precision_limit(spark, centre):
+    rows = list(enumerate((centre + np.random.default_rng(centre).integers(-3, 4, (120, 3))).tolist()))
+    vectors = spark.createDataFrame(rows, "vec_id bigint, vector array<bigint>")
+    found = top_k_inner_products(vectors.where("vec_id % 10 = 0"), vectors, 5, n_pivots=4).collect()
+    assert set(found) == brute_force(rows[::10], rows, 5)
+
+
 def test_clustered_vectors_let_queries_skip_most_blocks(spark, monkeypatch):
     rng, shares = np.random.default_rng(1), []
     centres = rng.choice([-100, 100], (16, 24))
@@ -51,6 +59,12 @@ def test_tight_bounds_stop_the_search_early_but_not_before_a_tie():
     assert (best.tolist(), scores.tolist(), n_scored) == ([0, 1, 2], [10, 10, 10], 50)
 
 
+def test_a_floor_keeps_its_ties_and_spares_rows_that_cannot_reach_it():
+    vectors = np.array([[1], [4], [3], [5]])
+    best, scores, n_scored = best_in_bound_order(np.array([1]), vectors, vectors[:, 0] + 1.0, 3, floor=4)
+    assert (best.tolist(), scores.tolist(), n_scored) == ([3, 1], [5, 4], 3)
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_give_few_rows(spark, tmp_path):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [0.5, -0.001]), (-50, [1.0, 1.0]), (1, [0.25, 0.25])]
