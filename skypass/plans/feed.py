@@ -14,7 +14,8 @@ from skypass.operators.records import MalformedRecordError, validate_records
 from skypass.operators.versions import current_versions, known_versions, newest, object_sets, ranked
 from skypass.plans import standard
 from skypass.sources.daily import append_new_rows, read_days
-from skypass.sources.scratch import materialize, scratch_path
+from skypass.sources.latest import LatestRows
+from skypass.sources.scratch import scratch_path, temporary_tables
 from skypass.sources.tables import SCHEMAS, read_table
 from skypass.sources.text import read_records
 from skypass.sources.versioned import VersionedTable, new_write_id
@@ -22,55 +23,55 @@ from skypass.sources.versioned import VersionedTable, new_write_id
 _RECORDS_PER_EXPORT_FILE = 100_000
 
 
-def _parts_of(df: DataFrame) -> list[int]:
-    return df.agg(F.collect_set("part")).first()[0]
-
-
 class CatalogStore:
-    """A stored table of each object's newest element set, with the unusable sets in a quarantine beside it."""
+    """A stored table of each object's newest element set, with the unusable sets in a quarantine beside it.
 
-    def __init__(
-        self, spark: SparkSession, path: str, columns: Sequence[str] = ("sat_id", "line1", "line2"), n_parts: int = 16
-    ):
-        """``columns`` are stored besides ``object_id``, ``epoch``, ``received_at`` and ``set_id``.
+    A merge adds only the objects that it changes, as a batch of :class:`skypass.sources.latest.LatestRows`. So over n
+    merges an object that stays the same is rewritten no more than log2(n) times.
+    """
 
-        Objects are hashed into ``n_parts``, a number that the first merge fixes for good.
-        """
+    def __init__(self, spark: SparkSession, path: str, columns: Sequence[str] = ("sat_id", "line1", "line2")):
+        """``columns`` are stored besides ``object_id``, ``epoch``, ``received_at`` and ``set_id``."""
         self.spark = spark
         self.columns = columns
-        self.current = VersionedTable(spark, f"{path}/current", part_column="part")
-        self._n_parts = self.current.notes.get("n_parts", n_parts)
+        self._current = LatestRows(f"{path}/current", "object_id")
         self._quarantine = f"{path}/quarantine"
 
+    def read(self) -> DataFrame:
+        """One row per object."""
+        return self._current.read(self.spark)
+
     def quarantined(self) -> DataFrame:
         """The sets that merges have turned down, each once, with the ``reason`` and the ``day`` of their arrival."""
         return read_days(self.spark, self._quarantine, StructType.fromDDL(f"{SCHEMAS['element_sets']}, reason string"))
 
-    def _news(self, sets: DataFrame) -> DataFrame:
-        """Each object's newest set in the batch, if it is newer than the stored one. Only their parts are read."""
-        offered = newest(object_sets(sets), self.columns).withColumn("part", F.pmod(F.hash("object_id"), self._n_parts))
-        offered = materialize(offered, "offered-sets")
-        if not self.current.exists:
-            return offered
-        stored = self.current.read(_parts_of(offered)).select("object_id", ranked().alias("stored"))
-        return offered.join(stored, "object_id", "left").where(F.isnull("stored") | (ranked() > F.col("stored")))
+    def superseded_folders(self) -> list[str]:
+        """What a retention job may clear once no earlier reader is running."""
+        return self._current.superseded_folders(self.spark)
+
+    def _news(self, offered: DataFrame, batch_no: int) -> DataFrame:
+        """The offered sets that are newer than the stored ones, of which only the deciding columns are read."""
+        earlier = self._current.before(batch_no, like=offered).join(offered, "object_id", "left_semi")
+        stored = earlier.groupBy("object_id").agg(F.max(ranked()).alias("stored"))
+        is_newer = F.isnull("stored") | (ranked() > F.col("stored"))
+        return offered.join(stored, "object_id", "left").where(is_newer).drop("stored")
 
     def merge(self, sets: DataFrame) -> None:
         """Take in a batch of the feed. The newest set per object wins, so replays and batch order do not matter.
 
-        Only parts in which an object changes are written, so a replay writes none. A merge that stops midway leaves
-        the table as it was, and can simply be run again.
+        A replay writes nothing. A merge that stops midway leaves the table as it was, and can simply be run again.
         """
         reason = F.coalesce(tle.reject_reason(), F.when(F.col("object_id").isNull(), "no_object"))
         unusable = sets.withColumn("reason", reason).where("reason IS NOT NULL")
         append_new_rows(unusable, self._quarantine, "set_id", utc_day("received_at"))
 
-        rows = self._news(sets).drop("stored")
-        parts = _parts_of(rows)
-        if self.current.exists:
-            rows = rows.unionByName(self.current.read(parts).join(rows, "object_id", "left_anti"))
-        if parts or not self.current.exists:
-            self.current.replace(rows.hint("rebalance", "part"), parts, n_parts=self._n_parts)
+        batch_no = self._current.n_batches(self.spark)
+        with temporary_tables(self.spark) as temporary:
+            news = newest(object_sets(sets), self.columns)
+            if batch_no:
+                news = temporary(self._news(temporary(news, "offered-sets"), batch_no), "newer-sets")
+            if not (batch_no and news.isEmpty()):
+                self._current.add(news, batch_no)
 
 
 def export_catalog(sets: DataFrame, path: str) -> DataFrame:

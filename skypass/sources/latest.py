@@ -7,10 +7,10 @@ more folders than that. Nothing is overwritten, so a batch that is run again fin
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skypass.sources.batches import batch_folder, store_batch
+from skypass.sources.batches import batch_folder, store_batch, stored_batches
 
 
 def covering_batches(n_batches: int) -> list[int]:
@@ -29,6 +29,28 @@ class LatestRows:
         folders = [batch_folder(self.path, batch_no) for batch_no in batch_nos]
         return like.sparkSession.read.schema(like.schema).parquet(*folders) if folders else like.limit(0)
 
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        greatest = F.max(F.struct(*rows.drop(self.key).columns)).alias("latest")
+        return rows.groupBy(self.key).agg(greatest).select(self.key, "latest.*")
+
+    def n_batches(self, spark: SparkSession) -> int:
+        """How many batches have been added, which is also the number of the next."""
+        return max(stored_batches(spark, self.path), default=-1) + 1
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Each key's latest row. The result stays this version after later batches."""
+        folders = [batch_folder(self.path, batch_no) for batch_no in covering_batches(self.n_batches(spark))]
+        if not folders:
+            raise FileNotFoundError(f"nothing has been added to {self.path}")
+        rows = spark.read.parquet(*folders)
+        return rows if len(folders) == 1 else self._latest(rows)
+
+    def superseded_folders(self, spark: SparkSession) -> list[str]:
+        """Folders that later ones cover. They can go once no earlier reader or batch is running."""
+        stored = stored_batches(spark, self.path)
+        in_use = covering_batches(max(stored, default=-1) + 1)
+        return [batch_folder(self.path, batch_no) for batch_no in stored if batch_no not in in_use]
+
     def before(self, batch_no: int, like: DataFrame) -> DataFrame:
         """A few rows per key from earlier batches, its latest among them, with the columns of ``like``."""
         return self._read(covering_batches(batch_no), like)
@@ -36,6 +58,4 @@ class LatestRows:
     def add(self, rows: DataFrame, batch_no: int) -> None:
         """Take in a batch, even an empty one, unless it is there already."""
         absorbed = sorted({*covering_batches(batch_no)} - {*covering_batches(batch_no + 1)})
-        greatest = F.max(F.struct(*rows.drop(self.key).columns)).alias("latest")
-        merged = rows.union(self._read(absorbed, rows)).groupBy(self.key).agg(greatest)
-        store_batch(merged.select(self.key, "latest.*"), self.path, batch_no)
+        store_batch(self._latest(rows.union(self._read(absorbed, rows))), self.path, batch_no)

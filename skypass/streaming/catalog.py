@@ -53,5 +53,5 @@ def maintain_catalog(sets: DataFrame, output: str) -> StreamJob:
         sets.sparkSession,
         output,
         writer.foreachBatch(lambda batch, _: catalog.merge(batch)),
-        lambda: catalog.current.read().select("object_id", "set_id", "received_at", *ELEMENTS),
+        lambda: catalog.read().select("object_id", "set_id", "received_at", *ELEMENTS),
     )

@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
@@ -15,6 +16,7 @@ from skypass.plans.feed import CatalogStore, export_catalog, exported_folder
 from skypass.plans.forecasts import daily_totals, forecast_table, search_by_day, update_forecast
 from skypass.plans.maps import segments
 from skypass.plans.requests import read_request_hits, run_requests, size_requests
+from skypass.sources.folder import Folder
 from skypass.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_path, temporary_tables
 from skypass.sources.tables import read_table
 from skypass.sources.text import read_records
@@ -99,21 +101,37 @@ def test_a_refresh_replaces_only_the_future_of_changed_objects(spark, tmp_path):
     assert table.folders()[0] == first_day
 
 
-def test_a_merge_writes_only_the_parts_that_change_and_a_replay_nothing(spark, tmp_path):
+def test_merges_mostly_write_only_the_changed_objects_and_a_replay_nothing(spark, tmp_path):
     catalog = CatalogStore(spark, str(tmp_path))
     catalog.merge(table_of(spark, "element_sets", [element_set(k, k, element_lines()) for k in range(200)]))
-    before = set(catalog.current.folders())
-    # Of these, one is new, one is outdated and one is deliberately malformed.
-    batch = [element_set(900, 5, element_lines()), element_set(-1, 6, element_lines()), element_set(901, 7, ("x", "y"))]
-    CatalogStore(spark, str(tmp_path), n_parts=3).merge(table_of(spark, "element_sets", batch))
-    assert len(before) == 16 and len(set(catalog.current.folders()) - before) == 1
-    assert ids(catalog.current.read(), "set_id") == [*range(5), *range(6, 200), 900]
+    first_version = catalog.read()
+    for k in range(1, 6):
+        # Of these, one is new, one is outdated and one is deliberately malformed.
+        batch = [element_set(900 + k, k, element_lines()), element_set(-k, 6, element_lines())]
+        sets = table_of(spark, "element_sets", [*batch, element_set(999, 7, ("x", "y"))])
+        CatalogStore(spark, str(tmp_path)).merge(sets)
+    folders = [f"{tmp_path}/current/batch_no={k}" for k in range(6)]
+    assert [spark.read.parquet(folder).count() for folder in folders] == [200, 200, 1, 200, 1, 2]
+    assert catalog.superseded_folders() == [*folders[:3], folders[4]]
+    assert ids(catalog.read(), "set_id") == [0, *range(6, 200), *range(901, 906)]
+    assert ids(first_version, "set_id") == [*range(200)]
 
     files = set(tmp_path.rglob("*"))
-    catalog.merge(table_of(spark, "element_sets", batch))
+    catalog.merge(sets)
     assert set(tmp_path.rglob("*")) == files
 
 
+def test_a_catalogue_can_start_with_an_empty_batch(spark, tmp_path):
+    catalog = CatalogStore(spark, str(tmp_path))
+    sets = table_of(spark, "element_sets", [element_set(1, 10, element_lines())])
+    with pytest.raises(FileNotFoundError):
+        catalog.read()
+    catalog.merge(sets.limit(0))
+    assert catalog.read().isEmpty()
+    catalog.merge(sets)
+    assert ids(catalog.read(), "set_id") == [1]
+
+
 def test_merges_ignore_replays_and_survive_a_stop(spark, tmp_path, monkeypatch):
     # Set 3 is deliberately malformed.
     first = [element_set(1, 10, element_lines()), element_set(2, None, element_lines()), element_set(3, 10, ("x", "y"))]
@@ -121,13 +139,13 @@ def test_merges_ignore_replays_and_survive_a_stop(spark, tmp_path, monkeypatch):
     catalog = CatalogStore(spark, str(tmp_path))
     catalog.merge(table_of(spark, "element_sets", first * 2))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        stop_before_commit(patch, catalog.current, after_commits=0)
+        patch.setattr(Folder, "rename", Mock(side_effect=InterruptedError))
         catalog.merge(table_of(spark, "element_sets", second))
-    assert ids(catalog.current.read(), "set_id") == [1]
+    assert ids(catalog.read(), "set_id") == [1]
 
     for batch in (second, first):
         catalog.merge(table_of(spark, "element_sets", batch))
-    assert ids(catalog.current.read(), "set_id") == [1, 5]
+    assert ids(catalog.read(), "set_id") == [1, 5]
     quarantined = catalog.quarantined().select("set_id", "reason")
     assert sorted(quarantined.collect()) == [(2, "no_object"), (3, "too_short")]
 
