@@ -1,56 +1,96 @@
 """Naming the objects behind unidentified position fixes."""
 
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skypass.columns import ELEMENTS
+from skypass.columns import ELEMENTS, POSITION
 from skypass.functions.time import MICROS_PER_SECOND, period_start
-from skypass.functions.vectors import distance, norm, vector
-from skypass.operators.ephemeris import states_at
+from skypass.functions.vectors import distance, named, norm, unit, vector
+from skypass.operators.cells import cell_of, cells_of_ball, venue_of
+from skypass.operators.drift import near_earth_bounds
+from skypass.operators.ephemeris import prepared_at, states_at
+from skypass.operators.equations import filter_in_place
 from skypass.operators.fixes import MEASURED, RADIUS_RANGE_KM, in_inertial_frame, is_measurement, miss_km, narrowed
 from skypass.operators.joins import tiled_join
-from skypass.operators.sweeps import Lattice, below, motion_at, sweeps
-from skypass.operators.versions import current_versions
+from skypass.operators.partitioning import in_portions
+from skypass.operators.versions import OBJECT_KEY, current_versions
 from skypass.sources.scratch import materialize
 from skypass.sources.tables import read_table
 
-_SLOT_US = 120 * MICROS_PER_SECOND
+_SLOT_US = 300 * MICROS_PER_SECOND
 _FIXES_PER_TILE = 65_536
 
+# So many fixes can be broadcast with all their cells, and meet the objects in the tasks that propagate them.
+_FIXES_PER_PORTION = 50_000
+
+# Few orbits turn further than this about the Earth's centre in half a slot.
+_USUAL_TURN_RAD = 0.0015 * _SLOT_US / 2 / MICROS_PER_SECOND
+
+_TO_FIX = ("to_fix_x", "to_fix_y", "to_fix_z")
+_TO_OBJECT = ("to_object_x", "to_object_y", "to_object_z")
+
+
+def _whereabouts(orbits: DataFrame, slots: DataFrame) -> DataFrame:
+    """Where each ``orbit`` can be during each slot: within ``turn_rad`` of a direction, and between two radii."""
+    middles = prepared_at(orbits.withColumn("orbit", F.struct(*ELEMENTS)), slots, OBJECT_KEY, samples_each=3)
+    timing = f"{_SLOT_US // 2}L AS reach_us", "timestamp_micros(unix_micros(instant) + reach_us) AS ts"
+    bounded = near_earth_bounds(middles.selectExpr("*", *timing)).where("may_work")
+    is_known = F.col("surely_works") & (F.col("turn_rad") < math.pi)
+    direction = [F.when(is_known, coordinate).otherwise(0.0) for coordinate in unit(vector(POSITION))]
+    extent = F.when(is_known, F.col("turn_rad")).otherwise(math.pi).alias("turn_rad"), "floor_km", "ceiling_km"
+    return bounded.select("object_id", "orbit", F.col("instant").alias("slot"), *named(direction, _TO_OBJECT), *extent)
+
 
 def _shortlist(fixes: DataFrame, orbits: DataFrame, max_distance_km: float) -> DataFrame:
-    """The pairs of fix and object that may be close enough, found without trying every object on every fix.
+    """The pairs of fix and orbit that may be close enough, found without trying every object on every fix.
 
-    Objects are propagated once per time slot that has a fix, not once per fix, and meet the fixes of the cells that
-    they sweep through. Of a sweep without a known path only the shells are known, and it meets the fixes in those.
+    Objects are propagated once per time slot that has a fix, not once per fix, and look into the one cell of their
+    direction. A fix enters all cells from which a usual orbit can reach it, and one more for those that turn faster.
     """
-    measured, lattice = vector(MEASURED), Lattice.for_objects(orbits.count(), _SLOT_US, max_distance_km)
-    slotted = fixes.withColumn("instant", period_start("ts", _SLOT_US))
-    cells = F.array(lattice.cell_of(measured), lattice.anywhere_at(norm(measured)))
-    placed = slotted.withColumn("period", lattice.period_of(F.unix_micros("ts"))).withColumn("cell", F.explode(cells))
-    swept = below(sweeps(orbits, slotted, _SLOT_US), RADIUS_RANGE_KM[1] + max_distance_km)
-    swept = lattice.place(swept).drop("instant")
+    sine = max_distance_km / RADIUS_RANGE_KM[0]
+    miss_rad = math.asin(max(sine, 0)) if sine < 1 else math.pi
+    reach, anywhere = _USUAL_TURN_RAD + miss_rad, F.lit(0).cast("bigint")
+    measured = vector(MEASURED)
+    seen = fixes.select(
+        "fix_id", "ts", "instant", *MEASURED, norm(measured).alias("radius_km"), *named(unit(measured), _TO_FIX)
+    )
+    placed = cells_of_ball(seen, vector(_TO_FIX), reach, 2 * reach).unionByName(seen.withColumn("cell", anywhere))
+    placed = placed.withColumn("venue", venue_of("cell", "instant")).drop("cell")
+    cell = F.when(F.col("turn_rad") <= _USUAL_TURN_RAD, cell_of(vector(_TO_OBJECT), 2 * reach)).otherwise(anywhere)
+    objects = _whereabouts(orbits, fixes).withColumn("venue", venue_of(cell, "slot"))
+    objects = filter_in_place(objects, F.col("floor_km") <= RADIUS_RANGE_KM[1] + max_distance_km)
 
-    position, _ = motion_at(F.unix_micros("ts"))
-    radial_km = F.greatest(F.col("floor_km") - norm(measured), norm(measured) - F.col("ceiling_km"))
-    least_km = F.when(F.col("gentle"), distance(position, measured) - F.col("slack_km")).otherwise(radial_km)
-    key, may_match = ["cell", "period"], least_km <= max_distance_km
-    pairs = tiled_join(placed, swept, key, by=["fix_id"], tile_rows=_FIXES_PER_TILE, condition=may_match)
-    return pairs.select("fix_id", "ts", *MEASURED, "object_id")
+    may_match = (
+        F.col("radius_km").between(F.col("floor_km") - max_distance_km, F.col("ceiling_km") + max_distance_km)
+        & (distance(vector(_TO_FIX), vector(_TO_OBJECT)) <= F.col("turn_rad") + miss_rad)
+        & F.col("instant").between(F.col("slot"), F.col("slot"))
+    )
+    pairs = tiled_join(placed, objects, ["venue"], by=["fix_id"], tile_rows=_FIXES_PER_TILE, condition=may_match)
+    return pairs.select("fix_id", "ts", *MEASURED, "object_id", "orbit.*")
 
 
-def associate(fixes: DataFrame, sets: DataFrame, max_distance_km: float) -> DataFrame:
-    """For each measurement without an object, how many current orbits pass within the distance, and the nearest."""
-    unnamed = narrowed(fixes.where(F.col("object_id").isNull() & is_measurement())).drop("object_id")
-    unnamed = materialize(in_inertial_frame(unnamed.dropDuplicates(["fix_id"])), "unidentified-fixes")
-    orbits = materialize(current_versions(sets).select("object_id", *ELEMENTS), "current-orbits")
-    matches = (
-        states_at(_shortlist(unnamed, orbits, max_distance_km).hint("merge").join(orbits, "object_id"))
+def _matches(fixes: DataFrame, orbits: DataFrame, max_distance_km: float) -> DataFrame:
+    return (
+        states_at(_shortlist(fixes, orbits, max_distance_km))
         .withColumn("distance_km", miss_km())
         .where(F.col("distance_km") <= max_distance_km)
         .groupBy("fix_id")
         .agg(F.count("*").alias("n_candidates"), F.min(F.struct("distance_km", "object_id")).alias("nearest"))
     )
+
+
+def associate(fixes: DataFrame, sets: DataFrame, max_distance_km: float) -> DataFrame:
+    """For each measurement without an object, how many current orbits pass within the distance, and the nearest."""
+    unnamed = narrowed(fixes.where(F.col("object_id").isNull() & is_measurement())).drop("object_id")
+    unnamed = materialize(in_inertial_frame(unnamed.dropDuplicates(["fix_id"])), "unidentified-fixes")
+    orbits = materialize(current_versions(sets).select("object_id", *ELEMENTS), "current-orbits")
+    slotted = unnamed.withColumn("instant", period_start("ts", _SLOT_US))
+    portions = in_portions(slotted, ["instant"], unnamed.count(), _FIXES_PER_PORTION)
+    parts = [materialize(_matches(portion, orbits, max_distance_km), "matches") for portion in portions]
+    matches = reduce(DataFrame.unionByName, parts)
     return unnamed.join(matches.hint("merge"), "fix_id", "left").selectExpr(
         "fix_id", "ts", "coalesce(n_candidates, 0) AS n_candidates", "nearest.object_id", "nearest.distance_km"
     )

@@ -6,10 +6,14 @@ from pyspark.sql import functions as F
 from skypass.columns import RECORD, RECORD_KEY, SUBPOINT
 from skypass.functions.earth import great_circle_km
 from skypass.operators.ephemeris import ground_track
+from skypass.operators.partitioning import partitions_for
 from skypass.plans import standard
 from skypass.sources.parquet import store
 from skypass.sources.scratch import scratch_path
 
+# Two sorts hold a task's points at once. It takes this many times fewer, so that they stay in memory.
+_POINT_WEIGHT = 8
+
 
 def _cell_edge(degrees: str, limit: int, cell_deg: int) -> Column:
     """The cell's lower edge. The upper limit itself belongs to the last cell."""
@@ -66,5 +70,6 @@ def ground_density_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ground_track_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the day's ground tracks as lines that a map can draw, and list the lines."""
-    track = ground_track(standard.catalog_orbits(spark, data_dir), standard.DAY_PLAN)
+    orbits, grid = standard.catalog_orbits(spark, data_dir), standard.DAY_PLAN
+    track = ground_track(orbits, grid, partitions=partitions_for(orbits, _POINT_WEIGHT * grid.n_ticks))
     return store(segments(track), scratch_path(spark, "track-segments")).drop("points")

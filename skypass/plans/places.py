@@ -6,15 +6,17 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skypass.columns import ELEMENTS, POSITION, RECORD
+from skypass.columns import ELEMENTS, POSITION, RECORD, RECORD_KEY
 from skypass.functions.earth import WGS84_RADIUS_KM, is_on_globe, place_position, to_inertial
 from skypass.functions.shapes import Box
-from skypass.functions.time import MICROS_PER_MINUTE, period_start
+from skypass.functions.time import MICROS_PER_DAY, MICROS_PER_MINUTE, period_start
 from skypass.functions.vectors import distance, named, vector
 from skypass.operators.cells import cell_of, cells_of_ball, venue_of
-from skypass.operators.ephemeris import ephemeris_at, successful
+from skypass.operators.drift import near_earth_bounds
+from skypass.operators.ephemeris import ephemeris_at, prepared_at, successful
 from skypass.operators.geodesy import with_geodetic
 from skypass.operators.joins import tiled_join
+from skypass.operators.partitioning import in_portions
 from skypass.operators.regions import in_any_region, in_box
 from skypass.plans import standard
 from skypass.sources.scratch import materialize
@@ -28,16 +30,33 @@ _FOOT = ("foot_x_km", "foot_y_km", "foot_z_km")
 _FIRST_CROWD, _CROWD_GROWTH = 4, 16
 _HEIGHT_BINS = 2000
 
+# Reaches decide only how fast the answers are found, so the heights at this many instants are enough to choose them.
+_TRIAL_INSTANTS = 16
+
+# So many questions can be broadcast, and meet the satellites in the tasks that propagate them.
+_QUESTIONS_PER_PORTION = 400_000
+
 _QUESTIONS_PER_TILE = 4096
 _POINTS_PER_TILE = 100_000
 
 
-def _positions(orbits: DataFrame, questions: DataFrame, max_range_km: float) -> DataFrame:
-    """Every satellite that is low enough to be in range, at each instant asked about, with its ``height_km``."""
+def _with_least_height(orbits: DataFrame, questions: DataFrame) -> DataFrame:
+    """The near-Earth orbits with ``least_km``, a height that they stay above on all the days asked about."""
+    days = questions.select(period_start("instant", MICROS_PER_DAY).alias("instant"))
+    noons = prepared_at(orbits.withColumn("orbit", F.struct(*ELEMENTS)), days, RECORD_KEY, samples_each=2).selectExpr(
+        "*", f"{MICROS_PER_DAY // 2}L AS reach_us", "timestamp_micros(unix_micros(instant) + reach_us) AS ts"
+    )
+    least_km = F.min(F.nanvl("floor_km", F.lit(0.0))) - WGS84_RADIUS_KM
+    bounded = near_earth_bounds(noons).groupBy(*RECORD, "orbit").agg(least_km.alias("least_km"))
+    return bounded.select(*RECORD, "orbit.*", "least_km")
+
+
+def _positions(orbits: DataFrame, questions: DataFrame, reach_km: float) -> DataFrame:
+    """Every satellite that is low enough to be in reach, at each instant asked about, with its ``height_km``."""
+    states = ephemeris_at(orbits.where(F.col("least_km") <= reach_km).drop("least_km"), questions, state=POSITION)
     # The ellipsoid is the same in any frame that shares its axis, so nothing needs to be turned.
-    located = with_geodetic(successful(ephemeris_at(orbits, questions, state=POSITION)), "ecef")
-    low = located.where(F.col("alt_km") <= max_range_km)
-    return materialize(low.select("ts", *RECORD, *POSITION, F.col("alt_km").alias("height_km")), "positions")
+    low = with_geodetic(successful(states), "ecef").where(F.col("alt_km") <= reach_km)
+    return low.select("ts", *RECORD, *POSITION, "lat_deg", "lon_deg", F.col("alt_km").alias("height_km"))
 
 
 def _reaches(positions: DataFrame, n_instants: int, max_range_km: float) -> list[tuple[float, float]]:
@@ -60,9 +79,7 @@ def _reaches(positions: DataFrame, n_instants: int, max_range_km: float) -> list
     return [(float(radii[at]), float(cell_sizes[at])) for at in sorted(chosen)]
 
 
-def _nearest_within(
-    questions: DataFrame, n_questions: int, positions: DataFrame, reach_km: float, cell_km: float
-) -> DataFrame:
+def _nearest_within(questions: DataFrame, orbits: DataFrame, reach_km: float, cell_km: float) -> DataFrame:
     """The nearest record for each question that has one within reach.
 
     The Earth is convex, so a satellite at height h is within reach r only of places within sqrt(r² - h²) of its foot.
@@ -71,13 +88,13 @@ def _nearest_within(
     places = questions.select(*_QUESTION, *named(to_inertial(place_position("lat_deg", "lon_deg"), "instant"), _PLACE))
     places = places.withColumn("venue", venue_of(cell_of(vector(_PLACE), cell_km), "instant"))
     footprint_km = (F.sqrt(reach_km**2 - F.col("height_km") ** 2) + 0.01).alias("footprint_km")
-    low = with_geodetic(positions.where(F.col("height_km") <= reach_km), "ecef").select(
+    low = _positions(orbits, questions, reach_km).select(
         "ts", *RECORD, *POSITION, *named(place_position("lat_deg", "lon_deg"), _FOOT), footprint_km
     )
     low = cells_of_ball(low, vector(_FOOT), F.col("footprint_km"), cell_km)
     low = low.select(venue_of("cell", "ts").alias("venue"), "ts", *RECORD, *POSITION)
     same_time = F.col("ts").between(F.col("instant"), F.col("instant"))
-    tiling = {"by": _QUESTION, "tile_rows": _QUESTIONS_PER_TILE, "dealt_rows": n_questions}
+    tiling = {"by": _QUESTION, "tile_rows": _QUESTIONS_PER_TILE, "dealt_rows": questions.count()}
     return (
         tiled_join(places, low, ["venue"], condition=same_time, **tiling)
         .withColumn("range_km", distance(vector(_PLACE), vector(POSITION)))
@@ -91,23 +108,27 @@ def nearest_satellites(points: DataFrame, orbits: DataFrame, max_range_km: float
     """For each point on the globe, the nearest record at the start of its minute; nulls if none is within range.
 
     Equal questions are answered once, and of equal orbits only the first record, which wins every tie, is propagated.
-    Satellites are propagated once. The search starts close by and widens only for the questions that are still open.
+    The search starts close by and widens only for the questions that are still open. Each reach propagates only the
+    orbits that come low enough for it, to the minutes of those questions, and no position is stored.
     """
     minute = period_start("ts", MICROS_PER_MINUTE).alias("instant")
     points = points.where(F.col("ts").isNotNull() & is_on_globe()).select("point_id", minute, "lat_deg", "lon_deg")
     distinct_orbits = orbits.groupBy(*ELEMENTS).agg(F.min(F.struct(*RECORD)).alias("first"))
     orbits = materialize(distinct_orbits.select("first.*", *ELEMENTS), "distinct-orbits")
     questions = materialize(points.select(*_QUESTION).distinct(), "questions")
-    positions = _positions(orbits, questions, max_range_km)
+    orbits = materialize(_with_least_height(orbits, questions), "bounded-orbits")
+    trials = questions.select("instant").distinct().orderBy(F.hash("instant")).limit(_TRIAL_INSTANTS)
+    trials = materialize(trials, "trial-instants")
 
     settled = []
-    for reach_km, cell_km in _reaches(positions, questions.select("instant").distinct().count(), max_range_km):
+    for reach_km, cell_km in _reaches(_positions(orbits, trials, max_range_km), trials.count(), max_range_km):
         if settled:
-            settled[-1] = materialize(settled[-1], "answers")
             questions = materialize(questions.join(settled[-1], _QUESTION, "left_anti"), "questions")
         if not (n_open := questions.count()) and settled:
             break
-        settled.append(_nearest_within(questions, n_open, positions, reach_km, cell_km))
+        portions = in_portions(questions, ["instant"], n_open, _QUESTIONS_PER_PORTION)
+        parts = [materialize(_nearest_within(portion, orbits, reach_km, cell_km), "answers") for portion in portions]
+        settled.append(reduce(DataFrame.unionByName, parts))
 
     answers = reduce(DataFrame.unionByName, settled)
     answered = tiled_join(points, answers, _QUESTION, by=["point_id"], tile_rows=_POINTS_PER_TILE, how="left")
