@@ -28,3 +28,14 @@ def test_a_swarm_around_the_limit_is_paired_without_shuffling_positions(spark, m
     assert 100 < len(found) < 700
     [((placed, *_), _)] = shuffles
     assert "double" not in dict(placed.dtypes).values()
+
+
+def test_tick_cell_and_spot_travel_as_one_word_on_a_grid_of_several_blocks(spark, monkeypatch):
+    pairs, grid = [element_lines(anomaly=degrees) for degrees in (0, 0.01, 90)], TimeGrid.of(at(), 1, 0.2)
+    shuffles = record_calls(monkeypatch, encounters, "cell_mates")
+    [pair] = encounters.close_pairs(object_orbits_of(spark, pairs), grid, 10).toArrow().to_pylist()
+
+    assert (pair["object_a"], pair["object_b"], pair["n_ticks"]) == (0, 1, grid.n_ticks)
+    assert (pair["first_ts"], pair["last_ts"]) == (at(), at(seconds=grid.n_ticks - 1))
+    [((placed, *_), _)] = shuffles
+    assert placed.columns == ["block_no", "mark", "object_id"]
