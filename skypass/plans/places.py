@@ -15,7 +15,7 @@ from skypass.operators.cells import cell_of, cells_of_ball, venue_of
 from skypass.operators.drift import near_earth_bounds
 from skypass.operators.ephemeris import ephemeris_at, prepared_at, successful
 from skypass.operators.geodesy import with_geodetic
-from skypass.operators.joins import tiled_join
+from skypass.operators.joins import lookup_join, tiled_join
 from skypass.operators.partitioning import in_portions
 from skypass.operators.regions import in_any_region, in_box
 from skypass.plans import standard
@@ -36,6 +36,9 @@ _TRIAL_INSTANTS = 16
 # So many questions can be broadcast, and meet the satellites in the tasks that propagate them.
 _QUESTIONS_PER_PORTION = 400_000
 
+# A minute's questions are dealt to the portions in lots, of which at least so many fill one.
+_LOTS_PER_PORTION = 64
+
 _QUESTIONS_PER_TILE = 4096
 _POINTS_PER_TILE = 100_000
 
@@ -104,6 +107,16 @@ def _nearest_within(questions: DataFrame, orbits: DataFrame, reach_km: float, ce
     )
 
 
+def _portions(questions: DataFrame, n_questions: int) -> list[DataFrame]:
+    """Even portions. A minute's questions stay together unless they are so many that they would overfill theirs."""
+    if n_questions <= _QUESTIONS_PER_PORTION:
+        return [questions]
+    n_lots = F.ceil(F.count("*") * _LOTS_PER_PORTION / _QUESTIONS_PER_PORTION).alias("n_lots")
+    sized = lookup_join(questions, questions.groupBy("instant").agg(n_lots), ["instant"], salt=_QUESTION)
+    lots = materialize(sized.select(*_QUESTION, F.pmod(F.hash(*_QUESTION), "n_lots").alias("lot")), "questions")
+    return [part.drop("lot") for part in in_portions(lots, ["instant", "lot"], n_questions, _QUESTIONS_PER_PORTION)]
+
+
 def nearest_satellites(points: DataFrame, orbits: DataFrame, max_range_km: float) -> DataFrame:
     """For each point on the globe, the nearest record at the start of its minute; nulls if none is within range.
 
@@ -126,7 +139,7 @@ def nearest_satellites(points: DataFrame, orbits: DataFrame, max_range_km: float
             questions = materialize(questions.join(settled[-1], _QUESTION, "left_anti"), "questions")
         if not (n_open := questions.count()) and settled:
             break
-        portions = in_portions(questions, ["instant"], n_open, _QUESTIONS_PER_PORTION)
+        portions = _portions(questions, n_open)
         parts = [materialize(_nearest_within(portion, orbits, reach_km, cell_km), "answers") for portion in portions]
         settled.append(reduce(DataFrame.unionByName, parts))
 
