@@ -3,14 +3,14 @@
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skypass.columns import ELEMENTS, POSITION
-from skypass.functions.time import MICROS_PER_SECOND, period_start
-from skypass.functions.vectors import distance, named, norm, unit, vector
-from skypass.operators.cells import cell_of, cells_of_ball, venue_of
-from skypass.operators.drift import near_earth_bounds
+from skypass.columns import ELEMENTS
+from skypass.functions.time import MICROS_PER_HOUR, period_start
+from skypass.functions.vectors import dot, named, norm, unit, vector
+from skypass.operators.cells import shell_of, shells_between, venue_of
+from skypass.operators.drift import NODE, POLE, near_earth_circles
 from skypass.operators.ephemeris import prepared_at, states_at
 from skypass.operators.equations import filter_in_place
 from skypass.operators.fixes import MEASURED, RADIUS_RANGE_KM, in_inertial_frame, is_measurement, miss_km, narrowed
@@ -20,56 +20,60 @@ from skypass.operators.versions import OBJECT_KEY, current_versions
 from skypass.sources.scratch import materialize
 from skypass.sources.tables import read_table
 
-_SLOT_US = 300 * MICROS_PER_SECOND
+# In this time an orbit's plane turns by a few times the width of a match.
+_SLOT_US = 2 * MICROS_PER_HOUR
+_SHELL_KM = 25
 _FIXES_PER_TILE = 65_536
 
-# So many fixes can be broadcast with all their cells, and meet the objects in the tasks that propagate them.
-_FIXES_PER_PORTION = 50_000
-
-# Few orbits turn further than this about the Earth's centre in half a slot.
-_USUAL_TURN_RAD = 0.0015 * _SLOT_US / 2 / MICROS_PER_SECOND
+# So many fixes can be broadcast, and meet the objects in the tasks that propagate them.
+_FIXES_PER_PORTION = 200_000
 
 _TO_FIX = ("to_fix_x", "to_fix_y", "to_fix_z")
-_TO_OBJECT = ("to_object_x", "to_object_y", "to_object_z")
 
 
 def _whereabouts(orbits: DataFrame, slots: DataFrame) -> DataFrame:
-    """Where each ``orbit`` can be during each slot: within ``turn_rad`` of a direction, and between two radii."""
-    middles = prepared_at(orbits.withColumn("orbit", F.struct(*ELEMENTS)), slots, OBJECT_KEY, samples_each=3)
+    """Where each ``orbit`` can be during each slot: between two radii, and near a point that runs along a circle."""
+    middles = prepared_at(orbits.withColumn("orbit", F.struct(*ELEMENTS)), slots, OBJECT_KEY, samples_each=10)
     timing = f"{_SLOT_US // 2}L AS reach_us", "timestamp_micros(unix_micros(instant) + reach_us) AS ts"
-    bounded = near_earth_bounds(middles.selectExpr("*", *timing)).where("may_work")
-    is_known = F.col("surely_works") & (F.col("turn_rad") < math.pi)
-    direction = [F.when(is_known, coordinate).otherwise(0.0) for coordinate in unit(vector(POSITION))]
-    extent = F.when(is_known, F.col("turn_rad")).otherwise(math.pi).alias("turn_rad"), "floor_km", "ceiling_km"
-    return bounded.select("object_id", "orbit", F.col("instant").alias("slot"), *named(direction, _TO_OBJECT), *extent)
+    circles = near_earth_circles(middles.selectExpr("*", *timing)).where("may_work")
+    return circles.withColumnsRenamed({"instant": "slot", "ts": "middle_ts"})
+
+
+def _is_on_course(miss_rad: float) -> Column:
+    """Whether a fix lies about as far along an object's circle as the object is at that time."""
+    (x, y, z), (node_x, node_y), (pole_x, pole_y, pole_z) = vector(_TO_FIX), map(F.col, NODE), vector(POLE)
+    along_node, across_node = x * node_x + y * node_y, pole_z * (y * node_x - x * node_y)
+    across_node += z * (pole_x * node_y - pole_y * node_x)
+    phase = F.col("phase_rad") + F.col("pace_rad_us") * (F.unix_micros("ts") - F.unix_micros("middle_ts"))
+    reach = F.col("off_course_rad") + miss_rad
+    return (reach >= math.pi) | (along_node * F.cos(phase) + across_node * F.sin(phase) >= F.cos(reach))
 
 
 def _shortlist(fixes: DataFrame, orbits: DataFrame, max_distance_km: float) -> DataFrame:
     """The pairs of fix and orbit that may be close enough, found without trying every object on every fix.
 
-    Objects are propagated once per time slot that has a fix, not once per fix, and look into the one cell of their
-    direction. A fix enters all cells from which a usual orbit can reach it, and one more for those that turn faster.
+    Objects are propagated once per time slot that has a fix, not once per fix, and look into the shells that they can
+    reach in it. Of the fixes there, one product rules out all that are off their plane, and the phase most of the rest.
     """
     sine = max_distance_km / RADIUS_RANGE_KM[0]
     miss_rad = math.asin(max(sine, 0)) if sine < 1 else math.pi
-    reach, anywhere = _USUAL_TURN_RAD + miss_rad, F.lit(0).cast("bigint")
-    measured = vector(MEASURED)
-    seen = fixes.select(
-        "fix_id", "ts", "instant", *MEASURED, norm(measured).alias("radius_km"), *named(unit(measured), _TO_FIX)
-    )
-    placed = cells_of_ball(seen, vector(_TO_FIX), reach, 2 * reach).unionByName(seen.withColumn("cell", anywhere))
-    placed = placed.withColumn("venue", venue_of("cell", "instant")).drop("cell")
-    cell = F.when(F.col("turn_rad") <= _USUAL_TURN_RAD, cell_of(vector(_TO_OBJECT), 2 * reach)).otherwise(anywhere)
-    objects = _whereabouts(orbits, fixes).withColumn("venue", venue_of(cell, "slot"))
-    objects = filter_in_place(objects, F.col("floor_km") <= RADIUS_RANGE_KM[1] + max_distance_km)
-
-    may_match = (
-        F.col("radius_km").between(F.col("floor_km") - max_distance_km, F.col("ceiling_km") + max_distance_km)
-        & (distance(vector(_TO_FIX), vector(_TO_OBJECT)) <= F.col("turn_rad") + miss_rad)
-        & F.col("instant").between(F.col("slot"), F.col("slot"))
-    )
-    pairs = tiled_join(placed, objects, ["venue"], by=["fix_id"], tile_rows=_FIXES_PER_TILE, condition=may_match)
-    return pairs.select("fix_id", "ts", *MEASURED, "object_id", "orbit.*")
+    seen = fixes.select("fix_id", "ts", "instant", "venue", *MEASURED, *named(unit(vector(MEASURED)), _TO_FIX))
+    low_km = F.col("floor_km") - max_distance_km
+    high_km = F.least(F.col("ceiling_km") + max_distance_km, F.lit(RADIUS_RANGE_KM[1]))
+    shells = F.when(low_km <= high_km, shells_between(low_km, high_km, _SHELL_KM))
+    objects = _whereabouts(orbits, fixes).withColumn("shell", F.explode(shells))
+    objects = objects.withColumn("venue", venue_of("shell", "slot"))
+
+    in_plane = F.abs(dot(vector(_TO_FIX), vector(POLE))) <= F.col("off_plane_rad") + miss_rad
+    may_match = in_plane & F.col("instant").between(F.col("slot"), F.col("slot"))
+    pairs = tiled_join(seen, objects, ["venue"], by=["fix_id"], tile_rows=_FIXES_PER_TILE, condition=may_match)
+    return filter_in_place(pairs, _is_on_course(miss_rad)).select("fix_id", "ts", *MEASURED, "object_id", "orbit.*")
+
+
+def _by_venue(fixes: DataFrame) -> DataFrame:
+    """Add each fix's slot, as ``instant``, and its ``venue``: its shell then. Those of a venue are kept side by side."""
+    slotted = fixes.withColumn("instant", period_start("ts", _SLOT_US))
+    return slotted.withColumn("venue", venue_of(shell_of(norm(vector(MEASURED)), _SHELL_KM), "instant")).sort("venue")
 
 
 def _matches(fixes: DataFrame, orbits: DataFrame, max_distance_km: float) -> DataFrame:
@@ -85,10 +89,9 @@ def _matches(fixes: DataFrame, orbits: DataFrame, max_distance_km: float) -> Dat
 def associate(fixes: DataFrame, sets: DataFrame, max_distance_km: float) -> DataFrame:
     """For each measurement without an object, how many current orbits pass within the distance, and the nearest."""
     unnamed = narrowed(fixes.where(F.col("object_id").isNull() & is_measurement())).drop("object_id")
-    unnamed = materialize(in_inertial_frame(unnamed.dropDuplicates(["fix_id"])), "unidentified-fixes")
+    unnamed = materialize(_by_venue(in_inertial_frame(unnamed.dropDuplicates(["fix_id"]))), "unidentified-fixes")
     orbits = materialize(current_versions(sets).select("object_id", *ELEMENTS), "current-orbits")
-    slotted = unnamed.withColumn("instant", period_start("ts", _SLOT_US))
-    portions = in_portions(slotted, ["instant"], unnamed.count(), _FIXES_PER_PORTION)
+    portions = in_portions(unnamed, ["instant"], unnamed.count(), _FIXES_PER_PORTION)
     parts = [materialize(_matches(portion, orbits, max_distance_km), "matches") for portion in portions]
     matches = reduce(DataFrame.unionByName, parts)
     return unnamed.join(matches.hint("merge"), "fix_id", "left").selectExpr(

@@ -2,10 +2,13 @@
 
 import numpy as np
 
+from skypass.columns import POSITION
+from skypass.functions.time import instant
 from skypass.operators import drift
+from skypass.operators.ephemeris import prepared
 from skypass.plans import association
 from skypass.plans.sql import load_statements
-from tests.builders import at, element_set, model_states, position_fix, write_tables
+from tests.builders import at, element_set, model_states, orbits_of, position_fix, write_tables
 from tests.compare import assert_same_rows, run_sql
 from tests.spies import record_calls
 from tests.test_skipping import assorted_orbits
@@ -28,3 +31,41 @@ def test_one_sample_per_orbit_in_five_minutes_finds_every_match(spark, tmp_path,
     assert_same_rows(found, run_sql(folder, load_statements()["fix_association"]))
     assert len(found) > 500 and not found["object_id"].null_count
     assert 0 < sum(samples.count() for (samples, *_), _ in evaluations) <= 6 * len(pairs)
+
+
+def test_one_sample_per_orbit_in_two_hours_leaves_few_pairs_to_evaluate(spark, tmp_path, monkeypatch):
+    pairs = assorted_orbits(100)
+    states = model_states(pairs, [at(seconds=second) for second in (*range(0, 14400, 590), 7199.999999, 7200, 14399)])
+    offsets = np.random.default_rng(2).normal(size=(len(states), 3))
+    measured = states[["xe", "ye", "z_km"]].to_numpy() + 24.9 * offsets / np.linalg.norm(offsets, axis=1)[:, None]
+    folder = write_tables(
+        tmp_path,
+        element_sets=[element_set(k, k, lines) for k, lines in enumerate(pairs)],
+        position_fixes=[position_fix(k, None, ts.to_pydatetime(), measured[k]) for k, ts in enumerate(states.ts)],
+    )
+    evaluations = record_calls(monkeypatch, drift, "solve")
+    shortlists = record_calls(monkeypatch, association, "states_at")
+
+    found = association.fix_association(spark, folder).toArrow()
+    assert_same_rows(found, run_sql(folder, load_statements()["fix_association"]))
+    assert len(found) > 1000 and not found["object_id"].null_count
+    assert 0 < sum(samples.count() for (samples, *_), _ in evaluations) <= 2 * len(pairs)
+    assert sum(shortlist.count() for (shortlist,), _ in shortlists) < 3 * len(found)
+
+
+def test_every_state_keeps_to_the_circle_of_its_orbit(spark):
+    pairs, middle = assorted_orbits(1000), at(hours=1)
+    samples = prepared(orbits_of(spark, pairs), covered_only=True).withColumn("ts", instant(middle))
+    circles = drift.near_earth_circles(samples.selectExpr("*", "3600000000L AS reach_us")).toArrow().to_pandas()
+    states = model_states(pairs, [at(minutes=minute) for minute in range(0, 121, 3)])
+    both = states.merge(circles.drop(columns="ts"), how="left", left_on="n", right_on="rec_no")
+
+    radius = np.linalg.norm(both[list(POSITION)], axis=1)
+    direction, pole = both[list(POSITION)].to_numpy() / radius[:, None], both[list(drift.POLE)].to_numpy()
+    node = np.column_stack([both[list(drift.NODE)], np.zeros(len(both))])
+    phase = (both.phase_rad + both.pace_rad_us * (both.ts - middle).dt.total_seconds() * 1e6).to_numpy()[:, None]
+    point = node * np.cos(phase) + np.cross(pole, node) * np.sin(phase)
+    assert both.may_work.all() and (both.floor_km <= radius).all() and (radius <= both.ceiling_km).all()
+    assert (np.arcsin(np.abs((direction * pole).sum(axis=1))) <= both.off_plane_rad).all()
+    assert (np.arccos(np.clip((direction * point).sum(axis=1), -1, 1)) <= both.off_course_rad).all()
+    assert both.off_plane_rad.median() < 0.01
