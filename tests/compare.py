@@ -6,6 +6,8 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 
 from skypass.plans.sql import expand
 from skypass.sources.tables import SCHEMAS
@@ -46,3 +48,15 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         _assert_same_values(name, actual[name], expected[name])
+
+
+def assert_same_bits(actual: DataFrame, expected: DataFrame) -> None:
+    """The results hold the same rows in any order, and some, with doubles equal to the last bit."""
+    found, wanted = (sorted(map(repr, rows.collect())) for rows in (actual, expected))
+    assert found and found == wanted
+
+
+def bytes_per_row(folder: Path) -> float:
+    """What a row of a stored table takes on disk."""
+    files = list(folder.rglob("*.parquet"))
+    return sum(file.stat().st_size for file in files) / sum(pq.read_metadata(file).num_rows for file in files)
