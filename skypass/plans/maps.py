@@ -72,4 +72,4 @@ def ground_track_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the day's ground tracks as lines that a map can draw, and list the lines."""
     orbits, grid = standard.catalog_orbits(spark, data_dir), standard.DAY_PLAN
     track = ground_track(orbits, grid, partitions=partitions_for(orbits, _POINT_WEIGHT * grid.n_ticks))
-    return store(segments(track), scratch_path(spark, "track-segments")).drop("points")
+    return store(segments(track), scratch_path(spark, "track-segments"), dense=True).drop("points")
